@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 # Field values that stand for a missing value.
 NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "NaN", "nan")
 
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # A comma and the field after it, without enclosing quotes. The quantifiers are possessive so that
 # a long field neither backtracks nor deepens the stack.
 _FIELD = r',"?((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?'
@@ -16,30 +22,21 @@ _NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
 def csv_fields(line: str) -> Column:
-    """All fields of a CSV line, however many. Inner quotes stay doubled; see ``undouble_quotes``.
+    """The unquoted fields of a CSV line, however many it has.
 
     ``from_csv`` needs the number of fields in advance and cannot tell how many a line had.
     """
+    fields = f"regexp_extract_all(concat(',', {line}), r'{_FIELD}', 1)"
     return F.expr(
-        f"""IF(contains({line}, '"'),
-               regexp_extract_all(concat(',', {line}), r'{_FIELD}', 1),
-               split({line}, ',', -1))"""
+        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
+                 WHEN NOT contains({line}, '""') THEN {fields}
+                 ELSE transform({fields}, field -> replace(field, '""', '"')) END"""
     )
 
 
-def undouble_quotes(field: Column | str) -> Column:
-    """Turn the doubled quotes inside a CSV field into single ones."""
-    return F.replace(field, F.lit('""'), F.lit('"'))
-
-
-def has_value(field: str) -> Column:
-    """Whether the field is present and not a null token."""
-    return F.expr(f"{field} IS NOT NULL AND {field} NOT IN {NULL_TOKENS}")
-
-
 def parse_text(field: str) -> Column:
     """The field's text; null for a null token."""
-    return F.when(has_value(field), undouble_quotes(field))
+    return F.expr(f"IF(array_contains(array{NULL_TOKENS}, {field}), NULL, {field})")
 
 
 def parse_time(field: str) -> Column:
@@ -50,9 +47,10 @@ def parse_time(field: str) -> Column:
 def parse_number(field: str) -> Column:
     """A finite decimal number; otherwise null. A plain cast would accept ``1d`` or ``Infinity``."""
     number = f"try_cast(IF({field} RLIKE r'{_NUMBER}', {field}, NULL) AS double)"
-    return F.expr(f"IF(abs({number}) < double('inf'), {number}, NULL)")
+    # The remainder leaves a finite number as it is and turns an overflow into NaN.
+    return F.expr(f"nanvl({number} % double('inf'), NULL)")
 
 
 def strip(text: Column | str) -> Column:
-    """Remove outer Unicode white space. ``trim`` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, r"(?U)^\s++|(?<!\s)\s++\z", "")
+    """Remove outer Unicode white space. A plain ``trim`` would leave tabs and no-break spaces."""
+    return F.btrim(text, F.lit(WHITE_SPACE))

@@ -40,3 +40,16 @@ def lookup_join(
     salted = facts.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, salt_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows outside the listed keys, and the rows within them or None if none is listed."""
+    keys = stage(keys)
+    if not size_of(keys).rows:
+        return rows, None
+    return (
+        lookup_join(rows, keys, keys.columns, "left_anti", salt_by),
+        lookup_join(rows, keys, keys.columns, "left_semi", salt_by),
+    )

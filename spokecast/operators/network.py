@@ -9,7 +9,7 @@ from spokecast.functions.geo import haversine_km, millidegrees
 from spokecast.operators.components import connected_components
 from spokecast.operators.demand import departures_in_area
 from spokecast.operators.joins import lookup_join
-from spokecast.operators.quantiles import exact_quantiles
+from spokecast.operators.quantiles import medians_of_counted_groups
 from spokecast.operators.ranking import with_running_totals
 from spokecast.operators.spatial import radius_totals
 from spokecast.operators.staging import stage
@@ -24,13 +24,11 @@ def corridors(trips: DataFrame) -> DataFrame:
     """Per ordered pair of stations: trips, share and rank at the origin, and median ride time."""
     pair = ["start_station_name", "end_station_name"]
     rides = trips.dropna(subset=pair)
-    medians = exact_quantiles(
-        rides.where(f"duration > 0 AND duration < {MAX_TRIP_SECONDS}"),
-        pair,
-        {"median_duration": ("duration", 0.5)},
-    )
+    volumes = stage(rides.groupBy(*pair).count())
+    timed = rides.where(f"duration > 0 AND duration < {MAX_TRIP_SECONDS}")
+    medians = medians_of_counted_groups(timed, volumes, "duration", "median_duration")
     ranked = with_running_totals(
-        rides.groupBy(*pair).agg(F.count("*").alias("trip_count")),
+        volumes.withColumnRenamed("count", "trip_count"),
         ["start_station_name"],
         [F.desc("trip_count"), "end_station_name"],
         {"destinations": F.lit(1), "trips": "trip_count"},
@@ -60,7 +58,9 @@ def net_flow(trips: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("events"), F.sum("change").alias("change"))
         .selectExpr("*", "date(time) AS date", "hour(time) AS hour")
     )
-    within_hour = Window.partitionBy(*STATION_DAY, "hour").orderBy("time")
+    # The date comes first because rows sort much faster on it than on a name.
+    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within_hour = so_far.partitionBy("date", "hour", "station_name").orderBy("time")
     hours = (
         instants.withColumn("balance", F.sum("change").over(within_hour))
         .groupBy(*STATION_DAY, "hour")
@@ -71,7 +71,7 @@ def net_flow(trips: DataFrame) -> DataFrame:
             F.expr("max(balance) AS highest"),
         )
     )
-    closing = F.sum("change").over(Window.partitionBy(*STATION_DAY).orderBy("hour"))
+    closing = F.sum("change").over(so_far.partitionBy("date", "station_name").orderBy("hour"))
     return (
         hours.withColumn("opening", closing - F.col("change"))
         .groupBy(*STATION_DAY)

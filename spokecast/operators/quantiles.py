@@ -7,42 +7,42 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokecast.operators.joins import split_by_keys
 from spokecast.operators.ranking import with_running_totals
 from spokecast.operators.staging import size_of, stage
 
 GROUP_VALUES_CONF = "spark.spokecast.maxGroupValues"
 DEFAULT_GROUP_VALUES = 250_000
 
+Wanted = Mapping[str, tuple[str, float]]
 
-def exact_quantiles(
-    rows: DataFrame, group: Sequence[str], wanted: Mapping[str, tuple[str, float]]
-) -> DataFrame:
+
+def exact_quantiles(rows: DataFrame, group: Sequence[str], wanted: Wanted) -> DataFrame:
     """One row per group that has values, with a column per ``name: (column, fraction)`` wanted.
 
     Nulls are ignored, and without group columns there is exactly one row. The input is read once
     and reduced to a count per distinct value. Spark's ``percentile`` holds a group's distinct
-    values in one task's memory, so it is used only after checking that no group has too many.
-    Otherwise the values are found by their running count, which any number of tasks can share.
+    values in one task's memory, so it only gets the groups that are measured to be small enough.
+    In the others the values are found by their running count, which any number of tasks can share.
     """
     columns = list(dict.fromkeys(column for column, _ in wanted.values()))
+    targets = {name: (columns.index(column), share) for name, (column, share) in wanted.items()}
     values = ", ".join(f"double({column})" for column in columns)
     counts = stage(
         rows.selectExpr(*group, f"posexplode(array({values})) AS (_column, _value)")
         .where("_value IS NOT NULL")
         .groupBy(*group, "_column", "_value")
-        .agg(F.count("*").alias("_count"))
-    )
-    if _groups_fit_in_memory(counts, group):
-        quantile = _quantile_in_memory
-    else:
-        counts = with_running_totals(counts, [*group, "_column"], ["_value"], {"values": "_count"})
-        quantile = _quantile_by_running_count
-    return counts.groupBy(*group).agg(
-        *(
-            quantile(f"_column = {columns.index(column)}", fraction).alias(name)
-            for name, (column, fraction) in wanted.items()
-        )
+        .agg(F.expr("count(1) AS _count"))
     )
+    limit = _values_per_task(rows)
+    if size_of(counts).rows <= limit:
+        return _in_memory(counts, group, targets)
+    if not group:
+        return _by_running_count(counts, group, targets)
+    large_groups = counts.groupBy(*group).count().where(f"count > {limit}").drop("count")
+    small, large = split_by_keys(counts, large_groups, salt_by=["_value"])
+    quantiles = _in_memory(small.repartition(*group), group, targets)
+    return quantiles if large is None else quantiles.union(_by_running_count(large, group, targets))
 
 
 def exact_quantile(rows: DataFrame, column: str, fraction: float) -> Column:
@@ -50,22 +50,44 @@ def exact_quantile(rows: DataFrame, column: str, fraction: float) -> Column:
     return exact_quantiles(rows, [], {"quantile": (column, fraction)}).scalar()
 
 
-def _groups_fit_in_memory(counts: DataFrame, group: Sequence[str]) -> bool:
-    limit = int(counts.sparkSession.conf.get(GROUP_VALUES_CONF, str(DEFAULT_GROUP_VALUES)))
-    if size_of(counts).rows <= limit:
-        return True
-    return bool(group) and counts.groupBy(*group).count().where(F.col("count") > limit).isEmpty()
+def medians_of_counted_groups(
+    rows: DataFrame, sizes: DataFrame, column: str, name: str
+) -> DataFrame:
+    """Exact medians where ``sizes`` already has the group columns and each group's row ``count``.
 
+    Counting distinct values gains nothing in small groups, so only the large ones go that way.
+    """
+    large_groups = sizes.where(f"count > {_values_per_task(rows)}").drop("count")
+    group = large_groups.columns
+    small, large = split_by_keys(rows, large_groups, salt_by=[column])
+    medians = small.repartition(*group).groupBy(*group).agg(F.median(column).alias(name))
+    if large is None:
+        return medians
+    return medians.union(exact_quantiles(large, group, {name: (column, 0.5)}))
+
+
+def _values_per_task(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(GROUP_VALUES_CONF, str(DEFAULT_GROUP_VALUES)))
+
+
+def _in_memory(counts: DataFrame, group: Sequence[str], targets: Mapping) -> DataFrame:
+    return counts.groupBy(*group).agg(
+        *(
+            F.expr(f"percentile(IF(_column = {column}, _value, NULL), {share}D, _count) AS {name}")
+            for name, (column, share) in targets.items()
+        )
+    )
 
-def _quantile_in_memory(is_wanted: str, fraction: float) -> Column:
-    return F.expr(f"percentile(IF({is_wanted}, _value, NULL), {fraction}D, _count)")
 
+def _by_running_count(counts: DataFrame, group: Sequence[str], targets: Mapping) -> DataFrame:
+    def quantile(column: int, share: float) -> Column:
+        position = F.expr(f"IF(_column = {column}, (values_in_all - 1) * {share}D, NULL)")
+        values_before = F.expr("values_so_far - _count")
+        lower = F.max(F.when(values_before <= F.floor(position), F.col("_value")))
+        upper = F.max(F.when(values_before <= F.ceil(position), F.col("_value")))
+        at = F.max(position)
+        between = (F.ceil(at) - at) * lower + (at - F.floor(at)) * upper
+        return F.when(lower == upper, lower).otherwise(between)
 
-def _quantile_by_running_count(is_wanted: str, fraction: float) -> Column:
-    position = F.expr(f"IF({is_wanted}, (values_in_all - 1) * {fraction}D, NULL)")
-    values_before = F.expr("values_so_far - _count")
-    lower = F.max(F.when(values_before <= F.floor(position), F.col("_value")))
-    upper = F.max(F.when(values_before <= F.ceil(position), F.col("_value")))
-    at = F.max(position)
-    between = (F.ceil(at) - at) * lower + (at - F.floor(at)) * upper
-    return F.when(lower == upper, lower).otherwise(between)
+    running = with_running_totals(counts, [*group, "_column"], ["_value"], {"values": "_count"})
+    return running.groupBy(*group).agg(*(quantile(*at).alias(name) for name, at in targets.items()))

@@ -7,7 +7,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from spokecast.session import new_scratch_path, shared_folder
 
@@ -22,18 +22,21 @@ class Size(NamedTuple):
 _sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 
 
-def _row_bytes(schema: StructType, prefix: str = "") -> str:
-    """SQL for about how much memory a row takes."""
-    terms = [f"{16 + 8 * len(schema)}L"]
-    for field in schema:
-        name = f"{prefix}`{field.name}`"
-        if isinstance(field.dataType, StructType):
-            terms.append(_row_bytes(field.dataType, f"{name}."))
-        elif isinstance(field.dataType, (StringType, BinaryType)):
-            terms.append(f"coalesce(octet_length({name}), 0)")
-        elif isinstance(field.dataType, (ArrayType, MapType)):
-            terms.append(f"coalesce(4L * octet_length(CAST({name} AS string)), 0)")
-    return " + ".join(terms)
+def _record_bytes(record: StructType, prefix: str = "") -> str:
+    """SQL for about how much memory a row or struct takes."""
+    extras = (_extra_bytes(field.dataType, f"{prefix}`{field.name}`") for field in record)
+    return " + ".join([f"{16 + 8 * len(record)}L", *filter(None, extras)])
+
+
+def _extra_bytes(kind: DataType, value: str) -> str | None:
+    """SQL for what a value takes beyond its 8-byte slot; None for a type that fits in it."""
+    if isinstance(kind, StructType):
+        return _record_bytes(kind, f"{value}.")
+    if isinstance(kind, ArrayType) and not _extra_bytes(kind.elementType, value):
+        return f"8L * greatest(size({value}), 0)"
+    if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)):
+        return f"coalesce(octet_length(CAST({value} AS string)), 0)"
+    return None
 
 
 def stage_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -43,7 +46,7 @@ def stage_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict
     staged = rows.observe(
         observation,
         F.expr("count(1) AS _rows"),
-        F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS _bytes"),
+        F.expr(f"coalesce(sum({_record_bytes(rows.schema)}), 0) AS _bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     ).checkpoint()
     observed = dict(observation.get)

@@ -9,29 +9,29 @@ from spokecast.operators.joins import lookup_join
 from spokecast.operators.staging import size_of, stage
 from spokecast.schemas import STATION_DAY
 from spokecast.sources.tables import read_input
-from spokecast.sources.upserts import UpsertTable
+from spokecast.sources.upserts import UpsertTable, totals_table
 from spokecast.sources.workspace import Workspace
 
 _LEDGER = "merged_deliveries"
 
 
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*STATION_DAY).agg(
-        F.expr("sum(departure_count) AS departure_count"),
-        F.expr("sum(file_count) AS file_count"),
-        F.expr("max(last_file) AS last_file"),
-    )
-
-
 def count_table(workspace: Workspace) -> UpsertTable:
     """The stored departures per station and day."""
-    path = workspace.path("merged_departures")
-    return UpsertTable(workspace.spark, path, STATION_DAY, _add_up, "year(date)")
+    return totals_table(
+        workspace.spark,
+        workspace.path("merged_departures"),
+        STATION_DAY,
+        "year(date)",
+        departure_count="sum",
+        file_count="sum",
+        last_file="max",
+    )
 
 
 def merged_deliveries(workspace: Workspace) -> DataFrame:
     """The ``source_file`` of every delivery that the stored counts include."""
-    entries = [workspace.path(f"{_LEDGER}/{version}") for version in count_table(workspace).versions()]
+    versions = count_table(workspace).versions()
+    entries = (workspace.path(f"{_LEDGER}/{version}") for version in versions)
     return workspace.spark.read.schema("source_file string").parquet(*entries)
 
 

@@ -12,7 +12,7 @@ from spokecast.sources.workspace import read_csv
 
 # These need much parsing per byte, so a small file is worth sharing among all cores.
 _COSTLY_TO_PARSE = ("trip_csv_lines", "weather_payloads")
-_SMALL_TABLE_BYTES = 256 * 1024 * 1024
+_SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -22,8 +22,9 @@ def input_path(data_dir: str, name: str) -> str:
 
 def _read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     table = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-    if name in _COSTLY_TO_PARSE and files.total_bytes(spark, path) <= _SMALL_TABLE_BYTES:
-        return table.repartition(spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if name in _COSTLY_TO_PARSE and files.total_bytes(spark, path) < cores * _SMALL_BYTES_PER_CORE:
+        return table.repartition(cores)
     return table
 
 

@@ -51,7 +51,13 @@ _LAYOUT_FLAGS = {
     "has_end_key": ("end_station_name", "end_lat", "end_lng"),
 }
 
-_PARSERS = {"string": text.parse_text, "double": text.parse_number, "timestamp_ntz": text.parse_time}
+_IS_TOO_WIDE = "size(fields) > width"
+
+_PARSERS = {
+    "string": text.parse_text,
+    "double": text.parse_number,
+    "timestamp_ntz": text.parse_time,
+}
 
 
 def with_file_origin(text_rows: DataFrame) -> DataFrame:
@@ -102,19 +108,19 @@ def _places(names: tuple[str, ...]) -> str:
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """Per CSV file: ``header_line``, ``width`` and the index ``<column>_at`` of every column."""
-    return stage(
-        _headers(lines).selectExpr(
-            "source_file",
-            "header_line",
-            "size(names) AS width",
-            f"coalesce({_places(SORT_COLUMN_NAMES)}) AS sort_column_at",
-            *(
-                f"array_min(array({_places(names)})) AS {column}_at"
-                for column, names in HEADER_NAMES.items()
-            ),
-        )
+    """Per CSV file: ``header_line``, ``width``, and the index ``<column>_at`` of every column."""
+    indexed = _headers(lines).selectExpr(
+        "source_file",
+        "header_line",
+        "size(names) AS width",
+        f"coalesce({_places(SORT_COLUMN_NAMES)}) AS sort_index",
+        *(f"array_min(array({_places(names)})) AS {name}_at" for name, names in HEADER_NAMES.items()),
+    )
+    flags = (
+        f"{' AND '.join(f'{name}_at IS NOT NULL' for name in needed)} AS {flag}"
+        for flag, needed in _LAYOUT_FLAGS.items()
     )
+    return stage(indexed.selectExpr("*", *flags))
 
 
 def _split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -125,28 +131,20 @@ def _split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def _is_too_wide() -> Column:
-    return F.expr("size(fields) > width")
-
-
 def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """One typed row per data line, with the flags that ``file_verdicts`` and cleaning need."""
     raw = (
         _split_lines(lines, layouts)
         .where("is_data")
-        .withColumn("is_too_wide", _is_too_wide())
         .selectExpr(
             "source_file",
-            "is_too_wide",
-            *(f"get(fields, {column}_at) AS {column}" for column in TRIP_FIELDS),
-            *(
-                " AND ".join(f"{column}_at IS NOT NULL" for column in columns) + f" AS {flag}"
-                for flag, columns in _LAYOUT_FLAGS.items()
-            ),
+            *(f"get(fields, {name}_at) AS {name}" for name in TRIP_FIELDS),
+            *_LAYOUT_FLAGS,
+            f"{_IS_TOO_WIDE} AS is_too_wide",
         )
     )
-    typed = {column: _PARSERS[kind](column) for column, kind in TRIP_FIELDS.items()}
-    return raw.withColumns({**typed, "states_duration": text.has_value("duration")})
+    typed = {name: _PARSERS[kind](name) for name, kind in TRIP_FIELDS.items()}
+    return raw.withColumns({**typed, "states_duration": text.parse_text("duration").isNotNull()})
 
 
 def file_verdicts(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -188,13 +186,13 @@ def sortable_files(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     findings = (
         _split_lines(lines, layouts)
         .groupBy("source_file")
-        .agg(F.max(_is_too_wide()).alias("is_too_wide"))
+        .agg(F.expr(f"max({_IS_TOO_WIDE}) AS is_too_wide"))
     )
     reason = """CASE WHEN header_line IS NULL OR is_too_wide THEN 'unreadable'
-                     WHEN sort_column_at IS NULL THEN 'no_station_column' END AS skip_reason"""
+                     WHEN sort_index IS NULL THEN 'no_station_column' END AS skip_reason"""
     return stage(
         layouts.join(findings, "source_file", "left").selectExpr(
-            "source_file", "header_line", "sort_column_at", reason
+            "source_file", "header_line", "sort_index", reason
         )
     )
 
@@ -204,8 +202,7 @@ def sort_lines(lines: DataFrame, sortable: DataFrame) -> DataFrame:
     keyed = (
         _split_lines(lines, sortable)
         .where("skip_reason IS NULL")
-        .withColumn("station_name", F.expr("get(fields, sort_column_at)"))
-        .withColumn("station_name", text.parse_text("station_name"))
+        .withColumn("station_name", text.parse_text("get(fields, sort_index)"))
         .select("source_file", "is_data", "station_name", "line_no", "line_text")
     )
     order = ["is_data", F.asc_nulls_last("station_name"), "line_no"]

@@ -23,14 +23,15 @@ class UpsertTable:
     so a stop at any moment loses and doubles nothing. There must be one writer at a time.
 
     ``merge`` reduces stored rows and changes, which share one schema, to one row per key.
-    ``partition`` is an SQL expression over the keys that gives a few distinct integers.
+    ``partition`` is an SQL expression over the keys that gives a few distinct integers; a table
+    in which every change touches most rows needs none.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
-    partition: str = "0"
+    partition: str | None = None
 
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
@@ -53,8 +54,8 @@ class UpsertTable:
         commit = self._commit_before(version)
         if commit is None:
             return rows.withColumn("is_new", F.lit(True))
-        rows, touched = self._stage(rows)
-        known = self._read(commit, touched).selectExpr(*self.keys, "false AS is_new")
+        rows, stored = self._with_touched_rows(rows, commit)
+        known = stored.selectExpr(*self.keys, "false AS is_new")
         return rows.join(known, list(self.keys), "left").fillna({"is_new": True})
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
@@ -63,21 +64,21 @@ class UpsertTable:
         version = next_version if version is None else version
         if version < next_version:
             return
-        commit = self._commit_before(version)
-        if commit is not None:
-            changes, touched = self._stage(self.merge(changes))
-            changes = changes.unionByName(self._read(commit, touched))
+        merged, partitions = self.merge(changes), {}
+        if commit := self._commit_before(version):
+            merged, stored = self._with_touched_rows(merged, commit)
+            merged, partitions = self.merge(merged.unionByName(stored)), commit["partitions"]
 
-        merged = self.merge(changes)
         folder = f"{self.path}/version={version}"
         (
-            merged.withColumn("part", F.expr(self.partition))
+            merged.withColumn("part", F.expr(self.partition or "0"))
             .hint("rebalance", "part")
             .sortWithinPartitions("part", *self.keys)
             .write.parquet(folder, mode="overwrite", partitionBy="part")
         )
-        written = [name for name in files.list_names(self.spark, folder) if name.startswith("part=")]
-        partitions = {**(commit["partitions"] if commit else {}), **dict.fromkeys(written, version)}
+        for name in files.list_names(self.spark, folder):
+            if name.startswith("part="):
+                partitions[name] = version
         record = json.dumps({"schema": merged.schema.jsonValue(), "partitions": partitions})
         files.commit_text(self.spark, f"{self.path}/_commits/{version}", record)
 
@@ -98,9 +99,12 @@ class UpsertTable:
             return None
         return json.loads(files.read_text(self.spark, f"{self.path}/_commits/{earlier[-1]}"))
 
-    def _stage(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
-        staged, observed = stage_observing(rows, parts=F.collect_set(F.expr(self.partition)))
-        return staged, {f"part={part}" for part in observed["parts"]}
+    def _with_touched_rows(self, rows: DataFrame, commit: dict) -> tuple[DataFrame, DataFrame]:
+        """The rows, staged if they had to be looked at, and the stored partitions they fall in."""
+        if self.partition is None:
+            return rows, self._read(commit, commit["partitions"])
+        rows, observed = stage_observing(rows, parts=F.collect_set(F.expr(self.partition)))
+        return rows, self._read(commit, {f"part={part}" for part in observed["parts"]})
 
     def _read(self, commit: dict, partitions: Collection[str]) -> DataFrame:
         folders = [
@@ -109,3 +113,15 @@ class UpsertTable:
             if name in partitions
         ]
         return self.spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*folders)
+
+
+def totals_table(
+    spark: SparkSession, path: str, keys: Sequence[str], partition: str | None, **how: str
+) -> UpsertTable:
+    """A table whose columns merge by the aggregate function that is named for each."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        totals = (F.expr(f"{function}({column}) AS {column}") for column, function in how.items())
+        return rows.groupBy(*keys).agg(*totals)
+
+    return UpsertTable(spark, path, keys, merge, partition)

@@ -1,7 +1,6 @@
 """Jobs that run a stored input table through a stream and return the table that it maintains.
 
-They fill a stream's folder with the history. ``feeds.follow_table`` on its ``landing`` folder and
-the same sink then carries on from there as new files arrive.
+To keep a table current as new files land, give the same sink to ``feeds.follow_table``.
 """
 
 from __future__ import annotations
@@ -11,69 +10,57 @@ from pyspark.sql import DataFrame, SparkSession
 from spokecast.sources.tables import read_input
 from spokecast.sources.workspace import Workspace
 from spokecast.streaming import sinks
-from spokecast.streaming.feeds import replay
-
-# The column whose rows must arrive together: a trip file can only be judged whole.
-_DELIVERY_UNITS = {
-    "trips": "start_time",
-    "trip_csv_lines": "source_file",
-    "weather_payloads": "request_id",
-}
+from spokecast.streaming.feeds import backfill
 
 
 def _folder(spark: SparkSession, out_dir: str | None, stream: str) -> Workspace:
     return Workspace(spark, Workspace(spark, out_dir).path(f"streams/{stream}"))
 
 
-def _backfill(sink: sinks.Sink, data_dir: str, table: str, deliveries: int) -> DataFrame:
-    rows = read_input(sink.workspace.spark, data_dir, table)
-    return replay(rows, table, sink, _DELIVERY_UNITS[table], deliveries)
-
-
 def stream_clean_trip_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Clean trip files as they land, appending their valid trips and audit exactly once."""
     sink = sinks.CleanedTrips(_folder(spark, out_dir, "cleaned_trips"))
-    return _backfill(sink, data_dir, "trip_csv_lines", deliveries)
+    return backfill(data_dir, sink, batches)
 
 
 def stream_daily_departures(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Keep departures per station and day current, however late trips arrive."""
     sink = sinks.DailyDepartures(_folder(spark, out_dir, "daily_departures"))
-    return _backfill(sink, data_dir, "trips", deliveries)
+    return backfill(data_dir, sink, batches)
 
 
 def stream_hourly_departures(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Keep departures per station and hour current, however late trips arrive."""
     sink = sinks.HourlyDepartures(_folder(spark, out_dir, "hourly_departures"))
-    return _backfill(sink, data_dir, "trips", deliveries)
+    return backfill(data_dir, sink, batches)
 
 
 def stream_station_registry(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Keep the list of known stations current, and queue new ones for enrichment."""
     sink = sinks.StationRegistry(_folder(spark, out_dir, "station_registry"))
-    return _backfill(sink, data_dir, "trips", deliveries)
+    return backfill(data_dir, sink, batches)
 
 
 def stream_weather_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Merge weather answers into the stored weather as they arrive; the newest fetch wins."""
     sink = sinks.StationWeather(_folder(spark, out_dir, "weather"))
-    return _backfill(sink, data_dir, "weather_payloads", deliveries)
+    return backfill(data_dir, sink, batches)
 
 
 def stream_forecast_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Track arriving trips against stored forecasts, and flag days that run well below them."""
     forecasts = read_input(spark, data_dir, "station_forecasts")
     sink = sinks.ForecastMonitor(_folder(spark, out_dir, "forecast_monitor"), forecasts)
-    return _backfill(sink, data_dir, "trips", deliveries)
+    return backfill(data_dir, sink, batches)

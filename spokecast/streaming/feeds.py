@@ -1,62 +1,88 @@
-"""Connecting a sink to a landing folder, and replaying a stored table through one."""
+"""Connecting a sink to a folder in which files land, and backfilling it from a stored table."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from spokecast.schemas import INPUT_SCHEMAS
 from spokecast.sources import files, trip_files
+from spokecast.sources.tables import input_path, read_input
 from spokecast.streaming.sinks import Sink
 
 
-def _into(stream: DataFrame, sink: Sink, write) -> DataStreamWriter:
+def _reader(sink: Sink, files_per_batch: int | None) -> DataStreamReader:
+    # A file that is moved in keeps its old modification time and must not be ignored for it.
+    reader = sink.workspace.spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _writer(stream: DataFrame, sink: Sink, write: Callable) -> DataStreamWriter:
     progress = sink.workspace.path("_progress")
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", progress)
 
 
-def follow_table(folder: str, table: str, sink: Sink) -> DataStreamWriter:
-    """Feed the sink with the Parquet files of an input table as they land under a folder.
+def follow_table(folder: str, sink: Sink, files_per_batch: int | None = None) -> DataStreamWriter:
+    """Feed the sink with Parquet files of its input table as they land under a folder.
 
     The caller picks the trigger and starts the stream.
     """
-    reader = sink.workspace.spark.readStream.schema(INPUT_SCHEMAS[table])
-    # Files that are moved in keep their old modification time and must not be ignored for it.
-    stream = reader.options(recursiveFileLookup="true", maxFileAge="36500d").parquet(folder)
-    return _into(stream, sink, sink.write)
+    reader = _reader(sink, files_per_batch).schema(INPUT_SCHEMAS[sink.input_table])
+    stream = reader.parquet(folder, recursiveFileLookup=True).select(*sink.input_columns)
+    return _writer(stream, sink, sink.write)
 
 
-def follow_csv_files(folder: str, sink: Sink) -> DataStreamWriter:
+def follow_csv_files(
+    folder: str, sink: Sink, files_per_batch: int | None = None
+) -> DataStreamWriter:
     """Feed the sink with the lines of trip files as they are moved, complete, into a folder."""
-    reader = sink.workspace.spark.readStream.options(pathGlobFilter="*.csv", maxFileAge="36500d")
-    stream = trip_files.with_file_origin(reader.text(folder))
-    return _into(stream, sink, lambda batch, key: sink.write(trip_files.number_lines(batch), key))
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sink.write(trip_files.number_lines(batch), batch_id)
+
+    text = _reader(sink, files_per_batch).text(folder, pathGlobFilter="*.csv")
+    return _writer(trip_files.with_file_origin(text), sink, write)
+
+
+def catch_up(stream: DataStreamWriter) -> None:
+    """Resume a stream from its checkpoint, and stop it once it has read all that has landed."""
+    stream.trigger(availableNow=True).start().awaitTermination()
 
-def replay(rows: DataFrame, table: str, sink: Sink, unit: str, deliveries: int) -> DataFrame:
-    """Backfill a sink from a stored table, and return the sink's result.
 
-    The rows land in several deliveries, in no particular time order; rows with the same ``unit``
-    stay together. After each delivery the stream resumes from its checkpoint and runs until it has
-    caught up, as a scheduled stream would. A replay that was stopped continues where it left off.
+def backfill(data_dir: str, sink: Sink, batches: int) -> DataFrame:
+    """Stream the sink's stored input table into it in several batches, and return the result.
+
+    A table of many files is streamed from where it lies, and a later call picks up the files that
+    were added since. A backfill that was stopped continues where it left off.
     """
+    rows = read_input(sink.workspace.spark, data_dir, sink.input_table)
+    file_count = len(rows.inputFiles())
+    if sink.arrives_whole or file_count < batches or sink.workspace.has("outbox"):
+        _redeliver(rows.select(*sink.input_columns), sink, batches)
+    else:
+        folder = input_path(data_dir, sink.input_table)
+        catch_up(follow_table(folder, sink, math.ceil(file_count / batches)))
+    return sink.read()
+
+
+def _redeliver(rows: DataFrame, sink: Sink, deliveries: int) -> None:
+    """Regroup a table whose files do not make batches, and land it one delivery at a time."""
     workspace = sink.workspace
     spark, outbox, landing = workspace.spark, workspace.path("outbox"), workspace.path("landing")
     if not workspace.has("outbox"):
-        delivery = F.pmod(F.xxhash64(unit), F.lit(deliveries))
-        rows.withColumn("delivery", delivery).write.parquet(outbox, "overwrite", "delivery")
-
-    def catch_up() -> None:
-        follow_table(landing, table, sink).trigger(availableNow=True).start().awaitTermination()
+        unit = F.xxhash64(sink.arrives_whole or sink.input_columns[0])
+        numbered = rows.withColumn("delivery", F.pmod(unit, F.lit(deliveries)))
+        numbered.write.parquet(outbox, mode="overwrite", partitionBy="delivery")
 
     waiting = [name for name in files.list_names(spark, outbox) if name.startswith("delivery=")]
-    if not waiting and not files.exists(spark, landing):
-        # An empty table has no deliveries, yet the sink needs a batch to learn its schema.
-        rows.write.parquet(landing)
-    if files.exists(spark, landing):
-        catch_up()
     for name in waiting:
         files.move(spark, f"{outbox}/{name}", f"{landing}/{name}")
-        catch_up()
-    return sink.read()
+        catch_up(follow_table(landing, sink))
+    if not waiting:
+        # Either the last delivery landed just before a stop, or the table is empty.
+        rows.write.parquet(landing, mode="ignore")
+        catch_up(follow_table(landing, sink))

@@ -10,6 +10,8 @@ replayed after a stop thus finds its finished writes committed and redoes only t
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,39 +22,43 @@ from spokecast.plans.ingestion import cleaning_of
 from spokecast.schemas import STATION_DAY, WEATHER
 from spokecast.session import together
 from spokecast.sources import weather
-from spokecast.sources.upserts import UpsertTable
+from spokecast.sources.upserts import UpsertTable, totals_table
 from spokecast.sources.workspace import Workspace
 
 BELOW_FORECAST_PCT = 80
 
 
-class Sink:
+class Sink(ABC):
     """The stored result of a stream, in a workspace of its own."""
 
+    input_table = "trips"
+    input_columns: tuple[str, ...] = ("start_time", "start_station_name")
+
+    # A column whose equal values must arrive in one batch, if there is one.
+    arrives_whole: str | None = None
+
     def __init__(self, workspace: Workspace) -> None:
         self.workspace = workspace
 
+    @abstractmethod
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a micro-batch, exactly once."""
-        raise NotImplementedError
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The result as it stands."""
-        raise NotImplementedError
 
-    def _totals(self, name: str, keys: tuple[str, ...], partition: str, **how: str) -> UpsertTable:
-        """A table whose columns merge by the aggregate function named for each."""
-
-        def merge(rows: DataFrame) -> DataFrame:
-            totals = (F.expr(f"{function}({column}) AS {column}") for column, function in how.items())
-            return rows.groupBy(*keys).agg(*totals)
-
-        return UpsertTable(self.workspace.spark, self.workspace.path(name), keys, merge, partition)
+    def _totals(self, name: str, keys: tuple, partition: str | None, **how: str) -> UpsertTable:
+        return totals_table(self.workspace.spark, self.workspace.path(name), keys, partition, **how)
 
 
 class CleanedTrips(Sink):
     """Appends the valid trips and the audit of each batch of whole files, given as lines."""
 
+    input_table = "trip_csv_lines"
+    input_columns = ("source_file", "line_no", "line_text")
+    arrives_whole = "source_file"
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
         workspace = self.workspace
         with cleaning_of(batch) as result:
@@ -72,7 +78,7 @@ class DailyDepartures(Sink):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.table = self._totals(
+        self.days = self._totals(
             "station_days",
             STATION_DAY,
             "year(date)",
@@ -88,10 +94,10 @@ class DailyDepartures(Sink):
             "start_time AS first_departure",
             "start_time AS last_departure",
         )
-        self.table.upsert(trips, batch_id)
+        self.days.upsert(trips, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.days.read()
 
 
 class HourlyDepartures(Sink):
@@ -99,12 +105,8 @@ class HourlyDepartures(Sink):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.table = self._totals(
-            "station_hours",
-            ("station_name", "hour_start", "time_category"),
-            "year(hour_start)",
-            departure_count="sum",
-        )
+        keys = ("station_name", "hour_start", "time_category")
+        self.hours = self._totals("station_hours", keys, "year(hour_start)", departure_count="sum")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         trips = demand.departures(batch).select(
@@ -113,15 +115,17 @@ class HourlyDepartures(Sink):
             time_category("hour").alias("time_category"),
             F.expr("1L AS departure_count"),
         )
-        self.table.upsert(trips, batch_id)
+        self.hours.upsert(trips, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.hours.read()
 
 
 class StationRegistry(Sink):
     """Keeps one row per known station, and queues each new name once for enrichment."""
 
+    input_columns = (*Sink.input_columns, "start_station_id")
+
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         # Remembering the active days lets a batch add only those that are new.
@@ -129,7 +133,7 @@ class StationRegistry(Sink):
         self.stations = self._totals(
             "station_registry",
             ("station_name",),
-            "0",
+            None,
             departure_count="sum",
             active_days="sum",
             first_seen="min",
@@ -137,22 +141,28 @@ class StationRegistry(Sink):
             latest_id="max",
         )
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        timed_id = "IF(start_station_id IS NULL, NULL, (start_time, start_station_id))"
-        days = stage(
-            self.days.mark_new(
-                demand.departures(batch)
-                .groupBy(*STATION_DAY)
-                .agg(
-                    F.expr("count(1) AS departure_count"),
-                    F.expr("min(start_time) AS first_seen"),
-                    F.expr("max(start_time) AS last_seen"),
-                    F.expr(f"max({timed_id}) AS latest_id"),
-                ),
-                batch_id,
+    @staticmethod
+    def _station_days(batch: DataFrame) -> DataFrame:
+        # Grouping by id first keeps the pass over the trips a hash aggregation.
+        per_id = (
+            demand.departures(batch)
+            .groupBy(*STATION_DAY, F.expr("start_station_id AS id"))
+            .agg(
+                F.expr("count(1) AS trips"),
+                F.expr("min(start_time) AS earliest"),
+                F.expr("max(start_time) AS latest"),
             )
         )
-        changes = days.withColumn("active_days", F.expr("bigint(is_new)")).drop("date", "is_new")
+        return per_id.groupBy(*STATION_DAY).agg(
+            F.expr("sum(trips) AS departure_count"),
+            F.expr("min(earliest) AS first_seen"),
+            F.expr("max(latest) AS last_seen"),
+            F.expr("max(IF(id IS NULL, NULL, (latest, id))) AS latest_id"),
+        )
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        days = stage(self.days.mark_new(self._station_days(batch), batch_id))
+        changes = days.withColumn("active_days", F.expr("bigint(is_new)"))
 
         def queue_new_names() -> None:
             names = self.stations.mark_new(days.select("station_name").distinct(), batch_id)
@@ -161,14 +171,14 @@ class StationRegistry(Sink):
 
         together(
             batch.sparkSession,
-            lambda: self.days.upsert(days.select(*STATION_DAY, "departure_count"), batch_id),
+            lambda: self.days.upsert(days, batch_id),
             lambda: self.stations.upsert(changes, batch_id),
             queue_new_names,
         )
 
     def read(self) -> DataFrame:
-        latest_id = F.col("latest_id.start_station_id")
-        return self.stations.read().withColumn("latest_station_id", latest_id).drop("latest_id")
+        stations = self.stations.read()
+        return stations.withColumn("latest_station_id", F.col("latest_id.id")).drop("latest_id")
 
     def queue(self) -> DataFrame:
         """The names that await weather and map enrichment."""
@@ -178,21 +188,24 @@ class StationRegistry(Sink):
 class StationWeather(Sink):
     """Keeps the newest weather per station and day, and sets aside payloads without days."""
 
+    input_table = "weather_payloads"
+    input_columns = ("request_id", "station_name", "fetched_at", "payload")
+
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.table = weather.weather_table(workspace)
+        self.days = weather.weather_table(workspace)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         parsed = stage(weather.parse_payloads(batch))
         unusable = weather.request_outcomes(parsed).where("NOT has_days").drop("has_days")
         together(
             batch.sparkSession,
-            lambda: self.table.upsert(weather.weather_readings(parsed), batch_id),
+            lambda: self.days.upsert(weather.weather_readings(parsed), batch_id),
             lambda: self.workspace.set_aside(f"unusable_payloads/{batch_id}", unusable),
         )
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*STATION_DAY, "request_id", "fetched_at", *WEATHER)
+        return self.days.read().select(*STATION_DAY, "request_id", "fetched_at", *WEATHER)
 
 
 class ForecastMonitor(Sink):
@@ -206,33 +219,34 @@ class ForecastMonitor(Sink):
         self.monitor = self._totals(
             "forecast_monitor",
             ("model_name", "date"),
-            "year(date)",
+            None,
             forecast_stations="sum",
             silent_stations="sum",
             actual="sum",
             predicted="sum",
         )
         # Version 0 has every station silent, so a day shows up even if no trip ever arrives.
-        self.monitor.upsert(self._changes(self.forecasts, "1", "1", "0", "predicted_departure_count"), 0)
-
-    @staticmethod
-    def _changes(rows: DataFrame, stations: str, silent: str, actual: str, predicted: str) -> DataFrame:
-        return rows.selectExpr(
-            "model_name",
-            "date",
-            f"bigint({stations}) AS forecast_stations",
-            f"bigint({silent}) AS silent_stations",
-            f"bigint({actual}) AS actual",
-            f"double({predicted}) AS predicted",
+        all_silent = self.forecasts.selectExpr(
+            "*",
+            "1L AS forecast_stations",
+            "1L AS silent_stations",
+            "0L AS actual",
+            "predicted_departure_count AS predicted",
         )
+        self.monitor.upsert(all_silent, 0)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         days = stage(self.days.mark_new(demand.station_days(batch.where(self.in_period)), batch_id))
-        matched = days.join(self.forecasts, list(STATION_DAY))
-        changes = self._changes(matched, "0", "-int(is_new)", "departure_count", "0")
+        changes = days.join(self.forecasts, list(STATION_DAY)).selectExpr(
+            "*",
+            "0L AS forecast_stations",
+            "-bigint(is_new) AS silent_stations",
+            "departure_count AS actual",
+            "0D AS predicted",
+        )
         together(
             batch.sparkSession,
-            lambda: self.days.upsert(days.drop("is_new"), batch_id),
+            lambda: self.days.upsert(days, batch_id),
             lambda: self.monitor.upsert(changes, batch_id + 1),
         )
 
