@@ -6,6 +6,7 @@ Nothing here passes through a zoned timestamp, so the session's time zone never
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,9 +76,10 @@ def holiday_name(date: str) -> Column:
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def is_holiday(date: str) -> Column:
-    """1 on a holiday, else 0."""
-    return holiday_name(date).isNotNull().cast("int")
+def is_holiday(date: str, extra: Collection[dt.date] = ()) -> Column:
+    """1 on a holiday or on one of the ``extra`` dates, such as a local feast; else 0."""
+    listed = holiday_name(date).isNotNull()
+    return (listed | F.col(date).isin(*extra) if extra else listed).cast("int")
 
 
 _ATTRIBUTES = {

@@ -27,8 +27,8 @@ def haversine_km(
     lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str
 ) -> Column:
     """The great-circle distance between two points."""
-    north = F.sin(F.radians(as_column(lat2) - as_column(lat1)) / 2)
-    east = F.sin(F.radians(as_column(lon2) - as_column(lon1)) / 2)
+    lat1, lon1, lat2, lon2 = map(as_column, (lat1, lon1, lat2, lon2))
+    north, east = F.sin(F.radians(lat2 - lat1) / 2), F.sin(F.radians(lon2 - lon1) / 2)
     share = north * north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * (east * east)
     return F.atan2(F.sqrt(share), F.sqrt(F.abs(1 - share))) * (2 * EARTH_RADIUS_KM)
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from spokecast.functions.geo import EARTH_RADIUS_METERS
 from spokecast.schemas import BOX
 
+HAS_FINITE_BOX = " AND ".join(f"abs({edge}) < double('inf')" for edge in BOX)
+
 _METERS_PER_DEGREE = math.radians(EARTH_RADIUS_METERS)
 
 # Inside a lambda over the vertices (a, i) of `ring`: the other end of the edge that starts at a.
@@ -43,9 +45,8 @@ def outline_area_sqm(outline: str) -> Column:
     piece_area = f"""greatest(0D, aggregate(
         transform(piece, (ring, n) -> IF(n = 0, 1, -1) * {ring_area}),
         0D, (total, area) -> total + area))"""
-    has_box = " AND ".join(f"abs({edge}) < double('inf')" for edge in BOX)
     return F.expr(
-        f"""IF({has_box} AND {outline} IS NOT NULL,
+        f"""IF({HAS_FINITE_BOX} AND {outline} IS NOT NULL,
                aggregate({outline}, 0D, (total, piece) -> total + {piece_area})
                  * {_METERS_PER_DEGREE**2}D * abs(cos(radians((lat_min + lat_max) / 2))),
                0D)"""

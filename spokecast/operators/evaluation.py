@@ -110,6 +110,22 @@ def accuracy_metrics(residuals: DataFrame, group: Sequence[str] = ()) -> DataFra
     return measures.select(*group, *METRICS, "median_ae", *_MEANS)
 
 
+def distributions(scored: DataFrame) -> DataFrame:
+    """Per model, the centre and spread of its predictions beside those of the actual counts."""
+    sides = {"actual": "departure_count", "predicted": "predicted_departure_count"}
+    measures = {"mean": "avg", "stddev": "stddev_pop", "min": "min", "max": "max"}
+    scored = stage(scored.select("model_name", *sides.values()))
+    moments = scored.groupBy("model_name").agg(
+        *(
+            F.expr(f"{function}({column}) AS {side}_{measure}")
+            for measure, function in measures.items()
+            for side, column in sides.items()
+        )
+    )
+    medians = {f"{side}_median": (column, 0.5) for side, column in sides.items()}
+    return moments.join(exact_quantiles(scored, ["model_name"], medians), "model_name")
+
+
 def compare_models(metrics: DataFrame) -> DataFrame:
     """The percent gain of every model over every other, per metric; positive means better.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,12 +66,14 @@ def area_popularity(
     return popularity.withColumn("nearby_avg_popularity", F.coalesce("nearby_avg_popularity", median))
 
 
-def feature_table(days_with_weather: DataFrame, popularity: DataFrame) -> DataFrame:
+def feature_table(
+    days_with_weather: DataFrame, popularity: DataFrame, extra_holidays: Collection[dt.date] = ()
+) -> DataFrame:
     """Complete located station-days that have their weather into the feature table."""
     per_station = popularity.select("station_name", "nearby_avg_popularity")
     return (
         lookup_join(days_with_weather, per_station, "station_name")
-        .withColumn("is_holiday", is_holiday("date"))
+        .withColumn("is_holiday", is_holiday("date", extra_holidays))
         .select(*FEATURE_COLUMNS)
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from spokecast.operators.joins import lookup_join
 from spokecast.schemas import BOX, CENTER, WEATHER
 from spokecast.settings import GridSpec
 
+# Close enough for stating the size of the grid.
+KM_PER_DEGREE = 111
+
 # A dry, warm summer day, for when the scenario date has no observations.
 DEFAULT_WEATHER = dict(zip(WEATHER, (28, 20, 24, 0, 0, 0, 0, 15, 25), strict=True))
 
@@ -82,6 +86,26 @@ def place_on_grid(stations: DataFrame, grid: GridSpec = GridSpec()) -> DataFrame
     return stations.withColumn("grid_id", grid_id("latitude", "longitude", grid))
 
 
+def grid_coverage(positions: DataFrame, grid: GridSpec = GridSpec()) -> DataFrame:
+    """One row with the stations' bounding box and centre beside the size of the grid's bounds."""
+    bounds = grid.bounds
+    narrowing = math.cos(math.radians((bounds.lat_min + bounds.lat_max) / 2))
+    return place_on_grid(positions, grid).selectExpr(
+        "count(1) AS station_count",
+        "count(grid_id) AS stations_on_grid",
+        "min(latitude) AS lat_min",
+        "max(latitude) AS lat_max",
+        "min(longitude) AS lon_min",
+        "max(longitude) AS lon_max",
+        "avg(latitude) AS center_lat",
+        "avg(longitude) AS center_lon",
+        f"{grid.rows * grid.columns}L AS cell_count",
+        "count(DISTINCT grid_id) AS cells_with_stations",
+        f"{(bounds.lat_max - bounds.lat_min) * KM_PER_DEGREE}D AS grid_height_km",
+        f"{(bounds.lon_max - bounds.lon_min) * KM_PER_DEGREE * narrowing}D AS grid_width_km",
+    )
+
+
 def with_observed_demand(cells: DataFrame, placed_stations: DataFrame, key: str) -> DataFrame:
     """Add ``actual_demand``, the sum of the means of a cell's stations, and ``station_count``."""
     observed = (

@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.functions.geo import search_square
-from spokecast.functions.outlines import outline_area_sqm, outline_touches_square, usable_outline
+from spokecast.functions.geo import haversine_km, search_square
+from spokecast.functions.outlines import (
+    HAS_FINITE_BOX,
+    outline_area_sqm,
+    outline_touches_square,
+    usable_outline,
+)
 from spokecast.operators.spatial import box_join
 from spokecast.operators.staging import stage
 from spokecast.schemas import BOX, NEARBY_COUNTS, PARK_AREA, POSITION, SURROUNDINGS
@@ -62,28 +67,41 @@ def surroundings(
     pois: DataFrame,
     position: Sequence[str] = POSITION,
     meters: float = WALKING_REACH_METERS,
+    shape: str = "square",
 ) -> DataFrame:
     """Add the count of nearby places per category, and the park area, to distinct sites.
 
-    A place is near if its bounding box meets the square that reaches ``meters`` from the site. That
-    is exact for points and can overcount irregular shapes; ``parks_by_outline`` shows where. A near
-    park adds its whole area.
+    A place is near if its bounding box meets the ``square``, or the ``circle``, that reaches
+    ``meters`` from the site. That is exact for points and can overcount irregular shapes;
+    ``parks_by_outline`` shows where. A near park adds its whole area.
     """
+    if shape not in ("square", "circle"):
+        raise ValueError(f"The shape must be 'square' or 'circle', not {shape!r}")
     sites = stage(sites)
     places = _with_park_area(pois.where(" OR ".join(CATEGORY_TAGS.values()))).selectExpr(
-        "poi_id", *BOX, "area_sqm", *(f"({CATEGORY_TAGS[name]}) AS {name}" for name in NEARBY_COUNTS)
+        "poi_id",
+        *BOX,
+        "area_sqm",
+        *(f"({CATEGORY_TAGS[name]}) AS {name}" for name in NEARBY_COUNTS),
     )
-    found = (
-        box_join(places, sites.withColumns(search_square(*position, meters)), "poi_id")
-        .groupBy(*sites.columns)
-        .agg(
-            *(F.expr(f"count_if({name}) AS {column}") for name, column in NEARBY_COUNTS.items()),
-            F.sum("area_sqm").alias(PARK_AREA),
-        )
+    near = _near(places, sites, position, meters)
+    if shape == "circle":
+        lat, lon = position
+        nearest = (f"greatest(lat_min, least(lat_max, {lat}))", f"greatest(lon_min, least(lon_max, {lon}))")
+        near = near.where(haversine_km(lat, lon, *nearest) <= meters / 1000)
+    found = near.groupBy(*sites.columns).agg(
+        *(F.expr(f"count_if({name}) AS {column}") for name, column in NEARBY_COUNTS.items()),
+        F.sum("area_sqm").alias(PARK_AREA),
     )
     return sites.join(found, sites.columns, "left").fillna(0, list(SURROUNDINGS))
 
 
+def _near(places: DataFrame, sites: DataFrame, position: Sequence[str], meters: float) -> DataFrame:
+    """Pair each place that has a finite box with the sites whose search square it meets."""
+    squares = sites.withColumns(search_square(*position, meters))
+    return box_join(places.where(HAS_FINITE_BOX), squares, "poi_id")
+
+
 def with_area_flags(sites: DataFrame) -> DataFrame:
     """Add ``total_amenities`` and the three 0/1 flags that sum up a site's surroundings."""
     return sites.selectExpr(
@@ -102,12 +120,11 @@ def parks_by_outline(
     positions: DataFrame, pois: DataFrame, meters: float = WALKING_REACH_METERS
 ) -> DataFrame:
     """Each station's near parks, and whether the true outline reaches its square as well."""
-    squares = positions.withColumns(search_square(*POSITION, meters)).drop(*POSITION)
     outlined = _with_park_area(pois.where(CATEGORY_TAGS["parks"])).selectExpr(
         "poi_id", *BOX, "outline", "area_sqm", "(size(polygons) > 0) IS NOT TRUE AS is_point"
     )
     touches = F.col("is_point") | outline_touches_square("outline")
-    return box_join(outlined, squares, "poi_id").select(
+    return _near(outlined, positions, POSITION, meters).select(
         "station_name", "poi_id", "area_sqm", touches.alias("touches_outline")
     )
 

@@ -104,6 +104,14 @@ def rank_opportunities(candidates: DataFrame) -> DataFrame:
     return with_rank(candidates, [], _best_first(), "opportunity_rank")
 
 
+def _is_clear(cell: Column, taken: Column, spacing_km: float) -> Column:
+    def is_far(site: Column) -> Column:
+        centers = (point[axis] for point in (cell, site) for axis in CENTER)
+        return haversine_km(*centers) > spacing_km
+
+    return F.forall(taken, is_far)
+
+
 def spaced_sites(
     candidates: DataFrame, sites: int = 20, spacing_km: float = 1.0, page_size: int = 2000
 ) -> DataFrame:
@@ -114,36 +122,28 @@ def spaced_sites(
     or too close to one, so the next pass filters them out and goes on where this one ended.
     """
 
-    def is_clear(cell: Column, chosen: Column) -> Column:
-        return F.forall(
-            chosen,
-            lambda site: haversine_km(
-                cell.center_lat, cell.center_lon, site.center_lat, site.center_lon
-            )
-            > spacing_km,
-        )
-
-    def take_if_clear(chosen: Column, cell: Column) -> Column:
-        is_taken = (F.size(chosen) < sites) & is_clear(cell, chosen)
-        return F.when(is_taken, F.array_append(chosen, cell)).otherwise(chosen)
+    def take_if_clear(taken: Column, cell: Column) -> Column:
+        is_wanted = (F.size(taken) < sites) & _is_clear(cell, taken, spacing_km)
+        return F.when(is_wanted, F.array_append(taken, cell)).otherwise(taken)
 
     cell = F.struct(F.expr("-predicted_demand AS priority"), "cell_id", *CENTER, "predicted_demand")
-    page = F.sort_array(F.collect_list(cell))
-    remaining, chosen = candidates, F.slice("page", 1, 0)
+    remaining, taken = candidates, F.slice("page", 1, 0)
     while True:
-        best = remaining.orderBy(*_best_first()).limit(page_size).agg(page.alias("page"))
         walked, progress = stage_observing(
-            best.select(
-                F.aggregate("page", chosen, take_if_clear).alias("chosen"),
-                F.size("page").alias("seen"),
-            ),
-            is_done=F.expr(f"bool_and(size(chosen) >= {sites} OR seen < {page_size})"),
+            remaining.orderBy(*_best_first())
+            .limit(page_size)
+            .agg(F.sort_array(F.collect_list(cell)).alias("page"))
+            .withColumn("taken", taken)
+            .withColumn("taken", F.aggregate("page", "taken", take_if_clear)),
+            is_done=F.expr(f"bool_and(size(taken) >= {sites} OR size(page) < {page_size})"),
         )
         if progress["is_done"]:
-            picks = walked.selectExpr("posexplode(chosen) AS (position, site)")
+            picks = walked.selectExpr("posexplode(taken) AS (position, site)")
             return picks.selectExpr("position + 1 AS pick_order", "site.*").drop("priority")
-        chosen = walked.select("chosen").scalar()
-        remaining = candidates.withColumn("taken", chosen).where(is_clear(cell, F.col("taken")))
+        taken = walked.select("taken").scalar()
+        remaining = candidates.withColumn("taken", taken).where(
+            _is_clear(cell, F.col("taken"), spacing_km)
+        )
 
 
 def summarize_cells(compared: DataFrame) -> DataFrame:

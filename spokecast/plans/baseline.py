@@ -31,6 +31,14 @@ def baseline_forecast(
     return publish_baseline(Workspace(spark, out_dir), baseline.forecast(days, split))
 
 
+def baseline_accuracy(
+    spark: SparkSession, data_dir: str, split: YearSplit = YearSplit()
+) -> DataFrame:
+    """Score the baseline with the same measures as any other model, over days with history."""
+    days = demand.station_days(read_input(spark, data_dir, "trips"))
+    return evaluation.accuracy_metrics(baseline.forecast(days, split))
+
+
 def baseline_backtest(
     spark: SparkSession, data_dir: str, test_years: tuple[int, ...] = baseline.BACKTEST_YEARS
 ) -> DataFrame:

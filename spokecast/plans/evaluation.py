@@ -39,6 +39,11 @@ def forecast_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return Workspace(spark, out_dir).export("forecast_metrics", _metrics(spark, data_dir))
 
 
+def forecast_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether each model's predictions are as spread out as the demand that they forecast."""
+    return evaluation.distributions(_scored(spark, data_dir))
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the percent gain of each model over each other one, on seven metrics."""
     return evaluation.compare_models(_metrics(spark, data_dir))

@@ -58,6 +58,11 @@ def _placed_stations(workspace: Workspace, data_dir: str, grid: GridSpec, year:
     return placed
 
 
+def network_extent(spark: SparkSession, data_dir: str, grid: GridSpec = GridSpec()) -> DataFrame:
+    """Check that the siting grid covers the network, and give the centre for its maps."""
+    return cells.grid_coverage(demand.station_positions(read_input(spark, data_dir, "trips")), grid)
+
+
 def grid_scenario_features(
     spark: SparkSession,
     data_dir: str,

@@ -24,7 +24,8 @@ WITH spellings (col, spelled) AS (VALUES
         *,
         CASE WHEN regexp_full_match(value, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
              THEN TRY_CAST(value AS TIMESTAMP) END AS as_time,
-        CASE WHEN regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)')
+        CASE WHEN regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+              AND isfinite(TRY_CAST(value AS DOUBLE))
              THEN TRY_CAST(value AS DOUBLE) END AS as_number
     FROM trip_file_fields
     JOIN (SELECT col, unnest(spelled) AS name FROM spellings) USING (name)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spokecast.models import matrix
 from spokecast.models.boosting import fit_demand_model, importances, learning_curve, predict
-from spokecast.operators import demand, evaluation
+from spokecast.operators import baseline, demand, evaluation
 from spokecast.operators.staging import size_of, stage
 from spokecast.plans.features import load_features
 from spokecast.schemas import PARK_AREA, STATION_DAY
@@ -220,6 +220,32 @@ def feature_set_ablation(
     return Workspace(spark, out_dir).export("feature_set_metrics", _per_feature_set(spark, scores))
 
 
+def trained_model_comparison(
+    spark: SparkSession, data_dir: str, boosting: Boosting = SHORT_BOOSTING
+) -> DataFrame:
+    """Give the percent gains among the seasonal baseline and the four daily models.
+
+    All five are judged on the same station-days: those for which the baseline has history.
+    """
+    experiment = Experiment.prepare(load_features(spark, data_dir, with_places=True))
+    days = demand.station_days(read_input(spark, data_dir, "trips"))
+    seasonal = stage(
+        baseline.forecast(days)
+        .where("is_valid")
+        .drop("is_valid")
+        .join(experiment.test, list(STATION_DAY), "left_semi")
+    )
+    trained = _per_feature_set(
+        spark, lambda name: experiment.score(name, experiment.fit(name, boosting))
+    )
+    residuals = (
+        trained.join(seasonal, list(STATION_DAY), "left_semi")
+        .withColumnRenamed("feature_set", "model_name")
+        .unionByName(seasonal.withColumn("model_name", F.lit("baseline")))
+    )
+    return evaluation.compare_models(evaluation.accuracy_metrics(residuals, ["model_name"]))
+
+
 def demand_learning_curve(
     spark: SparkSession,
     data_dir: str,

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -30,22 +30,22 @@ def _kind(data_type: pa.DataType) -> str:
     return str(data_type).removeprefix("large_")
 
 
-def _in_order(table: pa.Table) -> list[tuple]:
+def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that noise in a float cannot change the order."""
-    is_float = [pa.types.is_floating(field.type) for field in table.schema]
+    sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
+    sortable.sort(key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in sortable])
 
-    def key(row: tuple) -> tuple[list[str], list[str]]:
-        exact = [repr(value) for value, fuzzy in zip(row, is_float, strict=True) if not fuzzy]
-        return exact, [f"{value + 0.0:.8g}" if type(value) is float else "" for value in row]
 
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=key)
-
-
-def _same(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return left == right
+def _differences(actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> list[int]:
+    if pa.types.is_floating(actual.type):
+        close = np.isclose(actual.to_numpy(), expected.to_numpy(), 1e-9, 1e-9, equal_nan=True)
+        same_nulls = actual.is_null().to_numpy() == expected.is_null().to_numpy()
+        return np.flatnonzero(~(close & same_nulls)).tolist()
+    if actual.equals(expected):
+        return []
+    pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
+    return [index for index, (left, right) in enumerate(pairs) if left != right]
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -55,8 +55,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     )
     assert columns == expected_columns, f"{columns} != {expected_columns}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    for row, expected_row in zip(_in_order(actual), _in_order(expected), strict=True):
-        assert all(map(_same, row, expected_row)), f"{row} != {expected_row}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        wrong = _differences(actual[name], expected[name])[:1]
+        assert not wrong, (
+            f"{name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
+        )
 
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
