@@ -14,7 +14,7 @@ from spokecast.streaming import backfills
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``(spark, data_dir)``, apart from the ``load_`` helpers they share."""
+    """The public functions of ``(spark, data_dir)``, apart from the shared ``load_`` helpers."""
     modules = [
         importlib.import_module(f"{plans.__name__}.{module.name}")
         for module in pkgutil.iter_modules(plans.__path__)

@@ -14,7 +14,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokecast.models.matrix import (
     FEATURE_CATEGORIES,
@@ -86,7 +85,8 @@ def _training_rows(train: DataFrame, features: tuple[str, ...]) -> DataFrame:
     if not count:
         log.warning("There are no training rows; the model will predict 0 everywhere")
         return spark.range(1).selectExpr(f"0 AS {LABEL}", *(f"NULL AS {name}" for name in features))
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(count / _FEWEST_ROWS_PER_TASK))
+    cores = spark.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(count / _FEWEST_ROWS_PER_TASK))
     tasks = max(busy_cores, math.ceil(count / _MOST_ROWS_PER_TASK))
     keys = [name for name in ("station_name", "date", "hour") if name in train.columns]
     return train.repartition(tasks, *keys, LABEL).sortWithinPartitions(*keys, LABEL)

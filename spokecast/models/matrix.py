@@ -62,7 +62,9 @@ def encoded(feature: str, fills: Fills) -> str:
     return feature
 
 
-def model_matrix(split_rows: DataFrame, features: Sequence[str] = FEATURE_SETS["full"]) -> DataFrame:
+def model_matrix(
+    split_rows: DataFrame, features: Sequence[str] = FEATURE_SETS["full"]
+) -> DataFrame:
     """Both splits as numbers, with missing weather filled from the training rows alone."""
     fills = weather_medians(split_rows.where("split = 'train'"))
     return split_rows.selectExpr(

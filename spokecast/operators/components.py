@@ -45,5 +45,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     return edges.join(lowest, "node").selectExpr(
-        "IF(root = lowest, node, root) AS node", "lowest AS root", "moved OR root != lowest AS moved"
+        "IF(root = lowest, node, root) AS node",
+        "lowest AS root",
+        "moved OR root != lowest AS moved",
     )

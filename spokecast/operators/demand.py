@@ -21,7 +21,7 @@ _HOURLY_ATTRIBUTES = tuple(name for name in DAY_ATTRIBUTES if name != "day_name"
 
 
 def departures(trips: DataFrame) -> DataFrame:
-    """The trips that have a start time and station, with ``station_name``, ``date`` and ``hour``."""
+    """The trips with a start time and station, plus ``station_name``, ``date`` and ``hour``."""
     return trips.where("start_time IS NOT NULL AND start_station_name IS NOT NULL").withColumns(
         {
             "station_name": F.expr("start_station_name"),
@@ -109,10 +109,9 @@ def sketched_positions(trips: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 def attach_positions(days: DataFrame, positions: DataFrame) -> DataFrame:
     """The station-days of stations that have a position, with it and with calendar columns."""
-    located = lookup_join(days, positions, "station_name")
-    return located.select(*STATION_DAY, *POSITION, "departure_count").withColumns(
-        calendar_columns("date")
-    )
+    others = [name for name in days.columns if name not in STATION_DAY]
+    located = lookup_join(days, positions, "station_name").select(*STATION_DAY, *POSITION, *others)
+    return located.withColumns(calendar_columns("date"))
 
 
 def located_days(trips: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def area_popularity(
             F.avg(F.when(F.col("date") <= until, F.col("departure_count"))).alias("avg_departures")
         )
     )
-    around = radius_totals(stations.where("avg_departures IS NOT NULL"), "avg_departures", radius_km)
+    with_history = stations.where("avg_departures IS NOT NULL")
+    around = radius_totals(with_history, "avg_departures", radius_km)
     popularity = stage(
         stations.join(around, list(POSITION), "left").selectExpr(
             "station_name",
@@ -62,17 +63,17 @@ def area_popularity(
                         avg_departures) AS nearby_avg_popularity""",
         )
     )
-    median = exact_quantile(popularity, "nearby_avg_popularity", 0.5)
-    return popularity.withColumn("nearby_avg_popularity", F.coalesce("nearby_avg_popularity", median))
+    column = "nearby_avg_popularity"
+    median = exact_quantile(popularity, column, 0.5)
+    return popularity.withColumn(column, F.coalesce(column, median))
 
 
 def feature_table(
     days_with_weather: DataFrame, popularity: DataFrame, extra_holidays: Collection[dt.date] = ()
 ) -> DataFrame:
     """Complete located station-days that have their weather into the feature table."""
-    per_station = popularity.select("station_name", "nearby_avg_popularity")
     return (
-        lookup_join(days_with_weather, per_station, "station_name")
+        lookup_join(days_with_weather, popularity, "station_name")
         .withColumn("is_holiday", is_holiday("date", extra_holidays))
         .select(*FEATURE_COLUMNS)
     )
@@ -80,9 +81,10 @@ def feature_table(
 
 def attach_surroundings(features: DataFrame, surroundings: DataFrame) -> DataFrame:
     """Add each station's points of interest; zeros for a station that has none listed."""
-    per_station = surroundings.drop(*POSITION)
-    added = [name for name in per_station.columns if name != "station_name"]
-    return lookup_join(features, per_station, "station_name", "left").fillna(0, added)
+    station = ("station_name", *POSITION)
+    added = [name for name in surroundings.columns if name not in station]
+    joined = lookup_join(features, surroundings, station, "left")
+    return joined.select(*features.columns, *added).fillna(0, added)
 
 
 _WEATHER_COVERAGE = (

@@ -111,7 +111,10 @@ def position_history(trips: DataFrame) -> DataFrame:
     )
     busiest_first = Window.partitionBy("station_name").orderBy(F.desc("departure_count"), *spot[1:])
     lat, lon = F.expr("lat_milli / 1000"), F.expr("lng_milli / 1000")
-    main = {"main_lat": F.first(lat).over(busiest_first), "main_lon": F.first(lon).over(busiest_first)}
+    main = {
+        "main_lat": F.first(lat).over(busiest_first),
+        "main_lon": F.first(lon).over(busiest_first),
+    }
     return (
         spots.withColumns(main)
         .withColumn("distance_km", haversine_km(lat, lon, *main))
@@ -185,7 +188,8 @@ def sketched_usage(trips: DataFrame) -> DataFrame:
     def sketch(columns: list[str]) -> str:
         # Hashed first, because the sketch ignores empty strings and takes no pairs.
         present = " AND ".join(f"{column} IS NOT NULL" for column in columns)
-        return f"hll_sketch_agg(IF({present}, xxhash64({', '.join(columns)}), NULL), {_SKETCH_BITS})"
+        hashed = f"xxhash64({', '.join(columns)})"
+        return f"hll_sketch_agg(IF({present}, {hashed}, NULL), {_SKETCH_BITS})"
 
     months = (
         trips.where("start_time IS NOT NULL")

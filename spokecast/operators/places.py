@@ -87,8 +87,9 @@ def surroundings(
     near = _near(places, sites, position, meters)
     if shape == "circle":
         lat, lon = position
-        nearest = (f"greatest(lat_min, least(lat_max, {lat}))", f"greatest(lon_min, least(lon_max, {lon}))")
-        near = near.where(haversine_km(lat, lon, *nearest) <= meters / 1000)
+        nearest_lat = f"greatest(lat_min, least(lat_max, {lat}))"
+        nearest_lon = f"greatest(lon_min, least(lon_max, {lon}))"
+        near = near.where(haversine_km(lat, lon, nearest_lat, nearest_lon) <= meters / 1000)
     found = near.groupBy(*sites.columns).agg(
         *(F.expr(f"count_if({name}) AS {column}") for name, column in NEARBY_COUNTS.items()),
         F.sum("area_sqm").alias(PARK_AREA),

@@ -23,8 +23,8 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str
     Spark applies the limit in every input partition before it shuffles, so a group's task sees at
     most ``k`` rows from each.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(f"{rank} <= {k}")
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, number).where(f"{rank} <= {k}")
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], order: Order, rank: str) -> DataFrame:

@@ -141,7 +141,8 @@ def station_activity(totals: DataFrame, share_pct: int = 80) -> DataFrame:
         {"stations": F.lit(1), "trips": "departure_count"},
     )
     total, stations = F.sum("departure_count"), F.count("*")
-    needed = F.expr(f"min(IF(trips_so_far * 100 >= trips_in_all * {share_pct}, stations_so_far, NULL))")
+    is_enough = f"trips_so_far * 100 >= trips_in_all * {share_pct}"
+    needed = F.expr(f"min(stations_so_far) FILTER (WHERE {is_enough})")
     in_middle = "abs(2 * stations_so_far - 1 - stations_in_all) <= 1"
     at_first = F.sum((F.col("first_year") == years["first"]).cast("int"))
     at_last = F.sum((F.col("last_year") == years["last"]).cast("int"))
@@ -179,7 +180,7 @@ def activity_bands(
     edges: Sequence[int] = ACTIVITY_EDGES,
     optional_edges: Sequence[int] = OPTIONAL_ACTIVITY_EDGES,
 ) -> DataFrame:
-    """Stations per band of lifetime departures. Bands include their upper edge; the last is open."""
+    """Stations per band of lifetime departures, upper edges included. The last band is open."""
 
     def is_shown(edge: int | None) -> str:
         return f"(max(departure_count) > {edge})" if edge in optional_edges else str(edge in edges)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.functions.geo import haversine_km
@@ -154,9 +154,9 @@ def summarize_cells(compared: DataFrame) -> DataFrame:
     totals = compared.selectExpr(
         "count(1) AS cell_count",
         "count_if(station_count > 0) AS cells_with_stations",
-        *(f"{function}(predicted_demand) AS {name}_predicted" for name, function in predicted.items()),
+        *(f"{how}(predicted_demand) AS {name}_predicted" for name, how in predicted.items()),
         "double(NULL) AS median_predicted",
-        *(f"{function}(actual_demand) AS {name}_actual" for name, function in actual.items()),
+        *(f"{how}(actual_demand) AS {name}_actual" for name, how in actual.items()),
         "try_divide(sum(predicted_demand), sum(actual_demand)) AS predicted_to_actual",
     )
     return totals.withColumn("median_predicted", median)

@@ -81,14 +81,13 @@ def _summaries(tables: dict[str, DataFrame]) -> DataFrame:
 def publish_departures(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: str = "both"
 ) -> DataFrame:
-    """Publish the ``daily`` table, the ``hourly`` one or ``both``, and summarize what was stored."""
+    """Publish the ``daily`` table, the ``hourly`` one or ``both``, and summarize them."""
     publishers = {"daily": publish_daily, "hourly": publish_hourly}
     if period not in (*publishers, "both"):
         raise ValueError(f"The period must be 'daily', 'hourly' or 'both', not {period!r}")
     workspace, trips = Workspace(spark, out_dir), read_input(spark, data_dir, "trips")
-    return _summaries(
-        {name: run(workspace, trips) for name, run in publishers.items() if period in (name, "both")}
-    )
+    wanted = publishers if period == "both" else [period]
+    return _summaries({name: publishers[name](workspace, trips) for name in wanted})
 
 
 def departure_summary(spark: SparkSession, data_dir: str) -> DataFrame:

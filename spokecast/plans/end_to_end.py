@@ -27,15 +27,19 @@ def files_to_features(
     """Prepare everything from raw trip files to the feature table with surroundings."""
     workspace = Workspace(spark, out_dir)
     stored = workspace.read_table
+    payloads = find_input(spark, data_dir, "weather_payloads")
 
     def clean() -> None:
         publish_cleaned_trips(workspace, read_input(spark, data_dir, "trip_csv_lines"))
 
+    def parse_weather() -> None:
+        if payloads is not None:
+            weather.store_weather(workspace, payloads)
+
     def add_weather() -> None:
-        located = stored("station_days_located")
-        payloads = find_input(spark, data_dir, "weather_payloads")
-        readings = None if payloads is None else weather.store_weather(workspace, payloads)
-        feature_jobs.publish_days_with_weather(workspace, features.attach_weather(located, readings))
+        readings = None if payloads is None else weather.weather_table(workspace).read()
+        days = features.attach_weather(stored("station_days_located"), readings)
+        feature_jobs.publish_days_with_weather(workspace, days)
 
     def add_features() -> None:
         days = stored("station_days_weather")
@@ -51,15 +55,15 @@ def files_to_features(
 
     workspace.run_stages(
         "files_to_features",
+        {"clean": clean, "parse_weather": parse_weather},
         {
-            "clean": clean,
             "daily": lambda: demand_jobs.publish_daily(workspace, stored("cleaned_trips")),
             "hourly": lambda: demand_jobs.publish_hourly(workspace, stored("cleaned_trips")),
             "locate": lambda: demand_jobs.publish_located(workspace, stored("cleaned_trips")),
-            "weather": add_weather,
-            "features": add_features,
-            "places": add_places,
         },
+        {"weather": add_weather},
+        {"features": add_features},
+        {"places": add_places},
     )
     return stored("demand_features_poi")
 
@@ -81,5 +85,7 @@ def files_to_forecast(
         predictions = baseline.forecast(stored("daily_departures"), split)
         publish_baseline(workspace, workspace.write_table("baseline_forecast", predictions))
 
-    workspace.run_stages("files_to_forecast", {"clean": clean, "daily": count, "forecast": forecast})
+    workspace.run_stages(
+        "files_to_forecast", {"clean": clean}, {"daily": count}, {"forecast": forecast}
+    )
     return stored("baseline_forecast")

@@ -93,7 +93,7 @@ def overestimated_days(
 def capacity_signals(
     spark: SparkSession, data_dir: str, k: int = 6, year: int = YearSplit().test_year
 ) -> DataFrame:
-    """Check the most overestimated days for weak rush hours or a flat peak, against a year's norm."""
+    """Check the most overestimated days for a flat peak, or rush hours below a year's norm."""
     hours = stage(demand.system_hours(read_input(spark, data_dir, "trips")))
     worst = diagnostics.most_overestimated(daily_forecast_error(spark, data_dir), k)
     return diagnostics.capacity_warnings(worst, hours, diagnostics.typical_hours(hours, year))

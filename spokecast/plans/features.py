@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokecast.operators import demand, features, places, reports, stations
 from spokecast.operators.staging import stage, stage_observing
@@ -14,7 +17,6 @@ from spokecast.settings import NEIGHBOR_RADIUS_KM, YearSplit
 from spokecast.sources import weather
 from spokecast.sources.tables import find_input, read_input
 from spokecast.sources.workspace import Workspace
-from pyspark.sql import functions as F
 
 _WITH_WEATHER = (*STATION_DAY, *POSITION, "departure_count", *WEATHER)
 
@@ -43,19 +45,23 @@ def build_features(
     )
     located = demand.attach_positions(days, positions)
 
-    def own_features() -> DataFrame:
+    def with_weather() -> DataFrame:
         readings = None if payloads is None else weather.station_weather(payloads)
-        popularity = features.area_popularity(located, split.history_end)
-        return features.feature_table(features.attach_weather(located, readings), popularity)
+        return demand.attach_positions(stage(features.attach_weather(days, readings)), positions)
 
-    def surroundings() -> DataFrame:
+    def popularity() -> DataFrame:
+        return stage(features.area_popularity(located, split.history_end))
+
+    def surroundings() -> DataFrame | None:
+        if pois is None:
+            return None
         if workspace is None:
             return stage(places.station_surroundings(positions, pois))
-        return stored_surroundings(workspace, positions, pois)
+        return stage(stored_surroundings(workspace, positions, pois))
 
-    if pois is None:
-        return own_features()
-    return features.attach_surroundings(*together(spark, own_features, surroundings))
+    rows, rated, nearby = together(spark, with_weather, popularity, surroundings)
+    table = features.feature_table(rows, rated)
+    return table if nearby is None else features.attach_surroundings(table, nearby)
 
 
 def load_features(
@@ -75,7 +81,9 @@ def load_features(
     )
 
 
-def _publish(workspace: Workspace, name: str, rows: DataFrame, summarize) -> DataFrame:
+def _publish(
+    workspace: Workspace, name: str, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Write a station-day table, then its preview and the report that ``summarize`` gives."""
     stored = workspace.write_table(name, rows)
     together(
@@ -126,7 +134,9 @@ def station_days_weather(
     trips = read_input(spark, data_dir, "trips")
     payloads = read_input(spark, data_dir, "weather_payloads")
     located, stored = together(
-        spark, lambda: demand.located_days(trips), lambda: weather.store_weather(workspace, payloads)
+        spark,
+        lambda: demand.located_days(trips),
+        lambda: weather.store_weather(workspace, payloads),
     )
     joined = features.attach_weather(located, stored).select(*_WITH_WEATHER)
     return publish_days_with_weather(workspace, joined)

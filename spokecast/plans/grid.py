@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from spokecast.operators import demand, features, maps, places, siting
 from spokecast.operators import grid as cells
 from spokecast.operators.staging import stage, stage_observing
 from spokecast.plans.features import load_features
-from spokecast.plans.training import Experiment, model_path
+from spokecast.plans.training import Experiment, save_model
 from spokecast.schemas import CENTER
 from spokecast.session import together
 from spokecast.settings import SCENARIO_DATE, SHORT_BOOSTING, Boosting, GridSpec, YearSplit
@@ -84,9 +85,8 @@ def grid_poi_features(
     A restart in the same folder computes only the cells that are not stored yet.
     """
     workspace, pois = Workspace(spark, out_dir), read_input(spark, data_dir, "pois")
-    enriched = workspace.extend_table(
-        "cell_surroundings", _centers(spark, grid), lambda new: places.surroundings(new, pois, CENTER)
-    )
+    enrich = partial(places.surroundings, pois=pois, position=CENTER)
+    enriched = workspace.extend_table("cell_surroundings", _centers(spark, grid), enrich)
     return _publish(workspace, "grid_poi_features", enriched)
 
 
@@ -130,9 +130,7 @@ def grid_demand_scoring(
 
     def train() -> str:
         experiment = Experiment.prepare(load_features(spark, data_dir, with_places=True))
-        path = model_path(workspace, "poi_only")
-        experiment.fit("poi_only", boosting).write().overwrite().save(path)
-        return path
+        return save_model(workspace, "poi_only", experiment.fit("poi_only", boosting))
 
     def describe_cells() -> DataFrame:
         pois = read_input(spark, data_dir, "pois")
@@ -149,10 +147,11 @@ def grid_demand_scoring(
     )
     flagged = siting.flag_opportunities(stage(compared)).drop("threshold")
     scored = workspace.write_table("scored_grid", flagged)
+    promising = scored.where("is_opportunity")
     best_first = [F.desc("predicted_demand"), "grid_id"]
     together(
         spark,
         lambda: workspace.write_csv("grid_comparison", scored, best_first),
-        lambda: workspace.write_csv("grid_opportunities", scored.where("is_opportunity"), best_first),
+        lambda: workspace.write_csv("grid_opportunities", promising, best_first),
     )
     return scored

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.operators import demand, grid, maps, places, stations
-from spokecast.operators.staging import stage
 from spokecast.schemas import CENTER, NEARBY_COUNTS, POSITION
 from spokecast.session import together
 from spokecast.sources.tables import read_input

@@ -52,8 +52,9 @@ class Experiment(NamedTuple):
         return evaluation.with_residuals(scored.select(*STATION_DAY, *hour, *_PREDICTION[2:]))
 
 
-def model_path(workspace: Workspace, feature_set: str) -> str:
-    """Where a workspace keeps the model of a feature set."""
+def save_model(workspace: Workspace, feature_set: str, model: PipelineModel) -> str:
+    """Save the model of a feature set, and return its path."""
+    workspace.publish(f"{feature_set}_model", model.save)
     return workspace.path(f"{feature_set}_model")
 
 
@@ -64,12 +65,12 @@ def _needs_places(feature_set: str) -> bool:
 def publish_model(
     workspace: Workspace, experiment: Experiment, feature_set: str, boosting: Boosting
 ) -> DataFrame:
-    """Fit and save a model, export its predictions, metrics and importances, and return the first."""
+    """Fit and save a model, and export its metrics, importances and returned predictions."""
     model = experiment.fit(feature_set, boosting)
     predictions = stage(experiment.score(feature_set, model))
     together(
         workspace.spark,
-        lambda: model.write().overwrite().save(model_path(workspace, feature_set)),
+        lambda: save_model(workspace, feature_set, model),
         lambda: workspace.write_csv(f"{feature_set}_predictions", predictions),
         lambda: workspace.write_csv(
             f"{feature_set}_metrics", evaluation.accuracy_metrics(predictions)
@@ -116,7 +117,8 @@ def demand_model_location(
     boosting: Boosting = SHORT_BOOSTING,
 ) -> DataFrame:
     """Model existing stations from position, neighbourhood popularity, calendar and weather."""
-    return _train_daily(spark, data_dir, out_dir, "location", boosting).select(*_PREDICTION, "error")
+    predictions = _train_daily(spark, data_dir, out_dir, "location", boosting)
+    return predictions.select(*_PREDICTION, "error")
 
 
 def demand_model_no_location(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +59,26 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}")
 
 
+def _draft_beside(path: str) -> str:
+    return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` create a folder that takes the place of whatever is at the path.
+
+    An older output stays in place until the new one is complete, so a failed rerun loses nothing.
+    It is then kept in ``_replaced`` beside it: what to delete is for the folder's owner to decide.
+    """
+    if not exists(spark, path):
+        write(path)
+        return
+    folder, _, name = path.rpartition("/")
+    draft = _draft_beside(path)
+    write(draft)
+    move(spark, path, f"{folder}/_replaced/{name}-{time.time_ns()}")
+    move(spark, draft, path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing an older one."""
     file_system, location = _locate(spark, path)
@@ -69,7 +91,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def commit_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that readers see either whole or not at all."""
-    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    draft = _draft_beside(path)
     write_text(spark, draft, text)
     move(spark, draft, path)
 

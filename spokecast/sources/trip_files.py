@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokecast.functions import text
 from spokecast.operators.joins import lookup_join
 from spokecast.operators.ranking import with_rank
-from spokecast.operators.staging import stage
+from spokecast.operators.staging import stage, stage_observing
 from spokecast.schemas import TRIP_FIELDS
 from spokecast.session import new_scratch_path
 from spokecast.sources import files, task_files
@@ -86,41 +86,55 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     return number_lines(with_file_origin(spark.read.text(folder, pathGlobFilter="*.csv")))
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Per CSV file, the number and the names of its first non-empty line; null if there is none."""
-    first = F.min(F.when(F.col("line_text") != "", F.struct("line_no", "line_text")))
-    return (
-        lines.where(F.col("source_file").endswith(".csv"))
-        .groupBy("source_file")
-        .agg(first.alias("first"))
-        .select(
-            "source_file",
-            F.col("first.line_no").alias("header_line"),
-            F.regexp_replace("first.line_text", "^\ufeff", "").alias("header"),
-        )
-        .select("source_file", "header_line", text.csv_fields("header").alias("names"))
-    )
-
-
 def _places(names: tuple[str, ...]) -> str:
     """SQL for the index of each name in the header; null for an absent one."""
     return ", ".join(f"int(nullif(array_position(names, '{name}'), 0) - 1)" for name in names)
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
-    """Per CSV file: ``header_line``, ``width``, and the index ``<column>_at`` of every column."""
-    indexed = _headers(lines).selectExpr(
-        "source_file",
-        "header_line",
-        "size(names) AS width",
-        f"coalesce({_places(SORT_COLUMN_NAMES)}) AS sort_index",
-        *(f"array_min(array({_places(names)})) AS {name}_at" for name, names in HEADER_NAMES.items()),
+def _layouts(lines: DataFrame) -> DataFrame:
+    """The layout of each file, from the first non-empty line among those given."""
+    first = F.min(F.when(F.col("line_text") != "", F.struct("line_no", "line_text")))
+    indexes = (
+        f"array_min(array({_places(names)})) AS {column}_at"
+        for column, names in HEADER_NAMES.items()
     )
     flags = (
-        f"{' AND '.join(f'{name}_at IS NOT NULL' for name in needed)} AS {flag}"
+        " AND ".join(f"{column}_at IS NOT NULL" for column in needed) + f" AS {flag}"
         for flag, needed in _LAYOUT_FLAGS.items()
     )
-    return stage(indexed.selectExpr("*", *flags))
+    return (
+        lines.groupBy("source_file")
+        .agg(first.alias("first"))
+        .withColumn("header", F.regexp_replace("first.line_text", "^\ufeff", ""))
+        .withColumn("names", text.csv_fields("header"))
+        .selectExpr(
+            "source_file",
+            "first.line_no AS header_line",
+            "size(names) AS width",
+            f"coalesce({_places(SORT_COLUMN_NAMES)}) AS sort_index",
+            *indexes,
+        )
+        .selectExpr("*", *flags)
+    )
+
+
+def file_layouts(lines: DataFrame) -> DataFrame:
+    """Per CSV file: ``header_line``, ``width``, and the index ``<column>_at`` of every column.
+
+    The header is nearly always line 1, which a scan finds without reading the other text. The rest
+    of a file is searched only if that line is blank.
+    """
+    lines = lines.where(F.col("source_file").endswith(".csv"))
+    every_file = lines.select("source_file").distinct()
+    layouts, found = stage_observing(
+        _layouts(lines.where("line_no <= 1").unionByName(every_file, allowMissingColumns=True)),
+        blank_starts=F.expr("count_if(header_line IS NULL)"),
+    )
+    if not found["blank_starts"]:
+        return layouts
+    blank_starts = layouts.where("header_line IS NULL")
+    searched = lookup_join(lines, blank_starts, "source_file", "left_semi", salt_by=["line_no"])
+    return stage(layouts.where("header_line IS NOT NULL").unionByName(_layouts(searched)))
 
 
 def _split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:

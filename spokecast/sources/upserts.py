@@ -70,12 +70,12 @@ class UpsertTable:
             merged, partitions = self.merge(merged.unionByName(stored)), commit["partitions"]
 
         folder = f"{self.path}/version={version}"
-        (
+        arranged = (
             merged.withColumn("part", F.expr(self.partition or "0"))
             .hint("rebalance", "part")
             .sortWithinPartitions("part", *self.keys)
-            .write.parquet(folder, mode="overwrite", partitionBy="part")
         )
+        files.publish(self.spark, folder, arranged.write.partitionBy("part").parquet)
         for name in files.list_names(self.spark, folder):
             if name.startswith("part="):
                 partitions[name] = version

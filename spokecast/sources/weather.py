@@ -32,9 +32,10 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     should, and the few payloads with a flaw are checked again to tell bad syntax from a bad type.
     """
     enveloped = F.concat(F.lit('{"body":'), "payload", F.lit(',"closed":true}'))
-    is_well_formed = "answer.closed AND (answer.flaw IS NULL OR try_parse_json(payload) IS NOT NULL)"
-    return payloads.withColumn("answer", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON)).selectExpr(
-        *_REQUEST, f"IF({is_well_formed}, answer.body.daily, NULL) AS daily"
+    answers = payloads.withColumn("answer", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
+    has_good_syntax = "(answer.flaw IS NULL OR try_parse_json(payload) IS NOT NULL)"
+    return answers.selectExpr(
+        *_REQUEST, f"IF(answer.closed AND {has_good_syntax}, answer.body.daily, NULL) AS daily"
     )
 
 
@@ -92,7 +93,8 @@ def store_weather(workspace: Workspace, payloads: DataFrame) -> DataFrame:
     merged a second time, which changes nothing.
     """
     if workspace.has("weather_requests"):
-        payloads = payloads.join(workspace.read_table("weather_requests"), "request_id", "left_anti")
+        seen = workspace.read_table("weather_requests")
+        payloads = payloads.join(seen, "request_id", "left_anti")
     parsed = stage(parse_payloads(payloads))
     table = weather_table(workspace)
     table.upsert(weather_readings(parsed))

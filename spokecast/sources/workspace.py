@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.operators.staging import size_of, stage
-from spokecast.session import new_scratch_path
+from spokecast.session import new_scratch_path, together
 from spokecast.sources import files
 
 log = logging.getLogger(__name__)
@@ -59,9 +60,13 @@ class Workspace:
         files.require(self.spark, self.path(f"{name}/_SUCCESS"), f"The finished table '{name}'")
         return self.spark.read.parquet(self.path(name))
 
+    def publish(self, name: str, write: Callable[[str], None]) -> None:
+        """Create or replace an output with a function that writes to a new path."""
+        files.publish(self.spark, self.path(name), write)
+
     def write_table(self, name: str, rows: DataFrame, order: Order = ()) -> DataFrame:
         """Write a Parquet table, ordered across its files if asked, and return it as stored."""
-        _sorted(rows, order).write.parquet(self.path(name), mode="overwrite")
+        self.publish(name, _sorted(rows, order).write.parquet)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def append_table(self, name: str, rows: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ class Workspace:
         rows = _sorted(rows, order)
         if first is not None:
             rows = rows.limit(first)
-        rows.write.options(**_CSV_OPTIONS).csv(self.path(f"{name}.csv"), mode="overwrite")
+        self.publish(f"{name}.csv", rows.write.options(**_CSV_OPTIONS).csv)
 
     def export(self, name: str, rows: DataFrame, order: Order = ()) -> DataFrame:
         """Export a result as CSV and hand it on, without computing it twice."""
@@ -112,16 +117,23 @@ class Workspace:
         if count := listed.get["rows"]:
             log.warning("%s: %d, listed in %s.csv", name, count, self.path(name))
 
-    def run_stages(self, job: str, stages: Mapping[str, Callable[[], Any]]) -> None:
-        """Run a job's stages in order, skipping those that an earlier run here has finished."""
-        for name, run in stages.items():
+    def run_stages(self, job: str, *steps: Mapping[str, Callable[[], Any]]) -> None:
+        """Run a job's named stages, skipping those that an earlier run here has finished.
+
+        Steps follow one another, and the stages within a step run side by side.
+        """
+
+        def run_once(name: str, run: Callable[[], Any]) -> None:
             marker = self.path(f"_finished/{job}/{name}")
             if files.exists(self.spark, marker):
                 log.info("Stage %s is already finished", name)
-                continue
+                return
             run()
             files.write_text(self.spark, marker, "")
 
+        for stages in steps:
+            together(self.spark, *(partial(run_once, *named) for named in stages.items()))
+
     def extend_table(
         self, name: str, wanted: DataFrame, compute: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:

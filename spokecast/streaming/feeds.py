@@ -76,7 +76,7 @@ def _redeliver(rows: DataFrame, sink: Sink, deliveries: int) -> None:
     if not workspace.has("outbox"):
         unit = F.xxhash64(sink.arrives_whole or sink.input_columns[0])
         numbered = rows.withColumn("delivery", F.pmod(unit, F.lit(deliveries)))
-        numbered.write.parquet(outbox, mode="overwrite", partitionBy="delivery")
+        workspace.publish("outbox", numbered.write.partitionBy("delivery").parquet)
 
     waiting = [name for name in files.list_names(spark, outbox) if name.startswith("delivery=")]
     for name in waiting:

@@ -77,10 +77,13 @@ def _trips(chance: random.Random) -> list[dict]:
 
 def _lines(chance: random.Random) -> list[tuple]:
     names = ["Mill Pond", "\tMill Pond\xa0", " ", "NULL", '"N/A"', '"Summit, ""Upper"""', r"\N"]
-    valid = [old_line(chance.choice(names), f"{chance.choice(DATES)} 02:30:00.5") for _ in range(400)]
+    times = [f"{date} 02:30:00.5" for date in DATES]
+    valid = [old_line(chance.choice(names), chance.choice(times)) for _ in range(400)]
     faulty = [
         *(old_line(duration=text) for text in ("", "1d", "0x1p3", "Infinity", "-1", ".5", "5.")),
-        *(old_line(start=text) for text in ("2023-02-29 01:00:00", "2024-01-01", "2024-01-01T01:00:00")),
+        old_line(start="2023-02-29 01:00:00"),
+        old_line(start="2024-01-01"),
+        old_line(start="2024-01-01T01:00:00"),
         old_line(start="2024-01-01 24:00:00"),
         old_line(start="2024-01-01 01:00:00.1234567"),
         *(old_line(lat=text) for text in ("42.3605", "42.3615", "nan", "9" * 400)),
@@ -95,7 +98,8 @@ def _lines(chance: random.Random) -> list[tuple]:
         *file_lines("bad_durations.csv", OLD_HEADER, old_line(duration="x"), old_line(duration="")),
         *file_lines(
             "two_names/half_placed.csv",
-            "started_at,starttime,stoptime,start station name,start_station_name,start_lat,start_lng",
+            "started_at,starttime,stoptime,start station name,start_station_name,"
+            "start_lat,start_lng",
             "2024-07-15 08:00:00,2019-01-01 00:00:00,2024-07-15 08:05:00,Zed,Abe,,3.5",
             "2024-07-15 08:00:00,2019-01-01 00:00:00,2024-07-15 08:05:00,Abe,Zed,1,2",
         ),
@@ -112,7 +116,7 @@ def _payloads(chance: random.Random) -> list[tuple]:
     for request_id in chance.sample(range(1000), 60):
         days = chance.choices([*DATES, "2023-02-29", "2024-7-15", None], k=40)
         arrays = {
-            column: [chance.choice([None, 0, 1.5, 20.25, -3]) for _ in range(chance.choice([25, 45]))]
+            column: chance.choices([None, 0, 1.5, 20.25, -3], k=chance.choice([25, 45]))
             for column in chance.sample(WEATHER[:-1], 7)
         }
         name = chance.choice(list(STATIONS)[:-2])
@@ -137,7 +141,10 @@ def _pois(chance: random.Random) -> list[dict]:
         place(n, chance.gauss(42.36, 0.01), chance.gauss(-71.08, 0.015), **chance.choice(kinds))
         for n in range(400)
     ]
-    shop, lawn = place(0, 42.36, -71.09, shop="mall"), park(0, rectangle(42.33, 42.331, -71.06, -71.059))
+    shop = place(0, 42.36, -71.09, shop="mall")
+    lawn = park(0, rectangle(42.33, 42.331, -71.06, -71.059))
+    gappy_ring = [(10, 10), (nan, 1), None, (11, 10), (11, 11)]
+    lake = rectangle(42.49, 42.51, -70.92, -70.88)[::-1]
     unusual = [
         place(0, 42.372, -71.09, railway="station", station="subway", amenity="university"),
         place(0, 42.354, -71.06, amenity="university"),
@@ -151,10 +158,10 @@ def _pois(chance: random.Random) -> list[dict]:
         {**lawn, "polygons": []},
         {**lawn, "polygons": [None, [None], [], lawn["polygons"][0]]},
         {**lawn, "lon_max": None},
-        {**park(0, rectangle(10, 11, 10, 11)), "polygons": [[[(10, 10), (nan, 1), None, (11, 10), (11, 11)]]]},
+        {**park(0, rectangle(10, 11, 10, 11)), "polygons": [[gappy_ring]]},
         park(0, rectangle(20, 20.1, 20, 20.1), rectangle(19, 21, 19, 21)),
         park(0, [(-71.075, 42.32), (-71.058, 42.32), (-71.075, 42.328)]),
-        park(0, rectangle(42.48, 42.52, -70.93, -70.87), rectangle(42.49, 42.51, -70.92, -70.88)[::-1]),
+        park(0, rectangle(42.48, 42.52, -70.93, -70.87), lake),
         park(0, rectangle(42.48, 42.52, -70.93, -70.87)[::-1]),
     ]
     return rows + [{**row, "poi_id": 1000 + n} for n, row in enumerate(unusual)]
@@ -170,8 +177,8 @@ def _station_forecasts(chance: random.Random) -> list[tuple]:
         for date in [*dates, dt.date(2024, 6, 1), dt.date(2023, 12, 31)]
         if chance.random() < 0.8
     ]
-    sparse = [("exact", "Newcomer", dt.date(2024, 7, 15), 1.0), ("blank", "Mill Pond", dates[0], None)]
-    return rows + rows[::3] + sparse
+    exact = ("exact", "Newcomer", dt.date(2024, 7, 15), 1.0)
+    return [*rows, *rows[::3], exact, ("blank", "Mill Pond", dates[0], None)]
 
 
 def _cell_forecasts(chance: random.Random) -> list[tuple]:

@@ -71,7 +71,8 @@ def file_lines(source_file: str, *lines: str) -> list[tuple]:
 
 
 def old_line(name="Mill Pond", start="2024-07-15 08:00:00", duration="600", lat="42.36") -> str:
-    return f"{duration},{start},2024-07-15 08:10:00,{name},{lat},-71.09,Ferry,42.35,-71.0,Subscriber"
+    end = "2024-07-15 08:10:00"
+    return f"{duration},{start},{end},{name},{lat},-71.09,Ferry,42.35,-71.0,Subscriber"
 
 
 def payload(request_id, days, name="Mill Pond", fetched="2025-01-01", **arrays) -> tuple:

@@ -59,7 +59,7 @@ def test_only_plain_finite_numbers_and_real_times_parse(spark):
 
 
 def test_strip_removes_all_outer_white_space(spark):
-    names = ["\t a\xa0b 　", "\xa0", None]
+    names = ["\t a\xa0b \u3000", "\xa0", None]
     assert evaluate(spark, text.strip("x"), names) == ["a\xa0b", "", None]
 
 
@@ -89,8 +89,10 @@ def test_the_default_grid(spark):
 
 def test_a_point_on_an_edge_belongs_to_the_cell_that_begins_there(spark):
     cells = grid.grid_cells(spark)
-    assert cells.where(geo.grid_id("lat_min", "lon_min", GridSpec()) == cells.grid_id).count() == 1892
-    assert cells.where(geo.grid_id("lat_max", "lon_max", GridSpec()).isNull()).count() == 43 + 44 - 1
+    at_own_corner = geo.grid_id("lat_min", "lon_min", GridSpec())
+    at_far_corner = geo.grid_id("lat_max", "lon_max", GridSpec())
+    assert cells.where(at_own_corner == cells.grid_id).count() == 1892
+    assert cells.where(at_far_corner.isNull()).count() == 43 + 44 - 1
 
 
 def test_grid_settings_are_checked():

@@ -94,15 +94,19 @@ def test_archives_are_chosen_unpacked_and_not_unpacked_again(spark, tmp_path):
 def test_from_zip_files_on_disk_to_cleaned_trips(spark, tmp_path):
     feed = tmp_path / "my data" / "trip_archives" / "city"
     feed.mkdir(parents=True)
-    new_line = "2024-07-15 08:00:00,2024-07-15 08:10:00,Mill Pond,Ferry,42.36,-71.09,42.35,-71,member"
-    members = [("old.csv", f"{OLD_HEADER}\r\n{old_line()}\r\n"), ("new.csv", f"{NEW_HEADER}\n{new_line}")]
+    times = "2024-07-15 08:00:00,2024-07-15 08:10:00"
+    members = [
+        ("old.csv", f"{OLD_HEADER}\r\n{old_line()}\r\n"),
+        ("new.csv", f"{NEW_HEADER}\n{times},Mill Pond,Ferry,42.36,-71.09,42.35,-71,member"),
+    ]
     (feed / "202407-ostrel-tripdata.zip").write_bytes(zipped(*members))
 
     ingestion.unpack_trip_archives(spark, str(tmp_path / "my data"), tmp_path / "my out")
     (tmp_path / "trip_files").symlink_to(tmp_path / "my out" / "landing" / "feed=city")
     old, new = ingestion.clean_trip_files(spark, str(tmp_path)).drop("source_file").collect()
     assert old == new
-    assert (old.duration, old.user_type, old.end_station_key) == (600, "member", "Ferry_42.35_-71.0")
+    assert (old.duration, old.user_type) == (600, "member")
+    assert old.end_station_key == "Ferry_42.35_-71.0"
 
 
 def test_lines_are_numbered_across_splits(spark, tmp_path):
@@ -153,8 +157,8 @@ def test_sorted_files_hold_their_own_header_and_lines(either_spark, tmp_path):
     ]
     out = tmp_path / "out"
     ingestion.sort_trip_files(either_spark, write_tables(tmp_path, trip_csv_lines=lines), out)
-    written = {name: text.decode().splitlines() for name, text in files_under(out / "sorted").items()}
-    assert written == {
+    written = files_under(out / "sorted")
+    assert {name: text.decode().splitlines() for name, text in written.items()} == {
         "long.csv": ["n,start Station name", *sorted(long_file, key=lambda line: line[-4:])],
         "..%2Fshort.csv": ["start_station_name,x", "B,3", "b", "b,2", "NA,1"],
     }
@@ -176,8 +180,8 @@ def test_validation_splits_the_log_at_the_exact_limits(spark, tmp_path):
         (trip(start=None, lat=0.0), "missing_time"),
     ]
     rows = [{**row, "ride_id": str(n)} for n, (row, _) in enumerate(cases)]
-    rejected = ingestion.trip_validation(spark, write_tables(tmp_path, trips=rows), tmp_path / "out")
-    valid = spark.read.parquet(str(tmp_path / "out" / "valid_trips"))
+    rejected = ingestion.trip_validation(spark, write_tables(tmp_path, trips=rows), tmp_path)
+    valid = spark.read.parquet(str(tmp_path / "valid_trips"))
     both = rejected.unionByName(valid, allowMissingColumns=True)
     assert tuples(both, "ride_id", "reject_reason") == [
         (str(n), reason) for n, (_, reason) in enumerate(cases)

@@ -42,7 +42,7 @@ def results(spark, sample_dir, out_dir):
     ]
     jobs = {job.__name__: partial(job, out_dir=out_dir / job.__name__) for job in publishing}
     jobs["demand_learning_curve"] = training.demand_learning_curve
-    jobs["trained_model_comparison"] = partial(training.trained_model_comparison, boosting=FEW_TREES)
+    jobs["comparison"] = partial(training.trained_model_comparison, boosting=FEW_TREES)
 
     def run(name):
         return name, jobs[name](spark, sample_dir).toArrow().to_pandas()
@@ -59,7 +59,8 @@ def expected(sample_dir):
 
 @pytest.fixture(scope="module")
 def features(spark, sample_dir, out_dir):
-    return Workspace(spark, out_dir).write_table("demand_features", load_features(spark, sample_dir))
+    rows = load_features(spark, sample_dir)
+    return Workspace(spark, out_dir).write_table("demand_features", rows)
 
 
 def rmse(predicted, actual):
@@ -127,7 +128,7 @@ def test_the_learning_curve_ends_at_the_published_model(results):
 
 
 def test_trained_models_are_compared_with_the_baseline(results):
-    gains = results["trained_model_comparison"]
+    gains = results["comparison"]
     assert len(gains) == 5 * 4 * 7
     errors = gains[gains.metric == "rmse"]
     assert set(errors.base_model) == {"baseline", *matrix.DAILY_FEATURE_SETS}
@@ -162,7 +163,8 @@ def test_a_reloaded_model_predicts_the_same(spark, results, features, out_dir):
     model = boosting.load_model(spark, str(out_dir / "demand_model_location" / "location_model"))
     again = boosting.predict(model, features.where("year = 2024"), clip=True)
     columns = [*KEYS, "predicted_departure_count"]
-    assert tuples(again, *columns) == sorted(map(tuple, results["demand_model_location"][columns].values))
+    published = results["demand_model_location"][columns]
+    assert tuples(again, *columns) == sorted(map(tuple, published.values))
 
 
 def test_rows_outside_training_and_partitioning_leave_the_model_unchanged(spark, features):
@@ -175,8 +177,7 @@ def test_rows_outside_training_and_partitioning_leave_the_model_unchanged(spark,
         model = training.Experiment.prepare(rows).fit("location", FEW_TREES)
         return tuples(boosting.predict(model, features), *KEYS, "predicted_departure_count")
 
-    original, changed = together(spark, partial(predictions, features), partial(predictions, altered))
-    assert original == changed
+    assert predictions(features) == predictions(altered)
 
 
 def test_missing_weather_takes_the_exact_training_median(spark):

@@ -1,6 +1,7 @@
 """What the batch jobs publish, and how they resume after a stop."""
 
 import datetime as dt
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -33,6 +34,18 @@ def stop(*_, **__):
     raise Stopped
 
 
+def test_an_output_is_replaced_only_by_a_complete_one_and_never_deleted(spark, tmp_path):
+    workspace = Workspace(spark, tmp_path)
+    workspace.write_table("numbers", spark.range(1))
+    with pytest.raises(Stopped):
+        workspace.publish("numbers", stop)
+    assert workspace.read_table("numbers").count() == 1
+
+    assert workspace.write_table("numbers", spark.range(2)).count() == 2
+    (replaced,) = tmp_path.glob("_replaced/numbers-*")
+    assert pq.read_table(sorted(replaced.glob("part-*"))).num_rows == 1
+
+
 def test_daily_table_is_ordered_and_comes_with_preview_and_summary(spark, sample_dir, tmp_path):
     demand.daily_departures(spark, sample_dir, tmp_path)
     stored = pq.read_table(sorted((tmp_path / "daily_departures").glob("part-*"))).to_pylist()
@@ -62,7 +75,8 @@ def test_stored_weather_is_reused_and_only_new_payloads_are_parsed(spark, tmp_pa
     days = ["2023-12-31", "2024-01-01", "2024-01-02"]
     trips = [trip(start=f"{day} 08:00") for day in days]
     first = [payload(1, days[:2], temperature_2m_mean=[1, 2]), payload(2, '{"error": true}')]
-    features.station_days_weather(spark, write_tables(tmp_path, trips=trips, weather_payloads=first), tmp_path)
+    data_dir = write_tables(tmp_path, trips=trips, weather_payloads=first)
+    features.station_days_weather(spark, data_dir, tmp_path)
 
     # Request 1 now reads differently, which only a second parse could notice.
     later = [
@@ -82,7 +96,8 @@ def test_stored_weather_is_reused_and_only_new_payloads_are_parsed(spark, tmp_pa
 def test_surroundings_are_computed_only_for_new_and_moved_stations(spark, tmp_path):
     before = [trip("Stays"), trip("Moves"), trip("Closes")]
     shops = [place(number, 42.36, -71.09, shop="books") for number in range(2)]
-    places.station_poi_features(spark, write_tables(tmp_path, trips=before, pois=shops[:1]), tmp_path)
+    data_dir = write_tables(tmp_path, trips=before, pois=shops[:1])
+    places.station_poi_features(spark, data_dir, tmp_path)
 
     after = [trip("Stays"), trip("Moves", lat=42.361), trip("Opens")]
     data_dir = write_tables(tmp_path, trips=after, pois=shops)
@@ -139,7 +154,8 @@ def test_deliveries_count_once_despite_repeats_and_stops(spark, tmp_path, monkey
 
     for offered in (early + late + nameless, late):
         deliveries.merge_deliveries(workspace, frame(spark, offered, "trips"))
-    assert [row[2:] for row in tuples(table.read())] == [(1, 1, "a.csv"), (2, 2, "b.csv"), (1, 1, "b.csv")]
+    counts = [row[2:] for row in tuples(table.read())]
+    assert counts == [(1, 1, "a.csv"), (2, 2, "b.csv"), (1, 1, "b.csv")]
     assert tuples(deliveries.merged_deliveries(workspace)) == [("a.csv",), ("b.csv",), ("c.csv",)]
     rewritten = {path.name for path in tmp_path.glob("merged_departures/version=1/part=*")}
     assert rewritten == {"part=2023", "part=2024"}
@@ -152,7 +168,7 @@ def test_deliveries_count_once_despite_repeats_and_stops(spark, tmp_path, monkey
 def test_the_baseline_by_hand(spark, tmp_path):
     counts = {("A", 2015): 100, ("A", 2020): 999, ("A", 2023): 120, ("B", 2023): 60}
     counts |= {(name, 2024): 10 for name in "ABC"}
-    trips = [trip(name, f"{year}-07-01 08:00") for (name, year), n in counts.items() for _ in range(n)]
+    trips = [trip(name, f"{year}-07-01 08:00") for name, year in Counter(counts).elements()]
     forecast = baseline.baseline_forecast(spark, write_tables(tmp_path, trips=trips), tmp_path)
     assert tuples(forecast, "station_name", "predicted_departure_count", "is_valid") == [
         ("A", pytest.approx(198 * 220 / 280), True),
@@ -181,7 +197,8 @@ def test_siting_exports_are_best_first(spark, sample_dir, tmp_path):
     predictions = [float(row["predicted_demand"]) for row in exported(tmp_path, "cell_comparison")]
     assert predictions == sorted(predictions, reverse=True)
 
-    ranked = tuples(siting.expansion_opportunities(spark, sample_dir, tmp_path), "opportunity_rank", "cell_id")
+    candidates = siting.expansion_opportunities(spark, sample_dir, tmp_path)
+    ranked = tuples(candidates, "opportunity_rank", "cell_id")
     report = reported(tmp_path, "expansion_opportunities")
     assert report["candidates"] == len(exported(tmp_path, "expansion_opportunities")) == len(ranked)
     assert report["best_cells"] == [cell for _, cell in ranked[:20]]
@@ -189,7 +206,8 @@ def test_siting_exports_are_best_first(spark, sample_dir, tmp_path):
 
 def test_the_command_line_passes_options_to_the_job(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path, trips=[trip(), trip("Far", lat=42.49)])
-    assert cli.main(["publish_departures", data_dir, "--out-dir", data_dir, "--period", "hourly"]) == 0
+    options = ["--out-dir", data_dir, "--period", "hourly"]
+    assert cli.main(["publish_departures", data_dir, *options]) == 0
     assert "|hourly|" in capsys.readouterr().out
     assert (tmp_path / "hourly_departures").exists()
     assert not (tmp_path / "daily_departures").exists()

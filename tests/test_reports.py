@@ -18,7 +18,8 @@ from tests.compare import assert_matches_definition, run_definition
 
 def totals(spark, *counts):
     rows = [(f"S{number}", count, 2020, 2024) for number, count in enumerate(counts)]
-    return frame(spark, rows, "station_name string, departure_count bigint, first_year int, last_year int")
+    schema = "station_name string, departure_count bigint, first_year int, last_year int"
+    return frame(spark, rows, schema)
 
 
 def test_activity_bands_include_their_upper_edge(spark):
@@ -94,7 +95,10 @@ def test_capacity_signals_by_hand(spark):
             "is_weekend int, hour int, total_departures bigint, day_count bigint",
         ),
     )
-    assert [row[2:] for row in tuples(signals)] == [(12, 100, [9], True, True), (10, 7, [], False, False)]
+    assert [row[2:] for row in tuples(signals)] == [
+        (12, 100, [9], True, True),
+        (10, 7, [], False, False),
+    ]
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -110,7 +114,8 @@ def assert_near_rank(estimate, values, share, slack):
 
 
 def test_estimated_positions(spark, data_dir):
-    by_station = run_definition("departures", data_dir).to_pandas().query("in_area == True").groupby("station_name")
+    departures = run_definition("departures", data_dir).to_pandas()
+    by_station = departures.query("in_area == True").groupby("station_name")
     estimates = demand.approx_station_positions(spark, data_dir).collect()
     assert {row[0]: row[1] for row in estimates} == by_station.size().to_dict()
     for name, _, latitude, longitude in estimates:

@@ -16,6 +16,7 @@ from spokecast.operators.ranking import top_k, with_rank, with_running_totals
 from spokecast.operators.siting import spaced_sites
 from spokecast.operators.spatial import box_join, radius_totals
 from spokecast.operators.staging import size_of, stage
+from spokecast.schemas import BOX
 from tests.builders import frame, tuples
 
 
@@ -67,7 +68,8 @@ def test_a_salted_lookup_equals_a_plain_join(strained_spark, skewed, how):
 
 
 def test_a_small_lookup_leaves_the_facts_unshuffled(spark, skewed):
-    joined = lookup_join(frame(spark, skewed, SKEWED), frame(spark, [("hot",)], "key string"), "key")
+    lookup = frame(spark, [("hot",)], "key string")
+    joined = lookup_join(frame(spark, skewed, SKEWED), lookup, "key")
     assert "BroadcastHashJoin" in plan_of(joined)
     assert "hashpartitioning" not in plan_of(joined)
 
@@ -134,7 +136,7 @@ def test_box_join_finds_each_pair_once_for_boxes_of_any_size(either_spark):
     boxes = [*rectangles(300, [0, 0, 1 / 256, 0.02, 0.4, 70, 1e9]), (900, 1.0, 0.0, 0.0, 1.0)]
     windows = list(rectangles(40, [0, 1 / 128, 0.011]))
     pairs = box_join(
-        frame(either_spark, boxes, "b int, lat_min double, lat_max double, lon_min double, lon_max double"),
+        frame(either_spark, boxes, "b int, " + ", ".join(f"{edge} double" for edge in BOX)),
         frame(either_spark, windows, "w int, south double, north double, west double, east double"),
         "b",
     )
@@ -171,7 +173,8 @@ def test_radius_totals(either_spark, scattered):
 
 def test_service_areas(spark, scattered):
     named = {f"{n:03}": position for n, position in enumerate(scattered)}
-    links = [(a, b) for a, b in itertools.combinations(named, 2) if distance_km(named[a], named[b]) <= 1]
+    pairs = itertools.combinations(named, 2)
+    links = [(a, b) for a, b in pairs if distance_km(named[a], named[b]) <= 1]
     stations = frame(
         spark,
         [(name, *position, 1) for name, position in named.items()],

@@ -47,9 +47,9 @@ def test_a_replayed_batch_changes_nothing(spark, awkward_dir, tmp_path):
     assert sum(len(exported(weather, f"unusable_payloads/{batch}")) for batch in range(3)) == 9
 
 
-def test_the_registry_recovers_when_only_some_of_its_tables_were_written(spark, tmp_path, monkeypatch):
+def test_the_registry_recovers_from_a_stop_between_its_tables(spark, tmp_path, monkeypatch):
     registry = sinks.StationRegistry(Workspace(spark, tmp_path))
-    registry.write(frame(spark, [trip(start="2024-07-15 08:00", start_station_id="new")], "trips"), 0)
+    registry.write(frame(spark, [trip(start_station_id="new")], "trips"), 0)
     late = [trip(start="2019-01-01 08:00", start_station_id="old"), trip(), trip("Other")]
     commit = files.commit_text
 
@@ -90,7 +90,10 @@ def test_csv_files_are_cleaned_as_they_land(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     sink = sinks.CleanedTrips(Workspace(spark, tmp_path / "out"))
-    arrivals = {"a.csv": [old_line(), old_line(), old_line(duration="0")], "b.csv": [old_line() + ","]}
+    arrivals = {
+        "a.csv": [old_line(), old_line(), old_line(duration="0")],
+        "b.csv": [old_line() + ","],
+    }
     for name, lines in arrivals.items():
         (landing / name).write_text("\n".join([OLD_HEADER, *lines]))
         feeds.catch_up(feeds.follow_csv_files(str(landing), sink))
