@@ -36,7 +36,7 @@ def outline_area_sqm(outline: str) -> Column:
     """The ground area of a usable outline, holes subtracted; 0 if it or its box is missing.
 
     The shoelace formula is applied in a plane laid on the middle of the row's bounding box, which
-    is well within one percent of a surveyed area at the size of a city park.
+    is well within one percent of the true area at the size of a city park.
     """
     ring_area = f"""abs(aggregate(
         transform(ring, (a, i) ->

@@ -16,6 +16,15 @@ from spokecast.settings import MAX_TRIP_SECONDS, SERVICE_AREA, Bounds
 
 # In the order in which they are tested.
 REJECT_REASONS = ("missing_time", "invalid_duration", "invalid_coordinates")
+TESTED_COLUMNS = (
+    "start_time",
+    "end_time",
+    "duration",
+    "start_lat",
+    "start_lng",
+    "end_lat",
+    "end_lng",
+)
 
 # Older and capitalized spellings of the two kinds of rider. Other values are kept as they are.
 USER_TYPES = {

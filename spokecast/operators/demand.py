@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from spokecast.functions.calendar import DAY_ATTRIBUTES, calendar_columns, time_category
 from spokecast.functions.geo import inside, millidegrees
 from spokecast.operators.joins import lookup_join
-from spokecast.operators.quantiles import exact_quantiles
+from spokecast.operators.quantiles import exact_quantiles, quantiles_of_tallies
 from spokecast.operators.staging import stage
 from spokecast.schemas import POSITION, STATION_DAY
 from spokecast.settings import SERVICE_AREA, Bounds
 
+_MEDIAN_POSITION = {"latitude": ("start_lat", 0.5), "longitude": ("start_lng", 0.5)}
 _HOURLY_ATTRIBUTES = tuple(name for name in DAY_ATTRIBUTES if name != "day_name")
 
 
@@ -94,8 +95,24 @@ def departures_in_area(trips: DataFrame, area: Bounds = SERVICE_AREA) -> DataFra
 
 def station_positions(trips: DataFrame, area: Bounds = SERVICE_AREA) -> DataFrame:
     """Each station's exact median start position, which stray coordinates cannot move."""
-    medians = {"latitude": ("start_lat", 0.5), "longitude": ("start_lng", 0.5)}
-    return stage(exact_quantiles(departures_in_area(trips, area), ["station_name"], medians))
+    in_area = departures_in_area(trips, area)
+    return stage(exact_quantiles(in_area, ["station_name"], _MEDIAN_POSITION))
+
+
+def days_and_positions(
+    trips: DataFrame, area: Bounds = SERVICE_AREA
+) -> tuple[DataFrame, DataFrame]:
+    """``station_days`` and ``station_positions`` from a single scan of the trips."""
+    axes, in_area = ("start_lat", "start_lng"), inside("start_lat", "start_lng", area)
+    tallied = ("date", *axes)
+    tallies = stage(
+        departures(trips)
+        .withColumns({axis: F.when(in_area, F.col(axis)) for axis in axes})
+        .groupingSets([["station_name", column] for column in tallied], "station_name", *tallied)
+        .count()
+    )
+    days = tallies.where("date IS NOT NULL").selectExpr(*STATION_DAY, "count AS departure_count")
+    return days, stage(quantiles_of_tallies(tallies, ["station_name"], _MEDIAN_POSITION))
 
 
 def sketched_positions(trips: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -116,7 +133,13 @@ def attach_positions(days: DataFrame, positions: DataFrame) -> DataFrame:
 
 def located_days(trips: DataFrame) -> DataFrame:
     """Station-days with the station's position and calendar columns."""
-    return attach_positions(station_days(trips), station_positions(trips))
+    return attach_positions(*days_and_positions(trips))
+
+
+def of_located_stations(days: DataFrame, trips: DataFrame) -> DataFrame:
+    """The days of stations that have a position, for when the position itself is not needed."""
+    located = departures_in_area(trips).select("station_name").distinct()
+    return lookup_join(days, located, "station_name", "left_semi")
 
 
 def attach_network_size(days: DataFrame) -> DataFrame:

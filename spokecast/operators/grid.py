@@ -52,10 +52,8 @@ def with_centers(cells: DataFrame) -> DataFrame:
     )
 
 
-def scenario_weather(days_with_weather: DataFrame | None, date: dt.date) -> dict[str, float | None]:
+def scenario_weather(days_with_weather: DataFrame, date: dt.date) -> dict[str, float | None]:
     """The date's mean weather over its active stations, or the default if none was active."""
-    if days_with_weather is None:
-        return DEFAULT_WEATHER
     stations, *means = (
         days_with_weather.where(F.col("date") == date)
         .selectExpr("count(1)", *(f"avg({name})" for name in WEATHER))

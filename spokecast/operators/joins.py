@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.operators.staging import size_of, stage
+from spokecast.operators.staging import size_of, stage, stage_observing
 
 BROADCAST_BYTES_CONF = "spark.spokecast.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 32
+
+# A hot key is cut into pieces of at most a quarter of an average shuffle partition.
+_PIECES_PER_PARTITION = 4
 
 
 def lookup_join(
@@ -25,8 +27,8 @@ def lookup_join(
 
     ``lookup`` is staged, measured, and broadcast if it is within the size limit. Otherwise both
     sides are shuffled. Where one key may hold much of ``facts``, name columns that vary within a
-    key in ``salt_by``: the shuffle then splits every key over many tasks. The salt is a hash, so
-    a retried task sends each row to the same place as before.
+    key in ``salt_by``: hot keys are then found and split over many tasks. The salt is a hash, so a
+    retried task sends each row to the same place as before.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = stage(lookup)
@@ -34,12 +36,35 @@ def lookup_join(
     if size_of(lookup).bytes <= limit:
         return facts.join(F.broadcast(lookup), keys, how)
 
+    if salt_by:
+        salts = _salts_per_key(facts, keys)
+        facts = facts.withColumn("_salt", F.pmod(F.hash(*salt_by), salts))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys.append("_salt")
     # Spark's own estimate may be far below the measured size, so the shuffle is asked for.
-    if not salt_by:
-        return facts.join(lookup.hint("merge"), keys, how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return facts.join(lookup.hint("merge"), keys, how).drop("_salt")
+
+
+def _salts_per_key(facts: DataFrame, keys: list[str]) -> Column:
+    """Into how many pieces a row's key is cut: a power of two that follows its share of the rows.
+
+    Only keys larger than a piece are listed, by hash, so the list is shorter than the number of
+    pieces whatever the data.
+    """
+    # Equal keys must hash alike on both sides, also where the lookup has another numeric type.
+    key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in keys))
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts, observed = stage_observing(facts.groupBy(key.alias("key")).count(), all=F.sum("count"))
+    piece_rows = max(1, (observed["all"] or 0) / (partitions * _PIECES_PER_PARTITION))
+    hot_keys = (
+        counts.where(F.col("count") > piece_rows)
+        .groupBy(F.ceil(F.log2(F.col("count") / piece_rows)))
+        .agg(F.collect_list("key"))
+    )
+    salts = F.lit(1)
+    for doublings, hashes in hot_keys.collect():
+        salts = F.when(key.isin(hashes), 2**doublings).otherwise(salts)
+    return salts
 
 
 def split_by_keys(

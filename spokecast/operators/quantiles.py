@@ -25,24 +25,16 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], wanted: Wanted) -> Da
     values in one task's memory, so it only gets the groups that are measured to be small enough.
     In the others the values are found by their running count, which any number of tasks can share.
     """
-    columns = list(dict.fromkeys(column for column, _ in wanted.values()))
-    targets = {name: (columns.index(column), share) for name, (column, share) in wanted.items()}
-    values = ", ".join(f"double({column})" for column in columns)
-    counts = stage(
-        rows.selectExpr(*group, f"posexplode(array({values})) AS (_column, _value)")
-        .where("_value IS NOT NULL")
-        .groupBy(*group, "_column", "_value")
-        .agg(F.expr("count(1) AS _count"))
-    )
-    limit = _values_per_task(rows)
-    if size_of(counts).rows <= limit:
-        return _in_memory(counts, group, targets)
-    if not group:
-        return _by_running_count(counts, group, targets)
-    large_groups = counts.groupBy(*group).count().where(f"count > {limit}").drop("count")
-    small, large = split_by_keys(counts, large_groups, salt_by=["_value"])
-    quantiles = _in_memory(small.repartition(*group), group, targets)
-    return quantiles if large is None else quantiles.union(_by_running_count(large, group, targets))
+    values = _one_value_per_row(rows, group, wanted)
+    counts = stage(values.groupBy(*values.columns).agg(F.expr("count(1) AS _count")))
+    return _from_counts(counts, size_of(counts).rows, group, wanted)
+
+
+def quantiles_of_tallies(tallies: DataFrame, group: Sequence[str], wanted: Wanted) -> DataFrame:
+    """``exact_quantiles`` of values that are already aggregated, each row with its ``count``."""
+    tallies = stage(tallies)
+    counts = _one_value_per_row(tallies, [*group, "count AS _count"], wanted)
+    return _from_counts(counts, size_of(tallies).rows * len(_columns(wanted)), group, wanted)
 
 
 def exact_quantile(rows: DataFrame, column: str, fraction: float) -> Column:
@@ -70,6 +62,31 @@ def _values_per_task(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_VALUES_CONF, str(DEFAULT_GROUP_VALUES)))
 
 
+def _columns(wanted: Wanted) -> list[str]:
+    return list(dict.fromkeys(column for column, _ in wanted.values()))
+
+
+def _one_value_per_row(rows: DataFrame, kept: Sequence[str], wanted: Wanted) -> DataFrame:
+    values = ", ".join(f"double({column})" for column in _columns(wanted))
+    exploded = rows.selectExpr(*kept, f"posexplode(array({values})) AS (_column, _value)")
+    return exploded.where("_value IS NOT NULL")
+
+
+def _from_counts(
+    counts: DataFrame, most_rows: int, group: Sequence[str], wanted: Wanted
+) -> DataFrame:
+    columns, limit = _columns(wanted), _values_per_task(counts)
+    targets = {name: (columns.index(column), share) for name, (column, share) in wanted.items()}
+    if most_rows <= limit:
+        return _in_memory(counts, group, targets)
+    if not group:
+        return _by_running_count(counts, group, targets)
+    large_groups = counts.groupBy(*group).count().where(f"count > {limit}").drop("count")
+    small, large = split_by_keys(counts, large_groups, salt_by=["_value"])
+    quantiles = _in_memory(small.repartition(*group), group, targets)
+    return quantiles if large is None else quantiles.union(_by_running_count(large, group, targets))
+
+
 def _in_memory(counts: DataFrame, group: Sequence[str], targets: Mapping) -> DataFrame:
     return counts.groupBy(*group).agg(
         *(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,18 @@ from pyspark.sql import functions as F
 
 from spokecast.functions.geo import EARTH_RADIUS_KM, haversine_km
 from spokecast.operators.joins import lookup_join
-from spokecast.operators.staging import stage
+from spokecast.operators.staging import size_of, stage
 from spokecast.schemas import POSITION
 
 # Tile sizes in degrees. The finest suits a walking radius and the coarsest covers the globe.
 _TILE_SIZES = tuple(2.0**power for power in range(-7, 12, 3))
 
-_AXES = ("x", "y", "z")
+# A cube's number packs its three indexes into one bigint, which sets the smallest radius.
+_AXES = {"x": 2**42, "y": 2**21, "z": 1}
+_SMALLEST_RADIUS_KM = 0.02
+
+# A position fans out into many candidates, so tasks are sized by positions and not by bytes.
+_POSITIONS_PER_TASK = 2_000
 
 # Straight-line tests leave anything this close to the radius to the great-circle formula.
 _MARGIN_KM = 1e-6
@@ -83,12 +89,17 @@ def radius_totals(points: DataFrame, value: str, radius_km: float) -> DataFrame:
     wholly within a position's radius contributes its totals in one step, so a crowd of points is
     never expanded into pairs. Only cubes that the circle cuts through are opened.
     """
+    if radius_km < _SMALLEST_RADIUS_KM:
+        raise ValueError(f"The radius must be at least {_SMALLEST_RADIUS_KM} km: {radius_km}")
     chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / EARTH_RADIUS_KM / 2)
     spots = stage(_spots(points, value, side=chord / 2 + _MARGIN_KM))
+    centers = spots.drop("points", "total")
+    if (tasks := math.ceil(size_of(spots).rows / _POSITIONS_PER_TASK)) > 1:
+        centers = centers.repartition(tasks, *POSITION)
     nearest = " + ".join(f"pow(greatest({a}_low - {a}, {a} - {a}_high, 0D), 2)" for a in _AXES)
     farthest = " + ".join(f"pow(greatest({a} - {a}_low, {a}_high - {a}), 2)" for a in _AXES)
     in_reach = (
-        lookup_join(spots.drop("points", "total"), _cubes_around(spots), "cube", salt_by=POSITION)
+        lookup_join(centers, _cubes_around(spots), "cube", salt_by=POSITION)
         .where(f"sqrt({nearest}) <= {chord + _MARGIN_KM}D")
         .selectExpr(
             *POSITION,
@@ -123,7 +134,7 @@ def radius_totals(points: DataFrame, value: str, radius_km: float) -> DataFrame:
 def _spots(points: DataFrame, value: str, side: float) -> DataFrame:
     """Totals per distinct position, with its place in space in kilometres and its cube."""
     from_axis = f"{EARTH_RADIUS_KM}D * cos(radians(latitude))"
-    cube = ", ".join(f"floor({axis} / {side}D) AS {axis}" for axis in _AXES)
+    cube = " + ".join(f"floor({axis} / {side}D) * {stride}" for axis, stride in _AXES.items())
     return (
         points.groupBy(*POSITION)
         .agg(F.count("*").alias("points"), F.sum(value).alias("total"))
@@ -133,7 +144,7 @@ def _spots(points: DataFrame, value: str, side: float) -> DataFrame:
             f"{from_axis} * sin(radians(longitude)) AS y",
             f"{EARTH_RADIUS_KM}D * sin(radians(latitude)) AS z",
         )
-        .selectExpr("*", f"struct({cube}) AS cube")
+        .selectExpr("*", f"{cube} AS cube")
     )
 
 
@@ -145,7 +156,10 @@ def _cubes_around(spots: DataFrame) -> DataFrame:
         *(F.expr(f"min({axis}) AS {axis}_low") for axis in _AXES),
         *(F.expr(f"max({axis}) AS {axis}_high") for axis in _AXES),
     )
-    for axis in _AXES:
-        steps = f"sequence(other_cube.{axis} - 2, other_cube.{axis} + 2)"
-        cubes = cubes.selectExpr("*", f"explode({steps}) AS {axis}")
-    return cubes.withColumn("cube", F.struct(*_AXES)).drop(*_AXES)
+    moves = [[steps * stride for steps in range(-2, 3)] for stride in _AXES.values()]
+    offsets = ", ".join(f"{sum(move)}L" for move in itertools.product(*moves))
+    return (
+        cubes.selectExpr("*", f"explode(array({offsets})) AS offset")
+        .withColumn("cube", F.expr("other_cube + offset"))
+        .drop("offset")
+    )

@@ -13,6 +13,15 @@ from spokecast.operators.ranking import top_k
 from spokecast.operators.staging import stage, stage_observing
 from spokecast.schemas import NEARBY_COUNTS
 
+HISTORY = {
+    "days_count": "count(1)",
+    "total_departures": "sum(departure_count)",
+    "avg_departures": "avg(departure_count)",
+    "first_date": "min(date)",
+    "last_date": "max(date)",
+    "years_active": "datediff(max(date), min(date)) / 365",
+}
+
 # The five kinds of place in a station's profile, under their short names.
 PROFILE_COUNTS = {
     "subway": NEARBY_COUNTS["subway_stations"],
@@ -43,14 +52,8 @@ CORRELATED_WEATHER = ("temperature_2m_mean", "precipitation_sum", "windspeed_10m
 
 def station_history(days: DataFrame) -> DataFrame:
     """Per station, its active days, departures and time in service."""
-    return days.groupBy("station_name").agg(
-        F.expr("count(1) AS days_count"),
-        F.expr("sum(departure_count) AS total_departures"),
-        F.expr("avg(departure_count) AS avg_departures"),
-        F.expr("min(date) AS first_date"),
-        F.expr("max(date) AS last_date"),
-        F.expr("datediff(max(date), min(date)) / 365 AS years_active"),
-    )
+    measures = (F.expr(f"{formula} AS {name}") for name, formula in HISTORY.items())
+    return days.groupBy("station_name").agg(*measures)
 
 
 def search(stations: DataFrame, pattern: str) -> DataFrame:
@@ -69,14 +72,14 @@ def cohorts(history: DataFrame, old_above: float = 7, new_below: float = 3) -> D
     return history.selectExpr(f"array({rows}) AS cohorts").select(F.inline("cohorts"))
 
 
-def profiles(history: DataFrame, surroundings: DataFrame) -> DataFrame:
-    """The history of each located station, with five place counts and their sum."""
-    counts = surroundings.selectExpr(
+def profiles(stations: DataFrame) -> DataFrame:
+    """From stations with history and surroundings: the history, five place counts and their sum."""
+    return stations.selectExpr(
         "station_name",
+        *HISTORY,
         *(f"{column} AS {name}" for name, column in PROFILE_COUNTS.items()),
         f"{' + '.join(PROFILE_COUNTS.values())} AS total_poi",
     )
-    return history.join(counts, "station_name")
 
 
 def leading_stations(profiles: DataFrame, lengths: Mapping[str, int] = TOP_LISTS) -> DataFrame:
@@ -137,11 +140,6 @@ def classify(surroundings: DataFrame) -> DataFrame:
     )
 
 
-def with_mean_demand(stations: DataFrame, history: DataFrame) -> DataFrame:
-    """Add each station's all-time ``avg_departures``."""
-    return stations.join(history.select("station_name", "avg_departures"), "station_name")
-
-
 def with_demand_markers(stations: DataFrame) -> DataFrame:
     """Add a ``marker_size`` that grows from the quietest to the busiest station."""
     stations, demand = stage_observing(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.operators import demand
-from spokecast.operators.staging import size_of, stage
 from spokecast.schemas import STATION_DAY
 from spokecast.session import together
 from spokecast.sources.tables import read_input
@@ -40,18 +39,16 @@ def publish_hourly(workspace: Workspace, trips: DataFrame) -> DataFrame:
 
 def publish_located(workspace: Workspace, trips: DataFrame) -> DataFrame:
     """Write the located station-days with a preview, and report those without a position."""
-    spark = workspace.spark
-    days, positions = together(
-        spark, lambda: stage(demand.station_days(trips)), lambda: demand.station_positions(trips)
-    )
+    days, positions = demand.days_and_positions(trips)
     name = "station_days_located"
     stored = workspace.write_table(name, demand.attach_positions(days, positions), STATION_DAY)
-    kept, _ = together(
-        spark,
+    counted, kept, _ = together(
+        workspace.spark,
+        days.count,
         stored.count,
         lambda: workspace.write_csv(f"{name}_preview", stored, STATION_DAY, first=PREVIEW_ROWS),
     )
-    workspace.report(name, {"rows": kept, "rows_without_position": size_of(days).rows - kept})
+    workspace.report(name, {"rows": kept, "rows_without_position": counted - kept})
     return stored
 
 

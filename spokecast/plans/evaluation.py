@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokecast.operators import demand, diagnostics, evaluation, features
-from spokecast.operators.joins import lookup_join
-from spokecast.operators.staging import stage
-from spokecast.session import together
+from spokecast.functions.calendar import in_year
+from spokecast.operators import demand, diagnostics, evaluation
+from spokecast.operators.staging import stage, stage_observing
+from spokecast.plans.features import active_weather
 from spokecast.settings import YearSplit
-from spokecast.sources import weather
 from spokecast.sources.tables import read_input
 from spokecast.sources.workspace import Workspace
 
@@ -70,21 +72,13 @@ def overestimated_days(
     """Export each model's most overestimated days with holiday, weather and activity."""
     trips = read_input(spark, data_dir, "trips")
     payloads = read_input(spark, data_dir, "weather_payloads")
-    worst, positions = together(
-        spark,
-        lambda: stage(diagnostics.most_overestimated(daily_forecast_error(spark, data_dir), k)),
-        lambda: demand.station_positions(trips),
-    )
-
-    def on_worst_days(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, worst, "date", "left_semi", salt_by=["station_name"])
-
-    days = demand.station_days(on_worst_days(demand.departures(trips)))
-    readings = on_worst_days(weather.weather_readings(weather.parse_payloads(payloads)))
-    with_weather = features.attach_weather(
-        demand.attach_positions(days, positions), weather.newest_readings(readings)
+    worst, span = stage_observing(
+        diagnostics.most_overestimated(daily_forecast_error(spark, data_dir), k),
+        first=F.min("date"),
+        last=F.max("date"),
     )
-    findings = diagnostics.with_circumstances(worst, with_weather)
+    first, last = span["first"] or dt.date.max, span["last"] or dt.date.min
+    findings = diagnostics.with_circumstances(worst, active_weather(trips, payloads, first, last))
     return Workspace(spark, out_dir).export(
         "overestimated_days", findings, ["model_name", "error_rank"]
     )
@@ -94,6 +88,13 @@ def capacity_signals(
     spark: SparkSession, data_dir: str, k: int = 6, year: int = YearSplit().test_year
 ) -> DataFrame:
     """Check the most overestimated days for a flat peak, or rush hours below a year's norm."""
-    hours = stage(demand.system_hours(read_input(spark, data_dir, "trips")))
-    worst = diagnostics.most_overestimated(daily_forecast_error(spark, data_dir), k)
+    forecasts = read_input(spark, data_dir, "station_forecasts")
+    trips = read_input(spark, data_dir, "trips").where(
+        evaluation.in_forecast_period(forecasts) | in_year("start_time", year)
+    )
+    hours = stage(demand.system_hours(trips))
+    scored = evaluation.scored_rows(
+        evaluation.pair_with_actuals(forecasts, demand.station_days(trips))
+    )
+    worst = diagnostics.most_overestimated(evaluation.daily_errors(scored), k)
     return diagnostics.capacity_warnings(worst, hours, diagnostics.typical_hours(hours, year))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokecast.functions.calendar import on_dates
 from spokecast.operators import demand, features, places, reports, stations
 from spokecast.operators.staging import stage, stage_observing
 from spokecast.plans.demand import PREVIEW_ROWS
@@ -21,11 +23,13 @@ from spokecast.sources.workspace import Workspace
 _WITH_WEATHER = (*STATION_DAY, *POSITION, "departure_count", *WEATHER)
 
 
-def load_days_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The located station-days with their weather, straight from the inputs."""
-    located = demand.located_days(read_input(spark, data_dir, "trips"))
-    payloads = read_input(spark, data_dir, "weather_payloads")
-    return features.attach_weather(located, weather.station_weather(payloads))
+def active_weather(
+    trips: DataFrame, payloads: DataFrame, first: dt.date, last: dt.date
+) -> DataFrame:
+    """A period's days with departures at located stations, with their weather."""
+    days = demand.station_days(trips.where(on_dates("start_time", first, last)))
+    readings = weather.weather_between(payloads, first, last)
+    return features.attach_weather(demand.of_located_stations(days, trips), readings)
 
 
 def build_features(
@@ -39,10 +43,7 @@ def build_features(
 
     Without payloads all weather is null. With a workspace, surroundings are stored and reused.
     """
-    spark = trips.sparkSession
-    days, positions = together(
-        spark, lambda: stage(demand.station_days(trips)), lambda: demand.station_positions(trips)
-    )
+    days, positions = demand.days_and_positions(trips)
     located = demand.attach_positions(days, positions)
 
     def with_weather() -> DataFrame:
@@ -59,7 +60,7 @@ def build_features(
             return stage(places.station_surroundings(positions, pois))
         return stage(stored_surroundings(workspace, positions, pois))
 
-    rows, rated, nearby = together(spark, with_weather, popularity, surroundings)
+    rows, rated, nearby = together(trips.sparkSession, with_weather, popularity, surroundings)
     table = features.feature_table(rows, rated)
     return table if nearby is None else features.attach_surroundings(table, nearby)
 
@@ -188,7 +189,9 @@ def demand_features_poi(
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the distribution of demand, position and weather over all station-days."""
     columns = ("departure_count", *POSITION, *WEATHER)
-    values = stage(load_days_with_weather(spark, data_dir).select(*columns))
+    located = demand.located_days(read_input(spark, data_dir, "trips"))
+    readings = weather.station_weather(read_input(spark, data_dir, "weather_payloads"))
+    values = stage(features.attach_weather(located, readings).select(*columns))
     return reports.describe_columns(values, columns)
 
 
@@ -199,4 +202,7 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each station's daily departures with temperature, precipitation and wind."""
-    return stations.weather_correlations(load_days_with_weather(spark, data_dir))
+    trips = read_input(spark, data_dir, "trips")
+    days = demand.of_located_stations(demand.station_days(trips), trips)
+    readings = weather.station_weather(read_input(spark, data_dir, "weather_payloads"))
+    return stations.weather_correlations(features.attach_weather(days, readings))

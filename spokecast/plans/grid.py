@@ -8,17 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokecast.functions.calendar import on_dates
 from spokecast.models.boosting import load_model, predict
-from spokecast.operators import demand, features, maps, places, siting
+from spokecast.operators import demand, maps, places, siting
 from spokecast.operators import grid as cells
 from spokecast.operators.staging import stage, stage_observing
-from spokecast.plans.features import load_features
+from spokecast.plans.features import active_weather, load_features
 from spokecast.plans.training import Experiment, save_model
 from spokecast.schemas import CENTER
 from spokecast.session import together
 from spokecast.settings import SCENARIO_DATE, SHORT_BOOSTING, Boosting, GridSpec, YearSplit
-from spokecast.sources import weather
 from spokecast.sources.tables import find_input, read_input
 from spokecast.sources.workspace import Workspace
 
@@ -38,14 +36,9 @@ def _publish(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
 def _scenario_weather(spark: SparkSession, data_dir: str, date: dt.date) -> dict:
     payloads = find_input(spark, data_dir, "weather_payloads")
     if payloads is None:
-        return cells.scenario_weather(None, date)
+        return cells.DEFAULT_WEATHER
     trips = read_input(spark, data_dir, "trips")
-    that_day = demand.station_days(trips.where(on_dates("start_time", date, date)))
-    # Only whether a station has a position matters here, so no medians are computed.
-    placeable = demand.departures_in_area(trips).select("station_name").distinct()
-    active = that_day.join(placeable, "station_name", "left_semi")
-    readings = weather.station_weather(weather.payloads_mentioning(payloads, date))
-    return cells.scenario_weather(features.attach_weather(active, readings), date)
+    return cells.scenario_weather(active_weather(trips, payloads, date, date), date)
 
 
 def _placed_stations(workspace: Workspace, data_dir: str, grid: GridSpec, year: int) -> DataFrame:

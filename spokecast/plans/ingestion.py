@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.operators import cleaning
-from spokecast.schemas import TRIP_COLUMNS
+from spokecast.operators.staging import cached
+from spokecast.schemas import TRIP_COLUMNS, TRIP_FIELDS
 from spokecast.session import together
 from spokecast.settings import SERVICE_AREA, Bounds
 from spokecast.sources import archives, trip_files
@@ -29,8 +30,7 @@ class Cleaning(NamedTuple):
 def cleaning_of(lines: DataFrame, area: Bounds = SERVICE_AREA) -> Iterator[Cleaning]:
     """Clean trip files, keeping their parsed rows cached while the results are being written."""
     layouts = trip_files.file_layouts(lines)
-    parsed = trip_files.parse_lines(lines, layouts).persist()
-    try:
+    with cached(trip_files.parse_lines(lines, layouts)) as parsed:
         verdicts = trip_files.file_verdicts(parsed, layouts)
         judged = cleaning.with_reject_reason(trip_files.readable_trips(parsed, verdicts), area)
         yield Cleaning(
@@ -38,8 +38,6 @@ def cleaning_of(lines: DataFrame, area: Bounds = SERVICE_AREA) -> Iterator[Clean
             cleaning.cleaning_audit(judged, verdicts),
             trip_files.unreadable_files(verdicts),
         )
-    finally:
-        parsed.unpersist()
 
 
 def publish_cleaned_trips(
@@ -100,8 +98,14 @@ def trip_file_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, area: Bounds = SERVICE_AREA
 ) -> DataFrame:
     """Count per trip file the rows that cleaning removes, each under its first fault."""
-    with cleaning_of(read_input(spark, data_dir, "trip_csv_lines"), area) as result:
-        return Workspace(spark, out_dir).export("cleaning_audit", result.audit, ["source_file"])
+    lines = read_input(spark, data_dir, "trip_csv_lines")
+    layouts = trip_files.file_layouts(lines)
+    untested = set(TRIP_FIELDS) - set(cleaning.TESTED_COLUMNS)
+    with cached(trip_files.parse_lines(lines, layouts).drop(*untested)) as parsed:
+        verdicts = trip_files.file_verdicts(parsed, layouts)
+        judged = cleaning.with_reject_reason(trip_files.readable_trips(parsed, verdicts), area)
+        audit = cleaning.cleaning_audit(judged, verdicts)
+        return Workspace(spark, out_dir).export("cleaning_audit", audit, ["source_file"])
 
 
 def sort_trip_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

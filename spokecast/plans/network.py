@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokecast.operators import demand, network
 from spokecast.operators.joins import lookup_join
@@ -34,8 +35,8 @@ def station_neighborhoods(
     spark: SparkSession, data_dir: str, radius_km: float = NEIGHBOR_RADIUS_KM
 ) -> DataFrame:
     """Find the connected service areas, and the stations that are cut off from them."""
-    trips = read_input(spark, data_dir, "trips")
-    totals, positions = demand.station_totals(trips), demand.station_positions(trips)
+    days, positions = demand.days_and_positions(read_input(spark, data_dir, "trips"))
+    totals = days.groupBy("station_name").agg(F.sum("departure_count").alias("departure_count"))
     return network.service_areas(lookup_join(totals, positions, "station_name"), radius_km)
 
 

@@ -30,6 +30,12 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_history(demand.station_days(read_input(spark, data_dir, "trips")))
 
 
+def _history_and_surroundings(spark: SparkSession, data_dir: str) -> DataFrame:
+    days, positions = demand.days_and_positions(read_input(spark, data_dir, "trips"))
+    nearby = places.station_surroundings(positions, read_input(spark, data_dir, "pois"))
+    return stations.station_history(days).join(nearby, "station_name")
+
+
 def poi_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort places into the ten categories that shape demand, by their map tags."""
     return places.categorize(read_input(spark, data_dir, "pois"))
@@ -76,10 +82,8 @@ def poi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_types(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify and export each station by its surroundings, with its mean daily demand."""
     workspace = Workspace(spark, out_dir)
-    classified = stations.classify(_surroundings(spark, data_dir))
-    typed = stations.with_demand_markers(
-        stations.with_mean_demand(classified, _history(spark, data_dir))
-    )
+    classified = stations.classify(_history_and_surroundings(spark, data_dir))
+    typed = stations.with_demand_markers(classified)
     identity = ("station_name", *POSITION, "station_type")
     exported = typed.select(*identity, *(NEARBY_COUNTS[name] for name in _EXPORTED_WITH_TYPE))
     together(
@@ -102,7 +106,7 @@ def station_poi_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each located station by lifetime demand, years in service and surroundings."""
-    return stations.profiles(_history(spark, data_dir), _surroundings(spark, data_dir))
+    return stations.profiles(_history_and_surroundings(spark, data_dir))
 
 
 def top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +121,7 @@ def poi_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poi_top_overlap(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Show which kinds of surroundings pick out the busiest stations."""
-    rated = stations.with_mean_demand(_surroundings(spark, data_dir), _history(spark, data_dir))
-    return stations.top_overlap(rated, k)
+    return stations.top_overlap(_history_and_surroundings(spark, data_dir), k)
 
 
 def search_stations(spark: SparkSession, data_dir: str, pattern: str = "mit") -> DataFrame:

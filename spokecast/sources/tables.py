@@ -11,7 +11,7 @@ from spokecast.sources.trip_files import read_csv_folder
 from spokecast.sources.workspace import read_csv
 
 # These need much parsing per byte, so a small file is worth sharing among all cores.
-_COSTLY_TO_PARSE = ("trip_csv_lines", "weather_payloads")
+_COSTLY_TO_PARSE = ("trip_archives", "trip_csv_lines", "weather_payloads")
 _SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os.path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,11 +66,13 @@ def station_weather(payloads: DataFrame) -> DataFrame:
     return newest_readings(weather_readings(parse_payloads(payloads)))
 
 
-def payloads_mentioning(payloads: DataFrame, date: dt.date) -> DataFrame:
-    """Skip, unparsed, the payloads that cannot hold the date, even spelled with JSON escapes."""
+def weather_between(payloads: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The weather of a period. Payloads that cannot hold one of its dates are not even parsed."""
     payload = F.col("payload")
-    escapes = payload.contains("\\u002") | payload.contains("\\u003")
-    return payloads.where(payload.contains(date.isoformat()) | escapes)
+    shared_digits = os.path.commonprefix([first.isoformat(), last.isoformat()])
+    escapes_digits = payload.contains("\\u002") | payload.contains("\\u003")
+    candidates = payloads.where(payload.contains(shared_digits) | escapes_digits)
+    return station_weather(candidates).where(f"date BETWEEN DATE '{first}' AND DATE '{last}'")
 
 
 def request_outcomes(parsed: DataFrame) -> DataFrame:

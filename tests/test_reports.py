@@ -151,7 +151,8 @@ def test_summaries_of_empty_tables(spark, tmp_path):
     summaries = """trip_summary departure_summary daily_pattern_report station_activity_report
         activity_histogram tenure_cohorts describe_features feature_coverage poi_summary
         poi_demand_correlation poi_top_overlap baseline_backtest cell_demand_summary
-        top_cell_difference grid_scenario_features stream_daily_departures""".split()
+        top_cell_difference grid_scenario_features overestimated_days
+        stream_daily_departures""".split()
 
     def compare(name):
         assert_matches_definition(jobs()[name](spark, empty_dir), name, empty_dir)

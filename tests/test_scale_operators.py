@@ -67,6 +67,19 @@ def test_a_salted_lookup_equals_a_plain_join(strained_spark, skewed, how):
     assert tuples(joined) == tuples(facts.join(lookup, "key", how))
 
 
+def test_a_hot_key_is_joined_by_several_tasks(strained_spark, skewed):
+    lookup = frame(strained_spark, [("hot",)], "key string")
+    joined = lookup_join(frame(strained_spark, skewed, SKEWED), lookup, "key", salt_by=["id"])
+    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) == 3
+
+
+def test_salting_matches_keys_that_are_equal_but_written_differently(strained_spark):
+    facts = frame(strained_spark, [(n, 0) for n in range(50)], "id int, key int")
+    lookup = frame(strained_spark, [(-0.0,)], "key double")
+    assert lookup_join(facts, lookup, "key", salt_by=["id"]).count() == 50
+
+
 def test_a_small_lookup_leaves_the_facts_unshuffled(spark, skewed):
     lookup = frame(spark, [("hot",)], "key string")
     joined = lookup_join(frame(spark, skewed, SKEWED), lookup, "key")
