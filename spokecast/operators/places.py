@@ -69,7 +69,7 @@ def surroundings(
     meters: float = WALKING_REACH_METERS,
     shape: str = "square",
 ) -> DataFrame:
-    """Add the count of nearby places per category, and the park area, to distinct sites.
+    """Add the count of nearby places per category, and the park area, to each site.
 
     A place is near if its bounding box meets the ``square``, or the ``circle``, that reaches
     ``meters`` from the site. That is exact for points and can overcount irregular shapes;
@@ -84,17 +84,18 @@ def surroundings(
         "area_sqm",
         *(f"({CATEGORY_TAGS[name]}) AS {name}" for name in NEARBY_COUNTS),
     )
-    near = _near(places, sites, position, meters)
+    near = _near(places, sites.select(*position).distinct(), position, meters)
     if shape == "circle":
         lat, lon = position
         nearest_lat = f"greatest(lat_min, least(lat_max, {lat}))"
         nearest_lon = f"greatest(lon_min, least(lon_max, {lon}))"
         near = near.where(haversine_km(lat, lon, nearest_lat, nearest_lon) <= meters / 1000)
-    found = near.groupBy(*sites.columns).agg(
+    found = near.groupBy(*position).agg(
         *(F.expr(f"count_if({name}) AS {column}") for name, column in NEARBY_COUNTS.items()),
         F.sum("area_sqm").alias(PARK_AREA),
     )
-    return sites.join(found, sites.columns, "left").fillna(0, list(SURROUNDINGS))
+    joined = sites.join(found, list(position), "left").select(*sites.columns, *SURROUNDINGS)
+    return joined.fillna(0, list(SURROUNDINGS))
 
 
 def _near(places: DataFrame, sites: DataFrame, position: Sequence[str], meters: float) -> DataFrame:

@@ -52,7 +52,15 @@ def medians_of_counted_groups(
     large_groups = sizes.where(f"count > {_values_per_task(rows)}").drop("count")
     group = large_groups.columns
     small, large = split_by_keys(rows, large_groups, salt_by=[column])
-    medians = small.repartition(*group).groupBy(*group).agg(F.median(column).alias(name))
+    # A hash leads the keys because tasks with many groups sort by them, which is slow on names.
+    middle = "get(_values, int((size(_values) - 1) / 2)) + get(_values, int(size(_values) / 2))"
+    medians = (
+        small.withColumn("_hash", F.xxhash64(*group))
+        .repartition("_hash")
+        .groupBy("_hash", *group)
+        .agg(F.sort_array(F.collect_list(column)).alias("_values"))
+        .selectExpr(*group, f"({middle}) / 2 AS {name}")
+    )
     if large is None:
         return medians
     return medians.union(exact_quantiles(large, group, {name: (column, 0.5)}))

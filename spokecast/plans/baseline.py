@@ -12,6 +12,16 @@ from spokecast.sources.tables import read_input
 from spokecast.sources.workspace import Workspace
 
 
+def offer_for_evaluation(workspace: Workspace, model_name: str, residuals: DataFrame) -> None:
+    """Store a model's daily forecasts where the evaluation jobs look for them."""
+    forecasts = residuals.selectExpr(
+        "station_name",
+        "date AS forecast_date",
+        "IF(error IS NULL, NULL, predicted_departure_count) AS predicted_departures",
+    )
+    workspace.write_table(f"own_forecasts/model_name={model_name}", forecasts)
+
+
 def publish_baseline(workspace: Workspace, predictions: DataFrame) -> DataFrame:
     """Export baseline predictions, and their accuracy over the rows that have history."""
     predictions = stage(predictions)
@@ -19,6 +29,7 @@ def publish_baseline(workspace: Workspace, predictions: DataFrame) -> DataFrame:
         workspace.spark,
         lambda: workspace.write_csv("baseline_predictions", predictions),
         lambda: workspace.write_csv("baseline_metrics", evaluation.accuracy_metrics(predictions)),
+        lambda: offer_for_evaluation(workspace, "baseline", predictions),
     )
     return predictions
 

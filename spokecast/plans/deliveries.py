@@ -30,7 +30,7 @@ def count_table(workspace: Workspace) -> UpsertTable:
 
 def merged_deliveries(workspace: Workspace) -> DataFrame:
     """The ``source_file`` of every delivery that the stored counts include."""
-    versions = count_table(workspace).versions()
+    versions = range(count_table(workspace).next_version())
     entries = (workspace.path(f"{_LEDGER}/{version}") for version in versions)
     return workspace.spark.read.schema("source_file string").parquet(*entries)
 

@@ -14,7 +14,7 @@ from spokecast.operators import grid as cells
 from spokecast.operators.staging import stage, stage_observing
 from spokecast.plans.features import active_weather, load_features
 from spokecast.plans.training import Experiment, save_model
-from spokecast.schemas import CENTER
+from spokecast.schemas import BOX, CENTER
 from spokecast.session import together
 from spokecast.settings import SCENARIO_DATE, SHORT_BOOSTING, Boosting, GridSpec, YearSplit
 from spokecast.sources.tables import find_input, read_input
@@ -127,7 +127,7 @@ def grid_demand_scoring(
 
     def describe_cells() -> DataFrame:
         pois = read_input(spark, data_dir, "pois")
-        nearby = places.surroundings(_centers(spark, grid), pois, CENTER)
+        nearby = places.surroundings(cells.grid_cells(spark, grid), pois, CENTER)
         on_the_day = cells.with_scenario(nearby, date, _scenario_weather(spark, data_dir, date))
         placed = _placed_stations(workspace, data_dir, grid, YearSplit().test_year)
         return stage(cells.with_observed_demand(on_the_day, placed, "grid_id"))
@@ -136,10 +136,10 @@ def grid_demand_scoring(
         spark, lambda: load_model(spark, model_dir or train()), describe_cells
     )
     compared = predict(model, described, clip=True, column="predicted_demand").select(
-        "grid_id", *CENTER, "predicted_demand", "actual_demand", "station_count"
+        "grid_id", *CENTER, *BOX, "predicted_demand", "actual_demand", "station_count"
     )
     flagged = siting.flag_opportunities(stage(compared)).drop("threshold")
-    scored = workspace.write_table("scored_grid", flagged)
+    scored = workspace.write_table("scored_grid", flagged).drop(*BOX)
     promising = scored.where("is_opportunity")
     best_first = [F.desc("predicted_demand"), "grid_id"]
     together(

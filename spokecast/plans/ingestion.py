@@ -27,14 +27,16 @@ class Cleaning(NamedTuple):
 
 
 @contextmanager
-def cleaning_of(lines: DataFrame, area: Bounds = SERVICE_AREA) -> Iterator[Cleaning]:
+def cleaning_of(
+    lines: DataFrame, area: Bounds = SERVICE_AREA, in_time_order: bool = False
+) -> Iterator[Cleaning]:
     """Clean trip files, keeping their parsed rows cached while the results are being written."""
     layouts = trip_files.file_layouts(lines)
     with cached(trip_files.parse_lines(lines, layouts)) as parsed:
         verdicts = trip_files.file_verdicts(parsed, layouts)
         judged = cleaning.with_reject_reason(trip_files.readable_trips(parsed, verdicts), area)
         yield Cleaning(
-            cleaning.clean_trips(judged),
+            cleaning.clean_trips(judged.orderBy("start_time") if in_time_order else judged),
             cleaning.cleaning_audit(judged, verdicts),
             trip_files.unreadable_files(verdicts),
         )
@@ -44,10 +46,10 @@ def publish_cleaned_trips(
     workspace: Workspace, lines: DataFrame, area: Bounds = SERVICE_AREA
 ) -> DataFrame:
     """Write the cleaned trips in time order, their audit, and the list of unreadable files."""
-    with cleaning_of(lines, area) as result:
+    with cleaning_of(lines, area, in_time_order=True) as result:
         return together(
             workspace.spark,
-            lambda: workspace.write_table("cleaned_trips", result.trips, ["start_time"]),
+            lambda: workspace.write_table("cleaned_trips", result.trips),
             lambda: workspace.write_csv("cleaning_audit", result.audit, ["source_file"]),
             lambda: workspace.set_aside("unreadable_files", result.unreadable),
         )[0]

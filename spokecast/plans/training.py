@@ -14,6 +14,7 @@ from spokecast.models import matrix
 from spokecast.models.boosting import fit_demand_model, importances, learning_curve, predict
 from spokecast.operators import baseline, demand, evaluation
 from spokecast.operators.staging import size_of, stage
+from spokecast.plans.baseline import offer_for_evaluation
 from spokecast.plans.features import load_features
 from spokecast.schemas import PARK_AREA, STATION_DAY
 from spokecast.session import together
@@ -68,15 +69,17 @@ def publish_model(
     """Fit and save a model, and export its metrics, importances and returned predictions."""
     model = experiment.fit(feature_set, boosting)
     predictions = stage(experiment.score(feature_set, model))
-    together(
-        workspace.spark,
+    outputs = [
         lambda: save_model(workspace, feature_set, model),
         lambda: workspace.write_csv(f"{feature_set}_predictions", predictions),
         lambda: workspace.write_csv(
             f"{feature_set}_metrics", evaluation.accuracy_metrics(predictions)
         ),
         lambda: _export_importances(workspace, feature_set, model),
-    )
+    ]
+    if feature_set in matrix.DAILY_FEATURE_SETS:
+        outputs.append(lambda: offer_for_evaluation(workspace, feature_set, predictions))
+    together(workspace.spark, *outputs)
     return predictions
 
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spokecast.schemas import INPUT_SCHEMAS
+from spokecast.schemas import BOX, INPUT_SCHEMAS
 from spokecast.sources import files
 from spokecast.sources.archives import read_archive_folder
-from spokecast.sources.trip_files import read_csv_folder
+from spokecast.sources.trip_files import read_csv_folder, read_landing_folder
 from spokecast.sources.workspace import read_csv
 
-# These need much parsing per byte, so a small file is worth sharing among all cores.
-_COSTLY_TO_PARSE = ("trip_archives", "trip_csv_lines", "weather_payloads")
-_SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
+# These tables need much parsing per byte. Below the given megabytes per core, a scan would leave
+# cores idle, so their rows are shared out first.
+_SPREAD_BELOW_MB = {"trip_archives": 8, "trip_csv_lines": 2, "weather_payloads": 8}
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -22,26 +25,36 @@ def input_path(data_dir: str, name: str) -> str:
 
 def _read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     table = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if name in _COSTLY_TO_PARSE and files.total_bytes(spark, path) < cores * _SMALL_BYTES_PER_CORE:
-        return table.repartition(cores)
+    if name in _SPREAD_BELOW_MB:
+        cores = spark.sparkContext.defaultParallelism
+        if files.total_bytes(spark, path) < cores * _SPREAD_BELOW_MB[name] * 2**20:
+            return table.repartition(cores)
     return table
 
 
-def find_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    """An input table in the first form that exists, or None.
+def _read_scored_grid(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).selectExpr("grid_id AS cell_id", *BOX, "predicted_demand")
+
 
-    Every table can be ``<name>.parquet``. Trip files and archives can also lie as they landed, in
-    the folders ``trip_files`` and ``trip_archives``; forecasts can be ``<name>.csv``.
-    """
+def _other_forms(name: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """What can stand in for a table, best first: files as they landed, then other jobs' output."""
+    parquet, csv = partial(_read_parquet, name=name), partial(read_csv, schema=INPUT_SCHEMAS[name])
+    return {
+        "trip_archives": {"trip_archives": read_archive_folder},
+        "trip_csv_lines": {"trip_files": read_csv_folder, "landing": read_landing_folder},
+        "trips": {"cleaned_trips": parquet},
+        "station_forecasts": {"station_forecasts.csv": csv, "own_forecasts": parquet},
+        "cell_forecasts": {"cell_forecasts.csv": csv, "scored_grid": _read_scored_grid},
+    }.get(name, {})
+
+
+def find_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """An input table from ``<name>.parquet`` or else from another form of it, or None."""
     if files.exists(spark, path := input_path(data_dir, name)):
         return _read_parquet(spark, path, name)
-    if name == "trip_csv_lines" and files.exists(spark, path := f"{data_dir}/trip_files"):
-        return read_csv_folder(spark, path)
-    if name == "trip_archives" and files.exists(spark, path := f"{data_dir}/trip_archives"):
-        return read_archive_folder(spark, path)
-    if name.endswith("_forecasts") and files.exists(spark, path := f"{data_dir}/{name}.csv"):
-        return read_csv(spark, path, INPUT_SCHEMAS[name])
+    for entry, read in _other_forms(name).items():
+        if files.exists(spark, path := f"{data_dir}/{entry}"):
+            return read(spark, path)
     return None
 
 

@@ -60,10 +60,11 @@ _PARSERS = {
 }
 
 
-def with_file_origin(text_rows: DataFrame) -> DataFrame:
-    """Label the rows of a batch or streaming text source with their file and split."""
+def with_file_origin(text_rows: DataFrame, depth: int = 1) -> DataFrame:
+    """Label the rows of a text source with their split and the last parts of their file's path."""
+    path = f"substring_index(_metadata.file_path, '/', {-depth})"
     return text_rows.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
+        f"url_decode(replace({path}, '+', '%2B')) AS source_file",
         "_metadata.file_block_start AS split_start",
         "value AS line_text",
     )
@@ -86,6 +87,12 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     return number_lines(with_file_origin(spark.read.text(folder, pathGlobFilter="*.csv")))
 
 
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of unpacked archives. Feeds reuse file names, so a name includes its feed."""
+    text_rows = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return number_lines(with_file_origin(text_rows, depth=2))
+
+
 def _places(names: tuple[str, ...]) -> str:
     """SQL for the index of each name in the header; null for an absent one."""
     return ", ".join(f"int(nullif(array_position(names, '{name}'), 0) - 1)" for name in names)

@@ -33,18 +33,13 @@ class UpsertTable:
     merge: Callable[[DataFrame], DataFrame]
     partition: str | None = None
 
-    def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
-        names = files.list_names(self.spark, f"{self.path}/_commits")
-        return sorted(int(name) for name in names if name.isdigit())
-
     def next_version(self) -> int:
-        """The lowest version that an upsert can still commit."""
-        return max(self.versions(), default=-1) + 1
+        """The number of committed versions, which count up from 0."""
+        return sum(map(str.isdigit, files.list_names(self.spark, f"{self.path}/_commits")))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        commit = self._commit_before(None)
+        commit = self._commit_before(self.next_version())
         if commit is None:
             raise files.MissingInputError(f"The table at {self.path} has no committed version")
         return self._read(commit, commit["partitions"])
@@ -60,9 +55,8 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Merge the changes in as the given or the next version, unless it is already committed."""
-        next_version = self.next_version()
-        version = next_version if version is None else version
-        if version < next_version:
+        version = self.next_version() if version is None else version
+        if files.exists(self.spark, self._commit_path(version)):
             return
         merged, partitions = self.merge(changes), {}
         if commit := self._commit_before(version):
@@ -80,24 +74,28 @@ class UpsertTable:
             if name.startswith("part="):
                 partitions[name] = version
         record = json.dumps({"schema": merged.schema.jsonValue(), "partitions": partitions})
-        files.commit_text(self.spark, f"{self.path}/_commits/{version}", record)
+        files.commit_text(self.spark, self._commit_path(version), record)
 
     def superseded_folders(self) -> list[str]:
         """Folders that a retention job may remove. A replay may need the last version but one."""
-        versions = self.versions()
-        kept = self._commit_before(versions[-1]) if versions else None
+        latest = self.next_version() - 1
+        kept = self._commit_before(latest)
         return [
             f"{self.path}/version={version}/{name}"
-            for version in versions[:-2]
+            for version in range(latest - 1)
             for name in files.list_names(self.spark, f"{self.path}/version={version}")
             if kept["partitions"].get(name, version) != version
         ]
 
-    def _commit_before(self, version: int | None) -> dict | None:
-        earlier = [known for known in self.versions() if version is None or known < version]
-        if not earlier:
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version}"
+
+    def _commit_before(self, version: int) -> dict | None:
+        if version <= 0:
             return None
-        return json.loads(files.read_text(self.spark, f"{self.path}/_commits/{earlier[-1]}"))
+        path = self._commit_path(version - 1)
+        files.require(self.spark, path, f"The table version before {version}")
+        return json.loads(files.read_text(self.spark, path))
 
     def _with_touched_rows(self, rows: DataFrame, commit: dict) -> tuple[DataFrame, DataFrame]:
         """The rows, staged if they had to be looked at, and the stored partitions they fall in."""

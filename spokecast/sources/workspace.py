@@ -46,6 +46,8 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_scratch_path(spark, "run")
+        if not root:
+            log.info("Writing to %s", self.root)
 
     def path(self, name: str) -> str:
         """Where the named output lies."""

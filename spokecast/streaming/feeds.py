@@ -59,12 +59,12 @@ def backfill(data_dir: str, sink: Sink, batches: int) -> DataFrame:
     A table of many files is streamed from where it lies, and a later call picks up the files that
     were added since. A backfill that was stopped continues where it left off.
     """
-    rows = read_input(sink.workspace.spark, data_dir, sink.input_table)
-    file_count = len(rows.inputFiles())
-    if sink.arrives_whole or file_count < batches or sink.workspace.has("outbox"):
+    spark, folder = sink.workspace.spark, input_path(data_dir, sink.input_table)
+    rows = read_input(spark, data_dir, sink.input_table)
+    file_count = len(rows.inputFiles()) if files.exists(spark, folder) else 0
+    if sink.arrives_whole or file_count < max(batches, 2) or sink.workspace.has("outbox"):
         _redeliver(rows.select(*sink.input_columns), sink, batches)
     else:
-        folder = input_path(data_dir, sink.input_table)
         catch_up(follow_table(folder, sink, math.ceil(file_count / batches)))
     return sink.read()
 
