@@ -42,12 +42,12 @@ def fit_demand_model(
 ) -> PipelineModel:
     """Fit boosted regression trees on squared error to all given rows.
 
-    ``fills`` are the weather medians of ``train``; pass them to share one result among models.
+    ``train`` is read up to three times, so it should be a stored or staged table. ``fills`` are its
+    weather medians; pass them to share one result among models.
     """
     if feature_set not in FEATURE_SETS:
         raise ValueError(f"Unknown feature set {feature_set!r}; choose from {list(FEATURE_SETS)}")
     features = FEATURE_SETS[feature_set]
-    train = stage(train)
     encoder = _encoder(features, weather_medians(train) if fills is None else fills)
     vectors = PipelineModel(encoder).transform(_training_rows(train, features))
     trees = GBTRegressor(
@@ -81,7 +81,7 @@ def _encoder(features: tuple[str, ...], fills: Fills) -> list:
 
 def _training_rows(train: DataFrame, features: tuple[str, ...]) -> DataFrame:
     """Lay the rows out by their content, so that a seed picks the same samples in every run."""
-    spark, count = train.sparkSession, size_of(train).rows
+    spark, count = train.sparkSession, train.count()
     if not count:
         log.warning("There are no training rows; the model will predict 0 everywhere")
         return spark.range(1).selectExpr(f"0 AS {LABEL}", *(f"NULL AS {name}" for name in features))

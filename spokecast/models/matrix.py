@@ -14,9 +14,19 @@ from spokecast.settings import YearSplit
 
 LABEL = "departure_count"
 
+# The columns that each model sees, in the order of its feature vector.
 TEMPORAL = ("month", "day", "day_of_week", "season", "is_weekend", "is_holiday")
-_PLACE_AND_TIME = (*POSITION, *TEMPORAL[:3], "nearby_avg_popularity", *TEMPORAL[3:])
-
+_PLACE_AND_TIME = (
+    "latitude",
+    "longitude",
+    "month",
+    "day",
+    "day_of_week",
+    "nearby_avg_popularity",
+    "season",
+    "is_weekend",
+    "is_holiday",
+)
 FEATURE_SETS = {
     "location": (*_PLACE_AND_TIME, *WEATHER),
     "no_location": (*TEMPORAL, *WEATHER),

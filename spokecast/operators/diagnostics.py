@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 from spokecast.functions.calendar import day_name, holiday_name, is_weekend
 from spokecast.operators.ranking import top_k
 
+# A day is quiet below this share of the mean day.
 LOW_ACTIVITY_PCT = 80
+
+# A rush hour is weak below this share of its usual departures.
 RUSH_HOURS = (8, 9, 17, 18)
 WEAK_HOUR_PCT = 70
+
+# A peak is flat if the standard deviation of its busiest hours is below this share of their mean.
 PEAK_HOURS = 3
 FLAT_PEAK_PCT = 5
 

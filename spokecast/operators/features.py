@@ -117,7 +117,7 @@ def missing_weather(days: DataFrame, readings: DataFrame) -> DataFrame:
     """Per station, how many of its days have weather, and the span of those that do not."""
     covered = readings.select(*STATION_DAY).distinct().withColumn("is_done", F.lit(True))
     return (
-        days.join(covered.hint("shuffle_hash"), list(STATION_DAY), "left")
+        days.join(covered.hint("merge"), list(STATION_DAY), "left")
         .groupBy("station_name")
         .agg(
             F.expr("count(1) AS days_needed"),

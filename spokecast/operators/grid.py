@@ -19,7 +19,17 @@ from spokecast.settings import GridSpec
 KM_PER_DEGREE = 111
 
 # A dry, warm summer day, for when the scenario date has no observations.
-DEFAULT_WEATHER = dict(zip(WEATHER, (28, 20, 24, 0, 0, 0, 0, 15, 25), strict=True))
+DEFAULT_WEATHER = {
+    "temperature_2m_max": 28,
+    "temperature_2m_min": 20,
+    "temperature_2m_mean": 24,
+    "precipitation_sum": 0,
+    "rain_sum": 0,
+    "snowfall_sum": 0,
+    "precipitation_hours": 0,
+    "windspeed_10m_max": 15,
+    "windgusts_10m_max": 25,
+}
 
 
 def grid_cells(spark: SparkSession, grid: GridSpec = GridSpec()) -> DataFrame:

@@ -13,9 +13,12 @@ from spokecast.operators.ranking import top_k
 from spokecast.operators.staging import stage
 from spokecast.schemas import NEARBY_COUNTS, PARK_AREA
 
+# Marker radii: for the lowest value, for a layer whose values are all equal, and for nothing.
 SMALLEST_MARKER = 5.0
 UNIFORM_MARKER = 10.0
 EMPTY_MARKER = 3.0
+
+# The length of a layer's top list.
 TOP_MARKERS = 10
 
 # Park areas are rounded so that the order of a floating-point sum cannot decide a tie.

@@ -14,13 +14,16 @@ from spokecast.operators.maps import marker_size
 from spokecast.operators.quantiles import exact_quantile
 from spokecast.operators.ranking import top_k, with_rank
 from spokecast.operators.spatial import box_join
-from spokecast.operators.staging import stage, stage_observing
+from spokecast.operators.staging import stage_observing
 from spokecast.schemas import CENTER
 
 # The predicted departures per day above which each tier begins, highest first.
 DEMAND_TIERS = {"Very High": 60, "High": 40, "Medium": 25, "Low": 15, "Very Low": 0}
 
+# A cell is promising if its prediction is above this quantile of all cells.
 OPPORTUNITY_QUANTILE = 0.75
+
+# The lengths of the top lists that are compared.
 LIST_LENGTHS = (20, 100)
 
 # Observed demand is rounded so that the order of a floating-point sum cannot decide a tie.
@@ -39,25 +42,19 @@ def scored_cells(cell_forecasts: DataFrame) -> DataFrame:
 
 
 def place_in_cells(stations: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add the lowest ``cell_id`` that holds the station, lower edges included; null if none.
+    """The stations that lie in a cell, lower edges included, with the lowest such ``cell_id``.
 
     The cells may have any size and may overlap or leave gaps.
     """
-    stations = stage(stations)
     points = stations.selectExpr(
-        "station_name",
-        "latitude AS south",
-        "latitude AS north",
-        "longitude AS west",
-        "longitude AS east",
+        "*", "latitude AS south", "latitude AS north", "longitude AS west", "longitude AS east"
     )
-    homes = (
+    return (
         box_join(cells, points, "cell_id")
-        .where("north < lat_max AND east < lon_max")
-        .groupBy("station_name")
+        .where("latitude < lat_max AND longitude < lon_max")
+        .groupBy(*stations.columns)
         .agg(F.min("cell_id").alias("cell_id"))
     )
-    return stations.join(homes, "station_name", "left")
 
 
 def compare_cells(cells: DataFrame, placed_stations: DataFrame) -> DataFrame:

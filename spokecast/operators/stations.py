@@ -45,7 +45,10 @@ TYPE_LEADERS = {
     "University": ("0", 5),
 }
 
+# The length of the top list for each profile column.
 TOP_LISTS = {"total_departures": 20, "avg_departures": 10, "total_poi": 10}
+
+# The columns whose correlation with demand is reported.
 CORRELATED_PLACES = ("total_poi", "subway", "restaurants", "universities")
 CORRELATED_WEATHER = ("temperature_2m_mean", "precipitation_sum", "windspeed_10m_max")
 

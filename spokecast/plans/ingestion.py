@@ -17,6 +17,9 @@ from spokecast.sources import archives, trip_files
 from spokecast.sources.tables import read_input
 from spokecast.sources.workspace import Workspace
 
+# The line settles ties, so that even many copies of one trip can be spread over several files.
+_TIME_ORDER = ("start_time", "source_file", "line_no")
+
 
 class Cleaning(NamedTuple):
     """The results of cleaning a set of trip files."""
@@ -36,7 +39,7 @@ def cleaning_of(
         verdicts = trip_files.file_verdicts(parsed, layouts)
         judged = cleaning.with_reject_reason(trip_files.readable_trips(parsed, verdicts), area)
         yield Cleaning(
-            cleaning.clean_trips(judged.orderBy("start_time") if in_time_order else judged),
+            cleaning.clean_trips(judged.orderBy(*_TIME_ORDER) if in_time_order else judged),
             cleaning.cleaning_audit(judged, verdicts),
             trip_files.unreadable_files(verdicts),
         )

@@ -16,14 +16,17 @@ from spokecast.sources.workspace import Workspace
 REPORTED_CANDIDATES = 20
 
 
-def _cells_and_stations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    cells = siting.scored_cells(read_input(spark, data_dir, "cell_forecasts"))
-    stations = grid.station_demand(read_input(spark, data_dir, "trips"), YearSplit().test_year)
-    return cells, siting.place_in_cells(stations, cells)
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return siting.scored_cells(read_input(spark, data_dir, "cell_forecasts"))
+
+
+def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid.station_demand(read_input(spark, data_dir, "trips"), YearSplit().test_year)
 
 
 def _compared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return siting.compare_cells(*_cells_and_stations(spark, data_dir))
+    cells = _cells(spark, data_dir)
+    return siting.compare_cells(cells, siting.place_in_cells(_stations(spark, data_dir), cells))
 
 
 def cell_demand_comparison(
@@ -34,10 +37,10 @@ def cell_demand_comparison(
     Stations that lie in no cell with a forecast are listed.
     """
     workspace = Workspace(spark, out_dir)
-    cells, placed = _cells_and_stations(spark, data_dir)
-    placed = stage(placed)
+    cells, stations = _cells(spark, data_dir), stage(_stations(spark, data_dir))
+    placed = stage(siting.place_in_cells(stations, cells))
     compared = siting.with_demand_tiers(siting.compare_cells(cells, placed))
-    outside = placed.where("cell_id IS NULL").select("station_name", *POSITION)
+    outside = stations.join(placed, "station_name", "left_anti").select("station_name", *POSITION)
     best_first = [F.desc("predicted_demand"), "cell_id"]
     together(
         spark,

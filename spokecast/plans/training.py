@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spokecast.models import matrix
 from spokecast.models.boosting import fit_demand_model, importances, learning_curve, predict
 from spokecast.operators import baseline, demand, evaluation
-from spokecast.operators.staging import size_of, stage
+from spokecast.operators.staging import stage
 from spokecast.plans.baseline import offer_for_evaluation
 from spokecast.plans.features import load_features
 from spokecast.schemas import PARK_AREA, STATION_DAY
@@ -22,7 +22,8 @@ from spokecast.settings import SHORT_BOOSTING, Boosting, YearSplit
 from spokecast.sources.tables import read_input
 from spokecast.sources.workspace import Workspace
 
-_PREDICTION = (*STATION_DAY, "departure_count", "predicted_departure_count")
+_OUTCOMES = ("departure_count", "predicted_departure_count")
+_PREDICTION = (*STATION_DAY, *_OUTCOMES)
 
 
 class Experiment(NamedTuple):
@@ -37,10 +38,7 @@ class Experiment(NamedTuple):
         """Split a feature table by year."""
         rows = stage(matrix.split_by_year(features, split))
         train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
-        staged, fills = together(
-            rows.sparkSession, lambda: stage(train), lambda: matrix.weather_medians(train)
-        )
-        return cls(staged, test, fills)
+        return cls(train, test, matrix.weather_medians(train))
 
     def fit(self, feature_set: str, boosting: Boosting) -> PipelineModel:
         """Fit a model to the training rows."""
@@ -50,7 +48,7 @@ class Experiment(NamedTuple):
         """The test rows' keys and labels with the model's predictions and errors."""
         scored = predict(model, self.test, clip=feature_set in matrix.CLIPPED_FEATURE_SETS)
         hour = ["hour"] if "hour" in scored.columns else []
-        return evaluation.with_residuals(scored.select(*STATION_DAY, *hour, *_PREDICTION[2:]))
+        return evaluation.with_residuals(scored.select(*STATION_DAY, *hour, *_OUTCOMES))
 
 
 def save_model(workspace: Workspace, feature_set: str, model: PipelineModel) -> str:
@@ -85,8 +83,7 @@ def publish_model(
 
 def _export_importances(workspace: Workspace, feature_set: str, model: PipelineModel) -> DataFrame:
     ranked = importances(workspace.spark, model)
-    every_feature = len(matrix.FEATURE_SETS[feature_set])
-    workspace.write_csv(f"{feature_set}_importances", ranked, ["importance_rank"], every_feature)
+    workspace.write_csv(f"{feature_set}_importances", ranked, ["importance_rank"])
     return ranked
 
 
@@ -165,7 +162,7 @@ def hourly_demand_model(
     days = load_features(spark, data_dir).drop("departure_count")
     experiment = Experiment.prepare(hours.join(days, list(STATION_DAY)))
     predictions = publish_model(Workspace(spark, out_dir), experiment, "hourly", boosting)
-    return predictions.select(*STATION_DAY, "hour", *_PREDICTION[2:])
+    return predictions.select(*STATION_DAY, "hour", *_OUTCOMES)
 
 
 def model_matrix(spark: SparkSession, data_dir: str, split: YearSplit = YearSplit()) -> DataFrame:
@@ -209,13 +206,13 @@ def feature_set_ablation(
     ``mean_rmse``, the error of always predicting the training mean, is the score to beat.
     """
     experiment = Experiment.prepare(load_features(spark, data_dir, with_places=True))
-    training_mean = experiment.train.agg(F.avg(matrix.LABEL)).first()[0]
+    train_rows, training_mean = experiment.train.agg(F.count("*"), F.avg(matrix.LABEL)).first()
     off_the_mean = F.col("y") - F.lit(training_mean).cast("double")
 
     def scores(name: str) -> DataFrame:
         scored = experiment.score(name, experiment.fit(name, boosting))
         return scored.selectExpr("departure_count AS y", "error AS e").agg(
-            F.lit(size_of(experiment.train).rows).cast("bigint").alias("train_rows"),
+            F.lit(train_rows).cast("bigint").alias("train_rows"),
             F.count("*").alias("test_rows"),
             F.sum("y").alias("total_actual"),
             F.sqrt(F.avg(off_the_mean * off_the_mean)).alias("mean_rmse"),

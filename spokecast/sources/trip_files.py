@@ -159,6 +159,7 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         .where("is_data")
         .selectExpr(
             "source_file",
+            "line_no",
             *(f"get(fields, {name}_at) AS {name}" for name in TRIP_FIELDS),
             *_LAYOUT_FLAGS,
             f"{_IS_TOO_WIDE} AS is_too_wide",
@@ -195,7 +196,7 @@ def readable_trips(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of readable files. Only a file without any duration gets them from its times."""
     elapsed = "double(CAST(end_time - start_time AS decimal(18, 6)))"
     return (
-        lookup_join(parsed, verdicts, "source_file", salt_by=["start_time"])
+        lookup_join(parsed, verdicts, "source_file", salt_by=["line_no"])
         .where("is_readable")
         .withColumn("duration", F.expr(f"IF(has_durations, duration, {elapsed})"))
         .drop("is_too_wide", "states_duration", "is_readable", "has_durations")

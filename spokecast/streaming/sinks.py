@@ -25,6 +25,7 @@ from spokecast.sources import weather
 from spokecast.sources.upserts import UpsertTable, totals_table
 from spokecast.sources.workspace import Workspace
 
+# A day is flagged while its trips are below this share of the forecast.
 BELOW_FORECAST_PCT = 80
 
 

@@ -204,6 +204,14 @@ def test_siting_exports_are_best_first(spark, sample_dir, tmp_path):
     assert report["best_cells"] == [cell for _, cell in ranked[:20]]
 
 
+def test_a_station_on_a_cells_upper_edge_is_listed_as_outside(spark, tmp_path):
+    trips = [trip("Lower", lat=42.36), trip("Upper", lat=42.37)]
+    cells = [(1, 42.36, 42.37, -71.1, -71.0, 5.0)]
+    data_dir = write_tables(tmp_path, trips=trips, cell_forecasts=cells)
+    assert siting.cell_demand_comparison(spark, data_dir, tmp_path).first().station_count == 1
+    assert [row["station_name"] for row in exported(tmp_path, "stations_in_no_cell")] == ["Upper"]
+
+
 def test_the_command_line_passes_options_to_the_job(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path, trips=[trip(), trip("Far", lat=42.49)])
     options = ["--out-dir", data_dir, "--period", "hourly"]
