@@ -28,7 +28,12 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], order: Order, rank: str) -> DataFrame:
-    """Number all rows of each group from 1, as a bigint. The result is sorted in that order."""
+    """Number all rows of each group from 1, as a bigint."""
+    return ranked_slices(rows, group, order, rank).drop("_slice")
+
+
+def ranked_slices(rows: DataFrame, group: Sequence[str], order: Order, rank: str) -> DataFrame:
+    """``with_rank`` plus ``_slice``, which numbers runs of ranks that each lie in one task."""
     in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     # Staging fixes the slices and row numbers, which a recomputation could assign differently.
     sliced = stage(
@@ -42,7 +47,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Order, rank: str) ->
     last_rank = F.sum("_length").over(Window.partitionBy(*group).orderBy("_slice"))
     shifts = runs.select("_slice", *group, (last_rank - F.col("_last_row")).alias("_shift"))
     shifted = lookup_join(sliced, shifts, ["_slice", *group])
-    return shifted.select(*rows.columns, F.expr("_row + _shift").alias(rank))
+    return shifted.select(*rows.columns, "_slice", F.expr("_row + _shift").alias(rank))
 
 
 def with_running_totals(

@@ -21,7 +21,7 @@ def count_table(workspace: Workspace) -> UpsertTable:
         workspace.spark,
         workspace.path("merged_departures"),
         STATION_DAY,
-        "year(date)",
+        "date",
         departure_count="sum",
         file_count="sum",
         last_file="max",

@@ -128,7 +128,7 @@ def sort_trip_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
         lambda: trip_files.write_sorted_files(sorted_lines, workspace.path("sorted")),
         lambda: workspace.set_aside("unsorted_files", skipped),
     )
-    return sorted_lines.where("position > 0").drop("line_text")
+    return sorted_lines.where("position > 0").drop("line_text", "_slice")
 
 
 def trip_validation(

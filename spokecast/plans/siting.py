@@ -70,7 +70,7 @@ def expansion_opportunities(
                 )).cell_id"""
         ),
     )
-    workspace.write_csv("expansion_opportunities", ranked)
+    workspace.write_csv("expansion_opportunities", ranked, ["opportunity_rank"])
     workspace.report("expansion_opportunities", summary)
     return ranked
 

@@ -72,6 +72,12 @@ class _Folder:
     def holds(self, name: str, size: int) -> bool:
         return self.file_system.get_file_info(f"{self.path}/{name}").size == size
 
+    def copy_parts(self, child: str, target: BinaryIO) -> None:
+        listing = self.file_system.get_file_info(fs.FileSelector(f"{self.path}/{child}"))
+        for path in sorted(entry.path for entry in listing if entry.base_name.startswith("part-")):
+            with self.file_system.open_input_stream(path) as stream:
+                shutil.copyfileobj(stream, target, _BLOCK_BYTES)
+
     def draft(self, name: str) -> BinaryIO:
         self.file_system.create_dir(self.path)
         draft = f"{self.path}/.draft-{uuid.uuid4().hex}"
@@ -154,17 +160,13 @@ def extract_archives(batches: Iterator[pa.RecordBatch], landing: str) -> Iterato
 def join_parts(
     batches: Iterator[pa.RecordBatch], parts: str, target: str
 ) -> Iterator[pa.RecordBatch]:
-    """Stream the parts under ``<parts>/file_key=<key>``, in name order, into one file each."""
+    """Stream each file's ``pieces``, which are folders ``<parts>/piece=<piece>``, into one file."""
+    source = _Folder(parts)
     for batch in batches:
         for file in batch.to_pylist():
-            source = _Folder(parts, f"file_key={file['file_key']}")
-            listing = source.file_system.get_file_info(fs.FileSelector(source.path))
-            pieces = [entry for entry in listing if entry.base_name.startswith("part-")]
-            pieces.sort(key=lambda entry: (int(entry.base_name.split("-")[1]), entry.base_name))
             with _Folder(target) as folder:
                 with folder.draft(file["file_name"]) as joined:
-                    for piece in pieces:
-                        with source.file_system.open_input_stream(piece.path) as stream:
-                            shutil.copyfileobj(stream, joined, _BLOCK_BYTES)
+                    for piece in file["pieces"]:
+                        source.copy_parts(f"piece={piece}", joined)
                 folder.publish()
         yield batch

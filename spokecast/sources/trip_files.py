@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokecast.functions import text
 from spokecast.operators.joins import lookup_join
-from spokecast.operators.ranking import with_rank
+from spokecast.operators.ranking import ranked_slices
 from spokecast.operators.staging import stage, stage_observing
 from spokecast.schemas import TRIP_FIELDS
 from spokecast.session import new_scratch_path
@@ -228,8 +228,8 @@ def sort_lines(lines: DataFrame, sortable: DataFrame) -> DataFrame:
         .select("source_file", "is_data", "station_name", "line_no", "line_text")
     )
     order = ["is_data", F.asc_nulls_last("station_name"), "line_no"]
-    return with_rank(keyed, ["source_file"], order, "rank").selectExpr(
-        "source_file", "rank - 1 AS position", "line_no", "station_name", "line_text"
+    return ranked_slices(keyed, ["source_file"], order, "rank").selectExpr(
+        "source_file", "rank - 1 AS position", "line_no", "station_name", "line_text", "_slice"
     )
 
 
@@ -241,17 +241,22 @@ def write_sorted_files(sorted_lines: DataFrame, folder: str) -> None:
     """
     spark = sorted_lines.sparkSession
     parts = new_scratch_path(spark, "sorted-parts")
-    keyed = sorted_lines.withColumn("file_key", F.sha2("source_file", 256))
+    piece = F.expr("md5(source_file) || '-' || lpad(_slice, 10, '0')")
     (
-        keyed.sortWithinPartitions("file_key", "position")
-        .select("file_key", "line_text")
-        .write.partitionBy("file_key")
+        sorted_lines.withColumn("piece", piece)
+        .sortWithinPartitions("piece", "position")
+        .select("piece", "line_text")
+        .write.partitionBy("piece")
         .text(parts, compression="none")
     )
     # Names come from the data, so a slash must not lead out of the folder.
-    targets = keyed.selectExpr(
-        "file_key", "replace(replace(source_file, '%2F', '%252F'), '/', '%2F') AS file_name"
-    ).distinct()
+    file_name = F.expr("replace(replace(source_file, '%2F', '%252F'), '/', '%2F') AS file_name")
+    targets = (
+        sorted_lines.select("source_file", "_slice")
+        .distinct()
+        .groupBy(file_name)
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    )
     join = partial(
         task_files.join_parts, parts=files.to_uri(spark, parts), target=files.to_uri(spark, folder)
     )

@@ -6,32 +6,43 @@ import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokecast.operators.staging import stage_observing
 from spokecast.sources import files
 
+# How finely a new table is partitioned. Finer periods mean less rewriting but more files.
+PERIOD_CONF = "spark.spokecast.upsertPeriod"
+DEFAULT_PERIOD = "year"
+_PERIOD_NUMBERS = {
+    "year": "year({0})",
+    "month": "year({0}) * 100 + month({0})",
+    "day": "year({0}) * 10000L + month({0}) * 100 + day({0})",
+}
+
+# A period is written by up to this many tasks, and by more once Spark finds it large.
+_LANES = 4
+
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """One row per key, stored in partitions that are rewritten only when a change touches them.
+    """One row per key, stored in periods that are rewritten only when a change touches them.
 
-    An upsert writes its partitions to a new folder ``version=<n>`` and then commits a small file
-    that names the current version of every partition. Until then readers see the previous state,
-    so a stop at any moment loses and doubles nothing. There must be one writer at a time.
+    An upsert writes its periods to a new folder ``version=<n>`` and then commits a small file that
+    names the current version of every period. Until then readers see the previous state, so a stop
+    at any moment loses and doubles nothing. There must be one writer at a time.
 
-    ``merge`` reduces stored rows and changes, which share one schema, to one row per key.
-    ``partition`` is an SQL expression over the keys that gives a few distinct integers; a table
-    in which every change touches most rows needs none.
+    ``merge`` reduces changes, and also its own results, to one row per key. ``dated_by`` is the key
+    that puts a row in its period; a table in which every change touches most rows needs none.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
-    partition: str | None = None
+    dated_by: str | None = None
 
     def next_version(self) -> int:
         """The number of committed versions, which count up from 0."""
@@ -58,23 +69,27 @@ class UpsertTable:
         version = self.next_version() if version is None else version
         if files.exists(self.spark, self._commit_path(version)):
             return
-        merged, partitions = self.merge(changes), {}
+        merged = self.merge(changes)
         if commit := self._commit_before(version):
             merged, stored = self._with_touched_rows(merged, commit)
-            merged, partitions = self.merge(merged.unionByName(stored)), commit["partitions"]
+            merged = self.merge(merged.unionByName(stored))
+        else:
+            period = self.spark.conf.get(PERIOD_CONF, DEFAULT_PERIOD)
+            commit = {"schema": merged.schema.jsonValue(), "period": period, "partitions": {}}
 
         folder = f"{self.path}/version={version}"
+        lane = F.pmod(F.hash(self.keys[0]), F.lit(_LANES))
         arranged = (
-            merged.withColumn("part", F.expr(self.partition or "0"))
-            .hint("rebalance", "part")
+            merged.withColumns({"part": self._partition(commit), "lane": lane})
+            .hint("rebalance", "part", "lane")
+            .drop("lane")
             .sortWithinPartitions("part", *self.keys)
         )
         files.publish(self.spark, folder, arranged.write.partitionBy("part").parquet)
         for name in files.list_names(self.spark, folder):
             if name.startswith("part="):
-                partitions[name] = version
-        record = json.dumps({"schema": merged.schema.jsonValue(), "partitions": partitions})
-        files.commit_text(self.spark, self._commit_path(version), record)
+                commit["partitions"][name] = version
+        files.commit_text(self.spark, self._commit_path(version), json.dumps(commit))
 
     def superseded_folders(self) -> list[str]:
         """Folders that a retention job may remove. A replay may need the last version but one."""
@@ -97,11 +112,17 @@ class UpsertTable:
         files.require(self.spark, path, f"The table version before {version}")
         return json.loads(files.read_text(self.spark, path))
 
+    def _partition(self, commit: dict) -> Column:
+        if commit["period"] not in _PERIOD_NUMBERS:
+            raise ValueError(f"{PERIOD_CONF} must be one of {list(_PERIOD_NUMBERS)}")
+        number = _PERIOD_NUMBERS[commit["period"]]
+        return F.expr(number.format(self.dated_by) if self.dated_by else "0")
+
     def _with_touched_rows(self, rows: DataFrame, commit: dict) -> tuple[DataFrame, DataFrame]:
-        """The rows, staged if they had to be looked at, and the stored partitions they fall in."""
-        if self.partition is None:
+        """The rows, staged if they had to be looked at, and the stored periods they fall in."""
+        if self.dated_by is None:
             return rows, self._read(commit, commit["partitions"])
-        rows, observed = stage_observing(rows, parts=F.collect_set(F.expr(self.partition)))
+        rows, observed = stage_observing(rows, parts=F.collect_set(self._partition(commit)))
         return rows, self._read(commit, {f"part={part}" for part in observed["parts"]})
 
     def _read(self, commit: dict, partitions: Collection[str]) -> DataFrame:
@@ -114,7 +135,7 @@ class UpsertTable:
 
 
 def totals_table(
-    spark: SparkSession, path: str, keys: Sequence[str], partition: str | None, **how: str
+    spark: SparkSession, path: str, keys: Sequence[str], dated_by: str | None, **how: str
 ) -> UpsertTable:
     """A table whose columns merge by the aggregate function that is named for each."""
 
@@ -122,4 +143,4 @@ def totals_table(
         totals = (F.expr(f"{function}({column}) AS {column}") for column, function in how.items())
         return rows.groupBy(*keys).agg(*totals)
 
-    return UpsertTable(spark, path, keys, merge, partition)
+    return UpsertTable(spark, path, keys, merge, dated_by)

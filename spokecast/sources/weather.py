@@ -83,10 +83,8 @@ def request_outcomes(parsed: DataFrame) -> DataFrame:
 
 
 def weather_table(workspace: Workspace, name: str = "weather") -> UpsertTable:
-    """The stored weather, split by year and ordered by station and date within each file."""
-    return UpsertTable(
-        workspace.spark, workspace.path(name), STATION_DAY, newest_readings, "year(date)"
-    )
+    """The stored weather, split by period and ordered by station and date within each file."""
+    return UpsertTable(workspace.spark, workspace.path(name), STATION_DAY, newest_readings, "date")
 
 
 def store_weather(workspace: Workspace, payloads: DataFrame) -> DataFrame:

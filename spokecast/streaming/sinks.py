@@ -2,7 +2,7 @@
 
 Trips can arrive more than a year late and must still count, so no watermark could ever close a day.
 The running totals therefore live in the stored tables, where they cost no executor memory, and not
-in Spark's state store: a batch is reduced to partial totals and merged into the years it touches.
+in Spark's state store: a batch is reduced to partial totals and merged into the periods it touches.
 
 A sink is called with the batch and its id, and uses the id as the table version. A batch that is
 replayed after a stop thus finds its finished writes committed and redoes only the others.
@@ -49,8 +49,8 @@ class Sink(ABC):
     def read(self) -> DataFrame:
         """The result as it stands."""
 
-    def _totals(self, name: str, keys: tuple, partition: str | None, **how: str) -> UpsertTable:
-        return totals_table(self.workspace.spark, self.workspace.path(name), keys, partition, **how)
+    def _totals(self, name: str, keys: tuple, dated_by: str | None, **how: str) -> UpsertTable:
+        return totals_table(self.workspace.spark, self.workspace.path(name), keys, dated_by, **how)
 
 
 class CleanedTrips(Sink):
@@ -82,7 +82,7 @@ class DailyDepartures(Sink):
         self.days = self._totals(
             "station_days",
             STATION_DAY,
-            "year(date)",
+            "date",
             departure_count="sum",
             first_departure="min",
             last_departure="max",
@@ -107,7 +107,7 @@ class HourlyDepartures(Sink):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         keys = ("station_name", "hour_start", "time_category")
-        self.hours = self._totals("station_hours", keys, "year(hour_start)", departure_count="sum")
+        self.hours = self._totals("station_hours", keys, "hour_start", departure_count="sum")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         trips = demand.departures(batch).select(
@@ -130,7 +130,7 @@ class StationRegistry(Sink):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         # Remembering the active days lets a batch add only those that are new.
-        self.days = self._totals("registry_days", STATION_DAY, "year(date)", departure_count="sum")
+        self.days = self._totals("registry_days", STATION_DAY, "date", departure_count="sum")
         self.stations = self._totals(
             "station_registry",
             ("station_name",),
@@ -216,7 +216,7 @@ class ForecastMonitor(Sink):
         super().__init__(workspace)
         self.in_period = evaluation.in_forecast_period(forecasts)
         self.forecasts = stage(evaluation.distinct_forecasts(forecasts).dropna())
-        self.days = self._totals("monitored_days", STATION_DAY, "year(date)", departure_count="sum")
+        self.days = self._totals("monitored_days", STATION_DAY, "date", departure_count="sum")
         self.monitor = self._totals(
             "forecast_monitor",
             ("model_name", "date"),

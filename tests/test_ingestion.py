@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spokecast.functions.text import csv_fields
+from spokecast.operators.joins import BROADCAST_BYTES_CONF
 from spokecast.plans import ingestion
 from spokecast.sources.files import MissingInputError
 from spokecast.sources.trip_files import read_csv_folder
@@ -168,6 +169,17 @@ def test_sorted_files_hold_their_own_header_and_lines(either_spark, tmp_path):
     }
 
 
+def test_a_file_sorted_by_many_tasks_is_joined_in_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_CONF, "0")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    names = [f"Dock {number * 37 % 601:03}" for number in range(600)]
+    lines = file_lines("a.csv", "start_station_name", *names)
+    ingestion.sort_trip_files(session, write_tables(tmp_path, trip_csv_lines=lines), tmp_path)
+    assert (tmp_path / "sorted" / "a.csv").read_text().splitlines()[1:] == sorted(names)
+
+
 def test_validation_splits_the_log_at_the_exact_limits(spark, tmp_path):
     cases = [
         (trip(duration=0.0), "invalid_duration"),

@@ -21,6 +21,7 @@ from spokecast.plans import (
 from spokecast.schemas import WEATHER
 from spokecast.settings import Bounds, GridSpec
 from spokecast.sources import files
+from spokecast.sources.upserts import PERIOD_CONF
 from spokecast.sources.workspace import Workspace
 from tests.builders import exported, frame, payload, place, reported, trip, tuples, write_tables
 from tests.compare import assert_matches_definition
@@ -165,6 +166,19 @@ def test_deliveries_count_once_despite_repeats_and_stops(spark, tmp_path, monkey
     assert table.superseded_folders() == [f"{table.path}/version=0/part=2023"]
 
 
+def test_a_table_keeps_the_period_that_it_was_created_with(spark, tmp_path):
+    by_day = spark.newSession()
+    by_day.conf.set(PERIOD_CONF, "day")
+    first = [trip(start=f"2024-07-{day} 08:00", source_file="a.csv") for day in (15, 16)]
+    deliveries.merge_deliveries(Workspace(by_day, tmp_path), frame(by_day, first, "trips"))
+    deliveries.merge_deliveries(Workspace(spark, tmp_path), frame(spark, [trip()], "trips"))
+
+    rewritten = [path.name for path in tmp_path.glob("merged_departures/version=1/part=*")]
+    assert rewritten == ["part=20240715"]
+    counts = deliveries.count_table(Workspace(spark, tmp_path)).read()
+    assert [row[2] for row in tuples(counts)] == [2, 1]
+
+
 def test_the_baseline_by_hand(spark, tmp_path):
     counts = {("A", 2015): 100, ("A", 2020): 999, ("A", 2023): 120, ("B", 2023): 60}
     counts |= {(name, 2024): 10 for name in "ABC"}
