@@ -45,7 +45,9 @@ def _layout_flag(trips: DataFrame, flag: str) -> str:
     return flag if flag in trips.columns else "true"
 
 
-def with_reject_reason(trips: DataFrame, area: Bounds = SERVICE_AREA) -> DataFrame:
+def with_reject_reason(
+    trips: DataFrame, area: Bounds = SERVICE_AREA, max_seconds: float = MAX_TRIP_SECONDS
+) -> DataFrame:
     """Add ``reject_reason``: the first test that the trip fails, or null if it is valid.
 
     Null fails every test. Coordinates are not tested in a file that lacks a coordinate column.
@@ -53,7 +55,7 @@ def with_reject_reason(trips: DataFrame, area: Bounds = SERVICE_AREA) -> DataFra
     in_area = inside("start_lat", "start_lng", area) & inside("end_lat", "end_lng", area)
     passes = (
         F.expr("start_time IS NOT NULL AND end_time IS NOT NULL"),
-        F.expr(f"duration > 0 AND duration < {MAX_TRIP_SECONDS}"),
+        F.expr(f"duration > 0 AND duration < {max_seconds}"),
         F.expr(f"NOT {_layout_flag(trips, 'has_coordinates')}") | in_area,
     )
     failures = (

@@ -24,12 +24,14 @@ PEAK_HOURS = 3
 FLAT_PEAK_PCT = 5
 
 
-def most_overestimated(daily_errors: DataFrame, k: int = 6) -> DataFrame:
+def most_overestimated(
+    daily_errors: DataFrame, k: int = 6, low_activity_pct: int = LOW_ACTIVITY_PCT
+) -> DataFrame:
     """Each model's ``k`` dates with the largest signed error, and whether they were quiet."""
     model = Window.partitionBy("model_name")
     days, actual = F.count("*").over(model), F.sum("actual").over(model)
     flagged = daily_errors.withColumn(
-        "is_low_activity", F.col("actual") * days * 100 < actual * LOW_ACTIVITY_PCT
+        "is_low_activity", F.col("actual") * days * 100 < actual * low_activity_pct
     )
     return top_k(flagged, ["model_name"], [F.round("error", 6).desc(), "date"], k, "error_rank")
 
@@ -75,7 +77,11 @@ def typical_hours(system_hours: DataFrame, year: int) -> DataFrame:
 
 
 def capacity_warnings(
-    worst_days: DataFrame, system_hours: DataFrame, typical: DataFrame
+    worst_days: DataFrame,
+    system_hours: DataFrame,
+    typical: DataFrame,
+    weak_hour_pct: int = WEAK_HOUR_PCT,
+    flat_peak_pct: int = FLAT_PEAK_PCT,
 ) -> DataFrame:
     """For each model and date, its peak, its weak rush hours and whether the peak is flat.
 
@@ -83,7 +89,7 @@ def capacity_warnings(
     """
     is_weak = (
         f"hour IN {RUSH_HOURS}"
-        f" AND departure_count * day_count * 100 < total_departures * {WEAK_HOUR_PCT}"
+        f" AND departure_count * day_count * 100 < total_departures * {weak_hour_pct}"
     )
     dates = (
         system_hours.withColumn("is_weekend", is_weekend("date"))
@@ -103,7 +109,7 @@ def capacity_warnings(
     squares = "aggregate(peaks, 0D, (total, count) -> total + count * count)"
     is_flat = f"""size(peaks) = {PEAK_HOURS}
         AND pow(100, 2) * ({PEAK_HOURS} * {squares} - pow({total}, 2))
-            < pow({FLAT_PEAK_PCT} * {total}, 2)"""
+            < pow({flat_peak_pct} * {total}, 2)"""
     return (
         worst_days.join(dates, "date")
         .selectExpr(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,16 +63,14 @@ def compare_cells(cells: DataFrame, placed_stations: DataFrame) -> DataFrame:
     return with_observed_demand(predictions, placed_stations, "cell_id")
 
 
-def with_demand_tiers(compared: DataFrame) -> DataFrame:
+def with_demand_tiers(compared: DataFrame, tiers: Mapping[str, float] = DEMAND_TIERS) -> DataFrame:
     """Add ``demand_tier`` and ``marker_size`` to the cells with a positive prediction."""
-    tiers = " ".join(
-        f"WHEN predicted_demand > {start} THEN '{tier}'" for tier, start in DEMAND_TIERS.items()
-    )
+    reached = (F.when(F.col("predicted_demand") > start, tier) for tier, start in tiers.items())
     compared, observed = stage_observing(compared, largest=F.max("predicted_demand"))
     size = marker_size("predicted_demand", F.lit(0.0), F.lit(observed["largest"]), 20)
     return compared.withColumns(
         {
-            "demand_tier": F.expr(f"CASE {tiers} END"),
+            "demand_tier": F.coalesce(*reached),
             "marker_size": F.when(F.col("predicted_demand") > 0, size),
         }
     )
@@ -86,9 +84,9 @@ def flag_opportunities(compared: DataFrame, quantile: float = OPPORTUNITY_QUANTI
     )
 
 
-def opportunities(compared: DataFrame) -> DataFrame:
+def opportunities(compared: DataFrame, quantile: float = OPPORTUNITY_QUANTILE) -> DataFrame:
     """The cells that are candidates for a new station."""
-    flagged = flag_opportunities(compared).where("is_opportunity")
+    flagged = flag_opportunities(compared, quantile).where("is_opportunity")
     return flagged.select("cell_id", *CENTER, "predicted_demand", "threshold")
 
 

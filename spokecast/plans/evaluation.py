@@ -11,7 +11,7 @@ from spokecast.functions.calendar import in_year
 from spokecast.operators import demand, diagnostics, evaluation
 from spokecast.operators.staging import stage, stage_observing
 from spokecast.plans.features import active_weather
-from spokecast.settings import YearSplit
+from spokecast.settings import TEST_YEAR
 from spokecast.sources.tables import read_input
 from spokecast.sources.workspace import Workspace
 
@@ -85,7 +85,7 @@ def overestimated_days(
 
 
 def capacity_signals(
-    spark: SparkSession, data_dir: str, k: int = 6, year: int = YearSplit().test_year
+    spark: SparkSession, data_dir: str, k: int = 6, year: int = TEST_YEAR
 ) -> DataFrame:
     """Check the most overestimated days for a flat peak, or rush hours below a year's norm."""
     forecasts = read_input(spark, data_dir, "station_forecasts")

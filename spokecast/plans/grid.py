@@ -12,11 +12,18 @@ from spokecast.models.boosting import load_model, predict
 from spokecast.operators import demand, maps, places, siting
 from spokecast.operators import grid as cells
 from spokecast.operators.staging import stage, stage_observing
-from spokecast.plans.features import active_weather, load_features
-from spokecast.plans.training import Experiment, save_model
+from spokecast.plans.features import active_weather
+from spokecast.plans.training import load_experiment, save_model
 from spokecast.schemas import BOX, CENTER
 from spokecast.session import together
-from spokecast.settings import SCENARIO_DATE, SHORT_BOOSTING, Boosting, GridSpec, YearSplit
+from spokecast.settings import (
+    SCENARIO_DATE,
+    SHORT_BOOSTING,
+    TEST_YEAR,
+    Boosting,
+    GridSpec,
+    YearSplit,
+)
 from spokecast.sources.tables import find_input, read_input
 from spokecast.sources.workspace import Workspace
 
@@ -94,7 +101,7 @@ def grid_actual_demand(
     data_dir: str,
     out_dir: str | None = None,
     grid: GridSpec = GridSpec(),
-    year: int = YearSplit().test_year,
+    year: int = TEST_YEAR,
 ) -> DataFrame:
     """Sum a year's mean station demand per grid cell, and report the stations off the grid."""
     placed = _placed_stations(Workspace(spark, out_dir), data_dir, grid, year)
@@ -114,6 +121,7 @@ def grid_demand_scoring(
     grid: GridSpec = GridSpec(),
     date: dt.date = SCENARIO_DATE,
     boosting: Boosting = SHORT_BOOSTING,
+    split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Score each cell with the surroundings model and flag the promising ones without a station.
 
@@ -122,14 +130,14 @@ def grid_demand_scoring(
     workspace = Workspace(spark, out_dir)
 
     def train() -> str:
-        experiment = Experiment.prepare(load_features(spark, data_dir, with_places=True))
+        experiment = load_experiment(spark, data_dir, "poi_only", split)
         return save_model(workspace, "poi_only", experiment.fit("poi_only", boosting))
 
     def describe_cells() -> DataFrame:
         pois = read_input(spark, data_dir, "pois")
         nearby = places.surroundings(cells.grid_cells(spark, grid), pois, CENTER)
         on_the_day = cells.with_scenario(nearby, date, _scenario_weather(spark, data_dir, date))
-        placed = _placed_stations(workspace, data_dir, grid, YearSplit().test_year)
+        placed = _placed_stations(workspace, data_dir, grid, split.test_year)
         return stage(cells.with_observed_demand(on_the_day, placed, "grid_id"))
 
     model, described = together(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.functions.calendar import in_year
 from spokecast.operators import demand, diagnostics, reports
-from spokecast.settings import YearSplit
+from spokecast.settings import TEST_YEAR
 from spokecast.sources.tables import read_input
 from spokecast.sources.workspace import Workspace
 
@@ -45,9 +45,7 @@ def holiday_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.holiday_effect(demand.system_days(read_input(spark, data_dir, "trips")))
 
 
-def typical_hourly_profile(
-    spark: SparkSession, data_dir: str, year: int = YearSplit().test_year
-) -> DataFrame:
+def typical_hourly_profile(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:
     """Give the system's mean departures per hour on a year's weekdays and weekends."""
     trips = read_input(spark, data_dir, "trips").where(in_year("start_time", year))
     return diagnostics.typical_hours(demand.system_hours(trips), year)

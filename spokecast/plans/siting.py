@@ -9,7 +9,7 @@ from spokecast.operators import grid, siting
 from spokecast.operators.staging import stage, stage_observing
 from spokecast.schemas import POSITION
 from spokecast.session import together
-from spokecast.settings import YearSplit
+from spokecast.settings import TEST_YEAR
 from spokecast.sources.tables import read_input
 from spokecast.sources.workspace import Workspace
 
@@ -20,24 +20,24 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return siting.scored_cells(read_input(spark, data_dir, "cell_forecasts"))
 
 
-def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grid.station_demand(read_input(spark, data_dir, "trips"), YearSplit().test_year)
+def _stations(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    return grid.station_demand(read_input(spark, data_dir, "trips"), year)
 
 
-def _compared(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = _cells(spark, data_dir)
-    return siting.compare_cells(cells, siting.place_in_cells(_stations(spark, data_dir), cells))
+def _compared(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    cells, stations = _cells(spark, data_dir), _stations(spark, data_dir, year)
+    return siting.compare_cells(cells, siting.place_in_cells(stations, cells))
 
 
 def cell_demand_comparison(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = TEST_YEAR
 ) -> DataFrame:
     """Export each cell's forecast beside its observed demand, with tier and marker size.
 
     Stations that lie in no cell with a forecast are listed.
     """
     workspace = Workspace(spark, out_dir)
-    cells, stations = _cells(spark, data_dir), stage(_stations(spark, data_dir))
+    cells, stations = _cells(spark, data_dir), stage(_stations(spark, data_dir, year))
     placed = stage(siting.place_in_cells(stations, cells))
     compared = siting.with_demand_tiers(siting.compare_cells(cells, placed))
     outside = stations.join(placed, "station_name", "left_anti").select("station_name", *POSITION)
@@ -50,18 +50,23 @@ def cell_demand_comparison(
     return compared
 
 
-def cell_demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_demand_summary(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:
     """Compare total predicted and observed demand over the study area."""
-    return siting.summarize_cells(_compared(spark, data_dir))
+    return siting.summarize_cells(_compared(spark, data_dir, year))
 
 
 def expansion_opportunities(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year: int = TEST_YEAR,
+    quantile: float = siting.OPPORTUNITY_QUANTILE,
 ) -> DataFrame:
     """Rank and export the cells in the top quarter of predictions that have no station."""
     workspace = Workspace(spark, out_dir)
+    candidates = siting.opportunities(_compared(spark, data_dir, year), quantile)
     ranked, summary = stage_observing(
-        siting.rank_opportunities(siting.opportunities(_compared(spark, data_dir))),
+        siting.rank_opportunities(candidates),
         candidates=F.count("*"),
         mean_predicted_demand=F.avg("predicted_demand"),
         best_cells=F.expr(
@@ -76,22 +81,27 @@ def expansion_opportunities(
 
 
 def spaced_site_selection(
-    spark: SparkSession, data_dir: str, sites: int = 20, spacing_km: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    sites: int = 20,
+    spacing_km: float = 1.0,
+    year: int = TEST_YEAR,
 ) -> DataFrame:
     """Choose the best expansion candidates so that no two of them are neighbours."""
-    return siting.spaced_sites(siting.opportunities(_compared(spark, data_dir)), sites, spacing_km)
+    candidates = siting.opportunities(_compared(spark, data_dir, year))
+    return siting.spaced_sites(candidates, sites, spacing_km)
 
 
-def top_cell_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_cell_coverage(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:
     """Show how stations cover the top cells by prediction, observed demand and station count."""
-    return siting.top_coverage(_compared(spark, data_dir))
+    return siting.top_coverage(_compared(spark, data_dir, year))
 
 
-def top_cell_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_cell_overlap(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:
     """List the cells that lead both by predicted demand and by number of stations."""
-    return siting.top_agreement(_compared(spark, data_dir))
+    return siting.top_agreement(_compared(spark, data_dir, year))
 
 
-def top_cell_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_cell_difference(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:
     """Describe the top cells on which the forecast and the station network disagree."""
-    return siting.top_disagreement(_compared(spark, data_dir))
+    return siting.top_disagreement(_compared(spark, data_dir, year))

@@ -58,6 +58,8 @@ def save_model(workspace: Workspace, feature_set: str, model: PipelineModel) ->
 
 
 def _needs_places(feature_set: str) -> bool:
+    if feature_set not in matrix.DAILY_FEATURE_SETS:
+        raise ValueError(f"Choose a feature set from {matrix.DAILY_FEATURE_SETS}: {feature_set!r}")
     return PARK_AREA in matrix.FEATURE_SETS[feature_set]
 
 
@@ -96,18 +98,24 @@ def train_stored_features(
     split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Train and publish a daily model from the feature table in an earlier job's output folder."""
-    if feature_set not in matrix.DAILY_FEATURE_SETS:
-        raise ValueError(f"Choose a feature set from {matrix.DAILY_FEATURE_SETS}: {feature_set!r}")
     table = "demand_features_poi" if _needs_places(feature_set) else "demand_features"
     experiment = Experiment.prepare(Workspace(spark, data_dir).read_table(table), split)
     return publish_model(Workspace(spark, out_dir), experiment, feature_set, boosting)
 
 
+def load_experiment(
+    spark: SparkSession, data_dir: str, feature_set: str, split: YearSplit = YearSplit()
+) -> Experiment:
+    """Build from the input tables as much of the feature table as a feature set needs."""
+    features = load_features(spark, data_dir, _needs_places(feature_set), split)
+    return Experiment.prepare(features, split)
+
+
 def _train_daily(
-    spark: SparkSession, data_dir: str, out_dir: str | None, feature_set: str, boosting: Boosting
+    workspace: Workspace, data_dir: str, feature_set: str, boosting: Boosting, split: YearSplit
 ) -> DataFrame:
-    experiment = Experiment.prepare(load_features(spark, data_dir, _needs_places(feature_set)))
-    return publish_model(Workspace(spark, out_dir), experiment, feature_set, boosting)
+    experiment = load_experiment(workspace.spark, data_dir, feature_set, split)
+    return publish_model(workspace, experiment, feature_set, boosting)
 
 
 def demand_model_location(
@@ -115,9 +123,10 @@ def demand_model_location(
     data_dir: str,
     out_dir: str | None = None,
     boosting: Boosting = SHORT_BOOSTING,
+    split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Model existing stations from position, neighbourhood popularity, calendar and weather."""
-    predictions = _train_daily(spark, data_dir, out_dir, "location", boosting)
+    predictions = _train_daily(Workspace(spark, out_dir), data_dir, "location", boosting, split)
     return predictions.select(*_PREDICTION, "error")
 
 
@@ -126,9 +135,11 @@ def demand_model_no_location(
     data_dir: str,
     out_dir: str | None = None,
     boosting: Boosting = SHORT_BOOSTING,
+    split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Model demand from calendar and weather alone, as a control for the other models."""
-    return _train_daily(spark, data_dir, out_dir, "no_location", boosting).select(*_PREDICTION)
+    predictions = _train_daily(Workspace(spark, out_dir), data_dir, "no_location", boosting, split)
+    return predictions.select(*_PREDICTION)
 
 
 def demand_model_poi_only(
@@ -136,9 +147,11 @@ def demand_model_poi_only(
     data_dir: str,
     out_dir: str | None = None,
     boosting: Boosting = SHORT_BOOSTING,
+    split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Model demand from surroundings, calendar and weather: all that is known of a new site."""
-    return _train_daily(spark, data_dir, out_dir, "poi_only", boosting).select(*_PREDICTION)
+    predictions = _train_daily(Workspace(spark, out_dir), data_dir, "poi_only", boosting, split)
+    return predictions.select(*_PREDICTION)
 
 
 def demand_model_full(
@@ -146,9 +159,11 @@ def demand_model_full(
     data_dir: str,
     out_dir: str | None = None,
     boosting: Boosting = SHORT_BOOSTING,
+    split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Model demand from all features: position, popularity, surroundings, calendar and weather."""
-    return _train_daily(spark, data_dir, out_dir, "full", boosting).select(*_PREDICTION, "error")
+    predictions = _train_daily(Workspace(spark, out_dir), data_dir, "full", boosting, split)
+    return predictions.select(*_PREDICTION, "error")
 
 
 def hourly_demand_model(
@@ -156,11 +171,12 @@ def hourly_demand_model(
     data_dir: str,
     out_dir: str | None = None,
     boosting: Boosting = SHORT_BOOSTING,
+    split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Model departures per station and hour from the hour and the features of the day."""
     hours = demand.station_hours(read_input(spark, data_dir, "trips"))
-    days = load_features(spark, data_dir).drop("departure_count")
-    experiment = Experiment.prepare(hours.join(days, list(STATION_DAY)))
+    days = load_features(spark, data_dir, split=split).drop("departure_count")
+    experiment = Experiment.prepare(hours.join(days, list(STATION_DAY)), split)
     predictions = publish_model(Workspace(spark, out_dir), experiment, "hourly", boosting)
     return predictions.select(*STATION_DAY, "hour", *_OUTCOMES)
 
@@ -186,10 +202,11 @@ def feature_importance(
     data_dir: str,
     out_dir: str | None = None,
     boosting: Boosting = SHORT_BOOSTING,
+    split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Rank and export the features of the four daily models, labelled by kind."""
     workspace = Workspace(spark, out_dir)
-    experiment = Experiment.prepare(load_features(spark, data_dir, with_places=True))
+    experiment = load_experiment(spark, data_dir, "full", split)
     return _per_feature_set(
         spark, lambda name: _export_importances(workspace, name, experiment.fit(name, boosting))
     )
@@ -200,12 +217,13 @@ def feature_set_ablation(
     data_dir: str,
     out_dir: str | None = None,
     boosting: Boosting = SHORT_BOOSTING,
+    split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Train the four feature sets alike and export what position and surroundings add.
 
     ``mean_rmse``, the error of always predicting the training mean, is the score to beat.
     """
-    experiment = Experiment.prepare(load_features(spark, data_dir, with_places=True))
+    experiment = load_experiment(spark, data_dir, "full", split)
     train_rows, training_mean = experiment.train.agg(F.count("*"), F.avg(matrix.LABEL)).first()
     off_the_mean = F.col("y") - F.lit(training_mean).cast("double")
 
@@ -223,16 +241,19 @@ def feature_set_ablation(
 
 
 def trained_model_comparison(
-    spark: SparkSession, data_dir: str, boosting: Boosting = SHORT_BOOSTING
+    spark: SparkSession,
+    data_dir: str,
+    boosting: Boosting = SHORT_BOOSTING,
+    split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Give the percent gains among the seasonal baseline and the four daily models.
 
     All five are judged on the same station-days: those for which the baseline has history.
     """
-    experiment = Experiment.prepare(load_features(spark, data_dir, with_places=True))
+    experiment = load_experiment(spark, data_dir, "full", split)
     days = demand.station_days(read_input(spark, data_dir, "trips"))
     seasonal = stage(
-        baseline.forecast(days)
+        baseline.forecast(days, split)
         .where("is_valid")
         .drop("is_valid")
         .join(experiment.test, list(STATION_DAY), "left_semi")
@@ -253,7 +274,8 @@ def demand_learning_curve(
     data_dir: str,
     feature_set: str = "location",
     boosting: Boosting = SHORT_BOOSTING,
+    split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Track training and test error after every tree, to show where overfitting begins."""
-    experiment = Experiment.prepare(load_features(spark, data_dir, _needs_places(feature_set)))
+    experiment = load_experiment(spark, data_dir, feature_set, split)
     return learning_curve(experiment.fit(feature_set, boosting), experiment.train, experiment.test)

@@ -32,6 +32,9 @@ MAX_TRIP_SECONDS = 86_400
 NEIGHBOR_RADIUS_KM = 1.0
 WALKING_REACH_METERS = 500.0
 
+# The latest complete year: forecasts are tested on it, and sites are compared with its demand.
+TEST_YEAR = 2024
+
 # A summer Monday: the day on which candidate sites are compared.
 SCENARIO_DATE = dt.date(2024, 7, 15)
 
@@ -65,7 +68,7 @@ class YearSplit:
     """Which years train a forecast and which one tests it. 2020 is left out as a pandemic year."""
 
     first_year: int = 2015
-    test_year: int = 2024
+    test_year: int = TEST_YEAR
     skipped_years: tuple[int, ...] = (2020,)
 
     @property

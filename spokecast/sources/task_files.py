@@ -7,6 +7,7 @@ the package, which therefore need not be installed on the executors.
 
 from __future__ import annotations
 
+import hashlib
 import io
 import lzma
 import os
@@ -17,7 +18,6 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,6 +26,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK_BYTES = 1 << 20
+_LONGEST_NAME_BYTES = 255
 
 MEMBER_SCHEMA = pa.schema(
     [
@@ -50,6 +51,14 @@ _ZIP_ERRORS = (
 )
 
 
+def _safe_name(name: str) -> str:
+    """A single path element for a name from the data. Ordinary names are left as they are."""
+    escaped = name.replace("%", "%25").replace("/", "%2F").replace("\0", "%00")
+    if len(escaped.encode()) <= _LONGEST_NAME_BYTES:
+        return escaped
+    return f"{escaped[:20]}~{hashlib.sha256(name.encode()).hexdigest()}~{escaped[-20:]}"
+
+
 class _CorruptArchive(Exception):
     """The archive cannot be read, as opposed to its landing folder not being writable."""
 
@@ -110,13 +119,13 @@ def _line_blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[
         raise _CorruptArchive from error
 
 
-def _copy_counting_data_lines(blocks: Iterator[list[bytes]], target: BinaryIO) -> int:
-    count = 0
+def _copy_and_measure(blocks: Iterator[list[bytes]], target: BinaryIO) -> dict[str, int]:
+    byte_count = data_lines = 0
     for index, lines in enumerate(blocks):
-        target.write(b"".join(lines))
+        byte_count += target.write(b"".join(lines))
         data = lines if index else lines[1:]
-        count += len(data) - data.count(b"\n") - data.count(b"\r\n")
-    return count
+        data_lines += len(data) - data.count(b"\n") - data.count(b"\r\n")
+    return {"byte_count": byte_count, "data_lines": data_lines}
 
 
 def _extract(content: bytes | None, month: str, folder: _Folder) -> list[dict]:
@@ -125,18 +134,11 @@ def _extract(content: bytes | None, month: str, folder: _Folder) -> list[dict]:
     for member in members:
         # A feed's months share one folder, so a name without its month could meet another's.
         name = member.filename
-        landed = name if name.startswith(month) else f"{month}__{name}"
+        landed = _safe_name(name if name.startswith(month) else f"{month}__{name}")
         is_done = folder.holds(landed, member.file_size)
         with open(os.devnull, "wb") if is_done else folder.draft(landed) as target:
-            data_lines = _copy_counting_data_lines(_line_blocks(archive, member), target)
-        results.append(
-            {
-                "member_name": name,
-                "status": "extracted",
-                "byte_count": member.file_size,
-                "data_lines": data_lines,
-            }
-        )
+            sizes = _copy_and_measure(_line_blocks(archive, member), target)
+        results.append({"member_name": name, "status": "extracted", **sizes})
     folder.publish()
     return results or [{"status": "no_csv"}]
 
@@ -147,8 +149,8 @@ def extract_archives(batches: Iterator[pa.RecordBatch], landing: str) -> Iterato
         rows = []
         for index in range(batch.num_rows):
             archive = batch.slice(index, 1).to_pylist()[0]
-            content, feed = archive.pop("zip_bytes"), quote(archive.pop("feed"), safe="")
-            with _Folder(landing, f"feed={feed}") as folder:
+            content, feed = archive.pop("zip_bytes"), archive.pop("feed")
+            with _Folder(landing, _safe_name(f"feed={feed}")) as folder:
                 try:
                     results = _extract(content, archive["archive_month"], folder)
                 except _CorruptArchive:
@@ -165,7 +167,7 @@ def join_parts(
     for batch in batches:
         for file in batch.to_pylist():
             with _Folder(target) as folder:
-                with folder.draft(file["file_name"]) as joined:
+                with folder.draft(_safe_name(file["source_file"])) as joined:
                     for piece in file["pieces"]:
                         source.copy_parts(f"piece={piece}", joined)
                 folder.publish()

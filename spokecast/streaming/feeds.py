@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
@@ -32,7 +33,7 @@ def follow_table(folder: str, sink: Sink, files_per_batch: int | None = None) ->
     The caller picks the trigger and starts the stream.
     """
     reader = _reader(sink, files_per_batch).schema(INPUT_SCHEMAS[sink.input_table])
-    stream = reader.parquet(folder, recursiveFileLookup=True).select(*sink.input_columns)
+    stream = reader.parquet(folder).select(*sink.input_columns)
     return _writer(stream, sink, sink.write)
 
 
@@ -59,16 +60,28 @@ def backfill(data_dir: str, sink: Sink, batches: int) -> DataFrame:
     A table of many files is streamed from where it lies, and a later call picks up the files that
     were added since. A backfill that was stopped continues where it left off.
     """
-    spark, folder = sink.workspace.spark, input_path(data_dir, sink.input_table)
-    rows = read_input(spark, data_dir, sink.input_table)
-    file_count = len(rows.inputFiles()) if files.exists(spark, folder) else 0
-    if sink.arrives_whole or file_count < max(batches, 2) or sink.workspace.has("outbox"):
-        _redeliver(rows.select(*sink.input_columns), sink, batches)
+    spark = sink.workspace.spark
+    table, csv_folder = input_path(data_dir, sink.input_table), f"{data_dir}/trip_files"
+    file_count = 0
+    if files.exists(spark, table):
+        follow = partial(follow_table, table)
+        file_count = 0 if sink.arrives_whole else _count_files(spark, table, "*.parquet")
+    elif sink.input_table == "trip_csv_lines" and files.exists(spark, csv_folder):
+        follow = partial(follow_csv_files, csv_folder)
+        file_count = _count_files(spark, csv_folder, "*.csv")
+
+    if file_count >= max(batches, 2) and not sink.workspace.has("outbox"):
+        catch_up(follow(sink, math.ceil(file_count / batches)))
     else:
-        catch_up(follow_table(folder, sink, math.ceil(file_count / batches)))
+        rows = read_input(spark, data_dir, sink.input_table)
+        _redeliver(rows.select(*sink.input_columns), sink, batches)
     return sink.read()
 
 
+def _count_files(spark: SparkSession, folder: str, pattern: str) -> int:
+    return len(spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern).inputFiles())
+
+
 def _redeliver(rows: DataFrame, sink: Sink, deliveries: int) -> None:
     """Regroup a table whose files do not make batches, and land it one delivery at a time."""
     workspace = sink.workspace

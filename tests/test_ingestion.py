@@ -31,9 +31,9 @@ from tests.builders import (
 )
 
 
-def zipped(*members):
+def zipped(*members, compression=zipfile.ZIP_STORED):
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    with zipfile.ZipFile(content, "w", compression) as archive:
         for name, text in members:
             archive.writestr(name, text)
     return content.getvalue()
@@ -92,6 +92,25 @@ def test_archives_are_chosen_unpacked_and_not_unpacked_again(spark, tmp_path):
     assert kept.stat().st_mtime_ns == written_at
 
 
+def test_damage_to_any_byte_neither_stops_the_job_nor_lands_wrong_data(spark, tmp_path):
+    text, name = b"header\n" + b"row\n" * 50, "t" * 300 + ".csv"
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    copies = [zipped((name, text))]
+    for method in methods:
+        sound = zipped(("t.csv", text), compression=method)
+        for at in range(len(sound)):
+            copies.append(sound[:at])
+            copies += [sound[:at] + bytes([byte]) + sound[at + 1 :] for byte in (0, 1, 255)]
+    archives = [(f"{n}/201501-ostrel-tripdata.zip", copy) for n, copy in enumerate(copies)]
+
+    data_dir = write_tables(tmp_path, trip_archives=archives)
+    outcomes = ingestion.unpack_trip_archives(spark, data_dir, tmp_path).collect()
+    assert len(outcomes) == len(archives)
+    sizes = [(row.byte_count, row.data_lines) for row in outcomes if row.status == "extracted"]
+    assert set(sizes) == {(len(text), 50)}
+    assert list(files_under(tmp_path / "landing").values()) == [text] * len(sizes)
+
+
 def test_from_zip_files_on_disk_to_cleaned_trips(spark, tmp_path):
     feed = tmp_path / "my data" / "trip_archives" / "city"
     feed.mkdir(parents=True)

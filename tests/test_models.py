@@ -12,7 +12,7 @@ from spokecast.plans import grid, training
 from spokecast.plans.features import load_features
 from spokecast.schemas import SURROUNDINGS, WEATHER
 from spokecast.session import together
-from spokecast.settings import Boosting
+from spokecast.settings import Boosting, YearSplit
 from spokecast.sources.files import MissingInputError
 from spokecast.sources.workspace import Workspace
 from tests.builders import exported, frame, tuples
@@ -189,6 +189,12 @@ def test_missing_weather_takes_the_exact_training_median(spark):
     assert tuples(filled.where("split = 'test'"), "rain_sum") == [(2.5,)]
 
 
+def test_another_year_can_be_held_out(spark, sample_dir, features):
+    split = YearSplit(test_year=2023, skipped_years=())
+    scored = training.demand_model_location(spark, sample_dir, boosting=FEW_TREES, split=split)
+    assert tuples(scored, *KEYS) == tuples(features.where("year = 2023"), *KEYS)
+
+
 def test_a_model_without_training_rows_predicts_zero(features):
     model = boosting.fit_demand_model(features.limit(0), "location", FEW_TREES)
     predictions = boosting.predict(model, features).select("predicted_departure_count")

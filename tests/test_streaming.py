@@ -87,18 +87,22 @@ def test_a_table_of_many_files_is_streamed_in_place_and_followed(spark, tmp_path
 
 
 def test_csv_files_are_cleaned_as_they_land(spark, tmp_path):
-    landing = tmp_path / "landing"
+    landing = tmp_path / "trip_files"
     landing.mkdir()
-    sink = sinks.CleanedTrips(Workspace(spark, tmp_path / "out"))
-    arrivals = {
-        "a.csv": [old_line(), old_line(), old_line(duration="0")],
-        "b.csv": [old_line() + ","],
-    }
-    for name, lines in arrivals.items():
-        (landing / name).write_text("\n".join([OLD_HEADER, *lines]))
-        feeds.catch_up(feeds.follow_csv_files(str(landing), sink))
+    (landing / "a.csv").write_text("\n".join([OLD_HEADER, *[old_line()] * 2, old_line(lat="0")]))
+    (landing / "header_only.csv").write_text(OLD_HEADER)
+    assert backfills.stream_clean_trip_files(spark, str(tmp_path), tmp_path).count() == 2
+
+    (landing / "b.csv").write_text(f"{OLD_HEADER}\n{old_line()},")
+    out = tmp_path / "streams" / "cleaned_trips"
+    sink = sinks.CleanedTrips(Workspace(spark, out))
+    feeds.catch_up(feeds.follow_csv_files(str(landing), sink))
 
     assert tuples(sink.read(), "source_file") == [("a.csv",), ("a.csv",)]
     audit = sink.workspace.read_batches("cleaning_audit")
-    assert tuples(audit, "status", "total_removed") == [("read", 1), ("unreadable", None)]
-    assert exported(tmp_path / "out", "unreadable_files/1") == [{"source_file": "b.csv"}]
+    assert tuples(audit, "status", "total_removed") == [
+        ("read", 0),
+        ("read", 1),
+        ("unreadable", None),
+    ]
+    assert exported(out, "unreadable_files/2") == [{"source_file": "b.csv"}]
