@@ -1,10 +1,10 @@
-"""Joining a large table to a smaller one whose size is not known in advance."""
+"""Joins to tables, and splits by groups, whose size is not known in advance."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.operators.staging import size_of, stage, stage_observing
@@ -12,6 +12,9 @@ from spokecast.operators.staging import size_of, stage, stage_observing
 BROADCAST_BYTES_CONF = "spark.spokecast.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+GROUP_VALUES_CONF = "spark.spokecast.maxGroupValues"
+DEFAULT_GROUP_VALUES = 250_000
+
 # A hot key is cut into pieces of at most a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
@@ -67,11 +70,19 @@ def _salts_per_key(facts: DataFrame, keys: list[str]) -> Column:
     return salts
 
 
-def split_by_keys(
-    rows: DataFrame, keys: DataFrame, salt_by: Sequence[str]
+def group_limit(spark: SparkSession) -> int:
+    """How many values of one group a single task may be given."""
+    return int(spark.conf.get(GROUP_VALUES_CONF, str(DEFAULT_GROUP_VALUES)))
+
+
+def split_by_group_size(
+    rows: DataFrame, sizes: DataFrame, salt_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows outside the listed keys, and the rows within them or None if none is listed."""
-    keys = stage(keys)
+    """The rows of groups within the limit, and those of larger groups or None if there are none.
+
+    ``sizes`` has the group columns and each group's ``count``.
+    """
+    keys = stage(sizes.where(F.col("count") > group_limit(rows.sparkSession)).drop("count"))
     if not size_of(keys).rows:
         return rows, None
     return (

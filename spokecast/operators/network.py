@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokecast.functions.geo import haversine_km, millidegrees
 from spokecast.operators.components import connected_components
 from spokecast.operators.demand import departures_in_area
-from spokecast.operators.joins import lookup_join
+from spokecast.operators.joins import lookup_join, split_by_group_size
 from spokecast.operators.quantiles import medians_of_counted_groups
 from spokecast.operators.ranking import with_running_totals
 from spokecast.operators.spatial import radius_totals
@@ -45,42 +45,51 @@ def corridors(trips: DataFrame) -> DataFrame:
 def net_flow(trips: DataFrame) -> DataFrame:
     """Per station and date: departures, arrivals, and the bikes and docks needed to serve them.
 
-    Those two are the extremes of a running balance. It is run within each hour, and the hours are
-    then chained, so even the busiest station's day is shared among many tasks.
+    Those two are the extremes of a running balance. A day with too many events for one task is
+    reduced to its distinct instants and run hour by hour, and its hours are then chained.
     """
-    instants = (
+    day = ["date", "station_name"]
+    events = (
         trips.selectExpr(
             """inline(array((start_station_name AS station_name, start_time AS time, -1 AS change),
                             (end_station_name AS station_name, end_time AS time, 1 AS change)))"""
         )
         .dropna()
-        .groupBy("station_name", "time")
-        .agg(F.count("*").alias("events"), F.sum("change").alias("change"))
-        .selectExpr("*", "date(time) AS date", "hour(time) AS hour")
+        .selectExpr("*", "date(time) AS date")
     )
-    # The date comes first because rows sort much faster on it than on a name.
-    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within_hour = so_far.partitionBy("date", "hour", "station_name").orderBy("time")
-    hours = (
-        instants.withColumn("balance", F.sum("change").over(within_hour))
-        .groupBy(*STATION_DAY, "hour")
-        .agg(
-            F.expr("sum(events) AS events"),
-            F.expr("sum(change) AS change"),
-            F.expr("min(balance) AS lowest"),
-            F.expr("max(balance) AS highest"),
+    usual, crowded = split_by_group_size(events, events.groupBy(*day).count(), salt_by=["time"])
+    single_step = {"lowest": F.col("change"), "highest": F.col("change")}
+    days = _chain(usual.withColumns({"events": F.lit(1), **single_step}), day, "time")
+    if crowded is not None:
+        instants = crowded.groupBy(*day, F.hour("time").alias("hour"), "time").agg(
+            F.count("*").alias("events"), F.sum("change").alias("change")
         )
+        hours = _chain(instants.withColumns(single_step), [*day, "hour"], "time")
+        days = days.unionByName(_chain(hours, day, "hour"))
+    return days.selectExpr(
+        *STATION_DAY,
+        "(events - change) DIV 2 AS departures",
+        "(events + change) DIV 2 AS arrivals",
+        "change AS net_flow",
+        "greatest(0, -lowest) AS bikes_needed",
+        "greatest(0, highest) AS docks_needed",
     )
-    closing = F.sum("change").over(so_far.partitionBy("date", "station_name").orderBy("hour"))
+
+
+def _chain(steps: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Join steps into one per group. A step has a net change and the extremes it passes through.
+
+    Steps of equal order apply together, as the window's default frame takes in all ties.
+    """
+    opening = F.sum("change").over(Window.partitionBy(*group).orderBy(order)) - F.col("change")
     return (
-        hours.withColumn("opening", closing - F.col("change"))
-        .groupBy(*STATION_DAY)
+        steps.withColumn("opening", opening)
+        .groupBy(*group)
         .agg(
-            F.expr("sum(events - change) DIV 2 AS departures"),
-            F.expr("sum(events + change) DIV 2 AS arrivals"),
-            F.expr("sum(change) AS net_flow"),
-            F.expr("greatest(0, -min(opening + lowest)) AS bikes_needed"),
-            F.expr("greatest(0, max(opening + highest)) AS docks_needed"),
+            F.expr("sum(events) AS events"),
+            F.expr("sum(change) AS change"),
+            F.expr("min(opening + lowest) AS lowest"),
+            F.expr("max(opening + highest) AS highest"),
         )
     )
 

@@ -7,13 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.operators.joins import split_by_keys
+from spokecast.operators.joins import group_limit, split_by_group_size
 from spokecast.operators.ranking import with_running_totals
 from spokecast.operators.staging import size_of, stage
 
-GROUP_VALUES_CONF = "spark.spokecast.maxGroupValues"
-DEFAULT_GROUP_VALUES = 250_000
-
 Wanted = Mapping[str, tuple[str, float]]
 
 
@@ -49,9 +46,8 @@ def medians_of_counted_groups(
 
     Counting distinct values gains nothing in small groups, so only the large ones go that way.
     """
-    large_groups = sizes.where(f"count > {_values_per_task(rows)}").drop("count")
-    group = large_groups.columns
-    small, large = split_by_keys(rows, large_groups, salt_by=[column])
+    group = sizes.drop("count").columns
+    small, large = split_by_group_size(rows, sizes, salt_by=[column])
     # A hash leads the keys because tasks with many groups sort by them, which is slow on names.
     middle = "get(_values, int((size(_values) - 1) / 2)) + get(_values, int(size(_values) / 2))"
     medians = (
@@ -66,10 +62,6 @@ def medians_of_counted_groups(
     return medians.union(exact_quantiles(large, group, {name: (column, 0.5)}))
 
 
-def _values_per_task(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(GROUP_VALUES_CONF, str(DEFAULT_GROUP_VALUES)))
-
-
 def _columns(wanted: Wanted) -> list[str]:
     return list(dict.fromkeys(column for column, _ in wanted.values()))
 
@@ -83,14 +75,13 @@ def _one_value_per_row(rows: DataFrame, kept: Sequence[str], wanted: Wanted) ->
 def _from_counts(
     counts: DataFrame, most_rows: int, group: Sequence[str], wanted: Wanted
 ) -> DataFrame:
-    columns, limit = _columns(wanted), _values_per_task(counts)
+    columns, limit = _columns(wanted), group_limit(counts.sparkSession)
     targets = {name: (columns.index(column), share) for name, (column, share) in wanted.items()}
     if most_rows <= limit:
         return _in_memory(counts, group, targets)
     if not group:
         return _by_running_count(counts, group, targets)
-    large_groups = counts.groupBy(*group).count().where(f"count > {limit}").drop("count")
-    small, large = split_by_keys(counts, large_groups, salt_by=["_value"])
+    small, large = split_by_group_size(counts, counts.groupBy(*group).count(), salt_by=["_value"])
     quantiles = _in_memory(small.repartition(*group), group, targets)
     return quantiles if large is None else quantiles.union(_by_running_count(large, group, targets))
 

@@ -87,7 +87,7 @@ def radius_totals(points: DataFrame, value: str, radius_km: float) -> DataFrame:
 
     Space is cut into cubes of half the radius, which works at any latitude. A cube that lies
     wholly within a position's radius contributes its totals in one step, so a crowd of points is
-    never expanded into pairs. Only cubes that the circle cuts through are opened.
+    never paired with itself. Only cubes that the circle cuts through are opened.
     """
     if radius_km < _SMALLEST_RADIUS_KM:
         raise ValueError(f"The radius must be at least {_SMALLEST_RADIUS_KM} km: {radius_km}")

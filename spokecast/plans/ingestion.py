@@ -120,9 +120,10 @@ def sort_trip_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     workspace = Workspace(spark, out_dir)
     lines = read_input(spark, data_dir, "trip_csv_lines")
-    sortable = trip_files.sortable_files(lines, trip_files.file_layouts(lines))
-    skipped = sortable.where("skip_reason IS NOT NULL").select("source_file", "skip_reason")
-    sorted_lines = trip_files.sort_lines(lines, sortable)
+    layouts = trip_files.file_layouts(lines)
+    with cached(trip_files.with_sort_keys(lines, layouts)) as keyed:
+        skipped = trip_files.unsortable_files(keyed, layouts)
+        sorted_lines = trip_files.sort_lines(keyed, skipped)
     together(
         spark,
         lambda: trip_files.write_sorted_files(sorted_lines, workspace.path("sorted")),

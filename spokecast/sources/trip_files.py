@@ -203,30 +203,30 @@ def readable_trips(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def sortable_files(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The layouts with a ``skip_reason``, which is null for the files that can be sorted."""
-    findings = (
-        _split_lines(lines, layouts)
-        .groupBy("source_file")
-        .agg(F.expr(f"max({_IS_TOO_WIDE}) AS is_too_wide"))
+def with_sort_keys(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The non-empty lines with the ``station_name`` to sort them by, unquoted but not stripped."""
+    return _split_lines(lines, layouts).select(
+        "source_file",
+        "is_data",
+        text.parse_text("get(fields, sort_index)").alias("station_name"),
+        "line_no",
+        "line_text",
+        F.expr(f"{_IS_TOO_WIDE} AS is_too_wide"),
     )
+
+
+def unsortable_files(keyed: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The files that cannot be sorted, each with its ``skip_reason``."""
+    findings = keyed.groupBy("source_file").agg(F.max("is_too_wide").alias("is_too_wide"))
     reason = """CASE WHEN header_line IS NULL OR is_too_wide THEN 'unreadable'
                      WHEN sort_index IS NULL THEN 'no_station_column' END AS skip_reason"""
-    return stage(
-        layouts.join(findings, "source_file", "left").selectExpr(
-            "source_file", "header_line", "sort_index", reason
-        )
-    )
+    reasons = layouts.join(findings, "source_file", "left").selectExpr("source_file", reason)
+    return stage(reasons.where("skip_reason IS NOT NULL"))
 
 
-def sort_lines(lines: DataFrame, sortable: DataFrame) -> DataFrame:
+def sort_lines(keyed: DataFrame, unsortable: DataFrame) -> DataFrame:
     """Each file's lines with their ``position`` by start station, nulls last. The header is 0."""
-    keyed = (
-        _split_lines(lines, sortable)
-        .where("skip_reason IS NULL")
-        .withColumn("station_name", text.parse_text("get(fields, sort_index)"))
-        .select("source_file", "is_data", "station_name", "line_no", "line_text")
-    )
+    keyed = lookup_join(keyed, unsortable, "source_file", "left_anti", salt_by=["line_no"])
     order = ["is_data", F.asc_nulls_last("station_name"), "line_no"]
     return ranked_slices(keyed, ["source_file"], order, "rank").selectExpr(
         "source_file", "rank - 1 AS position", "line_no", "station_name", "line_text", "_slice"

@@ -4,8 +4,7 @@ import os
 
 import pytest
 
-from spokecast.operators.joins import BROADCAST_BYTES_CONF
-from spokecast.operators.quantiles import GROUP_VALUES_CONF
+from spokecast.operators.joins import BROADCAST_BYTES_CONF, GROUP_VALUES_CONF
 from spokecast.session import build_session
 from tests.awkward_data import awkward_tables
 from tests.builders import write_tables

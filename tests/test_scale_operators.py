@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spokecast.catalog import jobs
 from spokecast.operators import network
 from spokecast.operators.components import connected_components
 from spokecast.operators.joins import lookup_join
@@ -18,6 +19,7 @@ from spokecast.operators.spatial import box_join, radius_totals
 from spokecast.operators.staging import size_of, stage
 from spokecast.schemas import BOX
 from tests.builders import frame, tuples
+from tests.compare import assert_matches_definition
 
 
 def plan_of(rows):
@@ -130,6 +132,11 @@ def test_medians_of_counted_groups(either_spark, skewed):
     assert tuples(medians) == tuples(rows.groupBy("key").agg(F.median("value")))
 
 
+@pytest.mark.parametrize("name", ["station_net_flow", "station_corridors", "station_days_located"])
+def test_jobs_give_the_same_result_when_groups_count_as_large(strained_spark, awkward_dir, name):
+    assert_matches_definition(jobs()[name](strained_spark, awkward_dir), name, awkward_dir)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(100), 100)
     links = [*itertools.pairwise(chain), *((500, leaf) for leaf in range(200, 300)), (7000, 7000)]
