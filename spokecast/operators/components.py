@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from spokecast.operators.joins import lookup_join
 from spokecast.operators.staging import stage_as_table
 
 
@@ -13,7 +14,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The number of iterations grows with the logarithm of a chain's
-    length, the number of links never grows, and no node's links are gathered into a list.
+    length, the number of links never grows, and no node's links are gathered into a list. The
+    joins are salted, since all links of a giant component end at one root.
     """
     edges = stage_as_table(
         links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
@@ -36,7 +38,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's lowest neighbour."""
     lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return edges.join(lowest, "root", "left").selectExpr(
+    return lookup_join(edges, lowest, "root", "left", salt_by=["node"]).selectExpr(
         "node", "coalesce(lowest, root) AS root", "lowest IS NOT NULL AS moved"
     )
 
@@ -44,7 +46,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    return edges.join(lowest, "node").selectExpr(
+    return lookup_join(edges, lowest, "node", salt_by=["root"]).selectExpr(
         "IF(root = lowest, node, root) AS node",
         "lowest AS root",
         "moved OR root != lowest AS moved",

@@ -63,15 +63,20 @@ class _CorruptArchive(Exception):
     """The archive cannot be read, as opposed to its landing folder not being writable."""
 
 
-class _Folder:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system behind one of Spark's URIs, and the path within it."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+class Folder:
     """A folder in which files appear whole. Drafts still unpublished on exit are removed."""
 
     def __init__(self, uri: str, child: str = "") -> None:
-        self.file_system, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        self.file_system, root = locate(uri)
         self.path = f"{root}/{child}" if child else root
         self._drafts: dict[str, str] = {}
 
-    def __enter__(self) -> _Folder:
+    def __enter__(self) -> Folder:
         return self
 
     def __exit__(self, *_) -> None:
@@ -128,7 +133,7 @@ def _copy_and_measure(blocks: Iterator[list[bytes]], target: BinaryIO) -> dict[s
     return {"byte_count": byte_count, "data_lines": data_lines}
 
 
-def _extract(content: bytes | None, month: str, folder: _Folder) -> list[dict]:
+def _extract(content: bytes | None, month: str, folder: Folder) -> list[dict]:
     archive, members = _csv_members(content)
     results = []
     for member in members:
@@ -150,7 +155,7 @@ def extract_archives(batches: Iterator[pa.RecordBatch], landing: str) -> Iterato
         for index in range(batch.num_rows):
             archive = batch.slice(index, 1).to_pylist()[0]
             content, feed = archive.pop("zip_bytes"), archive.pop("feed")
-            with _Folder(landing, _safe_name(f"feed={feed}")) as folder:
+            with Folder(landing, _safe_name(f"feed={feed}")) as folder:
                 try:
                     results = _extract(content, archive["archive_month"], folder)
                 except _CorruptArchive:
@@ -163,10 +168,10 @@ def join_parts(
     batches: Iterator[pa.RecordBatch], parts: str, target: str
 ) -> Iterator[pa.RecordBatch]:
     """Stream each file's ``pieces``, which are folders ``<parts>/piece=<piece>``, into one file."""
-    source = _Folder(parts)
+    source = Folder(parts)
     for batch in batches:
         for file in batch.to_pylist():
-            with _Folder(target) as folder:
+            with Folder(target) as folder:
                 with folder.draft(_safe_name(file["source_file"])) as joined:
                     for piece in file["pieces"]:
                         source.copy_parts(f"piece={piece}", joined)
