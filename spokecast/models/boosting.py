@@ -12,19 +12,20 @@ import math
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokecast.models.matrix import (
     FEATURE_CATEGORIES,
-    FEATURE_SETS,
     LABEL,
     Fills,
     encoded,
+    features_of,
     weather_medians,
 )
 from spokecast.operators.staging import size_of, stage
-from spokecast.session import together
+from spokecast.session import new_scratch_path, together
 from spokecast.settings import Boosting
 from spokecast.sources import files
 
@@ -43,11 +44,10 @@ def fit_demand_model(
     """Fit boosted regression trees on squared error to all given rows.
 
     ``train`` is read up to three times, so it should be a stored or staged table. ``fills`` are its
-    weather medians; pass them to share one result among models.
+    weather medians; pass them to share one result among models. Weather and surroundings that the
+    rows lack are left out of the model.
     """
-    if feature_set not in FEATURE_SETS:
-        raise ValueError(f"Unknown feature set {feature_set!r}; choose from {list(FEATURE_SETS)}")
-    features = FEATURE_SETS[feature_set]
+    features = features_of(feature_set, train.columns)
     encoder = _encoder(features, weather_medians(train) if fills is None else fills)
     vectors = PipelineModel(encoder).transform(_training_rows(train, features))
     trees = GBTRegressor(
@@ -80,14 +80,12 @@ def _encoder(features: tuple[str, ...], fills: Fills) -> list:
 
 
 def _training_rows(train: DataFrame, features: tuple[str, ...]) -> DataFrame:
-    """Lay the rows out by their content, so that a seed picks the same samples in every run."""
+    """Lay the rows out by their content, so a seed picks the same samples on every cluster."""
     spark, count = train.sparkSession, train.count()
     if not count:
         log.warning("There are no training rows; the model will predict 0 everywhere")
         return spark.range(1).selectExpr(f"0 AS {LABEL}", *(f"NULL AS {name}" for name in features))
-    cores = spark.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(count / _FEWEST_ROWS_PER_TASK))
-    tasks = max(busy_cores, math.ceil(count / _MOST_ROWS_PER_TASK))
+    tasks = math.ceil(max(math.sqrt(count / _FEWEST_ROWS_PER_TASK), count / _MOST_ROWS_PER_TASK))
     keys = [name for name in ("station_name", "date", "hour") if name in train.columns]
     return train.repartition(tasks, *keys, LABEL).sortWithinPartitions(*keys, LABEL)
 
@@ -109,11 +107,33 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def _error_reductions(spark: SparkSession, trees: GBTRegressionModel) -> dict[int, float]:
+    """By how much the splits on each feature lowered the squared error of their training rows.
+
+    Spark's own importances add up the gains of all trees alike. But only the first tree fits the
+    label and counts in full. A later one fits twice the residual and is then shrunk by its rate,
+    which removes ``rate * (1 - rate)`` times its gain. The nodes are summed from the trees' saved
+    form, which is a table of them.
+    """
+    folder, rate = new_scratch_path(spark, "trees"), trees.getStepSize()
+    trees.save(folder)
+    weight = F.when(F.col("treeID") == 0, 1.0).otherwise(rate * (1 - rate))
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    reductions = (
+        nodes.where("leftChild >= 0")
+        .groupBy("split.featureIndex")
+        .agg(F.sum(weight * F.expr("gain * impurityStats[0]")))
+    )
+    return dict(reductions.collect())
+
+
 def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Each feature's kind, its share of the model's error reduction, and its rank by that."""
     _, assembler, trees = model.stages
     names = [column.removeprefix(_INPUT_PREFIX) for column in assembler.getInputCols()]
-    shares = dict(zip(names, trees.featureImportances.toArray().tolist(), strict=True))
+    reductions = _error_reductions(spark, trees)
+    total = sum(reductions.values()) or 1.0
+    shares = {name: reductions.get(index, 0.0) / total for index, name in enumerate(names)}
     ranked = sorted(names, key=lambda name: (-shares[name], name))
     return spark.createDataFrame(
         pa.table(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import datetime as dt
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,17 +50,26 @@ FEATURE_CATEGORIES = {
 Fills = Mapping[str, float | None]
 
 
+def features_of(feature_set: str, columns: Collection[str]) -> tuple[str, ...]:
+    """A set's features, without the weather and surroundings that a table does not have."""
+    if feature_set not in FEATURE_SETS:
+        raise ValueError(f"Unknown feature set {feature_set!r}; choose from {list(FEATURE_SETS)}")
+    absent = {*WEATHER, *SURROUNDINGS}.difference(columns)
+    return tuple(name for name in FEATURE_SETS[feature_set] if name not in absent)
+
+
 def split_by_year(rows: DataFrame, split: YearSplit = YearSplit()) -> DataFrame:
     """The rows of the training and test years, marked ``train`` or ``test`` in ``split``."""
-    year = F.year("date")
-    kept = year.between(split.first_year, split.test_year) & ~year.isin(*split.skipped_years)
-    label = F.when(year == split.test_year, "test").otherwise("train")
-    return rows.where(kept).withColumn("split", label)
+    date, year = F.col("date"), F.year("date")
+    in_span = date.between(dt.date(split.first_year, 1, 1), dt.date(split.test_year, 12, 31))
+    label = F.when(date <= split.history_end, "train").otherwise("test")
+    return rows.where(in_span & ~year.isin(*split.skipped_years)).withColumn("split", label)
 
 
 def weather_medians(train: DataFrame) -> Fills:
-    """The exact median of each weather column; None for one without values."""
-    return exact_quantiles(train, [], {name: (name, 0.5) for name in WEATHER}).first().asDict()
+    """The exact median of each weather column that the rows have; None for one without values."""
+    wanted = {name: (name, 0.5) for name in WEATHER if name in train.columns}
+    return exact_quantiles(train, [], wanted).first().asDict() if wanted else {}
 
 
 def encoded(feature: str, fills: Fills) -> str:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from spokecast.functions.numeric import correlation
 from spokecast.operators import maps
+from spokecast.operators.places import AREA_FLAGS
 from spokecast.operators.ranking import top_k
 from spokecast.operators.staging import stage, stage_observing
-from spokecast.schemas import NEARBY_COUNTS
+from spokecast.schemas import NEARBY_COUNTS, SURROUNDINGS
 
 HISTORY = {
     "days_count": "count(1)",
@@ -129,17 +130,19 @@ def weather_correlations(
 
 
 def classify(surroundings: DataFrame) -> DataFrame:
-    """Add ``station_type``, from the scores of the station's surroundings."""
+    """Add ``station_type``, from the scores of the surroundings. An absent column counts as 0."""
+    absent = [name for name in (*SURROUNDINGS, *AREA_FLAGS) if name not in surroundings.columns]
     scores = ", ".join(f"double({score})" for score in TYPE_SCORES.values())
     types = ", ".join(f"'{name}'" for name in TYPE_SCORES)
     return (
-        surroundings.selectExpr("*", f"array({scores}) AS scores")
+        surroundings.selectExpr("*", *(f"0 AS {name}" for name in absent))
+        .selectExpr("*", f"array({scores}) AS scores")
         .selectExpr(
             "*",
             f"""IF(array_max(scores) < {RESIDENTIAL_BELOW}, 'Residential',
                    elt(int(array_position(scores, array_max(scores))), {types})) AS station_type""",
         )
-        .drop("scores")
+        .drop("scores", *absent)
     )
 
 

@@ -44,14 +44,14 @@ def files_to_features(
     def add_features() -> None:
         days = stored("station_days_weather")
         popularity = features.area_popularity(days, split.history_end)
-        feature_jobs.publish_features(workspace, features.feature_table(days, popularity))
+        feature_jobs.publish_features(workspace, features.feature_table(days, popularity), split)
 
     def add_places() -> None:
         rows = stored("demand_features")
         positions = rows.select("station_name", *POSITION).distinct()
         nearby = stored_surroundings(workspace, positions, read_input(spark, data_dir, "pois"))
         extended = features.attach_surroundings(rows, nearby)
-        feature_jobs.publish_features_with_places(workspace, extended)
+        feature_jobs.publish_features_with_places(workspace, extended, split)
 
     workspace.run_stages(
         "files_to_features",

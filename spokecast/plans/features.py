@@ -16,7 +16,7 @@ from spokecast.plans.places import stored_surroundings
 from spokecast.schemas import POSITION, STATION_DAY, WEATHER
 from spokecast.session import together
 from spokecast.settings import NEIGHBOR_RADIUS_KM, YearSplit
-from spokecast.sources import weather
+from spokecast.sources import files, weather
 from spokecast.sources.tables import find_input, read_input
 from spokecast.sources.workspace import Workspace
 
@@ -46,10 +46,6 @@ def build_features(
     days, positions = demand.days_and_positions(trips)
     located = demand.attach_positions(days, positions)
 
-    def with_weather() -> DataFrame:
-        readings = None if payloads is None else weather.station_weather(payloads)
-        return demand.attach_positions(stage(features.attach_weather(days, readings)), positions)
-
     def popularity() -> DataFrame:
         return stage(features.area_popularity(located, split.history_end))
 
@@ -60,8 +56,9 @@ def build_features(
             return stage(places.station_surroundings(positions, pois))
         return stage(stored_surroundings(workspace, positions, pois))
 
-    rows, rated, nearby = together(trips.sparkSession, with_weather, popularity, surroundings)
-    table = features.feature_table(rows, rated)
+    rated, nearby = together(trips.sparkSession, popularity, surroundings)
+    readings = None if payloads is None else weather.station_weather(payloads)
+    table = features.feature_table(features.attach_weather(located, readings), rated)
     return table if nearby is None else features.attach_surroundings(table, nearby)
 
 
@@ -100,18 +97,49 @@ def publish_days_with_weather(workspace: Workspace, rows: DataFrame) -> DataFram
     return _publish(workspace, "station_days_weather", rows, features.weather_coverage)
 
 
-def publish_features(workspace: Workspace, rows: DataFrame) -> DataFrame:
+def _history_marker(workspace: Workspace, name: str, split: YearSplit) -> str:
+    """Says up to which day a stored feature table reflects demand, so no model sees its test year."""
+    return workspace.path(f"{name}/_history_to_{split.history_end}")
+
+
+def _publish_feature_table(
+    workspace: Workspace,
+    name: str,
+    rows: DataFrame,
+    split: YearSplit,
+    summarize: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    # In date order, a scan for some years can skip the pages of the others.
+    stored = _publish(workspace, name, rows.sortWithinPartitions("date"), summarize)
+    files.write_text(workspace.spark, _history_marker(workspace, name, split), "")
+    return stored
+
+
+def publish_features(workspace: Workspace, rows: DataFrame, split: YearSplit) -> DataFrame:
     """Write the feature table, and report its weather, holiday and weekend shares."""
-    return _publish(workspace, "demand_features", rows, features.coverage)
+    return _publish_feature_table(workspace, "demand_features", rows, split, features.coverage)
 
 
-def publish_features_with_places(workspace: Workspace, rows: DataFrame) -> DataFrame:
+def publish_features_with_places(
+    workspace: Workspace, rows: DataFrame, split: YearSplit
+) -> DataFrame:
     """Write the extended feature table, and report the surroundings of its distinct stations."""
 
     def summarize(stored: DataFrame) -> DataFrame:
         return places.summarize_surroundings(stored.dropDuplicates(["station_name"]))
 
-    return _publish(workspace, "demand_features_poi", rows, summarize)
+    return _publish_feature_table(workspace, "demand_features_poi", rows, split, summarize)
+
+
+def stored_features(
+    workspace: Workspace, data_dir: str, with_places: bool, split: YearSplit = YearSplit()
+) -> DataFrame:
+    """The workspace's feature table for this split. Only a missing one is built from the inputs."""
+    name = "demand_features_poi" if with_places else "demand_features"
+    if files.exists(workspace.spark, _history_marker(workspace, name, split)):
+        return workspace.read_table(name)
+    build = demand_features_poi if with_places else demand_features
+    return build(workspace.spark, data_dir, workspace.root, split)
 
 
 def weather_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -171,7 +199,8 @@ def demand_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, split: YearSplit = YearSplit()
 ) -> DataFrame:
     """Publish the feature table: station-days with calendar, popularity and any weather."""
-    return publish_features(Workspace(spark, out_dir), load_features(spark, data_dir, split=split))
+    rows = load_features(spark, data_dir, split=split)
+    return publish_features(Workspace(spark, out_dir), rows, split)
 
 
 def demand_features_poi(
@@ -183,7 +212,7 @@ def demand_features_poi(
     """
     workspace = Workspace(spark, out_dir)
     rows = load_features(spark, data_dir, with_places=True, split=split, workspace=workspace)
-    return publish_features_with_places(workspace, rows)
+    return publish_features_with_places(workspace, rows, split)
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:

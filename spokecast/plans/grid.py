@@ -13,22 +13,18 @@ from spokecast.operators import demand, maps, places, siting
 from spokecast.operators import grid as cells
 from spokecast.operators.staging import stage, stage_observing
 from spokecast.plans.features import active_weather
-from spokecast.plans.training import load_experiment, save_model
-from spokecast.schemas import BOX, CENTER
+from spokecast.plans.training import ensure_model
+from spokecast.schemas import BOX, CENTER, SURROUNDINGS
 from spokecast.session import together
-from spokecast.settings import (
-    SCENARIO_DATE,
-    SHORT_BOOSTING,
-    TEST_YEAR,
-    Boosting,
-    GridSpec,
-    YearSplit,
-)
+from spokecast.settings import SCENARIO_DATE, TEST_YEAR, Boosting, GridSpec, YearSplit
 from spokecast.sources.tables import find_input, read_input
 from spokecast.sources.workspace import Workspace
 
 PREVIEW_ROWS = 100
 
+_DEMAND = ("predicted_demand", "actual_demand", "station_count")
+SCORED_CELL = ("grid_id", *CENTER, *_DEMAND, "is_opportunity")
+
 
 def _centers(spark: SparkSession, grid: GridSpec) -> DataFrame:
     return cells.grid_cells(spark, grid).select("grid_id", *CENTER)
@@ -48,8 +44,8 @@ def _scenario_weather(spark: SparkSession, data_dir: str, date: dt.date) -> dict
     return cells.scenario_weather(active_weather(trips, payloads, date, date), date)
 
 
-def _placed_stations(workspace: Workspace, data_dir: str, grid: GridSpec, year: int) -> DataFrame:
-    stations = cells.station_demand(read_input(workspace.spark, data_dir, "trips"), year)
+def place_stations(workspace: Workspace, stations: DataFrame, grid: GridSpec) -> DataFrame:
+    """Give each station its cell, and report how many lie off the grid."""
     placed, counts = stage_observing(
         cells.place_on_grid(stations, grid),
         stations_assigned=F.count("grid_id"),
@@ -59,6 +55,32 @@ def _placed_stations(workspace: Workspace, data_dir: str, grid: GridSpec, year:
     return placed
 
 
+def _placed_stations(workspace: Workspace, data_dir: str, grid: GridSpec, year: int) -> DataFrame:
+    stations = cells.station_demand(read_input(workspace.spark, data_dir, "trips"), year)
+    return place_stations(workspace, stations, grid)
+
+
+def publish_scored_grid(workspace: Workspace, model_dir: str, described: DataFrame) -> DataFrame:
+    """Score cells that have their features and observed demand with a saved model, and publish them.
+
+    The model is only read, and a missing one is an error.
+    """
+    model = load_model(workspace.spark, model_dir)
+    compared = predict(model, described, clip=True, column="predicted_demand").select(
+        "grid_id", *CENTER, *BOX, *SURROUNDINGS, *_DEMAND
+    )
+    flagged = siting.flag_opportunities(stage(compared)).drop("threshold")
+    scored = workspace.write_table("scored_grid", flagged).select(*SCORED_CELL, *SURROUNDINGS)
+    promising = scored.where("is_opportunity")
+    best_first = [F.desc("predicted_demand"), "grid_id"]
+    together(
+        workspace.spark,
+        lambda: workspace.write_csv("grid_comparison", scored, best_first),
+        lambda: workspace.write_csv("grid_opportunities", promising, best_first),
+    )
+    return scored.select(*SCORED_CELL)
+
+
 def network_extent(spark: SparkSession, data_dir: str, grid: GridSpec = GridSpec()) -> DataFrame:
     """Check that the siting grid covers the network, and give the centre for its maps."""
     return cells.grid_coverage(demand.station_positions(read_input(spark, data_dir, "trips")), grid)
@@ -125,13 +147,13 @@ def grid_demand_scoring(
 ) -> DataFrame:
     """Score each cell with the surroundings model and flag the promising ones without a station.
 
-    The model is loaded from ``model_dir``. Without one, the job first trains and saves its own.
+    The model is that in ``model_dir``, or else the output folder's. The job trains one only if that
+    folder has none, and never changes a saved one.
     """
     workspace = Workspace(spark, out_dir)
 
-    def train() -> str:
-        experiment = load_experiment(spark, data_dir, "poi_only", split)
-        return save_model(workspace, "poi_only", experiment.fit("poi_only", boosting))
+    def find_model() -> str:
+        return model_dir or ensure_model(workspace, data_dir, "poi_only", boosting, split)
 
     def describe_cells() -> DataFrame:
         pois = read_input(spark, data_dir, "pois")
@@ -140,19 +162,4 @@ def grid_demand_scoring(
         placed = _placed_stations(workspace, data_dir, grid, split.test_year)
         return stage(cells.with_observed_demand(on_the_day, placed, "grid_id"))
 
-    model, described = together(
-        spark, lambda: load_model(spark, model_dir or train()), describe_cells
-    )
-    compared = predict(model, described, clip=True, column="predicted_demand").select(
-        "grid_id", *CENTER, *BOX, "predicted_demand", "actual_demand", "station_count"
-    )
-    flagged = siting.flag_opportunities(stage(compared)).drop("threshold")
-    scored = workspace.write_table("scored_grid", flagged).drop(*BOX)
-    promising = scored.where("is_opportunity")
-    best_first = [F.desc("predicted_demand"), "grid_id"]
-    together(
-        spark,
-        lambda: workspace.write_csv("grid_comparison", scored, best_first),
-        lambda: workspace.write_csv("grid_opportunities", promising, best_first),
-    )
-    return scored
+    return publish_scored_grid(workspace, *together(spark, find_model, describe_cells))

@@ -1,8 +1,15 @@
-"""Jobs that train the demand models, score them on the test year, and save them."""
+"""Jobs that train the demand models, score them on the test year, and save them.
+
+Jobs that share an output folder share its work. The feature table is built only if the folder has
+none, and a model is fitted only if none was saved there with the same settings and training rows.
+"""
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Callable
+from dataclasses import asdict
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -11,23 +18,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.models import matrix
-from spokecast.models.boosting import fit_demand_model, importances, learning_curve, predict
+from spokecast.models.boosting import (
+    fit_demand_model,
+    importances,
+    learning_curve,
+    load_model,
+    predict,
+)
 from spokecast.operators import baseline, demand, evaluation
-from spokecast.operators.staging import stage
+from spokecast.operators.staging import stage, stage_as_table
 from spokecast.plans.baseline import offer_for_evaluation
-from spokecast.plans.features import load_features
+from spokecast.plans.features import load_features, stored_features
 from spokecast.schemas import PARK_AREA, STATION_DAY
 from spokecast.session import together
-from spokecast.settings import SHORT_BOOSTING, Boosting, YearSplit
+from spokecast.settings import Boosting, YearSplit
+from spokecast.sources import files
 from spokecast.sources.tables import read_input
 from spokecast.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 _OUTCOMES = ("departure_count", "predicted_departure_count")
 _PREDICTION = (*STATION_DAY, *_OUTCOMES)
+_RECIPE = "recipe.json"
 
 
 class Experiment(NamedTuple):
-    """Staged training and test rows with the fill values, for any number of models to share."""
+    """Training and test rows with the fill values, for any number of models to share."""
 
     train: DataFrame
     test: DataFrame
@@ -35,11 +52,20 @@ class Experiment(NamedTuple):
 
     @classmethod
     def prepare(cls, features: DataFrame, split: YearSplit = YearSplit()) -> Experiment:
-        """Split a feature table by year."""
-        rows = stage(matrix.split_by_year(features, split))
-        train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+        """Split a stored feature table by year."""
+        rows, is_history = matrix.split_by_year(features, split), F.col("date") <= split.history_end
+        train, test = rows.where(is_history), rows.where(~is_history)
         return cls(train, test, matrix.weather_medians(train))
 
+    def recipe(self, feature_set: str, boosting: Boosting) -> str:
+        """All that decides a model, as JSON: its settings, and a checksum of its training rows."""
+        features = matrix.features_of(feature_set, self.train.columns)
+        # Single precision keeps the noise of a floating-point sum out of the checksum.
+        values = (f"float({matrix.encoded(name, self.fills)})" for name in features)
+        checksum = f"sum(hash({matrix.LABEL}, {', '.join(values)})) AS checksum"
+        rows = self.train.selectExpr("count(1) AS rows", checksum).first()
+        return json.dumps({"features": features, **asdict(boosting), **rows.asDict()})
+
     def fit(self, feature_set: str, boosting: Boosting) -> PipelineModel:
         """Fit a model to the training rows."""
         return fit_demand_model(self.train, feature_set, boosting, self.fills)
@@ -51,12 +77,49 @@ class Experiment(NamedTuple):
         return evaluation.with_residuals(scored.select(*STATION_DAY, *hour, *_OUTCOMES))
 
 
-def save_model(workspace: Workspace, feature_set: str, model: PipelineModel) -> str:
-    """Save the model of a feature set, and return its path."""
-    workspace.publish(f"{feature_set}_model", model.save)
+def model_path(workspace: Workspace, feature_set: str) -> str:
+    """Where the workspace keeps the model of a feature set."""
     return workspace.path(f"{feature_set}_model")
 
 
+def fitted_model(
+    workspace: Workspace,
+    experiment: Experiment,
+    feature_set: str,
+    boosting: Boosting,
+    replace: bool = False,
+) -> PipelineModel:
+    """Load the model of these settings and training rows, or else fit and save it.
+
+    A saved model of another recipe is left as it is, unless ``replace`` is set.
+    """
+    spark, path = workspace.spark, model_path(workspace, feature_set)
+    recipe, saved_recipe = experiment.recipe(feature_set, boosting), f"{path}/{_RECIPE}"
+    if files.exists(spark, saved_recipe) and files.read_text(spark, saved_recipe) == recipe:
+        log.info("Using the model at %s", path)
+        return load_model(spark, path)
+    model = experiment.fit(feature_set, boosting)
+
+    def save(target: str) -> None:
+        model.save(target)
+        files.write_text(spark, f"{target}/{_RECIPE}", recipe)
+
+    if replace or not files.exists(spark, path):
+        files.publish(spark, path, save, at_once=True)
+    return model
+
+
+def ensure_model(
+    workspace: Workspace, data_dir: str, feature_set: str, boosting: Boosting, split: YearSplit
+) -> str:
+    """The path of the workspace's model, whatever its settings. Only a missing one is trained."""
+    path = model_path(workspace, feature_set)
+    if not files.exists(workspace.spark, path):
+        experiment = stored_experiment(workspace, data_dir, feature_set, split)
+        fitted_model(workspace, experiment, feature_set, boosting)
+    return path
+
+
 def _needs_places(feature_set: str) -> bool:
     if feature_set not in matrix.DAILY_FEATURE_SETS:
         raise ValueError(f"Choose a feature set from {matrix.DAILY_FEATURE_SETS}: {feature_set!r}")
@@ -67,10 +130,10 @@ def publish_model(
     workspace: Workspace, experiment: Experiment, feature_set: str, boosting: Boosting
 ) -> DataFrame:
     """Fit and save a model, and export its metrics, importances and returned predictions."""
-    model = experiment.fit(feature_set, boosting)
-    predictions = stage(experiment.score(feature_set, model))
+    model = fitted_model(workspace, experiment, feature_set, boosting, replace=True)
+    scored = experiment.score(feature_set, model)
+    predictions = workspace.write_table(f"{feature_set}_predictions", scored)
     outputs = [
-        lambda: save_model(workspace, feature_set, model),
         lambda: workspace.write_csv(f"{feature_set}_predictions", predictions),
         lambda: workspace.write_csv(
             f"{feature_set}_metrics", evaluation.accuracy_metrics(predictions)
@@ -103,18 +166,18 @@ def train_stored_features(
     return publish_model(Workspace(spark, out_dir), experiment, feature_set, boosting)
 
 
-def load_experiment(
-    spark: SparkSession, data_dir: str, feature_set: str, split: YearSplit = YearSplit()
+def stored_experiment(
+    workspace: Workspace, data_dir: str, feature_set: str, split: YearSplit = YearSplit()
 ) -> Experiment:
-    """Build from the input tables as much of the feature table as a feature set needs."""
-    features = load_features(spark, data_dir, _needs_places(feature_set), split)
+    """The split of the workspace's feature table that has all that a feature set needs."""
+    features = stored_features(workspace, data_dir, _needs_places(feature_set), split)
     return Experiment.prepare(features, split)
 
 
 def _train_daily(
     workspace: Workspace, data_dir: str, feature_set: str, boosting: Boosting, split: YearSplit
 ) -> DataFrame:
-    experiment = load_experiment(workspace.spark, data_dir, feature_set, split)
+    experiment = stored_experiment(workspace, data_dir, feature_set, split)
     return publish_model(workspace, experiment, feature_set, boosting)
 
 
@@ -122,7 +185,7 @@ def demand_model_location(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    boosting: Boosting = SHORT_BOOSTING,
+    boosting: Boosting = Boosting(),
     split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Model existing stations from position, neighbourhood popularity, calendar and weather."""
@@ -134,7 +197,7 @@ def demand_model_no_location(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    boosting: Boosting = SHORT_BOOSTING,
+    boosting: Boosting = Boosting(),
     split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Model demand from calendar and weather alone, as a control for the other models."""
@@ -146,7 +209,7 @@ def demand_model_poi_only(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    boosting: Boosting = SHORT_BOOSTING,
+    boosting: Boosting = Boosting(),
     split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Model demand from surroundings, calendar and weather: all that is known of a new site."""
@@ -158,7 +221,7 @@ def demand_model_full(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    boosting: Boosting = SHORT_BOOSTING,
+    boosting: Boosting = Boosting(),
     split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Model demand from all features: position, popularity, surroundings, calendar and weather."""
@@ -170,14 +233,15 @@ def hourly_demand_model(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    boosting: Boosting = SHORT_BOOSTING,
+    boosting: Boosting = Boosting(),
     split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Model departures per station and hour from the hour and the features of the day."""
+    workspace = Workspace(spark, out_dir)
     hours = demand.station_hours(read_input(spark, data_dir, "trips"))
-    days = load_features(spark, data_dir, split=split).drop("departure_count")
-    experiment = Experiment.prepare(hours.join(days, list(STATION_DAY)), split)
-    predictions = publish_model(Workspace(spark, out_dir), experiment, "hourly", boosting)
+    days = stored_features(workspace, data_dir, False, split).drop("departure_count")
+    experiment = Experiment.prepare(stage_as_table(hours.join(days, list(STATION_DAY))), split)
+    predictions = publish_model(workspace, experiment, "hourly", boosting)
     return predictions.select(*STATION_DAY, "hour", *_OUTCOMES)
 
 
@@ -201,34 +265,38 @@ def feature_importance(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    boosting: Boosting = SHORT_BOOSTING,
+    boosting: Boosting = Boosting(),
     split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Rank and export the features of the four daily models, labelled by kind."""
     workspace = Workspace(spark, out_dir)
-    experiment = load_experiment(spark, data_dir, "full", split)
-    return _per_feature_set(
-        spark, lambda name: _export_importances(workspace, name, experiment.fit(name, boosting))
-    )
+    experiment = stored_experiment(workspace, data_dir, "full", split)
+
+    def ranked(name: str) -> DataFrame:
+        model = fitted_model(workspace, experiment, name, boosting)
+        return _export_importances(workspace, name, model)
+
+    return _per_feature_set(spark, ranked)
 
 
 def feature_set_ablation(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    boosting: Boosting = SHORT_BOOSTING,
+    boosting: Boosting = Boosting(),
     split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Train the four feature sets alike and export what position and surroundings add.
 
     ``mean_rmse``, the error of always predicting the training mean, is the score to beat.
     """
-    experiment = load_experiment(spark, data_dir, "full", split)
+    workspace = Workspace(spark, out_dir)
+    experiment = stored_experiment(workspace, data_dir, "full", split)
     train_rows, training_mean = experiment.train.agg(F.count("*"), F.avg(matrix.LABEL)).first()
     off_the_mean = F.col("y") - F.lit(training_mean).cast("double")
 
     def scores(name: str) -> DataFrame:
-        scored = experiment.score(name, experiment.fit(name, boosting))
+        scored = experiment.score(name, fitted_model(workspace, experiment, name, boosting))
         return scored.selectExpr("departure_count AS y", "error AS e").agg(
             F.lit(train_rows).cast("bigint").alias("train_rows"),
             F.count("*").alias("test_rows"),
@@ -237,20 +305,22 @@ def feature_set_ablation(
             *(F.expr(evaluation.METRICS[metric]).alias(metric) for metric in ("mae", "rmse", "r2")),
         )
 
-    return Workspace(spark, out_dir).export("feature_set_metrics", _per_feature_set(spark, scores))
+    return workspace.export("feature_set_metrics", _per_feature_set(spark, scores))
 
 
 def trained_model_comparison(
     spark: SparkSession,
     data_dir: str,
-    boosting: Boosting = SHORT_BOOSTING,
+    out_dir: str | None = None,
+    boosting: Boosting = Boosting(),
     split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Give the percent gains among the seasonal baseline and the four daily models.
 
     All five are judged on the same station-days: those for which the baseline has history.
     """
-    experiment = load_experiment(spark, data_dir, "full", split)
+    workspace = Workspace(spark, out_dir)
+    experiment = stored_experiment(workspace, data_dir, "full", split)
     days = demand.station_days(read_input(spark, data_dir, "trips"))
     seasonal = stage(
         baseline.forecast(days, split)
@@ -258,9 +328,8 @@ def trained_model_comparison(
         .drop("is_valid")
         .join(experiment.test, list(STATION_DAY), "left_semi")
     )
-    trained = _per_feature_set(
-        spark, lambda name: experiment.score(name, experiment.fit(name, boosting))
-    )
+    model_of = partial(fitted_model, workspace, experiment, boosting=boosting)
+    trained = _per_feature_set(spark, lambda name: experiment.score(name, model_of(name)))
     residuals = (
         trained.join(seasonal, list(STATION_DAY), "left_semi")
         .withColumnRenamed("feature_set", "model_name")
@@ -272,10 +341,13 @@ def trained_model_comparison(
 def demand_learning_curve(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
     feature_set: str = "location",
-    boosting: Boosting = SHORT_BOOSTING,
+    boosting: Boosting = Boosting(),
     split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Track training and test error after every tree, to show where overfitting begins."""
-    experiment = load_experiment(spark, data_dir, feature_set, split)
-    return learning_curve(experiment.fit(feature_set, boosting), experiment.train, experiment.test)
+    workspace = Workspace(spark, out_dir)
+    experiment = stored_experiment(workspace, data_dir, feature_set, split)
+    model = fitted_model(workspace, experiment, feature_set, boosting)
+    return learning_curve(model, experiment.train, experiment.test)

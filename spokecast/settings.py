@@ -89,8 +89,3 @@ class Boosting:
     min_leaf_rows: int = 5
     bins: int = 256
     seed: int = 42
-
-
-# Spark runs one job per tree level, so fitting time follows the number of trees. This schedule
-# takes fewer, larger steps; the end-to-end jobs use it unless they are given other settings.
-SHORT_BOOSTING = Boosting(trees=20, rate=0.25)

@@ -50,6 +50,12 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is not yet taken."""
     file_system, destination = _locate(spark, target)
@@ -63,19 +69,24 @@ def _draft_beside(path: str) -> str:
     return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+def publish(
+    spark: SparkSession, path: str, write: Callable[[str], None], at_once: bool = False
+) -> None:
     """Have ``write`` create a folder that takes the place of whatever is at the path.
 
     An older output stays in place until the new one is complete, so a failed rerun loses nothing.
     It is then kept in ``_replaced`` beside it: what to delete is for the folder's owner to decide.
+    With ``at_once`` a first output also appears only when it is complete, at the cost of a rename.
     """
-    if not exists(spark, path):
+    replaces = exists(spark, path)
+    if not replaces and not at_once:
         write(path)
         return
     folder, _, name = path.rpartition("/")
     draft = _draft_beside(path)
     write(draft)
-    move(spark, path, f"{folder}/_replaced/{name}-{time.time_ns()}")
+    if replaces:
+        move(spark, path, f"{folder}/_replaced/{name}-{time.time_ns()}")
     move(spark, draft, path)
 
 
