@@ -14,6 +14,9 @@ from spokecast.sources.workspace import Workspace
 COUNT_PREVIEW_ROWS = 1_000
 PREVIEW_ROWS = 10_000
 
+# The two grains have different rows, so each has a table of its own.
+DAILY_TABLES = {"key": "daily_departures", "name": "daily_departures_by_name"}
+
 
 def _publish_counts(workspace: Workspace, name: str, counts: DataFrame, order: tuple) -> DataFrame:
     stored = workspace.write_table(name, counts, order)
@@ -28,7 +31,7 @@ def _publish_counts(workspace: Workspace, name: str, counts: DataFrame, order: t
 def publish_daily(workspace: Workspace, trips: DataFrame, grain: str = "key") -> DataFrame:
     """Write the daily table with a preview and summary statistics."""
     counts = demand.daily_counts(trips, grain)
-    return _publish_counts(workspace, "daily_departures", counts, STATION_DAY)
+    return _publish_counts(workspace, DAILY_TABLES[grain], counts, STATION_DAY)
 
 
 def publish_hourly(workspace: Workspace, trips: DataFrame) -> DataFrame:

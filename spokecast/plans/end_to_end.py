@@ -82,7 +82,7 @@ def files_to_forecast(
         demand_jobs.publish_daily(workspace, stored("cleaned_trips"), grain="name")
 
     def forecast() -> None:
-        predictions = baseline.forecast(stored("daily_departures"), split)
+        predictions = baseline.forecast(stored(demand_jobs.DAILY_TABLES["name"]), split)
         publish_baseline(workspace, workspace.write_table("baseline_forecast", predictions))
 
     workspace.run_stages(

@@ -32,18 +32,36 @@ def _read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return table
 
 
+def _require_finished(spark: SparkSession, path: str) -> None:
+    """A job that was stopped leaves a folder that would read as a shorter or empty table."""
+    files.require(spark, f"{path}/_SUCCESS", f"The finished table '{path.rpartition('/')[2]}'")
+
+
+def _read_cleaned_trips(spark: SparkSession, path: str) -> DataFrame:
+    _require_finished(spark, path)
+    return _read_parquet(spark, path, "trips")
+
+
+def _read_own_forecasts(spark: SparkSession, path: str) -> DataFrame:
+    models = [name for name in files.list_names(spark, path) if name.startswith("model_name=")]
+    for folder in [f"{path}/{model}" for model in models] or [path]:
+        _require_finished(spark, folder)
+    return _read_parquet(spark, path, "station_forecasts")
+
+
 def _read_scored_grid(spark: SparkSession, path: str) -> DataFrame:
+    _require_finished(spark, path)
     return spark.read.parquet(path).selectExpr("grid_id AS cell_id", *BOX, "predicted_demand")
 
 
 def _other_forms(name: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """What can stand in for a table, best first: files as they landed, then other jobs' output."""
-    parquet, csv = partial(_read_parquet, name=name), partial(read_csv, schema=INPUT_SCHEMAS[name])
+    csv = partial(read_csv, schema=INPUT_SCHEMAS[name])
     return {
         "trip_archives": {"trip_archives": read_archive_folder},
         "trip_csv_lines": {"trip_files": read_csv_folder, "landing": read_landing_folder},
-        "trips": {"cleaned_trips": parquet},
-        "station_forecasts": {"station_forecasts.csv": csv, "own_forecasts": parquet},
+        "trips": {"cleaned_trips": _read_cleaned_trips},
+        "station_forecasts": {"station_forecasts.csv": csv, "own_forecasts": _read_own_forecasts},
         "cell_forecasts": {"cell_forecasts.csv": csv, "scored_grid": _read_scored_grid},
     }.get(name, {})
 

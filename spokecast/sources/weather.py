@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os.path
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,10 @@ from spokecast.sources.workspace import Workspace
 _REQUEST = ("request_id", "station_name", "fetched_at")
 
 _ARRAYS = ", ".join(f"{name} array<double>" for name in WEATHER)
-_ENVELOPE = f"body struct<daily struct<time array<string>, {_ARRAYS}>>, closed boolean, flaw string"
+_DAILY = f"daily struct<time array<string>, {_ARRAYS}>"
+# No payload can know this key, so none can imitate a part of its envelope.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_ENVELOPE = f"{_SEAL} array<struct<{_DAILY}, {_SEAL} boolean>>, flaw string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,14 +33,15 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Each request with its parallel arrays in ``daily``; null unless the JSON is well-formed.
 
     ``from_json`` ignores text after the first value and salvages parts of a broken one. So the
-    payload is put in an envelope whose last field is reached only if the payload ends where it
-    should, and the few payloads with a flaw are checked again to tell bad syntax from a bad type.
+    payload is put in a list before a seal, which comes second only if the payload is exactly one
+    value. The few payloads with a flaw are checked again to tell bad syntax from a bad type.
     """
-    enveloped = F.concat(F.lit('{"body":'), "payload", F.lit(',"closed":true}'))
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), "payload", F.lit(f',{{"{_SEAL}":true}}]}}'))
     answers = payloads.withColumn("answer", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
+    body, is_one_value = f"get(answer.{_SEAL}, 0)", f"get(answer.{_SEAL}, 1).{_SEAL}"
     has_good_syntax = "(answer.flaw IS NULL OR try_parse_json(payload) IS NOT NULL)"
     return answers.selectExpr(
-        *_REQUEST, f"IF(answer.closed AND {has_good_syntax}, answer.body.daily, NULL) AS daily"
+        *_REQUEST, f"IF({is_one_value} AND {has_good_syntax}, {body}.daily, NULL) AS daily"
     )
 
 
