@@ -6,7 +6,8 @@ slice, and add what the group's earlier slices hold. Group keys must not be null
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,16 +28,32 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str
     return rows.withColumn(rank, number).where(f"{rank} <= {k}")
 
 
+def range_ends(rows: DataFrame, column: str, ranges: int) -> list[Any]:
+    """Cut a column's distinct values into up to so many even ranges, and give the last of each."""
+    runs = rows.select(column).dropna().distinct().repartitionByRange(ranges, column)
+    ends = runs.groupBy(F.spark_partition_id()).agg(F.max(column).alias("last"))
+    return sorted(run.last for run in ends.collect())
+
+
 def with_rank(rows: DataFrame, group: Sequence[str], order: Order, rank: str) -> DataFrame:
     """Number all rows of each group from 1, as a bigint."""
     return ranked_slices(rows, group, order, rank).drop("_slice")
 
 
-def ranked_slices(rows: DataFrame, group: Sequence[str], order: Order, rank: str) -> DataFrame:
-    """``with_rank`` plus ``_slice``, which numbers runs of ranks that each lie in one task."""
+def ranked_slices(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    rank: str,
+    store: Callable[[DataFrame], DataFrame] = stage,
+) -> DataFrame:
+    """``with_rank`` plus ``_slice``, which numbers runs of ranks that each lie in one task.
+
+    ``store`` gets the sorted rows, with ``_slice`` and the rising ``_row``, and returns them stored.
+    """
     in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    # Staging fixes the slices and row numbers, which a recomputation could assign differently.
-    sliced = stage(
+    # Storing fixes the slices and row numbers, which a recomputation could assign differently.
+    sliced = store(
         in_order.withColumns(
             {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
         )

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.operators.joins import lookup_join
+from spokecast.operators.ranking import range_ends
 from spokecast.operators.staging import size_of, stage
 from spokecast.schemas import STATION_DAY
 from spokecast.sources.tables import read_input
 from spokecast.sources.upserts import UpsertTable, totals_table
 from spokecast.sources.workspace import Workspace
 
-_LEDGER = "merged_deliveries"
+_LEDGER = "deliveries_so_far"
 
 
 def count_table(workspace: Workspace) -> UpsertTable:
@@ -30,21 +31,20 @@ def count_table(workspace: Workspace) -> UpsertTable:
 
 def merged_deliveries(workspace: Workspace) -> DataFrame:
     """The ``source_file`` of every delivery that the stored counts include."""
-    versions = range(count_table(workspace).next_version())
-    entries = (workspace.path(f"{_LEDGER}/{version}") for version in versions)
-    return workspace.spark.read.schema("source_file string").parquet(*entries)
+    versions = count_table(workspace).next_version()
+    latest = [workspace.path(f"{_LEDGER}/{versions - 1}")] if versions else []
+    return workspace.spark.read.schema("source_file string").parquet(*latest)
 
 
 def merge_deliveries(workspace: Workspace, trips: DataFrame) -> None:
     """Add whole deliveries to the stored counts, ignoring those that are already in them.
 
-    The ledger entry is written first but counts only once the table version of the same number is
-    committed, so the two always agree.
+    A ledger entry names all deliveries so far. It is written first but counts only once the table
+    version of the same number is committed, so the two always agree.
     """
     table = count_table(workspace)
-    version = table.next_version()
+    version, known = table.next_version(), merged_deliveries(workspace)
     if version:
-        known = merged_deliveries(workspace)
         trips = lookup_join(trips, known, "source_file", "left_anti", salt_by=["start_time"])
     counts = stage(
         trips.groupBy(
@@ -55,20 +55,14 @@ def merge_deliveries(workspace: Workspace, trips: DataFrame) -> None:
     )
     if version and not size_of(counts).rows:
         return
-    workspace.write_table(f"{_LEDGER}/{version}", counts.select("source_file").distinct())
+    ledger = counts.select("source_file").union(known).distinct()
+    workspace.write_table(f"{_LEDGER}/{version}", ledger)
     changes = counts.dropna().selectExpr(
         *STATION_DAY, "count AS departure_count", "1L AS file_count", "source_file AS last_file"
     )
     table.upsert(changes, version)
 
 
-def _batch_ends(trips: DataFrame, batches: int) -> list[str]:
-    """The last delivery of each of up to ``batches`` runs of about equally many deliveries."""
-    runs = trips.select("source_file").distinct().repartitionByRange(batches, "source_file")
-    ends = runs.groupBy(F.spark_partition_id()).agg(F.max("source_file").alias("last_file"))
-    return sorted(run.last_file for run in ends.collect())
-
-
 def daily_departures_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
@@ -78,7 +72,7 @@ def daily_departures_merge(
     deliveries so far and the ledger picks the new ones. A late trip counts on its own start date.
     """
     workspace, trips = Workspace(spark, out_dir), read_input(spark, data_dir, "trips")
-    for last_file in _batch_ends(trips, batches)[:-1]:
+    for last_file in range_ends(trips, "source_file", batches)[:-1]:
         merge_deliveries(workspace, trips.where(F.col("source_file") <= last_file))
     merge_deliveries(workspace, trips)
     return count_table(workspace).read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -15,16 +16,13 @@ from spokecast.sources import files
 
 # How finely a new table is partitioned. Finer periods mean less rewriting but more files.
 PERIOD_CONF = "spark.spokecast.upsertPeriod"
-DEFAULT_PERIOD = "year"
+DEFAULT_PERIOD = "month"
 _PERIOD_NUMBERS = {
     "year": "year({0})",
     "month": "year({0}) * 100 + month({0})",
     "day": "year({0}) * 10000L + month({0}) * 100 + day({0})",
 }
 
-# A period is written by up to this many tasks, and by more once Spark finds it large.
-_LANES = 4
-
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -45,8 +43,11 @@ class UpsertTable:
     dated_by: str | None = None
 
     def next_version(self) -> int:
-        """The number of committed versions, which count up from 0."""
-        return sum(map(str.isdigit, files.list_names(self.spark, f"{self.path}/_commits")))
+        """The number of committed versions. They count up from 0, so a few probes find it."""
+        bound = 1
+        while self._is_committed(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2, key=lambda n: not self._is_committed(n))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -67,7 +68,7 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Merge the changes in as the given or the next version, unless it is already committed."""
         version = self.next_version() if version is None else version
-        if files.exists(self.spark, self._commit_path(version)):
+        if self._is_committed(version):
             return
         merged = self.merge(changes)
         if commit := self._commit_before(version):
@@ -78,11 +79,9 @@ class UpsertTable:
             commit = {"schema": merged.schema.jsonValue(), "period": period, "partitions": {}}
 
         folder = f"{self.path}/version={version}"
-        lane = F.pmod(F.hash(self.keys[0]), F.lit(_LANES))
         arranged = (
-            merged.withColumns({"part": self._partition(commit), "lane": lane})
-            .hint("rebalance", "part", "lane")
-            .drop("lane")
+            merged.withColumn("part", self._partition(commit))
+            .hint("rebalance", "part")
             .sortWithinPartitions("part", *self.keys)
         )
         files.publish(self.spark, folder, arranged.write.partitionBy("part").parquet)
@@ -105,6 +104,9 @@ class UpsertTable:
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version}"
 
+    def _is_committed(self, version: int) -> bool:
+        return files.exists(self.spark, self._commit_path(version))
+
     def _commit_before(self, version: int) -> dict | None:
         if version <= 0:
             return None

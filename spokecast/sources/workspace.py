@@ -77,17 +77,15 @@ class Workspace:
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def append_batch(self, name: str, batch_id: int, rows: DataFrame) -> None:
-        """Add a numbered batch to a table, unless that batch is already complete."""
-        if not self.has(f"{name}/batch={batch_id}"):
-            self.write_table(f"{name}/batch={batch_id}", rows)
+        """Add a numbered batch to a table, unless it is there. It appears whole or not at all."""
+        batch = f"{name}/batch={batch_id}"
+        if not self.has(batch):
+            files.publish(self.spark, self.path(batch), rows.write.parquet, at_once=True)
 
     def read_batches(self, name: str) -> DataFrame:
-        """The rows of a table's complete batches."""
-        batches = [f"{name}/{batch}" for batch in self._parts(name)]
-        complete = [self.path(batch) for batch in batches if self.has(batch)]
-        if not complete:
-            raise files.MissingInputError(f"The table at {self.path(name)} has no complete batch")
-        return self.spark.read.parquet(*complete)
+        """The rows of a table's batches, which are numbered from 0."""
+        files.require(self.spark, self.path(f"{name}/batch=0"), f"The first batch of '{name}'")
+        return self.spark.read.parquet(self.path(name)).drop("batch")
 
     def write_csv(
         self, name: str, rows: DataFrame, order: Order = (), first: int | None = None

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from spokecast.operators.ranking import range_ends
 from spokecast.schemas import INPUT_SCHEMAS
 from spokecast.sources import files, trip_files
-from spokecast.sources.tables import input_path, read_input
+from spokecast.sources.tables import input_path
 from spokecast.streaming.sinks import Sink
 
+# The folders in which trip files land, with how many parts of a file's path make up its name.
+_CSV_FOLDERS = {"trip_files": 1, "landing": 2}
+
 
 def _reader(sink: Sink, files_per_batch: int | None) -> DataStreamReader:
     # A file that is moved in keeps its old modification time and must not be ignored for it.
@@ -22,31 +26,65 @@ def _reader(sink: Sink, files_per_batch: int | None) -> DataStreamReader:
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _writer(stream: DataFrame, sink: Sink, write: Callable) -> DataStreamWriter:
+def _plan_steps(sink: Sink, batch: DataFrame, batch_id: int, steps: int) -> dict:
+    """The deliveries after which a micro-batch is cut, and the sink's number for its first step.
+
+    The plan is stored before any step is taken, so a replay takes the same steps.
+    """
+    spark, folder = sink.workspace.spark, sink.workspace.path("_steps")
+    if not files.exists(spark, f"{folder}/{batch_id}"):
+        first = batch_id
+        if files.exists(spark, f"{folder}/{batch_id - 1}"):
+            previous = json.loads(files.read_text(spark, f"{folder}/{batch_id - 1}"))
+            first = previous["first"] + len(previous["cuts"]) + 1
+        cuts = range_ends(batch, sink.delivered_by, steps)[:-1] if steps > 1 else []
+        files.commit_text(spark, f"{folder}/{batch_id}", json.dumps({"first": first, "cuts": cuts}))
+    return json.loads(files.read_text(spark, f"{folder}/{batch_id}"))
+
+
+def _writer(
+    stream: DataFrame, sink: Sink, steps: int, write: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    def write_in_steps(batch: DataFrame, batch_id: int) -> None:
+        plan, delivery = _plan_steps(sink, batch, batch_id, steps), F.col(sink.delivered_by)
+        cuts_passed = (F.when(delivery > cut, 1).otherwise(0) for cut in plan["cuts"])
+        step_of_row = sum(cuts_passed, F.lit(0))
+        for step in range(len(plan["cuts"]) + 1):
+            write(batch.where(step_of_row == step), plan["first"] + step)
+
     progress = sink.workspace.path("_progress")
-    return stream.writeStream.foreachBatch(write).option("checkpointLocation", progress)
+    return stream.writeStream.foreachBatch(write_in_steps).option("checkpointLocation", progress)
 
 
-def follow_table(folder: str, sink: Sink, files_per_batch: int | None = None) -> DataStreamWriter:
-    """Feed the sink with Parquet files of its input table as they land under a folder.
+def follow_table(
+    path: str, sink: Sink, files_per_batch: int | None = None, steps: int = 1
+) -> DataStreamWriter:
+    """Feed the sink with a Parquet file of its input table, or with all that land in a folder.
 
-    The caller picks the trigger and starts the stream.
+    A micro-batch reaches the sink as up to ``steps`` batches of consecutive deliveries, each of
+    which is committed on its own. The caller picks the trigger and starts the stream.
     """
     reader = _reader(sink, files_per_batch).schema(INPUT_SCHEMAS[sink.input_table])
-    stream = reader.parquet(folder).select(*sink.input_columns)
-    return _writer(stream, sink, sink.write)
+    # A stream takes a plain path for a folder, whereas a pattern may also match a file.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    stream = reader.parquet(f"{parent}{slash}{{{name}}}").select(*sink.input_columns)
+    return _writer(stream, sink, steps, sink.write)
 
 
 def follow_csv_files(
-    folder: str, sink: Sink, files_per_batch: int | None = None
+    folder: str, sink: Sink, files_per_batch: int | None = None, depth: int = 1
 ) -> DataStreamWriter:
-    """Feed the sink with the lines of trip files as they are moved, complete, into a folder."""
+    """Feed the sink with the lines of trip files as they are moved, complete, into a folder.
+
+    With a ``depth`` of 2 the files lie in a subfolder per feed, which is part of their name.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sink.write(trip_files.number_lines(batch), batch_id)
 
-    text = _reader(sink, files_per_batch).text(folder, pathGlobFilter="*.csv")
-    return _writer(trip_files.with_file_origin(text), sink, write)
+    reader = _reader(sink, files_per_batch)
+    text = reader.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=depth > 1)
+    return _writer(trip_files.with_file_origin(text, depth), sink, 1, write)
 
 
 def catch_up(stream: DataStreamWriter) -> None:
@@ -55,47 +93,29 @@ def catch_up(stream: DataStreamWriter) -> None:
 
 
 def backfill(data_dir: str, sink: Sink, batches: int) -> DataFrame:
-    """Stream the sink's stored input table into it in several batches, and return the result.
+    """Stream what the sink has not yet seen of its input, from where it lies, and return the result.
 
-    A table of many files is streamed from where it lies, and a later call picks up the files that
-    were added since. A backfill that was stopped continues where it left off.
+    Every call reads all files that have landed since the last one, and a stopped call continues
+    where it left off. ``batches`` only decides how the input is grouped: by files where there are
+    enough of them, and otherwise by the deliveries within them.
     """
-    spark = sink.workspace.spark
-    table, csv_folder = input_path(data_dir, sink.input_table), f"{data_dir}/trip_files"
-    file_count = 0
-    if files.exists(spark, table):
-        follow = partial(follow_table, table)
-        file_count = 0 if sink.arrives_whole else _count_files(spark, table, "*.parquet")
-    elif sink.input_table == "trip_csv_lines" and files.exists(spark, csv_folder):
-        follow = partial(follow_csv_files, csv_folder)
-        file_count = _count_files(spark, csv_folder, "*.csv")
-
-    if file_count >= max(batches, 2) and not sink.workspace.has("outbox"):
-        catch_up(follow(sink, math.ceil(file_count / batches)))
+    spark, table = sink.workspace.spark, input_path(data_dir, sink.input_table)
+
+    def count_files(path: str, **options: object) -> int:
+        return max(1, spark.read.load(path, "binaryFile", **options).count())
+
+    if sink.input_table == "trip_csv_lines" and not files.exists(spark, table):
+        for name, depth in _CSV_FOLDERS.items():
+            if files.exists(spark, folder := f"{data_dir}/{name}"):
+                count = count_files(folder, pathGlobFilter="*.csv", recursiveFileLookup=depth > 1)
+                catch_up(follow_csv_files(folder, sink, math.ceil(count / batches), depth))
+                return sink.read()
+
+    files.require(spark, table, f"Input table '{sink.input_table}'")
+    if sink.arrives_whole:
+        # A delivery may span Parquet files, so only the deliveries themselves can be told apart.
+        catch_up(follow_table(table, sink, steps=batches))
     else:
-        rows = read_input(spark, data_dir, sink.input_table)
-        _redeliver(rows.select(*sink.input_columns), sink, batches)
+        count = count_files(table)
+        catch_up(follow_table(table, sink, math.ceil(count / batches), math.ceil(batches / count)))
     return sink.read()
-
-
-def _count_files(spark: SparkSession, folder: str, pattern: str) -> int:
-    return len(spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern).inputFiles())
-
-
-def _redeliver(rows: DataFrame, sink: Sink, deliveries: int) -> None:
-    """Regroup a table whose files do not make batches, and land it one delivery at a time."""
-    workspace = sink.workspace
-    spark, outbox, landing = workspace.spark, workspace.path("outbox"), workspace.path("landing")
-    if not workspace.has("outbox"):
-        unit = F.xxhash64(sink.arrives_whole or sink.input_columns[0])
-        numbered = rows.withColumn("delivery", F.pmod(unit, F.lit(deliveries)))
-        workspace.publish("outbox", numbered.write.partitionBy("delivery").parquet)
-
-    waiting = [name for name in files.list_names(spark, outbox) if name.startswith("delivery=")]
-    for name in waiting:
-        files.move(spark, f"{outbox}/{name}", f"{landing}/{name}")
-        catch_up(follow_table(landing, sink))
-    if not waiting:
-        # Either the last delivery landed just before a stop, or the table is empty.
-        rows.write.parquet(landing, mode="ignore")
-        catch_up(follow_table(landing, sink))

@@ -33,10 +33,11 @@ class Sink(ABC):
     """The stored result of a stream, in a workspace of its own."""
 
     input_table = "trips"
-    input_columns: tuple[str, ...] = ("start_time", "start_station_name")
+    input_columns: tuple[str, ...] = ("source_file", "start_time", "start_station_name")
 
-    # A column whose equal values must arrive in one batch, if there is one.
-    arrives_whole: str | None = None
+    # The column that names a row's delivery, and whether a delivery must arrive in one batch.
+    delivered_by = "source_file"
+    arrives_whole = False
 
     def __init__(self, workspace: Workspace) -> None:
         self.workspace = workspace
@@ -58,7 +59,7 @@ class CleanedTrips(Sink):
 
     input_table = "trip_csv_lines"
     input_columns = ("source_file", "line_no", "line_text")
-    arrives_whole = "source_file"
+    arrives_whole = True
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         workspace = self.workspace
@@ -191,6 +192,7 @@ class StationWeather(Sink):
 
     input_table = "weather_payloads"
     input_columns = ("request_id", "station_name", "fetched_at", "payload")
+    delivered_by = "request_id"
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
@@ -220,7 +222,7 @@ class ForecastMonitor(Sink):
         self.monitor = self._totals(
             "forecast_monitor",
             ("model_name", "date"),
-            None,
+            "date",
             forecast_stations="sum",
             silent_stations="sum",
             actual="sum",
