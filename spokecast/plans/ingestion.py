@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.operators import cleaning
+from spokecast.operators.joins import lookup_join
 from spokecast.operators.staging import cached
 from spokecast.schemas import TRIP_COLUMNS, TRIP_FIELDS
-from spokecast.session import together
+from spokecast.session import new_scratch_path, together
 from spokecast.settings import SERVICE_AREA, Bounds
 from spokecast.sources import archives, trip_files
 from spokecast.sources.tables import read_input
@@ -120,16 +121,16 @@ def sort_trip_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     workspace = Workspace(spark, out_dir)
     lines = read_input(spark, data_dir, "trip_csv_lines")
-    layouts = trip_files.file_layouts(lines)
-    with cached(trip_files.with_sort_keys(lines, layouts)) as keyed:
-        skipped = trip_files.unsortable_files(keyed, layouts)
-        sorted_lines = trip_files.sort_lines(keyed, skipped)
+    layouts, parts = trip_files.file_layouts(lines), new_scratch_path(spark, "sorted-parts")
+    sorted_lines = trip_files.sort_lines(lines, layouts, parts)
+    skipped = trip_files.unsortable_files(sorted_lines, layouts)
+    kept = lookup_join(sorted_lines, skipped, "source_file", "left_anti", salt_by=["line_no"])
     together(
         spark,
-        lambda: trip_files.write_sorted_files(sorted_lines, workspace.path("sorted")),
+        lambda: trip_files.write_sorted_files(kept, parts, workspace.path("sorted")),
         lambda: workspace.set_aside("unsorted_files", skipped),
     )
-    return sorted_lines.where("position > 0").drop("line_text", "_slice")
+    return kept.where("is_data").select("source_file", "position", "line_no", "station_name")
 
 
 def trip_validation(

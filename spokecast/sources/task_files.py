@@ -11,7 +11,6 @@ import hashlib
 import io
 import lzma
 import os
-import shutil
 import sys
 import uuid
 import zipfile
@@ -20,12 +19,14 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK_BYTES = 1 << 20
+_BLOCK_LINES = 1 << 13
 _LONGEST_NAME_BYTES = 255
 
 MEMBER_SCHEMA = pa.schema(
@@ -84,15 +85,19 @@ class Folder:
             self.file_system.delete_file(draft)
 
     def holds(self, name: str, size: int) -> bool:
+        """Whether a file of this name and size is there."""
         return self.file_system.get_file_info(f"{self.path}/{name}").size == size
 
-    def copy_parts(self, child: str, target: BinaryIO) -> None:
+    def copy_lines(self, child: str, target: BinaryIO) -> None:
+        """Write out the ``line_text`` of the Parquet files in a subfolder, in order."""
         listing = self.file_system.get_file_info(fs.FileSelector(f"{self.path}/{child}"))
         for path in sorted(entry.path for entry in listing if entry.base_name.startswith("part-")):
-            with self.file_system.open_input_stream(path) as stream:
-                shutil.copyfileobj(stream, target, _BLOCK_BYTES)
+            with self.file_system.open_input_file(path) as part:
+                for batch in pq.ParquetFile(part).iter_batches(_BLOCK_LINES, columns=["line_text"]):
+                    target.write(b"\n".join([*batch[0].cast(pa.binary()).to_pylist(), b""]))
 
     def draft(self, name: str) -> BinaryIO:
+        """Open a hidden file that ``publish`` will give this name."""
         self.file_system.create_dir(self.path)
         draft = f"{self.path}/.draft-{uuid.uuid4().hex}"
         stream = self.file_system.open_output_stream(draft, compression=None)
@@ -100,6 +105,7 @@ class Folder:
         return stream
 
     def publish(self) -> None:
+        """Give all drafts their real names."""
         while self._drafts:
             name, draft = self._drafts.popitem()
             self.file_system.move(draft, f"{self.path}/{name}")
@@ -174,6 +180,6 @@ def join_parts(
             with Folder(target) as folder:
                 with folder.draft(_safe_name(file["source_file"])) as joined:
                     for piece in file["pieces"]:
-                        source.copy_parts(f"piece={piece}", joined)
+                        source.copy_lines(f"piece={piece}", joined)
                 folder.publish()
         yield batch

@@ -52,6 +52,10 @@ _LAYOUT_FLAGS = {
 }
 
 _IS_TOO_WIDE = "size(fields) > width"
+_FEWEST_SPLITS_CONF = "spark.sql.files.minPartitionNum"
+
+# Names the sorted lines that one task holds of one file. A file's pieces sort in line order.
+_PIECE = "md5(source_file) || '-' || lpad(_slice, 10, '0')"
 
 _PARSERS = {
     "string": text.parse_text,
@@ -71,15 +75,33 @@ def with_file_origin(text_rows: DataFrame, depth: int = 1) -> DataFrame:
 
 
 def number_lines(located: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1, from the sizes of its splits and without a shuffle."""
-    rows = stage(located.withColumn("row", F.monotonically_increasing_id()))
-    split = ["source_file", "split_start"]
-    splits = rows.groupBy(*split).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-    last_line = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split_start"))
-    shifts = splits.select(*split, (last_line - F.col("last_row")).alias("shift"))
-    return lookup_join(rows, shifts, split).selectExpr(
-        "source_file", "row + shift AS line_no", "line_text"
+    """Number the lines of each file from 1, without a shuffle and without a copy of the text.
+
+    A first scan notes the size and first line of each split, and every later scan shifts its row
+    numbers by those sizes. ``opens_file`` marks line 1, which can be had without another scan.
+    """
+    spark, split = located.sparkSession, ["source_file", "split_start"]
+    # All scans must cut the files alike, also if the number of executors changes between them.
+    if not spark.conf.get(_FEWEST_SPLITS_CONF, None):
+        spark.conf.set(_FEWEST_SPLITS_CONF, spark.sparkContext.defaultParallelism)
+    rows = located.withColumn("row", F.monotonically_increasing_id())
+    in_file_order = Window.partitionBy("source_file").orderBy("split_start")
+    splits = stage(
+        rows.groupBy(*split)
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("row").alias("last_row"),
+            F.min_by("line_text", "row").alias("first_line"),
+        )
+        .withColumn("shift", F.sum("lines").over(in_file_order) - F.col("last_row"))
     )
+    openings = splits.where("split_start = 0").selectExpr(
+        "source_file", "1L AS line_no", "first_line AS line_text", "true AS opens_file"
+    )
+    others = lookup_join(rows, splits.select(*split, "shift"), split).selectExpr(
+        "source_file", "row + shift AS line_no", "line_text", "false AS opens_file"
+    )
+    return others.where("line_no > 1").union(openings)
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,10 +154,13 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     of a file is searched only if that line is blank.
     """
     lines = lines.where(F.col("source_file").endswith(".csv"))
-    every_file = lines.select("source_file").distinct()
+    if "opens_file" in lines.columns:
+        openings = lines.where("opens_file")
+    else:
+        every_file = lines.select("source_file").distinct()
+        openings = lines.where("line_no <= 1").unionByName(every_file, allowMissingColumns=True)
     layouts, found = stage_observing(
-        _layouts(lines.where("line_no <= 1").unionByName(every_file, allowMissingColumns=True)),
-        blank_starts=F.expr("count_if(header_line IS NULL)"),
+        _layouts(openings), blank_starts=F.expr("count_if(header_line IS NULL)")
     )
     if not found["blank_starts"]:
         return layouts
@@ -203,9 +228,19 @@ def readable_trips(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def with_sort_keys(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The non-empty lines with the ``station_name`` to sort them by, unquoted but not stripped."""
-    return _split_lines(lines, layouts).select(
+def sort_lines(lines: DataFrame, layouts: DataFrame, parts: str) -> DataFrame:
+    """Each file's non-empty lines with their ``position`` by start station. The header is 0.
+
+    Stations are unquoted but not stripped, and nulls come last. The sorted lines are written once,
+    to the new folder ``parts``, and the positions follow from the sizes of its pieces.
+    """
+
+    def write_pieces(in_order: DataFrame) -> DataFrame:
+        pieces = in_order.withColumn("piece", F.expr(_PIECE)).sortWithinPartitions("piece", "_row")
+        pieces.write.partitionBy("piece").parquet(parts)
+        return lines.sparkSession.read.schema(pieces.schema).parquet(parts)
+
+    keyed = _split_lines(lines, layouts).select(
         "source_file",
         "is_data",
         text.parse_text("get(fields, sort_index)").alias("station_name"),
@@ -213,47 +248,31 @@ def with_sort_keys(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         "line_text",
         F.expr(f"{_IS_TOO_WIDE} AS is_too_wide"),
     )
+    order = ["is_data", F.asc_nulls_last("station_name"), "line_no"]
+    ranked = ranked_slices(keyed, ["source_file"], order, "rank", store=write_pieces)
+    return ranked.withColumn("position", F.col("rank") - 1).drop("rank")
 
 
-def unsortable_files(keyed: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The files that cannot be sorted, each with its ``skip_reason``."""
-    findings = keyed.groupBy("source_file").agg(F.max("is_too_wide").alias("is_too_wide"))
+def unsortable_files(sorted_lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The files whose order means nothing, each with its ``skip_reason``."""
+    findings = sorted_lines.groupBy("source_file").agg(F.max("is_too_wide").alias("is_too_wide"))
     reason = """CASE WHEN header_line IS NULL OR is_too_wide THEN 'unreadable'
                      WHEN sort_index IS NULL THEN 'no_station_column' END AS skip_reason"""
     reasons = layouts.join(findings, "source_file", "left").selectExpr("source_file", reason)
     return stage(reasons.where("skip_reason IS NOT NULL"))
 
 
-def sort_lines(keyed: DataFrame, unsortable: DataFrame) -> DataFrame:
-    """Each file's lines with their ``position`` by start station, nulls last. The header is 0."""
-    keyed = lookup_join(keyed, unsortable, "source_file", "left_anti", salt_by=["line_no"])
-    order = ["is_data", F.asc_nulls_last("station_name"), "line_no"]
-    return ranked_slices(keyed, ["source_file"], order, "rank").selectExpr(
-        "source_file", "rank - 1 AS position", "line_no", "station_name", "line_text", "_slice"
-    )
-
+def write_sorted_files(sorted_lines: DataFrame, parts: str, folder: str) -> None:
+    """Write each file among the result of ``sort_lines`` as one CSV under its own name.
 
-def write_sorted_files(sorted_lines: DataFrame, folder: str) -> None:
-    """Write the result of ``sort_lines`` as one CSV per source file, under that file's name.
-
-    Every slice of the sorted lines is written by its own task. What remains per file is to copy
-    the bytes of its parts in order, in constant memory.
+    All that remains per file is to copy the lines of its pieces in order, in constant memory.
     """
     spark = sorted_lines.sparkSession
-    parts = new_scratch_path(spark, "sorted-parts")
-    piece = F.expr("md5(source_file) || '-' || lpad(_slice, 10, '0')")
-    (
-        sorted_lines.withColumn("piece", piece)
-        .sortWithinPartitions("piece", "position")
-        .select("piece", "line_text")
-        .write.partitionBy("piece")
-        .text(parts, compression="none")
-    )
     targets = (
         sorted_lines.select("source_file", "_slice")
         .distinct()
         .groupBy("source_file")
-        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        .agg(F.sort_array(F.collect_list(F.expr(_PIECE))).alias("pieces"))
     )
     join = partial(
         task_files.join_parts, parts=files.to_uri(spark, parts), target=files.to_uri(spark, folder)
