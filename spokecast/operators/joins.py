@@ -35,8 +35,7 @@ def lookup_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = stage(lookup)
-    limit = int(facts.sparkSession.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
-    if size_of(lookup).bytes <= limit:
+    if _can_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
     if salt_by:
@@ -48,6 +47,27 @@ def lookup_join(
     return facts.join(lookup.hint("merge"), keys, how).drop("_salt")
 
 
+def fan_out_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], salt_by: Sequence[str]
+) -> DataFrame:
+    """An inner ``lookup_join`` in which a row of ``facts`` may find very many partners.
+
+    The work then follows the matches and not the bytes of ``facts``, and a scan would leave all of a
+    crowded key to the task that reads it. So even under a broadcast the rows that have a partner
+    are first dealt out evenly by ``salt_by``.
+    """
+    lookup = stage(lookup)
+    if _can_broadcast(lookup):
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        facts = lookup_join(facts, lookup, on, "left_semi").repartition(tasks, *salt_by)
+    return lookup_join(facts, lookup, on, salt_by=salt_by)
+
+
+def _can_broadcast(staged: DataFrame) -> bool:
+    limit = int(staged.sparkSession.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
+    return size_of(staged).bytes <= limit
+
+
 def _salts_per_key(facts: DataFrame, keys: list[str]) -> Column:
     """Into how many pieces a row's key is cut: a power of two that follows its share of the rows.
 

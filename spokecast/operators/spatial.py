@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.functions.geo import EARTH_RADIUS_KM, haversine_km
-from spokecast.operators.joins import lookup_join
+from spokecast.operators.joins import fan_out_join, lookup_join
 from spokecast.operators.staging import size_of, stage
 from spokecast.schemas import POSITION
 
@@ -65,7 +65,7 @@ def box_join(boxes: DataFrame, windows: DataFrame, box_id: str) -> DataFrame:
     sized_windows = windows.selectExpr("*", f"explode(array({all_sizes})) AS _tile_size")
 
     tile = ["_tile_size", "_tile_row", "_tile_col"]
-    candidates = lookup_join(
+    candidates = fan_out_join(
         _per_tile(sized_boxes, "lat_min", "lat_max", "lon_min", "lon_max"),
         _per_tile(sized_windows, "south", "north", "west", "east"),
         tile,
