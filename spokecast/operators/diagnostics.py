@@ -122,3 +122,14 @@ def capacity_warnings(
         )
         .withColumn("has_warning", F.expr("size(weak_hours) > 0 OR is_flat_peak"))
     )
+
+
+def diagnose_year(
+    daily_errors: DataFrame, days_with_weather: DataFrame, system_hours: DataFrame, year: int
+) -> DataFrame:
+    """Every date of a year's daily errors with its rank, circumstances and capacity warnings."""
+    day = ["model_name", "date"]
+    ranked = with_circumstances(most_overestimated(daily_errors, k=366), days_with_weather)
+    warnings = capacity_warnings(daily_errors, system_hours, typical_hours(system_hours, year))
+    explained = daily_errors.join(ranked.drop("actual", "predicted", "error", "error_pct"), day)
+    return explained.join(warnings, day)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokecast.functions.calendar import on_dates
 from spokecast.functions.numeric import is_finite, percent
+from spokecast.operators.joins import lookup_join
 from spokecast.operators.quantiles import exact_quantiles
 from spokecast.operators.ranking import with_rank
 from spokecast.operators.staging import stage
@@ -157,6 +158,33 @@ def daily_errors(scored: DataFrame) -> DataFrame:
     )
 
 
+def monthly_accuracy(residuals: DataFrame, train: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Accuracy per group and month, apart for the stations that have no row in ``train``.
+
+    ``mean_rmse``, the error of always predicting the training mean, is the score to beat.
+    """
+    known = train.selectExpr("station_name", "true AS is_known").distinct()
+    training_mean = train.agg(F.avg("departure_count")).scalar()
+    return (
+        lookup_join(residuals, known, "station_name", "left")
+        .withColumn("off_the_mean", F.col("departure_count") - training_mean)
+        .groupBy(
+            *group,
+            F.trunc("date", "month").alias("month_start"),
+            F.isnull("is_known").alias("is_new_station"),
+        )
+        .agg(
+            F.expr("count(1) AS scored_rows"),
+            F.expr("count(DISTINCT station_name) AS station_count"),
+            F.expr("sum(departure_count) AS total_actual"),
+            F.expr("sqrt(avg(off_the_mean * off_the_mean)) AS mean_rmse"),
+            F.expr("sum(predicted_departure_count) AS total_predicted"),
+            F.expr("avg(absolute_error) AS mae"),
+            F.expr("sqrt(avg(error * error)) AS rmse"),
+        )
+    )
+
+
 def capacity_candidates(scored: DataFrame) -> DataFrame:
     """Per model, all stations ranked by the demand that was forecast but did not show."""
     stations = scored.groupBy("model_name", "station_name").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokecast.functions.calendar import DAY_ATTRIBUTES, is_holiday
@@ -100,6 +100,8 @@ def weather_coverage(days_with_weather: DataFrame) -> DataFrame:
 
 def coverage(features: DataFrame) -> DataFrame:
     """One row on the feature table's weather, holiday and weekend shares and popularity range."""
+    if set(WEATHER).isdisjoint(features.columns):
+        features = attach_weather(features, None)
     return features.selectExpr(
         "count(1) AS row_count",
         *_WEATHER_COVERAGE,
@@ -127,3 +129,40 @@ def missing_weather(days: DataFrame, readings: DataFrame) -> DataFrame:
             F.expr("max(date) FILTER (WHERE is_done IS NULL) AS last_pending"),
         )
     )
+
+
+def weather_requests(located: DataFrame, readings: DataFrame, span_years: int = 2) -> DataFrame:
+    """Cover the days without weather by requests of at most ``span_years``, numbered per station.
+
+    Spans follow one another from a station's first pending day, and those without a pending day
+    are left out. A span that would start on a February 29 that does not exist starts on the 28th,
+    and so do all later ones.
+    """
+    if span_years < 1:
+        raise ValueError(f"A request must span at least a year: {span_years}")
+
+    def start_of(span: str) -> str:
+        months = 12 * span_years
+        later = f"add_months(add_months(first_date, {months}), {months} * ({span} - 1))"
+        return f"IF({span} = 0, first_date, {later})"
+
+    station = Window.partitionBy("station_name")
+    covered = readings.select(*STATION_DAY).distinct().hint("merge")
+    by_year = f"int((year(date) - year(first_date)) DIV {span_years})"
+    return (
+        located.select(*STATION_DAY, *POSITION)
+        .join(covered, list(STATION_DAY), "left_anti")
+        .withColumn("first_date", F.min("date").over(station))
+        .withColumn("last_date", F.max("date").over(station))
+        .withColumn("span", F.expr(f"{by_year} - int(date < {start_of(by_year)})"))
+        .groupBy("station_name", *POSITION, "first_date", "last_date", "span")
+        .count()
+        .select(
+            "station_name",
+            F.row_number().over(station.orderBy("span")).alias("request_no"),
+            *POSITION,
+            F.expr(f"{start_of('span')} AS start_date"),
+            F.expr(f"least(last_date, {start_of('span + 1')} - 1) AS end_date"),
+            F.expr("count AS days_pending"),
+        )
+    )

@@ -80,11 +80,11 @@ def with_scenario(cells: DataFrame, date: dt.date, weather: dict[str, float | No
 
 
 def station_demand(trips: DataFrame, year: int) -> DataFrame:
-    """The stations active in a year, with their position and mean departures per active day."""
+    """The stations active in a year, with position, active days and mean departures on them."""
     means = (
         station_days(trips.where(in_year("start_time", year)))
         .groupBy("station_name")
-        .agg(F.avg("departure_count").alias("avg_departures"))
+        .agg(F.count("*").alias("active_days"), F.avg("departure_count").alias("avg_departures"))
     )
     return lookup_join(means, station_positions(trips), "station_name")
 

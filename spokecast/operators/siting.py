@@ -13,7 +13,7 @@ from spokecast.operators.grid import with_centers, with_observed_demand
 from spokecast.operators.maps import marker_size
 from spokecast.operators.quantiles import exact_quantile
 from spokecast.operators.ranking import top_k, with_rank
-from spokecast.operators.spatial import box_join
+from spokecast.operators.spatial import box_join, nearest_others
 from spokecast.operators.staging import stage_observing
 from spokecast.schemas import CENTER
 
@@ -44,7 +44,8 @@ def scored_cells(cell_forecasts: DataFrame) -> DataFrame:
 def place_in_cells(stations: DataFrame, cells: DataFrame) -> DataFrame:
     """The stations that lie in a cell, lower edges included, with the lowest such ``cell_id``.
 
-    The cells may have any size and may overlap or leave gaps.
+    That cell's ``predicted_demand`` comes with it. The cells may have any size and may overlap or
+    leave gaps.
     """
     points = stations.selectExpr(
         "*", "latitude AS south", "latitude AS north", "longitude AS west", "longitude AS east"
@@ -53,7 +54,10 @@ def place_in_cells(stations: DataFrame, cells: DataFrame) -> DataFrame:
         box_join(cells, points, "cell_id")
         .where("latitude < lat_max AND longitude < lon_max")
         .groupBy(*stations.columns)
-        .agg(F.min("cell_id").alias("cell_id"))
+        .agg(
+            F.min("cell_id").alias("cell_id"),
+            F.min_by("predicted_demand", "cell_id").alias("predicted_demand"),
+        )
     )
 
 
@@ -235,3 +239,34 @@ def top_disagreement(compared: DataFrame, lengths: Sequence[int] = LIST_LENGTHS)
         .select(F.inline("sides"))
         .withColumn("actual_to_predicted", F.try_divide("avg_actual", "avg_predicted"))
     )
+
+
+def with_top_list_sides(
+    compared: DataFrame, key: str, lengths: Sequence[int] = LIST_LENGTHS
+) -> DataFrame:
+    """Rank all cells by prediction and by stations, and say which top lists each of them is on."""
+    for rank, value in {"predicted_rank": "predicted_demand", "station_rank": "station_count"}.items():
+        ranked = with_rank(compared, [], [F.desc(value), key], rank)
+        compared = ranked.withColumn(rank, F.col(rank).cast("int"))
+    sides = (
+        f"""CASE WHEN predicted_rank <= {k} THEN IF(station_rank <= {k}, 'both', 'predicted_only')
+                 ELSE IF(station_rank <= {k}, 'stations_only', 'neither') END AS top{k}_side"""
+        for k in lengths
+    )
+    return compared.selectExpr("*", *sides)
+
+
+def least_used_stations(stations: DataFrame, cells: DataFrame) -> DataFrame:
+    """Rank stations from the least used, with their cell's forecast and the nearest other one."""
+    placed = place_in_cells(stations, cells).select("station_name", "cell_id", "predicted_demand")
+    described = nearest_others(stations, "station_name").join(placed, "station_name", "left")
+    return with_rank(described, [], ["avg_departures", "station_name"], "candidate_rank").selectExpr(
+        "station_name",
+        "active_days",
+        "avg_departures",
+        "candidate_rank",
+        "cell_id",
+        "predicted_demand",
+        "nearest AS nearest_station",
+        "nearest_km",
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spokecast.functions.geo import EARTH_RADIUS_KM, haversine_km
 from spokecast.operators.joins import fan_out_join, lookup_join
+from spokecast.operators.ranking import top_k
 from spokecast.operators.staging import size_of, stage
 from spokecast.schemas import POSITION
 
@@ -26,6 +27,12 @@ _POSITIONS_PER_TASK = 2_000
 # Straight-line tests leave anything this close to the radius to the great-circle formula.
 _MARGIN_KM = 1e-6
 
+# Distances to a nearest neighbour tie when they agree in so many decimals of a kilometre.
+_KM_DECIMALS = 6
+
+# The search for it uses cubes of 2**level km, from a few millimetres up to one for the whole globe.
+_FINEST_LEVEL, _COARSEST_LEVEL = -18, 14
+
 
 def _clamped(degrees: str) -> str:
     return f"greatest(-360D, least(360D, {degrees}))"
@@ -131,23 +138,24 @@ def radius_totals(points: DataFrame, value: str, radius_km: float) -> DataFrame:
     )
 
 
-def _spots(points: DataFrame, value: str, side: float) -> DataFrame:
-    """Totals per distinct position, with its place in space in kilometres and its cube."""
+def _in_space(positions: DataFrame) -> DataFrame:
+    """Add ``x``, ``y`` and ``z``, in kilometres from the centre of the earth."""
     from_axis = f"{EARTH_RADIUS_KM}D * cos(radians(latitude))"
-    cube = " + ".join(f"floor({axis} / {side}D) * {stride}" for axis, stride in _AXES.items())
-    return (
-        points.groupBy(*POSITION)
-        .agg(F.count("*").alias("points"), F.sum(value).alias("total"))
-        .selectExpr(
-            "*",
-            f"{from_axis} * cos(radians(longitude)) AS x",
-            f"{from_axis} * sin(radians(longitude)) AS y",
-            f"{EARTH_RADIUS_KM}D * sin(radians(latitude)) AS z",
-        )
-        .selectExpr("*", f"{cube} AS cube")
+    return positions.selectExpr(
+        "*",
+        f"{from_axis} * cos(radians(longitude)) AS x",
+        f"{from_axis} * sin(radians(longitude)) AS y",
+        f"{EARTH_RADIUS_KM}D * sin(radians(latitude)) AS z",
     )
 
 
+def _spots(points: DataFrame, value: str, side: float) -> DataFrame:
+    """Totals per distinct position, with its place in space and its cube."""
+    cube = " + ".join(f"floor({axis} / {side}D) * {stride}" for axis, stride in _AXES.items())
+    totals = F.count("*").alias("points"), F.sum(value).alias("total")
+    return _in_space(points.groupBy(*POSITION).agg(*totals)).selectExpr("*", f"{cube} AS cube")
+
+
 def _cubes_around(spots: DataFrame) -> DataFrame:
     """Totals and extent of each occupied cube, listed under every cube up to two steps away."""
     cubes = spots.groupBy(F.col("cube").alias("other_cube")).agg(
@@ -163,3 +171,58 @@ def _cubes_around(spots: DataFrame) -> DataFrame:
         .withColumn("cube", F.expr("other_cube + offset"))
         .drop("offset")
     )
+
+
+def nearest_others(points: DataFrame, name: str) -> DataFrame:
+    """Add ``nearest``, the ``name`` of the closest other point however far, and ``nearest_km``.
+
+    Distances are rounded to six decimals, and ties go to the lowest name. A lone point gets nulls.
+
+    Any other position that shares a cube with a position bounds the distance to its nearest one.
+    The smallest such cube gives a bound that fits the local density, and only the cubes within it
+    are searched. So the work stays near linear in crowds and in empty country alike.
+    """
+    points = stage(points)
+    first_names = top_k(points, POSITION, [name], 2, "rank").groupBy(*POSITION)
+    spots = stage(_in_space(first_names.agg(F.sort_array(F.collect_list(name)).alias("names"))))
+    namesake = F.get(F.array_remove("names", F.col(name)), 0)
+    here = F.when(namesake.isNotNull(), F.struct(F.lit(0.0).alias("km"), namesake.alias("name")))
+    nearest = F.least(here, "elsewhere")
+    found = spots.select(*POSITION, "names").join(_nearest_spots(spots), list(POSITION), "left")
+    return lookup_join(points, found, POSITION, salt_by=[name]).select(
+        *points.columns, nearest["name"].alias("nearest"), nearest["km"].alias("nearest_km")
+    )
+
+
+def _nearest_spots(spots: DataFrame) -> DataFrame:
+    """For each position, the distance and the first name of the nearest other one."""
+
+    def index(coordinate: str) -> str:
+        return f"floor(({coordinate} + {EARTH_RADIUS_KM}D) / pow(2, level))"
+
+    cube = ["level", *(f"{axis}_index" for axis in _AXES)]
+    members = spots.selectExpr(
+        "*", f"explode(sequence({_FINEST_LEVEL}, {_COARSEST_LEVEL})) AS level"
+    ).selectExpr("*", *(f"{index(axis)} AS {axis}_index" for axis in _AXES))
+    place = F.struct(*POSITION)
+    shared = members.groupBy(*cube).agg(F.min(place).alias("one"), F.max(place).alias("another"))
+    mate = F.when(place == F.col("one"), F.col("another")).otherwise(F.col("one"))
+    bound = F.min(haversine_km(*POSITION, mate["latitude"], mate["longitude"]))
+    level = f"least({_COARSEST_LEVEL}, greatest({_FINEST_LEVEL}, int(ceil(log2(reach)))))"
+    searches = (
+        lookup_join(members, shared.where("one != another"), cube, salt_by=POSITION)
+        .groupBy(*POSITION, *_AXES)
+        .agg((bound + 2 * 10.0**-_KM_DECIMALS).alias("reach"))
+        .withColumn("level", F.expr(level))
+    )
+    for axis in _AXES:
+        reached = f"sequence({index(f'{axis} - reach')}, {index(f'{axis} + reach')})"
+        searches = searches.withColumn(f"{axis}_index", F.explode(F.expr(reached)))
+    others = members.selectExpr(*cube, "latitude AS lat", "longitude AS lon", "names[0] AS name")
+    km = F.round(haversine_km(*POSITION, "lat", "lon"), _KM_DECIMALS)
+    return (
+        lookup_join(others, searches.select(*cube, *POSITION), cube, salt_by=["name"])
+        .where("lat != latitude OR lon != longitude")
+        .groupBy(*POSITION)
+        .agg(F.min(F.struct(km.alias("km"), "name")).alias("elsewhere"))
+    )

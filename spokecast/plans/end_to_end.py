@@ -6,18 +6,27 @@ folder skips the finished stages and redoes an unfinished one; new input needs a
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokecast.operators import baseline, features
+from spokecast.models.boosting import load_model, predict
+from spokecast.models.matrix import split_by_year
+from spokecast.operators import baseline, features, places, siting
+from spokecast.operators import grid as cells
 from spokecast.plans import demand as demand_jobs
 from spokecast.plans import features as feature_jobs
+from spokecast.plans import grid as grid_jobs
 from spokecast.plans.baseline import publish_baseline
-from spokecast.plans.ingestion import publish_cleaned_trips
+from spokecast.plans.ingestion import publish_cleaned_trips, unpack_trip_archives
 from spokecast.plans.places import stored_surroundings
-from spokecast.schemas import POSITION
-from spokecast.settings import YearSplit
+from spokecast.plans.training import Experiment, model_path, publish_model
+from spokecast.schemas import CENTER, POSITION, STATION_DAY, WEATHER
+from spokecast.settings import SCENARIO_DATE, Boosting, GridSpec, YearSplit
 from spokecast.sources import weather
 from spokecast.sources.tables import find_input, read_input
+from spokecast.sources.trip_files import read_landing_folder
 from spokecast.sources.workspace import Workspace
 
 
@@ -89,3 +98,97 @@ def files_to_forecast(
         "files_to_forecast", {"clean": clean}, {"daily": count}, {"forecast": forecast}
     )
     return stored("baseline_forecast")
+
+
+def archives_to_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    boosting: Boosting = Boosting(),
+    split: YearSplit = YearSplit(),
+) -> DataFrame:
+    """Run from ZIP archives alone to a model without weather, and its predictions for both splits.
+
+    Features and model go to the subfolder ``without_weather``, so that no later job takes them for
+    those with weather. Without any training row the predictions are null.
+    """
+    workspace = Workspace(spark, out_dir)
+    study = Workspace(spark, workspace.path("without_weather"))
+
+    def clean() -> None:
+        publish_cleaned_trips(workspace, read_landing_folder(spark, workspace.path("landing")))
+
+    def add_features() -> None:
+        rows = feature_jobs.build_features(workspace.read_table("cleaned_trips"), None, split=split)
+        feature_jobs.publish_features(study, rows.drop(*WEATHER), split)
+
+    def train() -> None:
+        experiment = Experiment.prepare(study.read_table("demand_features"), split)
+        publish_model(study, experiment, "location", boosting)
+
+    workspace.run_stages(
+        "archives_to_predictions",
+        {"unpack": lambda: unpack_trip_archives(spark, data_dir, workspace.root)},
+        {"clean": clean},
+        {"features": add_features},
+        {"train": train},
+    )
+    rows = split_by_year(study.read_table("demand_features"), split)
+    has_learned = not rows.where("split = 'train'").isEmpty()
+    scored = predict(load_model(spark, model_path(study, "location")), rows, clip=True)
+    return scored.selectExpr(
+        *STATION_DAY,
+        "split",
+        *POSITION,
+        "nearby_avg_popularity",
+        "departure_count",
+        f"IF({has_learned}, predicted_departure_count, NULL) AS predicted_departure_count",
+    )
+
+
+def files_to_sites(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    grid: GridSpec = GridSpec(),
+    date: dt.date = SCENARIO_DATE,
+    boosting: Boosting = Boosting(),
+    split: YearSplit = YearSplit(),
+) -> DataFrame:
+    """Run from raw trip files to the scored grid, ranked by forecast and by existing stations."""
+    workspace = Workspace(spark, out_dir)
+    stored, days = workspace.read_table, files_to_features(spark, data_dir, workspace.root, split)
+
+    def train() -> None:
+        publish_model(workspace, Experiment.prepare(days, split), "poi_only", boosting)
+
+    def describe_cells() -> None:
+        pois = read_input(spark, data_dir, "pois")
+        nearby = places.surroundings(cells.grid_cells(spark, grid), pois, CENTER)
+        on_the_day = cells.with_scenario(nearby, date, cells.scenario_weather(days, date))
+        workspace.write_table("grid_features", on_the_day)
+
+    def score() -> None:
+        stations = (
+            days.where(F.col("year") == split.test_year)
+            .groupBy("station_name", *POSITION)
+            .agg(F.avg("departure_count").alias("avg_departures"))
+        )
+        placed = grid_jobs.place_stations(workspace, stations, grid)
+        described = cells.with_observed_demand(stored("grid_features"), placed, "grid_id")
+        grid_jobs.publish_scored_grid(workspace, model_path(workspace, "poi_only"), described)
+
+    def compare() -> None:
+        compared = stored("scored_grid").withColumnRenamed("grid_id", "cell_id")
+        workspace.write_csv("top_cell_coverage", siting.top_coverage(compared), ["ranked_by", "k"])
+        overlap = siting.top_agreement(compared)
+        workspace.write_csv("top_cell_overlap", overlap, ["k", "predicted_rank"])
+
+    workspace.run_stages(
+        "files_to_sites",
+        {"train": train, "cells": describe_cells},
+        {"score": score},
+        {"compare": compare},
+    )
+    tiered = siting.with_demand_tiers(stored("scored_grid").select(*grid_jobs.SCORED_CELL))
+    return siting.with_top_list_sides(tiered.drop("marker_size"), "grid_id")

@@ -184,6 +184,20 @@ def weather_backlog(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return backlog
 
 
+def weather_request_plan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, span_years: int = 2
+) -> DataFrame:
+    """Publish the requests that a collector must make to fill all gaps in the weather."""
+    workspace = Workspace(spark, out_dir)
+    located = demand.located_days(read_input(spark, data_dir, "trips"))
+    parsed = weather.parse_payloads(read_input(spark, data_dir, "weather_payloads"))
+    requests = features.weather_requests(located, weather.weather_readings(parsed), span_years)
+    plan = workspace.write_table("weather_request_plan", requests)
+    to_do = plan.selectExpr("count(1) AS requests", "count_if(request_no = 1) AS stations")
+    workspace.report("weather_request_plan", to_do)
+    return plan
+
+
 def neighbor_popularity(
     spark: SparkSession,
     data_dir: str,

@@ -105,3 +105,9 @@ def top_cell_overlap(spark: SparkSession, data_dir: str, year: int = TEST_YEAR)
 def top_cell_difference(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:
     """Describe the top cells on which the forecast and the station network disagree."""
     return siting.top_disagreement(_compared(spark, data_dir, year))
+
+
+def relocation_candidates(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:
+    """Rank stations from the least used, with their cell's forecast and the nearest other station."""
+    stations = stage(_stations(spark, data_dir, year))
+    return siting.least_used_stations(stations, _cells(spark, data_dir))

@@ -59,6 +59,7 @@ def unpack_archives(archives: DataFrame, choices: DataFrame, landing: str) -> Da
     ``status`` is ``extracted``, ``superseded``, ``corrupt`` or ``no_csv``. A file that has already
     landed is counted but not written again, and a corrupt archive leaves no files.
     """
+    files.make_folder(archives.sparkSession, landing)
     choices = stage(choices)
     chosen = lookup_join(archives, choices, "archive_path").where("is_chosen").drop("is_chosen")
     unpacked = chosen.mapInArrow(
