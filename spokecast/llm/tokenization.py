@@ -16,8 +16,8 @@ from spokecast.llm.texts import Texts, binary_array, cut_by_weight, index_words,
 ID_TYPE = np.dtype("<u4")
 
 _CLOSING_MARKS = ".,;:!?"
-# The last letter is a Latin one, which every Unicode version counts as a letter.
-_ONLY_LETTERS = r"^\pL*[a-zA-ZÀ-ÖØ-öø-ɏ]$"
+# The last letter must be one in every Unicode version, and stay one in lower case, unlike U+0130.
+_ONLY_LETTERS = r"^\pL*[a-zA-ZÀ-ÖØ-öø-įı-ɏ]$"
 _WORDS_PER_CALL = 512
 _WORDS_PER_GATHER = 1 << 17
 
