@@ -16,13 +16,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.llm.fm_index import NO_SYMBOL, FMIndex
-from spokecast.llm.frames import let, spare_name
-from spokecast.llm.texts import MEGABYTE, Words, offsets_of, owners, ranges, split_words, text_udf
-from spokecast.operators.staging import size_of, stage
+from spokecast.llm.frames import spare_name
+from spokecast.llm.texts import (
+    MEGABYTE,
+    Words,
+    offsets_of,
+    owners,
+    ranges,
+    split_words,
+    sum_between,
+    text_udf,
+)
+from spokecast.operators.staging import size_of, stage, stage_as_table
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
@@ -32,7 +41,13 @@ _FIRST_WORD = _GAP + 1
 
 _SPAN_FIELDS = ["first_word", "end_word", "first_byte", "end_byte"]
 _SPANS = f"array<struct<{', '.join(f'{name}: long' for name in _SPAN_FIELDS)}>>"
-_FINDINGS = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>"
+_FINDINGS = {
+    "n_words": "long",
+    "n_hit": "long",
+    "spans": _SPANS,
+    "item_ids": "array<string>",
+    "remainder": "string",
+}
 
 
 @dataclass(frozen=True)
@@ -88,7 +103,7 @@ def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarra
     return patterns, indexed[starts] - np.searchsorted(text_ends, indexed[starts])
 
 
-def _merge_spans(words: Words, firsts: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
+def _merge_spans(words: Words, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Per text, the number of words in these ranges and the spans that they join up to."""
     order = np.argsort(firsts)
     firsts, reach = firsts[order], np.maximum.accumulate(ends[order])
@@ -100,7 +115,7 @@ def _merge_spans(words: Words, firsts: np.ndarray, ends: np.ndarray) -> list[pa.
     in_bytes = np.array([words.starts[firsts], words.ends[ends - 1]]) - words.text_starts[texts]
     spans = pa.StructArray.from_arrays([*in_words, *in_bytes], _SPAN_FIELDS)
     bounds = np.searchsorted(texts, np.arange(len(words.bounds)))
-    return [pa.array(np.diff(offsets_of(ends - firsts)[bounds])), _lists(spans, bounds)]
+    return sum_between(ends - firsts, bounds), _lists(spans, bounds)
 
 
 def _items_by_text(
@@ -115,19 +130,30 @@ def _items_by_text(
     return _lists(pairs["id"].combine_chunks(), bounds)
 
 
+def _remainders(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The texts that have spans, with those bytes cut out and all else as it was."""
+    remainders: list[bytes | None] = [None] * len(texts)
+    for row in np.flatnonzero(spans.value_lengths()):
+        text, cuts = texts[row].as_buffer(), spans[row].values
+        starts, ends = cuts.field("end_byte").to_pylist(), cuts.field("first_byte").to_pylist()
+        remainders[row] = b"".join(text[a:b] for a, b in zip([0, *starts], [*ends, len(text)]))
+    return pa.array(remainders, pa.binary()).view(pa.string())
+
+
 def _search_shard(phrases: _Phrases, texts: pa.Array, earlier_spans: pa.Array) -> pa.Array:
     words = split_words(texts, _SEPARATORS, lower=True)
     patterns, firsts = _occurrences(words, phrases)
     ends = firsts + np.count_nonzero(phrases.patterns[patterns] != NO_SYMBOL, axis=1)
     earlier = earlier_spans.flatten()
     origins = np.repeat(words.bounds[:-1], earlier_spans.value_lengths().to_numpy())
-    hits = _merge_spans(
+    n_hit, spans = _merge_spans(
         words,
         np.append(firsts, origins + earlier.field("first_word").to_numpy()),
         np.append(ends, origins + earlier.field("end_word").to_numpy()),
     )
-    columns = [np.diff(words.bounds), *hits, _items_by_text(words, phrases, patterns, firsts)]
-    return pa.StructArray.from_arrays(columns, ["n_words", "n_hit", "spans", "item_ids"])
+    item_ids = _items_by_text(words, phrases, patterns, firsts)
+    columns = [np.diff(words.bounds), n_hit, spans, item_ids, _remainders(texts, spans)]
+    return pa.StructArray.from_arrays(columns, list(_FINDINGS))
 
 
 def _phrase_blocks(benchmark: DataFrame, settings: Decontamination) -> Iterator[_Phrases]:
@@ -150,18 +176,20 @@ def find_contamination(
     A to Z are folded, and words end at any ASCII character that is no letter or digit. A window is
     ``window_words`` consecutive words of an item, or all words of a shorter one. The struct has
     ``n_words``, ``n_hit`` (words inside an occurrence of a window), the merged ``spans`` of those
-    words as half-open ranges of words and of UTF-8 bytes, and the sorted ``item_ids`` as strings.
+    words as half-open ranges of words and of UTF-8 bytes, the sorted ``item_ids`` as strings, and
+    the ``remainder`` of the text without its spans, which is null for a clean text.
 
     A null text has no words, and an item without words has no windows. An item without an id
     marks words but is not listed. Items that share an id are listed once. Every row is judged by
     its own text, and an empty benchmark leaves all of them clean.
     """
     spans, item_ids = F.array().cast(_SPANS), F.array().cast("array<string>")
+    findings = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
     for number, phrases in enumerate(_phrase_blocks(benchmark, settings)):
         if number:
             docs = stage_as_table(docs)
             spans, item_ids = docs[into]["spans"], docs[into]["item_ids"]
-        search = text_udf(partial(_search_shard, phrases), _FINDINGS, settings.shard_bytes)
+        search = text_udf(partial(_search_shard, phrases), findings, settings.shard_bytes)
         latest = spare_name(docs, f"{into}_latest")
         all_ids = F.sort_array(F.array_union(item_ids, F.col(latest)["item_ids"]))
         docs = (
@@ -172,18 +200,6 @@ def find_contamination(
     return docs
 
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """The text with the bytes of the spans cut out and all else as it was."""
-
-    def remainder(data: Column) -> Column:
-        starts = F.array_prepend(spans["end_byte"], 0)
-        ends = F.array_append(spans["first_byte"], F.length(data))
-        parts = F.zip_with(starts, ends, lambda a, b: F.substr(data, a + 1, b - a).cast("string"))
-        return F.array_join(parts, "")
-
-    return F.when(F.size(spans) > 0, let(text.cast("binary"), remainder)).otherwise(text)
-
-
 def remove_contamination(
     docs: DataFrame, benchmark: DataFrame, settings: Decontamination = Decontamination()
 ) -> DataFrame:
@@ -197,7 +213,7 @@ def remove_contamination(
     shortened = (
         find_contamination(docs, benchmark, settings, into=found)
         .where((n_hit == 0) | (n_hit < n_words))
-        .withColumn(cut, F.when(n_hit > 0, without_spans(F.col("text"), F.col(found)["spans"])))
+        .withColumn(cut, F.col(found)["remainder"])
         .drop(found)
     )
     return (
