@@ -62,7 +62,7 @@ def _compare(
 def close_pairs(
     fingerprints: np.ndarray, bucket_ends: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In batches, the positions ``i < j < bucket_ends[i]`` that differ in at most ``radius`` bits."""
+    """In batches, the positions ``i < j < bucket_ends[i]`` at most ``radius`` bits apart."""
     planes = _bit_planes(fingerprints)
     following = np.arange(1, len(fingerprints) + 1)
     first_blocks, last_blocks = following // _LANES, (bucket_ends - 1) // _LANES

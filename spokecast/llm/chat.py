@@ -1,11 +1,11 @@
 """Rendering chat logs for training, without the snapshots that later ones contain.
 
 A service that logs every request stores a conversation again after each reply, under a new id.
-Training on all of them would repeat the early turns many times. A rolling hash names every prefix of
-every conversation, and an anti-join keeps those whose whole hash is nobody's proper prefix.
+Training on all of them would repeat the early turns many times. A rolling hash names every prefix
+of every conversation, and an anti-join keeps those whose whole hash is nobody's proper prefix.
 
-Only digests take part in that search. Texts are shuffled once, to be rendered, and a conversation of
-any length is numbered, hashed and rendered in pieces of bounded size.
+Only digests take part in that search. Texts are shuffled once, to be rendered, and a conversation
+of any length is numbered, hashed and rendered in pieces of bounded size.
 """
 
 from __future__ import annotations
@@ -61,8 +61,10 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
         lane: F.xxhash64(F.lit(lane), "position", "place.digest").cast("decimal(20, 0)")
         for lane in _LANES
     }
-    rolled = with_running_totals(numbered, ["conversation"], ["position"], terms | {"turns": F.lit(1)})
-    return stage_as_table(rolled.selectExpr(*_TURN, *_PREFIX, "position = turns_in_all AS is_whole"))
+    terms["turns"] = F.lit(1)
+    rolled = with_running_totals(numbered, ["conversation"], ["position"], terms)
+    is_whole = F.col("position") == F.col("turns_in_all")
+    return stage_as_table(rolled.select(*_TURN, *_PREFIX, is_whole.alias("is_whole")))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
@@ -129,7 +131,7 @@ def render_maximal_conversations(
     parts = (
         lookup_join(keyed, later_parts, _TURN, "left")
         .groupBy("conversation", F.coalesce("part", F.lit(0)).alias("part"))
-        .agg(F.sort_array(F.array_distinct(F.collect_set(F.struct("place", "role", "text")))).alias("turns"))
+        .agg(F.sort_array(F.collect_set(F.struct("place", "role", "text"))).alias("turns"))
     )
     wanted = _maximal(prefixes).selectExpr(
         "*", f"explode(sequence(0, (n_turns - 1) DIV {template.part_turns})) AS part"

@@ -16,6 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokecast.functions.numeric import as_column
 from spokecast.llm.learning import Training, Weights, labelled_sample, minimize, random_layer
 from spokecast.llm.texts import join_texts, offsets_of, owners, ranges, text_udf
 
@@ -69,8 +70,8 @@ class ByteNetwork:
             "filter_bias": at_features.sum(axis=0),
         }
         at_bytes = np.zeros((self.window, self.embedding, len(windows)), error.dtype)
-        at_peaks = np.split(at_features.T, len(banks))
-        for width, (bank, patches), response, at_peak in zip(self.widths, banks, responses, at_peaks):
+        by_width = zip(self.widths, banks, responses, np.split(at_features.T, len(banks)))
+        for width, (bank, patches), response, at_peak in by_width:
             at_responses = np.zeros_like(response)
             np.put_along_axis(at_responses, response.argmax(axis=0)[None], at_peak[None], axis=0)
             gradients[f"width_{width}"] = (at_responses @ patches.transpose(0, 2, 1)).sum(axis=0)
@@ -116,7 +117,7 @@ class LanguageIdentifier:
         The score is that language's probability, and a tie goes to the first name. A null text, a
         text without a letter and a model that has seen no language give ``und`` with score 0.
         """
-        with_letters = F.when(F.regexp_like(text, F.lit(_ANY_LETTER)), F.coalesce(text))
+        with_letters = F.when(F.regexp_like(text, F.lit(_ANY_LETTER)), as_column(text))
         return text_udf(self._predict_block, "lang string, score double")(with_letters)
 
     def _predict_block(self, texts: pa.Array) -> pa.Array:
@@ -162,8 +163,9 @@ def train_language_identifier(
 
     random = np.random.default_rng(training.seed)
     weights = network.initial_weights(len(languages), random)
-    data, text_starts = join_texts(sample["text"], lower=True)
-    data, first_texts, places = np.frombuffer(data, np.uint8), offsets_of(sizes), np.arange(network.window)
+    joined, text_starts = join_texts(sample["text"], lower=True)
+    data = np.frombuffer(joined, np.uint8)
+    first_texts, places = offsets_of(sizes), np.arange(network.window)
 
     def on_random_crops() -> Weights:
         """Crops of every length teach the network short texts and the padded ends of long ones."""

@@ -1,8 +1,8 @@
 """An n-gram language model of a whole corpus, stored as shards of an Elias-Fano trie.
 
 Nothing is pruned, so the model grows with the corpus and no machine holds it. Training sends each
-block's n-gram counts to their shards. Scoring sends its n-grams the same way, and gets back sums per
-text.
+block's n-gram counts to their shards. Scoring sends its n-grams the same way, and gets back sums
+per text.
 
 The smoothing is a Dirichlet prior around the add-one unigram probability ``p`` (MacKay and Peto,
 1995). With ``a`` the weight of the prior, and the sums over all suffixes ``s`` of the context::
@@ -224,7 +224,8 @@ def train_ngram_model(
         "settings": asdict(settings),
         "router": router._asdict(),
     }
-    files.commit_text(spark, f"{folder}/model.json", json.dumps(description, default=np.ndarray.tolist))
+    text = json.dumps(description, default=np.ndarray.tolist)
+    files.commit_text(spark, f"{folder}/model.json", text)
     return model
 
 

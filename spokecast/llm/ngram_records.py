@@ -73,8 +73,8 @@ class Router(NamedTuple):
 
     ``frequent`` has the hashes of the words with codes 1, 2 and so on. ``counts`` is by code: first
     the end token, then those words, then a 0 for all others. All n-grams that predict a word share
-    a shard, unless the word has more than ``piece_tokens`` tokens. Then they are spread over several
-    by the word before it.
+    a shard, unless the word has more than ``piece_tokens`` tokens. Then they are spread over
+    several by the word before it.
     """
 
     frequent: np.ndarray

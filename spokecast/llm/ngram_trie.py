@@ -3,7 +3,8 @@
 Paths run from the predicted word back through its context, so one descent finds the longest known
 n-gram. A level has monotone pointers from each parent to its range of children, the children's
 words, and their quantised values. A child's word is stored on top of the last entry before its
-range. That makes the whole level monotone, and a lookup one successor search relative to its context.
+range. That makes the whole level monotone, and a lookup one successor search relative to its
+context.
 """
 
 from __future__ import annotations

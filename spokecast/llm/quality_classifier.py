@@ -68,8 +68,8 @@ class AttentionNetwork:
         odds = np.exp(relevance - np.maximum.reduceat(relevance, starts)[bag_of])
         attention = odds / np.add.reduceat(odds, starts)[bag_of]
         pooled = np.add.reduceat(attention[:, None] * encoded, starts)
-        logits = pooled @ weights["output"] + weights["output_bias"]
-        return Activations(encoded, content, gate, attention, pooled, _sigmoid(logits.astype(float)))
+        scores = _sigmoid((pooled @ weights["output"] + weights["output_bias"]).astype(float))
+        return Activations(encoded, content, gate, attention, pooled, scores)
 
     @classmethod
     def gradients(cls, weights: Weights, bags: Bags, labels: np.ndarray) -> Weights:
@@ -138,7 +138,9 @@ def train_quality_classifier(
     usable = labels.where(F.col("quality").isin(0, 1)).selectExpr("doc_id", "quality AS label")
     sample = labelled_sample(docs.select("doc_id", "text"), usable, training)
     blocks = [block["text"] for block in text_blocks(sample.to_batches(), MEGABYTE)]
-    described = [describe_passages(texts, network.passage_words) for texts in blocks or [pa.array([""])]]
+    # Without a sample, one empty text still tells how many features there are.
+    blocks = blocks or [pa.array([""])]
+    described = [describe_passages(texts, network.passage_words) for texts in blocks]
     features, sizes = map(np.concatenate, zip(*described))
     centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), _LEAST_SPREAD)
     bags, targets = Bags((features - centre) / spread, sizes), sample["label"].to_numpy()

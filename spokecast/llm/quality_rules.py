@@ -1,8 +1,8 @@
 """Quality rules for documents, and verdicts on the hosts that they come from.
 
 A host whose documents mostly fail the rules is not trusted with the rest either. Raw failure rates
-would condemn a host for one bad page, so each rate is shrunk towards the rate of all hosts by a beta
-prior that is fitted to the hosts themselves. Everything here is a built-in Spark expression.
+would condemn a host for one bad page, so each rate is shrunk towards the rate of all hosts by a
+beta prior that is fitted to the hosts themselves. Everything here is a built-in Spark expression.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokecast.functions.numeric import as_column
 from spokecast.llm.frames import let
 from spokecast.operators.joins import lookup_join
 from spokecast.operators.staging import stage, stage_as_table
@@ -46,7 +47,7 @@ class BetaPrior(NamedTuple):
 
 
 def _words_in_repeated_windows(words: Column, width: int) -> Column:
-    """How many words lie in a window that occurs twice or more. Windows compare by a 64-bit hash."""
+    """How many words lie in a window that occurs twice or more, going by its 64-bit hash."""
 
     def covered(starts: Column) -> Column:
         """Each window adds its words up to the start of the next one."""
@@ -132,7 +133,7 @@ def _judge(docs: DataFrame, row: Column, host: Column | str, rules: Rules) -> Da
     fails = (n_words < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     )
-    named = docs.select(row.alias("row"), F.coalesce(host).alias("host"), measures)
+    named = docs.select(row.alias("row"), as_column(host).alias("host"), measures)
     measured = stage_as_table(named.withColumn("base_failed", fails))
     hosts = stage(
         measured.where("host IS NOT NULL")
@@ -167,6 +168,8 @@ def judge_documents(
     return verdicts.select("row.doc_id", "*").drop("row")
 
 
-def keep_passing(docs: DataFrame, host: Column | str = "source", rules: Rules = Rules()) -> DataFrame:
+def keep_passing(
+    docs: DataFrame, host: Column | str = "source", rules: Rules = Rules()
+) -> DataFrame:
     """The rows, with all their columns, that ``judge_documents`` keeps."""
     return _judge(docs, F.struct("*"), host, rules).where("kept").select("row.*")

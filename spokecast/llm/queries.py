@@ -23,13 +23,14 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens, with a checksum."""
     docs = read_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_path or vocabulary_file(PACKING_TOKENIZER))
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    crc = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
 
 def word_piece_counts(
@@ -52,7 +53,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document come from the benchmark, and from which items."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return find_contamination(docs, read_table(spark, data_dir, "benchmark"), into="found").selectExpr(
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark, into="found").selectExpr(
         "doc_id",
         "found.n_words",
         "found.n_hit",

@@ -2,8 +2,8 @@
 
 Texts are read once, and only ids and 64-bit fingerprints are shuffled. Copies share a fingerprint
 and collapse before the search. Two fingerprints within the radius agree on at least one of
-``radius + 1`` disjoint sets of bits, so they meet in a bucket of that set. A crowded bucket is split
-again by the same rule on its other bits, which loses no pair and bounds every bucket.
+``radius + 1`` disjoint sets of bits, so they meet in a bucket of that set. A crowded bucket is
+split again by the same rule on its other bits, which loses no pair and bounds every bucket.
 """
 
 from __future__ import annotations

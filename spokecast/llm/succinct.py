@@ -62,7 +62,7 @@ class BitVector(NamedTuple):
 
 
 class EliasFano(NamedTuple):
-    """A non-decreasing sequence of ``n`` integers below ``u`` in about ``3 + log2(u / n)`` bits each.
+    """A sorted sequence of ``n`` integers below ``u`` in about ``3 + log2(u / n)`` bits each.
 
     The low bits of the values are stored side by side. Value ``i`` sets bit ``i + high part`` of
     the upper vector, so its ones lead to the values and its zeros to those of a given high part.

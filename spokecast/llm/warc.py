@@ -17,13 +17,15 @@ RESPONSE, REVISIT = "response", "revisit"
 REVISIT_MIME = "warc/revisit"
 
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 
 
 class Page(NamedTuple):
-    """A page to store. ``original_id`` and ``original_url`` are those of the page that it revisits."""
+    """A page to store. ``original_id`` and ``original_url`` name the page that it revisits."""
 
     page_id: int | None
     url: str | None
@@ -104,4 +106,5 @@ def parse_record(stored: bytes) -> Record:
         int(fields[name]) if name in fields else None for name in ("page-id", "refers-to-page-id")
     )
     payload = block.partition(_BLANK_LINE)[2] if is_http else block
-    return Record(page_id, fields.get("warc-target-uri"), fields.get("warc-type"), refers_to, payload)
+    url, record_type = fields.get("warc-target-uri"), fields.get("warc-type")
+    return Record(page_id, url, record_type, refers_to, payload)

@@ -135,7 +135,10 @@ def write_packages(
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digested = pages.select(
-        F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest")
+        F.col("page_id").cast("long"),
+        "url",
+        payload.alias("payload"),
+        F.sha2(payload, 256).alias("digest"),
     )
     originals = (
         digested.where(F.length("payload") >= packaging.least_revisit_bytes)
@@ -200,14 +203,14 @@ def _index_entries(package: str) -> Iterator[dict]:
         indexes = [member for member in members if member.name.endswith(_INDEX_ENDINGS)]
         if not indexes or any(m.size and m.method != zip_ranges.STORED for m in archives):
             raise DamagedArchiveError("Range reads need an index and stored archive members")
-        starts = {m.name.removeprefix("archive/"): zip_ranges.data_offset(file, m) for m in archives}
+        starts = {member.name: zip_ranges.data_offset(file, member) for member in archives}
         for index in indexes:
             chunks = zip_ranges.read_member(file, index)
             if index.name.endswith(".gz"):
                 chunks = zip_ranges.inflate(chunks, _GZIP_WINDOW)
             for line in _lines(chunks):
                 entry = json.loads(line.split(b" ", 2)[2])
-                offset = starts[entry["filename"]] + int(entry["offset"])
+                offset = starts["archive/" + entry["filename"]] + int(entry["offset"])
                 yield {
                     "place": {"package": package, "offset": offset, "length": int(entry["length"])},
                     "digest": entry.get("digest"),
