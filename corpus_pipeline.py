@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the session, all documents that its predecessor kept, and the corpus folder. All but
-the last return the columns of ``documents``. The cheap filters come first, so that the later stages
+Each stage takes the session, all documents that its predecessor kept, and the corpus folder. All
+but the last return the columns of ``documents``. The filters come first, so that the later stages
 read less, and so that the copy of a text that stays is one that has passed them.
 """
 
@@ -27,7 +27,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the raw corpus, which has all bad examples."""
+    """Drop what the classifier rejects. It learns from the raw corpus, with all bad examples."""
     classifier = train_quality_classifier(
         read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     )
