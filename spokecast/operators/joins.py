@@ -52,8 +52,8 @@ def fan_out_join(
 ) -> DataFrame:
     """An inner ``lookup_join`` in which a row of ``facts`` may find very many partners.
 
-    The work then follows the matches and not the bytes of ``facts``, and a scan would leave all of a
-    crowded key to the task that reads it. So even under a broadcast the rows that have a partner
+    The work then follows the matches and not the bytes of ``facts``, and a scan would leave all of
+    a crowded key to the task that reads it. So even under a broadcast the rows that have a partner
     are first dealt out evenly by ``salt_by``.
     """
     lookup = stage(lookup)

@@ -49,7 +49,7 @@ def ranked_slices(
 ) -> DataFrame:
     """``with_rank`` plus ``_slice``, which numbers runs of ranks that each lie in one task.
 
-    ``store`` gets the sorted rows, with ``_slice`` and the rising ``_row``, and returns them stored.
+    ``store`` gets the sorted rows, with ``_slice`` and a rising ``_row``, and returns them stored.
     """
     in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     # Storing fixes the slices and row numbers, which a recomputation could assign differently.

@@ -245,7 +245,8 @@ def with_top_list_sides(
     compared: DataFrame, key: str, lengths: Sequence[int] = LIST_LENGTHS
 ) -> DataFrame:
     """Rank all cells by prediction and by stations, and say which top lists each of them is on."""
-    for rank, value in {"predicted_rank": "predicted_demand", "station_rank": "station_count"}.items():
+    ranked_by = {"predicted_rank": "predicted_demand", "station_rank": "station_count"}
+    for rank, value in ranked_by.items():
         ranked = with_rank(compared, [], [F.desc(value), key], rank)
         compared = ranked.withColumn(rank, F.col(rank).cast("int"))
     sides = (
@@ -260,7 +261,8 @@ def least_used_stations(stations: DataFrame, cells: DataFrame) -> DataFrame:
     """Rank stations from the least used, with their cell's forecast and the nearest other one."""
     placed = place_in_cells(stations, cells).select("station_name", "cell_id", "predicted_demand")
     described = nearest_others(stations, "station_name").join(placed, "station_name", "left")
-    return with_rank(described, [], ["avg_departures", "station_name"], "candidate_rank").selectExpr(
+    ranked = with_rank(described, [], ["avg_departures", "station_name"], "candidate_rank")
+    return ranked.selectExpr(
         "station_name",
         "active_days",
         "avg_departures",

@@ -98,7 +98,7 @@ def publish_days_with_weather(workspace: Workspace, rows: DataFrame) -> DataFram
 
 
 def _history_marker(workspace: Workspace, name: str, split: YearSplit) -> str:
-    """Says up to which day a stored feature table reflects demand, so no model sees its test year."""
+    """Says up to which day a feature table reflects demand, so no model sees its test year."""
     return workspace.path(f"{name}/_history_to_{split.history_end}")
 
 

@@ -61,7 +61,7 @@ def _placed_stations(workspace: Workspace, data_dir: str, grid: GridSpec, year:
 
 
 def publish_scored_grid(workspace: Workspace, model_dir: str, described: DataFrame) -> DataFrame:
-    """Score cells that have their features and observed demand with a saved model, and publish them.
+    """Score cells with a saved model, and publish them beside their observed demand.
 
     The model is only read, and a missing one is an error.
     """

@@ -16,7 +16,6 @@ from spokecast.operators.joins import lookup_join
 from spokecast.operators.ranking import ranked_slices
 from spokecast.operators.staging import stage, stage_observing
 from spokecast.schemas import TRIP_FIELDS
-from spokecast.session import new_scratch_path
 from spokecast.sources import files, task_files
 
 # The names under which each trip column appears in the older and the newer header.

@@ -93,7 +93,7 @@ def catch_up(stream: DataStreamWriter) -> None:
 
 
 def backfill(data_dir: str, sink: Sink, batches: int) -> DataFrame:
-    """Stream what the sink has not yet seen of its input, from where it lies, and return the result.
+    """Stream the input that the sink has not seen, from where it lies, and return the result.
 
     Every call reads all files that have landed since the last one, and a stopped call continues
     where it left off. ``batches`` only decides how the input is grouped: by files where there are

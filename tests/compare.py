@@ -10,17 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spokecast.definitions import sql_for
-from spokecast.schemas import INPUT_SCHEMAS
 
 
 def run_definition(name: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                source = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(source)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(source)).create_view(path.stem)
         return connection.sql(sql_for(name)).to_arrow_table()
 
 

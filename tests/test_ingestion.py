@@ -29,6 +29,7 @@ from tests.builders import (
     tuples,
     write_tables,
 )
+from tests.compare import assert_matches_definition
 
 
 def zipped(*members, compression=zipfile.ZIP_STORED):
@@ -137,7 +138,30 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     (tmp_path / "nested" / "deep.csv").write_text("not at the top")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    assert tuples(read_csv_folder(session, str(tmp_path))) == file_lines("a+b c.csv", *lines)
+    found = read_csv_folder(session, str(tmp_path))
+    assert tuples(found) == [(*line, line[1] == 1) for line in file_lines("a+b c.csv", *lines)]
+
+
+def test_csv_folders_are_read_cleaned_and_sorted_without_a_checkpoint_of_their_text(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    lines = pq.read_table(f"{awkward_dir}/trip_csv_lines.parquet").to_pandas()
+    (tmp_path / "trip_files").mkdir()
+    numbered = []
+    for name, file in lines.sort_values("line_no").groupby(lines.source_file.str.replace("/", "_")):
+        (tmp_path / "trip_files" / name).write_text("".join(f"{line}\n" for line in file.line_text))
+        numbered += file_lines(name, *file.line_text)
+    as_table = write_tables(tmp_path / "as_table", trip_csv_lines=numbered)
+
+    frame_type, staged = type(spark.range(1)), set()
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(
+        frame_type, "checkpoint", lambda rows: staged.update(rows.columns) or checkpoint(rows)
+    )
+    for job in (ingestion.read_trip_files, ingestion.clean_trip_files, ingestion.sort_trip_files):
+        assert_matches_definition(job(spark, str(tmp_path)), job.__name__, as_table)
+    assert "header_line" in staged
+    assert "line_text" not in staged
 
 
 @settings(max_examples=8, deadline=None, database=None)

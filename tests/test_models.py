@@ -1,24 +1,31 @@
 """The demand models: held-out accuracy, no leakage, and saving and loading."""
 
 import datetime as dt
+import inspect
+import itertools
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from spokecast.catalog import jobs
 from spokecast.models import boosting, matrix
-from spokecast.plans import grid, training
-from spokecast.plans.features import load_features
+from spokecast.plans import grid, monitoring, training
+from spokecast.plans.features import stored_features
 from spokecast.schemas import SURROUNDINGS, WEATHER
 from spokecast.session import together
 from spokecast.settings import Boosting, YearSplit
 from spokecast.sources.files import MissingInputError
 from spokecast.sources.workspace import Workspace
-from tests.builders import exported, frame, tuples
-from tests.compare import run_definition
+from tests.builders import exported, frame, tuples, write_tables
+from tests.compare import assert_same_table, run_definition
 
 FEW_TREES = Boosting(trees=2)
+# Fewer, larger steps reach about the accuracy of the full schedule in a fraction of its time.
+SHORT = Boosting(trees=20, rate=0.25)
 KEYS = ["station_name", "date"]
 
 
@@ -29,25 +36,35 @@ def out_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir, out_dir):
-    """The result of every model job with its default settings, as pandas frames."""
-    publishing = [
+    """The results of the model jobs in one folder. The later ones must not fit anything again."""
+
+    def run(job):
+        return job.__name__, job(spark, sample_dir, out_dir, boosting=SHORT).toArrow().to_pandas()
+
+    def run_all(*chosen):
+        return dict(together(spark, *(partial(run, job) for job in chosen)))
+
+    store = partial(stored_features, Workspace(spark, out_dir), sample_dir)
+    together(spark, partial(store, with_places=False), partial(store, with_places=True))
+    trained = run_all(
         training.demand_model_location,
         training.demand_model_no_location,
         training.demand_model_poi_only,
         training.demand_model_full,
         training.hourly_demand_model,
-        training.feature_set_ablation,
-        training.feature_importance,
-        grid.grid_demand_scoring,
-    ]
-    jobs = {job.__name__: partial(job, out_dir=out_dir / job.__name__) for job in publishing}
-    jobs["demand_learning_curve"] = training.demand_learning_curve
-    jobs["comparison"] = partial(training.trained_model_comparison, boosting=FEW_TREES)
-
-    def run(name):
-        return name, jobs[name](spark, sample_dir).toArrow().to_pandas()
-
-    return dict(together(spark, *(partial(run, name) for name in jobs)))
+    )
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(training, "fit_demand_model")
+        patch.delattr("spokecast.plans.features.build_features")
+        analyses = run_all(
+            training.feature_set_ablation,
+            training.feature_importance,
+            training.trained_model_comparison,
+            training.demand_learning_curve,
+            grid.grid_demand_scoring,
+            monitoring.saved_model_validation,
+        )
+        return trained | analyses | run_all(monitoring.own_forecast_diagnosis)
 
 
 @pytest.fixture(scope="module")
@@ -59,8 +76,7 @@ def expected(sample_dir):
 
 @pytest.fixture(scope="module")
 def features(spark, sample_dir, out_dir):
-    rows = load_features(spark, sample_dir)
-    return Workspace(spark, out_dir).write_table("demand_features", rows)
+    return stored_features(Workspace(spark, out_dir), sample_dir, with_places=False)
 
 
 def rmse(predicted, actual):
@@ -79,9 +95,9 @@ def test_held_out_accuracy(results, expected, out_dir, feature_set):
     assert error <= error_of_mean * (1.1 if feature_set == "no_location" else 0.95)
     assert scored.predicted_departure_count.corr(scored.departure_count) > 0
 
-    (metrics,) = exported(out_dir / job, f"{feature_set}_metrics")
+    (metrics,) = exported(out_dir, f"{feature_set}_metrics")
     assert float(metrics["rmse"]) == pytest.approx(error)
-    assert len(exported(out_dir / job, f"{feature_set}_predictions")) == len(test)
+    assert len(exported(out_dir, f"{feature_set}_predictions")) == len(test)
 
     row = results["feature_set_ablation"].set_index("feature_set").loc[feature_set]
     assert (row.train_rows, row.test_rows) == (len(train), len(test))
@@ -104,7 +120,7 @@ def test_importances_are_shares_in_rank_order(results, out_dir):
         assert set(rows.feature) == set(matrix.FEATURE_SETS[name])
         assert rows.importance.sum() == pytest.approx(1)
         assert rows.importance.is_monotonic_decreasing
-        export = exported(out_dir / "feature_importance", f"{name}_importances")
+        export = exported(out_dir, f"{name}_importances")
         assert [row["feature"] for row in export] == list(rows.feature)
 
 
@@ -121,6 +137,7 @@ def test_the_hourly_model(results, sample_dir, expected):
 
 def test_the_learning_curve_ends_at_the_published_model(results):
     curve = results["demand_learning_curve"].sort_values("trees")
+    assert curve.trees.tolist() == list(range(1, SHORT.trees + 1))
     assert curve.train_rmse.iloc[-1] < curve.train_rmse.iloc[0]
     assert curve[curve.is_best].test_rmse.tolist() == [curve.test_rmse.min()]
     final = rmse(results["demand_model_location"].error, 0)
@@ -128,7 +145,7 @@ def test_the_learning_curve_ends_at_the_published_model(results):
 
 
 def test_trained_models_are_compared_with_the_baseline(results):
-    gains = results["comparison"]
+    gains = results["trained_model_comparison"]
     assert len(gains) == 5 * 4 * 7
     errors = gains[gains.metric == "rmse"]
     assert set(errors.base_model) == {"baseline", *matrix.DAILY_FEATURE_SETS}
@@ -144,7 +161,7 @@ def test_grid_scoring(results, sample_dir, out_dir):
 
     is_high = cells.predicted_demand > cells.predicted_demand.quantile(0.75)
     assert (cells.is_opportunity == (is_high & (cells.station_count == 0))).all()
-    export = exported(out_dir / "grid_demand_scoring", "grid_opportunities")
+    export = exported(out_dir, "grid_opportunities")
     assert len(export) == cells.is_opportunity.sum()
 
     nearby = run_definition("grid_poi_features", sample_dir).to_pandas()
@@ -153,14 +170,14 @@ def test_grid_scoring(results, sample_dir, out_dir):
 
 
 def test_the_grid_can_be_scored_with_another_jobs_model(spark, results, sample_dir, out_dir):
-    saved = str(out_dir / "demand_model_poi_only" / "poi_only_model")
+    saved = str(out_dir / "poi_only_model")
     cells = grid.grid_demand_scoring(spark, sample_dir, model_dir=saved)
     own = results["grid_demand_scoring"].sort_values("grid_id").predicted_demand
     assert np.allclose([row[1] for row in tuples(cells, "grid_id", "predicted_demand")], own)
 
 
 def test_a_reloaded_model_predicts_the_same(spark, results, features, out_dir):
-    model = boosting.load_model(spark, str(out_dir / "demand_model_location" / "location_model"))
+    model = boosting.load_model(spark, str(out_dir / "location_model"))
     again = boosting.predict(model, features.where("year = 2024"), clip=True)
     columns = [*KEYS, "predicted_departure_count"]
     published = results["demand_model_location"][columns]
@@ -202,9 +219,100 @@ def test_a_model_without_training_rows_predicts_zero(features):
 
 
 def test_training_from_a_stored_feature_table(spark, features, out_dir, tmp_path):
-    scored = training.train_stored_features(spark, out_dir, tmp_path, "no_location", FEW_TREES)
+    (tmp_path / "demand_features").symlink_to(out_dir / "demand_features")
+    scored = training.train_stored_features(spark, tmp_path, tmp_path, "no_location", FEW_TREES)
     assert scored.count() == features.where("year = 2024").count()
     with pytest.raises(MissingInputError, match="demand_features_poi"):
-        training.train_stored_features(spark, out_dir, tmp_path, "full")
+        training.train_stored_features(spark, tmp_path, tmp_path, "full")
     with pytest.raises(MissingInputError, match="model is missing"):
         boosting.load_model(spark, str(tmp_path / "full_model"))
+
+
+def test_every_job_defaults_to_the_full_schedule():
+    parameters = (inspect.signature(job).parameters for job in jobs().values())
+    defaults = [each["boosting"].default for each in parameters if "boosting" in each]
+    assert len(defaults) == 15
+    assert set(defaults) == {Boosting(500, 5, 0.05, row_sample=0.8, feature_sample=0.8, seed=42)}
+
+
+@pytest.mark.parametrize(("rate", "trees"), [(0.05, 30), (0.25, 8)])
+def test_importances_are_shares_of_the_error_reduction(spark, rate, trees):
+    flags = list(itertools.product((0, 1), repeat=2)) * 10
+    rows = [(1, 1, 0, "Winter", *both, 11 * both[0] + 10 * both[1]) for both in flags]
+    schema = """month int, day int, day_of_week int, season string, is_weekend int, is_holiday int,
+        departure_count int"""
+    stumps = Boosting(trees, depth=1, rate=rate, row_sample=1, feature_sample=1)
+    model = boosting.fit_demand_model(frame(spark, rows, schema), "poi_only", stumps)
+    shares = dict(tuples(boosting.importances(spark, model), "feature", "importance"))
+    unused = dict.fromkeys(matrix.TEMPORAL, 0)
+    assert shares == pytest.approx(unused | {"is_weekend": 0.548, "is_holiday": 0.452}, abs=0.001)
+
+
+def test_a_saved_model_of_other_settings_is_used_and_left_unchanged(spark, awkward_dir, tmp_path):
+    with pytest.raises(MissingInputError, match="model is missing"):
+        grid.grid_demand_scoring(spark, awkward_dir, model_dir=str(tmp_path / "poi_only_model"))
+
+    def saved_files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("poi_only_model/**/*")}
+
+    first = tuples(grid.grid_demand_scoring(spark, awkward_dir, tmp_path, boosting=FEW_TREES))
+    saved = saved_files()
+    assert tuples(grid.grid_demand_scoring(spark, awkward_dir, tmp_path)) == first
+    curve = training.demand_learning_curve(spark, awkward_dir, tmp_path, "poi_only", Boosting(1))
+    assert curve.count() == 1
+    assert saved_files() == saved != {}
+
+
+def test_a_model_is_fitted_again_when_its_training_rows_change(spark, features, tmp_path):
+    def first_prediction(rows):
+        experiment, workspace = training.Experiment.prepare(rows), Workspace(spark, tmp_path)
+        model = training.fitted_model(workspace, experiment, "no_location", FEW_TREES)
+        return tuples(experiment.score("no_location", model), *KEYS, "predicted_departure_count")[0]
+
+    doubled = features.withColumn("departure_count", 2 * F.col("departure_count"))
+    assert first_prediction(features)[-1] * 2 == pytest.approx(first_prediction(doubled)[-1])
+
+
+def test_saved_models_are_validated_by_month_and_on_new_stations(results, sample_dir, expected):
+    train, _ = expected
+    days = run_definition("station_days_located", sample_dir).to_pandas().query("year >= 2024")
+    months = days.assign(
+        month_start=[date.replace(day=1) for date in days.date],
+        is_new_station=~days.station_name.isin(train.station_name),
+    ).groupby(["month_start", "is_new_station"])
+    wanted = months.agg(
+        scored_rows=("date", "size"),
+        station_count=("station_name", "nunique"),
+        total_actual=("departure_count", "sum"),
+        mean_rmse=("departure_count", partial(rmse, train.departure_count.mean())),
+    )
+    validation = results["saved_model_validation"].set_index(["feature_set", *wanted.index.names])
+    for name in ("location", "poi_only"):
+        found = validation.loc[name].sort_index()
+        assert found.index.equals(wanted.index)
+        assert np.allclose(found[wanted.columns], wanted)
+        year = found[[month.year == 2024 for month, _ in found.index]]
+        overall = np.sqrt(np.average(year.rmse**2, weights=year.scored_rows))
+        ablation = results["feature_set_ablation"].set_index("feature_set")
+        assert overall == pytest.approx(ablation.rmse[name])
+
+
+def test_own_forecasts_are_diagnosed_as_outside_ones_are(results, sample_dir, out_dir, tmp_path):
+    for table in ("trips.parquet", "weather_payloads.parquet"):
+        (tmp_path / table).symlink_to(f"{sample_dir}/{table}")
+    predictions = results["demand_model_location"][[*KEYS, "predicted_departure_count"]]
+    write_tables(tmp_path, station_forecasts=[("own", *row) for row in predictions.values])
+    found = pa.Table.from_pandas(results["own_forecast_diagnosis"])
+    assert found.num_rows == predictions.date.nunique()
+    assert sorted(found["error_rank"].to_pylist()) == list(range(1, found.num_rows + 1))
+    for name in ("daily_forecast_error", "overestimated_days", "capacity_signals"):
+        wanted = run_definition(name, str(tmp_path)).drop_columns("model_name")
+        same_days = found.filter(pc.is_in(found["date"], wanted["date"]))
+        assert_same_table(same_days.select(wanted.column_names), wanted)
+    assert [row["error_rank"] for row in exported(out_dir, "own_overestimated_days")] == [*"123456"]
+
+
+def test_unfinished_predictions_are_not_diagnosed(spark, tmp_path):
+    (tmp_path / "location_predictions" / "_temporary").mkdir(parents=True)
+    with pytest.raises(MissingInputError, match="location_predictions"):
+        monitoring.diagnose_predictions(Workspace(spark, tmp_path), 2024)

@@ -21,6 +21,7 @@ from spokecast.plans import (
 from spokecast.schemas import WEATHER
 from spokecast.settings import Bounds, GridSpec
 from spokecast.sources import files
+from spokecast.sources.tables import read_input
 from spokecast.sources.upserts import PERIOD_CONF
 from spokecast.sources.workspace import Workspace
 from tests.builders import exported, frame, payload, place, reported, trip, tuples, write_tables
@@ -134,6 +135,48 @@ def test_a_stopped_chain_resumes_at_the_unfinished_stage(spark, awkward_dir, tmp
     assert len(exported(tmp_path, "baseline_predictions")) == result.count()
 
 
+def test_stopped_feature_preparation_resumes_and_keeps_its_daily_table(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(features, "publish_features", stop)
+        end_to_end.files_to_features(spark, awkward_dir, tmp_path)
+    (tmp_path / "demand_features" / "_temporary").mkdir(parents=True)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(end_to_end, "publish_cleaned_trips", stop)
+        patch.setattr(features, "publish_days_with_weather", stop)
+        result = end_to_end.files_to_features(spark, awkward_dir, tmp_path)
+    assert_matches_definition(result, "files_to_features", awkward_dir)
+
+    by_key = set((tmp_path / "daily_departures").iterdir())
+    end_to_end.files_to_forecast(spark, awkward_dir, tmp_path)
+    assert set((tmp_path / "daily_departures").iterdir()) == by_key
+
+
+@pytest.mark.parametrize(
+    ("table", "folder"),
+    [
+        ("trips", "cleaned_trips"),
+        ("cell_forecasts", "scored_grid"),
+        ("station_forecasts", "own_forecasts/model_name=full"),
+    ],
+)
+def test_an_unfinished_table_is_missing_and_not_empty(spark, tmp_path, table, folder):
+    (tmp_path / folder / "_temporary").mkdir(parents=True)
+    with pytest.raises(files.MissingInputError, match=folder):
+        read_input(spark, str(tmp_path), table)
+
+
+def test_a_payload_must_be_exactly_one_json_value(spark, tmp_path):
+    sound = '{"daily":{"time":["2024-01-01"],"rain_sum":[1]}}'
+    endings = [',"x":1', f",{sound}", ",null", "]", "}", '],"x":[1', ',"closed":true}', " x", ","]
+    texts = [f" {sound}\n", sound.replace("[1]", '"no list"'), *(sound + end for end in endings)]
+    payloads = [payload(number, text, str(number)) for number, text in enumerate(texts)]
+    days = features.weather_days(spark, write_tables(tmp_path, weather_payloads=payloads))
+    assert tuples(days, "request_id", "rain_sum") == [(0, 1), (1, None)]
+
+
 def test_a_stage_whose_input_has_gone_says_so(spark, awkward_dir, tmp_path):
     Workspace(spark, tmp_path).run_stages("files_to_features", {"clean": lambda: None})
     with pytest.raises(files.MissingInputError, match="cleaned_trips"):
@@ -159,11 +202,11 @@ def test_deliveries_count_once_despite_repeats_and_stops(spark, tmp_path, monkey
     assert counts == [(1, 1, "a.csv"), (2, 2, "b.csv"), (1, 1, "b.csv")]
     assert tuples(deliveries.merged_deliveries(workspace)) == [("a.csv",), ("b.csv",), ("c.csv",)]
     rewritten = {path.name for path in tmp_path.glob("merged_departures/version=1/part=*")}
-    assert rewritten == {"part=2023", "part=2024"}
+    assert rewritten == {"part=202307", "part=202407"}
 
     assert table.superseded_folders() == []
     deliveries.merge_deliveries(workspace, frame(spark, [trip(source_file="d.csv")], "trips"))
-    assert table.superseded_folders() == [f"{table.path}/version=0/part=2023"]
+    assert table.superseded_folders() == [f"{table.path}/version=0/part=202307"]
 
 
 def test_a_table_keeps_the_period_that_it_was_created_with(spark, tmp_path):

@@ -15,7 +15,7 @@ from spokecast.operators.joins import lookup_join
 from spokecast.operators.quantiles import exact_quantiles, medians_of_counted_groups
 from spokecast.operators.ranking import top_k, with_rank, with_running_totals
 from spokecast.operators.siting import spaced_sites
-from spokecast.operators.spatial import box_join, radius_totals
+from spokecast.operators.spatial import box_join, nearest_others, radius_totals
 from spokecast.operators.staging import size_of, stage
 from spokecast.schemas import BOX
 from tests.builders import frame, tuples
@@ -168,6 +168,28 @@ def test_box_join_finds_each_pair_once_for_boxes_of_any_size(either_spark):
     ]
 
 
+def test_a_dense_district_is_paired_by_many_tasks_under_a_broadcast(spark):
+    chance = random.Random(9)
+    spots = [(n, chance.uniform(0, 0.004), chance.uniform(0, 0.004)) for n in range(800)]
+    boxes = [(n, lat, lat, lon, lon) for n, lat, lon in spots]
+    windows = [(n, lat, lat + 0.002, lon, lon + 0.002) for n, lat, lon in spots[:50]]
+    box_schema = "b int, " + ", ".join(f"{edge} double" for edge in BOX)
+    pairs = box_join(
+        frame(spark, boxes, box_schema).coalesce(1),
+        frame(spark, windows, "w int, south double, north double, west double, east double"),
+        "b",
+    ).withColumn("task", F.spark_partition_id())
+    assert "BroadcastHashJoin" in plan_of(pairs)
+    found = tuples(pairs, "b", "w", "task")
+    assert [row[:2] for row in found] == [
+        (b, w)
+        for b, lat, lon in spots
+        for w, south, north, west, east in windows
+        if south <= lat <= north and west <= lon <= east
+    ]
+    assert np.bincount([row[2] for row in found]).max() < len(found) / 5
+
+
 @pytest.fixture
 def scattered():
     """Positions in a town, in a crowd, on one spot, across the antimeridian and around a pole."""
@@ -191,6 +213,19 @@ def test_radius_totals(either_spark, scattered):
     assert tuples(found) == sorted(expected)
 
 
+def test_nearest_others_with_ties_and_at_any_distance(either_spark, scattered):
+    evenly_spaced = [(-30.0, 10.0), (-30.0, 10.5), (-30.0, 9.5)]
+    rows = [(f"{n:03}", *position) for n, position in enumerate([*scattered, *evenly_spaced])]
+    rows.append(("far", -60.0, 100.0))
+    points = frame(either_spark, rows, "name string, latitude double, longitude double")
+
+    def nearest(own):
+        return min((round(distance_km(own[1:], row[1:]), 6), row[0]) for row in rows if row != own)
+
+    found = tuples(nearest_others(points, "name"), "name", "nearest_km", "nearest")
+    assert found == [(row[0], *nearest(row)) for row in rows]
+
+
 def test_service_areas(spark, scattered):
     named = {f"{n:03}": position for n, position in enumerate(scattered)}
     pairs = itertools.combinations(named, 2)

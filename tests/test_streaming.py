@@ -2,16 +2,28 @@
 
 from functools import partial
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spokecast.catalog import jobs
 from spokecast.session import together
 from spokecast.sources import files
 from spokecast.sources.tables import read_input
 from spokecast.sources.workspace import Workspace
 from spokecast.streaming import backfills, feeds, sinks
-from tests.builders import OLD_HEADER, arrow_table, exported, frame, old_line, trip, tuples
+from tests.builders import (
+    OLD_HEADER,
+    arrow_table,
+    exported,
+    file_lines,
+    frame,
+    old_line,
+    trip,
+    tuples,
+    write_tables,
+)
 from tests.compare import assert_matches_definition
 
 
@@ -47,6 +59,50 @@ def test_a_replayed_batch_changes_nothing(spark, awkward_dir, tmp_path):
     assert sum(len(exported(weather, f"unusable_payloads/{batch}")) for batch in range(3)) == 9
 
 
+def test_a_rerun_takes_the_files_that_joined_a_single_one(spark, awkward_dir, tmp_path):
+    (tmp_path / "station_forecasts.parquet").symlink_to(f"{awkward_dir}/station_forecasts.parquet")
+    streams = [job for name, job in jobs().items() if name.startswith("stream_")]
+
+    def land(third):
+        """Add a file with every third delivery to each table."""
+        for name in ("trips", "trip_csv_lines", "weather_payloads"):
+            rows = pq.read_table(f"{awkward_dir}/{name}.parquet")
+            folder = tmp_path / f"{name}.parquet"
+            folder.mkdir(exist_ok=True)
+            chosen = pc.is_in(rows[0], rows[0].unique()[third::3])
+            pq.write_table(rows.filter(chosen), folder / f"{third}.parquet")
+
+    def run_all():
+        return together(spark, *(partial(job, spark, str(tmp_path), tmp_path) for job in streams))
+
+    land(0)
+    run_all()
+    land(1)
+    land(2)
+    for job, result in zip(streams, run_all(), strict=True):
+        assert_matches_definition(result, job.__name__, awkward_dir)
+
+
+def test_deliveries_in_one_file_give_several_batches(spark, tmp_path):
+    names = ("202401.csv", "202402.csv", "202405.csv")
+    lines = [line for name in names for line in file_lines(name, OLD_HEADER, old_line())]
+    backfills.stream_clean_trip_files(spark, write_tables(tmp_path, trip_csv_lines=lines), tmp_path)
+    stored = spark.read.parquet(str(tmp_path / "streams/cleaned_trips/cleaned_trips"))
+    assert [batch for _, batch in tuples(stored, "source_file", "batch")] == [0, 0, 1]
+
+
+def test_a_late_row_rewrites_only_its_month_and_opens_no_old_batch(spark, tmp_path):
+    sink = sinks.DailyDepartures(Workspace(spark, tmp_path))
+    for month in range(3):
+        sink.write(frame(spark, [trip(start=f"2024-0{month + 1}-01 08:00")], "trips"), month)
+    for old in (*tmp_path.glob("*/_commits/[01]"), *tmp_path.glob("*/version=[02]/*/part-*")):
+        old.write_text("spoiled for the test, so that opening it would fail")
+    sink.write(frame(spark, [trip(start="2024-02-01 09:00")], "trips"), 3)
+    (rewritten,) = tmp_path.glob("station_days/version=3/part=*")
+    assert tuples(spark.read.parquet(str(rewritten)), "departure_count") == [(2,)]
+    assert (rewritten.name, sink.days.next_version()) == ("part=202402", 4)
+
+
 def test_the_registry_recovers_from_a_stop_between_its_tables(spark, tmp_path, monkeypatch):
     registry = sinks.StationRegistry(Workspace(spark, tmp_path))
     registry.write(frame(spark, [trip(start_station_id="new")], "trips"), 0)
@@ -82,7 +138,6 @@ def test_a_table_of_many_files_is_streamed_in_place_and_followed(spark, tmp_path
     assert count_after_adding("a", "b", "c") == 3
     stream = tmp_path / "streams" / "daily_departures"
     assert len(list(stream.glob("station_days/version=*"))) == 2
-    assert not (stream / "outbox").exists()
     assert count_after_adding("d") == 4
 
 

@@ -1,13 +1,28 @@
 """The whole study in one folder, from ZIP files to new sites, as the README runs it."""
 
+import io
 import shutil
 import zipfile
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from spokecast import cli
-from tests.builders import exported
+from spokecast.plans import end_to_end
+from spokecast.schemas import WEATHER
+from spokecast.settings import Boosting
+from tests.builders import OLD_HEADER, exported, old_line, tuples, write_tables
+from tests.compare import run_definition
+
+FEW_TREES = Boosting(trees=3)
+
+
+def archive_of(name, *lines):
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        archive.writestr(name, "\n".join(lines))
+    return content.getvalue()
 
 
 def test_each_job_finds_what_the_earlier_ones_wrote(spark, sample_dir, tmp_path):
@@ -42,8 +57,68 @@ def test_each_job_finds_what_the_earlier_ones_wrote(spark, sample_dir, tmp_path)
         for model in ("baseline", "poi_only")
     }
 
-    publish("grid_demand_scoring", "--model-dir", str(tmp_path / "poi_only_model"))
+    publish("grid_demand_scoring")
     promising = [int(cell["grid_id"]) for cell in exported(tmp_path, "grid_opportunities")]
     sites = result_of("spaced_site_selection").sort_values("pick_order").cell_id.tolist()
     assert sites[0] == promising[0]
     assert set(sites) <= set(promising)
+
+
+def test_from_archives_alone_to_predictions(spark, sample_dir, tmp_path, monkeypatch):
+    lines = pd.read_parquet(f"{sample_dir}/trip_csv_lines.parquet").sort_values("line_no")
+    archives = [
+        (f"{number}/201501-ostrel-tripdata.zip", archive_of(f"t{name[-4:]}", *file.line_text))
+        for number, (name, file) in enumerate(lines.groupby("source_file"))
+    ]
+    broken = ("x/201501-ostrel-tripdata.zip", b"made up for the test")
+    data_dir = write_tables(tmp_path, trip_archives=[*archives, broken])
+    result = end_to_end.archives_to_predictions(spark, data_dir, tmp_path, FEW_TREES)
+
+    days = run_definition("files_to_features", sample_dir).to_pandas()
+    days = days.query("2015 <= year <= 2024 and year != 2020").set_index(["station_name", "date"])
+    found = result.toArrow().to_pandas().set_index(days.index.names)
+    numbers = ["latitude", "longitude", "nearby_avg_popularity", "departure_count"]
+    pd.testing.assert_frame_equal(found[numbers], days[numbers], check_like=True)
+    train = found.query("split == 'train'")
+    assert len(train) == (days.year < 2024).sum()
+    errors = train.predicted_departure_count - train.departure_count
+    assert (errors**2).mean() < train.departure_count.var(ddof=0)
+    importances = exported(tmp_path / "without_weather", "location_importances")
+    used = {row["feature"] for row in importances}
+    assert len(used - set(WEATHER)) == len(used) == 9
+    assert len(exported(tmp_path, "corrupt_archives")) == 1
+
+    for step in ("unpack_trip_archives", "publish_cleaned_trips", "publish_model"):
+        monkeypatch.delattr(end_to_end, step)
+    assert tuples(end_to_end.archives_to_predictions(spark, data_dir, tmp_path)) == tuples(result)
+
+
+def test_archives_without_training_years_give_no_predictions(spark, tmp_path):
+    archive = archive_of("t.csv", OLD_HEADER, old_line())
+    data_dir = write_tables(tmp_path, trip_archives=[("x/202407-ostrel-tripdata.zip", archive)])
+    result = end_to_end.archives_to_predictions(spark, data_dir, boosting=FEW_TREES)
+    assert tuples(result, "split", "predicted_departure_count") == [("test", None)]
+
+
+def test_from_files_to_ranked_sites(spark, sample_dir, tmp_path, monkeypatch):
+    result = end_to_end.files_to_sites(spark, sample_dir, tmp_path, boosting=FEW_TREES)
+    cells = result.toArrow().to_pandas().sort_values("grid_id")
+    assert cells.grid_id.tolist() == list(range(1892))
+    assert cells.predicted_demand.corr(cells.actual_demand) > 0
+    days = run_definition("files_to_features", sample_dir).to_pandas().query("year == 2024")
+    on_grid = days.query("42.227 <= latitude < 42.4205 and -71.191 <= longitude < -70.993")
+    means = on_grid.groupby("station_name").departure_count.mean()
+    assert cells.actual_demand.sum() == pytest.approx(means.sum())
+    assert cells.station_count.sum() == len(means)
+
+    ranks = cells[["predicted_demand", "station_count"]].rank(method="first", ascending=False)
+    assert np.array_equal(cells[["predicted_rank", "station_rank"]], ranks)
+    sides = np.array(["neither", "stations_only", "predicted_only", "both"])
+    for k in (20, 100):
+        assert (cells[f"top{k}_side"] == sides[(ranks <= k) @ [2, 1]]).all()
+    overlap = [row for row in exported(tmp_path, "top_cell_overlap") if row["k"] == "100"]
+    assert len(overlap) == (cells.top100_side == "both").sum()
+    assert "nearby_shops_count" in exported(tmp_path, "grid_comparison")[0]
+
+    monkeypatch.delattr(end_to_end, "publish_model")
+    assert tuples(end_to_end.files_to_sites(spark, sample_dir, tmp_path)) == tuples(result)
