@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokecast.llm.texts import MEGABYTE
-from spokecast.operators.ranking import top_k
+from spokecast.operators.joins import lookup_join
 
 Weights = dict[str, np.ndarray]
 
+# So many times the wanted rows stay in the draw, to make up for chance and for repeated rows.
+_SPARE_TURNS = 4
+
 
 @dataclass(frozen=True)
 class Training:
     """The bounds of the training sample, and the schedule of the optimizer.
 
     A network is fitted on at most ``max_documents`` whole labelled texts of ``max_bytes`` in all.
-    The bounds apply to nothing else: every text is scored, and in full.
+    A text of over a quarter of those bytes is not among them. The bounds apply to nothing else:
+    every text is scored, and in full.
     """
 
     max_documents: int = 4000
@@ -40,17 +44,27 @@ def labelled_sample(
 
     ``labels`` has ``doc_id`` and ``label``, and is joined to ``texts`` on those of the two that
     both have. Null ids and labels are left out, and each pair of them counts once. ``balanced``
-    takes the labels in turn, so that rare ones are learned too. Ids are drawn first, so the only
-    texts that leave their tasks are the chosen ones.
+    takes the labels about in turn, so that rare ones are learned too. Ids are drawn first, so the
+    only texts that leave their tasks are the chosen ones.
     """
     keys = [name for name in ("doc_id", "label") if name in texts.columns]
-    draw = [F.xxhash64("doc_id", F.lit(training.seed)), "doc_id", "label"]
-    chosen = labels.dropna().distinct()
+    known = labels.dropna()
     if "label" not in keys:
-        chosen = chosen.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
+        known = known.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     if balanced:
-        chosen, draw = top_k(chosen, ["label"], draw, training.max_documents, "turn"), ["turn", *draw]
-    chosen = chosen.orderBy(*draw).limit(training.max_documents)
+        sized = lookup_join(known, known.groupBy("label").count(), "label", salt_by=["doc_id"])
+    else:
+        sized = known.withColumn("count", F.lit(known.count()))
+    # A uniform hash times the number of rows estimates a row's rank among them, without any sort.
+    uniform = F.xxhash64("doc_id", F.lit(training.seed)) / 2.0**64 + 0.5
+    draw = ["turn", "doc_id", "label"]
+    chosen = (
+        sized.select((uniform * F.col("count")).alias("turn"), "doc_id", "label")
+        .where(F.col("turn") < _SPARE_TURNS * training.max_documents)
+        .distinct()
+        .orderBy(*draw)
+        .limit(training.max_documents)
+    )
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy(*draw))
     sample = (
         texts.join(F.broadcast(chosen), keys)
