@@ -6,25 +6,30 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from spokecast import plans
 from spokecast.streaming import backfills
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs_in(*modules: ModuleType) -> Jobs:
     """The public functions of ``(spark, data_dir)``, apart from the shared ``load_`` helpers."""
-    modules = [
-        importlib.import_module(f"{plans.__name__}.{module.name}")
-        for module in pkgutil.iter_modules(plans.__path__)
-    ]
     return {
         name: function
-        for module in (*modules, backfills)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith(("_", "load_"))
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def jobs() -> Jobs:
+    """The batch and stream jobs of the demand study."""
+    names = (f"{plans.__name__}.{module.name}" for module in pkgutil.iter_modules(plans.__path__))
+    return jobs_in(*map(importlib.import_module, names), backfills)

@@ -1,4 +1,4 @@
-"""Run a demand analytics job on a folder of input tables."""
+"""Run a job on a folder of input tables."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from functools import partial
 from typing import Any
 
-from spokecast.catalog import jobs
+from spokecast.catalog import Jobs, jobs
 from spokecast.session import build_session
 from spokecast.sources.files import MissingInputError
 
@@ -37,11 +37,11 @@ def _parse_option(default: Any, text: str) -> Any:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Jobs) -> argparse.ArgumentParser:
     """A subcommand per job, with an option per parameter of its function."""
     parser = argparse.ArgumentParser(prog="spokecast", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(available.items()):
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.add_argument("data_dir", help="the folder of the inputs")
@@ -59,10 +59,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and print or store its result. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save_to, shown_rows = jobs()[options.pop("job")], options.pop("save"), options.pop("show")
+def main(arguments: Sequence[str] | None = None, available: Jobs | None = None) -> int:
+    """Run one of the available jobs, and print or store its result. Returns the exit status."""
+    available = available or jobs()
+    options = vars(build_parser(available).parse_args(arguments))
+    job = available[options.pop("job")]
+    save_to, shown_rows = options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("spokecast").setLevel(logging.INFO)
     try:
