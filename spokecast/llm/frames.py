@@ -1,9 +1,12 @@
-"""The corpus tables, and small DataFrame helpers that the operators share."""
+"""The corpus tables and model files, and small DataFrame helpers that the operators share."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from typing import Any
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_model_file(spark: SparkSession, path: str, fields: dict[str, Any]) -> None:
+    """Create a JSON file, with arrays as lists, that readers see either whole or not at all."""
+    files.commit_text(spark, path, json.dumps(fields, default=np.ndarray.tolist))
+
+
+def read_model_file(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The fields that ``write_model_file`` has stored."""
+    files.require(spark, path, "The saved model")
+    return json.loads(files.read_text(spark, path))
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; null for a null id.
 

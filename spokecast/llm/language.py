@@ -7,17 +7,25 @@ and its verdict is the mean of theirs, weighted by their bytes.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.functions.numeric import as_column
-from spokecast.llm.learning import Training, Weights, labelled_sample, minimize, random_layer
+from spokecast.llm.frames import read_model_file, write_model_file
+from spokecast.llm.learning import (
+    Training,
+    Weights,
+    as_weights,
+    labelled_sample,
+    minimize,
+    random_layer,
+)
 from spokecast.llm.texts import join_texts, offsets_of, owners, ranges, text_udf
 
 UNDETERMINED = "und"
@@ -120,6 +128,17 @@ class LanguageIdentifier:
         with_letters = F.when(F.regexp_like(text, F.lit(_ANY_LETTER)), as_column(text))
         return text_udf(self._predict_block, "lang string, score double")(with_letters)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new JSON file."""
+        write_model_file(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageIdentifier:
+        """The model that ``save`` has stored."""
+        stored = read_model_file(spark, path)
+        network = ByteNetwork(**stored["network"])
+        return cls(network, stored["languages"], as_weights(stored["weights"]))
+
     def _predict_block(self, texts: pa.Array) -> pa.Array:
         # Column 0 stands for no language, and wins only where there was nothing to vote.
         votes = np.zeros((len(texts), 1 + len(self.languages)))

@@ -77,6 +77,11 @@ def labelled_sample(
     return sample.select("text", "label").toArrow()
 
 
+def as_weights(stored: dict[str, list]) -> Weights:
+    """Arrays again, from the lists of a model file."""
+    return {name: np.array(values, np.float32) for name, values in stored.items()}
+
+
 def random_layer(random: np.random.Generator, inputs: int, outputs: int) -> np.ndarray:
     """Initial weights that keep the variance of their input."""
     return random.normal(0, inputs**-0.5, (inputs, outputs)).astype(np.float32)

@@ -16,7 +16,6 @@ token, each answered by a single shard.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokecast.llm import ngram_records as records
-from spokecast.llm.frames import in_repeatable_order
+from spokecast.llm.frames import in_repeatable_order, read_model_file, write_model_file
 from spokecast.llm.ngram_records import END, Router
 from spokecast.llm.ngram_trie import LOG10_STEP, NgramTrie, Nodes, quantise
 from spokecast.llm.texts import MEGABYTE, cut_by_weight, index_words, run_heads, text_blocks
@@ -41,6 +40,7 @@ from spokecast.session import new_scratch_path
 from spokecast.sources import files
 from spokecast.sources.task_files import Folder
 
+_DESCRIPTION = "model.json"
 _WORD_BLOCK_BYTES = 48 * MEGABYTE
 _LOOKUP_BYTES = MEGABYTE
 _PIECES_PER_SHARD = 8
@@ -193,7 +193,7 @@ def train_ngram_model(
     """
     spark, texts = docs.sparkSession, docs.select("text")
     folder = folder or new_scratch_path(spark, "ngrams")
-    if files.exists(spark, f"{folder}/model.json"):
+    if files.exists(spark, f"{folder}/{_DESCRIPTION}"):
         raise FileExistsError(f"There is a model in {folder} already.")
     counted = texts.mapInArrow(_count_words, "word long, count long")
     words = stage_as_table(counted.groupBy("word").agg(F.sum("count").alias("count")))
@@ -224,15 +224,13 @@ def train_ngram_model(
         "settings": asdict(settings),
         "router": router._asdict(),
     }
-    text = json.dumps(description, default=np.ndarray.tolist)
-    files.commit_text(spark, f"{folder}/model.json", text)
+    write_model_file(spark, f"{folder}/{_DESCRIPTION}", description)
     return model
 
 
 def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
     """The model that ``train_ngram_model`` has stored in a folder."""
-    files.require(spark, f"{folder}/model.json", "The n-gram model")
-    stored = json.loads(files.read_text(spark, f"{folder}/model.json"))
+    stored = read_model_file(spark, f"{folder}/{_DESCRIPTION}")
     arrays = {name: np.array(stored["router"][name], np.int64) for name in ("frequent", "counts")}
     router, settings = Router(**stored["router"] | arrays), Ngrams(**stored["settings"])
     uri = files.to_uri(spark, folder)

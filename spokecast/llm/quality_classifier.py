@@ -7,15 +7,23 @@ weighted mean is scored. All three parts are learned together from the document
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokecast.llm.learning import Training, Weights, labelled_sample, minimize, random_layer
+from spokecast.llm.frames import read_model_file, write_model_file
+from spokecast.llm.learning import (
+    Training,
+    Weights,
+    as_weights,
+    labelled_sample,
+    minimize,
+    random_layer,
+)
 from spokecast.llm.passages import Bags, describe_passages
 from spokecast.llm.texts import MEGABYTE, offsets_of, owners, text_blocks, text_udf
 
@@ -115,6 +123,17 @@ class QualityClassifier:
         """
         return text_udf(self._assess_block, "score double, attention array<float>")(text)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new JSON file."""
+        write_model_file(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        """The model that ``save`` has stored."""
+        stored = read_model_file(spark, path)
+        network, weights = AttentionNetwork(**stored.pop("network")), stored.pop("weights")
+        return cls(network, **as_weights(stored), weights=as_weights(weights))
+
     def _assess_block(self, texts: pa.Array) -> pa.Array:
         features, sizes = describe_passages(texts, self.network.passage_words)
         scaled = Bags((features - self.centre) / self.spread, sizes)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokecast.llm import queries
-from spokecast.llm.language import ByteNetwork, train_language_identifier
+from spokecast.llm.language import ByteNetwork, LanguageIdentifier, train_language_identifier
 from spokecast.llm.learning import Training, labelled_sample
 from tests.builders import frame, tuples
 from tests.llm.corpus import ODD_TEXTS, assert_gradients_match, documents, table_rows
@@ -42,7 +42,7 @@ def test_held_out_accuracy_without_the_held_out_labels(spark, sample_dir, tmp_pa
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) >= 0.98
 
 
-def test_odd_rows_and_the_end_of_a_long_text(spark):
+def test_odd_rows_and_the_end_of_a_long_text(spark, tmp_path):
     taught = [(1, "abab baba " * 20, "ab"), (2, "zz zzz " * 20, "zz"), (3, "12", "digits")]
     untaught = [(4, None, "null"), (None, "no id", "nameless"), (5, "no language", None)]
     identifier = train_language_identifier(documents(spark, 2 * taught + untaught), BRIEFLY)
@@ -54,6 +54,10 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
     assert [row for row in found if row[1] == "und"] == [(n, "und", 0) for n in (None, 1, 2, 3, 20)]
     assert found[-1] == (21, "zz", pytest.approx(35 / 40, abs=0.01))
 
+    identifier.save(spark, f"{tmp_path}/model.json")
+    reloaded = LanguageIdentifier.load(spark, f"{tmp_path}/model.json")
+    assert predictions(documents(spark, rows), reloaded) == found
+
 
 def test_empty_tables(odd_docs, no_docs):
     identifier = train_language_identifier(no_docs)

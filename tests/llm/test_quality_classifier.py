@@ -11,6 +11,7 @@ from spokecast.llm import queries
 from spokecast.llm.passages import Bags
 from spokecast.llm.quality_classifier import (
     AttentionNetwork,
+    QualityClassifier,
     keep_high_quality,
     train_quality_classifier,
 )
@@ -73,6 +74,12 @@ def test_odd_rows(odd_docs, classifier):
     assert scores[1] == pytest.approx(scores[2])
 
 
+def test_a_reloaded_classifier_scores_the_same(spark, odd_docs, classifier, tmp_path):
+    classifier.save(spark, f"{tmp_path}/model.json")
+    reloaded = QualityClassifier.load(spark, f"{tmp_path}/model.json")
+    assert assessed(odd_docs, reloaded) == assessed(odd_docs, classifier)
+
+
 def test_empty_tables(spark, odd_docs, no_docs):
     untrained = train_quality_classifier(odd_docs, frame(spark, [], LABELS))
     assert {row[1] for row in assessed(odd_docs, untrained)} == {0.5}
