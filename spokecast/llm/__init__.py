@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with its tasks, so the package need not be installed on the executors.
+# Task code travels with its tasks, so the package need not be installed on the executors. It
+# may therefore use nothing from the rest of the library but ``sources.task_files``.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,7 +16,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokecast.functions.numeric import as_column
 from spokecast.llm.frames import read_model_file, write_model_file
 from spokecast.llm.learning import (
     Training,
@@ -125,20 +124,10 @@ class LanguageIdentifier:
         The score is that language's probability, and a tie goes to the first name. A null text, a
         text without a letter and a model that has seen no language give ``und`` with score 0.
         """
-        with_letters = F.when(F.regexp_like(text, F.lit(_ANY_LETTER)), as_column(text))
+        column = F.col(text) if isinstance(text, str) else text
+        with_letters = F.when(column.rlike(_ANY_LETTER), column)
         return text_udf(self._predict_block, "lang string, score double")(with_letters)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in a new JSON file."""
-        write_model_file(spark, path, asdict(self))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> LanguageIdentifier:
-        """The model that ``save`` has stored."""
-        stored = read_model_file(spark, path)
-        network = ByteNetwork(**stored["network"])
-        return cls(network, stored["languages"], as_weights(stored["weights"]))
-
     def _predict_block(self, texts: pa.Array) -> pa.Array:
         # Column 0 stands for no language, and wins only where there was nothing to vote.
         votes = np.zeros((len(texts), 1 + len(self.languages)))
@@ -199,3 +188,15 @@ def train_language_identifier(
 
     minimize(weights, on_random_crops, training)
     return LanguageIdentifier(network, languages.tolist(), weights)
+
+
+def save_language_identifier(spark: SparkSession, model: LanguageIdentifier, path: str) -> None:
+    """Store the model in a new JSON file."""
+    write_model_file(spark, path, asdict(model))
+
+
+def load_language_identifier(spark: SparkSession, path: str) -> LanguageIdentifier:
+    """The model that ``save_language_identifier`` has stored."""
+    stored = read_model_file(spark, path)
+    network = ByteNetwork(**stored["network"])
+    return LanguageIdentifier(network, stored["languages"], as_weights(stored["weights"]))

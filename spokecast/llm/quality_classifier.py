@@ -123,17 +123,6 @@ class QualityClassifier:
         """
         return text_udf(self._assess_block, "score double, attention array<float>")(text)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in a new JSON file."""
-        write_model_file(spark, path, asdict(self))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
-        """The model that ``save`` has stored."""
-        stored = read_model_file(spark, path)
-        network, weights = AttentionNetwork(**stored.pop("network")), stored.pop("weights")
-        return cls(network, **as_weights(stored), weights=as_weights(weights))
-
     def _assess_block(self, texts: pa.Array) -> pa.Array:
         features, sizes = describe_passages(texts, self.network.passage_words)
         scaled = Bags((features - self.centre) / self.spread, sizes)
@@ -176,6 +165,18 @@ def train_quality_classifier(
     return QualityClassifier(network, centre, spread, weights)
 
 
+def save_quality_classifier(spark: SparkSession, model: QualityClassifier, path: str) -> None:
+    """Store the model in a new JSON file."""
+    write_model_file(spark, path, asdict(model))
+
+
+def load_quality_classifier(spark: SparkSession, path: str) -> QualityClassifier:
+    """The model that ``save_quality_classifier`` has stored."""
+    stored = read_model_file(spark, path)
+    network, weights = AttentionNetwork(**stored.pop("network")), stored.pop("weights")
+    return QualityClassifier(network, **as_weights(stored), weights=as_weights(weights))
+
+
 def keep_high_quality(
     docs: DataFrame, classifier: QualityClassifier, threshold: float = 0.5
 ) -> DataFrame:

@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokecast.llm import queries
-from spokecast.llm.language import ByteNetwork, LanguageIdentifier, train_language_identifier
+from spokecast.llm.language import (
+    ByteNetwork,
+    load_language_identifier,
+    save_language_identifier,
+    train_language_identifier,
+)
 from spokecast.llm.learning import Training, labelled_sample
 from tests.builders import frame, tuples
 from tests.llm.corpus import ODD_TEXTS, assert_gradients_match, documents, table_rows
@@ -54,8 +59,8 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, tmp_path):
     assert [row for row in found if row[1] == "und"] == [(n, "und", 0) for n in (None, 1, 2, 3, 20)]
     assert found[-1] == (21, "zz", pytest.approx(35 / 40, abs=0.01))
 
-    identifier.save(spark, f"{tmp_path}/model.json")
-    reloaded = LanguageIdentifier.load(spark, f"{tmp_path}/model.json")
+    save_language_identifier(spark, identifier, f"{tmp_path}/model.json")
+    reloaded = load_language_identifier(spark, f"{tmp_path}/model.json")
     assert predictions(documents(spark, rows), reloaded) == found
 
 

@@ -11,8 +11,9 @@ from spokecast.llm import queries
 from spokecast.llm.passages import Bags
 from spokecast.llm.quality_classifier import (
     AttentionNetwork,
-    QualityClassifier,
     keep_high_quality,
+    load_quality_classifier,
+    save_quality_classifier,
     train_quality_classifier,
 )
 from tests.builders import frame, tuples
@@ -75,8 +76,8 @@ def test_odd_rows(odd_docs, classifier):
 
 
 def test_a_reloaded_classifier_scores_the_same(spark, odd_docs, classifier, tmp_path):
-    classifier.save(spark, f"{tmp_path}/model.json")
-    reloaded = QualityClassifier.load(spark, f"{tmp_path}/model.json")
+    save_quality_classifier(spark, classifier, f"{tmp_path}/model.json")
+    reloaded = load_quality_classifier(spark, f"{tmp_path}/model.json")
     assert assessed(odd_docs, reloaded) == assessed(odd_docs, classifier)
 
 
