@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # A zone with clock changes, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/New_York",
+        # As on a cluster, tasks cannot import the package from the working directory.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
