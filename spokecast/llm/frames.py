@@ -13,9 +13,21 @@ from pyspark.sql import functions as F
 from spokecast.sources import files
 from spokecast.sources.tables import input_path
 
+_BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts go to Python in batches of 8 MB, unless the session has chosen a size.
+
+    A task holds several copies of a batch outside the JVM's heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_CONF, None) is None:
+        spark.conf.set(_BATCH_BYTES_CONF, "8m")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a corpus folder, with all its columns."""
+    """The table ``<name>.parquet`` of a corpus folder, in a session that is ready for texts."""
+    limit_batches(spark)
     path = input_path(data_dir, name)
     files.require(spark, path, f"Input table '{name}'")
     return spark.read.parquet(path)

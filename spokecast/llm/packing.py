@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokecast.llm.frames import in_repeatable_order
-from spokecast.llm.texts import MEGABYTE, text_blocks
+from spokecast.llm.texts import MEGABYTE, release_memory, text_blocks
 from spokecast.llm.tokenization import ID_TYPE, TextEncoder
 
 _ID_BYTES = ID_TYPE.itemsize
@@ -170,6 +170,7 @@ def _pack_partition(
             rows = []
     if rows:
         yield pa.record_batch(list(zip(*rows)), _PIECE_SCHEMA)
+    release_memory()
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Packing()) -> DataFrame:

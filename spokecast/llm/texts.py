@@ -6,6 +6,8 @@ exceeds its size only when it is a single longer text.
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -58,6 +60,13 @@ def cut_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep it all."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _row_bytes(texts: Texts) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
 
@@ -85,7 +94,9 @@ def text_udf(
 
     def by_block(*columns: pa.Array) -> pa.Array:
         parts = cut_by_weight(_row_bytes(columns[0]), block_bytes)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        results = [function(*(column[part] for column in columns)) for part in parts]
+        release_memory()
+        return pa.concat_arrays(results)
 
     # The mark keeps Catalyst from evaluating the function again for each filter on its result.
     return F.arrow_udf(by_block, returns).asNondeterministic()
@@ -144,17 +155,20 @@ class IndexedWords(NamedTuple):
 
 def index_words(texts: Texts, lower: bool = False) -> IndexedWords:
     """Split at white space and number the words, so that costly work is done once per word."""
-    words, counts = [], []
+    parts, counts = [], []
     for part in cut_by_weight(_row_bytes(texts), MEGABYTE):
         found = split_words(texts[part], lower=lower)
-        words.append(found.to_arrow())
+        encoded = found.to_arrow().dictionary_encode()
+        narrow = np.min_scalar_type(len(encoded.dictionary))
+        parts.append((encoded.dictionary, encoded.indices.to_numpy().astype(narrow)))
         counts.append(np.diff(found.bounds))
-    bounds = offsets_of(np.concatenate(counts))
-    if not bounds[-1]:
-        return IndexedWords(pa.array([], pa.binary()), np.zeros(0, np.int32), bounds)
-    chunks = pa.chunked_array(words).dictionary_encode().chunks
-    ids = np.concatenate([chunk.indices.to_numpy() for chunk in chunks])
-    return IndexedWords(chunks[-1].dictionary, ids, bounds)
+    merged = pa.chunked_array(words for words, _ in parts).dictionary_encode().combine_chunks()
+    bounds, merged_ids = offsets_of(np.concatenate(counts)), merged.indices.to_numpy()
+    ids, done = np.empty(bounds[-1], np.int32), 0
+    for words, own_ids in parts:
+        ids[done : done + len(own_ids)] = merged_ids[own_ids]
+        merged_ids, done = merged_ids[len(words) :], done + len(own_ids)
+    return IndexedWords(merged.dictionary, ids, bounds)
 
 
 def sum_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -11,7 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from spokecast.llm.texts import Texts, binary_array, cut_by_weight, index_words, offsets_of
+from spokecast.llm.texts import (
+    Texts,
+    binary_array,
+    cut_by_weight,
+    index_words,
+    offsets_of,
+    release_memory,
+)
 
 ID_TYPE = np.dtype("<u4")
 
@@ -35,6 +42,16 @@ def _contents(values: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
     return data, np.frombuffer(offsets, np.int32, len(values) + 1)
 
 
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two strings per word: its folded letters and closing marks, or all of it and nothing."""
+    stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    is_plain = pc.match_substring_regex(stems, _ONLY_LETTERS)
+    data, offsets = _contents(pc.if_else(is_plain, pc.ascii_lower(words), words))
+    stem_ends = offsets[:-1] + pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()
+    edges = np.append(np.column_stack([offsets[:-1], stem_ends]), offsets[-1])
+    return binary_array(data, edges).cast(pa.string())
+
+
 class TextEncoder:
     """Encodes texts as a ``tokenizers`` definition does, without adding special tokens.
 
@@ -56,7 +73,9 @@ class TextEncoder:
             yield from (self._encode_one(text.as_py() or "") for text in texts)
             return
         words = index_words(texts)
+        release_memory()
         ids_by_word = self._encode_words(words.distinct.cast(pa.string()))
+        release_memory()
         for part in cut_by_weight(np.diff(words.bounds), _WORDS_PER_GATHER):
             bounds = words.bounds[part.start : part.stop + 1]
             data, offsets = _contents(ids_by_word.take(words.ids[bounds[0] : bounds[-1]]))
@@ -69,12 +88,8 @@ class TextEncoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. ``Word``, ``word,`` and ``word.`` share the work on their stem."""
-        stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
-        is_plain = pc.match_substring_regex(stems, _ONLY_LETTERS)
-        data, offsets = _contents(pc.if_else(is_plain, pc.ascii_lower(words), words))
-        stem_ends = offsets[:-1] + pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()
-        edges = np.append(np.column_stack([offsets[:-1], stem_ends]), offsets[-1])
-        halves = binary_array(data, edges).cast(pa.string()).dictionary_encode()
+        halves = _stems_and_marks(words).dictionary_encode()
+        release_memory()
         ids, id_offsets = _contents(self._encode_each(halves.dictionary).take(halves.indices))
         return binary_array(ids, id_offsets[::2])
 
