@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spokecast.llm.texts import MEGABYTE
 from spokecast.operators.joins import lookup_join
+from spokecast.operators.staging import stage
 
 Weights = dict[str, np.ndarray]
 
@@ -65,16 +66,19 @@ def labelled_sample(
         .orderBy(*draw)
         .limit(training.max_documents)
     )
-    bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy(*draw))
-    sample = (
+    fetched = stage(
         texts.join(F.broadcast(chosen), keys)
-        .groupBy(*chosen.columns)
+        .groupBy(*draw)
         .agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
         .where(F.octet_length("text") <= training.max_bytes // 4)
-        .withColumn("bytes_so_far", bytes_so_far)
+    )
+    affordable = (
+        fetched.select(*draw, F.octet_length("text").alias("bytes"))
+        .withColumn("bytes_so_far", F.sum("bytes").over(Window.orderBy(*draw)))
         .where(F.col("bytes_so_far") <= training.max_bytes)
     )
-    return sample.select("text", "label").toArrow()
+    sample = fetched.join(F.broadcast(affordable), draw, "left_semi").toArrow()
+    return sample.sort_by([(name, "ascending") for name in draw]).select(["text", "label"])
 
 
 def as_weights(stored: dict[str, list]) -> Weights:
