@@ -1,4 +1,8 @@
-"""Each operator applied to its whole table in a corpus folder, as a report with a row per item."""
+"""Each operator applied to its whole table in a corpus folder, as a report with a row per item.
+
+Where a report holds rows out from training, a row without an id is scored but never learned from,
+and its ``held_out`` is null.
+"""
 
 from __future__ import annotations
 
