@@ -3,6 +3,12 @@
 Each stage takes the session, all documents that its predecessor kept, and the corpus folder. All
 but the last return the columns of ``documents``. The filters come first, so that the later stages
 read less, and so that the copy of a text that stays is one that has passed them.
+
+Texts of any length are read whole. Null and empty ones fail the rules. A later stage that is given
+one scores it as empty, groups it with the other wordless texts, finds it clean, or packs its end
+id. Rows with a null id, language, source or length go through like any other, and extra columns are
+carried along whatever their names. Of repeated rows deduplication keeps one. Empty labels reject
+nothing, an empty benchmark cuts nothing, and no documents give no rows.
 """
 
 from __future__ import annotations
