@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokecast.operators.joins import lookup_join
+from spokecast.operators.joins import lookup_join, split_by_group_size
 from spokecast.operators.ranking import with_rank, with_running_totals
 from spokecast.operators.staging import stage_as_table
 
@@ -42,8 +42,10 @@ def _keyed_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text)))
     place = [F.isnull("turn").alias("unnumbered"), "turn", digest.alias("digest")]
+    # With the type that it has once stored, the key joins without a cast and a second shuffle.
+    key_type = f"struct<no_id: boolean, conv_id: {dict(turns.dtypes)['conv_id']}>"
     return turns.select(
-        F.struct(F.isnull("conv_id").alias("no_id"), "conv_id").alias("conversation"),
+        F.struct(F.isnull("conv_id"), "conv_id").cast(key_type).alias("conversation"),
         F.struct(*place).alias("place"),
         role.alias("role"),
         text.alias("text"),
@@ -54,17 +56,30 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """Each distinct turn with its ``position`` and the 128-bit hash of its conversation so far.
 
     The hash rolls on by adding a term for the turn and its position. Being a sum, it can be
-    computed in slices of a long conversation and be put together from their totals.
+    computed in slices of a conversation that is too long for one task, and be put together from
+    their totals.
     """
-    numbered = with_rank(turns.select(*_TURN).distinct(), ["conversation"], ["place"], "position")
     terms = {
         lane: F.xxhash64(F.lit(lane), "position", "place.digest").cast("decimal(20, 0)")
         for lane in _LANES
     }
-    terms["turns"] = F.lit(1)
-    rolled = with_running_totals(numbered, ["conversation"], ["position"], terms)
-    is_whole = F.col("position") == F.col("turns_in_all")
-    return stage_as_table(rolled.select(*_TURN, *_PREFIX, is_whole.alias("is_whole")))
+    places = turns.select(*_TURN)
+    usual, endless = split_by_group_size(places, places.groupBy("conversation").count(), ["place"])
+    in_order = Window.partitionBy("conversation").orderBy("place")
+    prefixes = (
+        usual.repartition("conversation")
+        .distinct()
+        .withColumn("position", F.row_number().over(in_order).cast("long"))
+        .withColumns({f"{lane}_so_far": F.sum(terms[lane]).over(in_order) for lane in _LANES})
+        .withColumn("is_whole", F.lead("position").over(in_order).isNull())
+    )
+    if endless is not None:
+        numbered = with_rank(endless.distinct(), ["conversation"], ["place"], "position")
+        weights = terms | {"turns": F.lit(1)}
+        rolled = with_running_totals(numbered, ["conversation"], ["position"], weights)
+        marked = rolled.withColumn("is_whole", F.col("position") == F.col("turns_in_all"))
+        prefixes = prefixes.union(marked.select(*prefixes.columns))
+    return stage_as_table(prefixes)
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def test_snapshots_branches_and_one_endless_conversation(strained_spark):
         for conv_id in range(120)
         for turn in range(chance.randint(1, 4))
     ]
-    rows += [(conv_id, n, "user", str(n)) for conv_id in (299, 300) for n in range(conv_id)]
+    rows += [(conv_id, n, "user", str(n)) for conv_id in (-2, -299, -300) for n in range(-conv_id)]
     parts = render_maximal_conversations(log(strained_spark, rows), ChatTemplate(part_turns=3))
     joined = {}
     for *conversation, _, text in tuples(parts, "conv_id", "n_turns", "n_copies", "part", "text"):

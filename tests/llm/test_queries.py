@@ -22,6 +22,11 @@ def test_texts_take_one_narrow_scan_and_no_shuffle(spark, sample_dir, report):
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<doc_id:bigint,text:string>"]
 
 
+def test_turns_are_rendered_where_they_are_gathered(strained_spark, sample_dir):
+    plan = plan_of(queries.rendered_conversations(strained_spark, sample_dir))
+    assert "Exchange" not in plan[: plan.index("functions=[collect_set")]
+
+
 def test_rules_read_the_texts_once_and_use_no_python(spark, sample_dir, monkeypatch):
     plans, stage = [], quality_rules.stage_as_table
     monkeypatch.setattr(
