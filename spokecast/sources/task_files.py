@@ -28,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BLOCK_BYTES = 1 << 20
 _BLOCK_LINES = 1 << 13
 _LONGEST_NAME_BYTES = 255
+# Hadoop cannot read a file with a colon in its name.
+_ESCAPES = {ord(character): f"%{ord(character):02X}" for character in "%/:\0"}
 
 MEMBER_SCHEMA = pa.schema(
     [
@@ -54,7 +56,7 @@ _ZIP_ERRORS = (
 
 def _safe_name(name: str) -> str:
     """A single path element for a name from the data. Ordinary names are left as they are."""
-    escaped = name.replace("%", "%25").replace("/", "%2F").replace("\0", "%00")
+    escaped = name.translate(_ESCAPES)
     if len(escaped.encode()) <= _LONGEST_NAME_BYTES:
         return escaped
     return f"{escaped[:20]}~{hashlib.sha256(name.encode()).hexdigest()}~{escaped[-20:]}"

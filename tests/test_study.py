@@ -94,7 +94,7 @@ def test_from_archives_alone_to_predictions(spark, sample_dir, tmp_path, monkeyp
 
 
 def test_archives_without_training_years_give_no_predictions(spark, tmp_path):
-    archive = archive_of("t.csv", OLD_HEADER, old_line())
+    archive = archive_of("trips 12:00 [a].csv", OLD_HEADER, old_line())
     data_dir = write_tables(tmp_path, trip_archives=[("x/202407-ostrel-tripdata.zip", archive)])
     result = end_to_end.archives_to_predictions(spark, data_dir, boosting=FEW_TREES)
     assert tuples(result, "split", "predicted_departure_count") == [("test", None)]
