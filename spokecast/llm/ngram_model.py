@@ -75,8 +75,10 @@ class Ngrams:
 
     The prior after a word of count ``c`` weighs ``strength * sqrt(strength**2 + c)``, since the
     number of different words that follow a word grows about as the root of its count. ``c`` is
-    taken as 0 beyond the frequent words. The two sizes never change a score.
+    taken as 0 beyond the frequent words.
 
+    The two sizes never change a score. A block sends one packet to each shard, and packets of only
+    a few n-grams are wasteful. So beyond some 100 GB of text, raise both as far as memory allows.
     With bigrams a shard is bounded whatever the corpus. At higher orders all n-grams that end in
     the same two words share a shard, which then grows with the different contexts of that pair.
     """

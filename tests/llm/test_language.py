@@ -70,9 +70,9 @@ def test_empty_tables(odd_docs, no_docs):
     assert predictions(no_docs, identifier) == []
 
 
-def test_the_sample_keeps_its_bounds_and_the_rare_label(spark):
+def test_the_sample_keeps_its_bounds_and_the_rare_label(either_spark):
     rows = [(number, "rare" if number == 7 else "common", f"{number:010}") for number in range(99)]
-    texts = frame(spark, rows, "doc_id bigint, label string, text string")
+    texts = frame(either_spark, rows, "doc_id bigint, label string, text string")
 
     def sample(rows, **bounds):
         return labelled_sample(rows, rows.drop("text"), Training(**bounds), balanced=True)

@@ -95,6 +95,6 @@ def test_one_row_of_each_group_stays(spark, near_copies):
     assert kept.where("doc_id = 9").first().text == "another text under the same id"
 
 
-def test_one_of_repeated_rows_stays(spark):
-    docs = documents(spark, [(2, "again"), (2, "again"), (3, "again"), (4, "alone")])
+def test_one_of_repeated_rows_stays(either_spark):
+    docs = documents(either_spark, [(2, "again"), (2, "again"), (3, "again"), (4, "alone")])
     assert tuples(drop_near_duplicates(docs), "doc_id") == [(2,), (4,)]
