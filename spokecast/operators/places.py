@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from spokecast.functions.outlines import (
     outline_touches_square,
     usable_outline,
 )
+from spokecast.operators.joins import fan_out_join, lookup_join
 from spokecast.operators.spatial import box_join
-from spokecast.operators.staging import stage
+from spokecast.operators.staging import size_of, stage
 from spokecast.schemas import BOX, NEARBY_COUNTS, PARK_AREA, POSITION, SURROUNDINGS
 from spokecast.settings import WALKING_REACH_METERS
 
@@ -42,6 +44,13 @@ AREA_FLAGS = {
 
 COUNT_TOTAL = f"({' + '.join(NEARBY_COUNTS.values())})"
 
+# What each place adds to the sites near it.
+_AMOUNTS = (*NEARBY_COUNTS, "area_sqm")
+
+# So many points in a patch of about 25 m are a crowd, which is summed before it meets the sites.
+_PATCH_DEGREES = 2.0**-12
+_CROWD_POINTS = 16
+
 
 def categorize(pois: DataFrame) -> DataFrame:
     """One row per place and category that its tags match."""
@@ -82,26 +91,57 @@ def surroundings(
         "poi_id",
         *BOX,
         "area_sqm",
-        *(f"({CATEGORY_TAGS[name]}) AS {name}" for name in NEARBY_COUNTS),
+        *(f"bigint({CATEGORY_TAGS[name]}) AS {name}" for name in NEARBY_COUNTS),
     )
-    near = _near(places, sites.select(*position).distinct(), position, meters)
-    if shape == "circle":
+    squares = sites.select(*position).distinct().withColumns(search_square(*position, meters))
+    if shape == "square":
+        near = _amounts_in_squares(places.where(HAS_FINITE_BOX), squares)
+    else:
+        near = box_join(places.where(HAS_FINITE_BOX), squares, "poi_id")
         lat, lon = position
         nearest_lat = f"greatest(lat_min, least(lat_max, {lat}))"
         nearest_lon = f"greatest(lon_min, least(lon_max, {lon}))"
         near = near.where(haversine_km(lat, lon, nearest_lat, nearest_lon) <= meters / 1000)
     found = near.groupBy(*position).agg(
-        *(F.expr(f"count_if({name}) AS {column}") for name, column in NEARBY_COUNTS.items()),
+        *(F.sum(name).alias(column) for name, column in NEARBY_COUNTS.items()),
         F.sum("area_sqm").alias(PARK_AREA),
     )
     joined = sites.join(found, list(position), "left").select(*sites.columns, *SURROUNDINGS)
     return joined.fillna(0, list(SURROUNDINGS))
 
 
-def _near(places: DataFrame, sites: DataFrame, position: Sequence[str], meters: float) -> DataFrame:
-    """Pair each place that has a finite box with the sites whose search square it meets."""
-    squares = sites.withColumns(search_square(*position, meters))
-    return box_join(places.where(HAS_FINITE_BOX), squares, "poi_id")
+def _amounts_in_squares(places: DataFrame, squares: DataFrame) -> DataFrame:
+    """Rows of a square and amounts that add up to those of the places whose box it meets.
+
+    A crowd that lies wholly in a square gives its totals in one row. Its points are visited only
+    for the squares whose edge cuts through it, about a tenth of those that it meets.
+    """
+    cell = ", ".join(f"rint({edge} / {_PATCH_DEGREES}D)" for edge in ("lat_min", "lon_min"))
+    places = places.selectExpr(
+        "*", f"IF(lat_min = lat_max AND lon_min = lon_max, xxhash64({cell}), NULL) AS patch"
+    )
+    sizes = places.where("patch IS NOT NULL").groupBy("patch").count()
+    crowded = stage(sizes.where(F.col("count") >= _CROWD_POINTS).drop("count"))
+    if not size_of(crowded).rows:
+        return box_join(places, squares, "poi_id")
+
+    loose, members = (
+        lookup_join(places, crowded, "patch", how, ["poi_id"]) for how in ("left_anti", "left_semi")
+    )
+    crowds = members.groupBy("patch").agg(
+        *(F.min(edge).alias(edge) for edge in ("lat_min", "lon_min")),
+        *(F.max(edge).alias(edge) for edge in ("lat_max", "lon_max")),
+        *(F.sum(amount).alias(amount) for amount in _AMOUNTS),
+    )
+    met = box_join(stage(crowds), squares, "patch")
+    inside = F.expr("lat_min >= south AND lat_max <= north AND lon_min >= west AND lon_max <= east")
+    cut = met.where(~inside).select("patch", *squares.columns)
+    parts = (
+        box_join(loose, squares, "poi_id"),
+        met.where(inside),
+        fan_out_join(members, cut, ["patch"], ["poi_id"]).where(inside),
+    )
+    return reduce(DataFrame.union, (part.select(*squares.columns, *_AMOUNTS) for part in parts))
 
 
 def with_area_flags(sites: DataFrame) -> DataFrame:
@@ -126,7 +166,8 @@ def parks_by_outline(
         "poi_id", *BOX, "outline", "area_sqm", "(size(polygons) > 0) IS NOT TRUE AS is_point"
     )
     touches = F.col("is_point") | outline_touches_square("outline")
-    return _near(outlined, positions, POSITION, meters).select(
+    squares = positions.withColumns(search_square(*POSITION, meters))
+    return box_join(outlined.where(HAS_FINITE_BOX), squares, "poi_id").select(
         "station_name", "poi_id", "area_sqm", touches.alias("touches_outline")
     )
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokecast.catalog import jobs
-from spokecast.operators import network
+from spokecast.operators import network, places
 from spokecast.operators.components import connected_components
 from spokecast.operators.joins import lookup_join
 from spokecast.operators.quantiles import exact_quantiles, medians_of_counted_groups
@@ -18,7 +18,7 @@ from spokecast.operators.siting import spaced_sites
 from spokecast.operators.spatial import box_join, nearest_others, radius_totals
 from spokecast.operators.staging import size_of, stage
 from spokecast.schemas import BOX
-from tests.builders import frame, tuples
+from tests.builders import frame, park, place, rectangle, tuples
 from tests.compare import assert_matches_definition
 
 
@@ -190,6 +190,26 @@ def test_a_dense_district_is_paired_by_many_tasks_under_a_broadcast(spark):
     assert np.bincount([row[2] for row in found]).max() < len(found) / 5
 
 
+def test_crowds_of_places_count_the_same_summed_as_one_by_one(either_spark):
+    chance, reach = random.Random(10), math.degrees(500 / 6_371_009)
+    shops = [(chance.gauss(0, size), chance.gauss(0, size)) for size in [2e-4] * 900 + [5e-3] * 99]
+    sites = [(chance.uniform(-0.005, 0.005), chance.uniform(-0.005, 0.005)) for _ in range(80)]
+    shops.append((sites[0][0] + reach, sites[0][1]))
+    pois = [place(number, *spot, shop="books") for number, spot in enumerate(shops)]
+    found = places.surroundings(
+        frame(either_spark, sites, "latitude double, longitude double"),
+        frame(either_spark, [*pois, park(-1, rectangle(-0.01, 0.01, -0.01, 0.01))], "pois"),
+    )
+
+    def count_near(lat, lon):
+        width = reach / math.cos(math.radians(lat))
+        return sum(lat - reach <= y <= lat + reach and abs(x - lon) <= width for y, x in shops)
+
+    rows = tuples(found, "latitude", "longitude", "nearby_shops_count", "nearby_parks_area_sqm")
+    area = pytest.approx((0.02 / reach * 500) ** 2)
+    assert rows == [(*site, count_near(*site), area) for site in sorted(sites)]
+
+
 @pytest.fixture
 def scattered():
     """Positions in a town, in a crowd, on one spot, across the antimeridian and around a pole."""
