@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import string
+import struct
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -11,21 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from spokecast.llm.texts import (
-    Texts,
-    binary_array,
-    cut_by_weight,
-    index_words,
-    offsets_of,
-    release_memory,
-)
+from spokecast.llm.texts import Texts, binary_array, cut_by_weight, index_words, release_memory
 
 ID_TYPE = np.dtype("<u4")
 
-_CLOSING_MARKS = ".,;:!?"
-# The last letter must be one in every Unicode version, and stay one in lower case, unlike U+0130.
-_ONLY_LETTERS = r"^\pL*[a-zA-ZÀ-ÖØ-öø-įı-ɏ]$"
-_WORDS_PER_CALL = 512
+# A stem is a word of Latin-1 letters. No normalization joins or splits them, in either case.
+_STEM = "^[a-zA-ZÀ-ÖØ-öø-ÿ]+$"
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_WORDS_AT_ONCE = 1 << 12
 _WORDS_PER_GATHER = 1 << 17
 
 
@@ -36,6 +31,10 @@ def vocabulary_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _contents(values: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
     """The bytes and offsets of a binary array that is no slice of another."""
     _, offsets, data = values.buffers()
@@ -43,10 +42,10 @@ def _contents(values: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
 
 
 def _stems_and_marks(words: pa.Array) -> pa.Array:
-    """Two strings per word: its folded letters and closing marks, or all of it and nothing."""
-    stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
-    is_plain = pc.match_substring_regex(stems, _ONLY_LETTERS)
-    data, offsets = _contents(pc.if_else(is_plain, pc.ascii_lower(words), words))
+    """Two strings per word: its folded stem and closing marks, or all of it and nothing."""
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    is_plain = pc.match_substring_regex(stems, _STEM)
+    data, offsets = _contents(pc.if_else(is_plain, pc.utf8_lower(words), words))
     stem_ends = offsets[:-1] + pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()
     edges = np.append(np.column_stack([offsets[:-1], stem_ends]), offsets[-1])
     return binary_array(data, edges).cast(pa.string())
@@ -56,16 +55,21 @@ class TextEncoder:
     """Encodes texts as a ``tokenizers`` definition does, without adding special tokens.
 
     An uncased tokenizer that drops white space gives a word the same ids wherever it stands. For
-    such a one the ids of a block's distinct words are found once and then copied, which is about
-    ten times faster. Any other tokenizer is given the whole texts.
+    such a one the ids of a block's distinct words are found once and then copied, which is many
+    times faster. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        apart = b"".join(map(self._encode_one, ["one", ",", "two", "?!", "one"]))
-        self._is_wordwise = self._encode_one(" One, \n TWO?!\tone") == apart
+        apart = b"".join(map(self._encode_one, ["one", ",", "twö", "?!", "one"]))
+        self._is_wordwise = self._encode_one(" One, \n TWÖ?!\tone") == apart
+        self._split_stem = self._tokenizer.model.tokenize
+        if self._is_wordwise:
+            self._spelling = {ord(letter): self._as_model_sees(letter) for letter in _SMALL_LETTERS}
+            directly = self._encode_stem(_SMALL_LETTERS)
+            self._is_wordwise = directly == self._encode_one(_SMALL_LETTERS)
 
     def encode(self, texts: Texts) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; none for a null text."""
@@ -83,8 +87,16 @@ class TextEncoder:
                 yield data[start:end].to_pybytes()
 
     def _encode_one(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _as_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    def _encode_stem(self, stem: str) -> bytes:
+        """A stem needs no splitting, so it goes straight to the tokenizer's model."""
+        return _packed([token.id for token in self._split_stem(stem.translate(self._spelling))])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. ``Word``, ``word,`` and ``word.`` share the work on their stem."""
@@ -94,10 +106,10 @@ class TextEncoder:
         return binary_array(ids, id_offsets[::2])
 
     def _encode_each(self, words: pa.Array) -> pa.Array:
-        ids, counts = bytearray(), np.zeros(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += np.array(encoding.ids, ID_TYPE).tobytes()
-            np.add.at(counts, first + np.array(encoding.word_ids, np.int64), 1)
-        return binary_array(ids, offsets_of(counts * ID_TYPE.itemsize))
+        encoded = [pa.array([], pa.binary())]
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[first : first + _WORDS_AT_ONCE]
+            kinds = zip(some.to_pylist(), pc.match_substring_regex(some, _STEM).to_pylist())
+            ids = [(self._encode_stem if stem else self._encode_one)(word) for word, stem in kinds]
+            encoded.append(pa.array(ids, pa.binary()))
+        return pa.concat_arrays(encoded)

@@ -55,7 +55,7 @@ def test_the_fill_is_the_best_of_all_choices(available, room):
     assert chosen <= Counter(available)
 
 
-FRAGMENTS = [*"aJÉİΣß你1'.,! \n ̌\x1c", "'s", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aJÉÿİΣß你1'.,! \n ̌\x1c", "'s", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @settings(deadline=None, database=None, max_examples=200)
