@@ -8,7 +8,6 @@ benchmark goes to the tasks in blocks of bounded size, each of which takes one p
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -47,6 +46,7 @@ _FINDINGS = {
     "spans": _SPANS,
     "item_ids": "array<string>",
     "remainder": "string",
+    "rejoins": "boolean",
 }
 
 
@@ -140,6 +140,11 @@ def _remainders(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(remainders, pa.binary()).view(pa.string())
 
 
+def _has_occurrence(texts: pa.Array, phrases: _Phrases) -> np.ndarray:
+    words = split_words(texts, _SEPARATORS, lower=True)
+    return np.diff(np.searchsorted(np.sort(_occurrences(words, phrases)[1]), words.bounds)) > 0
+
+
 def _search_shard(phrases: _Phrases, texts: pa.Array, earlier_spans: pa.Array) -> pa.Array:
     words = split_words(texts, _SEPARATORS, lower=True)
     patterns, firsts = _occurrences(words, phrases)
@@ -152,16 +157,39 @@ def _search_shard(phrases: _Phrases, texts: pa.Array, earlier_spans: pa.Array) -
         np.append(ends, origins + earlier.field("end_word").to_numpy()),
     )
     item_ids = _items_by_text(words, phrases, patterns, firsts)
-    columns = [np.diff(words.bounds), n_hit, spans, item_ids, _remainders(texts, spans)]
+    remainders = _remainders(texts, spans)
+    rejoins = _has_occurrence(remainders, phrases)
+    columns = [np.diff(words.bounds), n_hit, spans, item_ids, remainders, rejoins]
     return pa.StructArray.from_arrays(columns, list(_FINDINGS))
 
 
-def _phrase_blocks(benchmark: DataFrame, settings: Decontamination) -> Iterator[_Phrases]:
+def _item_blocks(benchmark: DataFrame, settings: Decontamination) -> list[DataFrame]:
     items = stage(benchmark.selectExpr("CAST(item_id AS string)", "text").distinct())
     blocks = max(1, math.ceil(size_of(items).bytes / settings.benchmark_block_bytes))
-    for block in range(blocks):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block)
-        yield _Phrases.of(some.toArrow(), settings.window_words)
+    block_of = F.pmod(F.xxhash64("item_id", "text"), blocks)
+    return [items.where(block_of == block) for block in range(blocks)]
+
+
+def _search(
+    docs: DataFrame, blocks: list[DataFrame], settings: Decontamination, text: str, into: str
+) -> DataFrame:
+    """All findings, of which ``rejoins`` says that the remainder has a window of the last block."""
+    spans, item_ids = F.array().cast(_SPANS), F.array().cast("array<string>")
+    findings = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
+    for number, items in enumerate(blocks):
+        if number:
+            docs = stage_as_table(docs)
+            spans, item_ids = docs[into]["spans"], docs[into]["item_ids"]
+        phrases = _Phrases.of(items.toArrow(), settings.window_words)
+        search = text_udf(partial(_search_shard, phrases), findings, settings.shard_bytes)
+        latest = spare_name(docs, f"{into}_latest")
+        all_ids = F.sort_array(F.array_union(item_ids, F.col(latest)["item_ids"]))
+        docs = (
+            docs.withColumn(latest, search(text, spans))
+            .withColumn(into, F.col(latest).withField("item_ids", all_ids))
+            .drop(latest)
+        )
+    return docs
 
 
 def find_contamination(
@@ -183,21 +211,8 @@ def find_contamination(
     marks words but is not listed. Items that share an id are listed once. Every row is judged by
     its own text, and an empty benchmark leaves all of them clean.
     """
-    spans, item_ids = F.array().cast(_SPANS), F.array().cast("array<string>")
-    findings = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
-    for number, phrases in enumerate(_phrase_blocks(benchmark, settings)):
-        if number:
-            docs = stage_as_table(docs)
-            spans, item_ids = docs[into]["spans"], docs[into]["item_ids"]
-        search = text_udf(partial(_search_shard, phrases), findings, settings.shard_bytes)
-        latest = spare_name(docs, f"{into}_latest")
-        all_ids = F.sort_array(F.array_union(item_ids, F.col(latest)["item_ids"]))
-        docs = (
-            docs.withColumn(latest, search(text, spans))
-            .withColumn(into, F.col(latest).withField("item_ids", all_ids))
-            .drop(latest)
-        )
-    return docs
+    searched = _search(docs, _item_blocks(benchmark, settings), settings, text, into)
+    return searched.withColumn(into, F.col(into).dropFields("rejoins"))
 
 
 def remove_contamination(
@@ -210,15 +225,12 @@ def remove_contamination(
     """
     found, cut = spare_name(docs, "found"), spare_name(docs, "cut")
     n_hit, n_words = F.col(found)["n_hit"], F.col(found)["n_words"]
-    shortened = (
-        find_contamination(docs, benchmark, settings, into=found)
-        .where((n_hit == 0) | (n_hit < n_words))
+    *earlier_blocks, _ = blocks = _item_blocks(benchmark, settings)
+    cleaned = (
+        _search(docs, blocks, settings, "text", found)
+        .where(((n_hit == 0) | (n_hit < n_words)) & ~F.col(found)["rejoins"])
         .withColumn(cut, F.col(found)["remainder"])
-        .drop(found)
-    )
-    return (
-        find_contamination(shortened, benchmark, settings, text=cut, into=found)
-        .where(n_hit == 0)
-        .withColumn("text", F.coalesce(cut, "text"))
-        .drop(found, cut)
     )
+    if earlier_blocks:
+        cleaned = _search(cleaned, earlier_blocks, settings, cut, found).where(n_hit == 0)
+    return cleaned.withColumn("text", F.coalesce(cut, "text")).drop(found, cut)

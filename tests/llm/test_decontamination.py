@@ -100,19 +100,21 @@ def test_overlapping_and_touching_occurrences_become_one_span(spark):
     ]
 
 
-def test_removal_cuts_the_passages_and_leaves_clean_rows_alone(spark):
+@pytest.mark.parametrize("sizes", [Decontamination(), Decontamination(benchmark_block_bytes=150)])
+def test_removal_cuts_the_passages_and_leaves_clean_rows_alone(spark, sizes):
     rows = [
         (1, f"Çà, {LONG_ITEM.upper()}. Et là same-row"),
         (2, f"({LONG_ITEM})"),
         (3, f"same {LONG_ITEM} row, which the cut would join"),
+        (3, f"w1 {LONG_ITEM} w2, likewise"),
         (4, "Nothing  to\ncut"),
         (5, None),
         (6, ""),
     ]
     docs = documents(spark, rows)
-    cleaned = remove_contamination(docs, benchmark(spark, ITEMS))
+    cleaned = remove_contamination(docs, benchmark(spark, ITEMS), sizes)
     assert cleaned.columns == docs.columns
-    assert tuples(cleaned, "doc_id", "text") == [(1, "Çà, . Et là "), *rows[3:]]
+    assert tuples(cleaned, "doc_id", "text") == [(1, "Çà, . Et là "), *rows[4:]]
 
 
 def test_empty_tables(spark, odd_docs, no_docs):
