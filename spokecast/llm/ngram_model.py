@@ -25,7 +25,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -33,8 +32,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from spokecast.llm import ngram_records as records
 from spokecast.llm.frames import in_repeatable_order, read_model_file, write_model_file
 from spokecast.llm.ngram_records import END, Router
+from spokecast.llm.ngram_routes import Cell, Routes, exchange
 from spokecast.llm.ngram_trie import LOG10_STEP, NgramTrie, Nodes, quantise
-from spokecast.llm.texts import MEGABYTE, cut_by_weight, index_words, run_heads, text_blocks
+from spokecast.llm.texts import MEGABYTE, index_words, run_heads, text_blocks
 from spokecast.operators.staging import stage_as_table
 from spokecast.session import new_scratch_path
 from spokecast.sources import files
@@ -44,20 +44,14 @@ _DESCRIPTION = "model.json"
 _WORD_BLOCK_BYTES = 48 * MEGABYTE
 _LOOKUP_BYTES = MEGABYTE
 _PIECES_PER_SHARD = 8
+_FREQUENT_PHRASES = 1 << 16
+# Beyond this number of shards, a task builds several in turn.
+_MOST_TASKS = 1 << 16
 # At most this many words can each have the share of the tokens that makes a word a frequent one.
 _CANDIDATE_WORDS = 1 << 21
 # Logarithms travel as integers in these units, so their sums do not depend on the order of adding.
 _FIXED_POINT = 2**32
 
-# A block's records for one shard, or its answers. A row without them has the block's ids.
-_CELLS = pa.schema(
-    {
-        "shard": pa.int32(),
-        "block": pa.int64(),
-        "packed": pa.binary(),
-        "doc_ids": pa.list_(pa.int64()),
-    }
-)
 _SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -71,26 +65,26 @@ _SCORES = pa.schema(
 
 @dataclass(frozen=True)
 class Ngrams:
-    """The order and smoothing of a model, and two sizes that bound a task's memory.
+    """The order and smoothing of a model, and three sizes that never change a score.
 
     The prior after a word of count ``c`` weighs ``strength * sqrt(strength**2 + c)``, since the
     number of different words that follow a word grows about as the root of its count. ``c`` is
     taken as 0 beyond the frequent words.
 
-    The two sizes never change a score. A block sends one packet to each shard, and packets of only
-    a few n-grams are wasteful. So beyond some 100 GB of text, raise both as far as memory allows.
-    With bigrams a shard is bounded whatever the corpus. At higher orders all n-grams that end in
-    the same two words share a shard, which then grows with the different contexts of that pair.
+    ``shard_tokens`` and ``block_bytes`` set how much of the model and of the texts a task holds.
+    A block is split into ``max_fan_out`` cells at most, and more shards than that are reached
+    through relays. By default that takes none up to 8 billion tokens, and one up to 35 trillion.
     """
 
     order: int = 2
     strength: float = 32.0
     shard_tokens: int = 1 << 21
     block_bytes: int = 8 * MEGABYTE
+    max_fan_out: int = 1 << 12
 
     def __post_init__(self) -> None:
-        if self.order < 2:
-            raise ValueError("The order of an n-gram model must be at least 2.")
+        if min(self.order, self.max_fan_out) < 2:
+            raise ValueError("The order and the fan-out of an n-gram model must be at least 2.")
 
 
 @dataclass(frozen=True)
@@ -108,6 +102,11 @@ class NgramModel:
         """All counts after adding one to each word and one for all unknown words."""
         return self.tokens + self.distinct + 1
 
+    @property
+    def routes(self) -> Routes:
+        """How n-grams get to the shards."""
+        return Routes.of(self.router, self.settings.block_bytes, self.settings.max_fan_out)
+
     def prior_weight(self, codes: np.ndarray) -> np.ndarray:
         """How many tokens the prior counts for after each word."""
         strength = self.settings.strength
@@ -130,19 +129,57 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([hashes, counts], ["word", "count"])
 
 
-def _route(
-    batches: Iterator[pa.RecordBatch], model: NgramModel, by_text: bool
+def _count_phrases(
+    batches: Iterator[pa.RecordBatch], router: Router, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    blocks = text_blocks(batches, model.settings.block_bytes)
-    partition = TaskContext.get().partitionId()
-    for number, block in enumerate(blocks, partition << 32):
-        words = index_words(block["text"], lower=True)
-        cells = model.router.cells(words, model.settings.order, by_text)
-        rows = [{"shard": shard, "block": number, "packed": packed} for shard, packed in cells]
-        if by_text:
-            shard, doc_ids = partition % model.router.shards, block["doc_id"].to_pylist()
-            rows.append({"shard": shard, "block": number, "doc_ids": doc_ids})
-        yield pa.RecordBatch.from_pylist(rows, _CELLS)
+    for block in text_blocks(batches, block_bytes):
+        for rows in router.phrases_of_split_words(index_words(block["text"], lower=True)):
+            phrases = pa.FixedSizeListArray.from_arrays(rows[:-1].T.ravel(), router.order)
+            yield pa.record_batch({"phrase": phrases.cast(pa.list_(pa.int64())), "count": rows[-1]})
+
+
+def _with_frequent_phrases(router: Router, texts: DataFrame, block_bytes: int) -> Router:
+    """Count the suffixes of several words that end too many n-grams for one shard.
+
+    Shorter phrases win ties, so the suffixes of a chosen phrase are chosen too.
+    """
+    count = partial(_count_phrases, router=router, block_bytes=block_bytes)
+    frequent = (
+        texts.mapInArrow(count, "phrase array<long>, count long")
+        .groupBy("phrase")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= router.piece_tokens)
+        .orderBy(F.desc("count"), F.array_position("phrase", records.NO_WORD), "phrase")
+        .limit(_FREQUENT_PHRASES)
+        .toArrow()
+    )
+    phrases = np.array(frequent["phrase"].to_pylist(), np.int64).reshape(-1, router.order).T
+    return router._replace(phrases=phrases, phrase_counts=frequent["count"].to_numpy())
+
+
+def _fit_router(texts: DataFrame, settings: Ngrams) -> tuple[Router, int, int]:
+    """The router for some texts, the number of their tokens, and how many distinct ones."""
+    counted = texts.mapInArrow(_count_words, "word long, count long")
+    words = stage_as_table(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    totals = words.selectExpr("sum(count)", "count(*)", f"sum(IF(word = {END}, count, 0))").first()
+    tokens, distinct, ends = (total or 0 for total in totals)
+    frequent = (
+        words.where((F.col("word") != END) & (F.col("count") > tokens // _CANDIDATE_WORDS))
+        .orderBy(F.desc("count"), "word")
+        .limit(records.FREQUENT_WORDS)
+        .toArrow()
+    )
+    router = Router(
+        frequent=frequent["word"].to_numpy(),
+        counts=np.concatenate([[ends], frequent["count"].to_numpy(), [0]]),
+        phrases=np.zeros((settings.order, 0), np.int64),
+        phrase_counts=np.zeros(0, np.int64),
+        shards=max(1, math.ceil(tokens / settings.shard_tokens)),
+        piece_tokens=max(1, settings.shard_tokens // _PIECES_PER_SHARD),
+    )
+    if settings.order > 2:
+        router = _with_frequent_phrases(router, texts, settings.block_bytes)
+    return router, tokens, distinct
 
 
 def _build_trie(model: NgramModel, ngrams: np.ndarray, repeats: np.ndarray) -> NgramTrie:
@@ -159,8 +196,12 @@ def _build_trie(model: NgramModel, ngrams: np.ndarray, repeats: np.ndarray) -> N
         heads = np.flatnonzero(is_head)
         parents, counts = node_of[heads], np.add.reduceat(repeats, heads)
         predicted, previous = codes[ngrams[:2, heads]]
+        if depth + 1 < len(ngrams):
+            # A shard has seen only its share of a frequent suffix, but the router knows the total.
+            suffixes = codes[ngrams[: depth + 1, heads]]
+            counts = np.maximum(counts, model.router.suffix_count(suffixes))
         if depth == 0:
-            word_counts = np.maximum(counts, model.router.frequent_count(predicted))
+            word_counts = counts
             dividend, divisor = model.word_terms(predicted, word_counts)
         else:
             # No context reaches back beyond the start of its text, or is as long as the order.
@@ -173,18 +214,24 @@ def _build_trie(model: NgramModel, ngrams: np.ndarray, repeats: np.ndarray) -> N
     return NgramTrie.of(codes, word_counts, levels)
 
 
-def _write_shard(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
-    """Build the shard that has this task's number. A repeated task writes the same bytes."""
-    height = model.settings.order + 1
-    cells = (cell.as_py() for batch in batches for cell in batch["packed"])
-    rows = np.hstack([np.zeros((height, 0), np.int64), *(records.unpack(c, height) for c in cells)])
-    trie = _build_trie(model, rows[:-1], rows[-1])
-    with Folder(model.folder) as folder:
-        with folder.draft(_shard_name(TaskContext.get().partitionId())) as target:
-            trie.write(target)
-            size = target.tell()
-        folder.publish()
-    yield pa.record_batch({"ngrams": [len(trie.levels[-1].values)], "bytes": [size]})
+def _write_shards(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
+    """Build a shard from each run of sorted cells. A repeated task writes the same bytes.
+
+    Every shard gets the frequent phrases, since it may be asked for one after an unseen word.
+    """
+    phrases = np.pad(model.router.phrases, [(0, 1), (0, 0)])
+    cells = (cell for batch in batches for cell in batch.to_pylist())
+    for shard, own in groupby(cells, itemgetter("shard")):
+        parts = (records.unpack(cell["packed"]) for cell in own if cell["packed"])
+        rows = np.hstack([phrases, *parts])
+        trie = _build_trie(model, rows[:-1], rows[-1])
+        with Folder(model.folder) as folder:
+            with folder.draft(_shard_name(shard)) as target:
+                trie.write(target)
+                size = target.tell()
+            folder.publish()
+        ngrams = len(trie.levels[-1].values) - phrases.shape[1]
+        yield pa.record_batch({"ngrams": [ngrams], "bytes": [size]})
 
 
 def train_ngram_model(
@@ -200,27 +247,15 @@ def train_ngram_model(
     folder = folder or new_scratch_path(spark, "ngrams")
     if files.exists(spark, f"{folder}/{_DESCRIPTION}"):
         raise FileExistsError(f"There is a model in {folder} already.")
-    counted = texts.mapInArrow(_count_words, "word long, count long")
-    words = stage_as_table(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    totals = words.selectExpr("sum(count)", "count(*)", f"sum(IF(word = {END}, count, 0))").first()
-    tokens, distinct, ends = (total or 0 for total in totals)
-    frequent = (
-        words.where((F.col("word") != END) & (F.col("count") > tokens // _CANDIDATE_WORDS))
-        .orderBy(F.desc("count"), "word")
-        .limit(records.FREQUENT_WORDS)
-        .toArrow()
-    )
-    router = Router(
-        frequent=frequent["word"].to_numpy(),
-        counts=np.concatenate([[ends], frequent["count"].to_numpy(), [0]]),
-        shards=max(1, math.ceil(tokens / settings.shard_tokens)),
-        piece_tokens=max(1, settings.shard_tokens // _PIECES_PER_SHARD),
-    )
+    router, tokens, distinct = _fit_router(texts, settings)
     model = NgramModel(files.to_uri(spark, folder), settings, router, tokens, distinct)
+    every_shard = spark.range(router.shards).selectExpr("CAST(id AS int) AS shard")
     sizes = (
-        texts.mapInArrow(partial(_route, model=model, by_text=False), from_arrow_schema(_CELLS))
-        .repartitionById(router.shards, "shard")
-        .mapInArrow(partial(_write_shard, model=model), "ngrams long, bytes long")
+        model.routes.to_shards(texts, by_text=False)
+        .unionByName(every_shard, allowMissingColumns=True)
+        .repartitionById(min(router.shards, _MOST_TASKS), F.col("shard") % _MOST_TASKS)
+        .sortWithinPartitions("shard")
+        .mapInArrow(partial(_write_shards, model=model), "ngrams long, bytes long")
         .selectExpr("sum(ngrams) AS ngrams", "sum(bytes) AS bytes")
     )
     description = sizes.first().asDict() | {
@@ -236,50 +271,45 @@ def train_ngram_model(
 def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
     """The model that ``train_ngram_model`` has stored in a folder."""
     stored = read_model_file(spark, f"{folder}/{_DESCRIPTION}")
-    arrays = {name: np.array(stored["router"][name], np.int64) for name in ("frequent", "counts")}
+    lists = {name: value for name, value in stored["router"].items() if isinstance(value, list)}
+    arrays = {name: np.array(values, np.int64) for name, values in lists.items()}
     router, settings = Router(**stored["router"] | arrays), Ngrams(**stored["settings"])
     uri = files.to_uri(spark, folder)
     return NgramModel(uri, settings, router, stored["tokens"], stored["distinct"])
 
 
-def _answer_cells(model: NgramModel, trie: NgramTrie, cells: list[bytes]) -> Iterator[bytes]:
-    """Per cell, each text's tokens, known tokens, sum of log counts and sum of values."""
-    parts = [records.unpack(cell, model.settings.order + 2) for cell in cells]
-    ngrams = np.hstack([part[:-2] for part in parts])
-    values, counts = trie.look_up(ngrams)
-    # A word that the trie lacks is unknown, or frequent and never seen in this shard's contexts.
-    absent = np.flatnonzero(counts == 0)
-    counts[absent] = model.router.frequent_count(ngrams[0, absent])
-    values[absent] = quantise(np.divide(*model.word_terms(ngrams[0, absent], counts[absent])))
-    log_counts = np.rint(np.log10(counts + 1) * _FIXED_POINT)
-    terms = np.array([np.ones(len(counts)), counts > 0, log_counts, values])
-    for part in parts:
-        (texts, repeats), (own, terms) = part[-2:], np.hsplit(terms, [part.shape[1]])
-        sums = np.array([np.bincount(texts, row * repeats) for row in own])
-        present = np.flatnonzero(sums[0])
-        yield records.pack(np.vstack([present, sums[:, present]]).astype(np.int64))
-
-
-def _look_up(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
-    open_shard, trie = None, None
-    for batch in batches:
-        yield batch.filter(batch["packed"].is_null())
-        cells = (row for row in batch.to_pylist() if row["packed"])
-        for shard, group in groupby(cells, itemgetter("shard")):
-            if shard != open_shard:
-                open_shard, trie = shard, NgramTrie.open(f"{model.folder}/{_shard_name(shard)}")
-            rows = list(group)
-            for part in cut_by_weight([len(row["packed"]) for row in rows], _LOOKUP_BYTES):
-                answers = _answer_cells(model, trie, [row["packed"] for row in rows[part]])
-                answered = [row | {"packed": answer} for row, answer in zip(rows[part], answers)]
-                yield pa.RecordBatch.from_pylist(answered, _CELLS)
+class _Lookup:
+    """Answers a task's cells, and keeps the last shard open for the next ones."""
+
+    def __init__(self, model: NgramModel) -> None:
+        self._model, self._shard, self._trie = model, None, None
+
+    def __call__(self, cells: list[Cell]) -> Iterator[Cell]:
+        """Per cell, each text's tokens, known tokens, sum of log counts and sum of values."""
+        parts = [records.unpack(cell["packed"]) for cell in cells]
+        terms = self._terms(cells[0]["shard"], np.hstack([part[:-2] for part in parts]))
+        for cell, part in zip(cells, parts):
+            (texts, repeats), (own, terms) = part[-2:], np.hsplit(terms, [part.shape[1]])
+            yield cell | {"packed": records.pack(records.sum_by(texts[None], own * repeats))}
+
+    def _terms(self, shard: int, ngrams: np.ndarray) -> np.ndarray:
+        model = self._model
+        if shard != self._shard:
+            self._shard, self._trie = shard, NgramTrie.open(f"{model.folder}/{_shard_name(shard)}")
+        values, counts = self._trie.look_up(ngrams)
+        # A word that the trie lacks is unknown, or frequent and unseen in this shard's contexts.
+        absent = np.flatnonzero(counts == 0)
+        counts[absent] = model.router.frequent_count(ngrams[0, absent])
+        values[absent] = quantise(np.divide(*model.word_terms(ngrams[0, absent], counts[absent])))
+        log_counts = np.rint(np.log10(counts + 1) * _FIXED_POINT).astype(np.int64)
+        return np.array([np.ones_like(counts), counts > 0, log_counts, values])
 
 
 def _total_block(cells: pa.Table, smoothed_total: int) -> pa.Table:
     doc_ids = cells["doc_ids"].drop_null()[0].values
     sums = np.zeros((4, len(doc_ids)), np.int64)
     for answer in cells["packed"].drop_null():
-        rows = records.unpack(answer.as_py(), 1 + len(sums))
+        rows = records.unpack(answer.as_py())
         sums[:, rows[0]] += rows[1:]
     tokens, known, log_counts, values = sums
     unigram_scores = log_counts / _FIXED_POINT - tokens * math.log10(smoothed_total)
@@ -294,14 +324,10 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     A null text is an empty one. Rows with null or repeated ids are each scored by their own text.
     Other columns are ignored, and no rows give no rows.
     """
-    cells, smoothed_total = from_arrow_schema(_CELLS), model.smoothed_total
-    return (
-        in_repeatable_order(docs.select(F.col("doc_id").cast("long"), "text"))
-        .mapInArrow(partial(_route, model=model, by_text=True), cells)
-        # Any task can open any shard, so Spark is free to split those that are asked the most.
-        .hint("rebalance", "shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(partial(_look_up, model=model), cells)
-        .groupBy("block")
-        .applyInArrow(lambda block: _total_block(block, smoothed_total), from_arrow_schema(_SCORES))
+    routes, smoothed_total = model.routes, model.smoothed_total
+    texts = in_repeatable_order(docs.select(F.col("doc_id").cast("long"), "text"))
+    questions = routes.to_shards(texts, by_text=True)
+    answers = routes.to_blocks(exchange(questions, "shard", _Lookup(model), _LOOKUP_BYTES))
+    return answers.groupBy("block").applyInArrow(
+        lambda block: _total_block(block, smoothed_total), from_arrow_schema(_SCORES)
     )

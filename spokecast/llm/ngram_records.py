@@ -7,6 +7,7 @@ the whole vocabulary.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -22,7 +23,11 @@ from spokecast.llm.texts import IndexedWords, owners, run_heads
 # Closes each text and is the context of the next one's first word.
 END = 0
 FREQUENT_WORDS = 0xFFFE
+# No word has this code. It fills a phrase up to the length of an n-gram.
+NO_WORD = 0xFFFF
 
+# The number of packed rows, and the size of their byte planes.
+_HEADER = "<HI"
 _LONG_VALUE = 0xFFFF
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -37,10 +42,19 @@ def _mixed(codes: np.ndarray) -> np.ndarray:
     return (codes.view(np.uint64) * _MIXER >> 34).astype(np.int32)
 
 
+def _phrase_hashes(phrases: Sequence[np.ndarray]) -> pa.Array:
+    hashes = np.zeros(len(phrases[0]), np.uint64)
+    for codes in phrases:
+        hashes = (hashes ^ hashes >> 32) * _MIXER + codes.astype(np.uint64)
+    return pa.array(hashes)
+
+
 def sort_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts rows of small integers, and where in it each distinct row begins."""
+    """The order that sorts rows of natural numbers, and where in it each distinct row begins."""
     keys = np.zeros(len(columns[0]), np.int64)
     for column in columns:
+        if int(column.max(initial=0)).bit_length() > 31:
+            column = np.unique(column, return_inverse=True)[1]
         width = int(column.max(initial=0)).bit_length()
         if int(keys.max(initial=0)).bit_length() + width > 63:
             keys = np.unique(keys, return_inverse=True)[1]
@@ -50,21 +64,36 @@ def sort_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(run_heads(keys[order]))
 
 
+def sum_by(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The distinct columns of ``keys`` in sorted order, above the sums of their ``values``."""
+    in_order, heads = sort_rows(keys)
+    sums = np.add.reduceat(values.take(in_order, axis=1), heads, axis=1)
+    return np.vstack([keys.take(in_order[heads], axis=1), sums])
+
+
 def pack(rows: np.ndarray) -> bytes:
     """Compress integers: two byte planes for those that fit into them, then all others."""
     values = rows.ravel()
     short = np.minimum(values.view(np.uint64), _LONG_VALUE).astype("<u2")
     planes = zstandard.compress(short.view(np.uint8).reshape(-1, 2).T.tobytes(), 1)
     long = values[short == _LONG_VALUE].astype("<i8").tobytes()
-    return len(planes).to_bytes(4, "little") + planes + zstandard.compress(long, 1)
+    return struct.pack(_HEADER, len(rows), len(planes)) + planes + zstandard.compress(long, 1)
 
 
-def unpack(packed: bytes, height: int) -> np.ndarray:
-    """The ``height`` rows that were packed."""
-    middle = 4 + int.from_bytes(packed[:4], "little")
-    low, high = np.frombuffer(zstandard.decompress(packed[4:middle]), np.uint8).reshape(2, -1)
+def pack_by(groups: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each group with its columns packed, in the order that they have."""
+    in_order = np.argsort(groups, kind="stable")
+    for at in np.split(in_order, np.flatnonzero(run_heads(groups[in_order])))[1:]:
+        yield int(groups[at[0]]), pack(rows.take(at, axis=1))
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The rows that were packed."""
+    height, plane_bytes = struct.unpack_from(_HEADER, packed)
+    body = packed[struct.calcsize(_HEADER) :]
+    low, high = np.frombuffer(zstandard.decompress(body[:plane_bytes]), np.uint8).reshape(2, -1)
     values = high.astype(np.int64) << 8 | low
-    values[values == _LONG_VALUE] = np.frombuffer(zstandard.decompress(packed[middle:]), "<i8")
+    values[values == _LONG_VALUE] = np.frombuffer(zstandard.decompress(body[plane_bytes:]), "<i8")
     return values.reshape(height, -1)
 
 
@@ -72,43 +101,82 @@ class Router(NamedTuple):
     """Gives words their codes and n-grams their shards.
 
     ``frequent`` has the hashes of the words with codes 1, 2 and so on. ``counts`` is by code: first
-    the end token, then those words, then a 0 for all others. All n-grams that predict a word share
-    a shard, unless the word has more than ``piece_tokens`` tokens. Then they are spread over
-    several by the word before it.
+    the end token, then those words, then a 0 for all others. ``phrases`` has a column for each of
+    the most frequent suffixes of several words, last word first and filled up with ``NO_WORD``.
+
+    All n-grams with the same suffix share a shard, unless it is one of those words or phrases and
+    occurs ``piece_tokens`` times or more. Then they are spread over several by the word before it.
     """
 
     frequent: np.ndarray
     counts: np.ndarray
+    phrases: np.ndarray
+    phrase_counts: np.ndarray
     shards: int
     piece_tokens: int
 
+    @property
+    def order(self) -> int:
+        """The number of words in an n-gram."""
+        return len(self.phrases)
+
     def frequent_count(self, codes: np.ndarray) -> np.ndarray:
         """The corpus count of each frequent word, and 0 for any other."""
         return self.counts.take(codes, mode="clip")
 
-    def cells(self, words: IndexedWords, order: int, by_text: bool) -> Iterator[tuple[int, bytes]]:
-        """For each shard, the block's distinct n-grams as packed rows.
+    def suffix_count(self, suffixes: Sequence[np.ndarray]) -> np.ndarray:
+        """The corpus count of each column that is a frequent word or phrase, and else 0."""
+        if len(suffixes) == 1:
+            return self.frequent_count(suffixes[0])
+        as_long = np.count_nonzero(self.phrases != NO_WORD, axis=0) == len(suffixes)
+        known = _phrase_hashes(self.phrases[: len(suffixes), as_long])
+        places = pc.index_in(_phrase_hashes(suffixes), known).fill_null(-1).to_numpy()
+        return np.append(self.phrase_counts[as_long], 0)[places]
+
+    def shards_of(self, ngrams: Sequence[np.ndarray]) -> np.ndarray:
+        """The shard of each column of codes."""
+        shards = _mixed(ngrams[0]).astype(np.int64)
+        for length in range(1, len(ngrams)):
+            pieces = 1 + self.suffix_count(ngrams[:length]) // self.piece_tokens
+            shards += _mixed(ngrams[length]) % pieces
+        return shards % self.shards
+
+    def cells(self, words: IndexedWords, span: int, by_text: bool) -> Iterator[tuple[int, bytes]]:
+        """For each range of ``span`` shards, the block's distinct n-grams as packed rows.
 
         The rows are the predicted words, the ``order - 1`` words before them, the number of the
         text if ``by_text``, and how often each such column occurs.
         """
+        codes, ngrams = self._ngrams(words)
+        ranges = self.shards_of([codes[row] for row in ngrams]) // span
+        texts = [owners(np.diff(words.bounds) + 1)] if by_text else []
+        in_order, heads = sort_rows([ranges, *ngrams, *texts])
+        distinct, repeats = in_order[heads], np.diff(heads, append=len(ranges))
+        ranges = ranges[distinct]
+        for start, end in pairwise([*np.flatnonzero(run_heads(ranges)), len(ranges)]):
+            at = distinct[start:end]
+            rows = [*(codes[row[at]] for row in ngrams), *(row[at] for row in texts)]
+            yield int(ranges[start]), pack(np.array([*rows, repeats[start:end]]))
+
+    def phrases_of_split_words(self, words: IndexedWords) -> Iterator[np.ndarray]:
+        """For each length, the block's suffixes that may need splitting, above their counts."""
+        codes, ngrams = self._ngrams(words)
+        is_split = self.frequent_count(codes) >= self.piece_tokens
+        at = np.flatnonzero(is_split[ngrams[0]])
+        for length in range(2, self.order):
+            at = at[is_split[ngrams[length - 1][at]]]
+            phrases = np.full((self.order, len(at)), NO_WORD)
+            phrases[:length] = [codes[row[at]] for row in ngrams[:length]]
+            yield sum_by(phrases, np.ones((1, len(at)), np.int64))
+
+    def _ngrams(self, words: IndexedWords) -> tuple[np.ndarray, list[np.ndarray]]:
+        """A block's sorted codes, and as positions in them its tokens and the words before each."""
         hashes = word_hashes(words.distinct)
         ranks = pc.index_in(hashes, pa.array(self.frequent)).fill_null(-1).to_numpy()
         all_codes = np.append(np.where(ranks < 0, hashes, ranks + 1), END)
         codes, places = np.unique(all_codes, return_inverse=True)
         tokens = np.insert(places.astype(np.int32)[words.ids], words.bounds[1:], END)
         ngrams = [tokens, np.roll(tokens, 1)]
-        while len(ngrams) < order:
+        while len(ngrams) < self.order:
             ngrams.append(np.where(ngrams[-1] == END, END, np.roll(ngrams[-1], 1)))
-
-        mixed = _mixed(codes)
-        pieces = (1 + self.frequent_count(codes) // self.piece_tokens).astype(np.int32)
-        shards = (mixed[tokens] + mixed[ngrams[1]] % pieces[tokens]) % self.shards
-        texts = [owners(np.diff(words.bounds) + 1)] if by_text else []
-        in_order, heads = sort_rows([shards, *ngrams, *texts])
-        distinct, repeats = in_order[heads], np.diff(heads, append=len(tokens))
-        shards = shards[distinct]
-        for start, end in pairwise([*np.flatnonzero(run_heads(shards)), len(shards)]):
-            at = distinct[start:end]
-            rows = [*(codes[row[at]] for row in ngrams), *(row[at] for row in texts)]
-            yield int(shards[start]), pack(np.array([*rows, repeats[start:end]]))
+        return codes, ngrams

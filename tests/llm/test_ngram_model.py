@@ -3,15 +3,17 @@
 import math
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokecast.llm import ngram_records, queries
+from spokecast.llm import ngram_model, ngram_records, queries
 from spokecast.llm.ngram_model import Ngrams, load_ngram_model, score_documents, train_ngram_model
-from spokecast.llm.ngram_trie import LOG10_STEP
+from spokecast.llm.ngram_routes import Routes
+from spokecast.llm.ngram_trie import LOG10_STEP, NgramTrie
 from spokecast.llm.succinct import EliasFano
 from tests.builders import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, fold_case, in_order, prose, table_rows, words_of
@@ -114,6 +116,52 @@ def test_odd_rows_with_hot_words_split_and_rare_words_hashed(spark, tmp_path, mo
     assert_scores_match(tuples(found), rows, plain)
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_a_phrase_after_many_different_words_is_spread_over_the_shards(spark, tmp_path, order):
+    phrase = " ".join(["of", "the", "day"][: order - 1])
+    training = [(n, " ".join(f"u{n}x{k} {phrase}" for k in range(100))) for n in range(60)]
+    rows = [*training, (60, " ".join(f"unseen{k} {phrase}" for k in range(200)))]
+    sizes = Ngrams(order, shard_tokens=2000, block_bytes=8000, max_fan_out=4)
+    train_ngram_model(documents(spark, training), str(tmp_path), sizes)
+    held = [len(NgramTrie.open(p.as_uri()).levels[-1].values) for p in tmp_path.glob("shard-*")]
+    assert max(held) < 1.5 * sizes.shard_tokens
+    found = score_documents(documents(spark, rows), load_ngram_model(spark, str(tmp_path)))
+    assert_scores_match(tuples(found), rows, PlainModel([text for _, text in training], order))
+
+
+def test_a_frequent_phrase_counts_in_shards_that_never_saw_it(spark):
+    training = [(1, "always of the " * 2000)]
+    rows = [(n, f"unseen{n} of the") for n in range(40)]
+    model = train_ngram_model(documents(spark, training), settings=Ngrams(3, shard_tokens=1000))
+    found = score_documents(documents(spark, rows), model)
+    assert_scores_match(tuples(found), rows, PlainModel([training[0][1]], order=3))
+
+
+def test_relays_bound_the_cells_of_a_block_and_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(ngram_model, "_MOST_TASKS", 4)
+    rows = [*ODD_TEXTS, *((n, prose(n, 150)) for n in range(100, 200))]
+    docs = documents(spark, rows).repartition(7, "doc_id")
+    direct, relayed = (
+        train_ngram_model(docs, settings=Ngrams(2, 32.0, 2000, 4000, max_fan_out))
+        for max_fan_out in (100, 3)
+    )
+    assert (direct.routes.relays, relayed.routes.relays) == (0, 2)
+    many, few = (model.routes.to_shards(docs, by_text=False).count() for model in (direct, relayed))
+    assert few < many / 3
+    found = tuples(score_documents(docs, relayed))
+    assert found == tuples(score_documents(docs, direct))
+    assert_scores_match(found, rows, PlainModel([text for _, text in rows], order=2))
+
+
+@pytest.mark.parametrize(
+    ("shards", "fan_out", "relays"),
+    [(1, 1, 0), (4096, 4096, 0), (4097, 65, 1), (4096**2, 4096, 1), (4096**2 + 1, 257, 2)],
+)
+def test_routes_take_the_fewest_relays(shards, fan_out, relays):
+    routes = Routes.of(SimpleNamespace(shards=shards), block_bytes=1, max_fan_out=4096)
+    assert (routes.fan_out, routes.relays) == (fan_out, relays)
+
+
 def test_empty_tables(odd_docs, no_docs, tmp_path):
     model = train_ngram_model(no_docs, str(tmp_path))
     assert set(tuples(score_documents(odd_docs, model), "n_known", "score")) == {(0, 0)}
