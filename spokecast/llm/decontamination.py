@@ -1,16 +1,18 @@
 """Finding and removing benchmark passages with an FM-index per shard of the corpus.
 
 A task indexes a few megabytes of its documents at a time, searches the index for every window of
-the benchmark, locates the occurrences and merges them into spans. The corpus is never shuffled. The
-benchmark goes to the tasks in blocks of bounded size, each of which takes one pass.
+the benchmark, locates the occurrences and merges them into spans. The benchmark comes in blocks of
+bounded size, which a task takes in turn. So the corpus is read once and is neither shuffled nor
+copied, however large the benchmark is.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from spokecast.llm.fm_index import NO_SYMBOL, FMIndex
 from spokecast.llm.frames import spare_name
+from spokecast.llm.mapped_arrays import open_arrays, write_arrays
 from spokecast.llm.texts import (
     MEGABYTE,
     Words,
@@ -30,7 +33,10 @@ from spokecast.llm.texts import (
     sum_between,
     text_udf,
 )
-from spokecast.operators.staging import size_of, stage, stage_as_table
+from spokecast.operators.staging import size_of, stage
+from spokecast.session import new_scratch_path
+from spokecast.sources import files
+from spokecast.sources.task_files import Folder
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
@@ -46,7 +52,6 @@ _FINDINGS = {
     "spans": _SPANS,
     "item_ids": "array<string>",
     "remainder": "string",
-    "rejoins": "boolean",
 }
 
 
@@ -85,6 +90,49 @@ class _Phrases(NamedTuple):
         item_ids = items["item_id"].combine_chunks().take(item_of[np.argsort(pattern_of.ravel())])
         return cls(encoded.dictionary, patterns, _lists(item_ids, offsets_of(uses)))
 
+    def write(self, target: BinaryIO) -> None:
+        shape = np.array(self.patterns.shape)
+        write_arrays(target, [self.words, self.patterns.ravel(), shape, self.item_ids])
+
+    @classmethod
+    def open(cls, uri: str) -> _Phrases:
+        words, symbols, shape, item_ids = open_arrays(uri)
+        return cls(words, symbols.to_numpy().reshape(shape.to_pylist()), item_ids)
+
+
+class _Benchmark(NamedTuple):
+    """One block of phrases that travels with the tasks, and the files of any others."""
+
+    first: _Phrases
+    others: list[str]
+
+    def blocks(self) -> Iterator[_Phrases]:
+        yield self.first
+        yield from map(_Phrases.open, self.others)
+
+
+def _prepare(benchmark: DataFrame, settings: Decontamination) -> _Benchmark:
+    """Deal the items into blocks, and have tasks store all but the first in the shared folder."""
+    spark, window_words = benchmark.sparkSession, settings.window_words
+    items = stage(benchmark.selectExpr("CAST(item_id AS string)", "text").distinct())
+    blocks = max(1, math.ceil(size_of(items).bytes / settings.benchmark_block_bytes))
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), blocks))
+    first = _Phrases.of(dealt.where("block = 0").toArrow(), window_words)
+    if blocks == 1:
+        return _Benchmark(first, [])
+    uri = files.to_uri(spark, new_scratch_path(spark, "phrases"))
+
+    def store(block: pa.Table) -> pa.Table:
+        name = f"block-{block['block'][0]}.arrow"
+        with Folder(uri) as folder:
+            with folder.draft(name) as target:
+                _Phrases.of(block, window_words).write(target)
+            folder.publish()
+        return pa.table({"uri": [f"{uri}/{name}"]})
+
+    stored = dealt.where("block > 0").groupBy("block").applyInArrow(store, "uri string")
+    return _Benchmark(first, [row.uri for row in stored.collect()])
+
 
 def _lists(values: pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
@@ -103,10 +151,10 @@ def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarra
     return patterns, indexed[starts] - np.searchsorted(text_ends, indexed[starts])
 
 
-def _merge_spans(words: Words, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """Per text, the number of words in these ranges and the spans that they join up to."""
-    order = np.argsort(firsts)
-    firsts, reach = firsts[order], np.maximum.accumulate(ends[order])
+def _merge_spans(words: Words, longest: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Per text, its hit words and their spans, from the ``longest`` window that each word opens."""
+    firsts = np.flatnonzero(longest)
+    reach = np.maximum.accumulate(firsts + longest[firsts])
     texts = np.searchsorted(words.bounds, firsts, "right") - 1
     opens = np.ones(len(firsts), bool)
     opens[1:] = (firsts[1:] > reach[:-1]) | (texts[1:] != texts[:-1])
@@ -118,14 +166,23 @@ def _merge_spans(words: Words, firsts: np.ndarray, ends: np.ndarray) -> tuple[np
     return sum_between(ends - firsts, bounds), _lists(spans, bounds)
 
 
-def _items_by_text(
+def _found_items(
     words: Words, phrases: _Phrases, patterns: np.ndarray, firsts: np.ndarray
-) -> pa.ListArray:
+) -> pa.Table:
+    """The distinct pairs of a ``text`` and the ``id`` of an item that has a window in it."""
     texts = np.searchsorted(words.bounds, firsts, "right") - 1
     texts, patterns = np.unique([texts, patterns], axis=1)
     item_lists = phrases.item_ids.take(patterns)
     pairs = pa.table({"text": texts[item_lists.value_parent_indices()], "id": item_lists.flatten()})
-    pairs = pairs.drop_null().group_by(["text", "id"], False).aggregate([]).sort_by("text")
+    return _distinct(pairs.drop_null())
+
+
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+
+
+def _items_by_text(words: Words, found: list[pa.Table]) -> pa.ListArray:
+    pairs = _distinct(pa.concat_tables(found)).sort_by([("text", "ascending"), ("id", "ascending")])
     bounds = np.searchsorted(pairs["text"].to_numpy(), np.arange(len(words.bounds)))
     return _lists(pairs["id"].combine_chunks(), bounds)
 
@@ -140,56 +197,27 @@ def _remainders(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(remainders, pa.binary()).view(pa.string())
 
 
-def _has_occurrence(texts: pa.Array, phrases: _Phrases) -> np.ndarray:
+def _search_shard(benchmark: _Benchmark, texts: pa.Array) -> pa.StructArray:
     words = split_words(texts, _SEPARATORS, lower=True)
-    return np.diff(np.searchsorted(np.sort(_occurrences(words, phrases)[1]), words.bounds)) > 0
-
-
-def _search_shard(phrases: _Phrases, texts: pa.Array, earlier_spans: pa.Array) -> pa.Array:
-    words = split_words(texts, _SEPARATORS, lower=True)
-    patterns, firsts = _occurrences(words, phrases)
-    ends = firsts + np.count_nonzero(phrases.patterns[patterns] != NO_SYMBOL, axis=1)
-    earlier = earlier_spans.flatten()
-    origins = np.repeat(words.bounds[:-1], earlier_spans.value_lengths().to_numpy())
-    n_hit, spans = _merge_spans(
-        words,
-        np.append(firsts, origins + earlier.field("first_word").to_numpy()),
-        np.append(ends, origins + earlier.field("end_word").to_numpy()),
-    )
-    item_ids = _items_by_text(words, phrases, patterns, firsts)
-    remainders = _remainders(texts, spans)
-    rejoins = _has_occurrence(remainders, phrases)
-    columns = [np.diff(words.bounds), n_hit, spans, item_ids, remainders, rejoins]
+    longest, items = np.zeros(len(words.starts), np.int32), []
+    for phrases in benchmark.blocks():
+        patterns, firsts = _occurrences(words, phrases)
+        lengths = np.sum(phrases.patterns[patterns] != NO_SYMBOL, axis=1, dtype=longest.dtype)
+        np.maximum.at(longest, firsts, lengths)
+        items.append(_found_items(words, phrases, patterns, firsts))
+    n_hit, spans = _merge_spans(words, longest)
+    item_ids, remainders = _items_by_text(words, items), _remainders(texts, spans)
+    columns = [np.diff(words.bounds), n_hit, spans, item_ids, remainders]
     return pa.StructArray.from_arrays(columns, list(_FINDINGS))
 
 
-def _item_blocks(benchmark: DataFrame, settings: Decontamination) -> list[DataFrame]:
-    items = stage(benchmark.selectExpr("CAST(item_id AS string)", "text").distinct())
-    blocks = max(1, math.ceil(size_of(items).bytes / settings.benchmark_block_bytes))
-    block_of = F.pmod(F.xxhash64("item_id", "text"), blocks)
-    return [items.where(block_of == block) for block in range(blocks)]
-
-
-def _search(
-    docs: DataFrame, blocks: list[DataFrame], settings: Decontamination, text: str, into: str
-) -> DataFrame:
-    """All findings, of which ``rejoins`` says that the remainder has a window of the last block."""
-    spans, item_ids = F.array().cast(_SPANS), F.array().cast("array<string>")
-    findings = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
-    for number, items in enumerate(blocks):
-        if number:
-            docs = stage_as_table(docs)
-            spans, item_ids = docs[into]["spans"], docs[into]["item_ids"]
-        phrases = _Phrases.of(items.toArrow(), settings.window_words)
-        search = text_udf(partial(_search_shard, phrases), findings, settings.shard_bytes)
-        latest = spare_name(docs, f"{into}_latest")
-        all_ids = F.sort_array(F.array_union(item_ids, F.col(latest)["item_ids"]))
-        docs = (
-            docs.withColumn(latest, search(text, spans))
-            .withColumn(into, F.col(latest).withField("item_ids", all_ids))
-            .drop(latest)
-        )
-    return docs
+def _clean_shard(benchmark: _Benchmark, texts: pa.Array) -> pa.StructArray:
+    """Each text's ``remainder``, and whether it ``stays``, as a search of the remainders shows."""
+    remainders = _search_shard(benchmark, texts).field("remainder")
+    left = _search_shard(benchmark, remainders)
+    is_usable = pc.and_(pc.greater(left.field("n_words"), 0), pc.equal(left.field("n_hit"), 0))
+    stays = pc.or_(remainders.is_null(), is_usable)
+    return pa.StructArray.from_arrays([remainders, stays], ["remainder", "stays"])
 
 
 def find_contamination(
@@ -211,8 +239,9 @@ def find_contamination(
     marks words but is not listed. Items that share an id are listed once. Every row is judged by
     its own text, and an empty benchmark leaves all of them clean.
     """
-    searched = _search(docs, _item_blocks(benchmark, settings), settings, text, into)
-    return searched.withColumn(into, F.col(into).dropFields("rejoins"))
+    search = partial(_search_shard, _prepare(benchmark, settings))
+    findings = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
+    return docs.withColumn(into, text_udf(search, findings, settings.shard_bytes)(text))
 
 
 def remove_contamination(
@@ -223,14 +252,11 @@ def remove_contamination(
     Clean rows stay as they are, null texts included. A document goes if the cuts leave no word, or
     if they bring words together that form another window. So no result contains a window.
     """
-    found, cut = spare_name(docs, "found"), spare_name(docs, "cut")
-    n_hit, n_words = F.col(found)["n_hit"], F.col(found)["n_words"]
-    *earlier_blocks, _ = blocks = _item_blocks(benchmark, settings)
-    cleaned = (
-        _search(docs, blocks, settings, "text", found)
-        .where(((n_hit == 0) | (n_hit < n_words)) & ~F.col(found)["rejoins"])
-        .withColumn(cut, F.col(found)["remainder"])
+    clean, cut = partial(_clean_shard, _prepare(benchmark, settings)), spare_name(docs, "cut")
+    outcome = text_udf(clean, "remainder string, stays boolean", settings.shard_bytes)("text")
+    return (
+        docs.withColumn(cut, outcome)
+        .where(F.col(cut)["stays"])
+        .withColumn("text", F.coalesce(F.col(cut)["remainder"], "text"))
+        .drop(cut)
     )
-    if earlier_blocks:
-        cleaned = _search(cleaned, earlier_blocks, settings, cut, found).where(n_hit == 0)
-    return cleaned.withColumn("text", F.coalesce(cut, "text")).drop(found, cut)

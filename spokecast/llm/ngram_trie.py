@@ -14,11 +14,10 @@ from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
+from spokecast.llm.mapped_arrays import open_arrays, write_arrays
 from spokecast.llm.succinct import EliasFano
 from spokecast.llm.texts import offsets_of, run_heads
-from spokecast.sources.task_files import locate
 
 # Values are 16-bit multiples of this step, so a stored probability is off by 0.12 % at most.
 LOG10_STEP = 1 / 1024
@@ -77,24 +76,16 @@ class NgramTrie(NamedTuple):
         return cls(EliasFano.of(codes), EliasFano.of(offsets_of(word_counts)), encoded)
 
     def write(self, target: BinaryIO) -> None:
-        """Store the arrays as one row of an uncompressed Arrow file, which can be mapped."""
+        """Store the trie in a file that can be mapped."""
         arrays = [*self.codes, *self.count_totals]
         for level in self.levels:
             arrays += [*level.pointers, *level.words, level.values]
-        columns = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
-        row = pa.record_batch(columns, [str(number) for number in range(len(arrays))])
-        with pa.ipc.new_file(target, row.schema) as writer:
-            writer.write_batch(row)
+        write_arrays(target, arrays)
 
     @classmethod
     def open(cls, uri: str) -> NgramTrie:
-        """Map a stored trie into memory. From a store that cannot be mapped, read it as it is."""
-        file_system, path = locate(uri)
-        if isinstance(file_system, fs.LocalFileSystem):
-            file_system = fs.LocalFileSystem(use_mmap=True)
-        with file_system.open_input_file(path) as source:
-            row = pa.ipc.open_file(source).get_batch(0)
-        arrays = [column.values.to_numpy() for column in reversed(row.columns)]
+        """Map a stored trie into memory."""
+        arrays = [array.to_numpy() for array in reversed(open_arrays(uri))]
 
         def next_sequence() -> EliasFano:
             return EliasFano(*(arrays.pop() for _ in EliasFano._fields))

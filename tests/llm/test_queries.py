@@ -7,6 +7,9 @@ import pytest
 from spokecast.catalog import jobs_in
 from spokecast.cli import main
 from spokecast.llm import quality_rules, queries
+from spokecast.llm.decontamination import Decontamination, find_contamination, remove_contamination
+from spokecast.llm.frames import read_table
+from tests.builders import tuples
 
 
 def plan_of(rows):
@@ -22,6 +25,16 @@ def test_texts_take_one_narrow_scan_and_no_shuffle(spark, sample_dir, report):
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<doc_id:bigint,text:string>"]
 
 
+@pytest.mark.parametrize("operator", [find_contamination, remove_contamination])
+def test_a_benchmark_of_many_blocks_takes_one_scan_of_the_texts(spark, sample_dir, operator):
+    docs, benchmark = (read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    a_quarter = benchmark.selectExpr("sum(octet_length(text)) DIV 4").first()[0]
+    in_blocks = operator(docs, benchmark, Decontamination(benchmark_block_bytes=a_quarter))
+    assert in_blocks.inputFiles() == docs.inputFiles()
+    assert re.findall("ArrowEvalPython|Exchange", plan_of(in_blocks)) == ["ArrowEvalPython"]
+    assert tuples(in_blocks) == tuples(operator(docs, benchmark))
+
+
 def test_turns_are_rendered_where_they_are_gathered(strained_spark, sample_dir):
     plan = plan_of(queries.rendered_conversations(strained_spark, sample_dir))
     assert "Exchange" not in plan[: plan.index("functions=[collect_set")]
