@@ -125,8 +125,8 @@ def fit_prior(hosts: DataFrame, least_documents: float = 2.0) -> BetaPrior:
     return BetaPrior(mean, float(max(least_documents, min(weight, documents))))
 
 
-def _judge(docs: DataFrame, row: Column, host: Column | str, rules: Rules) -> DataFrame:
-    """The verdicts beside the struct ``row``. Texts are measured once and are never shuffled."""
+def _measure(docs: DataFrame, row: Column, host: Column | str, rules: Rules) -> DataFrame:
+    """Each document's ``host``, counts and own verdict beside the struct ``row``."""
     # A generator is evaluated once per row, whatever is later read from its columns.
     measures = F.inline(F.array(text_measures(F.col("text"), rules.window_words)))
     n_words = F.col("n_words")
@@ -134,7 +134,11 @@ def _judge(docs: DataFrame, row: Column, host: Column | str, rules: Rules) -> Da
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     )
     named = docs.select(row.alias("row"), as_column(host).alias("host"), measures)
-    measured = stage_as_table(named.withColumn("base_failed", fails))
+    return named.withColumn("base_failed", fails)
+
+
+def _judge_hosts(measured: DataFrame, rules: Rules) -> DataFrame:
+    """Each host's documents and failures, its shrunk failure rate, and its verdict."""
     hosts = stage(
         measured.where("host IS NOT NULL")
         .groupBy("host")
@@ -144,12 +148,7 @@ def _judge(docs: DataFrame, row: Column, host: Column | str, rules: Rules) -> Da
     rate = (F.col("host_failures") + prior.mean * prior.documents) / (
         F.col("host_documents") + prior.documents
     )
-    return (
-        lookup_join(measured, hosts, "host", "left", salt_by=["row.doc_id", "word_chars"])
-        .withColumn("host_rate", rate)
-        .withColumn("host_failed", F.coalesce(rate > rules.max_host_rate, F.lit(False)))
-        .withColumn("kept", F.expr("NOT (base_failed OR host_failed)"))
-    )
+    return hosts.withColumns({"host_rate": rate, "host_failed": rate > rules.max_host_rate})
 
 
 def judge_documents(
@@ -164,12 +163,30 @@ def judge_documents(
     A null text has no words and fails. A row without a host is judged on its own. Repeated rows
     each count and are each returned. Other columns are ignored, and no rows give no rows.
     """
-    verdicts = _judge(docs, F.struct("doc_id"), host, rules)
-    return verdicts.select("row.doc_id", "*").drop("row")
+    measured = stage_as_table(_measure(docs, F.struct("doc_id"), host, rules))
+    hosts = _judge_hosts(measured, rules)
+    return (
+        lookup_join(measured, hosts, "host", "left", salt_by=["row.doc_id", "word_chars"])
+        .withColumn("host_failed", F.expr("host_failed IS TRUE"))
+        .selectExpr("row.doc_id", "*", "NOT (base_failed OR host_failed) AS kept")
+        .drop("row")
+    )
 
 
 def keep_passing(
     docs: DataFrame, host: Column | str = "source", rules: Rules = Rules()
 ) -> DataFrame:
-    """The rows, with all their columns, that ``judge_documents`` keeps."""
-    return _judge(docs, F.struct("*"), host, rules).where("kept").select("row.*")
+    """The rows, with all their columns, that ``judge_documents`` keeps.
+
+    Texts are measured once, and only those that pass are stored. They are then joined to just the
+    failed hosts that have such a text, so they need no shuffle while that list can be broadcast.
+    """
+    row_if_passed = F.when(~F.col("base_failed"), F.col("row"))
+    measured = stage_as_table(
+        _measure(docs, F.struct("*"), host, rules).select(
+            row_if_passed.alias("row"), "host", "n_words", "base_failed"
+        )
+    )
+    failed = _judge_hosts(measured, rules).where("host_failed AND host_failures < host_documents")
+    passed, salt_by = measured.where("NOT base_failed"), ["row.doc_id", "n_words"]
+    return lookup_join(passed, failed.select("host"), "host", "left_anti", salt_by).select("row.*")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spokecast.llm import queries
 from spokecast.llm.quality_rules import fit_prior, judge_documents, keep_passing, url_host
+from spokecast.operators.joins import BROADCAST_BYTES_CONF
 from tests.builders import frame, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, table_rows, words_of
 
@@ -67,6 +68,16 @@ def test_a_bad_host_loses_its_good_documents_but_an_unlucky_one_does_not(either_
     assert kept.count() == 40 * 20 + 2
 
 
+def test_texts_are_not_shuffled_when_the_hosts_are_too_many_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_CONF, "500")
+    outcomes = {f"fine{number}": (0, 5) for number in range(100)}
+    outcomes |= {f"junk{number}": (9, 0) for number in range(30)} | {"bad": (17, 3)}
+    kept = keep_passing(hosted(session, outcomes))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 100 * 5
+
+
 def test_a_host_exactly_on_the_limit_passes(spark):
     found = judge_documents(hosted(spark, {"only": (2, 2)}))
     assert tuples(found, "host_rate", "kept") == [(0.5, False)] * 2 + [(0.5, True)] * 2
