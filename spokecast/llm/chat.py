@@ -36,17 +36,21 @@ class ChatTemplate:
     part_turns: int = 512
 
 
+def _place(turn: Column, role: Column, text: Column) -> Column:
+    """What orders and identifies a turn within its conversation."""
+    digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text)))
+    return F.struct(F.isnull(turn).alias("unnumbered"), turn.alias("turn"), digest.alias("digest"))
+
+
 def _keyed_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """The turns under keys that are never null. ``place`` orders and identifies a turn."""
+    """The turns under keys that are never null."""
     role = F.coalesce("role", F.lit(template.missing_role))
     text = F.coalesce("text", F.lit(""))
-    digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text)))
-    place = [F.isnull("turn").alias("unnumbered"), "turn", digest.alias("digest")]
     # With the type that it has once stored, the key joins without a cast and a second shuffle.
     key_type = f"struct<no_id: boolean, conv_id: {dict(turns.dtypes)['conv_id']}>"
     return turns.select(
         F.struct(F.isnull("conv_id"), "conv_id").cast(key_type).alias("conversation"),
-        F.struct(*place).alias("place"),
+        _place(F.col("turn"), role, text).alias("place"),
         role.alias("role"),
         text.alias("text"),
     )
@@ -79,7 +83,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
         rolled = with_running_totals(numbered, ["conversation"], ["position"], weights)
         marked = rolled.withColumn("is_whole", F.col("position") == F.col("turns_in_all"))
         prefixes = prefixes.union(marked.select(*prefixes.columns))
-    return stage_as_table(prefixes)
+    return prefixes
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
@@ -98,6 +102,16 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     )
 
 
+def _gathered_turns() -> Column:
+    """A group's distinct turns in order. Digests do not compress, so they are computed again."""
+
+    def placed(turn: Column) -> Column:
+        role, text = turn["role"].alias("role"), turn["text"].alias("text")
+        return F.struct(_place(turn["turn"], turn["role"], turn["text"]).alias("place"), role, text)
+
+    return F.sort_array(F.transform(F.collect_set(F.struct("place.turn", "role", "text")), placed))
+
+
 def _render(turns: Column, template: ChatTemplate) -> list[Column]:
     """The text of sorted turns, and the ranges of characters that the trained role wrote."""
 
@@ -138,15 +152,16 @@ def render_maximal_conversations(
     Repeated rows count once, and different turns that share a number are ordered by their digest.
     Rows without an id form one conversation. Other columns are ignored, and no rows give no rows.
     """
-    keyed = _keyed_turns(turns, template)
-    prefixes = _prefix_hashes(keyed)
-    later_parts = prefixes.where(F.col("position") > template.part_turns).selectExpr(
+    keyed, is_later = _keyed_turns(turns, template), F.col("position") > template.part_turns
+    place_if_later = F.when(is_later, F.col("place"))
+    prefixes = stage_as_table(_prefix_hashes(keyed).withColumn("place", place_if_later))
+    later_parts = prefixes.where(is_later).selectExpr(
         *_TURN, f"(position - 1) DIV {template.part_turns} AS part"
     )
     parts = (
         lookup_join(keyed, later_parts, _TURN, "left")
         .groupBy("conversation", F.coalesce("part", F.lit(0)).alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct("place", "role", "text"))).alias("turns"))
+        .agg(_gathered_turns().alias("turns"))
     )
     wanted = _maximal(prefixes).selectExpr(
         "*", f"explode(sequence(0, (n_turns - 1) DIV {template.part_turns})) AS part"
