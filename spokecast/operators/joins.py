@@ -33,18 +33,40 @@ def lookup_join(
     key in ``salt_by``: hot keys are then found and split over many tasks. The salt is a hash, so a
     retried task sends each row to the same place as before.
     """
-    keys = [on] if isinstance(on, str) else list(on)
     lookup = stage(lookup)
     if _can_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
-
-    if salt_by:
-        salts = _salts_per_key(facts, keys)
-        facts = facts.withColumn("_salt", F.pmod(F.hash(*salt_by), salts))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys.append("_salt")
-    # Spark's own estimate may be far below the measured size, so the shuffle is asked for.
-    return facts.join(lookup.hint("merge"), keys, how).drop("_salt")
+        return facts.join(F.broadcast(lookup), _names(on), how)
+    return shuffle_join(facts, lookup, on, how, salt_by)
+
+
+def shuffle_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] = (),
+) -> DataFrame:
+    """``lookup_join`` for a lookup that grows with the facts, and so is not worth measuring."""
+    # Spark's own estimate may be far below the real size, so the shuffle is asked for.
+    keys, lookup = _names(on), lookup.hint("merge")
+    if not salt_by:
+        return facts.join(lookup, keys, how)
+    salt, salts = unused_name("_salt", facts, lookup), _salts_per_key(facts, keys)
+    facts = facts.withColumn(salt, F.pmod(F.hash(*salt_by), salts))
+    lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return facts.join(lookup, [*keys, salt], how).drop(salt)
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A column name like ``name`` that none of the tables has, in any case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
 
 
 def fan_out_join(

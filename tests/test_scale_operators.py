@@ -69,6 +69,13 @@ def test_a_salted_lookup_equals_a_plain_join(strained_spark, skewed, how):
     assert tuples(joined) == tuples(facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("salt_by", [(), ["_salt"]])
+def test_a_lookup_keeps_columns_that_are_named_like_its_salt(either_spark, salt_by):
+    facts = frame(either_spark, [("a", 1), ("a", 2)], "key string, _salt int")
+    lookup = frame(either_spark, [("a", 3)], "key string, _SALT_ int")
+    assert tuples(lookup_join(facts, lookup, "key", salt_by=salt_by)) == [("a", 1, 3), ("a", 2, 3)]
+
+
 def test_a_hot_key_is_joined_by_several_tasks(strained_spark, skewed):
     lookup = frame(strained_spark, [("hot",)], "key string")
     joined = lookup_join(frame(strained_spark, skewed, SKEWED), lookup, "key", salt_by=["id"])
