@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.llm.decontamination import remove_contamination
-from spokecast.llm.frames import read_table, spare_name
+from spokecast.llm.frames import read_table
 from spokecast.llm.packing import pack_documents
 from spokecast.llm.quality_classifier import keep_high_quality, train_quality_classifier
 from spokecast.llm.quality_rules import keep_passing
 from spokecast.llm.queries import PACKING_TOKENIZER
 from spokecast.llm.simhash import drop_near_duplicates
 from spokecast.llm.tokenization import vocabulary_file
+from spokecast.operators.joins import unused_name
 from spokecast.operators.staging import stage_as_table
 
 
@@ -47,7 +48,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the benchmark's passages out of the texts, and lower ``n_chars`` by as much."""
-    before = spare_name(docs, "length_before")
+    before = unused_name("length_before", docs)
     measured = docs.withColumn(before, F.length("text"))
     cleaned = remove_contamination(measured, read_table(spark, sf_dir, "benchmark"))
     removed = F.zeroifnull(F.col(before) - F.length("text"))
