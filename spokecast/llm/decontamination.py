@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.llm.fm_index import NO_SYMBOL, FMIndex
-from spokecast.llm.frames import spare_name
 from spokecast.llm.mapped_arrays import open_arrays, write_arrays
 from spokecast.llm.texts import (
     MEGABYTE,
@@ -33,6 +32,7 @@ from spokecast.llm.texts import (
     sum_between,
     text_udf,
 )
+from spokecast.operators.joins import unused_name
 from spokecast.operators.staging import size_of, stage
 from spokecast.session import new_scratch_path
 from spokecast.sources import files
@@ -252,7 +252,7 @@ def remove_contamination(
     Clean rows stay as they are, null texts included. A document goes if the cuts leave no word, or
     if they bring words together that form another window. So no result contains a window.
     """
-    clean, cut = partial(_clean_shard, _prepare(benchmark, settings)), spare_name(docs, "cut")
+    clean, cut = partial(_clean_shard, _prepare(benchmark, settings)), unused_name("cut", docs)
     outcome = text_udf(clean, "remainder string, stays boolean", settings.shard_bytes)("text")
     return (
         docs.withColumn(cut, outcome)

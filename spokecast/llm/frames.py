@@ -52,14 +52,6 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A column name like ``name`` that the rows do not use."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

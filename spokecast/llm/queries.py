@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from spokecast.llm import web_archives
 from spokecast.llm.chat import render_maximal_conversations
+from spokecast.llm.collocations import frequent_phrases, score_collocations
 from spokecast.llm.decontamination import find_contamination
+from spokecast.llm.divergence import distinctive_terms, profile_sources, source_distances
 from spokecast.llm.frames import in_fold, read_table
 from spokecast.llm.language import train_language_identifier
+from spokecast.llm.licenses import find_licenses
 from spokecast.llm.ngram_model import score_documents, train_ngram_model
 from spokecast.llm.packing import pack_documents
 from spokecast.llm.quality_classifier import train_quality_classifier
@@ -21,6 +24,7 @@ from spokecast.llm.quality_rules import judge_documents
 from spokecast.llm.simhash import near_duplicate_groups
 from spokecast.llm.token_counts import count_tokens, read_word_pieces
 from spokecast.llm.tokenization import vocabulary_file
+from spokecast.operators.ranking import top_k
 from spokecast.session import new_scratch_path
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -124,3 +128,56 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "record_type",
         "refers_to",
     )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes, and how closely its best match agrees.
+
+    The ``base`` columns and the two word positions cover only the three most common names.
+    """
+
+    def labels_of(matches: str) -> str:
+        return f"array_join(sort_array(array_distinct({matches}.label)), ',')"
+
+    found = find_licenses(read_table(spark, data_dir, "documents"))
+    return found.selectExpr("*", "filter(matches, m -> m.kind = 'common name') AS base").selectExpr(
+        "doc_id",
+        "n_words",
+        "CAST(size(base) AS long) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        f"{labels_of('base')} AS base_labels",
+        f"{labels_of('matches')} AS labels",
+        "coalesce(array_max(matches.similarity), 0) AS score",
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str, top_terms: int = 50) -> DataFrame:
+    """Per language and source, its distance to each other source and its most distinctive terms."""
+    profiles = profile_sources(read_table(spark, data_dir, "documents"))
+    pairs = source_distances(profiles).selectExpr(
+        "lang", "source", "'pair' AS part", "other AS item", "distance AS value", "rank"
+    )
+    terms = distinctive_terms(profiles, top_terms).selectExpr(
+        "lang", "source", "'term' AS part", "term AS item", "excess AS value", "rank"
+    )
+    return pairs.unionByName(terms)
+
+
+def top_collocations(spark: SparkSession, data_dir: str, top_phrases: int = 2000) -> DataFrame:
+    """Each language's firmest phrases that are no mere fragments of longer ones.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words.
+    """
+    scored = score_collocations(frequent_phrases(read_table(spark, data_dir, "documents")))
+    order = [F.desc("score"), F.desc("count"), "phrase"]
+    return top_k(scored.where("NOT is_fragment"), ["lang"], order, top_phrases, "rank").selectExpr(
+        "lang",
+        "CAST(rank AS long) AS rank",
+        "phrase",
+        "count AS a",
+        "first_count AS l",
+        "rest_count AS r",
+        "lang_words AS n",
+        "score",
+    )

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from spokecast.llm.bit_slices import group_leaders
-from spokecast.llm.frames import spare_name
 from spokecast.llm.texts import offsets_of, owners, ranges, run_heads, split_words, text_udf
 from spokecast.operators.components import connected_components
-from spokecast.operators.joins import lookup_join
+from spokecast.operators.joins import lookup_join, unused_name
 from spokecast.operators.staging import size_of, stage, stage_as_table, stage_observing
 
 _BUCKET = ["mask", "prefix"]
@@ -173,7 +172,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     Null ids come last, and rows that tie on the id are told apart by a hash of their text. Of rows
     that repeat both id and text, any one stays.
     """
-    row = spare_name(docs, "row")
+    row = unused_name("row", docs)
     identity = F.expr("struct(doc_id IS NULL AS no_id, doc_id, xxhash64(text) AS text_hash)")
     keyed = docs.withColumn(row, identity)
     prints = stage(keyed.select(row, fingerprint("text", settings).alias("fingerprint")))

@@ -153,11 +153,11 @@ class IndexedWords(NamedTuple):
     bounds: np.ndarray
 
 
-def index_words(texts: Texts, lower: bool = False) -> IndexedWords:
-    """Split at white space and number the words, so that costly work is done once per word."""
+def index_words(texts: Texts, lower: bool = False, separators: bytes = WHITE_SPACE) -> IndexedWords:
+    """Split the texts and number their words, so that costly work is done once per word."""
     parts, counts = [], []
     for part in cut_by_weight(_row_bytes(texts), MEGABYTE):
-        found = split_words(texts[part], lower=lower)
+        found = split_words(texts[part], separators, lower)
         encoded = found.to_arrow().dictionary_encode()
         narrow = np.min_scalar_type(len(encoded.dictionary))
         parts.append((encoded.dictionary, encoded.indices.to_numpy().astype(narrow)))

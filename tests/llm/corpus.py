@@ -18,7 +18,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 # Names that the operators use for results or intermediate columns.
 CLASHING_NAMES = """row ROW_ found cut fingerprint score label host kept ids start n_words count
-    length_before shard block digest payload place part""".split()
+    length_before shard block digest payload place part _salt words at run template term phrase
+    buckets rank""".split()
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:

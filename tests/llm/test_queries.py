@@ -51,6 +51,6 @@ def test_rules_read_the_texts_once_and_use_no_python(spark, sample_dir, monkeypa
 
 
 def test_the_command_line_runs_a_report(spark, sample_dir, capsys):
-    assert len(reports := jobs_in(queries)) == 10
+    assert len(reports := jobs_in(queries)) == 13
     assert main(["word_piece_counts", sample_dir, "--show", "1"], reports) == 0
     assert "|n_tokens|" in capsys.readouterr().out
