@@ -67,9 +67,8 @@ _SCORES = pa.schema(
 class Ngrams:
     """The order and smoothing of a model, and three sizes that never change a score.
 
-    The prior after a word of count ``c`` weighs ``strength * sqrt(strength**2 + c)``, since the
-    number of different words that follow a word grows about as the root of its count. ``c`` is
-    taken as 0 beyond the frequent words.
+    The prior counts for ``prior_tokens`` tokens after every context, so a context must be seen that
+    often before its own counts outweigh the unigram probabilities.
 
     ``shard_tokens`` and ``block_bytes`` set how much of the model and of the texts a task holds.
     A block is split into ``max_fan_out`` cells at most, and more shards than that are reached
@@ -77,7 +76,7 @@ class Ngrams:
     """
 
     order: int = 2
-    strength: float = 32.0
+    prior_tokens: float = 1024.0
     shard_tokens: int = 1 << 21
     block_bytes: int = 8 * MEGABYTE
     max_fan_out: int = 1 << 12
@@ -107,14 +106,9 @@ class NgramModel:
         """How n-grams get to the shards."""
         return Routes.of(self.router, self.settings.block_bytes, self.settings.max_fan_out)
 
-    def prior_weight(self, codes: np.ndarray) -> np.ndarray:
-        """How many tokens the prior counts for after each word."""
-        strength = self.settings.strength
-        return strength * np.sqrt(strength**2 + self.router.frequent_count(codes))
-
-    def word_terms(self, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def word_terms(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The dividend of each word without a context, and the divisor of the word after it."""
-        return (counts + 1) / self.smoothed_total, 1 + counts / self.prior_weight(codes)
+        return (counts + 1) / self.smoothed_total, 1 + counts / self.settings.prior_tokens
 
 
 def _shard_name(shard: int) -> str:
@@ -202,13 +196,13 @@ def _build_trie(model: NgramModel, ngrams: np.ndarray, repeats: np.ndarray) -> N
             counts = np.maximum(counts, model.router.suffix_count(suffixes))
         if depth == 0:
             word_counts = counts
-            dividend, divisor = model.word_terms(predicted, word_counts)
+            dividend, divisor = model.word_terms(word_counts)
         else:
             # No context reaches back beyond the start of its text, or is as long as the order.
             in_text = (previous != END) | (depth == 1)
             is_context = (predicted != END) & (depth + 1 < len(ngrams))
-            dividend = dividend[parents] + in_text * counts / model.prior_weight(previous)
-            divisor = divisor[parents] + is_context * counts / model.prior_weight(predicted)
+            dividend = dividend[parents] + in_text * counts / model.settings.prior_tokens
+            divisor = divisor[parents] + is_context * counts / model.settings.prior_tokens
         levels.append(Nodes(parents, words[heads], quantise(dividend / divisor)))
         node_of = np.cumsum(is_head) - 1
     return NgramTrie.of(codes, word_counts, levels)
@@ -300,7 +294,7 @@ class _Lookup:
         # A word that the trie lacks is unknown, or frequent and unseen in this shard's contexts.
         absent = np.flatnonzero(counts == 0)
         counts[absent] = model.router.frequent_count(ngrams[0, absent])
-        values[absent] = quantise(np.divide(*model.word_terms(ngrams[0, absent], counts[absent])))
+        values[absent] = quantise(np.divide(*model.word_terms(counts[absent])))
         log_counts = np.rint(np.log10(counts + 1) * _FIXED_POINT).astype(np.int64)
         return np.array([np.ones_like(counts), counts > 0, log_counts, values])
 

@@ -24,7 +24,7 @@ EDGE = " "
 class PlainModel:
     """The smoothing as it is defined, with a divisor for every prediction."""
 
-    def __init__(self, texts, order, frequent_words=None):
+    def __init__(self, texts, order):
         self.order, self.counts, self.totals = order, Counter(), Counter()
         for text in texts:
             for context, word in self.predictions(text):
@@ -32,8 +32,6 @@ class PlainModel:
                     self.counts[context[:length], word] += 1
                     self.totals[context[:length]] += 1
         self.words = Counter({word: n for (context, word), n in self.counts.items() if not context})
-        common = (self.words - Counter({EDGE: math.inf})).most_common(frequent_words)
-        self.frequent = Counter(dict(common) | {EDGE: self.words[EDGE]})
 
     def predictions(self, text):
         """Each token with its context, latest word first."""
@@ -46,7 +44,7 @@ class PlainModel:
         unigram = (self.words[word] + 1) / (self.totals[()] + len(self.words) + 1)
         if not context:
             return unigram
-        weight = 32 * math.sqrt(32**2 + self.frequent[context[0]])
+        weight = Ngrams().prior_tokens
         suffixes = [context[: length + 1] for length in range(len(context))]
         seen = sum(self.counts[suffix, word] for suffix in suffixes)
         return (weight * unigram + seen) / (weight + sum(map(self.totals.__getitem__, suffixes)))
@@ -105,15 +103,16 @@ def test_the_sample_scores_better_than_unigrams_on_held_out_texts(spark, sample_
 
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_odd_rows_with_hot_words_split_and_rare_words_hashed(spark, tmp_path, monkeypatch, order):
-    monkeypatch.setattr(ngram_records, "FREQUENT_WORDS", 2)
     hot = [(30, "la " * 9000), (31, prose(4, 4000, vocabulary=50).replace(" ", " the "))]
     training, rows = ODD_TEXTS + hot, [*ODD_TEXTS, *hot, (32, "w1 la w2 la w3 la the unseen la la")]
     sizes = Ngrams(order, shard_tokens=8000, block_bytes=2000)
+    all_listed = train_ngram_model(documents(spark, training), settings=sizes)
+    monkeypatch.setattr(ngram_records, "FREQUENT_WORDS", 2)
     trained = train_ngram_model(documents(spark, training), str(tmp_path), sizes)
     assert trained.router.shards == len(list(tmp_path.glob("shard-*"))) == 6
     found = score_documents(documents(spark, rows), load_ngram_model(spark, str(tmp_path)))
-    plain = PlainModel([text for _, text in training], order, frequent_words=2)
-    assert_scores_match(tuples(found), rows, plain)
+    assert tuples(found) == tuples(score_documents(documents(spark, rows), all_listed))
+    assert_scores_match(tuples(found), rows, PlainModel([text for _, text in training], order))
 
 
 @pytest.mark.parametrize("order", [3, 4])
@@ -142,8 +141,8 @@ def test_relays_bound_the_cells_of_a_block_and_change_no_score(spark, monkeypatc
     rows = [*ODD_TEXTS, *((n, prose(n, 150)) for n in range(100, 200))]
     docs = documents(spark, rows).repartition(7, "doc_id")
     direct, relayed = (
-        train_ngram_model(docs, settings=Ngrams(2, 32.0, 2000, 4000, max_fan_out))
-        for max_fan_out in (100, 3)
+        train_ngram_model(docs, settings=Ngrams(shard_tokens=2000, block_bytes=4000, max_fan_out=n))
+        for n in (100, 3)
     )
     assert (direct.routes.relays, relayed.routes.relays) == (0, 2)
     many, few = (model.routes.to_shards(docs, by_text=False).count() for model in (direct, relayed))
