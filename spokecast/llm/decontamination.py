@@ -2,8 +2,8 @@
 
 A task indexes a few megabytes of its documents at a time, searches the index for every window of
 the benchmark, locates the occurrences and merges them into spans. The benchmark comes in blocks of
-bounded size, which a task takes in turn. So the corpus is read once and is neither shuffled nor
-copied, however large the benchmark is.
+bounded size, which a task takes in turn. So the corpus is read and indexed once and is neither
+shuffled nor copied, however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -25,9 +25,12 @@ from spokecast.llm.mapped_arrays import open_arrays, write_arrays
 from spokecast.llm.texts import (
     MEGABYTE,
     Words,
+    binary_array,
+    cut_by_weight,
     offsets_of,
     owners,
     ranges,
+    run_heads,
     split_words,
     sum_between,
     text_udf,
@@ -44,6 +47,8 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _GAP = NO_SYMBOL + 1
 _FIRST_WORD = _GAP + 1
 
+_PAIRS_AT_ONCE = 1 << 18
+
 _SPAN_FIELDS = ["first_word", "end_word", "first_byte", "end_byte"]
 _SPANS = f"array<struct<{', '.join(f'{name}: long' for name in _SPAN_FIELDS)}>>"
 _FINDINGS = {
@@ -65,11 +70,17 @@ class Decontamination:
 
 
 class _Phrases(NamedTuple):
-    """The distinct windows of some items, as rows of symbols, and the items that have each."""
+    """The distinct windows of some items, as rows of symbols, and the items that have each.
+
+    Pattern ``i`` belongs to the ``item_ids`` at the places ``item_sets[set_of[i]]``. The windows of
+    a passage that many items share thus all point to one set.
+    """
 
     words: pa.Array
     patterns: np.ndarray
-    item_ids: pa.ListArray
+    set_of: np.ndarray
+    item_sets: pa.ListArray
+    item_ids: pa.Array
 
     @classmethod
     def of(cls, items: pa.Table, window_words: int) -> _Phrases:
@@ -84,20 +95,22 @@ class _Phrases(NamedTuple):
         for back in range(window_words):
             is_inside = lasts - back >= words.bounds[item_of]
             windows[is_inside, -1 - back] = symbols[lasts[is_inside] - back]
-        patterns, pattern_of, uses = np.unique(
-            windows, axis=0, return_inverse=True, return_counts=True
-        )
-        item_ids = items["item_id"].combine_chunks().take(item_of[np.argsort(pattern_of.ravel())])
-        return cls(encoded.dictionary, patterns, _lists(item_ids, offsets_of(uses)))
+        patterns, pattern_of = np.unique(windows, axis=0, return_inverse=True)
+
+        item_ids = items["item_id"].drop_null().unique().sort()
+        places = pc.index_in(items["item_id"], item_ids).fill_null(-1).to_numpy()[item_of]
+        uses = _distinct_pairs(pattern_of.ravel()[places >= 0], places[places >= 0])
+        item_sets = _grouped(*uses, len(patterns))
+        return cls(encoded.dictionary, patterns, *_numbered(item_sets), item_ids)
 
     def write(self, target: BinaryIO) -> None:
         shape = np.array(self.patterns.shape)
-        write_arrays(target, [self.words, self.patterns.ravel(), shape, self.item_ids])
+        write_arrays(target, [self.words, self.patterns.ravel(), shape, *self[2:]])
 
     @classmethod
     def open(cls, uri: str) -> _Phrases:
-        words, symbols, shape, item_ids = open_arrays(uri)
-        return cls(words, symbols.to_numpy().reshape(shape.to_pylist()), item_ids)
+        words, symbols, shape, set_of, *items = open_arrays(uri)
+        return cls(words, symbols.to_numpy().reshape(shape.to_pylist()), set_of.to_numpy(), *items)
 
 
 class _Benchmark(NamedTuple):
@@ -138,17 +151,50 @@ def _lists(values: pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
-def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray]:
-    """Index a shard, and return the pattern and the first word of every occurrence."""
-    known = pc.index_in(words.to_arrow(), phrases.words)
-    symbols = known.fill_null(_GAP - _FIRST_WORD).to_numpy() + _FIRST_WORD
-    symbols = np.insert(symbols, words.bounds[1:], _GAP)
-    is_word = symbols != _GAP
-    indexed = np.flatnonzero(is_word | np.roll(is_word, 1))
-    index = FMIndex(symbols[indexed], _FIRST_WORD + len(phrases.words))
-    patterns, starts = index.occurrences(phrases.patterns)
-    text_ends = words.bounds[1:] + np.arange(len(words.bounds) - 1)
-    return patterns, indexed[starts] - np.searchsorted(text_ends, indexed[starts])
+def _grouped(groups: np.ndarray, values: np.ndarray | pa.Array, count: int) -> pa.ListArray:
+    """A list of values for each of ``count`` groups, from pairs that are sorted by group."""
+    return _lists(values, np.searchsorted(groups, np.arange(count + 1, dtype=groups.dtype)))
+
+
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of natural numbers in sorted order and without repeats."""
+    pairs = np.sort(firsts.astype(np.int64) << 32 | seconds)
+    pairs = pairs[run_heads(pairs)]
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+
+
+def _numbered(lists: pa.ListArray) -> tuple[np.ndarray, pa.ListArray]:
+    """The number of each list among the distinct ones, and those lists."""
+    values = lists.values.to_numpy()
+    as_bytes = binary_array(values, lists.offsets.to_numpy() * values.itemsize)
+    numbers = as_bytes.dictionary_encode().indices.to_numpy()
+    return numbers, lists.take(np.unique(numbers, return_index=True)[1])
+
+
+class _ShardIndex:
+    """The FM-index of some texts, over those of their words that any benchmark item has."""
+
+    def __init__(self, words: Words, benchmark: _Benchmark) -> None:
+        encoded = words.to_arrow().dictionary_encode()
+        is_known = np.zeros(len(encoded.dictionary), bool)
+        for phrases in benchmark.blocks():
+            is_known |= pc.is_in(encoded.dictionary, phrases.words).to_numpy(zero_copy_only=False)
+        self._words = encoded.dictionary.filter(is_known)
+        symbols = np.where(is_known, np.cumsum(is_known) + _GAP, _GAP)[encoded.indices.to_numpy()]
+        symbols = np.insert(symbols, words.bounds[1:], _GAP)
+        is_word = symbols != _GAP
+        self._places = np.flatnonzero(is_word | np.roll(is_word, 1))
+        self._text_ends = words.bounds[1:] + np.arange(len(words.bounds) - 1)
+        # One more symbol stands for the words of the benchmark that the shard lacks.
+        self._index = FMIndex(symbols[self._places], _FIRST_WORD + len(self._words) + 1)
+
+    def occurrences(self, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray]:
+        """The pattern and the first word of every occurrence."""
+        known = pc.index_in(phrases.words, self._words).fill_null(len(self._words)).to_numpy()
+        own_symbols = np.concatenate([[NO_SYMBOL, _GAP], known + _FIRST_WORD], dtype=np.int32)
+        patterns, starts = self._index.occurrences(own_symbols[phrases.patterns])
+        places = self._places[starts]
+        return patterns, places - np.searchsorted(self._text_ends, places)
 
 
 def _merge_spans(words: Words, longest: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -168,23 +214,33 @@ def _merge_spans(words: Words, longest: np.ndarray) -> tuple[np.ndarray, pa.Arra
 
 def _found_items(
     words: Words, phrases: _Phrases, patterns: np.ndarray, firsts: np.ndarray
-) -> pa.Table:
-    """The distinct pairs of a ``text`` and the ``id`` of an item that has a window in it."""
-    texts = np.searchsorted(words.bounds, firsts, "right") - 1
-    texts, patterns = np.unique([texts, patterns], axis=1)
-    item_lists = phrases.item_ids.take(patterns)
-    pairs = pa.table({"text": texts[item_lists.value_parent_indices()], "id": item_lists.flatten()})
-    return _distinct(pairs.drop_null())
-
+) -> pa.ListArray:
+    """Per text, the sorted ids of the items that have a window in it.
 
-def _distinct(rows: pa.Table) -> pa.Table:
-    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
-
-
-def _items_by_text(words: Words, found: list[pa.Table]) -> pa.ListArray:
-    pairs = _distinct(pa.concat_tables(found)).sort_by([("text", "ascending"), ("id", "ascending")])
-    bounds = np.searchsorted(pairs["text"].to_numpy(), np.arange(len(words.bounds)))
-    return _lists(pairs["id"].combine_chunks(), bounds)
+    Each set of items that a text meets is expanded once, a bounded number of pairs at a time.
+    """
+    texts = np.searchsorted(words.bounds, firsts, "right") - 1
+    texts, sets = _distinct_pairs(texts, phrases.set_of[patterns])
+    finished, last_text = [], np.zeros((2, 0), np.int32)
+    for part in cut_by_weight(phrases.item_sets.value_lengths().to_numpy()[sets], _PAIRS_AT_ONCE):
+        met = phrases.item_sets.take(sets[part])
+        added = [texts[part][met.value_parent_indices()], met.flatten()]
+        pairs = np.array(_distinct_pairs(*np.hstack([last_text, added])))
+        # The sets of the last text may go on in the next part.
+        done, last_text = np.hsplit(pairs, [np.searchsorted(pairs[0], texts[part][-1])])
+        finished.append(done.copy())
+    texts, places = np.hstack([*finished, last_text])
+    return _grouped(texts, phrases.item_ids.take(places), len(words.bounds) - 1)
+
+
+def _united(first: pa.ListArray, second: pa.ListArray) -> pa.ListArray:
+    """Row by row, the sorted union of two lists of strings."""
+    encoded = pa.concat_arrays([first.flatten(), second.flatten()]).dictionary_encode()
+    in_order = encoded.dictionary.sort()
+    places = pc.index_in(encoded.dictionary, in_order).take(encoded.indices).to_numpy()
+    rows = np.concatenate([first.value_parent_indices(), second.value_parent_indices()])
+    rows, places = _distinct_pairs(rows, places)
+    return _grouped(rows, in_order.take(places), len(first))
 
 
 def _remainders(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -197,24 +253,26 @@ def _remainders(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(remainders, pa.binary()).view(pa.string())
 
 
-def _search_shard(benchmark: _Benchmark, texts: pa.Array) -> pa.StructArray:
+def _search_shard(benchmark: _Benchmark, texts: pa.Array, list_items: bool) -> pa.StructArray:
     words = split_words(texts, _SEPARATORS, lower=True)
-    longest, items = np.zeros(len(words.starts), np.int32), []
-    for phrases in benchmark.blocks():
-        patterns, firsts = _occurrences(words, phrases)
-        lengths = np.sum(phrases.patterns[patterns] != NO_SYMBOL, axis=1, dtype=longest.dtype)
-        np.maximum.at(longest, firsts, lengths)
-        items.append(_found_items(words, phrases, patterns, firsts))
+    index, longest = _ShardIndex(words, benchmark), np.zeros(len(words.starts), np.int32)
+    item_ids = pa.nulls(len(texts))
+    for block, phrases in enumerate(benchmark.blocks()):
+        patterns, firsts = index.occurrences(phrases)
+        lengths = np.sum(phrases.patterns != NO_SYMBOL, axis=1, dtype=longest.dtype)
+        np.maximum.at(longest, firsts, lengths[patterns])
+        if list_items:
+            found = _found_items(words, phrases, patterns, firsts)
+            item_ids = _united(item_ids, found) if block else found
     n_hit, spans = _merge_spans(words, longest)
-    item_ids, remainders = _items_by_text(words, items), _remainders(texts, spans)
-    columns = [np.diff(words.bounds), n_hit, spans, item_ids, remainders]
+    columns = [np.diff(words.bounds), n_hit, spans, item_ids, _remainders(texts, spans)]
     return pa.StructArray.from_arrays(columns, list(_FINDINGS))
 
 
 def _clean_shard(benchmark: _Benchmark, texts: pa.Array) -> pa.StructArray:
     """Each text's ``remainder``, and whether it ``stays``, as a search of the remainders shows."""
-    remainders = _search_shard(benchmark, texts).field("remainder")
-    left = _search_shard(benchmark, remainders)
+    remainders = _search_shard(benchmark, texts, list_items=False).field("remainder")
+    left = _search_shard(benchmark, remainders, list_items=False)
     is_usable = pc.and_(pc.greater(left.field("n_words"), 0), pc.equal(left.field("n_hit"), 0))
     stays = pc.or_(remainders.is_null(), is_usable)
     return pa.StructArray.from_arrays([remainders, stays], ["remainder", "stays"])
@@ -235,11 +293,12 @@ def find_contamination(
     words as half-open ranges of words and of UTF-8 bytes, the sorted ``item_ids`` as strings, and
     the ``remainder`` of the text without its spans, which is null for a clean text.
 
-    A null text has no words, and an item without words has no windows. An item without an id
-    marks words but is not listed. Items that share an id are listed once. Every row is judged by
-    its own text, and an empty benchmark leaves all of them clean.
+    A null text has no words, and a text longer than a shard is indexed whole. An item without
+    words has no windows, and one without an id marks words but is not listed. Items that share an
+    id are listed once. Every row is judged by its own text, repeated ones too, and keeps its other
+    columns. An empty benchmark leaves all rows clean, and no rows give no rows.
     """
-    search = partial(_search_shard, _prepare(benchmark, settings))
+    search = partial(_search_shard, _prepare(benchmark, settings), list_items=True)
     findings = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
     return docs.withColumn(into, text_udf(search, findings, settings.shard_bytes)(text))
 
@@ -251,6 +310,7 @@ def remove_contamination(
 
     Clean rows stay as they are, null texts included. A document goes if the cuts leave no word, or
     if they bring words together that form another window. So no result contains a window.
+    Long texts, repeated rows and empty tables fare as in ``find_contamination``.
     """
     clean, cut = partial(_clean_shard, _prepare(benchmark, settings)), unused_name("cut", docs)
     outcome = text_udf(clean, "remainder string, stays boolean", settings.shard_bytes)("text")

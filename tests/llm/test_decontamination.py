@@ -1,13 +1,16 @@
 """The FM-index finds what scanning finds, and removal leaves nothing of the benchmark."""
 
+import hashlib
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokecast.llm import queries
+from spokecast.llm import decontamination, queries
 from spokecast.llm.decontamination import Decontamination, find_contamination, remove_contamination
 from spokecast.llm.fm_index import FMIndex, suffix_array
 from tests.builders import frame, tuples
@@ -91,6 +94,53 @@ def test_odd_rows_in_shards_and_blocks_of_any_size(spark, sizes):
     )
 
 
+def test_the_report_counts_and_digests_the_items_in_string_order(spark, tmp_path):
+    rows = [*ODD_TEXTS, (20, f"École {LONG_ITEM}")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+    findings = [(doc_id, *plain_findings(text, ITEMS)) for doc_id, text in rows]
+    assert findings[-1][-1] == ["10", "2", "9"]
+    assert tuples(queries.benchmark_contamination(spark, str(tmp_path))) == in_order(
+        (doc_id, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
+        for doc_id, words, hit, ids in findings
+    )
+
+
+def one_block(items):
+    table = pa.table({"item_id": list(map(str, range(len(items)))), "text": items})
+    return decontamination._Benchmark(decontamination._Phrases.of(table, 10), [])
+
+
+@pytest.mark.parametrize("own_starts", [1, 20])
+def test_a_passage_that_many_items_share_needs_memory_only_for_the_result(own_starts):
+    passage = prose(0, 30).split()
+    items = one_block([" ".join([*passage[n % own_starts :], f"q{n}"]) for n in range(2000)])
+    texts = pa.array([f"text {n}: {' '.join(passage)}" for n in range(1000)])
+    tracemalloc.start()
+    try:
+        decontamination._clean_shard(items, texts)
+        _, cleaning_peak = tracemalloc.get_traced_memory()
+        found = decontamination._search_shard(items, texts, list_items=True).field("item_ids")
+        _, listing_peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.value_lengths().unique().to_pylist() == [2000]
+    assert found[500].as_py() == sorted(map(str, range(2000)))
+    assert listing_peak < 3 * found.nbytes
+    assert cleaning_peak < found.nbytes / 3
+
+
+def test_a_shard_is_indexed_once_for_all_blocks(tmp_path, monkeypatch):
+    with (tmp_path / "block").open("wb") as target:
+        one_block(["c d", "e"]).first.write(target)
+    items = one_block(["a b"])._replace(others=[(tmp_path / "block").as_uri()])
+    built = []
+    monkeypatch.setattr(decontamination, "FMIndex", lambda *of: built.append(of) or FMIndex(*of))
+    found = decontamination._search_shard(items, pa.array(["a b c d x e"]), list_items=True)
+    assert (found[0]["n_hit"].as_py(), found[0]["item_ids"].as_py()) == (5, ["0", "1"])
+    assert len(built) == 1
+
+
 def test_overlapping_and_touching_occurrences_become_one_span(spark):
     docs = documents(spark, [(1, "é a b c, a b x a b"), (2, "a b")]).coalesce(1)
     found = find_contamination(docs, benchmark(spark, [(1, "a b"), (2, "b c")]))
