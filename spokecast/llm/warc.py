@@ -86,7 +86,9 @@ def format_index_line(page: Page, captured_at: dt.datetime, **location: Any) ->
     host, path = re.fullmatch(r"(?:\w+://)?([^/?#]*)([^#]*).*", url.lower()).groups()
     mime = "text/html" if page.original_id is None else REVISIT_MIME
     entry = {"url": url, "mime": mime, "status": 200, "digest": f"sha256:{page.digest}"}
-    key = f"{','.join(reversed(host.split('.')))}){path or '/'}"
+    # Only a line about the index itself may start with an exclamation mark.
+    labels = host.replace("!", "%21").split(".")
+    key = f"{','.join(reversed(labels))}){path or '/'}"
     return f"{key} {captured_at:%Y%m%d%H%M%S} {json.dumps(entry | location)}\n"
 
 

@@ -37,10 +37,12 @@ from spokecast.sources.task_files import Folder, locate
 _MANIFEST = "manifest"
 _WARC_NAME = "data.warc.gz"
 _INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+_INDEX_HEADERS = (b"!meta ", b"!OpenWayback-CDXJ ")
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _ROWS_AT_ONCE = 1024
 _BYTES_AT_ONCE = 8 * MEGABYTE
 
+_PACKAGES = "name string, records long"
 _RANGE = pa.struct({"package": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 _ENTRIES = pa.schema({"place": _RANGE, "digest": pa.string(), "is_revisit": pa.bool_()})
 _RECORDS = pa.schema(
@@ -127,8 +129,8 @@ def write_packages(
 
     Of pages with equal payloads the one with the least id is the response, and the others revisit
     it. Rows that tie for the least id are all responses, and a null id is never the least. Null
-    HTML is empty, and a null URL is ``about:blank``. Other columns are ignored. ``captured_at`` is
-    in UTC and defaults to now.
+    HTML is empty, and a null URL is ``about:blank``. A page of any length is one record, and may
+    overfill its package. Other columns are ignored. ``captured_at`` is in UTC and defaults to now.
 
     Only digests are aggregated. Spark commits a manifest of the packages at the end, so those that
     a lost or repeated task has left behind are never read. No rows give an empty manifest.
@@ -159,11 +161,11 @@ def write_packages(
         *digested.columns,
         "nullif(original.page_id, page_id) AS original_id",
         "original.url AS original_url",
-    ).mapInArrow(write, "name string, records long").write.parquet(f"{folder}/{_MANIFEST}")
+    ).mapInArrow(write, _PACKAGES).write.parquet(f"{folder}/{_MANIFEST}")
 
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """The URI of each ``package`` in a folder: those of its manifest, or else all ``*.wacz``."""
+    """Each ``package`` of a folder's manifest with its ``records``, or else all ``*.wacz``."""
     files.require(spark, folder, "The folder of web archives")
     manifest = f"{folder}/{_MANIFEST}"
     if not files.exists(spark, manifest):
@@ -171,7 +173,8 @@ def list_packages(spark: SparkSession, folder: str) -> DataFrame:
         return listing.selectExpr("_metadata.file_path AS package")
     files.require(spark, f"{manifest}/_SUCCESS", "The finished manifest")
     uri = F.concat(F.lit(f"{files.to_uri(spark, folder)}/"), "name")
-    return spark.read.schema("name string").parquet(manifest).select(uri.alias("package"))
+    listed = spark.read.schema(_PACKAGES).parquet(manifest)
+    return listed.select(uri.alias("package"), "records")
 
 
 def _open(package: str) -> pa.NativeFile:
@@ -192,10 +195,10 @@ def _lines(chunks: Iterator[bytes]) -> Iterator[bytes]:
     unfinished = b""
     for chunk in chain(chunks, [b"\n"]):
         *lines, unfinished = (unfinished + chunk).split(b"\n")
-        yield from (line for line in lines if line.strip() and not line.startswith(b"!"))
+        yield from (line for line in lines if line.strip() and not line.startswith(_INDEX_HEADERS))
 
 
-def _index_entries(package: str) -> Iterator[dict]:
+def _index_entries(package: str, records: int | None) -> Iterator[dict]:
     """The records that a package's indexes list, with their offsets in the package itself."""
     with _open(package) as file, _naming(package):
         members = zip_ranges.read_directory(file)
@@ -204,23 +207,26 @@ def _index_entries(package: str) -> Iterator[dict]:
         if not indexes or any(m.size and m.method != zip_ranges.STORED for m in archives):
             raise DamagedArchiveError("Range reads need an index and stored archive members")
         starts = {member.name: zip_ranges.data_offset(file, member) for member in archives}
+        listed = 0
         for index in indexes:
             chunks = zip_ranges.read_member(file, index)
             if index.name.endswith(".gz"):
                 chunks = zip_ranges.inflate(chunks, _GZIP_WINDOW)
             for line in _lines(chunks):
-                entry = json.loads(line.split(b" ", 2)[2])
+                listed, entry = listed + 1, json.loads(line.split(b" ", 2)[2])
                 offset = starts["archive/" + entry["filename"]] + int(entry["offset"])
                 yield {
                     "place": {"package": package, "offset": offset, "length": int(entry["length"])},
                     "digest": entry.get("digest"),
                     "is_revisit": entry.get("mime") == warc.REVISIT_MIME,
                 }
+        if records not in (None, listed):
+            raise DamagedArchiveError(f"The index lists {listed} records instead of {records}")
 
 
 def _read_indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    packages = (package for batch in batches for package in batch["package"].to_pylist())
-    entries = chain.from_iterable(map(_index_entries, packages))
+    packages = (package for batch in batches for package in batch.to_pylist())
+    entries = chain.from_iterable(_index_entries(**package) for package in packages)
     while rows := list(islice(entries, _ROWS_AT_ONCE)):
         yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
 
@@ -254,11 +260,14 @@ def read_packages(packages: DataFrame, range_bytes: int = 4 * MEGABYTE) -> DataF
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload``, ``package`` and
     ``offset``. A revisit gets the payload of a response with its digest from any of the packages,
     or null if there is none. The ids are null for records that other tools wrote. Null and repeated
-    names are passed over, and a damaged package stops the job with its name. Records within the
-    same ``range_bytes`` of a package are read by one task, in order.
+    names are passed over. A damaged package stops the job with its name, and so does one whose
+    index disagrees with a column ``records``. Records within the same ``range_bytes`` of a package
+    are read by one task, in order.
     """
     cores = packages.sparkSession.sparkContext.defaultParallelism
-    names = packages.select("package").dropna().repartition(cores, "package").distinct()
+    records = F.max("records") if "records" in packages.columns else F.lit(None).cast("long")
+    named = packages.where("package IS NOT NULL").repartition(cores, "package")
+    names = named.groupBy("package").agg(records.alias("records"))
     entries = stage(names.mapInArrow(_read_indexes, from_arrow_schema(_ENTRIES)))
     originals = (
         entries.groupBy("digest")

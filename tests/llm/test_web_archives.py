@@ -11,13 +11,15 @@ import zipfile
 
 import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
 from spokecast.llm import queries, zip_ranges
 from spokecast.llm.web_archives import Packaging, list_packages, read_packages, write_packages
 from spokecast.sources.files import MissingInputError
 from tests.builders import frame, tuples
 from tests.compare import assert_matches_definition
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import in_order, with_clashing_columns
 
 MEMBERS = {"empty": b"", "süd/stored": b"PK\x05\x06" * 50, "deflated": b"line\n" * 900_000}
 
@@ -100,6 +102,36 @@ def test_odd_pages_round_trip_with_revisits_across_packages(either_spark, tmp_pa
     assert len({row[5] for row in found}) == len(expected)
 
 
+URL_PARTS = st.sampled_from(["http://", *"!.#/? {%\n", "meta"])
+URLS = st.none() | st.text() | st.lists(URL_PARTS).map("".join)
+PAYLOADS = st.sampled_from([None, *(letter * times for letter in "aé\n" for times in (0, 50, 100))])
+
+
+@settings(max_examples=5, deadline=None, database=None)
+@given(rows=st.lists(st.tuples(URLS, PAYLOADS), min_size=100))
+@example(rows=[(url, "x" * 100) for url in ("!home", "http://a.org/", "http://b.!x/p", "!meta 0")])
+def test_pages_with_any_urls_all_come_back(spark, tmp_path_factory, rows):
+    expected, first_with = [], {}
+    for page_id, (_, html) in enumerate(rows):
+        payload = (html or "").encode()
+        original = first_with.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    folder = tmp_path_factory.mktemp("pages")
+    pages(spark, [(n, *row) for n, row in enumerate(rows)]).write.parquet(f"{folder}/pages.parquet")
+    assert tuples(queries.archived_pages(spark, str(folder))) == in_order(expected)
+
+
+def test_an_index_with_fewer_records_than_the_manifest_is_an_error(spark, tmp_path):
+    write_packages(pages(spark, [(1, "a", "one"), (2, "b", "two")]).coalesce(1), str(tmp_path))
+    (package,) = tmp_path.glob("*.wacz")
+    members = unzipped(package.read_bytes())
+    members["indexes/index.cdxj"] = members["indexes/index.cdxj"].splitlines()[0]
+    package.write_bytes(zipped(members, []))
+    with pytest.raises(Exception, match="lists 1 records instead of 2"):
+        records(spark, tmp_path)
+
+
 def test_a_foreign_package_with_compressed_indexes(spark, tmp_path):
     def record(kind, block):
         head = f"WARC/1.0\r\nwarc-type: {kind}\r\nContent-Length: {len(block)}\r\n\r\n"
