@@ -3,21 +3,27 @@
 A task indexes a few megabytes of text at a time, and reads every phrase with its count off a
 bidirectional FM-index. Nothing is pruned there, since a phrase that is rare in each shard may be
 frequent in all. Phrases are dealt into buckets by a hash of all their words, so no word or passage
-can crowd one, and a shard's share of a bucket travels as one compressed row. Only the phrases that
-are frequent after the sum become rows of their own.
+can crowd one, and a shard's share of a bucket travels as one compressed row, a parcel. Only the
+phrases that are frequent after the sum become rows of their own.
+
+With very many buckets a parcel would hold next to nothing. The sum is then taken in several levels,
+as in a tree aggregation: each adds up the parcels of some shards for a span of buckets, and deals
+the result to narrower spans.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import astuple, dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +39,7 @@ from spokecast.llm.texts import (
     text_blocks,
 )
 from spokecast.operators.joins import lookup_join, shuffle_join
-from spokecast.operators.staging import stage_as_table
+from spokecast.operators.staging import stage_as_table, stage_observing
 
 # The characters that end a piece of text.
 _STOPS = b".,;:!?\n\v\f\r"
@@ -41,26 +47,28 @@ _IS_STOP = bytes(byte in _STOPS for byte in range(256))
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _BUCKET = ["lang", "words", "bucket"]
-_PARCELS = "lang string, words int, bucket long, phrases binary, counts array<int>"
+_PARCELS = "lang string, words int, bucket long, buckets long, phrases binary, counts binary"
 _COUNTS = "lang string, words int, phrase string, count long"
 
 
 @dataclass(frozen=True)
 class Mining:
-    """Which phrases are counted, and two sizes that never change a result.
+    """Which phrases are counted, and three sizes that never change a result.
 
     A task indexes ``shard_bytes`` of text at a time. A bucket gets as many phrases of one length
-    as ``bucket_bytes`` of text have, however large the corpus is.
+    as ``bucket_bytes`` of text have, however large the corpus is. Phrases are dealt ``max_fan_out``
+    ways at most, so by default the sum takes a second level beyond 64 GB in one language.
     """
 
     max_words: int = 4
     min_count: int = 30
     shard_bytes: int = 8 * MEGABYTE
     bucket_bytes: int = 8 * MEGABYTE
+    max_fan_out: int = 1 << 13
 
     def __post_init__(self) -> None:
-        if min(self.max_words, self.min_count, self.shard_bytes, self.bucket_bytes) < 1:
-            raise ValueError(f"All settings must be positive: {self}")
+        if min(astuple(self)) < 1 or self.max_fan_out < 2:
+            raise ValueError(f"All settings must be positive, and the fan-out at least 2: {self}")
 
 
 def _as_symbols(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
@@ -72,75 +80,124 @@ def _as_symbols(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, np.insert(encoded.indices.to_numpy() + FIRST_WORD, breaks, BREAK)
 
 
-def _buckets_of(phrases: np.ndarray, hashes: np.ndarray, buckets: int) -> np.ndarray:
-    mixed = np.zeros(len(phrases), np.uint64)
-    for words in phrases.T:
-        mixed = (mixed ^ hashes[words]) * _MIXER
-        mixed ^= mixed >> 32
-    return (mixed % buckets).astype(np.min_scalar_type(buckets))
+class _Spelling(NamedTuple):
+    """Distinct words, each with a space after it and with a hash that all tasks agree on."""
 
+    spaced: pa.Array
+    hashes: np.ndarray
 
-def _shard_parcels(
-    texts: pa.ChunkedArray, lang: str, buckets: int, max_words: int
-) -> Iterator[pa.RecordBatch]:
-    """Per length and bucket, a shard's phrases as one text with a space after every word."""
-    vocabulary, symbols = _as_symbols(texts)
-    hashes = word_hashes(vocabulary).view(np.uint64)
-    spaced = pc.binary_join_element_wise(vocabulary, b"", b" ")
-    compressor = zstandard.ZstdCompressor(level=1)
-    for level in BidirectionalIndex(symbols).phrases(max_words):
-        phrases, length = level.symbols - FIRST_WORD, level.symbols.shape[1]
-        if not len(phrases):
-            return
-        bucket_of = _buckets_of(phrases, hashes, buckets)
-        in_order = np.argsort(bucket_of, kind="stable")
-        heads = np.flatnonzero(run_heads(bucket_of[in_order]))
-        bounds = np.append(heads, len(phrases))
-        _, offsets, spelled = spaced.take(phrases[in_order].ravel()).buffers()
-        cuts = pairwise(np.frombuffer(offsets, np.int32)[bounds * length].tolist())
-        yield pa.record_batch(
+    @classmethod
+    def of(cls, spaced: pa.Array) -> _Spelling:
+        return cls(spaced, word_hashes(spaced).view(np.uint64))
+
+
+class _Dealer(NamedTuple):
+    """Packs a language's phrases into a parcel for each ``span`` of its ``buckets``.
+
+    The parcel goes to that bucket of the span which ``sender`` picks, so senders share them evenly.
+    """
+
+    lang: str
+    buckets: int
+    span: int
+    sender: int
+
+    def parcels(self, words: _Spelling, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Rows of positions in ``words`` travel as one text, with a space after every word."""
+        mixed, length = np.zeros(len(phrases), np.uint64), phrases.shape[1]
+        for column in phrases.T:
+            mixed = (mixed ^ words.hashes[column]) * _MIXER
+            mixed ^= mixed >> 32
+        span_of = (mixed % self.buckets // self.span).astype(np.min_scalar_type(self.buckets))
+        in_order = np.argsort(span_of, kind="stable")
+        heads = np.flatnonzero(run_heads(span_of[in_order]))
+        bounds, firsts = np.append(heads, len(phrases)), span_of[in_order[heads]].astype(np.int64)
+        _, offsets, spelled = words.spaced.take(phrases[in_order].ravel()).buffers()
+        return pa.record_batch(
             {
-                "lang": pa.repeat(lang, len(heads)),
+                "lang": pa.repeat(self.lang, len(heads)),
                 "words": np.full(len(heads), length, np.int32),
-                "bucket": bucket_of[in_order[heads]].astype(np.int64),
-                "phrases": [compressor.compress(spelled[start:end]) for start, end in cuts],
-                "counts": pa.ListArray.from_arrays(bounds, level.counts[in_order].astype(np.int32)),
+                "bucket": firsts * self.span + self.sender % self.span,
+                "buckets": np.full(len(heads), self.buckets),
+                "phrases": _compressed(spelled, np.frombuffer(offsets, np.int32)[bounds * length]),
+                "counts": _compressed(counts[in_order].astype("<i8"), bounds),
             }
         )
 
 
-def _enumerate(batches: Iterator[pa.RecordBatch], settings: Mining) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, settings.shard_bytes):
+def _compressed(values: pa.Buffer | np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [compress(values[start:end]) for start, end in pairwise(bounds.tolist())]
+
+
+def _shard_parcels(
+    texts: pa.ChunkedArray, dealer: _Dealer, max_words: int
+) -> Iterator[pa.RecordBatch]:
+    vocabulary, symbols = _as_symbols(texts)
+    words = _Spelling.of(pc.binary_join_element_wise(vocabulary, b"", b" "))
+    for level in BidirectionalIndex(symbols).phrases(max_words):
+        if len(level.counts):
+            yield dealer.parcels(words, level.symbols - FIRST_WORD, level.counts)
+
+
+def _enumerate(
+    batches: Iterator[pa.RecordBatch], settings: Mining, span: int
+) -> Iterator[pa.RecordBatch]:
+    senders = count(TaskContext.get().partitionId())
+    for sender, block in zip(senders, text_blocks(batches, settings.shard_bytes)):
         for lang in block["lang"].unique().to_pylist():
             shard = block.filter(pc.equal(block["lang"], lang))
-            buckets = shard["buckets"][0].as_py()
-            yield from _shard_parcels(shard["text"], lang, buckets, settings.max_words)
+            dealer = _Dealer(lang, shard["buckets"][0].as_py(), span, sender)
+            yield from _shard_parcels(shard["text"], dealer, settings.max_words)
     release_memory()
 
 
-def _sum_bucket(parcels: pa.Table, min_count: int) -> pa.Table:
-    """A bucket's frequent phrases. Single words also give their total, as the empty phrase."""
-    lang, length = parcels["lang"][0], parcels["words"][0].as_py()
-    spelled = b"".join(map(zstandard.ZstdDecompressor().decompress, parcels["phrases"].to_pylist()))
+def _cut_after_spaces(spelled: bytes, every: int) -> pa.Array:
     spaces = np.flatnonzero(np.frombuffer(spelled, np.uint8) == ord(" "))
-    phrases = binary_array(spelled, np.append(0, spaces[length - 1 :: length] + 1))
-    encoded = phrases.dictionary_encode()
+    return binary_array(spelled, np.append(0, spaces[every - 1 :: every] + 1))
+
+
+def _sum_parcels(parcels: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The distinct phrases of a bucket, and their counts."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    spelled, counts = (
+        b"".join(map(decompress, parcels[name].to_pylist())) for name in ("phrases", "counts")
+    )
+    encoded = _cut_after_spaces(spelled, parcels["words"][0].as_py()).dictionary_encode()
     sums = np.zeros(len(encoded.dictionary), np.int64)
-    counts = pc.list_flatten(parcels["counts"]).to_numpy().astype(np.int64)
-    np.add.at(sums, encoded.indices.to_numpy(), counts)
+    np.add.at(sums, encoded.indices.to_numpy(), np.frombuffer(counts, "<i8"))
+    return encoded.dictionary, sums
+
+
+def _deal_again(parcels: pa.Table, span: int) -> pa.Table:
+    lang, length, bucket, buckets = (parcels[name][0].as_py() for name in (*_BUCKET, "buckets"))
+    phrases, sums = _sum_parcels(parcels)
+    words = _cut_after_spaces(b"".join(phrases.to_pylist()), 1).dictionary_encode()
+    spelling, rows = _Spelling.of(words.dictionary), words.indices.to_numpy().reshape(-1, length)
+    return pa.table(_Dealer(lang, buckets, span, bucket).parcels(spelling, rows, sums))
+
+
+def _keep_frequent(parcels: pa.Table, min_count: int) -> pa.Table:
+    """A bucket's frequent phrases. Single words also give their total, as the empty phrase."""
+    lang, length = parcels["lang"][0], parcels["words"][0].as_py()
 
     def described(words: int, texts: pa.Array, counts: np.ndarray) -> pa.Table:
         columns = [pa.repeat(lang, len(texts)), np.full(len(texts), words, np.int32), texts, counts]
         return pa.table(columns, ["lang", "words", "phrase", "count"])
 
+    phrases, sums = _sum_parcels(parcels)
     frequent = np.flatnonzero(sums >= min_count)
-    texts = pc.binary_slice(encoded.dictionary.take(frequent), 0, -1).view(pa.string())
+    texts = pc.binary_slice(phrases.take(frequent), 0, -1).view(pa.string())
     found = [described(length, texts, sums[frequent])]
     if length == 1:
         found.append(described(0, pa.array([""]), sums.sum(keepdims=True)))
     return pa.concat_tables(found)
 
 
+def _per_bucket(parcels: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return parcels.groupBy(*_BUCKET).applyInArrow(lambda bucket: step(bucket), schema)
+
+
 def frequent_phrases(docs: DataFrame, settings: Mining = Mining()) -> DataFrame:
     """Per ``lang``, each ``phrase`` of up to ``max_words`` ``words`` that reaches ``min_count``.
 
@@ -153,12 +210,17 @@ def frequent_phrases(docs: DataFrame, settings: Mining = Mining()) -> DataFrame:
     """
     texts = docs.selectExpr("coalesce(lang, 'und') AS lang", "text").where("text != ''")
     buckets = F.expr(f"1 + sum(octet_length(text)) DIV {settings.bucket_bytes} AS buckets")
-    counts = stage_as_table(
-        lookup_join(texts, texts.groupBy("lang").agg(buckets), "lang", salt_by=["text"])
-        .mapInArrow(partial(_enumerate, settings=settings), _PARCELS)
-        .groupBy(*_BUCKET)
-        .applyInArrow(lambda parcels: _sum_bucket(parcels, settings.min_count), _COUNTS)
-    )
+    sizes, found = stage_observing(texts.groupBy("lang").agg(buckets), most=F.max("buckets"))
+    spans = [1]
+    while spans[0] * settings.max_fan_out < (found["most"] or 0):
+        spans.insert(0, spans[0] * settings.max_fan_out)
+
+    sized = lookup_join(texts, sizes, "lang", salt_by=["text"])
+    parcels = sized.mapInArrow(partial(_enumerate, settings=settings, span=spans[0]), _PARCELS)
+    for span in spans[1:]:
+        parcels = _per_bucket(parcels, partial(_deal_again, span=span), _PARCELS)
+    keep_frequent = partial(_keep_frequent, min_count=settings.min_count)
+    counts = stage_as_table(_per_bucket(parcels, keep_frequent, _COUNTS))
     totals = counts.where("words = 0").groupBy("lang").agg(F.sum("count").alias("lang_words"))
     return lookup_join(counts.where("words > 0"), totals, "lang", salt_by=["phrase"])
 
@@ -209,7 +271,7 @@ def score_collocations(phrases: DataFrame, fragment_percent: int = 80) -> DataFr
         _weakest_cuts(phrases), _top_extensions(phrases), ["lang", "phrase"], "left"
     ).fillna(0, ["left_extension", "right_extension"])
     longer, own = (
-        count.cast("decimal(19, 0)")
-        for count in (F.greatest("left_extension", "right_extension"), F.col("count"))
+        number.cast("decimal(19, 0)")
+        for number in (F.greatest("left_extension", "right_extension"), F.col("count"))
     )
     return extended.withColumn("is_fragment", 100 * longer >= fragment_percent * own)

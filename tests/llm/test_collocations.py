@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -15,7 +16,7 @@ from spokecast.llm.bidirectional_index import BREAK, LEFT, RIGHT, BidirectionalI
 from spokecast.llm.collocations import Mining, frequent_phrases, score_collocations
 from tests.builders import frame, tuples
 from tests.compare import assert_matches_definition
-from tests.llm.corpus import ODD_TEXTS, documents, fold_case
+from tests.llm.corpus import ODD_TEXTS, documents, fold_case, prose
 
 
 def runs_of(items, length):
@@ -36,9 +37,11 @@ def plain_scores(rows, min_count):
         for part in (run for length in range(2, len(phrase)) for run in runs_of(phrase, length)):
             containing[lang, part] = max(containing[lang, part], count)
     for (lang, phrase), count in candidates.items():
-        parts = [(counts[lang, phrase[:k]], counts[lang, phrase[k:]]) for k in range(1, len(phrase))]
+        cuts = range(1, len(phrase))
+        parts = [(counts[lang, phrase[:cut]], counts[lang, phrase[cut:]]) for cut in cuts]
         weakest = min(parts, key=lambda both: 2_000_000 * count // sum(both))
-        score, is_fragment = 2_000_000 * count // sum(weakest), 5 * containing[lang, phrase] >= 4 * count
+        score = 2_000_000 * count // sum(weakest)
+        is_fragment = 100 * containing[lang, phrase] >= 80 * count
         yield lang, " ".join(phrase), count, *weakest, totals[lang], score, is_fragment
 
 
@@ -46,7 +49,7 @@ SCORED = "lang phrase count first_count rest_count lang_words score is_fragment"
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(BREAK, BREAK + 3)), st.lists(st.sampled_from([LEFT, RIGHT]), max_size=6))
+@given(st.lists(st.integers(BREAK, BREAK + 3)), st.lists(st.sampled_from([LEFT, RIGHT])))
 def test_extending_to_any_sides_meets_every_phrase_once(symbols, sides):
     index = BidirectionalIndex(np.array(symbols, np.int32))
     level = index.empty_phrase()
@@ -61,10 +64,17 @@ def test_the_sample_matches_its_definition(spark, sample_dir):
     assert_matches_definition(found, "top_collocations", sample_dir)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 700, "bucket_bytes": 9000}])
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        {},
+        {"shard_bytes": 700, "bucket_bytes": 9000},
+        {"shard_bytes": 3000, "bucket_bytes": 9000, "max_fan_out": 3},
+    ],
+)
 def test_odd_rows_equal_a_plain_count_at_any_sizes(either_spark, sizes):
     chance = random.Random(0)
-    parts = ["a", "B", "É", "new york city hall", "it's", "x\xa0y", "\0", ".", ",", "\t", "\v", "?!"]
+    parts = ["a", "B", "É", "new york city hall", "it's", "x\xa0y", "?!", *"\0.,\t\v"]
     rows = [(*row, None) for row in ODD_TEXTS] + [(1, "la " * 50, "und"), (1, "...", "wordless")]
     for number in range(200):
         text = " ".join(chance.choices(parts, k=chance.randrange(20)))
@@ -75,20 +85,26 @@ def test_odd_rows_equal_a_plain_count_at_any_sizes(either_spark, sizes):
 
 def test_a_frequent_phrase_does_not_crowd_a_bucket_with_its_extensions():
     text = " ".join(f"of the day w{number}" for number in range(8000))
-    parcels = collocations._shard_parcels(pa.chunked_array([[text]]), "en", 8, max_words=4)
-    for of_one_length in parcels:
-        sizes = of_one_length["counts"].value_lengths().to_numpy()
+    dealer = collocations._Dealer("en", buckets=8, span=1, sender=0)
+    for parcels in collocations._shard_parcels(pa.chunked_array([[text]]), dealer, max_words=4):
+        sizes = np.array([len(zstandard.decompress(own)) for own in parcels["counts"].to_pylist()])
         assert len(sizes) == 8
         assert sizes.max() < 1.2 * sizes.mean()
 
 
+def test_parcels_stay_few_however_many_buckets_there_are():
+    dealer = collocations._Dealer("en", buckets=10**7, span=10**6, sender=10**6 + 5)
+    (parcels,) = collocations._shard_parcels(pa.chunked_array([[prose(0, 900)]]), dealer, 1)
+    assert parcels["bucket"].to_pylist() == list(range(5, 10**7, 10**6))
+
+
 def test_limits_and_ties_are_exact_beyond_64_bits(spark):
     unit = 10**17
     counts = {"a": 9 * unit, "b": 9 * unit, "c": 9 * unit + 1, "a b c": 4 * unit + 4}
     counts |= {"a b": 5 * unit + 5, "b c": 5 * unit + 6}
     rows = [("en", len(phrase.split()), phrase, count, 0) for phrase, count in counts.items()]
-    phrases = frame(spark, rows, "lang string, words int, phrase string, count long, lang_words long")
-    found = score_collocations(phrases)
+    schema = "lang string, words int, phrase string, count long, lang_words long"
+    found = score_collocations(frame(spark, rows, schema))
     assert tuples(found, "phrase", "score", "cut", "right_extension", "is_fragment") == [
         ("a b", 555555, 1, 4 * unit + 4, True),
         ("a b c", 571428, 1, 0, False),

@@ -111,17 +111,11 @@ def test_odd_rows_equal_a_plain_count_at_any_sizes(either_spark, sizes):
 def test_products_beyond_64_bits_are_exact(spark):
     counts = {("en", "x"): Counter(a=3 * 10**17, b=10**17 - 1), ("en", "y"): Counter(b=7**20)}
     in_lang = sum(counts.values(), Counter())
+    terms = [(*key, term, own[term], in_lang[term]) for key, own in counts.items() for term in own]
+    groups = [(*group, own.total(), in_lang.total(), 2) for group, own in counts.items()]
     profiles = TermProfiles(
-        frame(
-            spark,
-            [(*group, term, n, in_lang[term]) for group in counts for term, n in counts[group].items()],
-            "lang string, source string, term string, count long, lang_count long",
-        ),
-        frame(
-            spark,
-            [(*group, own.total(), in_lang.total(), 2) for group, own in counts.items()],
-            "lang string, source string, total long, lang_total long, terms long",
-        ),
+        frame(spark, terms, "lang string, source string, term string, count long, lang_count long"),
+        frame(spark, groups, "lang string, source string, total long, lang_total long, terms long"),
         Audit(),
     )
     found = tuples(source_distances(profiles)), tuples(distinctive_terms(profiles))
