@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from spokecast.llm.bit_slices import group_leaders
 from spokecast.llm.texts import offsets_of, owners, ranges, run_heads, split_words, text_udf
 from spokecast.operators.components import connected_components
-from spokecast.operators.joins import lookup_join, unused_name
+from spokecast.operators.joins import group_limit, lookup_join, unused_name
 from spokecast.operators.staging import size_of, stage, stage_as_table, stage_observing
 
 _BUCKET = ["mask", "prefix"]
@@ -157,7 +157,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     ``component_id`` is the least id that the row reaches through links, its own included. Null and
     wordless texts have fingerprint 0 and link like any other. Repeated rows are returned as often
     as they come. A null id is never a group's least, and a group of null ids has a null
-    ``component_id``. Other columns are ignored, and no rows give no rows.
+    ``component_id``. All shingles of a text count, however long it is. Other columns are ignored,
+    and no rows give no rows.
     """
     prints = stage(docs.select("doc_id", fingerprint("text", settings).alias("fingerprint")))
     shared = _shared_classes(prints, F.col("doc_id"), settings)
@@ -172,7 +173,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     Null ids come last, and rows that tie on the id are told apart by a hash of their text. Of rows
     that repeat both id and text, any one stays.
     """
-    row = unused_name("row", docs)
+    row, origin = unused_name("row", docs), unused_name("origin", docs)
     identity = F.expr("struct(doc_id IS NULL AS no_id, doc_id, xxhash64(text) AS text_hash)")
     keyed = docs.withColumn(row, identity)
     prints = stage(keyed.select(row, fingerprint("text", settings).alias("fingerprint")))
@@ -181,12 +182,16 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
         lookup_join(prints, shared, "fingerprint", salt_by=[row])
         .groupBy(row, (F.col(row) == F.col("first")).alias("stays"))
         .count()
-        .where("NOT stays OR count > 1")
-        .drop("count"),
+        .where("NOT stays OR count > 1"),
         repeated=F.count_if("stays"),
+        most_repeats=F.max("count"),
     )
-    kept = lookup_join(keyed, surplus, row, "left_anti")
+    # Repeats of one row differ in nothing but where they are read.
+    keyed, salt_by = keyed.withColumn(origin, F.spark_partition_id()), []
+    if (found["most_repeats"] or 0) > group_limit(docs.sparkSession):
+        salt_by.append(origin)
+    kept = lookup_join(keyed, surplus, row, "left_anti", salt_by)
     if found["repeated"]:
-        repeated = lookup_join(keyed, surplus.where("stays"), row, "left_semi")
+        repeated = lookup_join(keyed, surplus.where("stays"), row, "left_semi", salt_by)
         kept = kept.unionByName(repeated.dropDuplicates([row]))
-    return kept.drop(row)
+    return kept.drop(row, origin)

@@ -98,3 +98,11 @@ def test_one_row_of_each_group_stays(spark, near_copies):
 def test_one_of_repeated_rows_stays(either_spark):
     docs = documents(either_spark, [(2, "again"), (2, "again"), (3, "again"), (4, "alone")])
     assert tuples(drop_near_duplicates(docs), "doc_id") == [(2,), (4,)]
+
+
+def test_very_many_repeats_of_one_row_are_joined_under_a_salt(strained_spark):
+    rows = [(1, "the same row over and over")] * 200 + [(2, "quite another text")]
+    docs = documents(strained_spark, rows)
+    kept = drop_near_duplicates(docs)
+    assert "_salt_" in kept._jdf.queryExecution().executedPlan().toString()
+    assert tuples(kept) == tuples(docs.distinct())
