@@ -28,7 +28,7 @@ def _override(default: Any, value: Any) -> Any:
 
 def _parse_option(default: Any, text: str) -> Any:
     try:
-        if dataclasses.is_dataclass(default) or isinstance(default, tuple):
+        if dataclasses.is_dataclass(default) or isinstance(default, (tuple, bool)):
             return _override(default, json.loads(text))
         if isinstance(default, dt.date):
             return dt.date.fromisoformat(text)

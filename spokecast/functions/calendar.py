@@ -11,6 +11,9 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A first and a last date, both included.
+Period = tuple[dt.date, dt.date]
+
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 MONDAY, THURSDAY = 0, 3
 
@@ -114,6 +117,11 @@ def on_dates(time: str, first: dt.date, last: dt.date) -> Column:
     )
 
 
+def whole_year(year: int) -> Period:
+    """The period from January 1 to December 31."""
+    return dt.date(year, 1, 1), dt.date(year, 12, 31)
+
+
 def in_year(time: str, year: int) -> Column:
     """Whether the time falls in the year."""
-    return on_dates(time, dt.date(year, 1, 1), dt.date(year, 12, 31))
+    return on_dates(time, *whole_year(year))

@@ -34,9 +34,14 @@ def csv_fields(line: str) -> Column:
     )
 
 
+def null_if_token(field: str) -> str:
+    """SQL for ``parse_text``, for use inside a lambda."""
+    return f"IF(array_contains(array{NULL_TOKENS}, {field}), NULL, {field})"
+
+
 def parse_text(field: str) -> Column:
     """The field's text; null for a null token."""
-    return F.expr(f"IF(array_contains(array{NULL_TOKENS}, {field}), NULL, {field})")
+    return F.expr(null_if_token(field))
 
 
 def parse_time(field: str) -> Column:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.functions.calendar import SEASONS
@@ -58,11 +57,16 @@ def features_of(feature_set: str, columns: Collection[str]) -> tuple[str, ...]:
     return tuple(name for name in FEATURE_SETS[feature_set] if name not in absent)
 
 
+def year_of(days: DataFrame) -> Column:
+    """The year of each day, from its own column if there is one, so that folders are skipped."""
+    return F.col("year") if "year" in days.columns else F.year("date")
+
+
 def split_by_year(rows: DataFrame, split: YearSplit = YearSplit()) -> DataFrame:
     """The rows of the training and test years, marked ``train`` or ``test`` in ``split``."""
-    date, year = F.col("date"), F.year("date")
-    in_span = date.between(dt.date(split.first_year, 1, 1), dt.date(split.test_year, 12, 31))
-    label = F.when(date <= split.history_end, "train").otherwise("test")
+    year = year_of(rows)
+    in_span = year.between(split.first_year, split.test_year)
+    label = F.when(year < split.test_year, "train").otherwise("test")
     return rows.where(in_span & ~year.isin(*split.skipped_years)).withColumn("split", label)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -65,8 +66,11 @@ def with_reject_reason(
     return trips.withColumn("reject_reason", F.coalesce(*failures))
 
 
-def clean_trips(judged: DataFrame) -> DataFrame:
-    """The valid trips, with harmonized names and rider types, calendar columns and station keys."""
+def clean_trips(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The valid trips, with harmonized names and rider types, calendar columns and station keys.
+
+    Of any other columns, those in ``keep`` follow at the end.
+    """
     user_types = F.create_map(*map(F.lit, chain.from_iterable(USER_TYPES.items())))
     harmonized = {
         "user_type": F.coalesce(F.try_element_at(user_types, "user_type"), "user_type"),
@@ -79,7 +83,7 @@ def clean_trips(judged: DataFrame) -> DataFrame:
             station_key(f"{end}_station_name", f"{end}_lat", f"{end}_lng"),
         )
     valid = judged.where("reject_reason IS NULL")
-    return valid.withColumns(harmonized).withColumns(derived).select(*TRIP_COLUMNS, *derived)
+    return valid.withColumns(harmonized).withColumns(derived).select(*TRIP_COLUMNS, *derived, *keep)
 
 
 def cleaning_audit(judged: DataFrame, verdicts: DataFrame) -> DataFrame:

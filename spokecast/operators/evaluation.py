@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.functions.calendar import on_dates
+from spokecast.functions.calendar import Period
 from spokecast.functions.numeric import is_finite, percent
 from spokecast.operators.joins import lookup_join
 from spokecast.operators.quantiles import exact_quantiles
@@ -60,10 +60,10 @@ def distinct_forecasts(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def in_forecast_period(forecasts: DataFrame) -> Column:
-    """A filter for trips from the first to the last forecast date, so scans skip other years."""
+def forecast_period(forecasts: DataFrame) -> Period:
+    """From the first to the last forecast date; a period without days if there is none."""
     first, last = forecasts.agg(F.min("forecast_date"), F.max("forecast_date")).first()
-    return on_dates("start_time", first, last) if first else F.lit(False)
+    return first or dt.date.max, last or dt.date.min
 
 
 def with_residuals(predictions: DataFrame, scored: str = "true") -> DataFrame:

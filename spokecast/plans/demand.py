@@ -1,4 +1,4 @@
-"""Jobs that count departures and publish the daily and hourly tables."""
+"""Jobs that count departures and publish the daily and hourly tables, a folder per year."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ DAILY_TABLES = {"key": "daily_departures", "name": "daily_departures_by_name"}
 
 
 def _publish_counts(workspace: Workspace, name: str, counts: DataFrame, order: tuple) -> DataFrame:
-    stored = workspace.write_table(name, counts, order)
+    stored = workspace.write_years(name, counts, order)
     together(
         workspace.spark,
         lambda: workspace.write_csv(f"{name}_preview", stored, order, first=COUNT_PREVIEW_ROWS),
@@ -44,7 +44,7 @@ def publish_located(workspace: Workspace, trips: DataFrame) -> DataFrame:
     """Write the located station-days with a preview, and report those without a position."""
     days, positions = demand.days_and_positions(trips)
     name = "station_days_located"
-    stored = workspace.write_table(name, demand.attach_positions(days, positions), STATION_DAY)
+    stored = workspace.write_years(name, demand.attach_positions(days, positions), STATION_DAY)
     counted, kept, _ = together(
         workspace.spark,
         days.count,

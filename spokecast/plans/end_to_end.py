@@ -1,12 +1,15 @@
 """Jobs that run from raw trip files to a final table, stage by stage.
 
 Each stage reads what the stages before it have stored. Running a job again with the same output
-folder skips the finished stages and redoes an unfinished one; new input needs a new folder.
+folder skips the finished stages, and redoes those that are unfinished or whose input or settings
+have changed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +22,31 @@ from spokecast.plans import demand as demand_jobs
 from spokecast.plans import features as feature_jobs
 from spokecast.plans import grid as grid_jobs
 from spokecast.plans.baseline import publish_baseline
-from spokecast.plans.ingestion import publish_cleaned_trips, unpack_trip_archives
+from spokecast.plans.ingestion import land_archives, publish_cleaned_trips
 from spokecast.plans.places import stored_surroundings
-from spokecast.plans.training import Experiment, model_path, publish_model
+from spokecast.plans.training import model_path, training_stage
 from spokecast.schemas import CENTER, POSITION, STATION_DAY, WEATHER
 from spokecast.settings import SCENARIO_DATE, Boosting, GridSpec, YearSplit
-from spokecast.sources import weather
-from spokecast.sources.tables import find_input, read_input
-from spokecast.sources.trip_files import read_landing_folder
-from spokecast.sources.workspace import Workspace
+from spokecast.sources import archives, weather
+from spokecast.sources.tables import find_input, input_sources, read_input
+from spokecast.sources.workspace import Stage, Workspace
+
+
+def _clean_files(workspace: Workspace, data_dir: str) -> None:
+    def clean() -> None:
+        publish_cleaned_trips(workspace, read_input(workspace.spark, data_dir, "trip_csv_lines"))
+
+    sources = input_sources(workspace.spark, data_dir, "trip_csv_lines")
+    workspace.refresh(Stage("cleaned_trips", clean, sources))
+
+
+def _from_cleaned_trips(
+    workspace: Workspace, output: str, publish: Callable[[Workspace, DataFrame], DataFrame]
+) -> Stage:
+    def run() -> None:
+        publish(workspace, workspace.read_table("cleaned_trips"))
+
+    return Stage(output, run, [workspace.path("cleaned_trips")])
 
 
 def files_to_features(
@@ -35,45 +54,37 @@ def files_to_features(
 ) -> DataFrame:
     """Prepare everything from raw trip files to the feature table with surroundings."""
     workspace = Workspace(spark, out_dir)
-    stored = workspace.read_table
-    payloads = find_input(spark, data_dir, "weather_payloads")
-
-    def clean() -> None:
-        publish_cleaned_trips(workspace, read_input(spark, data_dir, "trip_csv_lines"))
-
-    def parse_weather() -> None:
-        if payloads is not None:
-            weather.store_weather(workspace, payloads)
+    stored, counted = workspace.read_table, partial(_from_cleaned_trips, workspace)
 
     def add_weather() -> None:
-        readings = None if payloads is None else weather.weather_table(workspace).read()
+        payloads = find_input(spark, data_dir, "weather_payloads")
+        readings = None if payloads is None else weather.store_weather(workspace, payloads)
         days = features.attach_weather(stored("station_days_located"), readings)
         feature_jobs.publish_days_with_weather(workspace, days)
 
     def add_features() -> None:
         days = stored("station_days_weather")
         popularity = features.area_popularity(days, split.history_end)
-        feature_jobs.publish_features(workspace, features.feature_table(days, popularity), split)
+        feature_jobs.publish_features(workspace, features.feature_table(days, popularity))
 
     def add_places() -> None:
         rows = stored("demand_features")
         positions = rows.select("station_name", *POSITION).distinct()
-        nearby = stored_surroundings(workspace, positions, read_input(spark, data_dir, "pois"))
+        nearby = stored_surroundings(workspace, data_dir, positions)
         extended = features.attach_surroundings(rows, nearby)
-        feature_jobs.publish_features_with_places(workspace, extended, split)
-
-    workspace.run_stages(
-        "files_to_features",
-        {"clean": clean, "parse_weather": parse_weather},
-        {
-            "daily": lambda: demand_jobs.publish_daily(workspace, stored("cleaned_trips")),
-            "hourly": lambda: demand_jobs.publish_hourly(workspace, stored("cleaned_trips")),
-            "locate": lambda: demand_jobs.publish_located(workspace, stored("cleaned_trips")),
-        },
-        {"weather": add_weather},
-        {"features": add_features},
-        {"places": add_places},
+        feature_jobs.publish_features_with_places(workspace, extended)
+
+    _clean_files(workspace, data_dir)
+    workspace.refresh(
+        counted("daily_departures", demand_jobs.publish_daily),
+        counted("hourly_departures", demand_jobs.publish_hourly),
+        counted("station_days_located", demand_jobs.publish_located),
     )
+    sources = [workspace.path("cleaned_trips"), *input_sources(spark, data_dir, "weather_payloads")]
+    with_places = [*sources, *input_sources(spark, data_dir, "pois")]
+    workspace.refresh(Stage("station_days_weather", add_weather, sources))
+    workspace.refresh(Stage("demand_features", add_features, sources, split.history_end))
+    workspace.refresh(Stage("demand_features_poi", add_places, with_places, split.history_end))
     return stored("demand_features_poi")
 
 
@@ -81,23 +92,17 @@ def files_to_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, split: YearSplit = YearSplit()
 ) -> DataFrame:
     """Run from raw trip files to the scored baseline forecast."""
-    workspace = Workspace(spark, out_dir)
-    stored = workspace.read_table
-
-    def clean() -> None:
-        publish_cleaned_trips(workspace, read_input(spark, data_dir, "trip_csv_lines"))
-
-    def count() -> None:
-        demand_jobs.publish_daily(workspace, stored("cleaned_trips"), grain="name")
+    workspace, days = Workspace(spark, out_dir), demand_jobs.DAILY_TABLES["name"]
 
     def forecast() -> None:
-        predictions = baseline.forecast(stored(demand_jobs.DAILY_TABLES["name"]), split)
+        predictions = baseline.forecast(workspace.read_table(days), split)
         publish_baseline(workspace, workspace.write_table("baseline_forecast", predictions))
 
-    workspace.run_stages(
-        "files_to_forecast", {"clean": clean}, {"daily": count}, {"forecast": forecast}
-    )
-    return stored("baseline_forecast")
+    _clean_files(workspace, data_dir)
+    count_by_name = partial(demand_jobs.publish_daily, grain="name")
+    workspace.refresh(_from_cleaned_trips(workspace, days, count_by_name))
+    workspace.refresh(Stage("baseline_forecast", forecast, [workspace.path(days)], split))
+    return workspace.read_table("baseline_forecast")
 
 
 def archives_to_predictions(
@@ -115,24 +120,24 @@ def archives_to_predictions(
     workspace = Workspace(spark, out_dir)
     study = Workspace(spark, workspace.path("without_weather"))
 
+    def unpack() -> None:
+        downloads = read_input(spark, data_dir, "trip_archives")
+        workspace.write_table("archive_members", land_archives(workspace, downloads))
+
     def clean() -> None:
-        publish_cleaned_trips(workspace, read_landing_folder(spark, workspace.path("landing")))
+        members = workspace.read_table("archive_members")
+        publish_cleaned_trips(workspace, archives.read_members(members, workspace.path("landing")))
 
     def add_features() -> None:
         rows = feature_jobs.build_features(workspace.read_table("cleaned_trips"), None, split=split)
-        feature_jobs.publish_features(study, rows.drop(*WEATHER), split)
-
-    def train() -> None:
-        experiment = Experiment.prepare(study.read_table("demand_features"), split)
-        publish_model(study, experiment, "location", boosting)
-
-    workspace.run_stages(
-        "archives_to_predictions",
-        {"unpack": lambda: unpack_trip_archives(spark, data_dir, workspace.root)},
-        {"clean": clean},
-        {"features": add_features},
-        {"train": train},
-    )
+        feature_jobs.publish_features(study, rows.drop(*WEATHER))
+
+    sources = input_sources(spark, data_dir, "trip_archives")
+    trips = workspace.path("cleaned_trips")
+    workspace.refresh(Stage("archive_members", unpack, sources))
+    workspace.refresh(Stage("cleaned_trips", clean, [workspace.path("archive_members")]))
+    study.refresh(Stage("demand_features", add_features, [trips], split.history_end))
+    study.refresh(training_stage(study, "location", boosting, split))
     rows = split_by_year(study.read_table("demand_features"), split)
     has_learned = not rows.where("split = 'train'").isEmpty()
     scored = predict(load_model(spark, model_path(study, "location")), rows, clip=True)
@@ -159,9 +164,6 @@ def files_to_sites(
     workspace = Workspace(spark, out_dir)
     stored, days = workspace.read_table, files_to_features(spark, data_dir, workspace.root, split)
 
-    def train() -> None:
-        publish_model(workspace, Experiment.prepare(days, split), "poi_only", boosting)
-
     def describe_cells() -> None:
         pois = read_input(spark, data_dir, "pois")
         nearby = places.surroundings(cells.grid_cells(spark, grid), pois, CENTER)
@@ -184,11 +186,13 @@ def files_to_sites(
         overlap = siting.top_agreement(compared)
         workspace.write_csv("top_cell_overlap", overlap, ["k", "predicted_rank"])
 
-    workspace.run_stages(
-        "files_to_sites",
-        {"train": train, "cells": describe_cells},
-        {"score": score},
-        {"compare": compare},
+    sources = [workspace.path("demand_features_poi"), *input_sources(spark, data_dir, "pois")]
+    workspace.refresh(
+        training_stage(workspace, "poi_only", boosting, split),
+        Stage("grid_features", describe_cells, sources, (grid, date)),
     )
+    scored_from = [model_path(workspace, "poi_only"), workspace.path("grid_features")]
+    workspace.refresh(Stage("scored_grid", score, scored_from))
+    workspace.refresh(Stage("top_cell_overlap.csv", compare, [workspace.path("scored_grid")]))
     tiered = siting.with_demand_tiers(stored("scored_grid").select(*grid_jobs.SCORED_CELL))
     return siting.with_top_list_sides(tiered.drop("marker_size"), "grid_id")

@@ -7,18 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokecast.functions.calendar import in_year
+from spokecast.functions.calendar import whole_year
 from spokecast.operators import demand, diagnostics, evaluation
 from spokecast.operators.staging import stage, stage_observing
 from spokecast.plans.features import active_weather
 from spokecast.settings import TEST_YEAR
-from spokecast.sources.tables import read_input
+from spokecast.sources.tables import read_input, read_trips_of
 from spokecast.sources.workspace import Workspace
 
 
 def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts = read_input(spark, data_dir, "station_forecasts")
-    trips = read_input(spark, data_dir, "trips").where(evaluation.in_forecast_period(forecasts))
+    trips = read_trips_of(spark, data_dir, evaluation.forecast_period(forecasts))
     return evaluation.pair_with_actuals(forecasts, demand.station_days(trips))
 
 
@@ -89,9 +89,7 @@ def capacity_signals(
 ) -> DataFrame:
     """Check the most overestimated days for a flat peak, or rush hours below a year's norm."""
     forecasts = read_input(spark, data_dir, "station_forecasts")
-    trips = read_input(spark, data_dir, "trips").where(
-        evaluation.in_forecast_period(forecasts) | in_year("start_time", year)
-    )
+    trips = read_trips_of(spark, data_dir, evaluation.forecast_period(forecasts), whole_year(year))
     hours = stage(demand.system_hours(trips))
     scored = evaluation.scored_rows(
         evaluation.pair_with_actuals(forecasts, demand.station_days(trips))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from spokecast.plans.places import stored_surroundings
 from spokecast.schemas import POSITION, STATION_DAY, WEATHER
 from spokecast.session import together
 from spokecast.settings import NEIGHBOR_RADIUS_KM, YearSplit
-from spokecast.sources import files, weather
-from spokecast.sources.tables import find_input, read_input
-from spokecast.sources.workspace import Workspace
+from spokecast.sources import weather
+from spokecast.sources.tables import find_input, input_sources, read_input
+from spokecast.sources.workspace import Stage, Workspace
 
 _WITH_WEATHER = (*STATION_DAY, *POSITION, "departure_count", *WEATHER)
 
@@ -35,13 +36,12 @@ def active_weather(
 def build_features(
     trips: DataFrame,
     payloads: DataFrame | None,
-    pois: DataFrame | None = None,
+    surroundings_of: Callable[[DataFrame], DataFrame] | None = None,
     split: YearSplit = YearSplit(),
-    workspace: Workspace | None = None,
 ) -> DataFrame:
-    """The feature table, with each station's surroundings if ``pois`` are given.
+    """The feature table, with the ``surroundings_of`` its stations' positions if asked.
 
-    Without payloads all weather is null. With a workspace, surroundings are stored and reused.
+    Without payloads all weather is null.
     """
     days, positions = demand.days_and_positions(trips)
     located = demand.attach_positions(days, positions)
@@ -50,11 +50,7 @@ def build_features(
         return stage(features.area_popularity(located, split.history_end))
 
     def surroundings() -> DataFrame | None:
-        if pois is None:
-            return None
-        if workspace is None:
-            return stage(places.station_surroundings(positions, pois))
-        return stage(stored_surroundings(workspace, positions, pois))
+        return surroundings_of and stage(surroundings_of(positions))
 
     rated, nearby = together(trips.sparkSession, popularity, surroundings)
     readings = None if payloads is None else weather.station_weather(payloads)
@@ -69,21 +65,23 @@ def load_features(
     split: YearSplit = YearSplit(),
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """``build_features`` over the tables of a data folder."""
-    return build_features(
-        read_input(spark, data_dir, "trips"),
-        find_input(spark, data_dir, "weather_payloads"),
-        read_input(spark, data_dir, "pois") if with_places else None,
-        split,
-        workspace,
-    )
+    """``build_features`` over a data folder. A workspace stores and reuses the surroundings."""
+    trips, surroundings_of = read_input(spark, data_dir, "trips"), None
+    if with_places and workspace:
+        surroundings_of = partial(stored_surroundings, workspace, data_dir)
+    elif with_places:
+        pois = read_input(spark, data_dir, "pois")
+        surroundings_of = partial(places.station_surroundings, pois=pois)
+    payloads = find_input(spark, data_dir, "weather_payloads")
+    return build_features(trips, payloads, surroundings_of, split)
 
 
 def _publish(
     workspace: Workspace, name: str, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Write a station-day table, then its preview and the report that ``summarize`` gives."""
-    stored = workspace.write_table(name, rows)
+    """Write station-days by year, then their preview and the report that ``summarize`` gives."""
+    stored = workspace.write_years(name, rows.withColumn("year", F.year("date")))
+    stored = stored.select(*rows.columns)
     together(
         workspace.spark,
         lambda: workspace.write_csv(f"{name}_preview", stored, STATION_DAY, first=PREVIEW_ROWS),
@@ -97,49 +95,44 @@ def publish_days_with_weather(workspace: Workspace, rows: DataFrame) -> DataFram
     return _publish(workspace, "station_days_weather", rows, features.weather_coverage)
 
 
-def _history_marker(workspace: Workspace, name: str, split: YearSplit) -> str:
-    """Says up to which day a feature table reflects demand, so no model sees its test year."""
-    return workspace.path(f"{name}/_history_to_{split.history_end}")
-
-
-def _publish_feature_table(
-    workspace: Workspace,
-    name: str,
-    rows: DataFrame,
-    split: YearSplit,
-    summarize: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    # In date order, a scan for some years can skip the pages of the others.
-    stored = _publish(workspace, name, rows.sortWithinPartitions("date"), summarize)
-    files.write_text(workspace.spark, _history_marker(workspace, name, split), "")
-    return stored
-
-
-def publish_features(workspace: Workspace, rows: DataFrame, split: YearSplit) -> DataFrame:
+def publish_features(workspace: Workspace, rows: DataFrame) -> DataFrame:
     """Write the feature table, and report its weather, holiday and weekend shares."""
-    return _publish_feature_table(workspace, "demand_features", rows, split, features.coverage)
+    return _publish(workspace, "demand_features", rows, features.coverage)
 
 
-def publish_features_with_places(
-    workspace: Workspace, rows: DataFrame, split: YearSplit
-) -> DataFrame:
+def publish_features_with_places(workspace: Workspace, rows: DataFrame) -> DataFrame:
     """Write the extended feature table, and report the surroundings of its distinct stations."""
 
     def summarize(stored: DataFrame) -> DataFrame:
         return places.summarize_surroundings(stored.dropDuplicates(["station_name"]))
 
-    return _publish_feature_table(workspace, "demand_features_poi", rows, split, summarize)
+    return _publish(workspace, "demand_features_poi", rows, summarize)
 
 
 def stored_features(
-    workspace: Workspace, data_dir: str, with_places: bool, split: YearSplit = YearSplit()
+    workspace: Workspace,
+    data_dir: str,
+    with_places: bool,
+    split: YearSplit = YearSplit(),
+    rebuild: bool = False,
 ) -> DataFrame:
-    """The workspace's feature table for this split. Only a missing one is built from the inputs."""
-    name = "demand_features_poi" if with_places else "demand_features"
-    if files.exists(workspace.spark, _history_marker(workspace, name, split)):
-        return workspace.read_table(name)
-    build = demand_features_poi if with_places else demand_features
-    return build(workspace.spark, data_dir, workspace.root, split)
+    """The workspace's feature table, built first unless it stems from the present inputs.
+
+    It must also reflect demand up to the same day, so that no model sees its test year.
+    """
+    spark, inputs = workspace.spark, ["trips", "weather_payloads"]
+    name, publish = "demand_features", publish_features
+    if with_places:
+        name, publish = "demand_features_poi", publish_features_with_places
+        inputs.append("pois")
+    table = Stage(
+        name,
+        lambda: publish(workspace, load_features(spark, data_dir, with_places, split, workspace)),
+        input_sources(spark, data_dir, *inputs),
+        split.history_end,
+    )
+    (workspace.build if rebuild else workspace.refresh)(table)
+    return workspace.read_table(name)
 
 
 def weather_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -213,8 +206,7 @@ def demand_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, split: YearSplit = YearSplit()
 ) -> DataFrame:
     """Publish the feature table: station-days with calendar, popularity and any weather."""
-    rows = load_features(spark, data_dir, split=split)
-    return publish_features(Workspace(spark, out_dir), rows, split)
+    return stored_features(Workspace(spark, out_dir), data_dir, False, split, rebuild=True)
 
 
 def demand_features_poi(
@@ -222,11 +214,10 @@ def demand_features_poi(
 ) -> DataFrame:
     """Publish the feature table extended by each station's surroundings.
 
-    A restart in the same folder reuses the surroundings that are stored there.
+    A restart in the same folder reuses the surroundings that are stored there, unless the places
+    have changed.
     """
-    workspace = Workspace(spark, out_dir)
-    rows = load_features(spark, data_dir, with_places=True, split=split, workspace=workspace)
-    return publish_features_with_places(workspace, rows, split)
+    return stored_features(Workspace(spark, out_dir), data_dir, True, split, rebuild=True)
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from spokecast.plans.training import ensure_model
 from spokecast.schemas import BOX, CENTER, SURROUNDINGS
 from spokecast.session import together
 from spokecast.settings import SCENARIO_DATE, TEST_YEAR, Boosting, GridSpec, YearSplit
-from spokecast.sources.tables import find_input, read_input
+from spokecast.sources.tables import find_input, input_sources, read_input
 from spokecast.sources.workspace import Workspace
 
 PREVIEW_ROWS = 100
@@ -104,11 +104,13 @@ def grid_poi_features(
 ) -> DataFrame:
     """Publish the places and park area within walking reach of each cell's centre.
 
-    A restart in the same folder computes only the cells that are not stored yet.
+    A restart in the same folder computes only the cells that are not stored yet, or all of them if
+    the places have changed.
     """
     workspace, pois = Workspace(spark, out_dir), read_input(spark, data_dir, "pois")
     enrich = partial(places.surroundings, pois=pois, position=CENTER)
-    enriched = workspace.extend_table("cell_surroundings", _centers(spark, grid), enrich)
+    sources = input_sources(spark, data_dir, "pois")
+    enriched = workspace.extend_table("cell_surroundings", _centers(spark, grid), enrich, sources)
     return _publish(workspace, "grid_poi_features", enriched)
 
 

@@ -14,16 +14,16 @@ from spokecast.operators.staging import cached
 from spokecast.schemas import TRIP_COLUMNS, TRIP_FIELDS
 from spokecast.session import new_scratch_path, together
 from spokecast.settings import SERVICE_AREA, Bounds
-from spokecast.sources import archives, trip_files
+from spokecast.sources import archives, csv_files, files, trip_files
 from spokecast.sources.tables import read_input
 from spokecast.sources.workspace import Workspace
 
 # The line settles ties, so that even many copies of one trip can be spread over several files.
-_TIME_ORDER = ("start_time", "source_file", "line_no")
+TIME_ORDER = ("start_time", "source_file", "line_no")
 
 
 class Cleaning(NamedTuple):
-    """The results of cleaning a set of trip files."""
+    """The results of cleaning a set of trip files. The trips still have their ``line_no``."""
 
     trips: DataFrame
     audit: DataFrame
@@ -32,33 +32,53 @@ class Cleaning(NamedTuple):
 
 @contextmanager
 def cleaning_of(
-    lines: DataFrame, area: Bounds = SERVICE_AREA, in_time_order: bool = False
+    lines: DataFrame, area: Bounds = SERVICE_AREA, keep_extras: bool = False
 ) -> Iterator[Cleaning]:
     """Clean trip files, keeping their parsed rows cached while the results are being written."""
     layouts = trip_files.file_layouts(lines)
-    with cached(trip_files.parse_lines(lines, layouts)) as parsed:
+    kept = ["line_no", "extra_fields"] if keep_extras else ["line_no"]
+    with cached(trip_files.parse_lines(lines, layouts, keep_extras)) as parsed:
         verdicts = trip_files.file_verdicts(parsed, layouts)
         judged = cleaning.with_reject_reason(trip_files.readable_trips(parsed, verdicts), area)
         yield Cleaning(
-            cleaning.clean_trips(judged.orderBy(*_TIME_ORDER) if in_time_order else judged),
+            cleaning.clean_trips(judged, kept),
             cleaning.cleaning_audit(judged, verdicts),
             trip_files.unreadable_files(verdicts),
         )
 
 
 def publish_cleaned_trips(
-    workspace: Workspace, lines: DataFrame, area: Bounds = SERVICE_AREA
+    workspace: Workspace, lines: DataFrame, area: Bounds = SERVICE_AREA, keep_extras: bool = False
 ) -> DataFrame:
-    """Write the cleaned trips in time order, their audit, and the list of unreadable files."""
-    with cleaning_of(lines, area, in_time_order=True) as result:
+    """Write the cleaned trips by year and in time order, their audit, and the unreadable files."""
+    drop = [] if keep_extras else ["line_no"]
+    with cleaning_of(lines, area, keep_extras) as result:
         return together(
             workspace.spark,
-            lambda: workspace.write_table("cleaned_trips", result.trips),
+            lambda: workspace.write_years("cleaned_trips", result.trips, TIME_ORDER, drop),
             lambda: workspace.write_csv("cleaning_audit", result.audit, ["source_file"]),
             lambda: workspace.set_aside("unreadable_files", result.unreadable),
         )[0]
 
 
+def land_archives(
+    workspace: Workspace,
+    downloads: DataFrame,
+    first_month: str = archives.FIRST_MONTH,
+    last_month: str = archives.LAST_MONTH,
+) -> DataFrame:
+    """Unpack into the workspace's ``landing``, and list corrupt archives and left-over files."""
+    landing = workspace.path("landing")
+    is_restart = files.exists(workspace.spark, landing)
+    choices = archives.choose_archives(downloads, first_month, last_month)
+    outcomes = archives.unpack_archives(downloads, choices, landing)
+    corrupt = outcomes.where("status = 'corrupt'").select("archive_path")
+    workspace.set_aside("corrupt_archives", corrupt)
+    if is_restart:
+        workspace.set_aside("unclaimed_files", archives.unclaimed_files(outcomes, landing))
+    return outcomes
+
+
 def unpack_trip_archives(
     spark: SparkSession,
     data_dir: str,
@@ -68,36 +88,77 @@ def unpack_trip_archives(
 ) -> DataFrame:
     """Unpack one archive per feed and month into ``landing``, and say what became of each.
 
-    Corrupt archives are listed and passed over. A restart skips the files that have landed.
+    Corrupt archives are listed and passed over. A restart skips the files that have landed, and
+    lists those whose archive is no longer among the chosen ones.
     """
-    workspace = Workspace(spark, out_dir)
-    downloads = read_input(spark, data_dir, "trip_archives")
-    choices = archives.choose_archives(downloads, first_month, last_month)
-    outcomes = archives.unpack_archives(downloads, choices, workspace.path("landing"))
-    corrupt = outcomes.where("status = 'corrupt'").select("archive_path")
-    workspace.set_aside("corrupt_archives", corrupt)
-    return outcomes
+    workspace, downloads = Workspace(spark, out_dir), read_input(spark, data_dir, "trip_archives")
+    return land_archives(workspace, downloads, first_month, last_month).drop("landed_as")
+
+
+def _typed_trips(workspace: Workspace, lines: DataFrame, keep_extras: bool) -> DataFrame:
+    layouts = trip_files.file_layouts(lines)
+    parsed = trip_files.parse_lines(lines, layouts, keep_extras)
+    verdicts = trip_files.file_verdicts(parsed, layouts)
+    workspace.set_aside("unreadable_files", trip_files.unreadable_files(verdicts))
+    return trip_files.readable_trips(parsed, verdicts)
 
 
-def read_trip_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_trip_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_extras: bool = False
+) -> DataFrame:
     """Read all trip files, each by its own header, into one typed but unvalidated table.
 
-    Unreadable files are listed and passed over.
+    Unreadable files are listed and passed over. With ``keep_extras``, the columns that are not
+    known follow in ``extra_fields``.
     """
     lines = read_input(spark, data_dir, "trip_csv_lines")
-    layouts = trip_files.file_layouts(lines)
-    parsed = trip_files.parse_lines(lines, layouts)
-    verdicts = trip_files.file_verdicts(parsed, layouts)
-    Workspace(spark, out_dir).set_aside("unreadable_files", trip_files.unreadable_files(verdicts))
-    return trip_files.readable_trips(parsed, verdicts).select(*TRIP_COLUMNS)
+    trips = _typed_trips(Workspace(spark, out_dir), lines, keep_extras)
+    return trips.select(*TRIP_COLUMNS, *(["extra_fields"] if keep_extras else []))
+
+
+def read_trip_records(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    split_bytes: int = csv_files.SPLIT_BYTES,
+) -> DataFrame:
+    """Read the CSV files in the folder itself as typed trips, each with its record's number.
+
+    A quoted field may span lines, and keeps its line breaks. The number leads back to the record
+    however many lines those before it took. Unreadable files are listed and passed over.
+    """
+    lines = csv_files.read_csv_folder(spark, data_dir, split_bytes=split_bytes)
+    trips = _typed_trips(Workspace(spark, out_dir), lines, keep_extras=False)
+    return trips.select("source_file", "record_no", *TRIP_FIELDS)
 
 
 def clean_trip_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, area: Bounds = SERVICE_AREA
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    area: Bounds = SERVICE_AREA,
+    keep_extras: bool = False,
 ) -> DataFrame:
-    """Turn the trip files into the cleaned trip table, with an audit of what was removed."""
+    """Turn the trip files into the cleaned trip table, with an audit of what was removed.
+
+    With ``keep_extras``, each trip also has its ``line_no`` and, in ``extra_fields``, the columns
+    that are not known.
+    """
     lines = read_input(spark, data_dir, "trip_csv_lines")
-    return publish_cleaned_trips(Workspace(spark, out_dir), lines, area)
+    return publish_cleaned_trips(Workspace(spark, out_dir), lines, area, keep_extras)
+
+
+def trip_extra_fields(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, area: Bounds = SERVICE_AREA
+) -> DataFrame:
+    """Clean the trip files without losing the columns that a feed adds or misspells, and list them.
+
+    There is a row per cleaned trip and unknown column of its file. Values stay as they were
+    written, except that null tokens become null.
+    """
+    return clean_trip_files(spark, data_dir, out_dir, area, keep_extras=True).selectExpr(
+        "source_file", "line_no", "inline(extra_fields)", "start_time", "start_station_name"
+    )
 
 
 def trip_file_audit(

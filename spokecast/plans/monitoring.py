@@ -15,7 +15,8 @@ from spokecast.plans import demand, training
 from spokecast.plans.features import stored_features
 from spokecast.session import together
 from spokecast.settings import Boosting, YearSplit
-from spokecast.sources.workspace import Workspace
+from spokecast.sources.tables import input_sources
+from spokecast.sources.workspace import Stage, Workspace
 
 SUMMARIZED_DAYS = 6
 
@@ -46,16 +47,15 @@ def own_forecast_diagnosis(
 ) -> DataFrame:
     """Check every test day of the location model for its error and for signs of a capacity limit.
 
-    A restart in the same folder reuses the stored features, model and predictions.
+    A restart in the same folder reuses the stored features, model and predictions, as far as their
+    inputs are unchanged.
     """
     workspace = Workspace(spark, out_dir)
-    folders = (spark, data_dir, workspace.root)
-    workspace.run_stages(
-        "own_forecast_diagnosis",
-        {
-            "hourly": partial(demand.hourly_departures, *folders),
-            "predict": partial(training.demand_model_location, *folders, boosting, split),
-        },
+    stored_features(workspace, data_dir, False, split)
+    count_hours = partial(demand.hourly_departures, spark, data_dir, workspace.root)
+    workspace.refresh(
+        Stage("hourly_departures", count_hours, input_sources(spark, data_dir, "trips")),
+        training.training_stage(workspace, "location", boosting, split),
     )
     return diagnose_predictions(workspace, split.test_year)
 
@@ -74,7 +74,7 @@ def saved_model_validation(
     """
     workspace = Workspace(spark, out_dir)
     features = stored_features(workspace, data_dir, True, split)
-    is_history = F.col("date") <= split.history_end
+    is_history = F.col("year") < split.test_year
 
     def residuals(feature_set: str) -> DataFrame:
         path = training.ensure_model(workspace, data_dir, feature_set, boosting, split)

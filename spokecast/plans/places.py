@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.operators import demand, grid, maps, places, stations
 from spokecast.schemas import CENTER, NEARBY_COUNTS, POSITION
 from spokecast.session import together
-from spokecast.sources.tables import read_input
+from spokecast.sources.tables import input_sources, read_input
 from spokecast.sources.workspace import Workspace
 
 _EXPORTED_WITH_TYPE = ("subway_stations", "shops", "restaurants", "universities", "offices")
 
 
-def stored_surroundings(workspace: Workspace, positions: DataFrame, pois: DataFrame) -> DataFrame:
-    """The stations' surroundings, computed only for names that are new or have moved."""
-    return workspace.extend_table(
-        "station_surroundings", positions, lambda new: places.station_surroundings(new, pois)
-    )
+def stored_surroundings(workspace: Workspace, data_dir: str, positions: DataFrame) -> DataFrame:
+    """The stations' surroundings, computed only for new and moved ones until the places change."""
+    spark = workspace.spark
+    enrich = partial(places.station_surroundings, pois=read_input(spark, data_dir, "pois"))
+    sources = input_sources(spark, data_dir, "pois")
+    return workspace.extend_table("station_surroundings", positions, enrich, sources)
 
 
 def _surroundings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +54,11 @@ def station_poi_features(
 ) -> DataFrame:
     """Count and store the places and park area within walking reach of each station.
 
-    A restart in the same folder computes only the stations that are not stored yet.
+    A restart in the same folder computes only the stations that are not stored yet, or all of them
+    if the places have changed.
     """
     positions = demand.station_positions(read_input(spark, data_dir, "trips"))
-    pois = read_input(spark, data_dir, "pois")
-    return stored_surroundings(Workspace(spark, out_dir), positions, pois)
+    return stored_surroundings(Workspace(spark, out_dir), data_dir, positions)
 
 
 def station_parks_by_outline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokecast.functions.calendar import in_year
+from spokecast.functions.calendar import whole_year
 from spokecast.operators import demand, diagnostics, reports
 from spokecast.settings import TEST_YEAR
-from spokecast.sources.tables import read_input
+from spokecast.sources.tables import read_input, read_trips_of
 from spokecast.sources.workspace import Workspace
 
 
@@ -47,7 +47,7 @@ def holiday_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typical_hourly_profile(spark: SparkSession, data_dir: str, year: int = TEST_YEAR) -> DataFrame:
     """Give the system's mean departures per hour on a year's weekdays and weekends."""
-    trips = read_input(spark, data_dir, "trips").where(in_year("start_time", year))
+    trips = read_trips_of(spark, data_dir, whole_year(year))
     return diagnostics.typical_hours(demand.system_hours(trips), year)
 
 

@@ -1,2 +1,2 @@
 -- uses: trip_file_rows
-SELECT * EXCLUDE (present, fault) FROM trip_file_rows
+SELECT * EXCLUDE (line_no, present, fault) FROM trip_file_rows

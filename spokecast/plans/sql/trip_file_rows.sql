@@ -1,25 +1,6 @@
 -- The typed trips of the readable files, with the columns their header has and any fault.
--- uses: trip_file_fields
-WITH spellings (col, spelled) AS (VALUES
-    ('ride_id', ['ride_id']),
-    ('bike_type', ['rideable_type']),
-    ('start_time', ['starttime', 'started_at']),
-    ('end_time', ['stoptime', 'ended_at']),
-    ('duration', ['tripduration']),
-    ('start_station_id', ['start station id', 'start_station_id']),
-    ('start_station_name', ['start station name', 'start_station_name']),
-    ('start_lat', ['start station latitude', 'start_lat']),
-    ('start_lng', ['start station longitude', 'start_lng']),
-    ('end_station_id', ['end station id', 'end_station_id']),
-    ('end_station_name', ['end station name', 'end_station_name']),
-    ('end_lat', ['end station latitude', 'end_lat']),
-    ('end_lng', ['end station longitude', 'end_lng']),
-    ('user_type', ['usertype', 'member_casual']),
-    ('bike_id', ['bikeid']),
-    ('birth_year', ['birth year']),
-    ('gender', ['gender']),
-    ('postal_code', ['postal code'])
-), typed AS (
+-- uses: trip_file_fields, known_columns
+WITH typed AS (
     SELECT
         *,
         CASE WHEN regexp_full_match(value, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
@@ -28,11 +9,12 @@ WITH spellings (col, spelled) AS (VALUES
               AND isfinite(TRY_CAST(value AS DOUBLE))
              THEN TRY_CAST(value AS DOUBLE) END AS as_number
     FROM trip_file_fields
-    JOIN (SELECT col, unnest(spelled) AS name FROM spellings) USING (name)
+    JOIN known_columns USING (name)
     QUALIFY field_no = min(field_no) OVER (PARTITION BY source_file, col)
 ), wide AS (
     SELECT
         source_file,
+        line_no,
         max(value) FILTER (col = 'ride_id') AS ride_id,
         max(value) FILTER (col = 'bike_type') AS bike_type,
         max(as_time) FILTER (col = 'start_time') AS start_time,

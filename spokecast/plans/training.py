@@ -1,7 +1,8 @@
 """Jobs that train the demand models, score them on the test year, and save them.
 
 Jobs that share an output folder share its work. The feature table is built only if the folder has
-none, and a model is fitted only if none was saved there with the same settings and training rows.
+none of the present inputs, and a model is fitted only if none was saved there with the same
+settings and training rows.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from spokecast.session import together
 from spokecast.settings import Boosting, YearSplit
 from spokecast.sources import files
 from spokecast.sources.tables import read_input
-from spokecast.sources.workspace import Workspace
+from spokecast.sources.workspace import Stage, Workspace
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +54,8 @@ class Experiment(NamedTuple):
     @classmethod
     def prepare(cls, features: DataFrame, split: YearSplit = YearSplit()) -> Experiment:
         """Split a stored feature table by year."""
-        rows, is_history = matrix.split_by_year(features, split), F.col("date") <= split.history_end
-        train, test = rows.where(is_history), rows.where(~is_history)
+        rows, year = matrix.split_by_year(features, split), matrix.year_of(features)
+        train, test = rows.where(year < split.test_year), rows.where(year == split.test_year)
         return cls(train, test, matrix.weather_medians(train))
 
     def recipe(self, feature_set: str, boosting: Boosting) -> str:
@@ -152,6 +153,23 @@ def _export_importances(workspace: Workspace, feature_set: str, model: PipelineM
     return ranked
 
 
+def _feature_table(feature_set: str) -> str:
+    return "demand_features_poi" if _needs_places(feature_set) else "demand_features"
+
+
+def training_stage(
+    workspace: Workspace, feature_set: str, boosting: Boosting, split: YearSplit
+) -> Stage:
+    """The stage that publishes a model from the workspace's feature table."""
+    table = _feature_table(feature_set)
+
+    def train() -> None:
+        experiment = Experiment.prepare(workspace.read_table(table), split)
+        publish_model(workspace, experiment, feature_set, boosting)
+
+    return Stage(f"{feature_set}_predictions", train, [workspace.path(table)], (boosting, split))
+
+
 def train_stored_features(
     spark: SparkSession,
     data_dir: str,
@@ -161,8 +179,8 @@ def train_stored_features(
     split: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Train and publish a daily model from the feature table in an earlier job's output folder."""
-    table = "demand_features_poi" if _needs_places(feature_set) else "demand_features"
-    experiment = Experiment.prepare(Workspace(spark, data_dir).read_table(table), split)
+    table = Workspace(spark, data_dir).read_table(_feature_table(feature_set))
+    experiment = Experiment.prepare(table, split)
     return publish_model(Workspace(spark, out_dir), experiment, feature_set, boosting)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +12,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from spokecast.operators.joins import lookup_join
 from spokecast.operators.staging import stage
 from spokecast.sources import files, task_files
+from spokecast.sources.csv_files import read_csv_files
+from spokecast.sources.listings import list_files, spread_by_size
 
 # What follows YYYYMM in an archive's name, best first. The operator changed its name once.
 NAME_ENDINGS = ("-ostrel-tripdata.zip", "-brennow-tripdata.zip", "_brennow_tripdata.zip")
@@ -20,12 +21,9 @@ FIRST_MONTH, LAST_MONTH = "201501", "202509"
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ZIP files under a folder, each with its path relative to it."""
-    root = unquote(files.to_uri(spark, folder)).replace("file:///", "file:/")
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.zip")
-    return reader.load(folder, recursiveFileLookup=True).selectExpr(
-        f"substring(path, {len(root) + 2}) AS archive_path", "content AS zip_bytes"
-    )
+    """The ZIP files under a folder, by their ``archive_path`` in it. None of them is opened."""
+    listing = list_files(spark, folder, ".zip", recursive=True)
+    return listing.withColumn("archive_path", F.col("name"))
 
 
 def choose_archives(
@@ -53,20 +51,43 @@ def choose_archives(
     return named.withColumn("is_chosen", preference == best).drop("ending")
 
 
+def extract_members(chosen: DataFrame, landing: str) -> DataFrame:
+    """A plan that unpacks archives, which come with their ``feed`` and ``archive_month``."""
+    spark = chosen.sparkSession
+    files.make_folder(spark, landing)
+    if "zip_bytes" not in chosen.columns:
+        chosen = spread_by_size(chosen, "size")
+    extract = partial(task_files.extract_archives, landing=files.to_uri(spark, landing))
+    return chosen.mapInArrow(extract, from_arrow_schema(task_files.MEMBER_SCHEMA))
+
+
 def unpack_archives(archives: DataFrame, choices: DataFrame, landing: str) -> DataFrame:
     """Unpack the chosen archives now, and return a row per trip file or unused archive.
 
-    ``status`` is ``extracted``, ``superseded``, ``corrupt`` or ``no_csv``. A file that has already
-    landed is counted but not written again, and a corrupt archive leaves no files.
+    ``status`` is ``extracted``, ``superseded``, ``corrupt`` or ``no_csv``, and ``landed_as`` is a
+    file's path within ``landing``. A file that has already landed with the same content is counted
+    but not written again, and a corrupt archive leaves no files.
     """
-    files.make_folder(archives.sparkSession, landing)
     choices = stage(choices)
-    chosen = lookup_join(archives, choices, "archive_path").where("is_chosen").drop("is_chosen")
-    unpacked = chosen.mapInArrow(
-        partial(task_files.extract_archives, landing=files.to_uri(archives.sparkSession, landing)),
-        from_arrow_schema(task_files.MEMBER_SCHEMA),
-    )
+    chosen = lookup_join(archives, choices, "archive_path").where("is_chosen")
     superseded = choices.where("NOT is_chosen").selectExpr(
         "archive_path", "archive_month", "'superseded' AS status"
     )
-    return stage(unpacked.unionByName(superseded, allowMissingColumns=True))
+    return stage(extract_members(chosen, landing).unionByName(superseded, allowMissingColumns=True))
+
+
+def read_members(outcomes: DataFrame, landing: str) -> DataFrame:
+    """The lines of the extracted files, each named ``<archive_path>/<member_name>``."""
+    listing = outcomes.where("status = 'extracted'").select(
+        F.concat_ws("/", "archive_path", "member_name").alias("source_file"),
+        F.lit(files.to_uri(outcomes.sparkSession, landing)).alias("folder"),
+        F.col("landed_as").alias("name"),
+        F.col("byte_count").alias("size"),
+    )
+    return read_csv_files(listing)
+
+
+def unclaimed_files(outcomes: DataFrame, landing: str) -> DataFrame:
+    """The trip files in ``landing`` that none of the chosen archives holds."""
+    landed = list_files(outcomes.sparkSession, landing, ".csv", recursive=True)
+    return landed.selectExpr("name AS landed_as").join(outcomes, "landed_as", "left_anti")

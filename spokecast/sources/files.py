@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from spokecast.session import new_scratch_path
+
 
 class MissingInputError(FileNotFoundError):
     """A table, folder or model that a job needs does not exist."""
@@ -65,10 +68,30 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}")
 
 
-def _draft_beside(path: str) -> str:
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder that executors share, and remove it when the block has used it."""
+    path = new_scratch_path(spark, purpose)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def draft_beside(path: str) -> str:
+    """An unused, hidden path from which a rename leads to the given one."""
     return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
 
 
+def withdraw(spark: SparkSession, path: str) -> None:
+    """Take an output, if there is one, out of its readers' sight and keep it in ``_replaced``."""
+    folder, _, name = path.rpartition("/")
+    if exists(spark, path):
+        move(spark, path, f"{folder}/_replaced/{name}-{time.time_ns()}")
+
+
 def publish(
     spark: SparkSession, path: str, write: Callable[[str], None], at_once: bool = False
 ) -> None:
@@ -78,15 +101,12 @@ def publish(
     It is then kept in ``_replaced`` beside it: what to delete is for the folder's owner to decide.
     With ``at_once`` a first output also appears only when it is complete, at the cost of a rename.
     """
-    replaces = exists(spark, path)
-    if not replaces and not at_once:
+    if not at_once and not exists(spark, path):
         write(path)
         return
-    folder, _, name = path.rpartition("/")
-    draft = _draft_beside(path)
+    draft = draft_beside(path)
     write(draft)
-    if replaces:
-        move(spark, path, f"{folder}/_replaced/{name}-{time.time_ns()}")
+    withdraw(spark, path)
     move(spark, draft, path)
 
 
@@ -102,7 +122,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def commit_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that readers see either whole or not at all."""
-    draft = _draft_beside(path)
+    draft = draft_beside(path)
     write_text(spark, draft, text)
     move(spark, draft, path)
 

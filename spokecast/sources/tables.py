@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Collection
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokecast.functions.calendar import Period, on_dates
 from spokecast.schemas import BOX, INPUT_SCHEMAS
 from spokecast.sources import files
 from spokecast.sources.archives import read_archive_folder
-from spokecast.sources.trip_files import read_csv_folder, read_landing_folder
+from spokecast.sources.csv_files import read_csv_folder
 from spokecast.sources.workspace import read_csv
 
+Reader = Callable[[SparkSession, str], DataFrame]
+
 # These tables need much parsing per byte. Below the given megabytes per core, a scan would leave
 # cores idle, so their rows are shared out first.
 _SPREAD_BELOW_MB = {"trip_archives": 8, "trip_csv_lines": 2, "weather_payloads": 8}
@@ -37,9 +42,12 @@ def _require_finished(spark: SparkSession, path: str) -> None:
     files.require(spark, f"{path}/_SUCCESS", f"The finished table '{path.rpartition('/')[2]}'")
 
 
-def _read_cleaned_trips(spark: SparkSession, path: str) -> DataFrame:
+def _read_cleaned_trips(
+    spark: SparkSession, path: str, years: Collection[int] | None = None
+) -> DataFrame:
     _require_finished(spark, path)
-    return _read_parquet(spark, path, "trips")
+    trips = spark.read.schema(f"{INPUT_SCHEMAS['trips']}, year int").parquet(path)
+    return (trips if years is None else trips.where(F.col("year").isin(*years))).drop("year")
 
 
 def _read_own_forecasts(spark: SparkSession, path: str) -> DataFrame:
@@ -54,26 +62,34 @@ def _read_scored_grid(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).selectExpr("grid_id AS cell_id", *BOX, "predicted_demand")
 
 
-def _other_forms(name: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def _other_forms(name: str) -> dict[str, Reader]:
     """What can stand in for a table, best first: files as they landed, then other jobs' output."""
     csv = partial(read_csv, schema=INPUT_SCHEMAS[name])
+    landing = partial(read_csv_folder, recursive=True)
     return {
         "trip_archives": {"trip_archives": read_archive_folder},
-        "trip_csv_lines": {"trip_files": read_csv_folder, "landing": read_landing_folder},
+        "trip_csv_lines": {"trip_files": read_csv_folder, "landing": landing},
         "trips": {"cleaned_trips": _read_cleaned_trips},
         "station_forecasts": {"station_forecasts.csv": csv, "own_forecasts": _read_own_forecasts},
         "cell_forecasts": {"cell_forecasts.csv": csv, "scored_grid": _read_scored_grid},
     }.get(name, {})
 
 
+def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, Reader] | None:
+    forms = {f"{name}.parquet": partial(_read_parquet, name=name), **_other_forms(name)}
+    places = ((f"{data_dir}/{entry}", read) for entry, read in forms.items())
+    return next((place for place in places if files.exists(spark, place[0])), None)
+
+
+def input_sources(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+    """The paths from which the named tables would be read, as far as they exist."""
+    return [source[0] for name in names if (source := _source(spark, data_dir, name))]
+
+
 def find_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """An input table from ``<name>.parquet`` or else from another form of it, or None."""
-    if files.exists(spark, path := input_path(data_dir, name)):
-        return _read_parquet(spark, path, name)
-    for entry, read in _other_forms(name).items():
-        if files.exists(spark, path := f"{data_dir}/{entry}"):
-            return read(spark, path)
-    return None
+    path, read = _source(spark, data_dir, name) or (None, None)
+    return read and read(spark, path)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +100,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             f"Input table '{name}' is missing: nothing found at {input_path(data_dir, name)}"
         )
     return table
+
+
+def read_trips_of(spark: SparkSession, data_dir: str, *periods: Period) -> DataFrame:
+    """The trips that start in any of the periods. Folders and pages of other years are skipped."""
+    path, read = _source(spark, data_dir, "trips") or (None, None)
+    if read is _read_cleaned_trips:
+        years = {year for first, last in periods for year in range(first.year, last.year + 1)}
+        trips = _read_cleaned_trips(spark, path, years)
+    else:
+        trips = read_input(spark, data_dir, "trips")
+    return trips.where(reduce(or_, (on_dates("start_time", *period) for period in periods)))

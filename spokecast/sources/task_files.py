@@ -1,4 +1,4 @@
-"""File work inside tasks, for the two things Spark's writers cannot do: unzip, and name a file.
+"""File work inside tasks, for what Spark's sources cannot do: seek, unzip, and name a file.
 
 A file is written under a hidden draft name and then renamed, so a lost or repeated task never
 leaves half a file under the real name. This module travels with its tasks and imports nothing from
@@ -11,6 +11,7 @@ import hashlib
 import io
 import lzma
 import os
+import re
 import sys
 import uuid
 import zipfile
@@ -28,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BLOCK_BYTES = 1 << 20
 _BLOCK_LINES = 1 << 13
 _LONGEST_NAME_BYTES = 255
+_BREAK_BEFORE_EMPTY_LINE = re.compile(rb"\n(?=\r?\n)")
 # Hadoop cannot read a file with a colon in its name.
 _ESCAPES = {ord(character): f"%{ord(character):02X}" for character in "%/:\0"}
 
@@ -39,6 +41,7 @@ MEMBER_SCHEMA = pa.schema(
         ("status", pa.string()),
         ("byte_count", pa.int64()),
         ("data_lines", pa.int64()),
+        ("landed_as", pa.string()),
     ]
 )
 
@@ -66,11 +69,25 @@ class _CorruptArchive(Exception):
     """The archive cannot be read, as opposed to its landing folder not being writable."""
 
 
+class StoreFailure(Exception):
+    """The store failed to give an archive's bytes. That is no verdict on the archive."""
+
+
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system behind one of Spark's URIs, and the path within it."""
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def open_listed(entry: dict) -> pa.NativeFile:
+    """Open the file ``name`` in ``folder``, which must still have the ``size`` that was listed."""
+    file_system, root = locate(entry["folder"])
+    file = file_system.open_input_file(f"{root}/{entry['name']}")
+    if file.size() != entry["size"]:
+        file.close()
+        raise OSError(f"{entry['name']} in {entry['folder']} has changed since it was listed")
+    return file
+
+
 class Folder:
     """A folder in which files appear whole. Drafts still unpublished on exit are removed."""
 
@@ -86,9 +103,15 @@ class Folder:
         for draft in self._drafts.values():
             self.file_system.delete_file(draft)
 
-    def holds(self, name: str, size: int) -> bool:
-        """Whether a file of this name and size is there."""
-        return self.file_system.get_file_info(f"{self.path}/{name}").size == size
+    def holds(self, name: str, size: int, crc: int) -> bool:
+        """Whether a file of this name, size and CRC-32 is there."""
+        if self.file_system.get_file_info(f"{self.path}/{name}").size != size:
+            return False
+        found = 0
+        with self.file_system.open_input_file(f"{self.path}/{name}") as file:
+            while block := file.read(_BLOCK_BYTES):
+                found = zlib.crc32(block, found)
+        return found == crc
 
     def copy_lines(self, child: str, target: BinaryIO) -> None:
         """Write out the ``line_text`` of the Parquet files in a subfolder, in order."""
@@ -113,59 +136,101 @@ class Folder:
             self.file_system.move(draft, f"{self.path}/{name}")
 
 
-def _csv_members(content: bytes | None) -> tuple[zipfile.ZipFile, list[zipfile.ZipInfo]]:
+class _StoredArchive(io.RawIOBase):
+    """Lets zipfile seek in a stored file, and keeps the store's errors apart from the archive's."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = os.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("The archive points before its own start")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(0, self._size - self._position)
+        size = left if size < 0 else min(size, left)
+        try:
+            data = self._file.read_at(size, self._position) if size else b""
+        except OSError as error:
+            raise StoreFailure(str(error)) from error
+        self._position += len(data)
+        return data
+
+
+def _csv_members(file: pa.NativeFile) -> tuple[zipfile.ZipFile, list[zipfile.ZipInfo]]:
     """The top-level CSV members; of equally named ones, the last."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        archive = zipfile.ZipFile(_StoredArchive(file))
     except _ZIP_ERRORS as error:
         raise _CorruptArchive from error
     latest = {member.filename: member for member in archive.infolist()}
     return archive, [latest[name] for name in latest if name.endswith(".csv") and "/" not in name]
 
 
-def _line_blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[list[bytes]]:
+def _blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:
     try:
-        with io.BufferedReader(archive.open(member), _BLOCK_BYTES) as reader:
-            while lines := reader.readlines(_BLOCK_BYTES):
-                yield lines
+        with archive.open(member) as reader:
+            while block := reader.read(_BLOCK_BYTES):
+                yield block
     except _ZIP_ERRORS as error:
         raise _CorruptArchive from error
 
 
-def _copy_and_measure(blocks: Iterator[list[bytes]], target: BinaryIO) -> dict[str, int]:
-    byte_count = data_lines = 0
-    for index, lines in enumerate(blocks):
-        byte_count += target.write(b"".join(lines))
-        data = lines if index else lines[1:]
-        data_lines += len(data) - data.count(b"\n") - data.count(b"\r\n")
-    return {"byte_count": byte_count, "data_lines": data_lines}
-
-
-def _extract(content: bytes | None, month: str, folder: Folder) -> list[dict]:
-    archive, members = _csv_members(content)
-    results = []
-    for member in members:
-        # A feed's months share one folder, so a name without its month could meet another's.
-        name = member.filename
-        landed = _safe_name(name if name.startswith(month) else f"{month}__{name}")
-        is_done = folder.holds(landed, member.file_size)
-        with open(os.devnull, "wb") if is_done else folder.draft(landed) as target:
-            sizes = _copy_and_measure(_line_blocks(archive, member), target)
-        results.append({"member_name": name, "status": "extracted", **sizes})
-    folder.publish()
+def _copy_and_measure(blocks: Iterator[bytes], target: BinaryIO) -> dict[str, int]:
+    """Every line feed starts a data line, unless an empty line or nothing follows it."""
+    byte_count, data_lines, tail = 0, 0, b""
+    empty_lines = _BREAK_BEFORE_EMPTY_LINE.findall
+    for block in blocks:
+        byte_count += target.write(block)
+        joined = tail + block
+        data_lines += block.count(b"\n") - len(empty_lines(joined)) + len(empty_lines(tail))
+        tail = joined[-2:]
+    return {"byte_count": byte_count, "data_lines": data_lines - tail.endswith(b"\n")}
+
+
+def _landed_name(member: str, month: str) -> str:
+    """A feed's months share one folder, so every name there starts with its month."""
+    is_distinct = member.startswith(month) and not member.startswith(f"{month}__")
+    return _safe_name(member if is_distinct else f"{month}__{member}")
+
+
+def _extract(file: pa.NativeFile, month: str, landing: str, feed: str) -> list[dict]:
+    archive, members = _csv_members(file)
+    results, child = [], _safe_name(f"feed={feed}")
+    with Folder(landing, child) as folder:
+        for member in members:
+            name = _landed_name(member.filename, month)
+            is_done = folder.holds(name, member.file_size, member.CRC)
+            with open(os.devnull, "wb") if is_done else folder.draft(name) as target:
+                sizes = _copy_and_measure(_blocks(archive, member), target)
+            where = {"member_name": member.filename, "landed_as": f"{child}/{name}"}
+            results.append({"status": "extracted", **where, **sizes})
+        folder.publish()
     return results or [{"status": "no_csv"}]
 
 
 def extract_archives(batches: Iterator[pa.RecordBatch], landing: str) -> Iterator[pa.RecordBatch]:
-    """Unpack each archive's trip files into ``<landing>/feed=<feed>`` and describe them."""
+    """Unpack each archive's trip files into ``<landing>/feed=<feed>`` and describe them.
+
+    An archive is either its ``zip_bytes`` or a listed file, of which one block is held at a time.
+    """
     for batch in batches:
         rows = []
         for index in range(batch.num_rows):
             archive = batch.slice(index, 1).to_pylist()[0]
-            content, feed = archive.pop("zip_bytes"), archive.pop("feed")
-            with Folder(landing, _safe_name(f"feed={feed}")) as folder:
+            if "zip_bytes" in archive:
+                file = pa.BufferReader(archive.pop("zip_bytes") or b"")
+            else:
+                file = open_listed(archive)
+            with file:
                 try:
-                    results = _extract(content, archive["archive_month"], folder)
+                    results = _extract(file, archive["archive_month"], landing, archive["feed"])
                 except _CorruptArchive:
                     results = [{"status": "corrupt"}]
             rows.extend({**archive, **result} for result in results)

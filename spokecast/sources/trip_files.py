@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.functions import text
 from spokecast.operators.joins import lookup_join
-from spokecast.operators.ranking import ranked_slices
+from spokecast.operators.ranking import Order, ranked_slices
 from spokecast.operators.staging import stage, stage_observing
 from spokecast.schemas import TRIP_FIELDS
 from spokecast.sources import files, task_files
@@ -51,7 +51,6 @@ _LAYOUT_FLAGS = {
 }
 
 _IS_TOO_WIDE = "size(fields) > width"
-_FEWEST_SPLITS_CONF = "spark.sql.files.minPartitionNum"
 
 # Names the sorted lines that one task holds of one file. A file's pieces sort in line order.
 _PIECE = "md5(source_file) || '-' || lpad(_slice, 10, '0')"
@@ -63,62 +62,18 @@ _PARSERS = {
 }
 
 
-def with_file_origin(text_rows: DataFrame, depth: int = 1) -> DataFrame:
-    """Label the rows of a text source with their split and the last parts of their file's path."""
-    path = f"substring_index(_metadata.file_path, '/', {-depth})"
-    return text_rows.selectExpr(
-        f"url_decode(replace({path}, '+', '%2B')) AS source_file",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
-    )
-
-
-def number_lines(located: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1, without a shuffle and without a copy of the text.
-
-    A first scan notes the size and first line of each split, and every later scan shifts its row
-    numbers by those sizes. ``opens_file`` marks line 1, which can be had without another scan.
-    """
-    spark, split = located.sparkSession, ["source_file", "split_start"]
-    # All scans must cut the files alike, also if the number of executors changes between them.
-    if not spark.conf.get(_FEWEST_SPLITS_CONF, None):
-        spark.conf.set(_FEWEST_SPLITS_CONF, spark.sparkContext.defaultParallelism)
-    rows = located.withColumn("row", F.monotonically_increasing_id())
-    in_file_order = Window.partitionBy("source_file").orderBy("split_start")
-    splits = stage(
-        rows.groupBy(*split)
-        .agg(
-            F.count("*").alias("lines"),
-            F.max("row").alias("last_row"),
-            F.min_by("line_text", "row").alias("first_line"),
-        )
-        .withColumn("shift", F.sum("lines").over(in_file_order) - F.col("last_row"))
-    )
-    openings = splits.where("split_start = 0").selectExpr(
-        "source_file", "1L AS line_no", "first_line AS line_text", "true AS opens_file"
-    )
-    others = lookup_join(rows, splits.select(*split, "shift"), split).selectExpr(
-        "source_file", "row + shift AS line_no", "line_text", "false AS opens_file"
-    )
-    return others.where("line_no > 1").union(openings)
-
-
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the ``*.csv`` files in a folder, not in its subfolders."""
-    return number_lines(with_file_origin(spark.read.text(folder, pathGlobFilter="*.csv")))
-
-
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of unpacked archives. Feeds reuse file names, so a name includes its feed."""
-    text_rows = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return number_lines(with_file_origin(text_rows, depth=2))
-
-
 def _places(names: tuple[str, ...]) -> str:
     """SQL for the index of each name in the header; null for an absent one."""
     return ", ".join(f"int(nullif(array_position(names, '{name}'), 0) - 1)" for name in names)
 
 
+def _extra_columns() -> str:
+    """SQL for the place and name of each header field that is no known column."""
+    known = tuple(name for names in HEADER_NAMES.values() for name in names)
+    numbered = "transform(names, (name, i) -> (i + 1 AS column_no, name AS column_name))"
+    return f"filter({numbered}, field -> field.column_name NOT IN {known})"
+
+
 def _layouts(lines: DataFrame) -> DataFrame:
     """The layout of each file, from the first non-empty line among those given."""
     first = F.min(F.when(F.col("line_text") != "", F.struct("line_no", "line_text")))
@@ -140,6 +95,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
             "first.line_no AS header_line",
             "size(names) AS width",
             f"coalesce({_places(SORT_COLUMN_NAMES)}) AS sort_index",
+            f"{_extra_columns()} AS extra_columns",
             *indexes,
         )
         .selectExpr("*", *flags)
@@ -147,7 +103,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """Per CSV file: ``header_line``, ``width``, and the index ``<column>_at`` of every column.
+    """Per CSV file: ``header_line``, ``width``, each index ``<column>_at`` and ``extra_columns``.
 
     The header is nearly always line 1, which a scan finds without reading the other text. The rest
     of a file is searched only if that line is blank.
@@ -176,14 +132,22 @@ def _split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """One typed row per data line, with the flags that ``file_verdicts`` and cleaning need."""
+def parse_lines(lines: DataFrame, layouts: DataFrame, keep_extras: bool = False) -> DataFrame:
+    """One typed row per data line, with the flags that ``file_verdicts`` and cleaning need.
+
+    With ``keep_extras``, ``extra_fields`` lists the ``column_no``, ``column_name`` and text
+    ``value`` of every column that is not a known one. It is no map, since names may repeat.
+    """
+    carried = [name for name in ("source_file", "line_no", "record_no") if name in lines.columns]
+    if keep_extras:
+        value = text.null_if_token("get(fields, c.column_no - 1)")
+        field = f"(c.column_no AS column_no, c.column_name AS column_name, {value} AS value)"
+        carried.append(f"transform(extra_columns, c -> {field}) AS extra_fields")
     raw = (
         _split_lines(lines, layouts)
         .where("is_data")
         .selectExpr(
-            "source_file",
-            "line_no",
+            *carried,
             *(f"get(fields, {name}_at) AS {name}" for name in TRIP_FIELDS),
             *_LAYOUT_FLAGS,
             f"{_IS_TOO_WIDE} AS is_too_wide",
@@ -227,11 +191,11 @@ def readable_trips(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def sort_lines(lines: DataFrame, layouts: DataFrame, parts: str) -> DataFrame:
-    """Each file's non-empty lines with their ``position`` by start station. The header is 0.
+def store_in_order(lines: DataFrame, order: Order, parts: str) -> DataFrame:
+    """Sort each file's lines, and add their ``position`` from 0.
 
-    Stations are unquoted but not stripped, and nulls come last. The sorted lines are written once,
-    to the new folder ``parts``, and the positions follow from the sizes of its pieces.
+    The sorted lines are written once, to the new folder ``parts``, and the positions follow from
+    the sizes of its pieces.
     """
 
     def write_pieces(in_order: DataFrame) -> DataFrame:
@@ -239,6 +203,15 @@ def sort_lines(lines: DataFrame, layouts: DataFrame, parts: str) -> DataFrame:
         pieces.write.partitionBy("piece").parquet(parts)
         return lines.sparkSession.read.schema(pieces.schema).parquet(parts)
 
+    ranked = ranked_slices(lines, ["source_file"], order, "rank", store=write_pieces)
+    return ranked.withColumn("position", F.col("rank") - 1).drop("rank")
+
+
+def sort_lines(lines: DataFrame, layouts: DataFrame, parts: str) -> DataFrame:
+    """Store each file's non-empty lines in the order of their start station, after the header.
+
+    Stations are unquoted but not stripped, and nulls come last.
+    """
     keyed = _split_lines(lines, layouts).select(
         "source_file",
         "is_data",
@@ -247,9 +220,7 @@ def sort_lines(lines: DataFrame, layouts: DataFrame, parts: str) -> DataFrame:
         "line_text",
         F.expr(f"{_IS_TOO_WIDE} AS is_too_wide"),
     )
-    order = ["is_data", F.asc_nulls_last("station_name"), "line_no"]
-    ranked = ranked_slices(keyed, ["source_file"], order, "rank", store=write_pieces)
-    return ranked.withColumn("position", F.col("rank") - 1).drop("rank")
+    return store_in_order(keyed, ["is_data", F.asc_nulls_last("station_name"), "line_no"], parts)
 
 
 def unsortable_files(sorted_lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -262,7 +233,7 @@ def unsortable_files(sorted_lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def write_sorted_files(sorted_lines: DataFrame, parts: str, folder: str) -> None:
-    """Write each file among the result of ``sort_lines`` as one CSV under its own name.
+    """Write each file among the result of ``store_in_order`` as one CSV under its own name.
 
     All that remains per file is to copy the lines of its pieces in order, in constant memory.
     """

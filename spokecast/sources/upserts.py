@@ -65,13 +65,16 @@ class UpsertTable:
         known = stored.selectExpr(*self.keys, "false AS is_new")
         return rows.join(known, list(self.keys), "left").fillna({"is_new": True})
 
-    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
-        """Merge the changes in as the given or the next version, unless it is already committed."""
+    def upsert(self, changes: DataFrame, version: int | None = None, anew: bool = False) -> None:
+        """Merge the changes in as the given or the next version, unless it is already committed.
+
+        With ``anew``, that version starts from an empty table.
+        """
         version = self.next_version() if version is None else version
         if self._is_committed(version):
             return
         merged = self.merge(changes)
-        if commit := self._commit_before(version):
+        if not anew and (commit := self._commit_before(version)):
             merged, stored = self._with_touched_rows(merged, commit)
             merged = self.merge(merged.unionByName(stored))
         else:

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os.path
 import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.operators.staging import stage
+from spokecast.operators.staging import size_of, stage
 from spokecast.schemas import STATION_DAY, WEATHER
 from spokecast.sources.upserts import UpsertTable
 from spokecast.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 _REQUEST = ("request_id", "station_name", "fetched_at")
 
 _ARRAYS = ", ".join(f"{name} array<double>" for name in WEATHER)
@@ -40,9 +43,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     answers = payloads.withColumn("answer", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
     body, is_one_value = f"get(answer.{_SEAL}, 0)", f"get(answer.{_SEAL}, 1).{_SEAL}"
     has_good_syntax = "(answer.flaw IS NULL OR try_parse_json(payload) IS NOT NULL)"
-    return answers.selectExpr(
-        *_REQUEST, f"IF({is_one_value} AND {has_good_syntax}, {body}.daily, NULL) AS daily"
-    )
+    daily = f"IF({is_one_value} AND {has_good_syntax}, {body}.daily, NULL) AS daily"
+    return answers.selectExpr(*payloads.drop("payload").columns, daily)
 
 
 def weather_readings(parsed: DataFrame) -> DataFrame:
@@ -82,9 +84,8 @@ def weather_between(payloads: DataFrame, first: dt.date, last: dt.date) -> DataF
 
 def request_outcomes(parsed: DataFrame) -> DataFrame:
     """Each request, and whether it ``has_days``: failed and cut-off answers have none."""
-    return parsed.selectExpr(
-        *_REQUEST, f"exists(daily.time, time -> {_DATE} IS NOT NULL) IS TRUE AS has_days"
-    )
+    has_days = F.expr(f"exists(daily.time, time -> {_DATE} IS NOT NULL) IS TRUE")
+    return parsed.withColumn("has_days", has_days).drop("daily")
 
 
 def weather_table(workspace: Workspace, name: str = "weather") -> UpsertTable:
@@ -92,18 +93,33 @@ def weather_table(workspace: Workspace, name: str = "weather") -> UpsertTable:
     return UpsertTable(workspace.spark, workspace.path(name), STATION_DAY, newest_readings, "date")
 
 
+def _unseen_payloads(workspace: Workspace, payloads: DataFrame) -> DataFrame | None:
+    """The payloads that the store lacks; None unless all that it has are still as they were."""
+    if not workspace.has("weather_requests"):
+        return None
+    seen, answer = workspace.read_table("weather_requests"), ["request_id", "checksum"]
+    if seen.join(payloads, answer, "left_anti").isEmpty():
+        return payloads.join(seen, answer, "left_anti")
+    log.info("Rebuilding the weather, since stored answers were changed or withdrawn")
+    workspace.withdraw("weather_requests")
+    return None
+
+
 def store_weather(workspace: Workspace, payloads: DataFrame) -> DataFrame:
     """Parse the requests that the workspace has not seen yet, and return all its weather.
 
-    Requests are noted only after their days are stored. A stop in between means that they are
-    merged a second time, which changes nothing.
+    If a request that it has seen is gone or reads differently, all are parsed again. Requests are
+    noted only after their days are stored. A stop in between means that they are merged a second
+    time, which changes nothing.
     """
-    if workspace.has("weather_requests"):
-        seen = workspace.read_table("weather_requests")
-        payloads = payloads.join(seen, "request_id", "left_anti")
-    parsed = stage(parse_payloads(payloads))
-    table = weather_table(workspace)
-    table.upsert(weather_readings(parsed))
-    requests = workspace.append_table("weather_requests", request_outcomes(parsed))
+    payloads = payloads.withColumn("checksum", F.xxhash64(*_REQUEST, "payload"))
+    unseen, table = _unseen_payloads(workspace, payloads), weather_table(workspace)
+    parsed = stage(parse_payloads(payloads if unseen is None else unseen))
+    workspace.report("weather_progress", {"parsed": size_of(parsed).rows})
+    if unseen is None or size_of(parsed).rows:
+        table.upsert(weather_readings(parsed), anew=unseen is None)
+        requests = workspace.append_table("weather_requests", request_outcomes(parsed))
+    else:
+        requests = workspace.read_table("weather_requests")
     workspace.set_aside("unusable_payloads", requests.where("NOT has_days").select(*_REQUEST))
     return table.read()

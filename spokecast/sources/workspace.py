@@ -1,24 +1,30 @@
-"""The output folder of a job: its tables, CSV exports, reports and finished stages."""
+"""The output folder of a job: its tables, exports and reports, and what they were made from."""
 
 from __future__ import annotations
 
 import json
 import logging
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokecast.operators.staging import size_of, stage
 from spokecast.session import new_scratch_path, together
-from spokecast.sources import files
+from spokecast.sources import buckets, files
+from spokecast.sources.fingerprints import fingerprint
 
 log = logging.getLogger(__name__)
 
 Order = Sequence[Column | str]
 
+_SCHEMA_FILE = "_schema.json"
+_INPUTS_FILE = "_inputs.json"
+
 # RFC 4180 quoting. Names that differ only in outer spaces are different stations, so none is cut.
 _CSV_OPTIONS = {
     "header": "true",
@@ -40,11 +46,35 @@ def _sorted(rows: DataFrame, order: Order) -> DataFrame:
     return rows.orderBy(*order) if order else rows
 
 
+def in_year_folders(
+    rows: DataFrame, order: Order = (), drop: Sequence[str] = ()
+) -> DataFrameWriter:
+    """A writer that puts each ``year`` in a folder. A large year is written by many tasks.
+
+    The order holds across a year's files. Columns that serve only the order can be dropped.
+    """
+    arranged = rows.orderBy("year", *order) if order else rows.hint("rebalance", "year")
+    return arranged.drop(*drop).write.partitionBy("year")
+
+
+class Stage(NamedTuple):
+    """Work that writes the named ``output``, with the paths and settings that decide its result."""
+
+    output: str
+    run: Callable[[], Any]
+    reads: Sequence[str] = ()
+    settings: object = None
+
+
 class Workspace:
-    """Named outputs under one folder. Writing a name replaces that output and nothing else."""
+    """Named outputs under one folder. Writing a name replaces that output and nothing else.
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        self.spark = spark
+    An unfinished first output lacks its ``_SUCCESS`` file. For readers that do not look for that,
+    ``at_once`` keeps it out of sight altogether.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, at_once: bool = False) -> None:
+        self.spark, self.at_once, self._withdrawing = spark, at_once, threading.Lock()
         self.root = str(root).rstrip("/") if root else new_scratch_path(spark, "run")
         if not root:
             log.info("Writing to %s", self.root)
@@ -60,23 +90,53 @@ class Workspace:
     def read_table(self, name: str) -> DataFrame:
         """A table that an earlier job or stage must have written."""
         files.require(self.spark, self.path(f"{name}/_SUCCESS"), f"The finished table '{name}'")
-        return self.spark.read.parquet(self.path(name))
+        if files.exists(self.spark, self.path(f"{name}/{buckets.LAYOUT_FILE}")):
+            return buckets.read_buckets(self.spark, self.path(name))
+        if not files.exists(self.spark, declared := self.path(f"{name}/{_SCHEMA_FILE}")):
+            return self.spark.read.parquet(self.path(name))
+        schema = StructType.fromJson(json.loads(files.read_text(self.spark, declared)))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Create or replace an output with a function that writes to a new path."""
-        files.publish(self.spark, self.path(name), write)
+        files.publish(self.spark, self.path(name), write, self.at_once)
+
+    def withdraw(self, name: str) -> None:
+        """Stop offering an output that no longer holds. Several stages may ask for it at once."""
+        with self._withdrawing:
+            files.withdraw(self.spark, self.path(name))
 
     def write_table(self, name: str, rows: DataFrame, order: Order = ()) -> DataFrame:
         """Write a Parquet table, ordered across its files if asked, and return it as stored."""
         self.publish(name, _sorted(rows, order).write.parquet)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def write_years(
+        self, name: str, rows: DataFrame, order: Order = (), drop: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write a table ``in_year_folders``, and return it as stored.
+
+        Its schema is stored too. Folders alone would put ``year`` last, and lose an empty table's.
+        """
+
+        def write(path: str) -> None:
+            files.write_text(self.spark, f"{path}/{_SCHEMA_FILE}", rows.drop(*drop).schema.json())
+            in_year_folders(rows, order, drop).parquet(path, mode="append")
+
+        self.publish(name, write)
+        return self.read_table(name)
+
+    def write_buckets(self, name: str, rows: DataFrame, keys: Sequence[str], count: int) -> None:
+        """Write a table that joins to others of the same keys and count without a shuffle."""
+        write = partial(buckets.write_buckets, rows, keys=keys, buckets=count)
+        files.publish(self.spark, self.path(name), write, at_once=True)
+
     def append_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a Parquet table and return the whole table."""
         rows.write.parquet(self.path(name), mode="append")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def append_batch(self, name: str, batch_id: int, rows: DataFrame) -> None:
+    def append_batch(self, name: str, batch_id: int | str, rows: DataFrame) -> None:
         """Add a numbered batch to a table, unless it is there. It appears whole or not at all."""
         batch = f"{name}/batch={batch_id}"
         if not self.has(batch):
@@ -117,34 +177,43 @@ class Workspace:
         if count := listed.get["rows"]:
             log.warning("%s: %d, listed in %s.csv", name, count, self.path(name))
 
-    def run_stages(self, job: str, *steps: Mapping[str, Callable[[], Any]]) -> None:
-        """Run a job's named stages, skipping those that an earlier run here has finished.
+    def build(self, stage: Stage) -> None:
+        """Run a stage, and note in its output what it was made from."""
+        self._build(stage, fingerprint(self.spark, stage.reads, stage.settings))
 
-        Steps follow one another, and the stages within a step run side by side.
-        """
+    def refresh(self, *stages: Stage) -> None:
+        """Build, side by side, the stages whose output is missing, unfinished or out of date."""
 
-        def run_once(name: str, run: Callable[[], Any]) -> None:
-            marker = self.path(f"_finished/{job}/{name}")
-            if files.exists(self.spark, marker):
-                log.info("Stage %s is already finished", name)
-                return
-            run()
-            files.write_text(self.spark, marker, "")
+        def if_needed(stage: Stage) -> None:
+            inputs = fingerprint(self.spark, stage.reads, stage.settings)
+            if self._inputs_of(stage.output) == inputs:
+                log.info("%s is current", stage.output)
+            else:
+                self._build(stage, inputs)
 
-        for stages in steps:
-            together(self.spark, *(partial(run_once, *named) for named in stages.items()))
+        together(self.spark, *(partial(if_needed, stage) for stage in stages))
 
     def extend_table(
-        self, name: str, wanted: DataFrame, compute: Callable[[DataFrame], DataFrame]
+        self,
+        name: str,
+        wanted: DataFrame,
+        compute: Callable[[DataFrame], DataFrame],
+        reads: Sequence[str],
     ) -> DataFrame:
         """The stored rows for the keys in ``wanted``, after computing those that are missing.
 
-        All columns of ``wanted`` form the key, and ``compute`` returns one row per key. Every row
-        stands on its own, so whatever an interrupted run has stored stays usable.
+        All columns of ``wanted`` form the key, and ``compute`` returns one row per key from the
+        files under ``reads``. Every row stands on its own, so whatever an interrupted run has
+        stored stays usable until one of those files changes.
         """
+        inputs, noted = fingerprint(self.spark, reads), self.path(f"{name}/{_INPUTS_FILE}")
+        if not files.exists(self.spark, noted) or files.read_text(self.spark, noted) != inputs:
+            self.withdraw(name)
+            files.write_text(self.spark, noted, inputs)
+
         wanted = pending = stage(wanted)
-        keys = wanted.columns
-        resumed = any(part.endswith(".parquet") for part in self._parts(name))
+        keys, parts = wanted.columns, files.list_names(self.spark, self.path(name))
+        resumed = any(part.endswith(".parquet") for part in parts)
         if resumed:
             stored = self.spark.read.parquet(self.path(name))
             pending = stage(wanted.join(stored, keys, "left_anti"))
@@ -155,5 +224,17 @@ class Workspace:
             stored = self.append_table(name, compute(pending))
         return stored.join(wanted, keys, "left_semi") if resumed else stored
 
-    def _parts(self, name: str) -> list[str]:
-        return files.list_names(self.spark, self.path(name))
+    def _inputs_of(self, name: str) -> str | None:
+        """What a finished output was made from. Whatever replaces the output drops this note."""
+        noted = self.path(f"{name}/{_INPUTS_FILE}")
+        is_known = self.has(name) and files.exists(self.spark, noted)
+        return files.read_text(self.spark, noted) if is_known else None
+
+    def _build(self, stage: Stage, inputs: str) -> None:
+        noted = self.path(f"{stage.output}/{_INPUTS_FILE}")
+        if self._inputs_of(stage.output):
+            log.info("Rebuilding %s", stage.output)
+            # A stage may be stopped after it has replaced some of its other outputs.
+            files.write_text(self.spark, noted, "")
+        stage.run()
+        files.write_text(self.spark, noted, inputs)

@@ -5,24 +5,30 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from spokecast.operators.ranking import range_ends
 from spokecast.schemas import INPUT_SCHEMAS
-from spokecast.sources import files, trip_files
-from spokecast.sources.tables import input_path
+from spokecast.sources import files
+from spokecast.sources.csv_files import read_csv_files
+from spokecast.sources.fingerprints import ChangedInputError, row_checksum
+from spokecast.sources.tables import input_path, read_input
 from spokecast.streaming.sinks import Sink
 
-# The folders in which trip files land, with how many parts of a file's path make up its name.
-_CSV_FOLDERS = {"trip_files": 1, "landing": 2}
+# The folders in which trip files land, and whether they have a subfolder per feed.
+_CSV_FOLDERS = {"trip_files": False, "landing": True}
 
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
-def _reader(sink: Sink, files_per_batch: int | None) -> DataStreamReader:
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of files as they land."""
     # A file that is moved in keeps its old modification time and must not be ignored for it.
-    reader = sink.workspace.spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -64,7 +70,8 @@ def follow_table(
     A micro-batch reaches the sink as up to ``steps`` batches of consecutive deliveries, each of
     which is committed on its own. The caller picks the trigger and starts the stream.
     """
-    reader = _reader(sink, files_per_batch).schema(INPUT_SCHEMAS[sink.input_table])
+    reader = file_stream(sink.workspace.spark, files_per_batch)
+    reader = reader.schema(INPUT_SCHEMAS[sink.input_table])
     # A stream takes a plain path for a folder, whereas a pattern may also match a file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     stream = reader.parquet(f"{parent}{slash}{{{name}}}").select(*sink.input_columns)
@@ -72,19 +79,23 @@ def follow_table(
 
 
 def follow_csv_files(
-    folder: str, sink: Sink, files_per_batch: int | None = None, depth: int = 1
+    folder: str, sink: Sink, files_per_batch: int | None = None, recursive: bool = False
 ) -> DataStreamWriter:
     """Feed the sink with the lines of trip files as they are moved, complete, into a folder.
 
-    With a ``depth`` of 2 the files lie in a subfolder per feed, which is part of their name.
+    The stream carries only the names of new files. Each is named by its path within the folder.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sink.write(trip_files.number_lines(batch), batch_id)
-
-    reader = _reader(sink, files_per_batch)
-    text = reader.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=depth > 1)
-    return _writer(trip_files.with_file_origin(text, depth), sink, 1, write)
+    spark = sink.workspace.spark
+    uri = files.to_uri(spark, folder)
+    name = f"substring(path, {len(unquote(uri).replace('file:///', 'file:/')) + 2})"
+    listing = (
+        file_stream(spark, files_per_batch)
+        .options(pathGlobFilter="*.csv", recursiveFileLookup=recursive)
+        .load(folder, "binaryFile", _BINARY_FILES)
+        .selectExpr(f"{name} AS name", f"{name} AS source_file", "length AS size")
+        .withColumn("folder", F.lit(uri))
+    )
+    return _writer(listing, sink, 1, lambda new, number: sink.write(read_csv_files(new), number))
 
 
 def catch_up(stream: DataStreamWriter) -> None:
@@ -92,12 +103,18 @@ def catch_up(stream: DataStreamWriter) -> None:
     stream.trigger(availableNow=True).start().awaitTermination()
 
 
+def _deliveries_span_files(sink: Sink, table: str) -> bool:
+    rows = sink.workspace.spark.read.schema(INPUT_SCHEMAS[sink.input_table]).parquet(table)
+    places = rows.select(sink.delivered_by, "_metadata.file_path").distinct()
+    return not places.groupBy(sink.delivered_by).count().where("count > 1").isEmpty()
+
+
 def backfill(data_dir: str, sink: Sink, batches: int) -> DataFrame:
     """Stream the input that the sink has not seen, from where it lies, and return the result.
 
     Every call reads all files that have landed since the last one, and a stopped call continues
     where it left off. ``batches`` only decides how the input is grouped: by files where there are
-    enough of them, and otherwise by the deliveries within them.
+    enough of them and that cuts no delivery that must arrive whole, and otherwise by deliveries.
     """
     spark, table = sink.workspace.spark, input_path(data_dir, sink.input_table)
 
@@ -105,17 +122,54 @@ def backfill(data_dir: str, sink: Sink, batches: int) -> DataFrame:
         return max(1, spark.read.load(path, "binaryFile", **options).count())
 
     if sink.input_table == "trip_csv_lines" and not files.exists(spark, table):
-        for name, depth in _CSV_FOLDERS.items():
+        for name, recursive in _CSV_FOLDERS.items():
             if files.exists(spark, folder := f"{data_dir}/{name}"):
-                count = count_files(folder, pathGlobFilter="*.csv", recursiveFileLookup=depth > 1)
-                catch_up(follow_csv_files(folder, sink, math.ceil(count / batches), depth))
+                count = count_files(folder, pathGlobFilter="*.csv", recursiveFileLookup=recursive)
+                catch_up(follow_csv_files(folder, sink, math.ceil(count / batches), recursive))
                 return sink.read()
 
     files.require(spark, table, f"Input table '{sink.input_table}'")
-    if sink.arrives_whole:
-        # A delivery may span Parquet files, so only the deliveries themselves can be told apart.
+    count = count_files(table)
+    if sink.arrives_whole and count > 1 and _deliveries_span_files(sink, table):
         catch_up(follow_table(table, sink, steps=batches))
     else:
-        count = count_files(table)
         catch_up(follow_table(table, sink, math.ceil(count / batches), math.ceil(batches / count)))
     return sink.read()
+
+
+def backfill_in_waves(data_dir: str, sink: Sink, wave: Column) -> DataFrame:
+    """Stream a stored table so that the rows of each ``wave`` are one micro-batch, in text order.
+
+    This is for sinks whose result depends on what arrives together. Files cannot give that, so the
+    sink's columns are copied once, a folder per wave, and these land one after another. A stopped
+    call continues where it left off. Later calls may add waves, but not alter the past.
+    """
+    spark, inbox = sink.workspace.spark, sink.workspace.path("waves")
+    rows = read_input(spark, data_dir, sink.input_table).select(
+        *sink.input_columns, F.concat_ws("", F.lit("w"), F.hex(wave)).alias("wave")
+    )
+    checksums = dict(rows.groupBy("wave").agg(row_checksum(*sink.input_columns)).collect())
+    landed = [name for name in files.list_names(spark, inbox) if name.startswith("w")]
+    past = [(name, files.read_text(spark, f"{inbox}/{name}/_checksum")) for name in landed]
+    if sorted(checksums.items())[: len(past)] != past:
+        raise ChangedInputError(
+            f"Rows were added to or taken from waves that the stream in {sink.workspace.root} has "
+            "passed. Give it a new output folder."
+        )
+
+    def take_in() -> None:
+        catch_up(follow_table(f"{inbox}/*", sink))
+
+    if not checksums:
+        # An empty batch gives the sink its tables.
+        rows.write.parquet(f"{inbox}/nothing", mode="ignore")
+    if files.exists(spark, inbox):
+        take_in()
+    if pending := sorted(checksums)[len(past) :]:
+        waiting = files.draft_beside(inbox)
+        rows.where(F.col("wave") >= pending[0]).write.partitionBy("wave").parquet(waiting)
+        for name in pending:
+            files.write_text(spark, f"{waiting}/wave={name}/_checksum", checksums[name])
+            files.move(spark, f"{waiting}/wave={name}", f"{inbox}/{name}")
+            take_in()
+    return sink.read()

@@ -15,13 +15,14 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.functions.calendar import start_of_hour, time_category
+from spokecast.functions.calendar import on_dates, start_of_hour, time_category
 from spokecast.operators import demand, evaluation
-from spokecast.operators.staging import stage
+from spokecast.operators.staging import stage, stage_observing
 from spokecast.plans.ingestion import cleaning_of
 from spokecast.schemas import STATION_DAY, WEATHER
 from spokecast.session import together
-from spokecast.sources import weather
+from spokecast.sources import files, weather
+from spokecast.sources.fingerprints import ChangedInputError, row_checksum
 from spokecast.sources.upserts import UpsertTable, totals_table
 from spokecast.sources.workspace import Workspace
 
@@ -50,6 +51,17 @@ class Sink(ABC):
     def read(self) -> DataFrame:
         """The result as it stands."""
 
+    def _require_unchanged(self, what: str, value: str) -> None:
+        """Note something that the stored results rest on, and refuse to resume with another."""
+        spark, noted = self.workspace.spark, self.workspace.path(f"_basis/{what}")
+        if not files.exists(spark, noted):
+            files.commit_text(spark, noted, value)
+        elif files.read_text(spark, noted) != value:
+            raise ChangedInputError(
+                f"The stream in {self.workspace.root} was started with other {what}. "
+                "Give it a new output folder."
+            )
+
     def _totals(self, name: str, keys: tuple, dated_by: str | None, **how: str) -> UpsertTable:
         return totals_table(self.workspace.spark, self.workspace.path(name), keys, dated_by, **how)
 
@@ -64,9 +76,10 @@ class CleanedTrips(Sink):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         workspace = self.workspace
         with cleaning_of(batch) as result:
+            trips = result.trips.drop("line_no")
             together(
                 batch.sparkSession,
-                lambda: workspace.append_batch("cleaned_trips", batch_id, result.trips),
+                lambda: workspace.append_batch("cleaned_trips", batch_id, trips),
                 lambda: workspace.append_batch("cleaning_audit", batch_id, result.audit),
                 lambda: workspace.set_aside(f"unreadable_files/{batch_id}", result.unreadable),
             )
@@ -212,12 +225,17 @@ class StationWeather(Sink):
 
 
 class ForecastMonitor(Sink):
-    """Keeps, per model and date, the trips so far at the stations that the model forecast."""
+    """Keeps, per model and date, the trips so far at the stations that the model forecast.
+
+    Trips outside the forecast period are not kept, so other forecasts need a monitor of their own.
+    """
 
     def __init__(self, workspace: Workspace, forecasts: DataFrame) -> None:
         super().__init__(workspace)
-        self.in_period = evaluation.in_forecast_period(forecasts)
-        self.forecasts = stage(evaluation.distinct_forecasts(forecasts).dropna())
+        self.in_period = on_dates("start_time", *evaluation.forecast_period(forecasts))
+        usable = evaluation.distinct_forecasts(forecasts).dropna()
+        self.forecasts, found = stage_observing(usable, checksum=row_checksum(*usable.columns))
+        self._require_unchanged("forecasts", found["checksum"])
         self.days = self._totals("monitored_days", STATION_DAY, "date", departure_count="sum")
         self.monitor = self._totals(
             "forecast_monitor",

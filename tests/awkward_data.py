@@ -103,6 +103,14 @@ def _lines(chance: random.Random) -> list[tuple]:
             "2024-07-15 08:00:00,2019-01-01 00:00:00,2024-07-15 08:05:00,Zed,Abe,,3.5",
             "2024-07-15 08:00:00,2019-01-01 00:00:00,2024-07-15 08:05:00,Abe,Zed,1,2",
         ),
+        *file_lines(
+            "extras.csv",
+            f'{OLD_HEADER},note,,note,"start Station name",usertype',
+            f'{old_line()}," a,""b"" ",NA,007,Zed,Customer',
+            f"{old_line()},short",
+            f"{old_line()},short",
+            f"{old_line(lat='0')},rejected",
+        ),
         *file_lines("too_wide.csv", OLD_HEADER, old_line(), old_line() + ","),
         *file_lines("header_only.csv", OLD_HEADER),
         *file_lines("blank.csv", "", ""),

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import io
 import json
+import zipfile
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -75,6 +77,14 @@ def old_line(name="Mill Pond", start="2024-07-15 08:00:00", duration="600", lat=
     return f"{duration},{start},{end},{name},{lat},-71.09,Ferry,42.35,-71.0,Subscriber"
 
 
+def zipped(*members: tuple[str, str | bytes], compression: int = zipfile.ZIP_STORED) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", compression) as archive:
+        for name, text in members:
+            archive.writestr(name, text)
+    return content.getvalue()
+
+
 def payload(request_id, days, name="Mill Pond", fetched="2025-01-01", **arrays) -> tuple:
     text = days if not isinstance(days, list) else json.dumps({"daily": {"time": days, **arrays}})
     return request_id, name, dt.datetime.fromisoformat(fetched), text
@@ -115,3 +125,30 @@ def exported(out_dir: Path | str, name: str) -> list[dict]:
 
 def reported(out_dir: Path | str, name: str) -> dict:
     return json.loads(Path(out_dir, "reports", f"{name}.json").read_text(encoding="utf-8"))
+
+
+def written_files(folder: Path, pattern: str = "**/*") -> dict[Path, int]:
+    """The files under a folder with their modification times, to show what a rerun has touched."""
+    return {path: path.stat().st_mtime_ns for path in folder.glob(pattern) if path.is_file()}
+
+
+def rows_by_year(table: Path, *columns: str) -> dict[int, list[tuple]]:
+    """Some columns of each year folder, in the order of its files and their rows."""
+    years = {}
+    for folder in sorted(table.glob("year=*")):
+        parts = (pq.ParquetFile(part).read(columns) for part in sorted(folder.glob("part-*")))
+        rows = [tuple(row.values()) for part in parts for row in part.to_pylist()]
+        years[int(folder.name.removeprefix("year="))] = rows
+    return years
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_, **__):
+    raise Stopped

@@ -5,9 +5,11 @@ The damaged archives and files are made up for the tests.
 
 import csv
 import io
+import tracemalloc
 import zipfile
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -16,8 +18,9 @@ from hypothesis import strategies as st
 from spokecast.functions.text import csv_fields
 from spokecast.operators.joins import BROADCAST_BYTES_CONF
 from spokecast.plans import ingestion
+from spokecast.sources import task_files
 from spokecast.sources.files import MissingInputError
-from spokecast.sources.trip_files import read_csv_folder
+from spokecast.sources.tables import read_input
 from tests.builders import (
     NEW_HEADER,
     OLD_HEADER,
@@ -25,21 +28,15 @@ from tests.builders import (
     file_lines,
     frame,
     old_line,
+    rows_by_year,
     trip,
     tuples,
     write_tables,
+    zipped,
 )
 from tests.compare import assert_matches_definition
 
 
-def zipped(*members, compression=zipfile.ZIP_STORED):
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", compression) as archive:
-        for name, text in members:
-            archive.writestr(name, text)
-    return content.getvalue()
-
-
 def files_under(folder):
     found = (path for path in Path(folder).rglob("*") if path.is_file())
     return {str(path.relative_to(folder)): path.read_bytes() for path in found}
@@ -112,6 +109,54 @@ def test_damage_to_any_byte_neither_stops_the_job_nor_lands_wrong_data(spark, tm
     assert list(files_under(tmp_path / "landing").values()) == [text] * len(sizes)
 
 
+def test_a_new_best_archive_replaces_landed_files_and_the_left_overs_are_listed(spark, tmp_path):
+    folder = tmp_path / "trip_archives"
+    folder.mkdir()
+    (folder / "201501-brennow-tripdata.zip").write_bytes(zipped(("a.csv", "old"), ("b.csv", "")))
+    ingestion.unpack_trip_archives(spark, str(tmp_path), tmp_path)
+    (folder / "201501-ostrel-tripdata.zip").write_bytes(zipped(("a.csv", "new")))
+    (folder / "201502-ostrel-tripdata.zip").touch()
+    outcomes = ingestion.unpack_trip_archives(spark, str(tmp_path), tmp_path)
+    assert tuples(outcomes, "status") == [("corrupt",), ("extracted",), ("superseded",)]
+    assert (tmp_path / "landing/feed=/201501__a.csv").read_text() == "new"
+    assert exported(tmp_path, "unclaimed_files") == [{"landed_as": "feed=/201501__b.csv"}]
+
+
+def test_an_archive_on_disk_is_unpacked_by_path_in_constant_memory(spark, tmp_path):
+    folder, text = tmp_path / "trip_archives", b"a line without an end " * 3_000_000
+    folder.mkdir()
+    (folder / "201501-ostrel-tripdata.zip").write_bytes(zipped(("big.csv", text)))
+    listing = read_input(spark, str(tmp_path), "trip_archives")
+    assert "binary" not in dict(listing.dtypes).values()
+
+    batches = listing.selectExpr("*", "'' AS feed", "'201501' AS archive_month").toArrow()
+    tracemalloc.start()
+    try:
+        (outcome,) = task_files.extract_archives(batches.to_batches(), tmp_path.as_uri())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (tmp_path / outcome["landed_as"][0].as_py()).read_bytes() == text
+    assert peak < len(text) / 8
+
+
+def test_a_failing_store_is_not_taken_for_a_corrupt_archive(tmp_path):
+    class Unreachable(pa.BufferReader):
+        def read_at(self, *_):
+            raise OSError("connection lost")
+
+    with pytest.raises(task_files.StoreFailure):
+        task_files._extract(Unreachable(zipped(("a.csv", ""))), "201501", tmp_path.as_uri(), "")
+
+
+@given(st.lists(st.text("a\r\n", min_size=1, max_size=4).map(str.encode)))
+def test_data_lines_are_counted_across_blocks(blocks):
+    text = b"".join(blocks)
+    lines = [line for line in text.replace(b"\r\n", b"\n").split(b"\n")[1:] if line]
+    sizes = task_files._copy_and_measure(blocks, io.BytesIO())
+    assert sizes == {"byte_count": len(text), "data_lines": len(lines)}
+
+
 def test_from_zip_files_on_disk_to_cleaned_trips(spark, tmp_path):
     feed = tmp_path / "my data" / "trip_archives" / "city"
     feed.mkdir(parents=True)
@@ -130,18 +175,6 @@ def test_from_zip_files_on_disk_to_cleaned_trips(spark, tmp_path):
     assert old.end_station_key == "Ferry_42.35_-71.0"
 
 
-def test_lines_are_numbered_across_splits(spark, tmp_path):
-    lines = [f"line {number}" if number % 50 else "" for number in range(1, 2000)]
-    (tmp_path / "a+b c.csv").write_text("\n".join(lines))
-    (tmp_path / "notes.txt").write_text("not a trip file")
-    (tmp_path / "nested").mkdir()
-    (tmp_path / "nested" / "deep.csv").write_text("not at the top")
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    found = read_csv_folder(session, str(tmp_path))
-    assert tuples(found) == [(*line, line[1] == 1) for line in file_lines("a+b c.csv", *lines)]
-
-
 def test_csv_folders_are_read_cleaned_and_sorted_without_a_checkpoint_of_their_text(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
@@ -158,8 +191,8 @@ def test_csv_folders_are_read_cleaned_and_sorted_without_a_checkpoint_of_their_t
     monkeypatch.setattr(
         frame_type, "checkpoint", lambda rows: staged.update(rows.columns) or checkpoint(rows)
     )
-    for job in (ingestion.read_trip_files, ingestion.clean_trip_files, ingestion.sort_trip_files):
-        assert_matches_definition(job(spark, str(tmp_path)), job.__name__, as_table)
+    for job in ("read_trip_files", "clean_trip_files", "sort_trip_files", "trip_extra_fields"):
+        assert_matches_definition(getattr(ingestion, job)(spark, str(tmp_path)), job, as_table)
     assert "header_line" in staged
     assert "line_text" not in staged
 
@@ -179,8 +212,9 @@ def test_csv_fields_round_trip(spark, records, quoting):
 def test_cleaning_publishes_ordered_trips_and_a_rerun_replaces_them(spark, awkward_dir, tmp_path):
     out = tmp_path / "out"
     kept = ingestion.clean_trip_files(spark, awkward_dir, out).count()
-    starts = pq.read_table(sorted((out / "cleaned_trips").glob("part-*")))["start_time"].to_pylist()
-    assert starts == sorted(starts)
+    by_year = rows_by_year(out / "cleaned_trips", "start_time")
+    starts = [start for year, rows in by_year.items() for (start,) in rows if start.year == year]
+    assert (len(starts), starts) == (kept, sorted(starts))
     assert sum(int(row["cleaned_rows"] or 0) for row in exported(out, "cleaning_audit")) == kept
     unreadable = {row["source_file"] for row in exported(out, "unreadable_files")}
     assert unreadable == {"blank.csv", "too_wide.csv"}
@@ -191,6 +225,18 @@ def test_cleaning_publishes_ordered_trips_and_a_rerun_replaces_them(spark, awkwa
     assert exported(out, "unreadable_files") == []
 
 
+def test_unknown_columns_pass_through_cleaning_and_change_nothing_else(spark, awkward_dir):
+    kept = ingestion.clean_trip_files(spark, awkward_dir, keep_extras=True)
+    assert_matches_definition(kept.drop("line_no", "extra_fields"), "clean_trip_files", awkward_dir)
+    names = ("note", "", "note", "start Station name")
+    values = {2: (' a,"b" ', None, "007", "Zed"), 3: ("short", None, None, None)}
+    assert tuples(kept.where("size(extra_fields) > 0"), "line_no", "extra_fields") == [
+        (line, list(zip(range(11, 15), names, values[min(line, 3)]))) for line in (2, 3, 4)
+    ]
+    unvalidated = ingestion.read_trip_files(spark, awkward_dir, keep_extras=True)
+    assert unvalidated.where("get(extra_fields, 0).value = 'rejected'").count() == 1
+
+
 def test_sorted_files_hold_their_own_header_and_lines(either_spark, tmp_path):
     long_file = [f'{number},"Dock {number * 37 % 101:03}"' for number in range(600)]
     lines = [

@@ -1,12 +1,14 @@
 """What the batch jobs publish, and how they resume after a stop."""
 
 import datetime as dt
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from spokecast import cli
+from spokecast.functions.calendar import whole_year
 from spokecast.plans import (
     baseline,
     deliveries,
@@ -15,27 +17,39 @@ from spokecast.plans import (
     evaluation,
     features,
     grid,
+    ingestion,
     places,
+    reports,
     siting,
 )
-from spokecast.schemas import WEATHER
-from spokecast.settings import Bounds, GridSpec
+from spokecast.schemas import TRIP_COLUMNS, WEATHER
+from spokecast.settings import Bounds, GridSpec, YearSplit
 from spokecast.sources import files
-from spokecast.sources.tables import read_input
+from spokecast.sources.fingerprints import fingerprint
+from spokecast.sources.tables import read_input, read_trips_of
 from spokecast.sources.upserts import PERIOD_CONF
 from spokecast.sources.workspace import Workspace
-from tests.builders import exported, frame, payload, place, reported, trip, tuples, write_tables
+from tests.builders import (
+    OLD_HEADER,
+    Stopped,
+    exported,
+    file_lines,
+    frame,
+    old_line,
+    payload,
+    place,
+    plan_of,
+    reported,
+    rows_by_year,
+    stop,
+    trip,
+    tuples,
+    write_tables,
+    written_files,
+)
 from tests.compare import assert_matches_definition
 
 
-class Stopped(Exception):
-    """Stands for a job being killed."""
-
-
-def stop(*_, **__):
-    raise Stopped
-
-
 def test_an_output_is_replaced_only_by_a_complete_one_and_never_deleted(spark, tmp_path):
     workspace = Workspace(spark, tmp_path)
     workspace.write_table("numbers", spark.range(1))
@@ -50,13 +64,15 @@ def test_an_output_is_replaced_only_by_a_complete_one_and_never_deleted(spark, t
 
 def test_daily_table_is_ordered_and_comes_with_preview_and_summary(spark, sample_dir, tmp_path):
     demand.daily_departures(spark, sample_dir, tmp_path)
-    stored = pq.read_table(sorted((tmp_path / "daily_departures").glob("part-*"))).to_pylist()
-    keys = [(row["station_name"], str(row["date"])) for row in stored]
-    assert keys == sorted(keys)
+    by_year = rows_by_year(tmp_path / "daily_departures", "station_name", "date", "departure_count")
+    stored = sorted(row for rows in by_year.values() for row in rows)
+    for year, rows in by_year.items():
+        assert [row[:2] for row in rows] == [row[:2] for row in stored if row[1].year == year]
+    keys = [(name, str(date)) for name, date, _ in stored]
     preview = exported(tmp_path, "daily_departures_preview")
     assert [(row["station_name"], row["date"]) for row in preview] == keys[:1000]
     (summary,) = exported(tmp_path, "daily_departures_summary")
-    assert int(summary["total_departures"]) == sum(row["departure_count"] for row in stored)
+    assert int(summary["total_departures"]) == sum(count for *_, count in stored)
 
 
 def test_the_grain_decides_whether_a_moved_station_is_split(spark, tmp_path):
@@ -73,40 +89,47 @@ def test_days_without_a_position_are_reported(spark, tmp_path):
     assert reported(tmp_path, "station_days_located") == {"rows": 1, "rows_without_position": 1}
 
 
-def test_stored_weather_is_reused_and_only_new_payloads_are_parsed(spark, tmp_path):
+def test_stored_weather_is_reused_until_a_payload_changes_or_goes(spark, tmp_path):
     days = ["2023-12-31", "2024-01-01", "2024-01-02"]
     trips = [trip(start=f"{day} 08:00") for day in days]
     first = [payload(1, days[:2], temperature_2m_mean=[1, 2]), payload(2, '{"error": true}')]
     data_dir = write_tables(tmp_path, trips=trips, weather_payloads=first)
     features.station_days_weather(spark, data_dir, tmp_path)
 
-    # Request 1 now reads differently, which only a second parse could notice.
-    later = [
-        payload(1, days, temperature_2m_mean=[99, 99, 99]),
-        payload(3, days[1:2], fetched="2025-06-01", temperature_2m_mean=[5]),
-    ]
-    data_dir = write_tables(tmp_path, weather_payloads=later)
-    joined = features.station_days_weather(spark, data_dir, tmp_path)
-    assert [row[1] for row in tuples(joined, "date", "temperature_2m_mean")] == [1, 5, None]
+    def rerun(payloads):
+        write_tables(tmp_path, weather_payloads=payloads)
+        joined = features.station_days_weather(spark, data_dir, tmp_path)
+        means = [mean for _, mean in tuples(joined, "date", "temperature_2m_mean")]
+        return means, reported(tmp_path, "weather_progress")["parsed"]
+
+    revision = payload(3, days[1:2], fetched="2025-06-01", temperature_2m_mean=[5])
+    assert rerun([*first, revision]) == ([1, 5, None], 1)
+    assert rerun([revision, *first]) == ([1, 5, None], 0)
     assert [row["request_id"] for row in exported(tmp_path, "unusable_payloads")] == ["2"]
     assert reported(tmp_path, "station_days_weather") == {
         "rows_with_weather": 2,
         "rows_without_weather": 1,
     }
 
+    corrected = payload(1, days, temperature_2m_mean=[9, 9, 9])
+    assert rerun([corrected, first[1], revision]) == ([9, 5, 9], 3)
+    assert rerun([revision]) == ([None, 5, None], 1)
+
 
-def test_surroundings_are_computed_only_for_new_and_moved_stations(spark, tmp_path):
+def test_surroundings_are_computed_only_for_new_and_moved_stations_or_new_places(spark, tmp_path):
     before = [trip("Stays"), trip("Moves"), trip("Closes")]
     shops = [place(number, 42.36, -71.09, shop="books") for number in range(2)]
     data_dir = write_tables(tmp_path, trips=before, pois=shops[:1])
     places.station_poi_features(spark, data_dir, tmp_path)
 
-    after = [trip("Stays"), trip("Moves", lat=42.361), trip("Opens")]
-    data_dir = write_tables(tmp_path, trips=after, pois=shops)
-    stations = places.station_poi_features(spark, data_dir, tmp_path)
-    counts = dict(tuples(stations, "station_name", "nearby_shops_count"))
-    assert counts == {"Stays": 1, "Moves": 2, "Opens": 2}
-    assert reported(tmp_path, "station_surroundings_progress") == {"done": 1, "remaining": 2}
+    def rerun(**tables):
+        stations = places.station_poi_features(spark, write_tables(tmp_path, **tables), tmp_path)
+        counts = dict(tuples(stations, "station_name", "nearby_shops_count"))
+        return counts | reported(tmp_path, "station_surroundings_progress")
+
+    after = [trip("Stays"), trip("Moves", lat=42.4), trip("Opens")]
+    assert rerun(trips=after) == {"Stays": 1, "Moves": 0, "Opens": 1, "done": 1, "remaining": 2}
+    assert rerun(pois=shops) == {"Stays": 2, "Moves": 0, "Opens": 2, "done": 0, "remaining": 3}
 
 
 def test_features_and_the_grid_do_without_weather(spark, tmp_path):
@@ -177,8 +200,57 @@ def test_a_payload_must_be_exactly_one_json_value(spark, tmp_path):
     assert tuples(days, "request_id", "rain_sum") == [(0, 1), (1, None)]
 
 
-def test_a_stage_whose_input_has_gone_says_so(spark, awkward_dir, tmp_path):
-    Workspace(spark, tmp_path).run_stages("files_to_features", {"clean": lambda: None})
+def test_a_fingerprint_changes_with_any_file_and_with_the_settings(spark, tmp_path):
+    table, seen = tmp_path / "table", set()
+    (table / "year=1").mkdir(parents=True)
+
+    def is_new(settings=None):
+        found = fingerprint(spark, [str(table), str(tmp_path / "absent")], settings)
+        return found not in seen and not seen.add(found)
+
+    assert is_new() and is_new(YearSplit()) and is_new(YearSplit(test_year=2023))
+    for name, text in [("year=1/a", "one"), ("year=1/a", "two"), ("b", ""), ("../absent", "x")]:
+        (table / name).write_text(text)
+        assert is_new()
+    (table / "year=1/a").rename(table / "year=1/c")
+    assert is_new()
+    (table / "_note").write_text("hidden")
+    assert not is_new()
+
+
+def test_a_chain_follows_changed_input_and_otherwise_writes_nothing(spark, tmp_path):
+    def trip_lines(count):
+        return file_lines("a.csv", OLD_HEADER, *[old_line()] * count)
+
+    def run(**tables):
+        write_tables(tmp_path, **tables)
+        rows = end_to_end.files_to_features(spark, str(tmp_path), tmp_path)
+        return tuples(rows, "departure_count", "nearby_shops_count")
+
+    assert run(trip_csv_lines=trip_lines(1), pois=[]) == [(1, 0)]
+    written = written_files(tmp_path)
+    assert run() == [(1, 0)]
+    features.stored_features(Workspace(spark, tmp_path), str(tmp_path), with_places=True)
+    assert written_files(tmp_path) == written
+
+    without_places = written_files(tmp_path / "demand_features")
+    assert run(pois=[place(1, 42.36, -71.09, shop="books")]) == [(1, 1)]
+    assert written_files(tmp_path / "demand_features") == without_places
+    assert run(trip_csv_lines=trip_lines(2)) == [(2, 1)]
+
+
+def test_a_report_on_one_year_lists_only_that_year_of_the_cleaned_trips(spark, tmp_path):
+    lines = file_lines("a.csv", OLD_HEADER, old_line(), old_line(start="2023-07-15 09:00:00"))
+    ingestion.clean_trip_files(spark, write_tables(tmp_path, trip_csv_lines=lines), tmp_path)
+    profile = reports.typical_hourly_profile(spark, str(tmp_path))
+    assert tuples(profile, "hour") == [(8,)]
+    trips = read_trips_of(spark, str(tmp_path), whole_year(2024))
+    assert re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2024", plan_of(trips))
+    assert trips.columns == read_input(spark, str(tmp_path), "trips").columns == [*TRIP_COLUMNS]
+
+
+def test_a_stage_whose_input_has_gone_says_so(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(end_to_end, "publish_cleaned_trips", lambda *_: None)
     with pytest.raises(files.MissingInputError, match="cleaned_trips"):
         end_to_end.files_to_features(spark, awkward_dir, tmp_path)
 

@@ -1,6 +1,5 @@
 """The whole study in one folder, from ZIP files to new sites, as the README runs it."""
 
-import io
 import shutil
 import zipfile
 
@@ -9,20 +8,17 @@ import pandas as pd
 import pytest
 
 from spokecast import cli
-from spokecast.plans import end_to_end
+from spokecast.plans import end_to_end, training
 from spokecast.schemas import WEATHER
 from spokecast.settings import Boosting
-from tests.builders import OLD_HEADER, exported, old_line, tuples, write_tables
+from tests.builders import OLD_HEADER, exported, old_line, tuples, write_tables, zipped
 from tests.compare import run_definition
 
 FEW_TREES = Boosting(trees=3)
 
 
 def archive_of(name, *lines):
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        archive.writestr(name, "\n".join(lines))
-    return content.getvalue()
+    return zipped((name, "\n".join(lines)))
 
 
 def test_each_job_finds_what_the_earlier_ones_wrote(spark, sample_dir, tmp_path):
@@ -88,9 +84,11 @@ def test_from_archives_alone_to_predictions(spark, sample_dir, tmp_path, monkeyp
     assert len(used - set(WEATHER)) == len(used) == 9
     assert len(exported(tmp_path, "corrupt_archives")) == 1
 
-    for step in ("unpack_trip_archives", "publish_cleaned_trips", "publish_model"):
+    for step in ("land_archives", "publish_cleaned_trips"):
         monkeypatch.delattr(end_to_end, step)
-    assert tuples(end_to_end.archives_to_predictions(spark, data_dir, tmp_path)) == tuples(result)
+    monkeypatch.delattr(training, "publish_model")
+    again = end_to_end.archives_to_predictions(spark, data_dir, tmp_path, FEW_TREES)
+    assert tuples(again) == tuples(result)
 
 
 def test_archives_without_training_years_give_no_predictions(spark, tmp_path):
@@ -120,5 +118,6 @@ def test_from_files_to_ranked_sites(spark, sample_dir, tmp_path, monkeypatch):
     assert len(overlap) == (cells.top100_side == "both").sum()
     assert "nearby_shops_count" in exported(tmp_path, "grid_comparison")[0]
 
-    monkeypatch.delattr(end_to_end, "publish_model")
-    assert tuples(end_to_end.files_to_sites(spark, sample_dir, tmp_path)) == tuples(result)
+    monkeypatch.delattr(training, "publish_model")
+    again = end_to_end.files_to_sites(spark, sample_dir, tmp_path, boosting=FEW_TREES)
+    assert tuples(again) == tuples(result)
