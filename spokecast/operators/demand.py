@@ -151,6 +151,17 @@ def attach_network_size(days: DataFrame) -> DataFrame:
     return lookup_join(monthly, sizes, "month_start", salt_by=["station_name"]).drop("month_start")
 
 
+def compare_counts(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Each station-day of either table with both counts, 0 where it is absent, and the change."""
+    earlier = previous.selectExpr(*STATION_DAY, "departure_count AS previous_count")
+    both = earlier.join(current.select(*STATION_DAY, "departure_count"), list(STATION_DAY), "full")
+    change = """CASE WHEN previous_count = 0 THEN 'added'
+                     WHEN departure_count = 0 THEN 'removed'
+                     WHEN previous_count = departure_count THEN 'unchanged'
+                     ELSE 'changed' END"""
+    return both.fillna(0).withColumn("change", F.expr(change))
+
+
 def summarize_counts(counts: DataFrame) -> DataFrame:
     """One row that describes a daily or hourly count table.
 
