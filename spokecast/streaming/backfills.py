@@ -6,11 +6,12 @@ To keep a table current as new files land, give the same sink to ``feeds.follow_
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokecast.sources.tables import read_input
 from spokecast.sources.workspace import Workspace
-from spokecast.streaming import sinks
-from spokecast.streaming.feeds import backfill
+from spokecast.streaming import sinks, stateful
+from spokecast.streaming.feeds import backfill, backfill_in_waves
 
 
 def _folder(spark: SparkSession, out_dir: str | None, stream: str) -> Workspace:
@@ -64,3 +65,31 @@ def stream_forecast_monitor(
     forecasts = read_input(spark, data_dir, "station_forecasts")
     sink = sinks.ForecastMonitor(_folder(spark, out_dir, "forecast_monitor"), forecasts)
     return backfill(data_dir, sink, batches)
+
+
+def stream_closed_hours(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grace_hours: int = 24
+) -> DataFrame:
+    """Publish each station-hour once, when it closes, and account for the trips that come later.
+
+    The trips of a delivery year, with which their file's name starts, arrive together. An hour
+    closes when any trip has started ``grace_hours`` after its end. It is then ``published``, or
+    ``missed`` if all its trips came too late, and until then it is ``open``.
+    """
+    sink = stateful.ClosedHours(_folder(spark, out_dir, "closed_hours"), grace_hours)
+    return backfill_in_waves(data_dir, sink, F.substring("source_file", 1, 4))
+
+
+def stream_station_idle_spells(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = 2,
+    idle_hours: int = 24,
+) -> DataFrame:
+    """Track the spells in which no bike leaves a station, which may be empty, broken or closed.
+
+    A spell lasts more than ``idle_hours``. One that still goes on has no ``idle_until``.
+    """
+    sink = stateful.IdleSpells(_folder(spark, out_dir, "idle_spells"), idle_hours)
+    return backfill(data_dir, sink, batches)

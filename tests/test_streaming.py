@@ -1,5 +1,6 @@
 """Streams neither lose nor double rows when they are stopped part-way through a batch."""
 
+import datetime as dt
 from functools import partial
 
 import pyarrow.compute as pc
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from spokecast.catalog import jobs
 from spokecast.session import together
 from spokecast.sources import files
+from spokecast.sources.fingerprints import ChangedInputError
 from spokecast.sources.tables import read_input
 from spokecast.sources.workspace import Workspace
 from spokecast.streaming import backfills, feeds, sinks
@@ -62,6 +64,8 @@ def test_a_replayed_batch_changes_nothing(spark, awkward_dir, tmp_path):
 def test_a_rerun_takes_the_files_that_joined_a_single_one(spark, awkward_dir, tmp_path):
     (tmp_path / "station_forecasts.parquet").symlink_to(f"{awkward_dir}/station_forecasts.parquet")
     streams = [job for name, job in jobs().items() if name.startswith("stream_")]
+    # Closed hours depend on the order of arrival, which this test scrambles.
+    streams.remove(backfills.stream_closed_hours)
 
     def land(third):
         """Add a file with every third delivery to each table."""
@@ -91,6 +95,29 @@ def test_deliveries_in_one_file_give_several_batches(spark, tmp_path):
     assert [batch for _, batch in tuples(stored, "source_file", "batch")] == [0, 0, 1]
 
 
+@pytest.mark.parametrize(("lines_per_file", "micro_batches"), [(2, 2), (3, 1)])
+def test_lines_are_streamed_by_files_unless_that_cuts_a_delivery(
+    spark, tmp_path, lines_per_file, micro_batches
+):
+    lines = [line for n in range(3) for line in file_lines(f"{n}.csv", OLD_HEADER, old_line())]
+    (table := tmp_path / "trip_csv_lines.parquet").mkdir()
+    for first in range(0, len(lines), lines_per_file):
+        part = arrow_table(lines[first : first + lines_per_file], "trip_csv_lines")
+        pq.write_table(part, table / f"{first}.parquet")
+    assert backfills.stream_clean_trip_files(spark, str(tmp_path), tmp_path).count() == 3
+    offsets = tmp_path.glob("streams/cleaned_trips/_progress/offsets/[0-9]")
+    assert len(list(offsets)) == micro_batches
+
+
+def test_a_monitor_refuses_other_forecasts_than_it_started_with(spark, tmp_path):
+    forecasts = [("m", name, dt.date(2024, 7, 15), 10.0) for name in ("Mill Pond", "Other")]
+    workspace = Workspace(spark, tmp_path)
+    sinks.ForecastMonitor(workspace, frame(spark, forecasts[:1], "station_forecasts"))
+    sinks.ForecastMonitor(workspace, frame(spark, forecasts[:1] * 2, "station_forecasts"))
+    with pytest.raises(ChangedInputError, match="other forecasts"):
+        sinks.ForecastMonitor(workspace, frame(spark, forecasts, "station_forecasts"))
+
+
 def test_a_late_row_rewrites_only_its_month_and_opens_no_old_batch(spark, tmp_path):
     sink = sinks.DailyDepartures(Workspace(spark, tmp_path))
     for month in range(3):
