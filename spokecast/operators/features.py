@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokecast.functions.calendar import DAY_ATTRIBUTES, is_holiday
+from spokecast.functions.calendar import DAY_ATTRIBUTES, calendar_columns, is_holiday
 from spokecast.operators.joins import lookup_join
 from spokecast.operators.quantiles import exact_quantile
 from spokecast.operators.spatial import radius_totals
@@ -79,6 +79,28 @@ def feature_table(
     )
 
 
+def coming_days(
+    known_days: DataFrame, weather: DataFrame | None, first: dt.date, last: dt.date
+) -> DataFrame:
+    """The features of every station of ``known_days`` on each date of a period, without a label.
+
+    ``has_weather`` says whether the day has a reading, even one whose values are null.
+    """
+    stations = known_days.select("station_name", *POSITION, "nearby_avg_popularity")
+    # A station fans out into many days, so its tasks must not be merged by size.
+    tasks = int(known_days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = (
+        stations.distinct()
+        .repartition(tasks, "station_name")
+        .withColumn("date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .withColumns(calendar_columns("date", (*DAY_ATTRIBUTES, "is_holiday")))
+    )
+    if weather is None:
+        return attach_weather(days, None).withColumn("has_weather", F.lit(False))
+    readings = weather.selectExpr(*STATION_DAY, *WEATHER, "true AS has_weather").hint("merge")
+    return days.join(readings, list(STATION_DAY), "left").fillna({"has_weather": False})
+
+
 def attach_surroundings(features: DataFrame, surroundings: DataFrame) -> DataFrame:
     """Add each station's points of interest; zeros for a station that has none listed."""
     station = ("station_name", *POSITION)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokecast.operators import baseline, demand, evaluation
 from spokecast.operators.staging import stage
@@ -12,16 +13,20 @@ from spokecast.sources.tables import read_input
 from spokecast.sources.workspace import Workspace
 
 
-def offer_for_evaluation(workspace: Workspace, model_name: str, residuals: DataFrame) -> None:
+def offer_forecasts(workspace: Workspace, model_name: str, predictions: DataFrame) -> None:
     """Store a model's daily forecasts where the evaluation jobs look for them."""
-    forecasts = residuals.selectExpr(
-        "station_name",
-        "date AS forecast_date",
-        "IF(error IS NULL, NULL, predicted_departure_count) AS predicted_departures",
+    forecasts = predictions.selectExpr(
+        "station_name", "date AS forecast_date", "predicted_departure_count AS predicted_departures"
     )
     workspace.write_table(f"own_forecasts/model_name={model_name}", forecasts)
 
 
+def offer_for_evaluation(workspace: Workspace, model_name: str, residuals: DataFrame) -> None:
+    """Offer scored forecasts. One that got no error counts as not made."""
+    made = F.expr("IF(error IS NULL, NULL, predicted_departure_count)")
+    offer_forecasts(workspace, model_name, residuals.withColumn("predicted_departure_count", made))
+
+
 def publish_baseline(workspace: Workspace, predictions: DataFrame) -> DataFrame:
     """Export baseline predictions, and their accuracy over the rows that have history."""
     predictions = stage(predictions)

@@ -35,6 +35,9 @@ WALKING_REACH_METERS = 500.0
 # The latest complete year: forecasts are tested on it, and sites are compared with its demand.
 TEST_YEAR = 2024
 
+# The first and last day that the demand outlook covers.
+OUTLOOK_PERIOD = (dt.date(2025, 1, 1), dt.date(2025, 9, 30))
+
 # A summer Monday: the day on which candidate sites are compared.
 SCENARIO_DATE = dt.date(2024, 7, 15)
 

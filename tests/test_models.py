@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from spokecast.catalog import jobs
 from spokecast.models import boosting, matrix
-from spokecast.plans import grid, monitoring, training
+from spokecast.plans import evaluation, grid, monitoring, outlook, training
 from spokecast.plans.features import stored_features
 from spokecast.schemas import SURROUNDINGS, WEATHER
 from spokecast.session import together
 from spokecast.settings import Boosting, YearSplit
 from spokecast.sources.files import MissingInputError
 from spokecast.sources.workspace import Workspace
-from tests.builders import exported, frame, tuples, write_tables
+from tests.builders import exported, frame, payload, trip, tuples, write_tables, written_files
 from tests.compare import assert_same_table, run_definition
 
 FEW_TREES = Boosting(trees=2)
@@ -63,6 +63,7 @@ def results(spark, sample_dir, out_dir):
             training.demand_learning_curve,
             grid.grid_demand_scoring,
             monitoring.saved_model_validation,
+            outlook.station_demand_outlook,
         )
         return trained | analyses | run_all(monitoring.own_forecast_diagnosis)
 
@@ -231,7 +232,7 @@ def test_training_from_a_stored_feature_table(spark, features, out_dir, tmp_path
 def test_every_job_defaults_to_the_full_schedule():
     parameters = (inspect.signature(job).parameters for job in jobs().values())
     defaults = [each["boosting"].default for each in parameters if "boosting" in each]
-    assert len(defaults) == 15
+    assert len(defaults) == 16
     assert set(defaults) == {Boosting(500, 5, 0.05, row_sample=0.8, feature_sample=0.8, seed=42)}
 
 
@@ -273,6 +274,56 @@ def test_a_model_is_fitted_again_when_its_training_rows_change(spark, features,
     assert first_prediction(features)[-1] * 2 == pytest.approx(first_prediction(doubled)[-1])
 
 
+def test_a_model_job_follows_new_trips_and_an_unchanged_restart_fits_nothing(
+    spark, tmp_path, monkeypatch
+):
+    def run():
+        scored = training.demand_model_location(spark, str(tmp_path), tmp_path, FEW_TREES)
+        return tuples(scored, "departure_count", "predicted_departure_count")
+
+    for copies in (1, 2):
+        write_tables(tmp_path, trips=[trip(start="2023-07-15"), trip()] * copies)
+        assert run() == [(copies, copies)]
+    monkeypatch.delattr(training, "fit_demand_model")
+    monkeypatch.delattr("spokecast.plans.features.build_features")
+    assert run() == [(2, 2)]
+
+
+def test_the_outlook_covers_every_active_station_and_day(results, sample_dir, expected):
+    days = run_definition("demand_features", sample_dir).to_pandas()
+    found = results["station_demand_outlook"].set_index(KEYS)
+    dates = [dt.date(2025, 1, 1) + dt.timedelta(days) for days in range(273)]
+    active = sorted(set(days.query("year == 2024").station_name))
+    assert sorted(found.index) == list(itertools.product(active, dates))
+    readings = run_definition("weather_days", sample_dir).to_pandas().set_index(KEYS)
+    assert (found.has_weather == found.index.isin(readings.index)).all()
+
+    known = days.set_index(KEYS).join(found, how="inner", rsuffix="_ahead")
+    for name in ("latitude", "longitude", "nearby_avg_popularity", "is_holiday"):
+        assert np.allclose(known[name], known[f"{name}_ahead"])
+    by_mean = rmse(expected[0].departure_count.mean(), known.departure_count)
+    assert rmse(known.predicted_departure_count, known.departure_count) < by_mean
+
+
+def test_an_outlook_on_past_days_repeats_the_models_own_predictions(spark, tmp_path):
+    trips = [trip(start=f"{year}-07-{day}") for year in (2023, 2024) for day in (13, 15, 15)]
+    payloads = [payload(1, ["2023-07-13", "2023-07-15", "2024-07-14"], rain_sum=[9, 0, None])]
+    data_dir = write_tables(tmp_path, trips=trips, weather_payloads=payloads)
+    own = training.demand_model_location(spark, data_dir, tmp_path, FEW_TREES)
+    model = written_files(tmp_path / "location_model")
+
+    period = dt.date(2024, 7, 13), dt.date(2024, 7, 15)
+    ahead = outlook.station_demand_outlook(spark, data_dir, tmp_path, *period)
+    assert [flag for _, flag in tuples(ahead, "date", "has_weather")] == [False, True, False]
+    prediction = ("date", "predicted_departure_count")
+    assert tuples(ahead, *prediction)[::2] == tuples(own, *prediction)
+    assert written_files(tmp_path / "location_model") == model
+    errors = dict(tuples(evaluation.forecast_metrics(spark, data_dir), "model_name", "mae"))
+    assert errors[outlook.MODEL_NAME] == errors["location"]
+    with pytest.raises(ValueError, match="ends before it starts"):
+        outlook.station_demand_outlook(spark, data_dir, tmp_path, *period[::-1])
+
+
 def test_saved_models_are_validated_by_month_and_on_new_stations(results, sample_dir, expected):
     train, _ = expected
     days = run_definition("station_days_located", sample_dir).to_pandas().query("year >= 2024")
