@@ -16,7 +16,7 @@ from spokecast.functions.outlines import (
     usable_outline,
 )
 from spokecast.operators.joins import fan_out_join, lookup_join
-from spokecast.operators.spatial import box_join
+from spokecast.operators.spatial import box_join, boxes_near
 from spokecast.operators.staging import size_of, stage
 from spokecast.schemas import BOX, NEARBY_COUNTS, PARK_AREA, POSITION, SURROUNDINGS
 from spokecast.settings import WALKING_REACH_METERS
@@ -83,21 +83,24 @@ def surroundings(
     A place is near if its bounding box meets the ``square``, or the ``circle``, that reaches
     ``meters`` from the site. That is exact for points and can overcount irregular shapes;
     ``parks_by_outline`` shows where. A near park adds its whole area.
+
+    The places are read once, and those far from every site go no further than the scan.
     """
     if shape not in ("square", "circle"):
         raise ValueError(f"The shape must be 'square' or 'circle', not {shape!r}")
     sites = stage(sites)
-    places = _with_park_area(pois.where(" OR ".join(CATEGORY_TAGS.values()))).selectExpr(
+    squares = sites.select(*position).distinct().withColumns(search_square(*position, meters))
+    counted = pois.where(" OR ".join(CATEGORY_TAGS.values())).where(HAS_FINITE_BOX)
+    places = _with_park_area(boxes_near(counted, squares, "poi_id")).selectExpr(
         "poi_id",
         *BOX,
         "area_sqm",
         *(f"bigint({CATEGORY_TAGS[name]}) AS {name}" for name in NEARBY_COUNTS),
     )
-    squares = sites.select(*position).distinct().withColumns(search_square(*position, meters))
     if shape == "square":
-        near = _amounts_in_squares(places.where(HAS_FINITE_BOX), squares)
+        near = _amounts_in_squares(stage(places), squares)
     else:
-        near = box_join(places.where(HAS_FINITE_BOX), squares, "poi_id")
+        near = box_join(places, squares, "poi_id")
         lat, lon = position
         nearest_lat = f"greatest(lat_min, least(lat_max, {lat}))"
         nearest_lon = f"greatest(lon_min, least(lon_max, {lon}))"

@@ -16,6 +16,7 @@ from spokecast.schemas import POSITION
 
 # Tile sizes in degrees. The finest suits a walking radius and the coarsest covers the globe.
 _TILE_SIZES = tuple(2.0**power for power in range(-7, 12, 3))
+_TILE = ["_tile_size", "_tile_row", "_tile_col"]
 
 # A cube's number packs its three indexes into one bigint, which sets the smallest radius.
 _AXES = {"x": 2**42, "y": 2**21, "z": 1}
@@ -49,6 +50,39 @@ def _per_tile(rows: DataFrame, south: str, north: str, west: str, east: str) ->
     ).selectExpr("*", f"explode(sequence({_tile(west)}, {_tile(east)})) AS _tile_col")
 
 
+def _at_fitting_size(boxes: DataFrame) -> DataFrame:
+    """The sound boxes, each with the finest ``_tile_size`` that is at least as large as itself."""
+    extent = (
+        f"greatest({_clamped('lat_max')} - {_clamped('lat_min')},"
+        f" {_clamped('lon_max')} - {_clamped('lon_min')})"
+    )
+    fitting_size = " ".join(f"WHEN {extent} <= {size}D THEN {size}D" for size in _TILE_SIZES[:-1])
+    return boxes.where(
+        "lat_min <= lat_max AND lon_min <= lon_max AND NOT isnan(lat_max) AND NOT isnan(lon_max)"
+    ).selectExpr("*", f"CASE {fitting_size} ELSE {_TILE_SIZES[-1]}D END AS _tile_size")
+
+
+def _at_every_size(windows: DataFrame) -> DataFrame:
+    all_sizes = ", ".join(f"{size}D" for size in _TILE_SIZES)
+    return windows.selectExpr("*", f"explode(array({all_sizes})) AS _tile_size")
+
+
+def boxes_near(boxes: DataFrame, windows: DataFrame, box_id: str) -> DataFrame:
+    """The boxes that ``box_join`` could pair with any window, each once, and few others.
+
+    A box is no larger than its tile, so its centre is less than a tile from any window it meets.
+    """
+    centres = _at_fitting_size(boxes).withColumns(
+        {
+            name: F.expr(_tile(f"({_clamped(f'{axis}_min')} + {_clamped(f'{axis}_max')}) / 2"))
+            for name, axis in {"_tile_row": "lat", "_tile_col": "lon"}.items()
+        }
+    )
+    widened = ("south - _tile_size", "north + _tile_size", "west - _tile_size", "east + _tile_size")
+    reached = _per_tile(_at_every_size(windows), *widened).select(*_TILE).distinct()
+    return lookup_join(centres, reached, _TILE, "left_semi", [box_id]).select(*boxes.columns)
+
+
 def box_join(boxes: DataFrame, windows: DataFrame, box_id: str) -> DataFrame:
     """Pair every box with the search windows it meets, edges included, each pair once.
 
@@ -60,29 +94,17 @@ def box_join(boxes: DataFrame, windows: DataFrame, box_id: str) -> DataFrame:
     most four tiles. Windows look at every size. A pair is kept only in the tile that holds the
     south-west corner of its overlap, which saves a shuffle to remove repeats.
     """
-    extent = (
-        f"greatest({_clamped('lat_max')} - {_clamped('lat_min')},"
-        f" {_clamped('lon_max')} - {_clamped('lon_min')})"
-    )
-    fitting_size = " ".join(f"WHEN {extent} <= {size}D THEN {size}D" for size in _TILE_SIZES[:-1])
-    sized_boxes = boxes.where(
-        "lat_min <= lat_max AND lon_min <= lon_max AND NOT isnan(lat_max) AND NOT isnan(lon_max)"
-    ).selectExpr("*", f"CASE {fitting_size} ELSE {_TILE_SIZES[-1]}D END AS _tile_size")
-    all_sizes = ", ".join(f"{size}D" for size in _TILE_SIZES)
-    sized_windows = windows.selectExpr("*", f"explode(array({all_sizes})) AS _tile_size")
-
-    tile = ["_tile_size", "_tile_row", "_tile_col"]
     candidates = fan_out_join(
-        _per_tile(sized_boxes, "lat_min", "lat_max", "lon_min", "lon_max"),
-        _per_tile(sized_windows, "south", "north", "west", "east"),
-        tile,
+        _per_tile(_at_fitting_size(boxes), "lat_min", "lat_max", "lon_min", "lon_max"),
+        _per_tile(_at_every_size(windows), "south", "north", "west", "east"),
+        _TILE,
         salt_by=[box_id],
     )
     return candidates.where(
         f"""lat_min <= north AND lat_max >= south AND lon_min <= east AND lon_max >= west
             AND _tile_row = {_tile("greatest(lat_min, south)")}
             AND _tile_col = {_tile("greatest(lon_min, west)")}"""
-    ).drop(*tile)
+    ).drop(*_TILE)
 
 
 def radius_totals(points: DataFrame, value: str, radius_km: float) -> DataFrame:

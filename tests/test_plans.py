@@ -47,6 +47,14 @@ def test_the_period_of_interest_reaches_the_scan(plans_of, name):
     assert "GreaterThanOrEqual(start_time,2024-" in scan
 
 
+@pytest.mark.parametrize("name", ["station_profiles", "grid_poi_layers"])
+def test_places_are_scanned_once_and_pruned_before_any_shuffle(plans_of, name):
+    (plan,) = [each for each in plans_of(name).split("\n\n") if "/pois.parquet" in each]
+    assert plan.count("/pois.parquet") == 1
+    assert "LeftSemi" in plan
+    assert "hashpartitioning" not in plan
+
+
 def test_top_lists_are_cut_before_the_shuffle(plans_of):
     plans = plans_of("top_cell_coverage")
     assert re.search(r"WindowGroupLimit .* 100, Partial", plans)
