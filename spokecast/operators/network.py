@@ -10,7 +10,7 @@ from spokecast.operators.components import connected_components
 from spokecast.operators.demand import departures_in_area
 from spokecast.operators.joins import lookup_join, split_by_group_size
 from spokecast.operators.quantiles import medians_of_counted_groups
-from spokecast.operators.ranking import with_running_totals
+from spokecast.operators.ranking import with_previous, with_running_totals
 from spokecast.operators.spatial import radius_totals
 from spokecast.operators.staging import stage
 from spokecast.schemas import POSITION, STATION_DAY
@@ -42,6 +42,44 @@ def corridors(trips: DataFrame) -> DataFrame:
     )
 
 
+def bike_moves(trips: DataFrame) -> DataFrame:
+    """A row per time that a bike was taken ``from_station`` ``to_station`` without a rider.
+
+    That shows when a ride starts elsewhere than the bike's previous one ended, at ``noticed_at``.
+    Repeated rides count once. Rides that overlap, or that lack either station, prove nothing.
+    """
+    stations = ("start_station_name", "end_station_name")
+    tracked = trips.where("bike_id IS NOT NULL")
+    rides = tracked.where("end_time >= start_time")
+    rides = rides.select("bike_id", "start_time", "end_time", *stations).distinct()
+    order = ["start_time", "end_time", *map(F.asc_nulls_last, stations)]
+    ending = ("end_time", "end_station_name")
+    return (
+        with_previous(rides, tracked.groupBy("bike_id").count(), order, ending)
+        .where("previous.end_station_name != start_station_name")
+        .where("previous.end_time <= start_time")
+        .selectExpr(
+            "bike_id",
+            "previous.end_station_name AS from_station",
+            "start_station_name AS to_station",
+            "start_time AS noticed_at",
+        )
+    )
+
+
+def monthly_rebalancing(moves: DataFrame) -> DataFrame:
+    """Per station and month, the bikes that were brought there and taken away."""
+    ends = moves.selectExpr(
+        "stack(2, to_station, 1, from_station, -1) AS (station_name, change)",
+        "trunc(date(noticed_at), 'month') AS month_start",
+    )
+    return ends.groupBy("station_name", "month_start").agg(
+        F.expr("count_if(change > 0) AS bikes_added"),
+        F.expr("count_if(change < 0) AS bikes_removed"),
+        F.expr("sum(change) AS net_added"),
+    )
+
+
 def net_flow(trips: DataFrame) -> DataFrame:
     """Per station and date: departures, arrivals, and the bikes and docks needed to serve them.
 

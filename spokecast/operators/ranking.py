@@ -1,4 +1,4 @@
-"""Top lists, ranks and running totals that never put a whole group into one task.
+"""Top lists, ranks, predecessors and running totals that never put a whole group into one task.
 
 Ranks and running totals cut the sorted rows into ranges ("slices") of even size, work inside each
 slice, and add what the group's earlier slices hold. Group keys must not be null.
@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokecast.operators.joins import lookup_join
+from spokecast.operators.joins import lookup_join, shuffle_join, split_by_group_size
 from spokecast.operators.staging import stage
 
 Order = Sequence[Column | str]
@@ -67,6 +67,26 @@ def ranked_slices(
     return shifted.select(*rows.columns, "_slice", F.expr("_row + _shift").alias(rank))
 
 
+def with_previous(
+    rows: DataFrame, sizes: DataFrame, order: Order, columns: Sequence[str]
+) -> DataFrame:
+    """Add the struct ``previous``: some columns of the row before in its group, or else null.
+
+    ``sizes`` has the group columns and a ``count`` that no group exceeds. A group that is too large
+    for one task is numbered in slices, and joined to itself one number apart.
+    """
+    group, carried = sizes.drop("count").columns, F.struct(*columns)
+    usual, crowded = split_by_group_size(rows, sizes, salt_by=columns)
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    paired = usual.withColumn("previous", F.lag(carried).over(in_order))
+    if crowded is None:
+        return paired
+    numbered = with_rank(crowded, group, order, "_number")
+    earlier = numbered.select(*group, F.expr("_number + 1 AS _number"), carried.alias("previous"))
+    joined = shuffle_join(numbered, earlier, [*group, "_number"], "left")
+    return paired.unionByName(joined.drop("_number"))
+
+
 def with_running_totals(
     rows: DataFrame, group: Sequence[str], order: Order, weights: Mapping[str, Column | str]
 ) -> DataFrame:

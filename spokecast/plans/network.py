@@ -21,6 +21,11 @@ def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.net_flow(read_input(spark, data_dir, "trips"))
 
 
+def bike_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer per month which stations were supplied with bikes and which were relieved of them."""
+    return network.monthly_rebalancing(network.bike_moves(read_input(spark, data_dir, "trips")))
+
+
 def station_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the positions under which each name appears, which split its rows in the daily table."""
     return network.position_history(read_input(spark, data_dir, "trips"))

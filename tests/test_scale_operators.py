@@ -15,17 +15,13 @@ from spokecast.operators.joins import lookup_join
 from spokecast.operators.quantiles import exact_quantiles, medians_of_counted_groups
 from spokecast.operators.ranking import top_k, with_rank, with_running_totals
 from spokecast.operators.siting import spaced_sites
-from spokecast.operators.spatial import box_join, nearest_others, radius_totals
+from spokecast.operators.spatial import box_join, boxes_near, nearest_others, radius_totals
 from spokecast.operators.staging import size_of, stage
 from spokecast.schemas import BOX
-from tests.builders import frame, park, place, rectangle, tuples
+from tests.builders import frame, park, place, plan_of, rectangle, tuples
 from tests.compare import assert_matches_definition
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def distance_km(a, b):
     lat1, lon1, lat2, lon2 = map(math.radians, (*a, *b))
     east = math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
@@ -217,6 +213,29 @@ def test_crowds_of_places_count_the_same_summed_as_one_by_one(either_spark):
     assert rows == [(*site, count_near(*site), area) for site in sorted(sites)]
 
 
+def test_pruning_keeps_every_box_that_meets_a_window_and_drops_the_far_ones(either_spark):
+    chance = random.Random(11)
+
+    def box(size):
+        south, west = chance.uniform(-2 * size, size), chance.uniform(-2 * size, size)
+        return south, south + size, west, west + chance.choice([0, size])
+
+    near = [box(2.0**power) for power in range(-9, 9) for _ in range(30)]
+    boxes = [(n, *edges) for n, edges in enumerate([(0.5, 0.5, 0.0, 0.0), *near])]
+    boxes = frame(either_spark, boxes, "id int, " + ", ".join(f"{edge} double" for edge in BOX))
+    square = "south double, north double, west double, east double"
+    windows = frame(either_spark, [box(0.001) for _ in range(5)], square)
+    kept = boxes_near(boxes, windows, "id")
+    assert tuples(box_join(kept, windows, "id")) == tuples(box_join(boxes, windows, "id")) != []
+    assert (0,) not in tuples(kept, "id")
+
+
+def test_a_bike_with_too_many_rides_for_one_task_shows_the_same_moves(strained_spark, awkward_dir):
+    moves = jobs()["bike_rebalancing_moves"](strained_spark, awkward_dir)
+    assert "_number" in plan_of(moves)
+    assert_matches_definition(moves, "bike_rebalancing_moves", awkward_dir)
+
+
 @pytest.fixture
 def scattered():
     """Positions in a town, in a crowd, on one spot, across the antimeridian and around a pole."""
