@@ -146,7 +146,8 @@ def render_maximal_conversations(
     ones the least id stays, and ``n_copies`` counts them. Returns ``conv_id``, ``part``,
     ``n_turns`` of the whole conversation, ``n_copies``, ``text``, and ``trained_spans``: half-open
     ranges of characters that cover the trained role's texts with their end markers. A conversation
-    is one row, or several parts from 0 if it has more than ``part_turns`` turns.
+    is one row, or several parts from 0 if it has more than ``part_turns`` turns. Such parts must be
+    joined in order before use: a later one is no example of its own, and may open with a reply.
 
     A null text is empty and a null role is ``missing_role``. Turns without a number come last.
     Repeated rows count once, and different turns that share a number are ordered by their digest.

@@ -123,6 +123,9 @@ class LanguageIdentifier:
 
         The score is that language's probability, and a tie goes to the first name. A null text, a
         text without a letter and a model that has seen no language give ``und`` with score 0.
+        Texts of any length are read to their end. Nothing but the text enters a prediction, so
+        repeated rows agree and other columns, of any name, are left alone. On an empty table the
+        network never runs.
         """
         column = F.col(text) if isinstance(text, str) else text
         with_letters = F.when(column.rlike(_ANY_LETTER), column)

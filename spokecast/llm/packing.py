@@ -180,8 +180,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     ``doc_tokens``, ``sequence_id``, ``offset`` within the sequence, and ``ids`` as little-endian
     unsigned 32-bit integers. Only a task's last sequence can lack more than ``max_slack`` ids.
 
-    A null or empty text is the end id alone. Every row is a document of its own, also with a null
-    or repeated id. Other columns are ignored, and no documents give no pieces.
+    A null or empty text is the end id alone, and a long one fills as many sequences as it needs.
+    Every row is a document of its own, also with a null or repeated id. Other columns are ignored,
+    and no documents give no pieces.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     readable = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
@@ -195,9 +196,12 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
     """A row per sequence: its ``ids``, the ``offsets`` of its pieces, and ``length`` unpadded.
 
     A sequence is padded to ``capacity`` unless its length is a power of two, which a loader can
-    batch as it is.
+    batch as it is. A piece with a null ``sequence_id``, ``offset``, ``length`` or ``ids`` has no
+    place and is left out, and a repeated piece counts once. Other columns are ignored, and no
+    pieces give no sequences.
     """
-    sequences = pieces.groupBy("sequence_id").agg(
+    placed = pieces.select("sequence_id", "offset", "length", "ids").dropna()
+    sequences = placed.repartition("sequence_id").distinct().groupBy("sequence_id").agg(
         F.sum("length").alias("length"),
         F.sort_array(F.collect_list("offset")).alias("offsets"),
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),

@@ -119,7 +119,9 @@ class QualityClassifier:
         """A struct of ``score``, the probability of label 1, and each passage's ``attention``.
 
         The attention sums to 1 and shows which passages decided. A null text is scored as an empty
-        one, which is a single passage. Nothing but the text enters the score.
+        one, which is a single passage, and a long one has as many as it needs. Nothing but the text
+        enters the score, so repeated rows score alike and other columns, of any name, are left
+        alone. On an empty table the network never runs.
         """
         return text_udf(self._assess_block, "score double, attention array<float>")(text)
 
@@ -180,5 +182,9 @@ def load_quality_classifier(spark: SparkSession, path: str) -> QualityClassifier
 def keep_high_quality(
     docs: DataFrame, classifier: QualityClassifier, threshold: float = 0.5
 ) -> DataFrame:
-    """The rows, with all their columns, whose text scores at least the threshold."""
+    """The rows, with all their columns, whose whole text scores at least the threshold.
+
+    A null text is judged as an empty one. Repeated rows all stay or all go, and no rows give no
+    rows.
+    """
     return docs.where(classifier.assess("text")["score"] >= threshold)

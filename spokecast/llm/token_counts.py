@@ -114,7 +114,8 @@ def count_tokens(text: Column | str, pieces: Iterable[str], lower: bool = False)
 
     Words end at white space and may be of any length. One that the vocabulary cannot spell counts
     as a single unknown token. ``lower`` folds A to Z first. Null and empty texts give zeros. The
-    result depends on nothing but the text, so repeated rows count alike.
+    result depends on nothing but the text, so repeated rows count alike and other columns, of any
+    name, are left alone. On an empty table nothing is counted.
     """
     counter = partial(_count_block, LongestMatchAutomaton(pieces), lower)
     return text_udf(counter, "n_words long, n_tokens long, n_unknown long", _BLOCK_BYTES)(text)

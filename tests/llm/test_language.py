@@ -1,5 +1,6 @@
 """The byte network learns languages from text alone, and reads every byte of a text."""
 
+import math
 import zlib
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from spokecast.llm import queries
 from spokecast.llm.language import (
     ByteNetwork,
+    LanguageIdentifier,
     load_language_identifier,
     save_language_identifier,
     train_language_identifier,
@@ -24,6 +26,40 @@ def predictions(docs, identifier):
     return tuples(docs.withColumn("found", identifier.predict("text")), "doc_id", "found.*")
 
 
+def plain_prediction(model, text):
+    """The network as loops over windows, filters and positions."""
+    if not any(map(str.isalpha, text or "")):
+        return "und", 0
+    network, weights, data = model.network, model.weights, text.encode().lower()
+    votes = dict.fromkeys(model.languages, 0)
+    for start in range(0, len(data), network.window):
+        part = data[start : start + network.window]
+        window, peaks = part.ljust(network.window, b"\0"), []
+        for width in network.widths:
+            patches = [window[at : at + width] for at in range(network.window - width + 1)]
+            inputs = [weights["embedding"][list(patch)].ravel() for patch in patches]
+            for taps in weights[f"width_{width}"]:
+                peaks.append(max(sum(taps * values) for values in inputs))
+        features = [max(0, peak + bias) for peak, bias in zip(peaks, weights["filter_bias"])]
+        logits = zip(weights["output"].T, weights["output_bias"])
+        odds = [math.exp(sum(column * features) + bias) for column, bias in logits]
+        for language, own in zip(model.languages, odds):
+            votes[language] += own / sum(odds) * len(part) / len(data)
+    return max(votes.items(), key=lambda vote: vote[1])
+
+
+def test_predictions_equal_plain_loops(spark):
+    network, chance = ByteNetwork(window=12, filters=3), np.random.default_rng(4)
+    shapes = network.initial_weights(3, chance)
+    weights = {name: chance.normal(0, 0.4, values.shape) for name, values in shapes.items()}
+    model = LanguageIdentifier(network, ["a", "b", "c"], weights)
+    texts = [text and text[:500] for _, text in ODD_TEXTS] + ["x" * length for length in (12, 13)]
+    expected = [plain_prediction(model, text) for text in texts]
+    assert predictions(documents(spark, enumerate(texts)), model) == [
+        (number, lang, pytest.approx(score)) for number, (lang, score) in enumerate(expected)
+    ]
+
+
 def test_gradients_equal_finite_differences():
     network, chance = ByteNetwork(window=12, filters=4), np.random.default_rng(1)
     weights = {name: w.astype(float) for name, w in network.initial_weights(3, chance).items()}

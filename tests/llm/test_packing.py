@@ -122,5 +122,14 @@ def test_sequences_are_padded_unless_at_a_power_of_two(spark):
     ]
 
 
-def test_no_documents_give_no_pieces(no_docs, path):
-    assert pack_documents(no_docs, path).count() == 0
+def test_repeated_and_unplaced_pieces_do_not_lengthen_a_sequence(spark):
+    piece = (0, 0, 1, b"\7\0\0\0")
+    unplaced = [(*piece[:at], None, *piece[at + 1 :]) for at in range(4)]
+    schema = "sequence_id bigint, offset bigint, length bigint, ids binary"
+    pieces = frame(spark, [piece, piece, *unplaced], schema).selectExpr("*", "9 AS offsets")
+    assert tuples(assemble_sequences(pieces)) == [(0, 1, [0], piece[-1])]
+
+
+def test_no_documents_give_no_pieces_and_no_sequences(no_docs, path):
+    pieces = pack_documents(no_docs, path)
+    assert pieces.count() == assemble_sequences(pieces).count() == 0

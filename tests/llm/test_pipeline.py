@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from spokecast.operators.staging import stage_as_table
 from tests.builders import tuples
-from tests.llm.corpus import ODD_TEXTS, documents, table_rows
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, table_rows
 
 
 @pytest.fixture
@@ -67,3 +67,27 @@ def test_a_run_over_odd_and_empty_tables(spark, sample_dir, tmp_path, clean_text
         pq.write_table(pq.read_table(f"{sample_dir}/{name}")[:0], tmp_path / name)
     packed = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0")
     assert tuples(packed, "doc_id") == ([] if is_empty else [(-5,), (7,)])
+
+
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality_rules", [7]),
+        ("quality_classifier", [doc_id for doc_id, _ in ODD_TEXTS]),
+        ("simhash_near_dedup", [None, -(2**63), 1, 4, 5, 6, 7, 8, 9]),
+        ("benchmark_decontamination", [doc_id for doc_id, _ in ODD_TEXTS]),
+        ("packing", [doc_id for doc_id, _ in ODD_TEXTS]),
+    ],
+)
+def test_each_stage_takes_odd_rows_or_none(strained_spark, sample_dir, tmp_path, name, kept_ids):
+    for table in ("documents.parquet", "benchmark.parquet"):
+        (tmp_path / table).symlink_to(f"{sample_dir}/{table}")
+    pq.write_table(pq.read_table(f"{sample_dir}/labels.parquet")[:0], tmp_path / "labels.parquet")
+    stage, docs = dict(corpus_pipeline.STAGES)[name], documents(strained_spark, ODD_TEXTS)
+    result = stage(strained_spark, docs, str(tmp_path))
+    if name == "packing":
+        result = result.where("start = 0")
+    else:
+        assert set(tuples(result)) <= set(tuples(docs))
+    assert tuples(result, "doc_id") == in_order((doc_id,) for doc_id in kept_ids)
+    assert stage(strained_spark, documents(strained_spark, []), str(tmp_path)).collect() == []

@@ -1,7 +1,12 @@
 """The attention network learns from document labels which passage spoils a document."""
 
+import math
 import random
+import re
+import string
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -11,6 +16,7 @@ from spokecast.llm import queries
 from spokecast.llm.passages import Bags
 from spokecast.llm.quality_classifier import (
     AttentionNetwork,
+    QualityClassifier,
     keep_high_quality,
     load_quality_classifier,
     save_quality_classifier,
@@ -43,6 +49,66 @@ def classifier(spark):
     return train_quality_classifier(docs, frame(spark, labels, LABELS))
 
 
+def plain_passages(text, passage_words):
+    """The features of each passage, by loops over its bytes and words."""
+    singles = (string.ascii_lowercase + string.punctuation + " \n").encode()
+    spans = [(65, 91), (48, 58), (0x80, 0xC0), (0xC0, 0xE0), (0xE0, 0x100), (0, 0x100)]
+    classes = [*([byte] for byte in singles), *(range(*span) for span in spans)]
+
+    def shares(values, kinds):
+        return [values.count(kind) / max(1, len(values)) for kind in range(kinds)]
+
+    data = (text or "").encode() + b" "
+    found = list(re.finditer(rb"\S+", data))
+    words = [match[0] for match in found]
+    runs = Counter(tuple(words[at : at + 4]) for at in range(len(words) - 3))
+    count = max(1, math.ceil(len(words) / passage_words))
+    word_cuts = [number * len(words) // count for number in range(count + 1)]
+    byte_cuts = [0, *(found[at].start() for at in word_cuts[1:-1]), len(data)]
+    for (first, end), cut in zip(pairwise(word_cuts), pairwise(byte_cuts)):
+        own = words[first:end]
+        kinds = [[byte in members for members in classes].index(True) for byte in data[slice(*cut)]]
+        yield np.sqrt(
+            shares(kinds, len(classes))
+            + shares([min(len(word), 20) - 1 for word in own], 20)
+            + shares([at > 0 and own[at - 1] == word for at, word in enumerate(own)], 2)
+            + shares([own.count(word) > 1 for word in own], 2)
+            + shares([runs[tuple(words[at : at + 4])] > 1 for at in range(first, end)], 2)
+            + [len(own) / passage_words, 1 / count]
+        )
+
+
+def plain_assessment(model, text):
+    weights, encodings, odds = model.weights, [], []
+    for features in plain_passages(text, model.network.passage_words):
+        scaled = (features - model.centre) / model.spread
+        units = zip(weights["encoder"].T, weights["encoder_bias"])
+        encodings.append(encoded := [max(0, sum(unit * scaled) + bias) for unit, bias in units])
+        heads = zip(weights["content"].T, weights["gate"].T, weights["relevance"])
+        relevance = sum(
+            weight * math.tanh(sum(content * encoded)) / (1 + math.exp(-sum(gate * encoded)))
+            for content, gate, weight in heads
+        )
+        odds.append(math.exp(relevance))
+    attention = [own / sum(odds) for own in odds]
+    logit = sum(share * sum(weights["output"] * own) for share, own in zip(attention, encodings))
+    return 1 / (1 + math.exp(-logit - weights["output_bias"][0])), attention
+
+
+def test_scores_and_attention_equal_plain_loops(spark):
+    network = AttentionNetwork(passage_words=5, hidden=6, attention=4)
+    chance = np.random.default_rng(5)
+    centre, spread = chance.uniform(0.2, 1, (2, len(next(plain_passages("", 5)))))
+    shapes = network.initial_weights(len(centre), chance)
+    weights = {name: chance.normal(0, 0.3, values.shape) for name, values in shapes.items()}
+    model = QualityClassifier(network, centre, spread, weights)
+    texts = [text and text[:300] for _, text in ODD_TEXTS] + [prose(0, n, 2) for n in (5, 6, 43)]
+    assert assessed(documents(spark, enumerate(texts)), model) == [
+        (number, *(pytest.approx(part, abs=1e-5) for part in plain_assessment(model, text)))
+        for number, text in enumerate(texts)
+    ]
+
+
 def test_gradients_equal_finite_differences():
     network, chance = AttentionNetwork(hidden=6, attention=4), np.random.default_rng(2)
     initial = network.initial_weights(5, chance)
@@ -85,6 +151,8 @@ def test_empty_tables(spark, odd_docs, no_docs):
     untrained = train_quality_classifier(odd_docs, frame(spark, [], LABELS))
     assert {row[1] for row in assessed(odd_docs, untrained)} == {0.5}
     assert assessed(no_docs, untrained) == []
+    assert tuples(keep_high_quality(odd_docs, untrained)) == tuples(odd_docs)
+    assert keep_high_quality(no_docs, untrained).collect() == []
 
 
 def test_held_out_accuracy_although_the_held_out_labels_are_wrong(spark, sample_dir, tmp_path):

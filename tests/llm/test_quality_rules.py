@@ -68,6 +68,35 @@ def test_a_bad_host_loses_its_good_documents_but_an_unlucky_one_does_not(either_
     assert kept.count() == 40 * 20 + 2
 
 
+def plain_host_rates(outcomes):
+    """Shrunk rates, with the prior's weight from the variance between the hosts."""
+    sizes = {host: sum(counts) for host, counts in outcomes.items()}
+    total = sum(sizes.values())
+    mean = sum(failing for failing, _ in outcomes.values()) / total
+    scatter = sum(size * (outcomes[host][0] / size - mean) ** 2 for host, size in sizes.items())
+    by_chance = sum(1 - size / total for size in sizes.values())
+    at_most = sum(size * (1 - size / total) for size in sizes.values())
+    correlation = (scatter / (mean * (1 - mean)) - by_chance) / (at_most - by_chance)
+    weight = max(2, min(1 / correlation - 1, total)) if correlation > 0 else total
+    return {host: (outcomes[host][0] + mean * weight) / (sizes[host] + weight) for host in sizes}
+
+
+@pytest.mark.parametrize("likeness", [0.2, 4, 1000])
+def test_host_rates_and_verdicts_equal_a_plain_version(spark, likeness):
+    chance, outcomes = random.Random(likeness), {}
+    for host in range(30):
+        size, rate = chance.randrange(1, 30), chance.betavariate(likeness, likeness)
+        failing = sum(chance.random() < rate for _ in range(size))
+        outcomes[f"host{host}"] = failing, size - failing
+    rates = plain_host_rates(outcomes)
+    found = judge_documents(hosted(spark, outcomes))
+    assert tuples(found, "host", "base_failed", "host_rate", "kept") == [
+        (host, fails, pytest.approx(rates[host]), not fails and rates[host] <= 0.5)
+        for host, (failing, passing) in sorted(outcomes.items())
+        for fails in [False] * passing + [True] * failing
+    ]
+
+
 def test_texts_are_not_shuffled_when_the_hosts_are_too_many_to_broadcast(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES_CONF, "500")

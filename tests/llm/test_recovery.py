@@ -19,6 +19,7 @@ def lose_first_map_outputs(spark, first_shuffle):
     ("report", "table"),
     [
         (queries.language_model_scores, "documents.parquet"),
+        (queries.source_divergence, "documents.parquet"),
         (queries.rendered_conversations, "conversations.parquet"),
         (queries.archived_pages, "pages.parquet"),
     ],
