@@ -26,6 +26,7 @@ from spokecast.llm.simhash import drop_near_duplicates
 from spokecast.llm.tokenization import vocabulary_file
 from spokecast.operators.joins import unused_name
 from spokecast.operators.staging import stage_as_table
+from spokecast.sources.files import scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +71,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stage_as_table(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    The copies of the documents between the stages are removed at the end.
+    """
+    docs, (*filters, (_, finish)) = read_table(spark, sf_dir, "documents"), STAGES
+    with scratch_folder(spark, "pipeline") as folder:
+        for name, stage in filters:
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(f"{folder}/{name}")
+            docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
+        return stage_as_table(finish(spark, docs, sf_dir))
