@@ -24,7 +24,7 @@ from spokecast.llm.quality_rules import judge_documents
 from spokecast.llm.simhash import near_duplicate_groups
 from spokecast.llm.token_counts import count_tokens, read_word_pieces
 from spokecast.llm.tokenization import vocabulary_file
-from spokecast.operators.ranking import top_k
+from spokecast.operators.ranking import with_rank
 from spokecast.session import new_scratch_path
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -171,9 +171,11 @@ def top_collocations(spark: SparkSession, data_dir: str, top_phrases: int = 2000
     """
     scored = score_collocations(frequent_phrases(read_table(spark, data_dir, "documents")))
     order = [F.desc("score"), F.desc("count"), "phrase"]
-    return top_k(scored.where("NOT is_fragment"), ["lang"], order, top_phrases, "rank").selectExpr(
+    # Spark cuts only lists of up to 1000 before a shuffle, so a window would get a whole language.
+    ranked = with_rank(scored.where("NOT is_fragment"), ["lang"], order, "rank")
+    return ranked.where(F.col("rank") <= top_phrases).selectExpr(
         "lang",
-        "CAST(rank AS long) AS rank",
+        "rank",
         "phrase",
         "count AS a",
         "first_count AS l",
