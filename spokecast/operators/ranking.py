@@ -22,7 +22,7 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str
     """The first ``k`` rows of each group, numbered from 1 in column ``rank``.
 
     Spark applies the limit in every input partition before it shuffles, so a group's task sees at
-    most ``k`` rows from each.
+    most ``k`` rows from each. It does so only up to a ``k`` of 1000; beyond that use ``with_rank``.
     """
     number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(rank, number).where(f"{rank} <= {k}")

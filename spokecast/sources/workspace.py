@@ -57,6 +57,12 @@ def in_year_folders(
     return arranged.drop(*drop).write.partitionBy("year")
 
 
+def _write_years(rows: DataFrame, path: str, order: Order = (), drop: Sequence[str] = ()) -> None:
+    # Folders alone would put ``year`` last, and leave an empty table without columns.
+    files.write_text(rows.sparkSession, f"{path}/{_SCHEMA_FILE}", rows.drop(*drop).schema.json())
+    in_year_folders(rows, order, drop).parquet(path, mode="append")
+
+
 class Stage(NamedTuple):
     """Work that writes the named ``output``, with the paths and settings that decide its result."""
 
@@ -92,10 +98,7 @@ class Workspace:
         files.require(self.spark, self.path(f"{name}/_SUCCESS"), f"The finished table '{name}'")
         if files.exists(self.spark, self.path(f"{name}/{buckets.LAYOUT_FILE}")):
             return buckets.read_buckets(self.spark, self.path(name))
-        if not files.exists(self.spark, declared := self.path(f"{name}/{_SCHEMA_FILE}")):
-            return self.spark.read.parquet(self.path(name))
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, declared)))
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        return self._read_parquet(name, described_in=name)
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Create or replace an output with a function that writes to a new path."""
@@ -114,16 +117,8 @@ class Workspace:
     def write_years(
         self, name: str, rows: DataFrame, order: Order = (), drop: Sequence[str] = ()
     ) -> DataFrame:
-        """Write a table ``in_year_folders``, and return it as stored.
-
-        Its schema is stored too. Folders alone would put ``year`` last, and lose an empty table's.
-        """
-
-        def write(path: str) -> None:
-            files.write_text(self.spark, f"{path}/{_SCHEMA_FILE}", rows.drop(*drop).schema.json())
-            in_year_folders(rows, order, drop).parquet(path, mode="append")
-
-        self.publish(name, write)
+        """Write a table ``in_year_folders``, and return it as stored."""
+        self.publish(name, partial(_write_years, rows, order=order, drop=drop))
         return self.read_table(name)
 
     def write_buckets(self, name: str, rows: DataFrame, keys: Sequence[str], count: int) -> None:
@@ -137,15 +132,19 @@ class Workspace:
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def append_batch(self, name: str, batch_id: int | str, rows: DataFrame) -> None:
-        """Add a numbered batch to a table, unless it is there. It appears whole or not at all."""
+        """Add a numbered batch to a table, unless it is there. It appears whole or not at all.
+
+        Rows that have a ``year`` are stored in year folders.
+        """
         batch = f"{name}/batch={batch_id}"
+        write = partial(_write_years, rows) if "year" in rows.columns else rows.write.parquet
         if not self.has(batch):
-            files.publish(self.spark, self.path(batch), rows.write.parquet, at_once=True)
+            files.publish(self.spark, self.path(batch), write, at_once=True)
 
     def read_batches(self, name: str) -> DataFrame:
         """The rows of a table's batches, which are numbered from 0."""
         files.require(self.spark, self.path(f"{name}/batch=0"), f"The first batch of '{name}'")
-        return self.spark.read.parquet(self.path(name)).drop("batch")
+        return self._read_parquet(name, described_in=f"{name}/batch=0").drop("batch")
 
     def write_csv(
         self, name: str, rows: DataFrame, order: Order = (), first: int | None = None
@@ -224,6 +223,12 @@ class Workspace:
             stored = self.append_table(name, compute(pending))
         return stored.join(wanted, keys, "left_semi") if resumed else stored
 
+    def _read_parquet(self, name: str, described_in: str) -> DataFrame:
+        if not files.exists(self.spark, declared := self.path(f"{described_in}/{_SCHEMA_FILE}")):
+            return self.spark.read.parquet(self.path(name))
+        schema = StructType.fromJson(json.loads(files.read_text(self.spark, declared)))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+
     def _inputs_of(self, name: str) -> str | None:
         """What a finished output was made from. Whatever replaces the output drops this note."""
         noted = self.path(f"{name}/{_INPUTS_FILE}")

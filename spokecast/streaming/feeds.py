@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from spokecast.operators.ranking import range_ends
+from spokecast.operators.staging import size_of, stage
 from spokecast.schemas import INPUT_SCHEMAS
 from spokecast.sources import files
 from spokecast.sources.csv_files import read_csv_files
@@ -109,17 +111,32 @@ def _deliveries_span_files(sink: Sink, table: str) -> bool:
     return not places.groupBy(sink.delivered_by).count().where("count > 1").isEmpty()
 
 
+def _note_files(sink: Sink, path: str, **options: object) -> int:
+    """Remember and count the input files. A stream would not notice that one was overwritten."""
+    workspace = sink.workspace
+    listing = new = stage(workspace.spark.read.load(path, "binaryFile", **options).drop("content"))
+    if workspace.has("input_files"):
+        seen = workspace.read_table("input_files")
+        new = listing.join(seen, listing.columns, "left_anti")
+        if changed := new.join(seen, "path", "left_semi").first():
+            raise ChangedInputError(
+                f"{changed.path} has changed since the stream in {workspace.root} saw it. "
+                "Give the stream a new output folder."
+            )
+    workspace.append_table("input_files", new)
+    return max(1, size_of(listing).rows)
+
+
 def backfill(data_dir: str, sink: Sink, batches: int) -> DataFrame:
     """Stream the input that the sink has not seen, from where it lies, and return the result.
 
     Every call reads all files that have landed since the last one, and a stopped call continues
-    where it left off. ``batches`` only decides how the input is grouped: by files where there are
-    enough of them and that cuts no delivery that must arrive whole, and otherwise by deliveries.
+    where it left off. A file that was overwritten since is an error. ``batches`` only decides how
+    the input is grouped: by files where there are enough of them and that cuts no delivery that
+    must arrive whole, and otherwise by deliveries.
     """
     spark, table = sink.workspace.spark, input_path(data_dir, sink.input_table)
-
-    def count_files(path: str, **options: object) -> int:
-        return max(1, spark.read.load(path, "binaryFile", **options).count())
+    count_files = partial(_note_files, sink)
 
     if sink.input_table == "trip_csv_lines" and not files.exists(spark, table):
         for name, recursive in _CSV_FOLDERS.items():

@@ -1,4 +1,4 @@
-"""What each stream does with a micro-batch.
+"""What the streams that count late trips do with a micro-batch.
 
 Trips can arrive more than a year late and must still count, so no watermark could ever close a day.
 The running totals therefore live in the stored tables, where they cost no executor memory, and not

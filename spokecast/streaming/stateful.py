@@ -24,6 +24,7 @@ from spokecast.sources.workspace import Workspace
 from spokecast.streaming.feeds import catch_up, file_stream
 from spokecast.streaming.sinks import Sink
 
+NO_DATA_BATCHES_CONF = "spark.sql.streaming.noDataMicroBatches.enabled"
 _HOUR_MICROS = 3_600_000_000
 
 # Event time must be an instant after 1970. Wall-clock times become such by their distance from this
@@ -90,8 +91,8 @@ class ClosedHours(_StatefulSink):
             lambda: self._hand_over(departures.where(~is_late), batch_id),
         )
         self._update_state()
-        if is_replay:
-            # Spark closes hours in an extra batch without data, which it forgets over a restart.
+        # Spark closes hours in an extra batch without data, which it forgets over a restart.
+        if is_replay or workspace.spark.conf.get(NO_DATA_BATCHES_CONF) != "true":
             self._hand_over(departures.limit(0), f"{batch_id}-{uuid.uuid4().hex}")
             self._update_state()
 

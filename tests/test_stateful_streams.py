@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from spokecast.sources.fingerprints import ChangedInputError
 from spokecast.sources.workspace import Workspace
 from spokecast.streaming import backfills, feeds
-from spokecast.streaming.stateful import ClosedHours, IdleSpells
-from tests.builders import frame, trip, tuples, write_tables, written_files
+from spokecast.streaming.stateful import NO_DATA_BATCHES_CONF, ClosedHours, IdleSpells
+from tests.builders import frame, stop, trip, tuples, write_tables, written_files
 from tests.compare import assert_matches_definition
 
-NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 def at(time):
     """A time in the days around a clock change, which skips 02:00 to 03:00 on the 10th."""
@@ -46,12 +44,13 @@ def test_an_hour_is_published_once_and_every_late_trip_is_set_aside(spark, tmp_p
     ]
     data_dir, folder = write_tables(tmp_path, trips=trips), tmp_path / "streams" / "closed_hours"
 
-    # Without its extra batch, the first wave ends as if it were stopped just before that batch.
+    # The first wave is stopped after its counts are in the state, but before any hour closes.
     hasty = spark.newSession()
-    hasty.conf.set(NO_DATA_BATCHES, "false")
+    hasty.conf.set(NO_DATA_BATCHES_CONF, "false")
     hasty.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    sink = stopping_after(ClosedHours(Workspace(hasty, folder)), last_batch=0)
-    with pytest.raises(StreamingQueryException, match="stopped before"):
+    sink = ClosedHours(Workspace(hasty, folder))
+    sink._update_state = lambda: stop(ClosedHours._update_state(sink))
+    with pytest.raises(StreamingQueryException, match="Stopped"):
         feeds.backfill_in_waves(data_dir, sink, F.substring("source_file", 1, 4))
     assert sink.closed_hours().isEmpty()
 

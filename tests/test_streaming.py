@@ -93,6 +93,7 @@ def test_deliveries_in_one_file_give_several_batches(spark, tmp_path):
     backfills.stream_clean_trip_files(spark, write_tables(tmp_path, trip_csv_lines=lines), tmp_path)
     stored = spark.read.parquet(str(tmp_path / "streams/cleaned_trips/cleaned_trips"))
     assert [batch for _, batch in tuples(stored, "source_file", "batch")] == [0, 0, 1]
+    assert all("/year=2024/" in file for file in stored.inputFiles())
 
 
 @pytest.mark.parametrize(("lines_per_file", "micro_batches"), [(2, 2), (3, 1)])
@@ -166,6 +167,8 @@ def test_a_table_of_many_files_is_streamed_in_place_and_followed(spark, tmp_path
     stream = tmp_path / "streams" / "daily_departures"
     assert len(list(stream.glob("station_days/version=*"))) == 2
     assert count_after_adding("d") == 4
+    with pytest.raises(ChangedInputError, match="a.parquet has changed"):
+        count_after_adding("a")
 
 
 def test_csv_files_are_cleaned_as_they_land(spark, tmp_path):
