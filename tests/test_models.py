@@ -26,6 +26,8 @@ from tests.compare import assert_same_table, run_definition
 FEW_TREES = Boosting(trees=2)
 # Fewer, larger steps reach about the accuracy of the full schedule in a fraction of its time.
 SHORT = Boosting(trees=20, rate=0.25)
+# Without sampling, one tree learns a few rows exactly.
+BY_HEART = Boosting(trees=1, row_sample=1, feature_sample=1, min_leaf_rows=1)
 KEYS = ["station_name", "date"]
 
 
@@ -278,7 +280,7 @@ def test_a_model_job_follows_new_trips_and_an_unchanged_restart_fits_nothing(
     spark, tmp_path, monkeypatch
 ):
     def run():
-        scored = training.demand_model_location(spark, str(tmp_path), tmp_path, FEW_TREES)
+        scored = training.demand_model_location(spark, str(tmp_path), tmp_path, BY_HEART)
         return tuples(scored, "departure_count", "predicted_departure_count")
 
     for copies in (1, 2):
@@ -309,14 +311,14 @@ def test_an_outlook_on_past_days_repeats_the_models_own_predictions(spark, tmp_p
     trips = [trip(start=f"{year}-07-{day}") for year in (2023, 2024) for day in (13, 15, 15)]
     payloads = [payload(1, ["2023-07-13", "2023-07-15", "2024-07-14"], rain_sum=[9, 0, None])]
     data_dir = write_tables(tmp_path, trips=trips, weather_payloads=payloads)
-    own = training.demand_model_location(spark, data_dir, tmp_path, FEW_TREES)
+    own = training.demand_model_location(spark, data_dir, tmp_path, BY_HEART)
     model = written_files(tmp_path / "location_model")
 
     period = dt.date(2024, 7, 13), dt.date(2024, 7, 15)
     ahead = outlook.station_demand_outlook(spark, data_dir, tmp_path, *period)
     assert [flag for _, flag in tuples(ahead, "date", "has_weather")] == [False, True, False]
     prediction = ("date", "predicted_departure_count")
-    assert tuples(ahead, *prediction)[::2] == tuples(own, *prediction)
+    assert tuples(ahead, *prediction)[::2] == tuples(own, *prediction) == [*zip(period, (1, 2))]
     assert written_files(tmp_path / "location_model") == model
     errors = dict(tuples(evaluation.forecast_metrics(spark, data_dir), "model_name", "mae"))
     assert errors[outlook.MODEL_NAME] == errors["location"]
