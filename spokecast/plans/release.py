@@ -17,6 +17,7 @@ from spokecast.plans.places import stored_surroundings
 from spokecast.schemas import POSITION, STATION_DAY, WEATHER
 from spokecast.settings import SERVICE_AREA, Bounds, YearSplit
 from spokecast.sources import weather
+from spokecast.sources.buckets import bucket_count
 from spokecast.sources.fingerprints import row_checksum
 from spokecast.sources.tables import input_sources, read_input
 from spokecast.sources.workspace import Stage, Workspace
@@ -42,9 +43,10 @@ def _table_stage(
     settings: object = None,
 ) -> Stage:
     def publish() -> None:
-        table = rows()
+        # Where a row is read settles ties, so that many copies of a trip can go to several files.
+        table = rows().withColumn("origin", F.spark_partition_id())
         release.withdraw("manifest.csv")
-        release.write_years(name, table, TABLE_ORDERS[name])
+        release.write_years(name, table, (*TABLE_ORDERS[name], "origin"), drop=["origin"])
 
     return Stage(name, publish, reads, settings)
 
@@ -56,7 +58,7 @@ def days_with_weather(release: Workspace, data_dir: str, area: Bounds) -> DataFr
     leave the weather unparsed.
     """
     spark, work = release.spark, Workspace(release.spark, release.path("work"))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(spark)
 
     def count_days() -> None:
         days, positions = demand.days_and_positions(release.read_table("trips"), area)

@@ -22,7 +22,7 @@ LAYOUT_FILE = "_buckets.json"
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
     """A name for an external table. Dropping such a table leaves its files alone."""
-    name = f"spokecast_{uuid.uuid4().hex}"
+    name = f"spark_catalog.default.spokecast_{uuid.uuid4().hex}"
     try:
         yield name
     finally:
@@ -34,6 +34,12 @@ def _location(spark: SparkSession, path: str) -> str:
     return unquote(files.to_uri(spark, path))
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """As many buckets as a shuffle would have partitions, within Spark's limit."""
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    return min(int(spark.conf.get(name)) for name in limits)
+
+
 def write_buckets(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
     """Write the rows to a new folder, as one file per bucket, sorted by the keys."""
     spark = rows.sparkSession

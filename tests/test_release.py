@@ -120,3 +120,10 @@ def test_tables_that_disagree_are_an_error_until_they_are_rebuilt(spark, tmp_pat
         dataset_release(spark, data_dir, tmp_path)
     assert not (tmp_path / "release" / "manifest.csv").exists()
     assert tuples(dataset_release(spark, data_dir, tmp_path, rebuild=True)) == manifest
+
+
+def test_a_log_without_valid_trips_gives_empty_tables_that_keep_their_columns(spark, tmp_path):
+    data_dir = write_tables(tmp_path, trips=[trip(lat=0.0)], weather_payloads=[], pois=[])
+    assert dataset_release(spark, data_dir, tmp_path).collect() == []
+    features = Workspace(spark, tmp_path / "release").read_table("features")
+    assert (features.count(), len(features.columns)) == (0, 37)

@@ -191,3 +191,15 @@ def test_csv_files_are_cleaned_as_they_land(spark, tmp_path):
         ("unreadable", None),
     ]
     assert exported(out, "unreadable_files/2") == [{"source_file": "b.csv"}]
+
+
+def test_feeds_may_land_equally_named_files_with_quoted_line_breaks(spark, tmp_path):
+    data_dir, name = tmp_path / "my données", "Mill\nPond"
+    for feed in ("feed=a b", "feed=é"):
+        (folder := data_dir / "landing" / feed).mkdir(parents=True)
+        (folder / "t.csv").write_text("\n".join([OLD_HEADER, old_line(f'"{name}"')]))
+    trips = backfills.stream_clean_trip_files(spark, str(data_dir))
+    assert tuples(trips, "source_file", "start_station_name") == [
+        ("feed=a b/t.csv", name),
+        ("feed=é/t.csv", name),
+    ]
