@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,11 @@ DEFAULT_GROUP_VALUES = 250_000
 # A hot key is cut into pieces of at most a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
+# A Bloom filter is made of Spark's bitmaps. With the most bits per key, 2% of other keys hit it.
+_BITMAP_BITS = 1 << 15
+_FEWEST_BITS_PER_KEY, _MOST_BITS_PER_KEY = 2, 10
+_PROBES = 3
+
 
 def lookup_join(
     facts: DataFrame,
@@ -69,6 +75,37 @@ def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def sieved_anti_join(
+    facts: DataFrame, lookup: DataFrame, on: str, salt_by: Sequence[str] = ()
+) -> DataFrame:
+    """An anti ``lookup_join`` for large rows, most of which have no partner.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys may still fit the limit. The
+    rows that miss it then stay in place, and a second scan shuffles only the others.
+    """
+    lookup = stage(lookup)
+    keys, room = size_of(lookup).rows, 8 * _broadcast_limit(lookup) // _BITMAP_BITS
+    bitmaps = min(room, math.ceil(keys * _MOST_BITS_PER_KEY / _BITMAP_BITS))
+    if _can_broadcast(lookup) or bitmaps * _BITMAP_BITS < keys * _FEWEST_BITS_PER_KEY:
+        return lookup_join(facts, lookup, on, "left_anti", salt_by)
+
+    key = F.col(on).try_cast(facts.schema[on].dataType)
+    number, bitmap = unused_name("_number", facts), unused_name("_bitmap", facts)
+    which = F.pmod(F.xxhash64(key), bitmaps).alias(number)
+    bits = F.array(*(F.pmod(F.xxhash64(key, F.lit(n)), _BITMAP_BITS) for n in range(_PROBES)))
+    bloom = lookup.select(which, F.explode(bits).alias("bit")).groupBy(number)
+    bloom = bloom.agg(F.bitmap_construct_agg("bit").alias(bitmap))
+
+    def is_set(bit: Column) -> Column:
+        byte = F.substring(bitmap, F.shiftright(bit, 3).cast("int") + 1, 1)
+        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+
+    sieved = facts.select("*", which).join(F.broadcast(stage(bloom)), number, "left")
+    is_hit = F.col(bitmap).isNotNull() & F.forall(bits, is_set)
+    misses, hits = (sieved.where(test).drop(number, bitmap) for test in (~is_hit, is_hit))
+    return shuffle_join(hits, lookup, on, "left_anti", salt_by).unionByName(misses)
+
+
 def fan_out_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], salt_by: Sequence[str]
 ) -> DataFrame:
@@ -85,9 +122,12 @@ def fan_out_join(
     return lookup_join(facts, lookup, on, salt_by=salt_by)
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _can_broadcast(staged: DataFrame) -> bool:
-    limit = int(staged.sparkSession.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
-    return size_of(staged).bytes <= limit
+    return size_of(staged).bytes <= _broadcast_limit(staged)
 
 
 def _salts_per_key(facts: DataFrame, keys: list[str]) -> Column:

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokecast.catalog import jobs
-from spokecast.operators import network, places
+from spokecast.operators import joins, network, places
 from spokecast.operators.components import connected_components
-from spokecast.operators.joins import lookup_join
+from spokecast.operators.joins import BROADCAST_BYTES_CONF, lookup_join, sieved_anti_join
 from spokecast.operators.quantiles import exact_quantiles, medians_of_counted_groups
 from spokecast.operators.ranking import top_k, with_rank, with_running_totals
 from spokecast.operators.siting import spaced_sites
@@ -19,7 +19,7 @@ from spokecast.operators.spatial import box_join, boxes_near, nearest_others, ra
 from spokecast.operators.staging import size_of, stage
 from spokecast.schemas import BOX
 from tests.builders import frame, park, place, plan_of, rectangle, tuples
-from tests.compare import assert_matches_definition
+from tests.compare import assert_matches_definition, assert_same_table
 
 
 def distance_km(a, b):
@@ -72,6 +72,23 @@ def test_a_lookup_keeps_columns_that_are_named_like_its_salt(either_spark, salt_
     assert tuples(lookup_join(facts, lookup, "key", salt_by=salt_by)) == [("a", 1, 3), ("a", 2, 3)]
 
 
+@pytest.mark.parametrize(("limit", "most_shuffled"), [(10**7, 0), (20_000, 12_000), (0, 100_001)])
+def test_a_sieve_keeps_most_rows_out_of_an_anti_joins_shuffle(
+    spark, monkeypatch, limit, most_shuffled
+):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_CONF, limit)
+    facts = session.range(-1, 100_000).selectExpr("id AS _bitmap", "nullif(id, -1) AS key")
+    lookup = session.range(0, 100_000, 10).selectExpr("int(id) AS key")
+    shuffled, shuffle_join = [], joins.shuffle_join
+    monkeypatch.setattr(
+        joins, "shuffle_join", lambda *of: shuffled.append(of[0].count()) or shuffle_join(*of)
+    )
+    kept = sieved_anti_join(facts, lookup, "key")
+    assert_same_table(kept.toArrow(), facts.join(lookup, "key", "left_anti").toArrow())
+    assert sum(shuffled) <= most_shuffled
+
+
 def test_a_hot_key_is_joined_by_several_tasks(strained_spark, skewed):
     lookup = frame(strained_spark, [("hot",)], "key string")
     joined = lookup_join(frame(strained_spark, skewed, SKEWED), lookup, "key", salt_by=["id"])
