@@ -5,7 +5,8 @@ years of its trips. A refresh compares the folder with the ledger, unpacks only
 rewrites only the years that gain or lose trips. One commit then switches all tables at once.
 
 The tables of ``open_store`` are ``trips``, ``station_days``, the ledger ``archives``, and the
-cleaning audit ``files``. The last two are filed under the year in the archive's name.
+cleaning audit ``files``. The last two are filed under the year in the archive's name. Other jobs
+take the stored trips as their trip log.
 """
 
 from __future__ import annotations

@@ -50,7 +50,7 @@ def build_features(
         return stage(features.area_popularity(located, split.history_end))
 
     def surroundings() -> DataFrame | None:
-        return surroundings_of and stage(surroundings_of(positions))
+        return None if surroundings_of is None else stage(surroundings_of(positions))
 
     rated, nearby = together(trips.sparkSession, popularity, surroundings)
     readings = None if payloads is None else weather.station_weather(payloads)

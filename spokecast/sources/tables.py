@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.functions.calendar import Period, on_dates
-from spokecast.schemas import BOX, INPUT_SCHEMAS
+from spokecast.schemas import BOX, INPUT_SCHEMAS, TRIP_COLUMNS
 from spokecast.sources import files
 from spokecast.sources.archives import read_archive_folder
 from spokecast.sources.csv_files import read_csv_folder
+from spokecast.sources.snapshots import Snapshot
 from spokecast.sources.workspace import read_csv
 
 Reader = Callable[[SparkSession, str], DataFrame]
@@ -50,6 +51,12 @@ def _read_cleaned_trips(
     return (trips if years is None else trips.where(F.col("year").isin(*years))).drop("year")
 
 
+def _read_archive_store(
+    spark: SparkSession, path: str, years: Collection[int] | None = None
+) -> DataFrame:
+    return Snapshot.latest(spark, path).read("trips", years).select(*TRIP_COLUMNS)
+
+
 def _read_own_forecasts(spark: SparkSession, path: str) -> DataFrame:
     models = [name for name in files.list_names(spark, path) if name.startswith("model_name=")]
     for folder in [f"{path}/{model}" for model in models] or [path]:
@@ -69,7 +76,7 @@ def _other_forms(name: str) -> dict[str, Reader]:
     return {
         "trip_archives": {"trip_archives": read_archive_folder},
         "trip_csv_lines": {"trip_files": read_csv_folder, "landing": landing},
-        "trips": {"cleaned_trips": _read_cleaned_trips},
+        "trips": {"cleaned_trips": _read_cleaned_trips, "archive_store": _read_archive_store},
         "station_forecasts": {"station_forecasts.csv": csv, "own_forecasts": _read_own_forecasts},
         "cell_forecasts": {"cell_forecasts.csv": csv, "scored_grid": _read_scored_grid},
     }.get(name, {})
@@ -89,7 +96,7 @@ def input_sources(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
 def find_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """An input table from ``<name>.parquet`` or else from another form of it, or None."""
     path, read = _source(spark, data_dir, name) or (None, None)
-    return read and read(spark, path)
+    return None if read is None else read(spark, path)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,9 +112,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_trips_of(spark: SparkSession, data_dir: str, *periods: Period) -> DataFrame:
     """The trips that start in any of the periods. Folders and pages of other years are skipped."""
     path, read = _source(spark, data_dir, "trips") or (None, None)
-    if read is _read_cleaned_trips:
+    if read in (_read_cleaned_trips, _read_archive_store):
         years = {year for first, last in periods for year in range(first.year, last.year + 1)}
-        trips = _read_cleaned_trips(spark, path, years)
+        trips = read(spark, path, years)
     else:
         trips = read_input(spark, data_dir, "trips")
     return trips.where(reduce(or_, (on_dates("start_time", *period) for period in periods)))

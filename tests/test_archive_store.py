@@ -7,10 +7,13 @@ from pathlib import Path
 
 import pytest
 
+from spokecast.functions.calendar import whole_year
 from spokecast.plans import archive_store
 from spokecast.plans.archive_store import open_store, refresh_archive_store
+from spokecast.plans.features import stored_features
 from spokecast.settings import Bounds
 from spokecast.sources import archives, files
+from spokecast.sources.tables import read_trips_of
 from spokecast.sources.workspace import Workspace
 from tests.builders import (
     OLD_HEADER,
@@ -142,3 +145,13 @@ def test_a_store_may_start_empty_and_follows_a_new_service_area(downloads, land,
     land("201507-ostrel", ("Dock", 2015))
     assert refresh() == {("Dock", 2015): (0, 1, "added")}
     assert refresh(area=Bounds(10, 11, 10, 11)) == {("Dock", 2015): (1, 0, "removed")}
+
+
+def test_other_jobs_read_the_store_and_notice_a_refresh(spark, tmp_path, land, refresh):
+    for name in ("First", "Second"):
+        land("202307-ostrel", (name, 2023), ("Earlier", 2022))
+        refresh()
+        features = stored_features(Workspace(spark, tmp_path), str(tmp_path), with_places=False)
+        assert tuples(features, "station_name") == [("Earlier",), (name,)]
+    (file,) = read_trips_of(spark, str(tmp_path), whole_year(2023)).inputFiles()
+    assert "/year=2023/" in file
