@@ -27,7 +27,6 @@ from spokecast.llm.texts import (
     Words,
     binary_array,
     cut_by_weight,
-    offsets_of,
     owners,
     ranges,
     run_heads,

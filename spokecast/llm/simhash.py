@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from spokecast.llm.bit_slices import group_leaders
 from spokecast.llm.texts import offsets_of, owners, ranges, run_heads, split_words, text_udf
 from spokecast.operators.components import connected_components
-from spokecast.operators.joins import group_limit, lookup_join, unused_name
+from spokecast.operators.joins import group_limit, lookup_join, sieved_anti_join, unused_name
 from spokecast.operators.staging import size_of, stage, stage_as_table, stage_observing
 
 _BUCKET = ["mask", "prefix"]
@@ -171,7 +171,8 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """Exactly one row of each group, with all its columns: the one with the least ``doc_id``.
 
     Null ids come last, and rows that tie on the id are told apart by a hash of their text. Of rows
-    that repeat both id and text, any one stays.
+    that repeat both id and text, any one stays. Null texts, long texts and empty tables fare as in
+    ``near_duplicate_groups``.
     """
     row, origin = unused_name("row", docs), unused_name("origin", docs)
     identity = F.expr("struct(doc_id IS NULL AS no_id, doc_id, xxhash64(text) AS text_hash)")
@@ -190,7 +191,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     keyed, salt_by = keyed.withColumn(origin, F.spark_partition_id()), []
     if (found["most_repeats"] or 0) > group_limit(docs.sparkSession):
         salt_by.append(origin)
-    kept = lookup_join(keyed, surplus, row, "left_anti", salt_by)
+    kept = sieved_anti_join(keyed, surplus, row, salt_by)
     if found["repeated"]:
         repeated = lookup_join(keyed, surplus.where("stays"), row, "left_semi", salt_by)
         kept = kept.unionByName(repeated.dropDuplicates([row]))

@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 from spokecast.llm import queries
 from spokecast.llm.bit_slices import close_pairs, group_leaders
 from spokecast.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups
+from spokecast.operators.joins import BROADCAST_BYTES_CONF
 from tests.builders import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, fold_case, in_order, prose, table_rows, words_of
 
@@ -106,3 +107,12 @@ def test_very_many_repeats_of_one_row_are_joined_under_a_salt(strained_spark):
     kept = drop_near_duplicates(docs)
     assert "_salt_" in kept._jdf.queryExecution().executedPlan().toString()
     assert tuples(kept) == tuples(docs.distinct())
+
+
+def test_copies_that_are_too_many_to_broadcast_go_through_a_sieve(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_CONF, 5000)
+    docs = documents(session, [(number, prose(number % 50, 30)) for number in range(200)])
+    kept = drop_near_duplicates(docs)
+    assert "_bitmap" in kept._jdf.queryExecution().executedPlan().toString()
+    assert tuples(kept) == tuples(docs.where("doc_id < 50"))
