@@ -50,6 +50,8 @@ _AMOUNTS = (*NEARBY_COUNTS, "area_sqm")
 # So many points in a patch of about 25 m are a crowd, which is summed before it meets the sites.
 _PATCH_DEGREES = 2.0**-12
 _CROWD_POINTS = 16
+# With fewer possible pairs, looking for crowds costs more than it can save.
+_FEW_PAIRS = 50_000_000
 
 
 def categorize(pois: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def surroundings(
     if shape not in ("square", "circle"):
         raise ValueError(f"The shape must be 'square' or 'circle', not {shape!r}")
     sites = stage(sites)
-    squares = sites.select(*position).distinct().withColumns(search_square(*position, meters))
+    squares = sites.select(*position).withColumns(search_square(*position, meters))
     counted = pois.where(" OR ".join(CATEGORY_TAGS.values())).where(HAS_FINITE_BOX)
     places = _with_park_area(boxes_near(counted, squares, "poi_id")).selectExpr(
         "poi_id",
@@ -98,9 +100,9 @@ def surroundings(
         *(f"bigint({CATEGORY_TAGS[name]}) AS {name}" for name in NEARBY_COUNTS),
     )
     if shape == "square":
-        near = _amounts_in_squares(stage(places), squares)
+        near = _amounts_in_squares(stage(places), squares.distinct(), size_of(sites).rows)
     else:
-        near = box_join(places, squares, "poi_id")
+        near = box_join(places, squares.distinct(), "poi_id")
         lat, lon = position
         nearest_lat = f"greatest(lat_min, least(lat_max, {lat}))"
         nearest_lon = f"greatest(lon_min, least(lon_max, {lon}))"
@@ -113,12 +115,14 @@ def surroundings(
     return joined.fillna(0, list(SURROUNDINGS))
 
 
-def _amounts_in_squares(places: DataFrame, squares: DataFrame) -> DataFrame:
+def _amounts_in_squares(places: DataFrame, squares: DataFrame, most_squares: int) -> DataFrame:
     """Rows of a square and amounts that add up to those of the places whose box it meets.
 
     A crowd that lies wholly in a square gives its totals in one row. Its points are visited only
     for the squares whose edge cuts through it, about a tenth of those that it meets.
     """
+    if size_of(places).rows * most_squares < _FEW_PAIRS:
+        return box_join(places, squares, "poi_id")
     cell = ", ".join(f"rint({edge} / {_PATCH_DEGREES}D)" for edge in ("lat_min", "lon_min"))
     places = places.selectExpr(
         "*", f"IF(lat_min = lat_max AND lon_min = lon_max, xxhash64({cell}), NULL) AS patch"

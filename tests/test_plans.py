@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from spokecast.catalog import jobs
+from spokecast.operators import places
 from spokecast.session import shared_folder
 
 
@@ -48,7 +49,8 @@ def test_the_period_of_interest_reaches_the_scan(plans_of, name):
 
 
 @pytest.mark.parametrize("name", ["station_profiles", "grid_poi_layers"])
-def test_places_are_scanned_once_and_pruned_before_any_shuffle(plans_of, name):
+def test_places_are_scanned_once_and_pruned_before_any_shuffle(plans_of, monkeypatch, name):
+    monkeypatch.setattr(places, "_FEW_PAIRS", 0)
     (plan,) = [each for each in plans_of(name).split("\n\n") if "/pois.parquet" in each]
     assert plan.count("/pois.parquet") == 1
     assert "LeftSemi" in plan

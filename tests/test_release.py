@@ -70,7 +70,7 @@ def test_stored_days_meet_their_weather_without_a_shuffle(spark, awkward_dir, fo
     assert "Exchange" not in plan_of(joined)
     calendar = ("year", "month", "day", "day_of_week", "day_name", "is_weekend", "season")
     assert_matches_definition(joined.drop(*calendar), "station_days_weather", valid_dir)
-    assert spark.catalog.listTables() == []
+    assert spark.catalog.listTables(pattern="spokecast*") == []
 
 
 def test_a_rerun_rebuilds_only_what_its_changed_input_decides(spark, tmp_path, monkeypatch):

@@ -210,7 +210,8 @@ def test_a_dense_district_is_paired_by_many_tasks_under_a_broadcast(spark):
     assert np.bincount([row[2] for row in found]).max() < len(found) / 5
 
 
-def test_crowds_of_places_count_the_same_summed_as_one_by_one(either_spark):
+def test_crowds_of_places_count_the_same_summed_as_one_by_one(either_spark, monkeypatch):
+    monkeypatch.setattr(places, "_FEW_PAIRS", 0)
     chance, reach = random.Random(10), math.degrees(500 / 6_371_009)
     shops = [(chance.gauss(0, size), chance.gauss(0, size)) for size in [2e-4] * 900 + [5e-3] * 99]
     sites = [(chance.uniform(-0.005, 0.005), chance.uniform(-0.005, 0.005)) for _ in range(80)]
