@@ -6,13 +6,14 @@ only once the stored tables agree. So where there is a manifest, it describes th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.operators import cleaning, demand, features, manifests
-from spokecast.operators.staging import stage_observing
+from spokecast.operators.staging import stage_as_table, stage_observing
 from spokecast.plans.places import stored_surroundings
 from spokecast.schemas import POSITION, STATION_DAY, WEATHER
 from spokecast.settings import SERVICE_AREA, Bounds, YearSplit
@@ -21,6 +22,9 @@ from spokecast.sources.buckets import bucket_count
 from spokecast.sources.fingerprints import row_checksum
 from spokecast.sources.tables import input_sources, read_input
 from spokecast.sources.workspace import Stage, Workspace
+from spokecast.sources.yearly import Versions, YearlyTable, year_checksums
+
+log = logging.getLogger(__name__)
 
 # The tables of a release, with their order within a year.
 TABLE_ORDERS = {
@@ -35,20 +39,20 @@ class InconsistentReleaseError(RuntimeError):
     """The stored tables of a release contradict each other."""
 
 
-def _table_stage(
-    release: Workspace,
-    name: str,
-    rows: Callable[[], DataFrame],
-    reads: Sequence[str],
-    settings: object = None,
-) -> Stage:
-    def publish() -> None:
-        # Where a row is read settles ties, so that many copies of a trip can go to several files.
-        table = rows().withColumn("origin", F.spark_partition_id())
-        release.withdraw("manifest.csv")
-        release.write_years(name, table, (*TABLE_ORDERS[name], "origin"), drop=["origin"])
-
-    return Stage(name, publish, reads, settings)
+def _update(
+    table: YearlyTable,
+    source: DataFrame,
+    versions: Versions,
+    rebuild: bool,
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Derive the stale years of a table, or all of them, from the same years of its source."""
+    years = table.stale_years(versions, derive(source)) | set(versions if rebuild else ())
+    if years or not table.workspace.has(table.name):
+        table.workspace.withdraw("manifest.csv")
+        rows = derive(source.where(F.col("year").isin(sorted(years))))
+        table.replace_years(years, rows, versions)
+    log.info("%s: replaced the years %s", table.name, sorted(years))
 
 
 def days_with_weather(release: Workspace, data_dir: str, area: Bounds) -> DataFrame:
@@ -113,34 +117,40 @@ def dataset_release(
 ) -> DataFrame:
     """Publish valid trips, counts and features by year in ``release``, and return their manifest.
 
-    A rerun builds only the tables whose input or settings have changed, unless ``rebuild`` is set,
-    and always checks the stored ones. A table appears whole or not at all.
+    A rerun looks only at the tables whose input or settings have changed, and writes only their
+    changed years, unless ``rebuild`` is set. It always checks the stored tables against each other.
+    A table appears whole or not at all.
     """
     release = Workspace(spark, Workspace(spark, out_dir).path("release"), at_once=True)
+    tables = {name: YearlyTable(release, name, order) for name, order in TABLE_ORDERS.items()}
     stored_trips = [release.path("trips")]
 
-    def valid_trips() -> DataFrame:
+    def update_trips() -> None:
         judged = cleaning.with_reject_reason(read_input(spark, data_dir, "trips"), area)
         valid = judged.where("reject_reason IS NULL").drop("reject_reason")
-        return valid.withColumn("year", F.year("start_time"))
+        valid = valid.withColumn("year", F.year("start_time"))
+        _update(tables["trips"], valid, year_checksums(valid), rebuild)
 
     def counts(name: str, count: Callable[[DataFrame], DataFrame]) -> Stage:
-        return _table_stage(release, name, lambda: count(release.read_table("trips")), stored_trips)
+        def update() -> None:
+            versions = tables["trips"].versions()
+            _update(tables[name], release.read_table("trips"), versions, rebuild, count)
+
+        return Stage(name, update, stored_trips)
+
+    def update_features() -> None:
+        # Positions and popularity span the years, so only the result shows which years change.
+        rows = stage_as_table(_features(release, data_dir, area, split))
+        _update(tables["features"], rows, year_checksums(rows), rebuild)
 
-    log = input_sources(spark, data_dir, "trips")
-    # All other tables are made from this one, so they follow whenever it is built.
+    # All other tables are made from this one, so they follow whenever its files change.
     (release.build if rebuild else release.refresh)(
-        _table_stage(release, "trips", valid_trips, log, area)
+        Stage("trips", update_trips, input_sources(spark, data_dir, "trips"), area)
     )
+    enrichments = input_sources(spark, data_dir, "weather_payloads", "pois")
     release.refresh(
         counts("daily", demand.daily_counts),
         counts("hourly", demand.hourly_counts),
-        _table_stage(
-            release,
-            "features",
-            lambda: _features(release, data_dir, area, split),
-            [*stored_trips, *input_sources(spark, data_dir, "weather_payloads", "pois")],
-            split.history_end,
-        ),
+        Stage("features", update_features, [*stored_trips, *enrichments], split.history_end),
     )
     return seal_release(release)

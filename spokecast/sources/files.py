@@ -85,11 +85,13 @@ def draft_beside(path: str) -> str:
     return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
 
 
-def withdraw(spark: SparkSession, path: str) -> None:
-    """Take an output, if there is one, out of its readers' sight and keep it in ``_replaced``."""
+def withdraw(spark: SparkSession, path: str) -> str | None:
+    """Take an output, if there is one, out of sight, and return its new path in ``_replaced``."""
+    if not exists(spark, path):
+        return None
     folder, _, name = path.rpartition("/")
-    if exists(spark, path):
-        move(spark, path, f"{folder}/_replaced/{name}-{time.time_ns()}")
+    move(spark, path, kept := f"{folder}/_replaced/{name}-{time.time_ns()}")
+    return kept
 
 
 def publish(

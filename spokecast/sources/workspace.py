@@ -57,7 +57,10 @@ def in_year_folders(
     return arranged.drop(*drop).write.partitionBy("year")
 
 
-def _write_years(rows: DataFrame, path: str, order: Order = (), drop: Sequence[str] = ()) -> None:
+def write_year_folders(
+    rows: DataFrame, path: str, order: Order = (), drop: Sequence[str] = ()
+) -> None:
+    """Write the rows to a new path ``in_year_folders``, with a note of their schema."""
     # Folders alone would put ``year`` last, and leave an empty table without columns.
     files.write_text(rows.sparkSession, f"{path}/{_SCHEMA_FILE}", rows.drop(*drop).schema.json())
     in_year_folders(rows, order, drop).parquet(path, mode="append")
@@ -118,7 +121,7 @@ class Workspace:
         self, name: str, rows: DataFrame, order: Order = (), drop: Sequence[str] = ()
     ) -> DataFrame:
         """Write a table ``in_year_folders``, and return it as stored."""
-        self.publish(name, partial(_write_years, rows, order=order, drop=drop))
+        self.publish(name, partial(write_year_folders, rows, order=order, drop=drop))
         return self.read_table(name)
 
     def write_buckets(self, name: str, rows: DataFrame, keys: Sequence[str], count: int) -> None:
@@ -137,7 +140,7 @@ class Workspace:
         Rows that have a ``year`` are stored in year folders.
         """
         batch = f"{name}/batch={batch_id}"
-        write = partial(_write_years, rows) if "year" in rows.columns else rows.write.parquet
+        write = partial(write_year_folders, rows) if "year" in rows.columns else rows.write.parquet
         if not self.has(batch):
             files.publish(self.spark, self.path(batch), write, at_once=True)
 

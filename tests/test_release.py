@@ -111,6 +111,32 @@ def test_a_rerun_rebuilds_only_what_its_changed_input_decides(spark, tmp_path, m
     assert {row["year"] for row in exported(published, "manifest")} == {"2024"}
 
 
+def test_a_late_trip_rewrites_only_its_year_and_gives_what_a_fresh_run_gives(spark, tmp_path):
+    published = tmp_path / "release"
+
+    def rewritten_by(trips):
+        before = written_files(published, "[!_]*/year=*/part-*")
+        dataset_release(spark, write_tables(tmp_path / "in", trips=trips, pois=[]), tmp_path)
+        changed = before.items() ^ written_files(published, "[!_]*/year=*/part-*").items()
+        return {path.parent.relative_to(published).as_posix() for path, _ in changed}
+
+    trips = [trip(start=f"{year}-07-15") for year in (2023, 2024, 2025)]
+    trips.append(trip(None, "2022-07-15"))
+    assert len(rewritten_by(trips)) == 3 * len(TABLE_ORDERS) + 1
+
+    sealed = written_files(published / "manifest.csv")
+    assert rewritten_by([*reversed(trips), trip(lat=0.0)]) == set()
+    assert written_files(published / "manifest.csv") == sealed
+
+    late = trip(start="2024-12-31")
+    assert rewritten_by([*trips, late]) == {f"{table}/year=2024" for table in TABLE_ORDERS}
+    dataset_release(spark, str(tmp_path / "in"), tmp_path / "afresh")
+    updated, afresh = Workspace(spark, published), Workspace(spark, tmp_path / "afresh" / "release")
+    for table in TABLE_ORDERS:
+        assert tuples(updated.read_table(table)) == tuples(afresh.read_table(table))
+    assert exported(updated.root, "manifest") == exported(afresh.root, "manifest")
+
+
 def test_tables_that_disagree_are_an_error_until_they_are_rebuilt(spark, tmp_path):
     trips = [trip(), trip(start="2023-01-01"), trip(None, "2022-01-01")]
     data_dir = write_tables(tmp_path, trips=trips, pois=[])
