@@ -1,6 +1,6 @@
 """A store of cleaned trips and daily counts that follows a folder of downloaded archives.
 
-Every stored trip knows its archive, and a ledger knows each chosen archive's size, time and the
+Every stored trip knows its archive, and a ledger knows each chosen archive's size, stamp and the
 years of its trips. A refresh compares the folder with the ledger, unpacks only what is new, and
 rewrites only the years that gain or lose trips. One commit then switches all tables at once.
 
@@ -25,13 +25,14 @@ from spokecast.plans.ingestion import TIME_ORDER, cleaning_of
 from spokecast.schemas import STATION_DAY
 from spokecast.settings import SERVICE_AREA, Bounds
 from spokecast.sources import archives, files
+from spokecast.sources.listings import with_stamps
 from spokecast.sources.snapshots import Snapshot
 from spokecast.sources.workspace import Order, Stage, Workspace
 
 log = logging.getLogger(__name__)
 
 # An archive counts as the one in the ledger while all of these stay the same.
-_IDENTITY = ["archive_path", "size", "modified", "cleaned_for"]
+_IDENTITY = ["archive_path", "size", "stamp", "cleaned_for"]
 
 # Members lie at the top of their archive, so their own names have no slash.
 _ARCHIVE_OF_FILE = "regexp_extract(source_file, '(?s)^(.*)/', 1)"
@@ -131,7 +132,7 @@ def refresh_archive_store(
     workspace, downloads = Workspace(spark, out_dir), archives.read_archive_folder(spark, data_dir)
     choices = archives.choose_archives(downloads, first_month, last_month).where("is_chosen")
     chosen = downloads.join(choices, "archive_path").withColumn("cleaned_for", F.lit(repr(area)))
-    chosen = stage(chosen)
+    chosen = stage(with_stamps(chosen))
 
     before = after = open_store(workspace)
     no_entries = chosen.selectExpr(*_IDENTITY, "array(0) AS trip_years", "0 AS year").limit(0)

@@ -4,31 +4,45 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.sources import files
+from spokecast.sources.listings import compares_content, list_files, with_stamps
 
 
 class ChangedInputError(RuntimeError):
     """An input has changed in a way that the stored results cannot follow."""
 
 
+def _by_times(spark: SparkSession, paths: list[str]) -> dict:
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"
+    found = listing.selectExpr("sum(length) AS bytes", digest).first().asDict()
+    # A scan passes over empty files, but the listing behind it has them.
+    return found | {"files": len(listing._jdf.inputFiles())}
+
+
+def _by_content(spark: SparkSession, paths: list[str]) -> dict:
+    listings = (list_files(spark, path, "", recursive=True) for path in paths)
+    stamped = with_stamps(reduce(DataFrame.union, listings).distinct())
+    digest = "bit_xor(xxhash64(folder, name, size, stamp)) AS digest"
+    return stamped.selectExpr("sum(size) AS bytes", digest, "count(1) AS files").first().asDict()
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str], settings: object = None) -> str:
     """JSON that changes with the settings, and when a file under the paths comes, goes or changes.
 
     Files count by path, size and modification time. Spark lists them in parallel, and none is
-    opened, so this costs the same for large files as for small ones.
+    opened, so this costs the same for large files as for small ones. In a session that
+    ``compares_content``, a digest of their bytes takes the place of the time.
     """
     present = sorted(path for path in paths if files.exists(spark, path))
     found = {"inputs": [files.to_uri(spark, path) for path in present], "settings": repr(settings)}
     if present:
-        listing = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
-        digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"
-        found |= listing.selectExpr("sum(length) AS bytes", digest).first().asDict()
-        # A scan passes over empty files, but the listing behind it has them.
-        found["files"] = len(listing._jdf.inputFiles())
+        found |= (_by_content if compares_content(spark) else _by_times)(spark, present)
     return json.dumps(found)
 
 

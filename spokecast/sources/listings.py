@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from spokecast.operators.staging import size_of, stage_observing
 from spokecast.sources import files
-from spokecast.sources.task_files import locate
+from spokecast.sources.task_files import digest_ranges, locate
+
+# Whether a file is known by its bytes instead of its modification time. That costs a read of it.
+COMPARE_CONTENT_CONF = "spark.spokecast.compareContent"
 
 _ENTRIES = pa.schema({"name": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 _TASK_BYTES = 64 << 20
@@ -19,13 +22,18 @@ def list_files(spark: SparkSession, folder: str, suffix: str, recursive: bool =
     """The ``folder`` as a URI, and each file's ``name`` in it, ``size`` and ``modified`` time.
 
     As in Spark's sources, files and subfolders whose names start with ``.`` or ``_`` are hidden.
-    Unlike there, empty files are listed: a failed download is a finding.
+    Unlike there, empty files are listed: a failed download is a finding. A path that names a file
+    lists that file alone.
     """
     files.require(spark, folder, f"The folder of {suffix} files")
     uri = files.to_uri(spark, folder)
     file_system, root = locate(uri)
+    if (single := file_system.get_file_info(root)).is_file:
+        uri, root, found = uri.rpartition("/")[0], root.rpartition("/")[0], [single]
+    else:
+        found = file_system.get_file_info(fs.FileSelector(root, recursive=recursive))
     entries = []
-    for entry in file_system.get_file_info(fs.FileSelector(root, recursive=recursive)):
+    for entry in found:
         name = entry.path.removeprefix(root).lstrip("/")
         is_hidden = any(part.startswith((".", "_")) for part in name.split("/"))
         if entry.is_file and name.endswith(suffix) and not is_hidden:
@@ -42,3 +50,34 @@ def spread_by_size(work: DataFrame, size: str) -> DataFrame:
     work, found = stage_observing(work, bytes=F.expr(f"coalesce(sum({size}), 0)"))
     wanted = max(work.sparkSession.sparkContext.defaultParallelism, found["bytes"] // _TASK_BYTES)
     return work.repartition(max(1, min(wanted, size_of(work).rows)))
+
+
+def compares_content(spark: SparkSession) -> bool:
+    """Whether the session tells a changed file by its bytes."""
+    chosen = spark.conf.get(COMPARE_CONTENT_CONF, "false").lower()
+    if chosen not in ("true", "false"):
+        raise ValueError(f"{COMPARE_CONTENT_CONF} must be true or false, not {chosen!r}")
+    return chosen == "true"
+
+
+def with_stamps(listing: DataFrame, range_bytes: int = _TASK_BYTES) -> DataFrame:
+    """Add to listed files a ``stamp``: a number that changes when the file is given new content.
+
+    It is the modification time, or a digest if the session ``compares_content``. Then a copy that
+    keeps an old time is noticed, and the same download again is no change. A large file is hashed
+    in ranges by many tasks.
+    """
+    if not compares_content(listing.sparkSession):
+        return listing.withColumn("stamp", F.col("modified"))
+    file = ["folder", "name", "size"]
+    ranges = (
+        listing.select(*file)
+        .distinct()
+        .selectExpr("*", f"explode(sequence(0L, greatest(size - 1, 0), {range_bytes}L)) AS start")
+        .selectExpr("*", f"least(start + {range_bytes}, size) AS end")
+    )
+    hashed = spread_by_size(ranges, "end - start").mapInArrow(
+        digest_ranges, "folder string, name string, size long, start long, end long, digest binary"
+    )
+    stamps = hashed.groupBy(*file).agg(F.expr("bit_xor(xxhash64(start, digest)) AS stamp"))
+    return listing.join(stamps, file)

@@ -1,4 +1,4 @@
-"""File work inside tasks, for what Spark's sources cannot do: seek, unzip, and name a file.
+"""File work inside tasks, for what Spark's sources cannot do: seek, hash, unzip, and name a file.
 
 A file is written under a hidden draft name and then renamed, so a lost or repeated task never
 leaves half a file under the real name. This module travels with its tasks and imports nothing from
@@ -88,6 +88,21 @@ def open_listed(entry: dict) -> pa.NativeFile:
     return file
 
 
+def digest_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``digest`` of the bytes from ``start`` to ``end`` of each listed file."""
+
+    def digest(entry: dict) -> bytes:
+        found = hashlib.sha256()
+        with open_listed(entry) as file:
+            for at in range(entry["start"], entry["end"], _BLOCK_BYTES):
+                found.update(file.read_at(min(_BLOCK_BYTES, entry["end"] - at), at))
+        return found.digest()
+
+    for batch in batches:
+        digests = pa.array(map(digest, batch.to_pylist()), pa.binary())
+        yield pa.record_batch([*batch.columns, digests], [*batch.schema.names, "digest"])
+
+
 class Folder:
     """A folder in which files appear whole. Drafts still unpublished on exit are removed."""
 

@@ -54,7 +54,7 @@ class YearlyTable:
         return {*wanted, *sizes} - {year for year in wanted if wanted[year] == noted.get(year)}
 
     def replace_years(self, years: Collection[int], rows: DataFrame, versions: Versions) -> None:
-        """Publish the table that has ``rows`` for these years, and the other ``versions`` as stored.
+        """Publish the table with ``rows`` for these years, and its other ``versions`` as stored.
 
         Kept years move over by a rename, so ``_replaced`` gets only what was replaced. A stop among
         those renames leaves no table, and the next update then finds all years stale.
