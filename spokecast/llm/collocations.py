@@ -1,11 +1,15 @@
 """Mining the phrases whose words belong together, from exact counts of all short phrases.
 
 A task indexes a few megabytes of text at a time, and reads every phrase with its count off a
-bidirectional FM-index. Nothing is pruned there, since a phrase that is rare in each shard may be
+bidirectional FM-index. No count is too low there, since a phrase that is rare in each shard may be
 frequent in all. Phrases are dealt into buckets by a hash of all their words, so no word or passage
 can crowd one, and a shard's share of a bucket travels as one compressed row, a parcel. Only the
 phrases that are frequent after the sum become rows of their own.
 
+Words and pairs are summed first. No phrase is more frequent than a pair in it, so a second pass
+cuts the texts at the pairs that proved rare, and indexes only what is left for longer phrases. It
+knows the frequent pairs by a Bloom filter, whose errors cost work but never a phrase.
+
 With very many buckets a parcel would hold next to nothing. The sum is then taken in several levels,
 as in a tree aggregation: each adds up the parcels of some shards for a span of buckets, and deals
 the result to narrower spans.
@@ -13,8 +17,8 @@ the result to narrower spans.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import astuple, dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 from itertools import count, pairwise
 from typing import NamedTuple
@@ -28,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.llm.bidirectional_index import BREAK, FIRST_WORD, BidirectionalIndex
+from spokecast.llm.hash_filter import HashFilter
 from spokecast.llm.ngram_records import word_hashes
 from spokecast.llm.texts import (
     MEGABYTE,
@@ -53,11 +58,13 @@ _COUNTS = "lang string, words int, phrase string, count long"
 
 @dataclass(frozen=True)
 class Mining:
-    """Which phrases are counted, and three sizes that never change a result.
+    """Which phrases are counted, and four sizes that never change a result.
 
     A task indexes ``shard_bytes`` of text at a time. A bucket gets as many phrases of one length
     as ``bucket_bytes`` of text have, however large the corpus is. Phrases are dealt ``max_fan_out``
-    ways at most, so by default the sum takes a second level beyond 64 GB in one language.
+    ways at most, so by default the sum takes a second level beyond 64 GB in one language. The
+    filter of frequent pairs takes ``filter_bytes`` at most, and lets more and more rare pairs pass
+    when it has less than two bytes for each frequent one.
     """
 
     max_words: int = 4
@@ -65,6 +72,7 @@ class Mining:
     shard_bytes: int = 8 * MEGABYTE
     bucket_bytes: int = 8 * MEGABYTE
     max_fan_out: int = 1 << 13
+    filter_bytes: int = 16 * MEGABYTE
 
     def __post_init__(self) -> None:
         if min(astuple(self)) < 1 or self.max_fan_out < 2:
@@ -90,6 +98,14 @@ class _Spelling(NamedTuple):
     def of(cls, spaced: pa.Array) -> _Spelling:
         return cls(spaced, word_hashes(spaced).view(np.uint64))
 
+    def phrase_hashes(self, columns: Iterable[np.ndarray]) -> np.ndarray:
+        """A hash of each phrase, given the positions of all first words, second words and so on."""
+        mixed = np.uint64(0)
+        for column in columns:
+            mixed = (mixed ^ self.hashes[column]) * _MIXER
+            mixed ^= mixed >> 32
+        return mixed
+
 
 class _Dealer(NamedTuple):
     """Packs a language's phrases into a parcel for each ``span`` of its ``buckets``.
@@ -104,10 +120,7 @@ class _Dealer(NamedTuple):
 
     def parcels(self, words: _Spelling, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         """Rows of positions in ``words`` travel as one text, with a space after every word."""
-        mixed, length = np.zeros(len(phrases), np.uint64), phrases.shape[1]
-        for column in phrases.T:
-            mixed = (mixed ^ words.hashes[column]) * _MIXER
-            mixed ^= mixed >> 32
+        mixed, length = words.phrase_hashes(phrases.T), phrases.shape[1]
         span_of = (mixed % self.buckets // self.span).astype(np.min_scalar_type(self.buckets))
         in_order = np.argsort(span_of, kind="stable")
         heads = np.flatnonzero(run_heads(span_of[in_order]))
@@ -130,25 +143,39 @@ def _compressed(values: pa.Buffer | np.ndarray, bounds: np.ndarray) -> list[byte
     return [compress(values[start:end]) for start, end in pairwise(bounds.tolist())]
 
 
+def _cut_at_rare_pairs(symbols: np.ndarray, words: _Spelling, pairs: HashFilter) -> np.ndarray:
+    """The stretches of three or more words whose pairs all pass, with a break before each."""
+    firsts = np.flatnonzero(np.minimum(symbols[:-1], symbols[1:]) >= FIRST_WORD)
+    hashes = words.phrase_hashes(symbols[at] - FIRST_WORD for at in (firsts, firsts + 1))
+    joins_previous = np.zeros(len(symbols) + 1, bool)
+    joins_previous[firsts + 1] = pairs.passes(hashes)
+    is_middle = np.pad(joins_previous[:-1] & joins_previous[1:], 1)
+    kept = np.flatnonzero(is_middle[:-2] | is_middle[1:-1] | is_middle[2:])
+    return np.insert(symbols[kept], np.flatnonzero(~joins_previous[kept]), BREAK)
+
+
 def _shard_parcels(
-    texts: pa.ChunkedArray, dealer: _Dealer, max_words: int
+    texts: pa.ChunkedArray, dealer: _Dealer, max_words: int, pairs: HashFilter | None = None
 ) -> Iterator[pa.RecordBatch]:
+    """All phrases up to a length or, given the frequent ``pairs``, the longer ones made of them."""
     vocabulary, symbols = _as_symbols(texts)
     words = _Spelling.of(pc.binary_join_element_wise(vocabulary, b"", b" "))
-    for level in BidirectionalIndex(symbols).phrases(max_words):
-        if len(level.counts):
+    if pairs is not None:
+        symbols = _cut_at_rare_pairs(symbols, words, pairs)
+    for length, level in enumerate(BidirectionalIndex(symbols).phrases(max_words), start=1):
+        if len(level.counts) and (pairs is None or length > 2):
             yield dealer.parcels(words, level.symbols - FIRST_WORD, level.counts)
 
 
 def _enumerate(
-    batches: Iterator[pa.RecordBatch], settings: Mining, span: int
+    batches: Iterator[pa.RecordBatch], settings: Mining, span: int, pairs: HashFilter | None
 ) -> Iterator[pa.RecordBatch]:
     senders = count(TaskContext.get().partitionId())
     for sender, block in zip(senders, text_blocks(batches, settings.shard_bytes)):
         for lang in block["lang"].unique().to_pylist():
             shard = block.filter(pc.equal(block["lang"], lang))
             dealer = _Dealer(lang, shard["buckets"][0].as_py(), span, sender)
-            yield from _shard_parcels(shard["text"], dealer, settings.max_words)
+            yield from _shard_parcels(shard["text"], dealer, settings.max_words, pairs)
     release_memory()
 
 
@@ -169,11 +196,22 @@ def _sum_parcels(parcels: pa.Table) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, sums
 
 
+def _respelled(spelled: bytes, length: int) -> tuple[_Spelling, np.ndarray]:
+    """The distinct words of phrases spelled in one text, and each phrase's positions there."""
+    words = _cut_after_spaces(spelled, 1).dictionary_encode()
+    return _Spelling.of(words.dictionary), words.indices.to_numpy().reshape(-1, length)
+
+
+def _hash_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, rows = _respelled(b" ".join([*batch[0].cast(pa.binary()).to_pylist(), b""]), 2)
+        yield pa.record_batch({"hash": words.phrase_hashes(rows.T).view(np.int64)})
+
+
 def _deal_again(parcels: pa.Table, span: int) -> pa.Table:
     lang, length, bucket, buckets = (parcels[name][0].as_py() for name in (*_BUCKET, "buckets"))
     phrases, sums = _sum_parcels(parcels)
-    words = _cut_after_spaces(b"".join(phrases.to_pylist()), 1).dictionary_encode()
-    spelling, rows = _Spelling.of(words.dictionary), words.indices.to_numpy().reshape(-1, length)
+    spelling, rows = _respelled(b"".join(phrases.to_pylist()), length)
     return pa.table(_Dealer(lang, buckets, span, bucket).parcels(spelling, rows, sums))
 
 
@@ -198,6 +236,18 @@ def _per_bucket(parcels: DataFrame, step: Callable[[pa.Table], pa.Table], schema
     return parcels.groupBy(*_BUCKET).applyInArrow(lambda bucket: step(bucket), schema)
 
 
+def _count_pass(
+    texts: DataFrame, settings: Mining, spans: list[int], pairs: HashFilter | None = None
+) -> DataFrame:
+    """Read all texts once, and store the frequent ones of the phrases that their shards list."""
+    listed = partial(_enumerate, settings=settings, span=spans[0], pairs=pairs)
+    parcels = texts.mapInArrow(listed, _PARCELS)
+    for span in spans[1:]:
+        parcels = _per_bucket(parcels, partial(_deal_again, span=span), _PARCELS)
+    keep_frequent = partial(_keep_frequent, min_count=settings.min_count)
+    return stage_as_table(_per_bucket(parcels, keep_frequent, _COUNTS))
+
+
 def frequent_phrases(docs: DataFrame, settings: Mining = Mining()) -> DataFrame:
     """Per ``lang``, each ``phrase`` of up to ``max_words`` ``words`` that reaches ``min_count``.
 
@@ -216,11 +266,12 @@ def frequent_phrases(docs: DataFrame, settings: Mining = Mining()) -> DataFrame:
         spans.insert(0, spans[0] * settings.max_fan_out)
 
     sized = lookup_join(texts, sizes, "lang", salt_by=["text"])
-    parcels = sized.mapInArrow(partial(_enumerate, settings=settings, span=spans[0]), _PARCELS)
-    for span in spans[1:]:
-        parcels = _per_bucket(parcels, partial(_deal_again, span=span), _PARCELS)
-    keep_frequent = partial(_keep_frequent, min_count=settings.min_count)
-    counts = stage_as_table(_per_bucket(parcels, keep_frequent, _COUNTS))
+    counts = _count_pass(sized, replace(settings, max_words=min(settings.max_words, 2)), spans)
+    if settings.max_words > 2:
+        pairs = counts.where("words = 2").select("phrase")
+        hashes = pairs.mapInArrow(_hash_pairs, "hash long")
+        frequent = HashFilter.of(hashes, pairs.count(), settings.filter_bytes)
+        counts = counts.union(_count_pass(sized, settings, spans, frequent))
     totals = counts.where("words = 0").groupBy("lang").agg(F.sum("count").alias("lang_words"))
     return lookup_join(counts.where("words > 0"), totals, "lang", salt_by=["phrase"])
 

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from spokecast.llm import collocations, queries
 from spokecast.llm.bidirectional_index import BREAK, LEFT, RIGHT, BidirectionalIndex
 from spokecast.llm.collocations import Mining, frequent_phrases, score_collocations
+from spokecast.llm.hash_filter import HashFilter
 from tests.builders import frame, tuples
 from tests.compare import assert_matches_definition
 from tests.llm.corpus import ODD_TEXTS, documents, fold_case, prose
@@ -83,6 +84,39 @@ def test_odd_rows_equal_a_plain_count_at_any_sizes(either_spark, sizes):
     assert tuples(score_collocations(phrases), *SCORED) == sorted(plain_scores(rows, 3))
 
 
+@pytest.mark.parametrize("filter_bytes", [1, 1 << 20])
+def test_phrases_on_the_limit_survive_among_rare_pairs_with_any_filter(spark, filter_bytes):
+    planted = ["p q r s", "p q r", "q r s t u", "x x x", "y z", "é ü ö", "k l", "l m"]
+    rows = [
+        (n, f"{prose(n, n % 4)} {phrase} rare{n} {prose(n + 99, 30)}. {phrase}", "en")
+        for n, phrase in enumerate(planted * 3)
+    ]
+    rows += [(0, "j k l m", "en")] * 5 + [(0, "p q r s", "de")]
+    settings = Mining(min_count=6, shard_bytes=500, filter_bytes=filter_bytes)
+    found = tuples(score_collocations(frequent_phrases(documents(spark, rows), settings)), *SCORED)
+    assert found == sorted(plain_scores(rows, 6))
+    assert {("p q r s", 6), ("x x x", 6), ("é ü ö", 6)} <= {row[1:3] for row in found}
+
+
+def test_a_filter_passes_its_own_hashes_and_few_others_within_its_size(spark):
+    own, others = np.random.default_rng(0).integers(-(2**63), 2**63, (2, 20_000))
+    hashes = frame(spark, zip(own.tolist()), "hash long")
+    roomy, tight = (HashFilter.of(hashes, len(own), size) for size in (1 << 20, 800))
+    assert roomy.passes(own.view(np.uint64)).all() and tight.passes(own.view(np.uint64)).all()
+    assert roomy.passes(others.view(np.uint64)).mean() < 0.02
+    assert tight.slots.nbytes == 800
+
+
+def test_a_shard_sends_no_longer_phrase_that_has_a_rare_pair(spark):
+    (hashed,) = collocations._hash_pairs([pa.record_batch({"phrase": ["a b", "b c"]})])
+    pairs = HashFilter.of(spark.createDataFrame(pa.table(hashed)), 1000, 1 << 20)
+    texts = pa.chunked_array([["x a b c y a b z b c", "a b", "c a b c"]])
+    dealer = collocations._Dealer("en", buckets=1, span=1, sender=0)
+    (parcels,) = collocations._shard_parcels(texts, dealer, 4, pairs)
+    assert zstandard.decompress(parcels["phrases"][0].as_py()) == b"a b c "
+    assert np.frombuffer(zstandard.decompress(parcels["counts"][0].as_py()), "<i8").tolist() == [2]
+
+
 def test_a_frequent_phrase_does_not_crowd_a_bucket_with_its_extensions():
     text = " ".join(f"of the day w{number}" for number in range(8000))
     dealer = collocations._Dealer("en", buckets=8, span=1, sender=0)
