@@ -24,6 +24,9 @@ from spokecast.operators.staging import stage_as_table, stage_observing
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# Matches are compared only with those that touch the same stretch of so many words.
+_STRETCH_WORDS = 128
+
 
 @dataclass(frozen=True)
 class Voting:
@@ -213,13 +216,26 @@ def _verified(spans: DataFrame, templates: DataFrame, voting: Voting) -> DataFra
 
 
 def _best_matches(verified: DataFrame) -> DataFrame:
-    """Per row its matches in text order, without those that a closer one mostly covers."""
+    """Per row its matches in text order, without those that a closer one mostly covers.
+
+    Whatever covers over half of a match covers its middle word. So a match is judged in the stretch
+    of that word, and a text with very many matches takes time in proportion to them.
+    """
     match = F.struct("first_word", "end_word", "label", "kind", "similarity")
+    touched = f"sequence(first_word DIV {_STRETCH_WORDS}, end_word DIV {_STRETCH_WORDS})"
+    is_own = f"(m.first_word + m.end_word) DIV 2 DIV {_STRETCH_WORDS} = stretch"
     shared = "least(m.end_word, o.end_word) - greatest(m.first_word, o.first_word)"
     is_better = f"o.similarity > m.similarity AND 2 * ({shared}) > m.end_word - m.first_word"
-    best = f"filter(matches, m -> m.similarity = 1 OR NOT exists(matches, o -> {is_better}))"
-    matches = verified.groupBy("row").agg(F.sort_array(F.collect_set(match)).alias("matches"))
-    return matches.withColumn("matches", F.expr(best))
+    stays = f"{is_own} AND (m.similarity = 1 OR NOT exists(near, o -> {is_better}))"
+    return (
+        # One shuffle by row serves both groupings.
+        verified.repartition("row")
+        .withColumn("stretch", F.explode(F.expr(touched)))
+        .groupBy("row", "stretch")
+        .agg(F.collect_set(match).alias("near"))
+        .groupBy("row")
+        .agg(F.expr(f"sort_array(flatten(collect_list(filter(near, m -> {stays})))) AS matches"))
+    )
 
 
 def find_licenses(

@@ -127,6 +127,25 @@ def test_votes_out_of_order_fail_verification_and_long_insertions_count_in_full(
     ]
 
 
+def test_a_match_gives_way_as_if_it_were_compared_with_all_others(spark):
+    chance, matches = random.Random(0), set()
+    while len(matches) < 600:
+        first, length = chance.randrange(20_000), chance.choice([1, 2, 3, 30, 127, 128, 400])
+        matches.add((first, first + length, "own", "notice", chance.choice([0.8, 0.9, 1.0])))
+
+    def gives_way(first, end, label, kind, similarity):
+        return any(
+            other[4] > similarity and 2 * (min(end, other[1]) - max(first, other[0])) > end - first
+            for other in matches
+        )
+
+    best = sorted(match for match in matches if not gives_way(*match))
+    schema = "row int, first_word long, end_word long, label string, kind string, similarity double"
+    verified = frame(spark, [(0, *match) for match in [*matches, *matches]], schema)
+    assert tuples(licenses._best_matches(verified)) == [(0, best)]
+    assert 200 < len(best) < 400
+
+
 def test_odd_templates_and_empty_tables(spark, no_docs):
     odd = [(None, "k", "one", 1.0), ("x", "k", None, 1.0), ("y", "k", "...", 0.5)]
     templates = frame(spark, [*odd, *[("z", None, "ONE", None)] * 2], TEMPLATES)
