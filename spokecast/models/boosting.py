@@ -6,16 +6,20 @@ job can load it and score rows exactly as the training job would.
 
 from __future__ import annotations
 
+import json
 import logging
 import math
+import time
+import uuid
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokecast.models.growth import Tree, grow_trees
 from spokecast.models.matrix import (
     FEATURE_CATEGORIES,
     LABEL,
@@ -34,8 +38,11 @@ log = logging.getLogger(__name__)
 _INPUT_PREFIX = "input_"
 _VECTOR, _RAW_PREDICTION = "feature_vector", "raw_prediction"
 
-# Every tree level is a job, so tiny partitions only add overhead and huge ones idle the cluster.
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 1_000_000
+_NODES = """treeID int, nodeData struct<
+    id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint,
+    gain: double, leftChild: int, rightChild: int,
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>
+>"""
 
 
 def fit_demand_model(
@@ -49,22 +56,82 @@ def fit_demand_model(
     """
     features = features_of(feature_set, train.columns)
     encoder = _encoder(features, weather_medians(train) if fills is None else fills)
-    vectors = PipelineModel(encoder).transform(_training_rows(train, features))
-    trees = GBTRegressor(
-        featuresCol=_VECTOR,
-        labelCol=LABEL,
-        predictionCol=_RAW_PREDICTION,
-        lossType="squared",
-        maxIter=boosting.trees,
-        maxDepth=boosting.depth,
-        stepSize=boosting.rate,
-        subsamplingRate=boosting.row_sample,
-        featureSubsetStrategy=str(float(boosting.feature_sample)),
-        minInstancesPerNode=boosting.min_leaf_rows,
-        maxBins=boosting.bins,
-        seed=boosting.seed,
-    ).fit(vectors.select(_VECTOR, LABEL).checkpoint())
-    return PipelineModel([*encoder, trees])
+    numbers = encoder[0].transform(_training_rows(train, features))
+    trees, cuts = grow_trees(numbers, encoder[1].getInputCols(), boosting)
+    return PipelineModel([*encoder, _as_spark_model(train.sparkSession, trees, cuts, boosting)])
+
+
+def _as_spark_model(
+    spark: SparkSession, trees: list[Tree], cuts: list, boosting: Boosting
+) -> GBTRegressionModel:
+    """Hand the trees to Spark ML, by writing the tables from which it loads a model."""
+    settings = {
+        "featuresCol": _VECTOR,
+        "labelCol": LABEL,
+        "predictionCol": _RAW_PREDICTION,
+        "impurity": "variance",
+        "maxDepth": boosting.depth,
+        "minInstancesPerNode": boosting.min_leaf_rows,
+        "maxBins": boosting.bins,
+        "seed": boosting.seed,
+    }
+    schedule = {
+        "lossType": "squared",
+        "maxIter": boosting.trees,
+        "stepSize": float(boosting.rate),
+        "subsamplingRate": float(boosting.row_sample),
+        "featureSubsetStrategy": str(float(boosting.feature_sample)),
+    }
+
+    def metadata(kind: str, parameters: dict, **more: int) -> str:
+        described = {
+            "class": f"org.apache.spark.ml.regression.{kind}",
+            "timestamp": int(time.time() * 1000),
+            "sparkVersion": spark.version,
+            "uid": f"{kind}_{uuid.uuid4().hex[:12]}",
+            "paramMap": parameters,
+            "defaultParamMap": {},
+        }
+        return json.dumps(described | more)
+
+    nodes = [
+        {"treeID": number, "nodeData": _saved_node(tree, node, cuts)}
+        for number, tree in enumerate(trees)
+        for node in range(len(tree.splits))
+    ]
+    weights = {
+        "treeID": pa.array(range(len(trees)), pa.int32()),
+        "metadata": [metadata("DecisionTreeRegressionModel", settings) for _ in trees],
+        "weights": [tree.weight for tree in trees],
+    }
+    sizes = {"numFeatures": len(cuts), "numTrees": len(trees)}
+    with files.scratch_folder(spark, "trees") as folder:
+        spark.createDataFrame(pa.Table.from_pylist(nodes), _NODES).write.parquet(f"{folder}/data")
+        spark.createDataFrame(pa.table(weights)).write.parquet(f"{folder}/treesMetadata")
+        described = metadata("GBTRegressionModel", settings | schedule, **sizes)
+        files.write_text(spark, f"{folder}/metadata/part-00000", described)
+        return GBTRegressionModel.load(folder)
+
+
+def _saved_node(tree: Tree, node: int, cuts: list) -> dict:
+    """A node as Spark ML saves it. No use of a model needs its variance, which is left unknown."""
+    feature, cut, left, right = tree.splits[node]
+    value, rows = tree.value(node), tree.totals[node].imag
+    return {
+        "id": node,
+        "prediction": value,
+        "impurity": math.nan,
+        "impurityStats": [rows, value * rows, math.nan],
+        "rawCount": int(rows),
+        "gain": -1.0 if left < 0 else tree.gain(node),
+        "leftChild": left,
+        "rightChild": right,
+        "split": {
+            "featureIndex": feature,
+            "leftCategoriesOrThreshold": [] if left < 0 else [float(cuts[feature][cut])],
+            "numCategories": -1,
+        },
+    }
 
 
 def _encoder(features: tuple[str, ...], fills: Fills) -> list:
@@ -80,14 +147,12 @@ def _encoder(features: tuple[str, ...], fills: Fills) -> list:
 
 
 def _training_rows(train: DataFrame, features: tuple[str, ...]) -> DataFrame:
-    """Lay the rows out by their content, so a seed picks the same samples on every cluster."""
-    spark, count = train.sparkSession, train.count()
-    if not count:
-        log.warning("There are no training rows; the model will predict 0 everywhere")
-        return spark.range(1).selectExpr(f"0 AS {LABEL}", *(f"NULL AS {name}" for name in features))
-    tasks = math.ceil(max(math.sqrt(count / _FEWEST_ROWS_PER_TASK), count / _MOST_ROWS_PER_TASK))
-    keys = [name for name in ("station_name", "date", "hour") if name in train.columns]
-    return train.repartition(tasks, *keys, LABEL).sortWithinPartitions(*keys, LABEL)
+    """The given rows, or one with the label 0 if there are none."""
+    if not train.isEmpty():
+        return train
+    log.warning("There are no training rows; the model will predict 0 everywhere")
+    nulls = (f"NULL AS {name}" for name in features)
+    return train.sparkSession.range(1).selectExpr(f"0 AS {LABEL}", *nulls)
 
 
 def predict(

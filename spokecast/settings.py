@@ -82,7 +82,11 @@ class YearSplit:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the gradient-boosted trees."""
+    """Settings of the gradient-boosted trees.
+
+    With ``overlap`` a tree starts while the last ones still grow, so a fit takes one Spark job per
+    tree. Without it each tree waits for the one before, at one job per level.
+    """
 
     trees: int = 500
     depth: int = 5
@@ -92,3 +96,10 @@ class Boosting:
     min_leaf_rows: int = 5
     bins: int = 256
     seed: int = 42
+    overlap: bool = True
+
+    def __post_init__(self) -> None:
+        if not all(0 < share <= 1 for share in (self.rate, self.row_sample, self.feature_sample)):
+            raise ValueError(f"The rate and the samples must be above 0 and at most 1: {self}")
+        if self.trees < 1 or self.depth < 0 or self.min_leaf_rows < 1 or self.bins < 2:
+            raise ValueError(f"Too few trees, levels, rows per leaf or bins: {self}")
