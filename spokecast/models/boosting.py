@@ -163,7 +163,13 @@ def predict(
 ) -> DataFrame:
     """Add the model's prediction to the rows, raised to 0 if ``clip`` is set."""
     prediction = f"greatest({_RAW_PREDICTION}, 0D)" if clip else _RAW_PREDICTION
-    return model.transform(rows).selectExpr(*rows.columns, f"{prediction} AS {column}")
+    scored = model.transform(_on_all_cores(rows))
+    return scored.selectExpr(*rows.columns, f"{prediction} AS {column}")
+
+
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that will pass hundreds of trees. By its bytes, a whole year may get one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:

@@ -140,3 +140,12 @@ def test_each_tree_draws_its_own_sample_also_of_equal_rows(days, tmp_path):
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         Boosting(**wrong)
+
+
+def test_rows_of_one_partition_are_scored_on_all_cores(spark, days):
+    model, rows = fit(days, Boosting(trees=1)), days.coalesce(1)
+    scored = boosting.predict(model, rows)
+    tasks = scored.selectExpr("spark_partition_id()").distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+    in_one_task = model.transform(rows).select(*days.columns, model.stages[-1].getPredictionCol())
+    assert sorted(scored.collect()) == sorted(in_one_task.collect())
