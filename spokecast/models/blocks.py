@@ -166,3 +166,14 @@ def merged(some: tuple | np.ndarray, more: tuple | np.ndarray) -> np.ndarray:
     _, is_filled, sums, counts = more
     np.add.at(cells, np.flatnonzero(np.unpackbits(is_filled).view(bool)), sums + 1j * counts)
     return cells
+
+
+def errors(batches: Iterable[pa.RecordBatch], trees: Sequence[tuple]) -> Iterator[pa.RecordBatch]:
+    """Sum the squared and the absolute errors of rows of label and features after every tree."""
+    for residuals, *columns in _in_blocks(batches):
+        sums = []
+        for number, (splits, values) in enumerate(trees):
+            residuals = residuals - np.take(values, _leaves(splits, columns))
+            both = {"squared": np.square(residuals).sum(), "absolute": abs(residuals).sum()}
+            sums.append({"tree": number, "n": len(residuals), **both})
+        yield pa.RecordBatch.from_pylist(sums)

@@ -11,6 +11,7 @@ import logging
 import math
 import time
 import uuid
+from functools import partial
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
@@ -19,6 +20,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokecast.models import blocks
 from spokecast.models.growth import Tree, grow_trees
 from spokecast.models.matrix import (
     FEATURE_CATEGORIES,
@@ -28,7 +30,6 @@ from spokecast.models.matrix import (
     features_of,
     weather_medians,
 )
-from spokecast.operators.staging import size_of, stage
 from spokecast.session import new_scratch_path, together
 from spokecast.settings import Boosting
 from spokecast.sources import files
@@ -178,18 +179,22 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def _nodes(spark: SparkSession, trees: GBTRegressionModel) -> DataFrame:
+    """The nodes of all trees, from their saved form, which is a table of them."""
+    folder = new_scratch_path(spark, "trees")
+    trees.save(folder)
+    return spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+
+
 def _error_reductions(spark: SparkSession, trees: GBTRegressionModel) -> dict[int, float]:
     """By how much the splits on each feature lowered the squared error of their training rows.
 
     Spark's own importances add up the gains of all trees alike. But only the first tree fits the
     label and counts in full. A later one fits twice the residual and is then shrunk by its rate,
-    which removes ``rate * (1 - rate)`` times its gain. The nodes are summed from the trees' saved
-    form, which is a table of them.
+    which removes ``rate * (1 - rate)`` times its gain.
     """
-    folder, rate = new_scratch_path(spark, "trees"), trees.getStepSize()
-    trees.save(folder)
+    nodes, rate = _nodes(spark, trees), trees.getStepSize()
     weight = F.when(F.col("treeID") == 0, 1.0).otherwise(rate * (1 - rate))
-    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
     reductions = (
         nodes.where("leftChild >= 0")
         .groupBy("split.featureIndex")
@@ -218,18 +223,42 @@ def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     )
 
 
+def _for_tasks(spark: SparkSession, trees: GBTRegressionModel) -> list[tuple]:
+    """A model's trees as ``blocks`` takes them, with cuts on the values of the features."""
+    weights = trees.treeWeights
+    plain = [([], []) for _ in weights]
+    for node in sorted(_nodes(spark, trees).collect(), key=lambda node: node.id):
+        splits, values = plain[node.treeID]
+        if node.leftChild < 0:
+            splits.append(blocks.LEAF)
+            values.append(weights[node.treeID] * node.prediction)
+        else:
+            (cut,) = node.split.leftCategoriesOrThreshold
+            splits.append((node.split.featureIndex, cut, node.leftChild, node.rightChild))
+    return plain
+
+
 def learning_curve(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:
     """RMSE and MAE on both splits after every tree. ``is_best`` marks the lowest test RMSE."""
     spark = train.sparkSession
-    *encoder, trees = model.stages
-    length = trees.getNumTrees
+    encoder, assembler, trees = model.stages
+    length, sum_errors = trees.getNumTrees, partial(blocks.errors, trees=_for_tasks(spark, trees))
 
     def errors(rows: DataFrame) -> tuple[list, list]:
-        vectors = stage(PipelineModel(encoder).transform(rows).select(_VECTOR, LABEL))
-        if not size_of(vectors).rows:
+        numbers = encoder.transform(rows).selectExpr(f"double({LABEL})", *assembler.getInputCols())
+        means = sorted(
+            _on_all_cores(numbers)
+            .mapInArrow(sum_errors, "tree bigint, n bigint, squared double, absolute double")
+            .groupBy("tree")
+            .agg(
+                F.expr("sqrt(sum(squared) / sum(n)) AS rmse"),
+                F.expr("sum(absolute) / sum(n) AS mae"),
+            )
+            .collect()
+        )
+        if not means:
             return [None] * length, [None] * length
-        squared = trees.evaluateEachIteration(vectors, "squared")
-        return list(map(math.sqrt, squared)), list(trees.evaluateEachIteration(vectors, "absolute"))
+        return [row.rmse for row in means], [row.mae for row in means]
 
     (train_rmse, train_mae), (test_rmse, test_mae) = together(
         spark, lambda: errors(train), lambda: errors(test)

@@ -149,3 +149,19 @@ def test_rows_of_one_partition_are_scored_on_all_cores(spark, days):
     assert tasks == spark.sparkContext.defaultParallelism
     in_one_task = model.transform(rows).select(*days.columns, model.stages[-1].getPredictionCol())
     assert sorted(scored.collect()) == sorted(in_one_task.collect())
+
+
+def test_the_learning_curve_equals_that_of_spark_ml_and_stores_no_rows(days, monkeypatch):
+    train, test = days.where("month > 3"), days.where("month <= 3")
+    model = fit(train, Boosting(trees=5))
+    monkeypatch.setattr(type(days), "checkpoint", None)
+    curve = boosting.learning_curve(model, train, test).toArrow().sort_by("trees").to_pydict()
+    *encoder, trees = model.stages
+    for name, rows in {"train": train, "test": test}.items():
+        vectors = PipelineModel(encoder).transform(rows)
+        squared = list(trees.evaluateEachIteration(vectors, "squared"))
+        absolute = list(trees.evaluateEachIteration(vectors, "absolute"))
+        assert curve[f"{name}_rmse"] == pytest.approx(np.sqrt(squared), rel=1e-9)
+        assert curve[f"{name}_mae"] == pytest.approx(absolute, rel=1e-9)
+    untested = boosting.learning_curve(model, train, test.limit(0))
+    assert untested.select("test_rmse", "is_best").collect() == [(None, False)] * 5
