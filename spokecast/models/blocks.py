@@ -1,15 +1,16 @@
 """What a task does with a block of rows: bin it, send it down trees, and total it by leaf and bin.
 
-A block is ``(residuals, draws, bundles)``, where a draw is the random number that decides which
-trees sample a row. A tree is ``(splits, values)``: ``(feature, cut, left, right)`` for each node,
-and the value of each leaf in the order of the nodes. A total is a complex number, so that one
-addition gives both the sum of residuals (real part) and the number of rows (imaginary part).
+A block is ``(residuals, draws, bundles, runs)``, where a draw is the random number that decides
+which trees sample a row. A tree is ``(split, values)``: its root as ``nested`` gives it, and the
+value of each leaf from left to right. A total is a complex number, so that one addition gives both
+the sum of residuals (real part) and the number of rows (imaginary part).
 
 The module is sent to the tasks by value and must not import the package.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 import sys
 from collections.abc import Iterable, Iterator, Sequence
@@ -22,30 +23,37 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEAF = (-1, 0, -1, -1)
 
-_BLOCK_ROWS = 60_000
-_MOST_COMBINATIONS = 512
+# Rows are bundled and totalled by the block, and worked on in slices that fit a processor's cache.
+_BLOCK_ROWS, _SLICE_ROWS = 256_000, 64_000
 
+# A bundle's combination costs about as much as so many of its rows, and so many more per feature.
+_ROWS_PER_COMBINATION, _ROWS_PER_MEMBER = 100, 20
+_MOST_COMBINATIONS = 2048
 
-def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The columns of ``_BLOCK_ROWS`` rows at a time, whatever the size of the batches."""
+# Trees are totalled together while they cut the rows into no more groups than this.
+_MOST_GROUPS = 64
+
+
+def _in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[np.ndarray]]:
+    """The columns of ``size`` rows at a time, whatever the size of the batches."""
     held = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         held = rows if held is None else pa.concat_tables([held, rows])
-        while len(held) >= _BLOCK_ROWS:
-            yield [column.to_numpy() for column in held.slice(0, _BLOCK_ROWS).columns]
-            held = held.slice(_BLOCK_ROWS)
+        while len(held) >= size:
+            yield [column.to_numpy() for column in held.slice(0, size).columns]
+            held = held.slice(size)
     if held:
         yield [column.to_numpy() for column in held.columns]
 
 
 def binned(batches: Iterable[pa.RecordBatch], cuts: Sequence) -> Iterator[pa.RecordBatch]:
     """Turn rows of label, draw and features into pickled blocks."""
-    for labels, draws, *columns in _in_blocks(batches):
+    for labels, draws, *columns in _in_blocks(batches, _BLOCK_ROWS):
         if not np.isfinite(labels).all():
             raise ValueError("Training labels must not be null, NaN or infinite")
-        bins = [np.searchsorted(*pair) for pair in zip(cuts, columns, strict=True)]
-        block = labels, draws.astype(np.uint32), _bundled(bins)
+        bins = [_narrow(np.searchsorted(*pair)) for pair in zip(cuts, columns, strict=True)]
+        block = labels, draws.astype(np.uint32), _bundled(bins), _runs(bins)
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
@@ -53,104 +61,204 @@ def _narrow(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
 
 
+def _changes(bins: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(bins[1:] != bins[:-1]) + 1
+
+
+def _runs(columns: list[np.ndarray]) -> dict[int, tuple]:
+    """For the features that seldom change from row to row, the bin and the length of each run."""
+    runs = {}
+    for feature, bins in enumerate(columns):
+        firsts = np.append(0, _changes(bins))
+        if 32 * len(firsts) <= len(bins):
+            runs[feature] = bins[firsts], _narrow(np.diff(firsts, append=len(bins)))
+    return runs
+
+
 def _bundled(columns: list[np.ndarray]) -> list[tuple]:
     """Let features whose bins occur in few combinations share a column, which is totalled once.
 
     A bundle is each row's combination, and for each of its features the bin of each combination.
+    Each feature goes where it adds the least work, the steadiest ones first.
     """
+
+    def work(combinations: int, members: int) -> int:
+        return len(columns[0]) + combinations * (_ROWS_PER_COMBINATION + _ROWS_PER_MEMBER * members)
+
     bundles = []
-    for feature, bins in enumerate(columns):
-        width = bins.max() + 1
+    for feature, bins in sorted(enumerate(columns), key=lambda each: len(_changes(each[1]))):
+        width = int(bins.max()) + 1
+        least, best = work(width, 1), None
         for place, (codes, members) in enumerate(bundles):
-            if codes.max() >= _MOST_COMBINATIONS:
+            if max(_width(members), width) > _MOST_COMBINATIONS:
                 continue
             pairs = codes * width + bins
             occurs = np.bincount(pairs) > 0
-            if len(found := np.flatnonzero(occurs)) <= _MOST_COMBINATIONS:
-                members = {member: table[found // width] for member, table in members.items()}
-                members[feature] = _narrow(found % width)
-                bundles[place] = (np.cumsum(occurs) - 1)[pairs], members
-                break
+            found = np.flatnonzero(occurs)
+            added = work(len(found), len(members) + 1) - work(_width(members), len(members))
+            if len(found) <= _MOST_COMBINATIONS and added < least:
+                least, best = added, (place, members, pairs, occurs, found)
+        if best is None:
+            bundles.append((bins.astype(np.intp), {feature: _narrow(np.arange(width))}))
         else:
-            bundles.append((bins, {feature: _narrow(np.arange(width))}))
+            place, members, pairs, occurs, found = best
+            members = {member: table[found // width] for member, table in members.items()}
+            members[feature] = _narrow(found % width)
+            bundles[place] = (np.cumsum(occurs) - 1)[pairs], members
     return [(_narrow(codes), members) for codes, members in bundles]
 
 
-def _unbundled(bundles: list[tuple]) -> dict[int, np.ndarray]:
-    columns = {}
+def _width(members: dict[int, np.ndarray]) -> int:
+    """The number of a bundle's combinations."""
+    return len(next(iter(members.values())))
+
+
+def _unbundled(bundles: list[tuple], runs: dict[int, tuple]) -> list[np.ndarray]:
+    columns = {feature: np.repeat(*run) for feature, run in runs.items()}
     for codes, members in bundles:
         if len(members) == 1:
             columns |= dict.fromkeys(members, codes)
-        else:
+        elif missing := members.keys() - columns.keys():
             wide = codes.astype(np.intp)
-            columns |= {feature: table.take(wide) for feature, table in members.items()}
-    return columns
+            columns |= {feature: _looked_up(members[feature], wide) for feature in missing}
+    return [columns[feature] for feature in range(len(columns))]
 
 
-def _leaves(splits: Sequence[tuple], columns: Sequence | dict) -> np.ndarray:
-    """The number of each row's leaf. Comparing whole columns is faster than picking rows."""
-    is_leaf = np.array([left < 0 for _, _, left, _ in splits])
-    numbers = _narrow(np.cumsum(is_leaf) - is_leaf)
-    return np.broadcast_to(_leaves_below(0, splits, columns, numbers), len(columns[0]))
+def _looked_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # No place lies outside the table, and wrapping takes half as long as checking.
+    return table.take(places, mode="wrap")
+
 
+def nested(splits: Sequence[tuple], node: int = 0) -> tuple[tuple | None, list[int]]:
+    """Nest nodes of ``(feature, cut, left, right)``, and list their leaves from left to right.
 
-def _leaves_below(
-    node: int, splits: Sequence[tuple], columns: Sequence | dict, numbers: np.ndarray
-) -> np.ndarray:
+    A split becomes ``(feature, cut, leaves on its left, left split, right split)``, a leaf None.
+    """
     feature, cut, left, right = splits[node]
     if left < 0:
-        return numbers[node : node + 1]
-    low = _leaves_below(left, splits, columns, numbers)
-    high = _leaves_below(right, splits, columns, numbers)
-    return low + (columns[feature] > cut).view(np.uint8) * (high - low)
+        return None, [node]
+    (low, before), (high, after) = nested(splits, left), nested(splits, right)
+    # Leaves are numbered in bytes, unless a wider number widens the sum.
+    count = len(before) if len(before + after) <= 256 else np.uint32(len(before))
+    return (feature, cut, count, low, high), before + after
+
 
+def _leaves(split: tuple | None, columns: Sequence[np.ndarray]) -> np.ndarray | int:
+    """The number of each row's leaf. Comparing whole columns is faster than picking rows."""
+    if split is None:
+        return 0
+    feature, cut, leaves_on_left, left, right = split
+    goes_right = (columns[feature] > cut).view(np.uint8)
+    if left is None and right is None:
+        return goes_right
+    numbers = (_leaves(right, columns) + leaves_on_left) * goes_right
+    return numbers if left is None else np.maximum(numbers, _leaves(left, columns), out=numbers)
+
+
+def _slices(columns: Sequence[np.ndarray]) -> Iterator[tuple[slice, list[np.ndarray]]]:
+    for first in range(0, len(columns[0]), _SLICE_ROWS):
+        rows = slice(first, first + _SLICE_ROWS)
+        yield rows, [column[rows] for column in columns]
 
-def _less(residuals: np.ndarray, trees: Sequence[tuple], columns: dict) -> np.ndarray:
+
+def _less(residuals: np.ndarray, trees: Sequence[tuple], columns: Sequence) -> np.ndarray:
     residuals = residuals.copy()
-    for splits, values in trees:
-        residuals -= values.take(_leaves(splits, columns))
+    for rows, part in _slices(columns):
+        for split, values in trees:
+            residuals[rows] -= _looked_up(values, _leaves(split, part))
     return residuals
 
 
 def advanced(block: tuple, trees: Sequence[tuple]) -> tuple:
     """The block with the predictions of the trees taken off its residuals."""
-    residuals, draws, bundles = block
-    return _less(residuals, trees, _unbundled(bundles)), draws, bundles
+    residuals, draws, bundles, runs = block
+    return _less(residuals, trees, _unbundled(bundles, runs)), draws, bundles, runs
 
 
-def totals(
-    blocks: Iterable[tuple],
-    finished: Sequence[tuple],
+def _teams(growing: Sequence[tuple]) -> list[list[tuple]]:
+    """Cut the growing trees into teams of consecutive ones. The last trees are the smallest."""
+    teams = []
+    for tree in reversed(growing):
+        if teams and _groups([tree, *teams[0]]) <= _MOST_GROUPS:
+            teams[0].insert(0, tree)
+        else:
+            teams.insert(0, [tree])
+    return teams
+
+
+def _groups(team: Sequence[tuple]) -> int:
+    """In how many ways a row can lie in the leaves, and in or outside the samples, of a team."""
+    return math.prod(2 * len(values) for _, values, _ in team)
+
+
+def _by_leaf(table: np.ndarray, team: Sequence[tuple]) -> Iterator[np.ndarray]:
+    """Turn a team's totals by group into those of each tree's sample by leaf.
+
+    A tree predicts the same for all rows of a group, so what it leaves follows from their number.
+    """
+    (_, values, _), *later = team
+    table = table.reshape(len(values), 2, -1, table.shape[-1])
+    yield table[:, 1].sum(axis=1)
+    if later:
+        table = table.sum(axis=1)
+        table.real -= values[:, None, None] * table.imag
+        yield from _by_leaf(table.sum(axis=0), later)
+
+
+def _by_combination(
+    residuals: np.ndarray,
+    draws: np.ndarray,
+    bundles: list[tuple],
+    columns: Sequence[np.ndarray],
     growing: Sequence[tuple],
-    samples: Sequence[np.ndarray],
-    starts: np.ndarray,
+) -> Iterator[np.ndarray]:
+    """For each bundle the totals by leaf and combination, from one pass over the rows per team."""
+    teams = _teams(growing)
+    tables = [[np.zeros((_groups(t), _width(m)), complex) for _, m in bundles] for t in teams]
+    spare = np.full(min(len(draws), _SLICE_ROWS), 1j)
+    for rows, part in _slices(columns):
+        left, weights = residuals[rows], spare[: len(part[0])]
+        for team, own in zip(teams, tables):
+            weights.real = left
+            groups = np.min_scalar_type(_groups(team)).type(0)
+            for split, values, (factor, shift, most) in team:
+                leaves, is_sampled = _leaves(split, part), draws[rows] * factor + shift <= most
+                groups = (groups * len(values) + leaves) * 2 + is_sampled.view(np.uint8)
+                if team is not teams[-1]:
+                    left = left - _looked_up(values, leaves)
+            groups = groups.astype(np.promote_types(groups.dtype, np.uint16))
+            for table, (codes, _) in zip(own, bundles):
+                width = np.min_scalar_type(table.size).type(table.shape[1])
+                np.add.at(table.ravel(), groups * width + codes[rows], weights)
+    for own in zip(*tables):
+        yield np.vstack([found for pair in zip(own, teams) for found in _by_leaf(*pair)])
+
+
+def totals(
+    blocks: Iterable[tuple], finished: Sequence[tuple], growing: Sequence[tuple], starts: np.ndarray
 ) -> Iterator[tuple]:
     """Total the blocks by leaf of the growing trees and by bin, and leave out the empty cells.
 
-    The bins of all features are numbered through, from ``starts``. Each growing tree gets the rows
-    of its sample, and the residuals that the finished trees and the growing ones before it leave.
+    The bins of all features are numbered through, from ``starts``. A growing tree has its sample
+    as a third part. It gets the rows of that sample, and the residuals that the finished trees and
+    the growing ones before it leave.
     """
-    first_leaves = np.cumsum([0, *(len(values) for _, values in growing)])
-    first_cells = np.arange(first_leaves[-1])[:, None] * starts[-1]
-    cells = np.zeros(first_leaves[-1] * starts[-1], complex)
-    for residuals, draws, bundles in blocks:
-        columns = _unbundled(bundles)
-        weights = _less(residuals, finished, columns) + 1j
-        # Row 0 of a table takes what lies outside a tree's sample.
-        tables = [np.zeros((1 + len(first_cells), int(c.max()) + 1), complex) for c, _ in bundles]
-        index_type = np.min_scalar_type(max(table.size for table in tables))
-        for (splits, values), (factor, shift, most), first in zip(growing, samples, first_leaves):
-            leaves = _leaves(splits, columns)
-            rows = (leaves.astype(index_type) + int(1 + first)) * (draws * factor + shift <= most)
-            for table, (codes, _) in zip(tables, bundles):
-                np.add.at(table.ravel(), rows * table.shape[1] + codes, weights)
-            weights.real -= values.take(leaves)
+    first_cells = np.arange(sum(len(values) for _, values, _ in growing))[:, None] * starts[-1]
+    cells = np.zeros(len(first_cells) * starts[-1], complex)
+    for residuals, draws, bundles, runs in blocks:
+        columns = _unbundled(bundles, runs)
+        residuals = _less(residuals, finished, columns)
+        tables = _by_combination(residuals, draws, bundles, columns, growing)
         for table, (_, members) in zip(tables, bundles):
             for feature, bins in members.items():
-                np.add.at(cells, (first_cells + starts[feature] + bins).ravel(), table[1:].ravel())
+                np.add.at(cells, (first_cells + (starts[feature] + bins)).ravel(), table.ravel())
+    yield _packed(cells)
+
+
+def _packed(cells: np.ndarray) -> tuple:
     is_filled = cells.imag > 0
     filled = cells[is_filled]
-    yield len(cells), np.packbits(is_filled), filled.real.copy(), _narrow(filled.imag.astype(int))
+    return len(cells), np.packbits(is_filled), filled.real.copy(), _narrow(filled.imag.astype(int))
 
 
 def spread(found: tuple | np.ndarray) -> np.ndarray:
@@ -170,10 +278,10 @@ def merged(some: tuple | np.ndarray, more: tuple | np.ndarray) -> np.ndarray:
 
 def errors(batches: Iterable[pa.RecordBatch], trees: Sequence[tuple]) -> Iterator[pa.RecordBatch]:
     """Sum the squared and the absolute errors of rows of label and features after every tree."""
-    for residuals, *columns in _in_blocks(batches):
+    for residuals, *columns in _in_blocks(batches, _SLICE_ROWS):
         sums = []
-        for number, (splits, values) in enumerate(trees):
-            residuals = residuals - np.take(values, _leaves(splits, columns))
+        for number, (split, values) in enumerate(trees):
+            residuals = residuals - _looked_up(values, _leaves(split, columns))
             both = {"squared": np.square(residuals).sum(), "absolute": abs(residuals).sum()}
             sums.append({"tree": number, "n": len(residuals), **both})
         yield pa.RecordBatch.from_pylist(sums)

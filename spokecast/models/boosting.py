@@ -13,6 +13,7 @@ import time
 import uuid
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -229,13 +230,14 @@ def _for_tasks(spark: SparkSession, trees: GBTRegressionModel) -> list[tuple]:
     plain = [([], []) for _ in weights]
     for node in sorted(_nodes(spark, trees).collect(), key=lambda node: node.id):
         splits, values = plain[node.treeID]
+        values.append(weights[node.treeID] * node.prediction)
         if node.leftChild < 0:
             splits.append(blocks.LEAF)
-            values.append(weights[node.treeID] * node.prediction)
         else:
             (cut,) = node.split.leftCategoriesOrThreshold
             splits.append((node.split.featureIndex, cut, node.leftChild, node.rightChild))
-    return plain
+    nested = ((*blocks.nested(splits), values) for splits, values in plain)
+    return [(split, np.take(values, leaves)) for split, leaves, values in nested]
 
 
 def learning_curve(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ _TOTALS_PER_MERGE = 32
 # Tasks apply the latest trees anew in every job, until there are so many that residuals are cached.
 _TREES_PER_CACHE = 8
 
-# After so many caches the next one is computed from the labels, which keeps the lineage short.
+# One of so many caches skips those since the last such one, which keeps the lineage short.
 _LONGEST_LINEAGE = 12
 
 # Gains within this share of each other tie, so that the order of a sum picks no split.
@@ -75,10 +75,12 @@ class Tree:
 
     def for_tasks(self) -> tuple:
         """The tree as ``blocks`` takes it."""
-        return list(self.splits), self.weight * np.array(list(map(self.value, self.leaves())))
+        split, leaves = blocks.nested(self.splits)
+        return split, self.weight * np.array(list(map(self.value, leaves)))
 
     def add_level(self, cells: np.ndarray, starts: np.ndarray) -> None:
-        """Split each leaf where that gains most, given a row of totals by bin for each."""
+        """Split each leaf where that gains most, given its totals by bin, from left to right."""
+        cells = cells[np.argsort(blocks.nested(self.splits)[1])]
         feature_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
         low = np.hstack([part.cumsum(axis=1) for part in np.hsplit(cells, starts[1:-1])])
         high = low[:, starts[feature_of + 1] - 1] - low
@@ -112,38 +114,38 @@ class Tree:
 class _Residuals:
     """The cached blocks, with residuals that lag at most a few trees behind."""
 
-    def __init__(self, labelled: RDD) -> None:
-        self._labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
-        self._caches, self._applied, self._lineage = [labelled], 0, 0
+    def __init__(self, labelled: RDD, trees: int) -> None:
+        self._caches = {0: labelled.persist(StorageLevel.MEMORY_AND_DISK)}
+        self._strides = [_TREES_PER_CACHE]
+        while self._strides[-1] * _LONGEST_LINEAGE < trees:
+            self._strides.append(self._strides[-1] * _LONGEST_LINEAGE)
         self._merges = max(1, math.ceil(math.log(labelled.getNumPartitions(), _TOTALS_PER_MERGE)))
 
     def totals(self, finished: list[tuple], growing: list[Tree], starts: np.ndarray) -> list:
         """For each growing tree its totals by leaf and bin, from one job over all rows."""
-        if len(finished) - self._applied >= _TREES_PER_CACHE:
+        applied, *anchors = (len(finished) // stride * stride for stride in self._strides)
+        if applied not in self._caches:
             self._advance(finished)
         total = partial(
             blocks.totals,
-            finished=finished[self._applied :],
-            growing=[tree.for_tasks() for tree in growing],
-            samples=[tree.sample for tree in growing],
+            finished=finished[applied:],
+            growing=[(*tree.for_tasks(), tree.sample) for tree in growing],
             starts=starts,
         )
-        found = self._caches[-1].mapPartitions(total).treeReduce(blocks.merged, self._merges)
-        if len(self._caches) > 2:
-            self._caches.pop(1).unpersist()
+        found = self._caches[applied].mapPartitions(total).treeReduce(blocks.merged, self._merges)
+        for outdated in self._caches.keys() - {applied, *anchors}:
+            self._caches.pop(outdated).unpersist()
         ends = np.cumsum([len(tree.leaves()) for tree in growing])
         return np.vsplit(blocks.spread(found).reshape(-1, starts[-1]), ends[:-1])
 
     def _advance(self, finished: list[tuple]) -> None:
-        source = self._caches[-1]
-        if self._lineage == _LONGEST_LINEAGE:
-            source, self._applied, self._lineage = self._labelled, 0, 0
-        advanced = source.map(partial(blocks.advanced, trees=finished[self._applied :]))
-        self._caches.append(advanced.persist(StorageLevel.MEMORY_AND_DISK))
-        self._applied, self._lineage = len(finished), self._lineage + 1
+        count = len(finished)
+        since = count - max(stride for stride in self._strides if count % stride == 0)
+        advanced = self._caches[since].map(partial(blocks.advanced, trees=finished[since:]))
+        self._caches[count] = advanced.persist(StorageLevel.MEMORY_AND_DISK)
 
     def close(self) -> None:
-        for cache in self._caches:
+        for cache in self._caches.values():
             cache.unpersist()
 
 
@@ -154,7 +156,7 @@ def grow_trees(
     cuts, count = _cuts(rows, inputs, boosting.bins)
     starts = np.cumsum([0, *(len(each) + 1 for each in cuts)])
     trees, finished = [], []
-    with closing(_Residuals(_blocks(rows, inputs, cuts, count))) as residuals:
+    with closing(_Residuals(_blocks(rows, inputs, cuts, count), boosting.trees)) as residuals:
         while len(finished) < boosting.trees:
             # The first tree is not shrunk, so nothing overlaps with it.
             may_start = len(trees) == len(finished) or (boosting.overlap and finished)
@@ -194,20 +196,20 @@ def _cuts(rows: DataFrame, inputs: Sequence[str], bins: int) -> tuple[list[np.nd
 def _blocks(rows: DataFrame, inputs: Sequence[str], cuts: list[np.ndarray], count: int) -> RDD:
     """Bin the rows. Draws follow from content, so a seed picks the same samples on every cluster.
 
-    A station's year stays together, which lets the features of a station share a column.
+    A station's days stay together, which lets the features of a station share a column.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(count / _MOST_ROWS_PER_TASK / cores)
     tasks = min(math.ceil(count / _FEWEST_ROWS_PER_TASK), waves * cores)
     keys = [name for name in (*STATION_DAY, "hour") if name in rows.columns]
-    group = list(inputs)
+    group = together = list(inputs)
     if set(STATION_DAY) <= set(keys):
         rows = rows.withColumns({"_station": F.xxhash64("station_name"), "_year": F.year("date")})
-        group = ["_station", "_year"]
+        group, together = ["_station", "_year"], ["_station"]
     order = [name for name in keys if name != "station_name"]
     number = F.row_number().over(Window.partitionBy(*group).orderBy(*order, LABEL, *inputs))
     return (
-        rows.repartition(tasks, *group)
+        rows.repartition(tasks, *together)
         .select(F.col(LABEL).cast("double"), F.hash(*group, number).alias("draw"), *inputs)
         .mapInArrow(partial(blocks.binned, cuts=cuts), "block binary")
         .rdd.map(lambda row: pickle.loads(row.block))

@@ -1,10 +1,14 @@
 """Growing boosted trees: right splits and values from all rows, in few jobs."""
 
+import pickle
 import uuid
 from dataclasses import replace
+from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor
@@ -165,3 +169,62 @@ def test_the_learning_curve_equals_that_of_spark_ml_and_stores_no_rows(days, mon
         assert curve[f"{name}_mae"] == pytest.approx(absolute, rel=1e-9)
     untested = boosting.learning_curve(model, train, test.limit(0))
     assert untested.select("test_rmse", "is_best").collect() == [(None, False)] * 5
+
+
+def random_tree(random, depth, bins):
+    """A full tree with random splits, and the leaf that a plain walk finds for each row."""
+    inner = 2**depth - 1
+    features, cuts = random.integers(len(bins), size=inner), random.integers(8, size=inner)
+    splits = [(int(features[n]), int(cuts[n]), 2 * n + 1, 2 * n + 2) for n in range(inner)]
+    rows, node = np.arange(bins.shape[1]), np.zeros(bins.shape[1], int)
+    for _ in range(depth):
+        node = 2 * node + 1 + (bins[features[node], rows] > cuts[node])
+    split, _ = blocks.nested(splits + [blocks.LEAF] * (inner + 1))
+    return split, random.normal(size=inner + 1), node - inner
+
+
+@pytest.mark.parametrize("depths", [(4, 3, 2, 1, 0), (9, 8, 7)])
+def test_growing_trees_get_plain_totals_from_three_passes(depths, monkeypatch):
+    random, count = np.random.default_rng(2), 5003
+    bins = np.vstack([np.arange(count) // 600, random.integers(9, size=(4, count))])
+    labels, draws = random.normal(size=count), random.integers(2**32, size=count, dtype=np.uint32)
+    rows = pa.record_batch([labels, draws, *bins], names=list("abcdefg"))
+    (packed,) = blocks.binned([rows], [np.arange(8) + 0.5] * 5)
+    growing, wanted = [], []
+    for depth in depths:
+        split, values, leaves = random_tree(random, depth, bins)
+        factor, shift, most = sample = growth.Tree(depth, Boosting()).sample
+        cells = np.zeros((len(values), 5, 9), complex)
+        for row in np.flatnonzero(draws * factor + shift <= most):
+            cells[leaves[row], range(5), bins[:, row]] += labels[row] + 1j
+        growing.append((split, values, sample))
+        wanted.extend(cells.ravel())
+        labels = labels - values[leaves]
+
+    added = []
+
+    def add_at(table, places, weights):
+        added.append(len(places))
+        np.add.at(table, places, weights)
+
+    counting = SimpleNamespace(**vars(np) | {"add": SimpleNamespace(at=add_at)})
+    monkeypatch.setattr(blocks, "np", counting)
+    _, _, bundles, _ = block = pickle.loads(packed["block"][0].as_py())
+    (found,) = blocks.totals([block], [], growing, np.arange(6) * 9)
+    assert np.allclose(blocks.spread(found), wanted, rtol=0, atol=1e-10)
+    assert added.count(count) == 3 * len(bundles)
+
+
+def test_cached_residuals_never_start_over_from_the_labels(days, monkeypatch):
+    applied = []
+
+    def recording(function, **arguments):
+        if function is blocks.advanced:
+            applied.append(len(arguments["trees"]))
+        return partial(function, **arguments)
+
+    monkeypatch.setattr(growth, "partial", recording)
+    monkeypatch.setattr(growth, "_TREES_PER_CACHE", 1)
+    monkeypatch.setattr(growth, "_LONGEST_LINEAGE", 4)
+    fit(days, Boosting(trees=13, depth=1))
+    assert applied == [1, 1, 1, 4] * 3
