@@ -113,6 +113,24 @@ def _width(members: dict[int, np.ndarray]) -> int:
     return len(next(iter(members.values())))
 
 
+def restricted(block: tuple, features: Sequence[int]) -> tuple:
+    """The block with only the given features, which are numbered in that order."""
+
+    def renumbered(by_feature: dict) -> dict:
+        return {new: by_feature[old] for new, old in enumerate(features) if old in by_feature}
+
+    residuals, draws, bundles, runs = block
+    kept = []
+    for codes, members in bundles:
+        if len(members := renumbered(members)) == 1:
+            # The combinations of a lone feature are its bins.
+            ((feature, bins),) = members.items()
+            kept.append((bins[codes], {feature: _narrow(np.arange(int(bins.max()) + 1))}))
+        elif members:
+            kept.append((codes, members))
+    return residuals, draws, kept, renumbered(runs)
+
+
 def _unbundled(bundles: list[tuple], runs: dict[int, tuple]) -> list[np.ndarray]:
     columns = {feature: np.repeat(*run) for feature, run in runs.items()}
     for codes, members in bundles:

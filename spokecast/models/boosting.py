@@ -11,6 +11,7 @@ import logging
 import math
 import time
 import uuid
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -56,15 +57,31 @@ def fit_demand_model(
     weather medians; pass them to share one result among models. Weather and surroundings that the
     rows lack are left out of the model.
     """
-    features = features_of(feature_set, train.columns)
-    encoder = _encoder(features, weather_medians(train) if fills is None else fills)
-    numbers = encoder[0].transform(_training_rows(train, features))
-    trees, cuts = grow_trees(numbers, encoder[1].getInputCols(), boosting)
-    return PipelineModel([*encoder, _as_spark_model(train.sparkSession, trees, cuts, boosting)])
+    return fit_demand_models(train, [feature_set], boosting, fills)[feature_set]
+
+
+def fit_demand_models(
+    train: DataFrame,
+    feature_sets: Sequence[str],
+    boosting: Boosting = Boosting(),
+    fills: Fills | None = None,
+) -> dict[str, PipelineModel]:
+    """``fit_demand_model`` for one or more feature sets, which share the binning of the rows."""
+    spark, fills = train.sparkSession, weather_medians(train) if fills is None else fills
+    features = [features_of(name, train.columns) for name in feature_sets]
+    in_any = tuple(dict.fromkeys(name for own in features for name in own))
+    numbers = _encoder(in_any, fills)[0].transform(_training_rows(train, in_any))
+    encoders = [_encoder(own, fills) for own in features]
+    grown = grow_trees(numbers, [assembler.getInputCols() for _, assembler in encoders], boosting)
+    models = together(spark, *(partial(_as_spark_model, spark, *each, boosting) for each in grown))
+    return {
+        name: PipelineModel([*encoder, trees])
+        for name, encoder, trees in zip(feature_sets, encoders, models, strict=True)
+    }
 
 
 def _as_spark_model(
-    spark: SparkSession, trees: list[Tree], cuts: list, boosting: Boosting
+    spark: SparkSession, trees: Sequence[Tree], cuts: list, boosting: Boosting
 ) -> GBTRegressionModel:
     """Hand the trees to Spark ML, by writing the tables from which it loads a model."""
     settings = {

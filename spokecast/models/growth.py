@@ -27,6 +27,7 @@ from spokecast.models.matrix import LABEL
 from spokecast.operators.ranking import with_running_totals
 from spokecast.operators.staging import stage
 from spokecast.schemas import STATION_DAY
+from spokecast.session import together
 from spokecast.settings import Boosting
 
 # Every tree is a job, so tiny partitions only add overhead and huge ones are slow to recompute.
@@ -150,13 +151,34 @@ class _Residuals:
 
 
 def grow_trees(
-    rows: DataFrame, inputs: Sequence[str], boosting: Boosting
-) -> tuple[list[Tree], list[np.ndarray]]:
-    """Fit trees to the label of one or more rows. Also returns each input's cuts between bins."""
+    rows: DataFrame, input_sets: Sequence[Sequence[str]], boosting: Boosting
+) -> list[tuple[list[Tree], list[np.ndarray]]]:
+    """For each set of inputs, trees fitted to the label of one or more rows, and its bins' cuts.
+
+    The rows are binned once for all sets, whose trees then grow side by side.
+    """
+    inputs = list(dict.fromkeys(name for names in input_sets for name in names))
     cuts, count = _cuts(rows, inputs, boosting.bins)
+    labelled = _blocks(rows, inputs, cuts, count)
+    if len(input_sets) == 1:
+        return [_grow(labelled, cuts, boosting)]
+
+    def grow(names: Sequence[str]) -> tuple:
+        features = [inputs.index(name) for name in names]
+        own = labelled.map(partial(blocks.restricted, features=features))
+        return _grow(own, [cuts[feature] for feature in features], boosting)
+
+    try:
+        labelled.persist(StorageLevel.MEMORY_AND_DISK).count()
+        return together(rows.sparkSession, *(partial(grow, names) for names in input_sets))
+    finally:
+        labelled.unpersist()
+
+
+def _grow(labelled: RDD, cuts: list[np.ndarray], boosting: Boosting) -> tuple[list[Tree], list]:
     starts = np.cumsum([0, *(len(each) + 1 for each in cuts)])
     trees, finished = [], []
-    with closing(_Residuals(_blocks(rows, inputs, cuts, count), boosting.trees)) as residuals:
+    with closing(_Residuals(labelled, boosting.trees)) as residuals:
         while len(finished) < boosting.trees:
             # The first tree is not shrunk, so nothing overlaps with it.
             may_start = len(trees) == len(finished) or (boosting.overlap and finished)
@@ -202,14 +224,14 @@ def _blocks(rows: DataFrame, inputs: Sequence[str], cuts: list[np.ndarray], coun
     waves = math.ceil(count / _MOST_ROWS_PER_TASK / cores)
     tasks = min(math.ceil(count / _FEWEST_ROWS_PER_TASK), waves * cores)
     keys = [name for name in (*STATION_DAY, "hour") if name in rows.columns]
-    group = together = list(inputs)
+    group = place = list(inputs)
     if set(STATION_DAY) <= set(keys):
         rows = rows.withColumns({"_station": F.xxhash64("station_name"), "_year": F.year("date")})
-        group, together = ["_station", "_year"], ["_station"]
+        group, place = ["_station", "_year"], ["_station"]
     order = [name for name in keys if name != "station_name"]
     number = F.row_number().over(Window.partitionBy(*group).orderBy(*order, LABEL, *inputs))
     return (
-        rows.repartition(tasks, *together)
+        rows.repartition(tasks, *place)
         .select(F.col(LABEL).cast("double"), F.hash(*group, number).alias("draw"), *inputs)
         .mapInArrow(partial(blocks.binned, cuts=cuts), "block binary")
         .rdd.map(lambda row: pickle.loads(row.block))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial, reduce
 from typing import NamedTuple
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from spokecast.models import matrix
 from spokecast.models.boosting import (
     fit_demand_model,
+    fit_demand_models,
     importances,
     learning_curve,
     load_model,
@@ -94,12 +95,42 @@ def fitted_model(
 
     A saved model of another recipe is left as it is, unless ``replace`` is set.
     """
+    recipe = experiment.recipe(feature_set, boosting)
+    if (model := _saved_model(workspace, feature_set, recipe)) is None:
+        model = experiment.fit(feature_set, boosting)
+        _save_model(workspace, feature_set, model, recipe, replace)
+    return model
+
+
+def fitted_models(
+    workspace: Workspace, experiment: Experiment, feature_sets: Sequence[str], boosting: Boosting
+) -> dict[str, PipelineModel]:
+    """``fitted_model`` for several feature sets. Their rows are read and binned only once."""
+
+    def for_each(names: Sequence[str], run: Callable) -> dict:
+        return dict(zip(names, together(workspace.spark, *(partial(run, name) for name in names))))
+
+    recipes = for_each(feature_sets, lambda name: experiment.recipe(name, boosting))
+    models = for_each(feature_sets, lambda name: _saved_model(workspace, name, recipes[name]))
+    if missing := [name for name, model in models.items() if model is None]:
+        models |= fit_demand_models(experiment.train, missing, boosting, experiment.fills)
+        for_each(missing, lambda name: _save_model(workspace, name, models[name], recipes[name]))
+    return models
+
+
+def _saved_model(workspace: Workspace, feature_set: str, recipe: str) -> PipelineModel | None:
     spark, path = workspace.spark, model_path(workspace, feature_set)
-    recipe, saved_recipe = experiment.recipe(feature_set, boosting), f"{path}/{_RECIPE}"
+    saved_recipe = f"{path}/{_RECIPE}"
     if files.exists(spark, saved_recipe) and files.read_text(spark, saved_recipe) == recipe:
         log.info("Using the model at %s", path)
         return load_model(spark, path)
-    model = experiment.fit(feature_set, boosting)
+    return None
+
+
+def _save_model(
+    workspace: Workspace, feature_set: str, model: PipelineModel, recipe: str, replace: bool = False
+) -> None:
+    spark, path = workspace.spark, model_path(workspace, feature_set)
 
     def save(target: str) -> None:
         model.save(target)
@@ -107,7 +138,6 @@ def fitted_model(
 
     if replace or not files.exists(spark, path):
         files.publish(spark, path, save, at_once=True)
-    return model
 
 
 def ensure_model(
@@ -312,9 +342,10 @@ def feature_set_ablation(
     experiment = stored_experiment(workspace, data_dir, "full", split)
     train_rows, training_mean = experiment.train.agg(F.count("*"), F.avg(matrix.LABEL)).first()
     off_the_mean = F.col("y") - F.lit(training_mean).cast("double")
+    models = fitted_models(workspace, experiment, matrix.DAILY_FEATURE_SETS, boosting)
 
     def scores(name: str) -> DataFrame:
-        scored = experiment.score(name, fitted_model(workspace, experiment, name, boosting))
+        scored = experiment.score(name, models[name])
         return scored.selectExpr("departure_count AS y", "error AS e").agg(
             F.lit(train_rows).cast("bigint").alias("train_rows"),
             F.count("*").alias("test_rows"),

@@ -228,3 +228,11 @@ def test_cached_residuals_never_start_over_from_the_labels(days, monkeypatch):
     monkeypatch.setattr(growth, "_LONGEST_LINEAGE", 4)
     fit(days, Boosting(trees=13, depth=1))
     assert applied == [1, 1, 1, 4] * 3
+
+
+def test_models_fitted_together_equal_those_fitted_alone(days):
+    settings = Boosting(trees=10)
+    models = boosting.fit_demand_models(days, ["no_location", "location"], settings, fills={})
+    for name, model in models.items():
+        alone = boosting.fit_demand_model(days, name, settings, fills={})
+        assert predictions(model, days) == pytest.approx(predictions(alone, days), rel=1e-9)

@@ -57,6 +57,7 @@ def results(spark, sample_dir, out_dir):
     )
     with pytest.MonkeyPatch.context() as patch:
         patch.delattr(training, "fit_demand_model")
+        patch.delattr(training, "fit_demand_models")
         patch.delattr("spokecast.plans.features.build_features")
         analyses = run_all(
             training.feature_set_ablation,
