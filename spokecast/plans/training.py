@@ -319,12 +319,8 @@ def feature_importance(
     """Rank and export the features of the four daily models, labelled by kind."""
     workspace = Workspace(spark, out_dir)
     experiment = stored_experiment(workspace, data_dir, "full", split)
-
-    def ranked(name: str) -> DataFrame:
-        model = fitted_model(workspace, experiment, name, boosting)
-        return _export_importances(workspace, name, model)
-
-    return _per_feature_set(spark, ranked)
+    models = fitted_models(workspace, experiment, matrix.DAILY_FEATURE_SETS, boosting)
+    return _per_feature_set(spark, lambda name: _export_importances(workspace, name, models[name]))
 
 
 def feature_set_ablation(

@@ -27,3 +27,8 @@ def test_the_ablation_bins_the_rows_once(spark, awkward_dir, fits):
     scores = training.feature_set_ablation(spark, awkward_dir, boosting=ONE_TREE)
     assert [name for (name,) in tuples(scores, "feature_set")] == sorted(matrix.DAILY_FEATURE_SETS)
     assert len(fits) == 1
+
+
+def test_the_importances_bin_the_rows_once(spark, awkward_dir, fits):
+    assert training.feature_importance(spark, awkward_dir, boosting=ONE_TREE).count() == 86
+    assert len(fits) == 1
