@@ -15,6 +15,7 @@ from spokecast.plans import demand, training
 from spokecast.plans.features import stored_features
 from spokecast.session import together
 from spokecast.settings import Boosting, YearSplit
+from spokecast.sources import files
 from spokecast.sources.tables import input_sources
 from spokecast.sources.workspace import Stage, Workspace
 
@@ -75,11 +76,15 @@ def saved_model_validation(
     workspace = Workspace(spark, out_dir)
     features = stored_features(workspace, data_dir, True, split)
     is_history = F.col("year") < split.test_year
+    paths = {name: training.model_path(workspace, name) for name in feature_sets}
+    if missing := [name for name, path in paths.items() if not files.exists(spark, path)]:
+        training.require_daily(*missing)
+        experiment = training.Experiment.prepare(features, split)
+        training.fitted_models(workspace, experiment, missing, boosting)
 
     def residuals(feature_set: str) -> DataFrame:
-        path = training.ensure_model(workspace, data_dir, feature_set, boosting, split)
         clip = feature_set in matrix.CLIPPED_FEATURE_SETS
-        scored = predict(load_model(spark, path), features.where(~is_history), clip)
+        scored = predict(load_model(spark, paths[feature_set]), features.where(~is_history), clip)
         return evaluation.with_residuals(scored).withColumn("feature_set", F.lit(feature_set))
 
     scored = together(spark, *(partial(residuals, name) for name in feature_sets))

@@ -151,9 +151,15 @@ def ensure_model(
     return path
 
 
+def require_daily(*feature_sets: str) -> None:
+    """Refuse the feature sets that a table of station-days cannot train."""
+    for name in feature_sets:
+        if name not in matrix.DAILY_FEATURE_SETS:
+            raise ValueError(f"Choose a feature set from {matrix.DAILY_FEATURE_SETS}: {name!r}")
+
+
 def _needs_places(feature_set: str) -> bool:
-    if feature_set not in matrix.DAILY_FEATURE_SETS:
-        raise ValueError(f"Choose a feature set from {matrix.DAILY_FEATURE_SETS}: {feature_set!r}")
+    require_daily(feature_set)
     return PARK_AREA in matrix.FEATURE_SETS[feature_set]
 
 

@@ -3,9 +3,9 @@
 import pytest
 
 from spokecast.models import boosting, matrix
-from spokecast.plans import training
+from spokecast.plans import monitoring, training
 from spokecast.settings import Boosting
-from tests.builders import tuples
+from tests.builders import tuples, written_files
 
 ONE_TREE = Boosting(trees=1)
 
@@ -32,3 +32,13 @@ def test_the_ablation_bins_the_rows_once(spark, awkward_dir, fits):
 def test_the_importances_bin_the_rows_once(spark, awkward_dir, fits):
     assert training.feature_importance(spark, awkward_dir, boosting=ONE_TREE).count() == 86
     assert len(fits) == 1
+
+
+def test_the_validation_stores_and_bins_the_features_once(spark, awkward_dir, tmp_path, fits):
+    monitoring.saved_model_validation(spark, awkward_dir, tmp_path, boosting=ONE_TREE)
+    assert (tmp_path / "demand_features_poi").exists()
+    assert not (tmp_path / "demand_features").exists()
+    saved = written_files(tmp_path / "location_model")
+    monitoring.saved_model_validation(spark, awkward_dir, tmp_path, boosting=Boosting(trees=2))
+    assert written_files(tmp_path / "location_model") == saved
+    assert len(fits) == 1
