@@ -379,8 +379,8 @@ def trained_model_comparison(
         .drop("is_valid")
         .join(experiment.test, list(STATION_DAY), "left_semi")
     )
-    model_of = partial(fitted_model, workspace, experiment, boosting=boosting)
-    trained = _per_feature_set(spark, lambda name: experiment.score(name, model_of(name)))
+    models = fitted_models(workspace, experiment, matrix.DAILY_FEATURE_SETS, boosting)
+    trained = _per_feature_set(spark, lambda name: experiment.score(name, models[name]))
     residuals = (
         trained.join(seasonal, list(STATION_DAY), "left_semi")
         .withColumnRenamed("feature_set", "model_name")

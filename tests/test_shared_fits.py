@@ -42,3 +42,8 @@ def test_the_validation_stores_and_bins_the_features_once(spark, awkward_dir, tm
     monitoring.saved_model_validation(spark, awkward_dir, tmp_path, boosting=Boosting(trees=2))
     assert written_files(tmp_path / "location_model") == saved
     assert len(fits) == 1
+
+
+def test_the_comparison_with_the_baseline_bins_the_rows_once(spark, awkward_dir, fits):
+    training.trained_model_comparison(spark, awkward_dir, boosting=ONE_TREE).collect()
+    assert [[len(inputs) for inputs in fit] for fit in fits] == [[18, 15, 25, 28]]
