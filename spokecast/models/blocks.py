@@ -13,7 +13,9 @@ from __future__ import annotations
 import math
 import pickle
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,23 +26,32 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LEAF = (-1, 0, -1, -1)
 
 # Rows are bundled and totalled by the block, and worked on in slices that fit a processor's cache.
-_BLOCK_ROWS, _SLICE_ROWS = 256_000, 64_000
+_BLOCK_ROWS, _SLICE_ROWS = 400_000, 32_000
 
 # A bundle's combination costs about as much as so many of its rows, and so many more per feature.
-_ROWS_PER_COMBINATION, _ROWS_PER_MEMBER = 100, 20
+_ROWS_PER_COMBINATION, _ROWS_PER_MEMBER = 600, 20
 _MOST_COMBINATIONS = 2048
 
 # Trees are totalled together while they cut the rows into no more groups than this.
 _MOST_GROUPS = 64
 
+# Picking out the other rows pays if that spares at least this share of a block.
+_LEAST_SPARED_SHARE = 0.25
+
+# Neighbouring trees share many splits, so the outcomes of the latest ones are kept, at a bit a row.
+_KEPT_SPLITS = 256
+
+# Just under the largest size to which the C library's allocator adapts.
+_REUSED_BYTES = 31 * 2**20
+
 
 def _in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[np.ndarray]]:
-    """The columns of ``size`` rows at a time, whatever the size of the batches."""
+    """The columns of ``size`` rows at a time. A short remainder joins the last block."""
     held = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         held = rows if held is None else pa.concat_tables([held, rows])
-        while len(held) >= size:
+        while len(held) >= 1.5 * size:
             yield [column.to_numpy() for column in held.slice(0, size).columns]
             held = held.slice(size)
     if held:
@@ -131,15 +142,26 @@ def restricted(block: tuple, features: Sequence[int]) -> tuple:
     return residuals, draws, kept, renumbered(runs)
 
 
-def _unbundled(bundles: list[tuple], runs: dict[int, tuple]) -> list[np.ndarray]:
-    columns = {feature: np.repeat(*run) for feature, run in runs.items()}
-    for codes, members in bundles:
-        if len(members) == 1:
-            columns |= dict.fromkeys(members, codes)
-        elif missing := members.keys() - columns.keys():
-            wide = codes.astype(np.intp)
-            columns |= {feature: _looked_up(members[feature], wide) for feature in missing}
-    return [columns[feature] for feature in range(len(columns))]
+def _unbundled(bundles: list[tuple], runs: dict[int, tuple]) -> Callable[[int], np.ndarray]:
+    """A function for the bins of a feature, which are unpacked when they are first asked for."""
+    bundle_of = {feature: bundle for bundle in bundles for feature in bundle[1]}
+
+    @cache
+    def column(feature: int) -> np.ndarray:
+        if feature in runs:
+            return np.repeat(*runs[feature])
+        codes, members = bundle_of[feature]
+        return codes if len(members) == 1 else _translated(members[feature], codes)
+
+    return column
+
+
+def _slices(count: int) -> list[slice]:
+    return [slice(first, first + _SLICE_ROWS) for first in range(0, count, _SLICE_ROWS)]
+
+
+def _translated(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.concatenate([_looked_up(table, places[rows]) for rows in _slices(len(places))])
 
 
 def _looked_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -156,41 +178,59 @@ def nested(splits: Sequence[tuple], node: int = 0) -> tuple[tuple | None, list[i
     if left < 0:
         return None, [node]
     (low, before), (high, after) = nested(splits, left), nested(splits, right)
-    # Leaves are numbered in bytes, unless a wider number widens the sum.
-    count = len(before) if len(before + after) <= 256 else np.uint32(len(before))
-    return (feature, cut, count, low, high), before + after
-
-
-def _leaves(split: tuple | None, columns: Sequence[np.ndarray]) -> np.ndarray | int:
-    """The number of each row's leaf. Comparing whole columns is faster than picking rows."""
-    if split is None:
-        return 0
-    feature, cut, leaves_on_left, left, right = split
-    goes_right = (columns[feature] > cut).view(np.uint8)
-    if left is None and right is None:
-        return goes_right
-    numbers = (_leaves(right, columns) + leaves_on_left) * goes_right
-    return numbers if left is None else np.maximum(numbers, _leaves(left, columns), out=numbers)
-
+    return (feature, cut, len(before), low, high), before + after
 
-def _slices(columns: Sequence[np.ndarray]) -> Iterator[tuple[slice, list[np.ndarray]]]:
-    for first in range(0, len(columns[0]), _SLICE_ROWS):
-        rows = slice(first, first + _SLICE_ROWS)
-        yield rows, [column[rows] for column in columns]
 
+def _leaf_finder(column: Callable[[int], np.ndarray], count: int) -> Callable:
+    """A function from a tree's root to the number of the leaf of each of ``count`` rows.
 
-def _less(residuals: np.ndarray, trees: Sequence[tuple], columns: Sequence) -> np.ndarray:
+    A set of rows is a bit per row, so that one operation on a byte sends eight rows past a node.
+    """
+    all_rows = np.packbits(np.ones(count, bool))
+
+    @lru_cache(_KEPT_SPLITS)
+    def above(feature: int, cut: float) -> np.ndarray:
+        return np.packbits(column(feature) > cut)
+
+    def leaves(root: tuple | None) -> np.ndarray:
+        # A row has the number of the first leaf below its node, which only a right turn changes.
+        digits, pending = {}, [(root, 0, all_rows)] if root else []
+        while pending:
+            (feature, cut, leaves_on_left, left, right), first, rows = pending.pop()
+            goes_right, changed = rows & above(feature, cut), first ^ (first + leaves_on_left)
+            for digit in range(changed.bit_length()):
+                if changed >> digit & 1:
+                    digits[digit] = digits[digit] ^ goes_right if digit in digits else goes_right
+            if left:
+                pending.append((left, first, rows ^ goes_right))
+            if right:
+                pending.append((right, first + leaves_on_left, goes_right))
+        numbers = np.zeros(count, np.min_scalar_type(1 << max(digits, default=0)))
+        for digit in range(max(digits, default=-1), -1, -1):
+            numbers += numbers
+            numbers |= np.unpackbits(digits[digit], count=count)
+        return numbers
+
+    return leaves
+
+
+def _take_off(residuals: np.ndarray, values: np.ndarray, leaves: np.ndarray) -> None:
+    for rows in _slices(len(residuals)):
+        residuals[rows] -= _looked_up(values, leaves[rows])
+
+
+def _less(residuals: np.ndarray, trees: Sequence[tuple], leaves: Callable) -> np.ndarray:
     residuals = residuals.copy()
-    for rows, part in _slices(columns):
-        for split, values in trees:
-            residuals[rows] -= _looked_up(values, _leaves(split, part))
+    for split, values in trees:
+        _take_off(residuals, values, leaves(split))
     return residuals
 
 
 def advanced(block: tuple, trees: Sequence[tuple]) -> tuple:
     """The block with the predictions of the trees taken off its residuals."""
     residuals, draws, bundles, runs = block
-    return _less(residuals, trees, _unbundled(bundles, runs)), draws, bundles, runs
+    leaves = _leaf_finder(_unbundled(bundles, runs), len(draws))
+    return _less(residuals, trees, leaves), draws, bundles, runs
 
 
 def _teams(growing: Sequence[tuple]) -> list[list[tuple]]:
@@ -209,6 +249,34 @@ def _groups(team: Sequence[tuple]) -> int:
     return math.prod(2 * len(values) for _, values, _ in team)
 
 
+def _grouped(team: Sequence[tuple], draws: np.ndarray, leaves: Callable) -> np.ndarray:
+    """The number of each row's group."""
+    groups = np.zeros(len(draws), np.min_scalar_type(_groups(team)))
+    for split, values, (factor, shift, most) in team:
+        mixed = draws * factor
+        mixed += shift
+        groups *= len(values)
+        groups += leaves(split)
+        groups += groups
+        groups += (mixed <= most).view(np.uint8)
+    return groups
+
+
+def _predicted(team: Sequence[tuple]) -> np.ndarray:
+    """What the trees of a team together predict for each group."""
+    predicted = np.zeros(1)
+    for _, values, _ in team:
+        predicted = (predicted[:, None] + values.repeat(2)).ravel()
+    return predicted
+
+
+def _worth_sparing(groups: np.ndarray) -> int | None:
+    """A group so large that it is better not visited. The choice changes no total."""
+    common = int(np.bincount(groups[:: len(groups) // 1000 + 1]).argmax())
+    rows = np.count_nonzero(groups == common)
+    return common if rows >= max(_SLICE_ROWS, _LEAST_SPARED_SHARE * len(groups)) else None
+
+
 def _by_leaf(table: np.ndarray, team: Sequence[tuple]) -> Iterator[np.ndarray]:
     """Turn a team's totals by group into those of each tree's sample by leaf.
 
@@ -223,32 +291,55 @@ def _by_leaf(table: np.ndarray, team: Sequence[tuple]) -> Iterator[np.ndarray]:
         yield from _by_leaf(table.sum(axis=0), later)
 
 
+def _by_group(
+    residuals: np.ndarray, groups: np.ndarray, count: int, bundles: list[tuple], spared: int | None
+) -> list[np.ndarray]:
+    """For each bundle the totals by group and combination, but none for the ``spared`` group."""
+    tables = [np.zeros((count, _width(members)), complex) for _, members in bundles]
+    widths = [np.min_scalar_type(table.size).type(table.shape[1]) for table in tables]
+    picked = None if spared is None else np.flatnonzero(groups != spared)
+
+    def part(column: np.ndarray, rows: slice) -> np.ndarray:
+        return column[rows] if picked is None else _looked_up(column, picked[rows])
+
+    all_weights, all_cells = np.full(_SLICE_ROWS, 1j), np.empty(_SLICE_ROWS, np.intp)
+    for rows in _slices(len(groups if picked is None else picked)):
+        own = part(groups, rows)
+        widened = {kind: own.astype(kind) for kind in {width.dtype for width in widths}}
+        weights, cells = all_weights[: len(own)], all_cells[: len(own)]
+        weights.real = part(residuals, rows)
+        for table, width, (codes, _) in zip(tables, widths, bundles):
+            cells[:] = widened[width.dtype] * width + part(codes, rows)
+            np.add.at(table.ravel(), cells, weights)
+    return tables
+
+
 def _by_combination(
     residuals: np.ndarray,
     draws: np.ndarray,
     bundles: list[tuple],
-    columns: Sequence[np.ndarray],
+    leaves: Callable,
     growing: Sequence[tuple],
 ) -> Iterator[np.ndarray]:
-    """For each bundle the totals by leaf and combination, from one pass over the rows per team."""
-    teams = _teams(growing)
-    tables = [[np.zeros((_groups(t), _width(m)), complex) for _, m in bundles] for t in teams]
-    spare = np.full(min(len(draws), _SLICE_ROWS), 1j)
-    for rows, part in _slices(columns):
-        left, weights = residuals[rows], spare[: len(part[0])]
-        for team, own in zip(teams, tables):
-            weights.real = left
-            groups = np.min_scalar_type(_groups(team)).type(0)
-            for split, values, (factor, shift, most) in team:
-                leaves, is_sampled = _leaves(split, part), draws[rows] * factor + shift <= most
-                groups = (groups * len(values) + leaves) * 2 + is_sampled.view(np.uint8)
-                if team is not teams[-1]:
-                    left = left - _looked_up(values, leaves)
-            groups = groups.astype(np.promote_types(groups.dtype, np.uint16))
-            for table, (codes, _) in zip(own, bundles):
-                width = np.min_scalar_type(table.size).type(table.shape[1])
-                np.add.at(table.ravel(), groups * width + codes[rows], weights)
-    for own in zip(*tables):
+    """For each bundle the totals by leaf and combination. The given residuals are changed.
+
+    Only the last team must visit all rows. The largest group of an earlier one holds what its other
+    groups lack of the next team's totals, once its predictions are added back to those.
+    """
+    teams, passes = _teams(growing), []
+    for team in teams:
+        groups, predicted = _grouped(team, draws, leaves), _predicted(team)
+        spared = None if team is teams[-1] else _worth_sparing(groups)
+        tables = _by_group(residuals, groups, len(predicted), bundles, spared)
+        passes.append((tables, predicted, spared))
+        if team is not teams[-1]:
+            _take_off(residuals, predicted, groups)
+    for (following, _, _), (tables, predicted, spared) in pairwise(reversed(passes)):
+        if spared is not None:
+            for table, whole in zip(tables, following):
+                table[spared] = whole.sum(axis=0) - table.sum(axis=0)
+                table[spared] += (predicted[:, None] * table.imag).sum(axis=0)
+    for own in zip(*(tables for tables, _, _ in passes)):
         yield np.vstack([found for pair in zip(own, teams) for found in _by_leaf(*pair)])
 
 
@@ -261,12 +352,14 @@ def totals(
     as a third part. It gets the rows of that sample, and the residuals that the finished trees and
     the growing ones before it leave.
     """
+    # Once it has freed so large an array, the allocator keeps its pages from block to block.
+    np.empty(_REUSED_BYTES, np.uint8)
     first_cells = np.arange(sum(len(values) for _, values, _ in growing))[:, None] * starts[-1]
     cells = np.zeros(len(first_cells) * starts[-1], complex)
     for residuals, draws, bundles, runs in blocks:
-        columns = _unbundled(bundles, runs)
-        residuals = _less(residuals, finished, columns)
-        tables = _by_combination(residuals, draws, bundles, columns, growing)
+        leaves = _leaf_finder(_unbundled(bundles, runs), len(draws))
+        residuals = _less(residuals, finished, leaves)
+        tables = _by_combination(residuals, draws, bundles, leaves, growing)
         for table, (_, members) in zip(tables, bundles):
             for feature, bins in members.items():
                 np.add.at(cells, (first_cells + (starts[feature] + bins)).ravel(), table.ravel())
@@ -296,10 +389,10 @@ def merged(some: tuple | np.ndarray, more: tuple | np.ndarray) -> np.ndarray:
 
 def errors(batches: Iterable[pa.RecordBatch], trees: Sequence[tuple]) -> Iterator[pa.RecordBatch]:
     """Sum the squared and the absolute errors of rows of label and features after every tree."""
-    for residuals, *columns in _in_blocks(batches, _SLICE_ROWS):
-        sums = []
+    for residuals, *columns in _in_blocks(batches, 2 * _SLICE_ROWS):
+        sums, leaves = [], _leaf_finder(columns.__getitem__, len(residuals))
         for number, (split, values) in enumerate(trees):
-            residuals = residuals - _looked_up(values, _leaves(split, columns))
+            residuals = residuals - _looked_up(values, leaves(split))
             both = {"squared": np.square(residuals).sum(), "absolute": abs(residuals).sum()}
             sums.append({"tree": number, "n": len(residuals), **both})
         yield pa.RecordBatch.from_pylist(sums)

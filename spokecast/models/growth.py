@@ -11,6 +11,7 @@ so they rest on the exact residuals.
 
 from __future__ import annotations
 
+import heapq
 import math
 import pickle
 from collections.abc import Sequence
@@ -33,6 +34,9 @@ from spokecast.settings import Boosting
 # Every tree is a job, so tiny partitions only add overhead and huge ones are slow to recompute.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 100_000, 4_000_000
 
+# Rows are hashed into so many lots per task, which are then dealt out by size.
+_LOTS_PER_TASK = 16
+
 # The totals of more tasks than this are first added up on the executors.
 _TOTALS_PER_MERGE = 32
 
@@ -215,6 +219,20 @@ def _cuts(rows: DataFrame, inputs: Sequence[str], bins: int) -> tuple[list[np.nd
     return cuts, sum(row.n for row in ranges if row.feature == 0)
 
 
+def _evenly(rows: DataFrame, tasks: int, keys: Sequence[str]) -> DataFrame:
+    """Send each row to its ``_task``, equal keys together. Every job waits for the fullest one."""
+    if tasks == 1:
+        return rows.withColumn("_task", F.lit(0)).repartition(1)
+    owners = [0] * (tasks * _LOTS_PER_TASK)
+    lot = F.pmod(F.hash(*keys), len(owners))
+    loads = [(0, task) for task in range(tasks)]
+    for number, size in sorted(rows.groupBy(lot).count().collect(), key=lambda row: -row[1]):
+        load, owners[number] = loads[0]
+        heapq.heapreplace(loads, (load + size, owners[number]))
+    owner = F.get(F.expr(f"array({', '.join(map(str, owners))})"), lot)
+    return rows.withColumn("_task", owner).repartitionById(tasks, "_task")
+
+
 def _blocks(rows: DataFrame, inputs: Sequence[str], cuts: list[np.ndarray], count: int) -> RDD:
     """Bin the rows. Draws follow from content, so a seed picks the same samples on every cluster.
 
@@ -229,9 +247,10 @@ def _blocks(rows: DataFrame, inputs: Sequence[str], cuts: list[np.ndarray], coun
         rows = rows.withColumns({"_station": F.xxhash64("station_name"), "_year": F.year("date")})
         group, place = ["_station", "_year"], ["_station"]
     order = [name for name in keys if name != "station_name"]
-    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order, LABEL, *inputs))
+    in_group = Window.partitionBy(*group, "_task").orderBy(*order, LABEL, *inputs)
+    number = F.row_number().over(in_group)
     return (
-        rows.repartition(tasks, *place)
+        _evenly(rows, tasks, place)
         .select(F.col(LABEL).cast("double"), F.hash(*group, number).alias("draw"), *inputs)
         .mapInArrow(partial(blocks.binned, cuts=cuts), "block binary")
         .rdd.map(lambda row: pickle.loads(row.block))

@@ -236,3 +236,48 @@ def test_models_fitted_together_equal_those_fitted_alone(days):
     for name, model in models.items():
         alone = boosting.fit_demand_model(days, name, settings, fills={})
         assert predictions(model, days) == pytest.approx(predictions(alone, days), rel=1e-9)
+
+
+@pytest.mark.parametrize("depths", [(4, 3, 2, 1, 0), (1, 1, 1, 1, 1), (0, 0, 3, 2)])
+def test_the_largest_leaves_are_totalled_without_visiting_their_rows(depths, monkeypatch):
+    random, count = np.random.default_rng(3), 150_003
+    bins = random.integers(9, size=(5, count)) * (random.random((5, count)) < 0.15)
+    labels, draws = random.normal(size=count), random.integers(2**32, size=count, dtype=np.uint32)
+    rows = pa.record_batch([labels, draws, *bins], names=list("abcdefg"))
+    (packed,) = blocks.binned([rows], [np.arange(8) + 0.5] * 5)
+    split, values, leaves = random_tree(random, 9, bins)
+    finished, labels = [(split, values)], labels - values[leaves]
+    growing, wanted = [], []
+    for number, depth in enumerate(depths):
+        split, values, leaves = random_tree(random, depth, bins)
+        factor, shift, most = sample = growth.Tree(number, Boosting()).sample
+        cells, is_sampled = np.zeros((len(values), 5, 9), complex), draws * factor + shift <= most
+        for feature in range(5):
+            np.add.at(cells, (leaves, feature, bins[feature]), (labels + 1j) * is_sampled)
+        growing.append((split, values, sample))
+        wanted.extend(cells.ravel())
+        labels = labels - values[leaves]
+
+    visits = []
+
+    def add_at(table, places, weights):
+        visits.append(len(places) if (weights.imag == 1).all() else 0)
+        np.add.at(table, places, weights)
+
+    counting = SimpleNamespace(**vars(np) | {"add": SimpleNamespace(at=add_at)})
+    monkeypatch.setattr(blocks, "np", counting)
+    _, _, bundles, _ = block = pickle.loads(packed["block"][0].as_py())
+    (found,) = blocks.totals([block], finished, growing, np.arange(6) * 9)
+    assert np.allclose(blocks.spread(found), wanted, rtol=0, atol=1e-7)
+    earlier_teams = len(blocks._teams(growing)) - 1
+    assert sum(visits) < (1 + 0.6 * earlier_teams) * count * len(bundles)
+
+
+def test_stations_of_unequal_size_fill_the_tasks_evenly(days, monkeypatch):
+    monkeypatch.setattr(growth, "_FEWEST_ROWS_PER_TASK", 800)
+    monkeypatch.setattr(growth, "_MOST_ROWS_PER_TASK", 800)
+    uneven = days.where("datediff(date, DATE '2022-07-01') < 15 * (int(station_name) + 1)")
+    labelled = growth._blocks(uneven, ["latitude"], [np.array([0.5])], 3150)
+    sizes = [sum(len(block[0]) for block in task) for task in labelled.glom().collect()]
+    assert (len(sizes), sum(sizes)) == (4, 3150)
+    assert max(sizes) < 1.05 * 3150 / 4
