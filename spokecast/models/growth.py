@@ -46,6 +46,9 @@ _TREES_PER_CACHE = 8
 # One of so many caches skips those since the last such one, which keeps the lineage short.
 _LONGEST_LINEAGE = 12
 
+# Every job reads all blocks, which a serialized cache would have to decompress each time.
+_UNCOMPRESSED = StorageLevel.MEMORY_AND_DISK_DESER
+
 # Gains within this share of each other tie, so that the order of a sum picks no split.
 _ROUNDING = 1e-9
 
@@ -120,7 +123,7 @@ class _Residuals:
     """The cached blocks, with residuals that lag at most a few trees behind."""
 
     def __init__(self, labelled: RDD, trees: int) -> None:
-        self._caches = {0: labelled.persist(StorageLevel.MEMORY_AND_DISK)}
+        self._caches = {0: labelled.persist(_UNCOMPRESSED)}
         self._strides = [_TREES_PER_CACHE]
         while self._strides[-1] * _LONGEST_LINEAGE < trees:
             self._strides.append(self._strides[-1] * _LONGEST_LINEAGE)
@@ -147,7 +150,7 @@ class _Residuals:
         count = len(finished)
         since = count - max(stride for stride in self._strides if count % stride == 0)
         advanced = self._caches[since].map(partial(blocks.advanced, trees=finished[since:]))
-        self._caches[count] = advanced.persist(StorageLevel.MEMORY_AND_DISK)
+        self._caches[count] = advanced.persist(_UNCOMPRESSED)
 
     def close(self) -> None:
         for cache in self._caches.values():
@@ -173,7 +176,7 @@ def grow_trees(
         return _grow(own, [cuts[feature] for feature in features], boosting)
 
     try:
-        labelled.persist(StorageLevel.MEMORY_AND_DISK).count()
+        labelled.persist(_UNCOMPRESSED).count()
         return together(rows.sparkSession, *(partial(grow, names) for names in input_sets))
     finally:
         labelled.unpersist()

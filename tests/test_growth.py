@@ -281,3 +281,16 @@ def test_stations_of_unequal_size_fill_the_tasks_evenly(days, monkeypatch):
     sizes = [sum(len(block[0]) for block in task) for task in labelled.glom().collect()]
     assert (len(sizes), sum(sizes)) == (4, 3150)
     assert max(sizes) < 1.05 * 3150 / 4
+
+
+def test_no_job_has_to_decompress_the_cached_rows(spark, days, monkeypatch):
+    rdd_type = type(spark.sparkContext.emptyRDD())
+    persist, levels = rdd_type.persist, []
+
+    def recording(rdd, level):
+        levels.append(persist(rdd, level).getStorageLevel())
+        return rdd
+
+    monkeypatch.setattr(rdd_type, "persist", recording)
+    fit(days, Boosting(trees=10, depth=1))
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
