@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from spokecast.operators.staging import size_of, stage
 from spokecast.session import new_scratch_path, together
@@ -46,6 +46,17 @@ def _sorted(rows: DataFrame, order: Order) -> DataFrame:
     return rows.orderBy(*order) if order else rows
 
 
+def _with_first_names(rows: DataFrame, column: str, wanted: int) -> DataFrame:
+    """The rows of as many of a column's first values as it takes to have ``wanted`` rows.
+
+    Counting reads one column, whereas a top list copies and compares every whole row.
+    """
+    for name, count in rows.groupBy(column).count().orderBy(column).take(wanted):
+        if (wanted := wanted - count) <= 0:
+            return rows.where(F.isnull(column) | (F.col(column) <= F.lit(name)))
+    return rows
+
+
 def in_year_folders(
     rows: DataFrame, order: Order = (), drop: Sequence[str] = ()
 ) -> DataFrameWriter:
@@ -153,6 +164,9 @@ class Workspace:
         self, name: str, rows: DataFrame, order: Order = (), first: int | None = None
     ) -> None:
         """Export all rows, or a preview of the first ones, to the folder ``<name>.csv``."""
+        texts = {field.name for field in rows.schema if field.dataType == StringType()}
+        if first and order and isinstance(order[0], str) and order[0] in texts:
+            rows = _with_first_names(rows, order[0], first)
         rows = _sorted(rows, order)
         if first is not None:
             rows = rows.limit(first)
