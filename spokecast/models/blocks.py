@@ -10,6 +10,7 @@ The module is sent to the tasks by value and must not import the package.
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 import sys
@@ -44,6 +45,9 @@ _KEPT_SPLITS = 256
 # Just under the largest size to which the C library's allocator adapts.
 _REUSED_BYTES = 31 * 2**20
 
+# Far more objects than a task brings along, and fewer than the modules of a worker hold.
+_MOST_SEARCHED_OBJECTS = 20_000
+
 
 def _in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[np.ndarray]]:
     """The columns of ``size`` rows at a time. A short remainder joins the last block."""
@@ -354,6 +358,9 @@ def totals(
     """
     # Once it has freed so large an array, the allocator keeps its pages from block to block.
     np.empty(_REUSED_BYTES, np.uint8)
+    # A worker collects garbage after every task. It need not search its loaded modules each time.
+    if len(gc.get_objects()) > _MOST_SEARCHED_OBJECTS:
+        gc.freeze()
     first_cells = np.arange(sum(len(values) for _, values, _ in growing))[:, None] * starts[-1]
     cells = np.zeros(len(first_cells) * starts[-1], complex)
     for residuals, draws, bundles, runs in blocks:
